@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.entities.rounds import ACCOUNT
-from playtally.entities.transactions import ACTIVITY_DAY, ITEM
+from playtally.entities.rounds import ACCOUNT, APP
+from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, legs
+from playtally.functions.items import enters_inventory
 from playtally.functions.text import normalize_code
 
 FAMILY = "application_family"
@@ -61,3 +62,15 @@ def latest_balances(entries: DataFrame, *also_by: str) -> DataFrame:
         .agg(F.max(balance_reading()).alias("latest"))
         .select(*MEMBER, ITEM, "latest.balance_qty", "latest.balance_dttm", *also_by)
     )
+
+
+def inventory_legs(game_activity: DataFrame, games: DataFrame) -> DataFrame:
+    """The timed legs that move a member's balance, under each family that their app is listed in."""
+    families = with_family(games).select(APP, FAMILY).distinct()
+    return (
+        legs(game_activity.distinct())
+        .where(enters_inventory("usage"))
+        .join(families, APP)
+        .select(*MEMBER, ITEM, MOMENT, "credits", "debits")
+        .dropna()
+    )

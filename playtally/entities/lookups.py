@@ -13,8 +13,8 @@ from playtally.settings import DASHBOARD_FAMILIES
 
 
 def apps_of_families(games: DataFrame, families: Sequence[str] = DASHBOARD_FAMILIES) -> DataFrame:
-    """The distinct apps that are listed under one of the families."""
-    return games.where(is_one_of("application_family_name", families)).select(APP).distinct()
+    """The apps that are listed under one of the families, once for each listing."""
+    return games.where(is_one_of("application_family_name", families)).select(APP)
 
 
 def in_apps(rows: DataFrame, apps: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Everything here is bounded by the calendar, not by the number of rows.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,26 +19,28 @@ def last_day(table: DataFrame, day: str) -> Column:
     return table.agg(F.max(day)).scalar()
 
 
-def distinct_days(table: DataFrame, day: str) -> list[date]:
-    """The dates that occur in a table, in order."""
-    return sorted(row[0] for row in table.select(day).dropna().distinct().collect())
-
-
 def fill_calendar(daily: DataFrame, keys: Sequence[str], table: DataFrame, day: str) -> DataFrame:
     """Give each group of ``daily`` exactly one row per date from ``table``'s first to its last.
 
-    ``daily`` has the keys, ``calendar_dt`` and additive measures. Quiet days get 0, and dates
-    outside the span are left out.
+    ``daily`` has one row per keys and ``calendar_dt``, with additive measures. Each row also emits
+    the quiet days after it, with measures of 0. Dates outside the span are left out.
     """
     measures = [name for name in daily.columns if name not in (*keys, "calendar_dt")]
-    span = table.agg(F.sequence(F.min(day), F.max(day))).scalar()
-    calendar = (
-        daily.select(*keys)
-        .distinct()
-        .withColumn("_span", span)
-        .select(*keys, F.explode("_span").alias("calendar_dt"))
+    own_day, in_order = F.col("calendar_dt"), by_day(keys, "calendar_dt")
+    span = table.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    has_earlier = F.lag(own_day).over(in_order).isNotNull()
+    return (
+        daily.withColumn("_span", span)
+        .withColumn("_from", F.greatest(F.when(has_earlier, own_day), "_span.first"))
+        .withColumn("_to", F.least(F.date_sub(F.lead(own_day).over(in_order), 1), "_span.last"))
+        .where(F.col("_from") <= F.col("_to"))
+        .withColumn("_day", F.explode(F.sequence("_from", "_to")))
+        .select(
+            *keys,
+            F.col("_day").alias("calendar_dt"),
+            *(F.when(F.col("_day") == own_day, F.col(m)).otherwise(0).alias(m) for m in measures),
+        )
     )
-    return calendar.join(daily, [*keys, "calendar_dt"], "left").fillna(0, subset=measures)
 
 
 def by_day(keys: Sequence[str], day: str) -> WindowSpec:

@@ -5,11 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.entities.accounts import FAMILY, MEMBER, balance_entries, balance_reading, with_family
-from playtally.entities.rounds import APP
-from playtally.entities.transactions import ITEM, MOMENT, legs
+from playtally.entities.accounts import MEMBER, balance_entries, balance_reading, inventory_legs
+from playtally.entities.transactions import ITEM, MOMENT
 from playtally.functions.conditions import or_zero
-from playtally.functions.items import enters_inventory
 from playtally.functions.timestamps import timestamp_literal
 from playtally.operators.joins import stack
 from playtally.operators.ordered import before, from_here, timeline
@@ -17,18 +15,6 @@ from playtally.operators.ordered import before, from_here, timeline
 _INVENTORY = (*MEMBER, ITEM)
 
 
-def ledger(game_activity: DataFrame, games: DataFrame) -> DataFrame:
-    """The ``ledger_change`` of each leg that moves a balance, under every family of its app."""
-    families = with_family(games).select(APP, FAMILY).distinct()
-    return (
-        legs(game_activity.distinct())
-        .where(enters_inventory("usage"))
-        .join(families, APP)
-        .select(*_INVENTORY, MOMENT, (F.col("credits") - F.col("debits")).alias("ledger_change"))
-        .dropna()
-    )
-
-
 def balance_reconciliation(
     account_activity: DataFrame, game_activity: DataFrame, games: DataFrame, ledger_start: datetime
 ) -> DataFrame:
@@ -37,14 +23,14 @@ def balance_reconciliation(
     Readings and transactions share one timeline per account and item. Every instant on it is booked
     to the next reading, which also learns the reading before it.
     """
+    ledger = inventory_legs(game_activity, games).withColumns(
+        {"balance_dttm": F.col(MOMENT), "change": F.col("credits") - F.col("debits")}
+    )
     instants = (
-        stack(
-            balance_entries(account_activity),
-            ledger(game_activity, games).withColumnRenamed(MOMENT, "balance_dttm"),
-        )
+        stack(balance_entries(account_activity), ledger)
         .where(F.col("balance_dttm") >= timestamp_literal(ledger_start))
         .groupBy(*_INVENTORY, "balance_dttm")
-        .agg(F.max("balance_qty").alias("balance_qty"), F.sum("ledger_change").alias("change"))
+        .agg(F.max("balance_qty").alias("balance_qty"), F.sum("change").alias("change"))
     )
     is_reading = F.col("balance_qty").isNotNull()
     booked = timeline(

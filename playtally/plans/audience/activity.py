@@ -4,14 +4,15 @@ Rolling counts are running sums of who enters and who leaves the window each day
 events per active day, not one row for every day of the window.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.entities.accounts import FAMILY, MEMBER, member_days
 from playtally.entities.lookups import apps_of_families, in_apps
-from playtally.entities.rounds import ACCOUNT, APP, DAY, PLAYER, player_days
+from playtally.entities.rounds import ACCOUNT, APP, DAY, PLAYER, last_round, player_days, signed_in
 from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.functions.conditions import holds, ratio
+from playtally.functions.text import short_version
 from playtally.operators.calendar import by_day, fill_calendar, with_day_gaps
 from playtally.settings import CHURN_DAYS
 
@@ -32,6 +33,19 @@ def game_dau(rounds: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def version_adoption(rounds: DataFrame) -> DataFrame:
+    """The share of each app's daily players on each release, by their last round of the day."""
+    version = short_version("application_version_val").alias("version")
+    return (
+        signed_in(rounds)
+        .groupBy(*PLAYER, DAY)
+        .agg(last_round(version)["version"].alias("short_app_version_val"))
+        .groupBy(APP, DAY, "short_app_version_val")
+        .agg(F.count("*").alias("players"))
+        .withColumn("share", ratio("players", F.sum("players").over(Window.partitionBy(APP, DAY))))
+    )
+
+
 def player_lifecycle(rounds: DataFrame) -> DataFrame:
     """Account for each day's change in the weekly audience: new, returned and lost players."""
     daily = (

@@ -11,6 +11,11 @@ def game_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.game_dau(*read_tables(spark, data_dir, "rounds", "games"))
 
 
+def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each app's daily players move to a new release."""
+    return activity.version_adoption(read_table(spark, data_dir, "rounds"))
+
+
 def player_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, continuing, returned and lost players per app and day."""
     return activity.player_lifecycle(read_table(spark, data_dir, "rounds"))

@@ -8,15 +8,17 @@ from playtally.entities.accounts import (
     MEMBER,
     balance_entries,
     balance_reading,
+    inventory_legs,
     latest_balances,
     with_family,
 )
 from playtally.entities.lookups import barred_members
 from playtally.entities.rounds import PLAYER, START, distinct_rounds
-from playtally.entities.transactions import ACTIVITY_DAY, ITEM
+from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, flow_totals
+from playtally.functions.conditions import or_zero
 from playtally.functions.items import CURRENCY
 from playtally.operators.calendar import by_day, fill_calendar, first_day
-from playtally.operators.joins import stack
+from playtally.operators.joins import join_aggregate, stack
 from playtally.operators.ordered import so_far, timeline
 from playtally.operators.quantiles import lower_quantile, ranked_histogram
 from playtally.sources.workspace import materialize
@@ -71,8 +73,7 @@ def item_hoarders(
         )
     )
     return (
-        holders.where(F.col("balance_qty") >= min_balance)
-        .join(typical, [FAMILY, ITEM])
+        join_aggregate(holders.where(F.col("balance_qty") >= min_balance), typical, [FAMILY, ITEM])
         .where(F.col("balance_qty") >= factor * F.col("median_qty").cast("decimal(20,0)"))
         .select(
             *MEMBER,
@@ -111,3 +112,30 @@ def coins_before_round(rounds: DataFrame, account_activity: DataFrame) -> DataFr
             F.col("known.balance_dttm").alias("coins_dttm"),
         )
     )
+
+
+def daily_item_statement(
+    account_activity: DataFrame, game_activity: DataFrame, games: DataFrame
+) -> DataFrame:
+    """Like a bank statement per member and item: each date's inflow, outflow and closing balance.
+
+    A date has a row if a transaction moved the item or its balance was set. The closing balance is
+    the latest one reported by the end of the date, and null while there is none.
+    """
+    inventory = [*MEMBER, ITEM]
+    readings = balance_entries(account_activity).select(
+        *inventory, F.col("balance_dttm").alias(MOMENT), balance_reading().alias("reading")
+    )
+    latest_reading = F.max("reading").over(by_day(inventory, "calendar_dt"))
+    return (
+        stack(readings, inventory_legs(game_activity, games))
+        .groupBy(*inventory, F.col(MOMENT).cast("date").alias("calendar_dt"))
+        .agg(*flow_totals(), F.max("reading").alias("reading"))
+        .select(
+            *inventory,
+            "calendar_dt",
+            or_zero("credits").alias("credits"),
+            or_zero("debits").alias("debits"),
+            latest_reading["balance_qty"].alias("closing_qty"),
+        )
+    )

@@ -32,6 +32,17 @@ def coins_before_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.coins_before_round(*read_tables(spark, data_dir, "rounds", "account_activity"))
 
 
+def daily_item_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's daily inflow, outflow and closing balance of every item."""
+    tables = read_tables(spark, data_dir, "account_activity", "game_activity", "games")
+    return holdings.daily_item_statement(*tables)
+
+
+def first_purchase_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into a game, and after how many days, accounts pay for the first time."""
+    return revenue.first_purchase_levels(read_table(spark, data_dir, "account_activity"))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's daily revenue, refunds and paying accounts."""
     return revenue.daily_revenue(read_table(spark, data_dir, "account_activity"))

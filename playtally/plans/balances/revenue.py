@@ -7,42 +7,69 @@ from playtally.entities.accounts import FAMILY, MEMBER, member_activity
 from playtally.entities.lookups import barred_members
 from playtally.entities.rounds import ACCOUNT
 from playtally.entities.transactions import ACTIVITY_DAY
-from playtally.functions.conditions import sum_if
+from playtally.functions.conditions import ratio, sum_if
 from playtally.functions.items import CURRENCY
-from playtally.functions.segments import is_vip, to_cents
+from playtally.functions.segments import is_vip, level_bucket, to_cents
 from playtally.functions.text import normalize_code
 from playtally.operators.calendar import by_day, last_day
 from playtally.operators.ranking import with_position
 from playtally.settings import CHURN_DAYS
 
 
-def daily_revenue(account_activity: DataFrame) -> DataFrame:
-    """Each family's daily revenue, refunds and paying accounts.
+def payments(account_activity: DataFrame) -> DataFrame:
+    """Per member and active date, the ``change`` in revenue and whether it is a ``first_payment``.
 
-    A payment or refund is the change since an account's latest earlier total. The first total that
+    A payment or refund is the change since the account's latest earlier total. The first total that
     is seen of an account tells nothing about that day.
     """
     earlier_days = by_day(MEMBER, ACTIVITY_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    change = F.col("change")
+    change = F.col("total") - F.last("total", ignorenulls=True).over(earlier_days)
     return (
         member_activity(account_activity)
         .groupBy(*MEMBER, ACTIVITY_DAY)
-        .agg(F.max("lifetime_gross_revenue").alias("total"))
+        .agg(F.max("lifetime_gross_revenue").alias("total"), F.max("max_level_cd").alias("level"))
         .withColumns(
             {
-                "change": F.col("total") - F.last("total", ignorenulls=True).over(earlier_days),
+                "change": change,
                 "never_paid": F.max("total").over(earlier_days) <= 0,
+                "age_days": F.datediff(ACTIVITY_DAY, F.min(ACTIVITY_DAY).over(earlier_days)),
             }
         )
+        .withColumn("first_payment", (F.col("change") > 0) & F.col("never_paid"))
+    )
+
+
+def daily_revenue(account_activity: DataFrame) -> DataFrame:
+    """Each family's daily revenue, refunds and paying accounts."""
+    change = F.col("change")
+    return (
+        payments(account_activity)
         .groupBy(FAMILY, ACTIVITY_DAY)
         .agg(
             F.count("*").alias("active_accounts"),
             F.count_if(change > 0).alias("paying_accounts"),
-            F.count_if((change > 0) & F.col("never_paid")).alias("first_time_payers"),
+            F.count_if("first_payment").alias("first_time_payers"),
             sum_if(change > 0, change).cast("decimal(28,4)").alias("revenue"),
             sum_if(change < 0, -change).cast("decimal(28,4)").alias("refunds"),
         )
-        .withColumn("revenue_per_active", F.col("revenue").cast("double") / F.col("active_accounts"))
+        .withColumn("revenue_per_active", ratio(F.col("revenue").cast("double"), "active_accounts"))
+    )
+
+
+def first_purchase_levels(account_activity: DataFrame) -> DataFrame:
+    """Per family and progression band, how often a day of a non-payer brings their first payment."""
+    first = F.col("first_payment")
+    return (
+        payments(account_activity)
+        .where(F.col("never_paid") & F.col("change").isNotNull())
+        .groupBy(FAMILY, level_bucket(F.col("level")).alias("level_bucket_desc"))
+        .agg(
+            F.count("*").alias("non_payer_days"),
+            F.count_if(first).alias("first_purchases"),
+            F.avg(F.when(first, F.col("age_days"))).alias("mean_age_days"),
+            F.avg(F.when(first, F.col("change").cast("double"))).alias("mean_amount"),
+        )
+        .withColumn("conversion_rate", ratio("first_purchases", "non_payer_days"))
     )
 
 

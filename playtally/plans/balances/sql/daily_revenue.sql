@@ -1,23 +1,9 @@
--- needs: member_rows
-WITH readings AS (
-    SELECT application_family, account_id, activity_dt, max(lifetime_gross_revenue) AS total
-    FROM member_rows
-    GROUP BY ALL
-), changes AS (
-    SELECT now.application_family, now.account_id, now.activity_dt,
-           max(now.total) - arg_max(earlier.total, earlier.activity_dt) AS change,
-           max(earlier.total) <= 0 AS never_paid
-    FROM readings now
-    LEFT JOIN readings earlier
-      ON earlier.application_family = now.application_family AND earlier.account_id = now.account_id
-     AND earlier.activity_dt < now.activity_dt AND earlier.total IS NOT NULL
-    GROUP BY ALL
-)
+-- needs: revenue_changes
 SELECT application_family, activity_dt, count(*) AS active_accounts,
        count(*) FILTER (change > 0) AS paying_accounts,
        count(*) FILTER (change > 0 AND never_paid) AS first_time_payers,
        sum(if(change > 0, change, 0))::DECIMAL(28, 4) AS revenue,
        sum(if(change < 0, -change, 0))::DECIMAL(28, 4) AS refunds,
        revenue::DOUBLE / active_accounts AS revenue_per_active
-FROM changes
+FROM revenue_changes
 GROUP BY application_family, activity_dt

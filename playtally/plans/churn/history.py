@@ -30,6 +30,7 @@ from playtally.functions.conditions import or_zero, ratio
 from playtally.functions.rounds import is_win
 from playtally.functions.text import short_version
 from playtally.operators.calendar import by_day, last_day
+from playtally.operators.joins import join_aggregate
 from playtally.operators.ordered import time_slice
 from playtally.settings import CHURN_DAYS
 
@@ -79,8 +80,7 @@ def churn_hotspot_levels(rounds: DataFrame, top: int = 20) -> DataFrame:
     )
     # Joining first leaves only the rounds of the few ranked levels for the distinct count.
     return (
-        played.where(is_observable(until))
-        .join(hotspots, list(LEVEL))
+        join_aggregate(played.where(is_observable(until)), hotspots, LEVEL)
         .groupBy(*hotspots.columns)
         .agg(F.count_distinct(ACCOUNT, DAY).alias("player_days"))
         .select(*LEVEL, "level_rank", "player_days", "churned", "churned_after_win")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.entities.lookups import with_lookup_order
@@ -61,9 +61,10 @@ def with_dashboard_level(rounds: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
-def _measures() -> dict[str, Column]:
+def with_measures(rounds: DataFrame) -> DataFrame:
+    """Add the dashboard's measures. ``moves_remaining_group`` is still a number here."""
     end_map = F.col("round_end_map")
-    return {
+    measures = {
         "attempts_to_win": rules.attempts_to_win(F.col("round_result_cd"), F.col("attempt_num")),
         "moves_remaining_group": F.col("round_moves_stc.remaining"),
         "moves_used": F.col("round_moves_stc.used"),
@@ -72,6 +73,7 @@ def _measures() -> dict[str, Column]:
         "mean_fps": rules.mean_fps(end_map),
         "round_duration_min": rules.duration_minutes(F.col("round_seconds_qty")),
     }
+    return rounds.withColumns(measures)
 
 
 def distinct_round_facts(rounds: DataFrame, levels: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def distinct_round_facts(rounds: DataFrame, levels: DataFrame) -> DataFrame:
     Despite its name, ``daily_round_number`` restarts with every session. It counts deliveries, and
     here is the number of the round's first one.
     """
-    parsed = rounds.withColumns(_measures())
+    parsed = with_measures(rounds)
     once = parsed.groupBy(*(name for name in FACT_COLUMNS if name in parsed.columns), "room_stc")
     numbered = timeline(
         once.agg(F.count("*").alias("deliveries")),

@@ -63,12 +63,22 @@ def load_dates(spark: SparkSession, data_dir: str, output_dir: str, dates: Seque
 
 
 def load_dashboard_day(
-    spark: SparkSession, data_dir: str, output_dir: str, process_date: DateArgument = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    process_date: DateArgument = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Replace one date of the dashboard table, by default yesterday, and read that date back."""
+    """Replace one date of the dashboard table, by default yesterday, and read that date back.
+
+    With a ``table`` name, the dashboard is also kept registered in the catalog.
+    """
     dates = [resolve_process_date(process_date)]
     load_dates(spark, data_dir, output_dir, dates)
-    return dashboard_table(spark, output_dir).read(dates)
+    dashboard = dashboard_table(spark, output_dir)
+    if table:
+        dashboard.register(table)
+    return dashboard.read(dates)
 
 
 def _steps(rounds_per_date: dict[date, int], rounds_per_step: int) -> list[list[date]]:
@@ -100,7 +110,8 @@ def backfill_dashboard(
     if first and last and first > last:
         raise ValueError(f"the range from {first} to {last} is empty")
     table = dashboard_table(spark, output_dir)
-    progress = Progress(spark, child(output_dir, "backfills", f"{first or 'start'}_{last or 'end'}"))
+    range_name = f"{first or 'start'}_{last or 'end'}"
+    progress = Progress(spark, child(output_dir, "backfills", range_name))
 
     rounds = read_table(spark, data_dir, "rounds")
     if first:

@@ -8,11 +8,12 @@ every item, and it would list all their subsets.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.entities.rounds import APP, PLAYER, signed_in
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, item_uses
+from playtally.operators.joins import join_aggregate
 from playtally.sources.workspace import materialize
 
 _BASKET = (*PLAYER, ACTIVITY_DAY)
@@ -34,7 +35,7 @@ def item_bundles(
     game_activity: DataFrame, min_baskets: int = 2, min_support: Fraction = Fraction(1, 100)
 ) -> DataFrame:
     """The frequent pairs and triples of each app, with their lift over independent use."""
-    is_frequent: Column = (F.col("baskets") >= min_baskets) & (
+    is_frequent = (F.col("baskets") >= min_baskets) & (
         F.col("baskets") * min_support.denominator >= F.col("app_baskets") * min_support.numerator
     )
     support = F.col("baskets") / F.col("app_baskets")
@@ -53,16 +54,16 @@ def item_bundles(
         .withColumn("item", F.struct(F.col(ITEM).alias("code"), support.alias("support")))
     )
     baskets = materialize(
-        contents.join(frequent_items, [APP, ITEM])
+        join_aggregate(contents, frequent_items, [APP, ITEM])
         .groupBy(*_BASKET, "app_baskets")
         .agg(F.sort_array(F.collect_list("item")).alias("remaining"))
         .where(F.size("remaining") > 1)
         .groupBy(APP, "app_baskets", "remaining")
         .agg(F.count("*").alias("weight"))
     )
-    empty_sets = baskets.withColumns({"items": F.array().cast("array<string>"), "chance": F.lit(1.0)})
-    pairs = _extend(_extend(empty_sets))
-    frequent_pairs = frequent(pairs)
+    empty_set = {"items": F.array().cast("array<string>"), "chance": F.lit(1.0)}
+    pairs = _extend(_extend(baskets.withColumns(empty_set)))
+    frequent_pairs = materialize(frequent(pairs))
     triples = _extend(pairs.join(frequent_pairs, [APP, "items"], "left_semi"))
     return frequent_pairs.unionByName(frequent(triples)).select(
         APP,

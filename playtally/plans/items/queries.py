@@ -36,6 +36,12 @@ def item_win_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.item_win_lift(*read_tables(spark, data_dir, "rounds", "game_activity"))
 
 
+def level_item_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes of items players reach for during each level."""
+    rounds, activity = read_tables(spark, data_dir, "rounds", "game_activity")
+    return usage.level_item_classes(rounds, activity, item_catalog(spark, data_dir))
+
+
 def item_class_by_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses of each item class inside rounds, elsewhere in sessions and outside them."""
     activity, rounds, sessions = read_tables(spark, data_dir, "game_activity", "rounds", "sessions")

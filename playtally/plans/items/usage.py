@@ -14,6 +14,7 @@ from playtally.entities.rounds import (
     on_named_levels,
     signed_in,
 )
+from playtally.entities.sessions import SESSION_END, SESSION_START
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, item_uses
 from playtally.functions.conditions import holds, or_zero, ratio, sum_if
 from playtally.functions.rounds import is_win
@@ -24,25 +25,23 @@ from playtally.operators.ordered import so_far, timeline
 from playtally.plans.items.catalog import ITEM_CLASS, with_item_class
 
 
+def _rounds_with_uses(rounds: DataFrame, uses: DataFrame, label: str) -> DataFrame:
+    """Each player's finished rounds on named levels, with the ``labels`` of the uses during them."""
+    finished = on_named_levels(signed_in(rounds)).where(F.col(END).isNotNull())
+    once = distinct_rounds(finished, *PLAYER, *ROOM, START, END, is_win().alias("won"))
+    return with_labels_inside(once, uses, PLAYER, START, END, MOMENT, label)
+
+
 def item_win_lift(rounds: DataFrame, game_activity: DataFrame) -> DataFrame:
     """Compare the win rate of rounds in which an item was used with that of unaided rounds.
 
     The expectation is taken level by level, since players reach for items on the hard ones. Levels
     that were never finished unaided give no expectation and are left out.
     """
-    finished = on_named_levels(signed_in(rounds)).where(F.col(END).isNotNull())
-    aided = with_labels_inside(
-        distinct_rounds(finished, *PLAYER, *ROOM, START, END, is_win().alias("won")),
-        item_uses(game_activity),
-        PLAYER,
-        START,
-        END,
-        MOMENT,
-        ITEM,
-    )
     unaided_rate = F.when(F.col(ITEM).isNull(), F.col("wins") / F.col("played"))
     return (
-        aided.withColumn(ITEM, F.explode_outer("labels"))
+        _rounds_with_uses(rounds, item_uses(game_activity), ITEM)
+        .withColumn(ITEM, F.explode_outer("labels"))
         .groupBy(*LEVEL, ITEM)
         .agg(F.count("*").alias("played"), F.count_if("won").alias("wins"))
         .withColumn("base_rate", F.max(unaided_rate).over(Window.partitionBy(*LEVEL)))
@@ -59,6 +58,26 @@ def item_win_lift(rounds: DataFrame, game_activity: DataFrame) -> DataFrame:
     )
 
 
+def level_item_classes(rounds: DataFrame, game_activity: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per level and item class, the finished rounds in which it was used and how they ended."""
+    uses = with_item_class(item_uses(game_activity), catalog)
+    # Each round is counted at its first class, or at the empty row that stands in for none.
+    level_rounds = F.sum("first_rows").over(Window.partitionBy(*LEVEL))
+    return (
+        _rounds_with_uses(rounds, uses, ITEM_CLASS)
+        .select(*LEVEL, "won", F.posexplode_outer("labels").alias("index", ITEM_CLASS))
+        .groupBy(*LEVEL, ITEM_CLASS)
+        .agg(
+            F.count("*").alias("aided_rounds"),
+            F.count_if("won").alias("aided_wins"),
+            F.count_if(or_zero("index") == 0).alias("first_rows"),
+        )
+        .withColumn("aided_share", F.col("aided_rounds") / level_rounds)
+        .where(F.col(ITEM_CLASS).isNotNull())
+        .drop("first_rows")
+    )
+
+
 def item_class_by_moment(
     game_activity: DataFrame, catalog: DataFrame, rounds: DataFrame, sessions: DataFrame
 ) -> DataFrame:
@@ -84,7 +103,7 @@ def item_class_by_moment(
     )
     # At equal times a session has begun for the use, and a round has not.
     events = stack(
-        beginnings(sessions, "session_start_dttm", "session_end_dttm", rank=0),
+        beginnings(sessions, SESSION_START, SESSION_END, rank=0),
         uses.withColumn("rank", F.lit(1)),
         beginnings(rounds, START, END, rank=2),
     )
@@ -96,7 +115,7 @@ def item_class_by_moment(
             PLAYER,
             ["time", "rank"],
             rounds_reach=so_far(F.max, F.col(END)),
-            sessions_reach=so_far(F.max, F.col("session_end_dttm")),
+            sessions_reach=so_far(F.max, F.col(SESSION_END)),
         )
         .where(F.col("uses").isNotNull())
         .groupBy(APP, ACTIVITY_DAY, ITEM_CLASS)

@@ -1,13 +1,15 @@
 """Rewrite many small files into few large ones per date."""
 
+from itertools import accumulate
+from math import ceil
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.entities.rounds import ACCOUNT, DAY
-from playtally.functions.conditions import or_zero
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
-from playtally.sources.workspace import materialize
 
 ROWS_PER_FILE = 5_000_000
 
@@ -19,7 +21,11 @@ def _require_apart(spark: SparkSession, source: str, target: str) -> None:
 
 
 def compact(
-    spark: SparkSession, source: str, target: str, day: str = DAY, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    source: str,
+    target: str,
+    day: str = DAY,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Copy a Parquet table to a new location with one folder per date, and read the copy back.
 
@@ -28,17 +34,20 @@ def compact(
     """
     _require_apart(spark, source, target)
     rows = spark.read.parquet(source)
-    sizes = materialize(rows.groupBy(day).agg(F.count("*").alias("_date_rows")))
-    output_file = F.pmod(F.col("_source_file"), F.ceil(F.col("_date_rows") / rows_per_file))
-    (
-        join_null_safe(rows.withColumn("_source_file", F.xxhash64("_metadata.file_path")), sizes, [day])
-        .repartition(day, output_file)
-        .select(*rows.columns)
-        .write.partitionBy(day)
-        .parquet(target)
+    rows_per_date = dict(rows.groupBy(day).count().collect())
+    file_counts = [ceil(count / rows_per_file) for count in rows_per_date.values()]
+    *first_files, total_files = accumulate(file_counts, initial=0)
+    layout = spark.createDataFrame(
+        pa.table({day: list(rows_per_date), "_first_file": first_files, "_files": file_counts}),
+        f"{day} date, _first_file int, _files int",
     )
+    traced = rows.withColumn("_source_file", F.hash("_metadata.file_path"))
+    output_file = F.col("_first_file") + F.pmod("_source_file", "_files")
+    dealt = join_null_safe(traced, layout, [day]).repartitionById(max(total_files, 1), output_file)
+    dealt.select(*rows.columns).write.partitionBy(day).parquet(target)
+
     compacted = spark.read.schema(rows.schema).parquet(target)
-    before, after = sizes.agg(or_zero(F.sum("_date_rows"))).first()[0], compacted.count()
+    before, after = sum(rows_per_date.values()), compacted.count()
     if before != after:
         raise RuntimeError(f"{source} has {before} rows, but its copy at {target} has {after}")
     return compacted.select(*rows.columns)

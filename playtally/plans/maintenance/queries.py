@@ -21,27 +21,25 @@ from playtally.sources.workspace import new_folder
 JULY = date(2022, 7, 1)
 AUGUST = date(2022, 8, 1)
 
-# The collector closes a file after this many rows.
-ROWS_PER_ARRIVAL_FILE = 100_000
+# The working copy for compaction has at least this many files, of at most so many rows.
+MIN_ARRIVAL_FILES = 32
+MAX_ROWS_PER_ARRIVAL_FILE = 250_000
 
 
 def compact_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rounds in files by day of arrival, compact those by date, and total the result."""
-    folder = new_folder(spark, "compaction")
-    arrivals = child(folder, "arrivals")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rounds = read_table(spark, data_dir, "rounds")
-    by_arrival = rounds.repartition(tasks, F.col("received_dttm").cast("date"))
-    by_arrival.write.option("maxRecordsPerFile", ROWS_PER_ARRIVAL_FILE).parquet(arrivals)
-    return compaction.control_totals(compaction.compact(spark, arrivals, child(folder, "compacted")))
+    """Store the rounds in small files as they arrived, compact those, and total the result."""
+    rounds, folder = read_table(spark, data_dir, "rounds"), new_folder(spark, "compaction")
+    arrivals, compacted = child(folder, "arrivals"), child(folder, "compacted")
+    rows_per_file = min(max(rounds.count() // MIN_ARRIVAL_FILES, 1), MAX_ROWS_PER_ARRIVAL_FILE)
+    rounds.write.option("maxRecordsPerFile", rows_per_file).parquet(arrivals)
+    return compaction.control_totals(compaction.compact(spark, arrivals, compacted))
 
 
 def late_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a daily level table, reload the dates that later arrivals touch, and read it back."""
     rounds, path = read_table(spark, data_dir, "rounds"), new_folder(spark, "daily-levels")
-    table = reload.first_load(rounds, path, PINNED_RUN_TIME)
-    reload.reload_late_dates(rounds, path, PINNED_RUN_TIME)
-    return table.read()
+    reload.first_load(rounds, path, PINNED_RUN_TIME)
+    return reload.reload_late_dates(rounds, path, PINNED_RUN_TIME)
 
 
 def account_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

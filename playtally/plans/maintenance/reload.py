@@ -1,6 +1,6 @@
 """A daily level table that absorbs late rounds by replacing only the dates that they touch."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playtally.entities.rounds import ACCOUNT, DAY, LEVEL, distinct_rounds, on_named_levels
 from playtally.functions.rounds import is_win
 from playtally.functions.timestamps import timestamp_literal
-from playtally.operators.calendar import distinct_days
 from playtally.sources.partitioned import PartitionedTable
 
 
@@ -35,11 +34,10 @@ def first_load(rounds: DataFrame, path: str, received_before: datetime) -> Parti
     return table
 
 
-def reload_late_dates(rounds: DataFrame, path: str, received_since: datetime) -> list[date]:
-    """Rebuild, from all their rounds, the dates that rounds arrived for since then; return them."""
-    dates = distinct_days(
-        rounds.where(F.col("received_dttm") >= timestamp_literal(received_since)), DAY
-    )
-    rows = daily_levels(rounds.where(F.col(DAY).isin(dates)), reloaded=True)
-    PartitionedTable.like(rows, path, DAY).replace(rows, dates)
-    return dates
+def reload_late_dates(rounds: DataFrame, path: str, received_since: datetime) -> DataFrame:
+    """Rebuild, from all their rounds, the dates that have got rounds since; read the table back."""
+    late = rounds.where(F.col("received_dttm") >= timestamp_literal(received_since))
+    rows = daily_levels(rounds, reloaded=True)
+    table = PartitionedTable.like(rows, path, DAY)
+    table.replace(rows, table.partitions_of(late))
+    return table.read()

@@ -22,6 +22,11 @@ QUERY_MODULES = (
     "plans.sketches.queries",
     "plans.models.queries",
     "streaming.queries",
+    "plans.churn.steps",
+    "plans.gameplay.steps",
+    "plans.items.steps",
+    "plans.balances.steps",
+    "plans.maintenance.steps",
 )
 
 

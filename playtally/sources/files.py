@@ -1,5 +1,7 @@
 """Look at folders through Hadoop's file system, so that any location Spark can read works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one file in an existing folder that Spark would read, without listing them all."""
+    file_system, location = _open(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return child(folder, name)
+    return None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = _open(spark, path)
@@ -57,7 +70,21 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that the caller has just made under a new, random name."""
-    file_system, location = _open(spark, folder)
-    file_system.delete(location, True)
+class ScratchFolder:
+    """A new folder with a random name. Nothing but such a folder is ever removed by this library."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = child(parent, uuid.uuid4().hex)
+        file_system, location = _open(spark, self.path)
+        file_system.mkdirs(location)
+
+    def remove(self, *names: str) -> None:
+        """Remove the folder, or only the named entry in it."""
+        file_system, location = _open(self._spark, child(self.path, *names))
+        file_system.delete(location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        file_system, location = _open(self._spark, self.path)
+        file_system.deleteOnExit(location)

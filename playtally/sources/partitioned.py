@@ -3,7 +3,6 @@
 Every change can be repeated after a stop. A table must have one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,10 +14,13 @@ from pyspark.sql.types import DateType, StructType
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 from playtally.sources.files import child
+from playtally.sources.snapshots import require_own_table
 
 Partition = date | int
 
 BUCKET = "bucket"
+BUCKETS_SETTING = "spark.playtally.buckets"
+DEFAULT_BUCKETS = 16
 
 # Spark skips folders whose name starts with an underscore when it reads a table.
 _REWRITES = "_rewrites"
@@ -90,18 +92,19 @@ class PartitionedTable:
         empty.write.format(self.file_format).mode("overwrite").save(self._folder(partition))
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make ``rows`` the content of these partitions, and touch no other.
+        """Make ``rows`` the content of these partitions. Rows of any other aren't even computed.
 
         The old files stay until all the new ones are written. Spark leaves a partition alone when
         it gets no rows, so one that still has its old files afterwards is cleared.
         """
         if not partitions:
             return
-        old_files = {value: self._files(value) for value in self.partitions() if value in partitions}
+        stored = [value for value in self.partitions() if value in partitions]
+        old_files = [files.any_data_file(self.spark, self._folder(value)) for value in stored]
         writer = self._writer(rows.where(F.col(self.column).isin(list(partitions))))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        for value, names in old_files.items():
-            if self._files(value) == names:
+        for value, old_file in zip(stored, old_files):
+            if old_file and files.exists(self.spark, old_file):
                 self.clear(value)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -112,14 +115,14 @@ class PartitionedTable:
         """
         if not partitions:
             return
-        saved = child(self.path, _REWRITES, uuid.uuid4().hex)
-        rows.select(*self.schema.names).write.parquet(child(saved, "rows"))
+        saved = files.ScratchFolder(self.spark, child(self.path, _REWRITES))
+        rows.select(*self.schema.names).write.parquet(child(saved.path, "rows"))
         for value in partitions:
-            files.mark(self.spark, child(saved, "partitions", f"{self.column}={value}"))
-        files.mark(self.spark, child(saved, _READY))
-        self.replace(self._saved_rows(saved), partitions)
-        files.remove_own_folder(self.spark, child(saved, _READY))
-        files.remove_own_folder(self.spark, saved)
+            files.mark(self.spark, child(saved.path, "partitions", f"{self.column}={value}"))
+        files.mark(self.spark, child(saved.path, _READY))
+        self.replace(self._saved_rows(saved.path), partitions)
+        saved.remove(_READY)
+        saved.remove()
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier run had saved when it was stopped."""
@@ -154,12 +157,19 @@ class PartitionedTable:
         else:
             self.rewrite(combine(self.read(touched).unionByName(rows)), touched)
 
+    def register(self, name: str) -> None:
+        """Make the table and its current partitions known to the catalog, as an external table."""
+        require_own_table(self.spark, name, self.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
+            f"USING {self.file_format} PARTITIONED BY ({self.column}) LOCATION :path",
+            args={"name": name, "path": files.qualified(self.spark, self.path)},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def _folder(self, partition: Partition) -> str:
         return child(self.path, f"{self.column}={partition}")
 
-    def _files(self, partition: Partition) -> list[str]:
-        return files.names_in(self.spark, self._folder(partition))
-
     def _partitions_named(self, names: Sequence[str]) -> list[Partition]:
         prefix = f"{self.column}="
         parse = date.fromisoformat if self.schema[self.column].dataType == DateType() else int
@@ -181,10 +191,11 @@ class PartitionedTable:
 def bucket_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:
     """The hash bucket of a row in the keyed table at ``path``.
 
-    A new table gets one bucket per shuffle partition, up to 256, and keeps that number for good.
+    A new table gets ``spark.playtally.buckets`` buckets, and keeps that number for good. The number
+    doesn't limit parallelism; more buckets let a small batch leave more of the table untouched.
     """
     recorded = files.names_in(spark, child(path, _BUCKET_COUNT))
     if not recorded:
-        recorded = [str(min(int(spark.conf.get("spark.sql.shuffle.partitions")), 256))]
+        recorded = [spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))]
         files.mark(spark, child(path, _BUCKET_COUNT, recorded[0]))
     return F.pmod(F.xxhash64(*keys), F.lit(int(recorded[0]))).cast("int")

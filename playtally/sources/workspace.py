@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.sources.files import child
+from playtally.sources.files import ScratchFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,12 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and continue from the copy.
 
     This cuts lineage in a way that survives lost executors, lets several consumers share one
-    computation, and tells the optimizer the true size of the rows.
+    computation, and tells the optimizer the true size of the rows. The copy lasts as long as the
+    application.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = ScratchFolder(spark, child(shared_folder(spark), "playtally", "stages"))
+    scratch.remove_on_exit()
+    path = child(scratch.path, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import TABLES
 from playtally.sources.telemetry import read_table, table_path
 
-# A backlog is read in at least this many batches, of at most so many files.
+# A backlog is read in about this many batches or more, of at most so many files.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
@@ -47,7 +47,7 @@ class StreamRun:
             folder = self._cut_into_pieces(data_dir, table)
         schema = StructType.fromDDL(TABLES[table])
         reader = self.spark.readStream.schema(schema)
-        reader = reader.option("maxFilesPerTrigger", self._batch_size(folder, schema))
+        reader = reader.option("maxFilesPerTrigger", self._batch_size(folder))
         return reader.parquet(folder).selectExpr(*schema.names)
 
     def path(self, name: str) -> str:
@@ -72,10 +72,10 @@ class StreamRun:
         finally:
             query.stop()
 
-    def _batch_size(self, folder: str, schema: StructType) -> int:
+    def _batch_size(self, folder: str) -> int:
         if self.files_per_batch:
             return self.files_per_batch
-        backlog = len(self.spark.read.schema(schema).parquet(folder).inputFiles())
+        backlog = files.file_count(self.spark, folder)
         return min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
 
     def _cut_into_pieces(self, data_dir: str, table: str) -> str:

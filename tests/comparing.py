@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -48,7 +49,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Require a result to equal that of a statement over the folder's tables."""
+def compare_with_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Require a result to equal that of a statement over the folder's tables; return its rows."""
     with connect(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        expected = connection.sql(sql).to_arrow_table()
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
+
+
+def answer(data_dir: str, sql: str) -> pd.DataFrame:
+    """DuckDB's result of a statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
