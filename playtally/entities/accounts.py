@@ -1,5 +1,7 @@
 """Accounts as ``account_activity`` sees them: per game family, with their item balances."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def balance_reading() -> Column:
     return F.struct("balance_dttm", "balance_qty")
 
 
-def latest_balances(entries: DataFrame, *also_by: str) -> DataFrame:
+def latest_balances(entries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """The latest balance entry per member, item and any further columns."""
     return (
         entries.groupBy(*MEMBER, ITEM, *also_by)
@@ -65,7 +67,7 @@ def latest_balances(entries: DataFrame, *also_by: str) -> DataFrame:
 
 
 def inventory_legs(game_activity: DataFrame, games: DataFrame) -> DataFrame:
-    """The timed legs that move a member's balance, under each family that their app is listed in."""
+    """The timed legs that move a member's balance, under each family that lists their app."""
     families = with_family(games).select(APP, FAMILY).distinct()
     return (
         legs(game_activity.distinct())

@@ -52,7 +52,7 @@ def location_key(location: Column | str) -> Column:
 
 
 def with_level(rounds: DataFrame) -> DataFrame:
-    """Add ``room_location`` and ``room_name``, which identify a level whatever the client's case."""
+    """Add ``room_location`` and ``room_name``, which identify a level in any letter case."""
     return rounds.withColumns(
         {"room_location": location_key("room_stc.location"), "room_name": F.upper("room_stc.name")}
     )

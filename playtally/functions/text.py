@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\s*[+-]?(?:\d+\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\s*"
+_NUMBER = r"\s*[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\s*"
 _INTEGER = r" *[+-]?\d+ *"
 
 
@@ -31,6 +31,14 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def if_matches(text: Column, pattern: str) -> Column:
+    """The text if it matches, else null.
+
+    Casting this is much faster than ``try_cast``, which throws and catches for every bad value.
+    """
+    return F.when(matches(text, pattern), text)
+
+
 def comma_list_of(element: str, separator: str = ",") -> str:
     """A regular expression for one or more elements between separators.
 
@@ -46,8 +54,8 @@ def short_version(version: Column | str) -> Column:
 
 def finite_number(text: Column) -> Column:
     """The text as a double, or null unless it is a finite decimal number."""
-    number = text.try_cast("double")
-    return F.when(matches(text, _NUMBER) & (F.abs(number) < float("inf")), number)
+    number = if_matches(text, _NUMBER).cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def strip_brackets(text: Column) -> Column:
@@ -60,12 +68,10 @@ def list_elements(text: Column, element: str = _INTEGER) -> Column:
 
     Null unless every element matches ``element``; ``7`` is a list and ``[]`` is not.
     """
-    body = strip_brackets(text)
-    return F.when(matches(body, comma_list_of(element)), F.split(body, ","))
+    return F.split(if_matches(strip_brackets(text), comma_list_of(element)), ",")
 
 
 def sum_serialized_list(text: Column) -> Column:
     """The sum of a list of integers held as text; null if any element is not an integer."""
-    return F.aggregate(
-        list_elements(text), F.lit(0.0), lambda total, element: total + element.try_cast("double")
-    )
+    numbers = list_elements(text).cast("array<double>")
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -31,11 +31,6 @@ def just_before(time: Column) -> Column:
     return time - seconds(1 / MICROS_PER_SECOND)
 
 
-def just_after(time: Column) -> Column:
-    """The first instant after a time."""
-    return time + seconds(1 / MICROS_PER_SECOND)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, with fractions."""
     return (end - start).cast(_EXACT_SECONDS).cast("double")

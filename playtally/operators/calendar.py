@@ -54,7 +54,7 @@ def days_back(keys: Sequence[str], day: str, furthest: int, nearest: int = 0) ->
 
 
 def with_day_gaps(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add ``gap_before`` and ``gap_after``: days to the group's neighbouring dates, if it has any."""
+    """Add ``gap_before`` and ``gap_after``: the days to the group's neighbouring dates, if any."""
     in_order = by_day(keys, day)
     return days.withColumns(
         {

@@ -19,21 +19,26 @@ _BITS_PER_GRID = 3
 _CELL = ("_grid", "_cell")
 
 
-def _grid_of(start: str, end: str) -> Column:
-    """The grid of an interval, as the number of low bits that its cells ignore."""
-    highest_bit = F.length(F.bin(epoch_micros(F.col(end)) - epoch_micros(F.col(start)))) - 1
-    return F.when(F.col(start) < F.col(end), highest_bit - highest_bit % _BITS_PER_GRID)
+def _on_grid(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """The intervals that have a length, each with its grid: the low bits that its cells ignore."""
+    highest_bit = F.length(F.bin(F.col("_to") - F.col("_from"))) - 1
+    return (
+        intervals.where(F.col(start) < F.col(end))
+        .withColumns({"_from": epoch_micros(F.col(start)), "_to": epoch_micros(F.col(end))})
+        .withColumn("_grid", highest_bit - highest_bit % _BITS_PER_GRID)
+    )
 
 
-def _cell_of(micros: Column) -> Column:
-    return F.call_function("shiftright", micros, F.col("_grid"))
+def _cell_of(micros: str) -> Column:
+    return F.call_function("shiftright", F.col(micros), F.col("_grid"))
 
 
 def _interval_cells(intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per interval and cell. An empty or open interval keeps one row without a cell."""
-    cells = F.sequence(_cell_of(epoch_micros(F.col(start))), _cell_of(epoch_micros(F.col(end))))
-    return intervals.withColumn("_grid", _grid_of(start, end)).withColumn(
-        "_cell", F.explode_outer(cells)
+    """One row per interval and cell."""
+    return (
+        _on_grid(intervals, start, end)
+        .withColumn("_cell", F.explode(F.sequence(_cell_of("_from"), _cell_of("_to"))))
+        .drop("_from", "_to")
     )
 
 
@@ -41,11 +46,11 @@ def _point_cells(
     points: DataFrame, time: str, intervals: DataFrame, start: str, end: str
 ) -> DataFrame:
     """One row per point and grid that the intervals use; there are at most 21 grids."""
-    grids = intervals.agg(F.collect_set(_grid_of(start, end))).scalar()
+    grids = _on_grid(intervals, start, end).agg(F.collect_set("_grid")).scalar()
     return (
         points.withColumns({"_grids": grids, "_micros": epoch_micros(F.col(time))})
         .withColumn("_grid", F.explode("_grids"))
-        .withColumn("_cell", _cell_of(F.col("_micros")))
+        .withColumn("_cell", _cell_of("_micros"))
         .drop("_grids", "_micros")
     )
 
@@ -66,7 +71,7 @@ def join_points_inside(
     )
 
 
-def with_labels_inside(
+def labels_inside(
     intervals: DataFrame,
     points: DataFrame,
     keys: Sequence[str],
@@ -75,7 +80,7 @@ def with_labels_inside(
     time: str,
     label: str,
 ) -> DataFrame:
-    """Give each distinct interval ``labels``: those of its key's points that lie strictly inside.
+    """The distinct intervals that have points of their key strictly inside, with their ``labels``.
 
     ``label`` must come from a small vocabulary, such as item codes. Points are first reduced to the
     earliest and latest time per cell and label, which is enough because no cell holds both ends of
@@ -87,11 +92,13 @@ def with_labels_inside(
         .agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
     )
     inside = (F.col("_latest") > F.col(start)) & (F.col("_earliest") < F.col(end))
+    bounds = [*keys, start, end]
     return (
-        _interval_cells(intervals, start, end)
-        .join(extremes, [*keys, *_CELL], "left")
-        .groupBy(*intervals.columns)
-        .agg(F.collect_set(F.when(inside, F.col(label))).alias("labels"))
+        _interval_cells(intervals.select(*bounds).distinct(), start, end)
+        .join(extremes, [*keys, *_CELL])
+        .where(inside)
+        .groupBy(*bounds)
+        .agg(F.collect_set(label).alias("labels"))
     )
 
 

@@ -86,16 +86,14 @@ def scan(
     slices: Sequence[Column],
     **measures: Measure,
 ) -> DataFrame:
-    """Add one column per measure, computed within ``keys`` in ascending ``order``.
+    """Add a new column per measure, computed within ``keys`` in ascending ``order``.
 
     ``slices`` are expressions that never decrease along the order, such as the hour of a time.
     Null keys form groups like any other value.
     """
     slice_names = [f"_slice_{index}" for index in range(len(slices))]
     cell = [*keys, *slice_names]
-    sliced = rows.withColumns(
-        dict(zip(slice_names, slices)) | {name: m.value for name, m in measures.items()}
-    )
+    sliced = rows.withColumns(dict(zip(slice_names, slices)))
 
     def from_other_slices(name: str, measure: Measure) -> Column:
         end = Window.unboundedFollowing if measure.whole_group else -1
@@ -103,12 +101,13 @@ def scan(
 
     def within_slice(name: str, measure: Measure) -> Column:
         end = Window.currentRow if measure.with_current else -1
-        value = F.when(F.col(_SEED), F.col(name)) if measure.whole_group else F.col(name)
+        own_value = None if measure.whole_group else measure.value
+        value = F.when(F.col(_SEED), F.col(name)).otherwise(own_value)
         return measure.combine(value).over(measure.window(cell, [F.desc(_SEED)], order, end))
 
     seeds = (
         sliced.groupBy(*cell)
-        .agg(*(m.combine(F.col(name)).alias(name) for name, m in measures.items()))
+        .agg(*(m.combine(m.value).alias(name) for name, m in measures.items()))
         .select(*cell, *(from_other_slices(name, m).alias(name) for name, m in measures.items()))
         .dropna(how="all", subset=list(measures))
     )
@@ -137,5 +136,5 @@ def timeline(
 
 
 def salted(rows: DataFrame, keys: Sequence[str], member: str, **measures: Measure) -> DataFrame:
-    """``scan`` for ``overall`` measures, which need no order: a hash of ``member`` cuts the slices."""
+    """``scan`` for ``overall`` measures, which need no order: slices are hashes of ``member``."""
     return scan(rows, keys, [], [F.pmod(F.xxhash64(member), F.lit(SALTS))], **measures)

@@ -8,7 +8,10 @@ WITH RECURSIVE seen AS (
     JOIN seen b USING (session_uuid)
     WHERE a.account_id <> b.account_id
 ), reached AS (
-    SELECT account_id, account_id AS origin FROM links GROUP BY ALL HAVING account_id < min(other_id)
+    SELECT account_id, account_id AS origin
+    FROM links
+    GROUP BY ALL
+    HAVING account_id < min(other_id)
     UNION
     SELECT other_id, origin FROM reached JOIN links USING (account_id)
 )

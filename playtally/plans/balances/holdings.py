@@ -38,7 +38,7 @@ def daily_item_supply(account_activity: DataFrame) -> DataFrame:
         return value - F.lag(value, default=0).over(by_day([*MEMBER, ITEM], "calendar_dt"))
 
     changes = (
-        latest_balances(entries, "calendar_dt")
+        latest_balances(entries, ["calendar_dt"])
         .withColumns(
             {
                 "supply_qty": change_of(F.col("balance_qty")),

@@ -72,7 +72,7 @@ def item_balance_report(
 
 
 def balance_by_segment(report: DataFrame) -> DataFrame:
-    """Typical daily holdings of each item per segment; an account counts with its largest balance."""
+    """Typical daily holdings of each item per segment, taking each account's largest balance."""
     group = [ACTIVITY_DAY, ITEM, "payer_desc", "vip_nd", "level_bucket_desc"]
     holdings = (
         report.dropna(subset=[ACCOUNT, "resource_group_name", "balance_qty"])

@@ -57,7 +57,7 @@ def daily_revenue(account_activity: DataFrame) -> DataFrame:
 
 
 def first_purchase_levels(account_activity: DataFrame) -> DataFrame:
-    """Per family and progression band, how often a day of a non-payer brings their first payment."""
+    """Per family and progression band, how often a non-payer's day brings their first payment."""
     first = F.col("first_payment")
     return (
         payments(account_activity)

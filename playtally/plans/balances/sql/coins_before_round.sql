@@ -1,5 +1,6 @@
 -- needs: unique_rounds, member_balances
-SELECT round_uuid, application_cd, r.account_id, round_start_dttm, round_result_cd, coins, coins_dttm
+SELECT round_uuid, application_cd, r.account_id, round_start_dttm, round_result_cd, coins,
+       coins_dttm
 FROM unique_rounds r
 ASOF LEFT JOIN (
     SELECT application_family, account_id, balance_dttm AS coins_dttm, max(balance_qty) AS coins

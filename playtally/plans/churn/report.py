@@ -25,7 +25,9 @@ from playtally.operators.calendar import by_day
 from playtally.settings import CHURN_DAYS, CHURN_FAMILIES, CHURN_LOOKBACK_DAYS
 
 
-def in_lookback(rounds: DataFrame, process_date: date, days: int = CHURN_LOOKBACK_DAYS) -> DataFrame:
+def in_lookback(
+    rounds: DataFrame, process_date: date, days: int = CHURN_LOOKBACK_DAYS
+) -> DataFrame:
     """The rounds of the process date and of the given number of days before it."""
     return rounds.where(F.col(DAY).between(process_date - timedelta(days=days), process_date))
 

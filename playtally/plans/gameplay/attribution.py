@@ -1,19 +1,19 @@
 """Tell for each round whether an item was used during it, just before it, or neither.
 
 Pairing every round with every use of its session would be quadratic for the shared guest login.
-But "was there a use between these two times?" needs only the latest use up to the second time. So
-the questions and the uses go on one timeline per player and day, and one pass answers them all.
+But only two uses can decide: the last one up to the round's start, and the first one after it. So
+rounds and uses go on one timeline per player and day, where one pass finds both for every round.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.entities.accounts import FAMILY, with_family
 from playtally.entities.rounds import ACCOUNT, APP, DAY, END, PLAY_ORDER, PLAYER, START, signed_in
 from playtally.entities.sessions import SESSION_DAY, SESSION_END, SESSION_START
 from playtally.entities.transactions import ACTIVITY_DAY, MOMENT
-from playtally.functions.conditions import first_match
-from playtally.functions.timestamps import just_after, just_before
+from playtally.functions.conditions import first_match, holds
+from playtally.functions.timestamps import just_before
 from playtally.operators.intervals import covered_stretches
 from playtally.operators.joins import join_aggregate, stack
 from playtally.operators.ordered import Measure, after, before, so_far, timeline
@@ -29,7 +29,7 @@ SESSION_MATCH = (FAMILY, DAY, ACCOUNT, "session_uuid")
 
 
 def session_stretches(sessions: DataFrame) -> DataFrame:
-    """The stretches, from ``opened`` to ``closed``, that the reports of each session cover.
+    """The numbered stretches, from ``opened`` to ``closed``, that each session's reports cover.
 
     Reports without a usable end give one stretch of nulls: they match rounds but admit no use.
     """
@@ -41,13 +41,16 @@ def session_stretches(sessions: DataFrame) -> DataFrame:
         "session_uuid",
         F.when(usable, F.col(SESSION_START)).alias("opened"),
         F.when(usable, F.col(SESSION_END)).alias("closed"),
-    ).dropna(subset=list(SESSION_MATCH))
-    return covered_stretches(reports, SESSION_MATCH, "opened", "closed")
+    )
+    identified = reports.dropna(subset=list(SESSION_MATCH))
+    return covered_stretches(identified, SESSION_MATCH, "opened", "closed").withColumn(
+        "stretch", F.row_number().over(Window.partitionBy(*SESSION_MATCH).orderBy("opened"))
+    )
 
 
-def join_sessions(facts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Pair rounds with the stretches of their session, usually one. Other rounds drop."""
-    return join_aggregate(with_family(facts), session_stretches(sessions), SESSION_MATCH)
+def join_sessions(facts: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair rounds with the stretches of their session, of which there is usually one."""
+    return join_aggregate(with_family(facts), session_stretches(sessions), SESSION_MATCH, how)
 
 
 def neighbouring_round(bounds: Column, as_written: bool = False) -> Measure:
@@ -55,65 +58,58 @@ def neighbouring_round(bounds: Column, as_written: bool = False) -> Measure:
     return after(F.min, bounds) if as_written else before(F.max, bounds)
 
 
-def _questions(matched: DataFrame) -> DataFrame:
-    """For each moment, the times from ``since`` to ``time`` at which a use would give it."""
-    opened, closed = F.col("opened"), F.col("closed")
-
-    def question(moment: int, since: Column, until: Column) -> Column:
-        answerable = closed.isNotNull() & until.isNotNull()
-        return F.struct(
-            F.lit(moment).alias("asks"),
-            F.when(answerable, F.greatest(since, opened)).alias("since"),
-            F.when(answerable, F.least(until, closed)).otherwise(F.col(START)).alias("time"),
-        )
+def _viewpoints(facts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``time`` or times from which each round looks back and ahead for a use.
 
-    both = F.array(
-        question(IN_LEVEL, just_after(F.col(START)), just_before(F.col(END))),
-        question(PRE_LEVEL, opened, F.col(START)),
+    That is its start. Where a stretch of its session doesn't contain the start, it is also that
+    stretch's nearer edge, since a use in between would hide one that counts. Rounds without a
+    session stay, as the neighbours of others.
+    """
+    start = F.col(START)
+    nearest = F.greatest(F.least(start, "closed"), just_before(F.col("opened")))
+    return join_sessions(signed_in(facts), sessions, "left").select(
+        *PLAYER,
+        DAY,
+        *PLAY_ORDER,
+        END,
+        "opened",
+        "closed",
+        "stretch",
+        F.explode(F.array_distinct(F.array(start, nearest))).alias("time"),
     )
-    return matched.select(*PLAYER, DAY, "round_uuid", F.inline(both))
 
 
 def _evidence(
     facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool
 ) -> DataFrame:
-    """Per round with a session: its latest use for each moment, and when its neighbour was over."""
-    uses = (
-        signed_in(usage)
-        .where(F.col(MOMENT).isNotNull())
-        .select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), MOMENT, F.col(MOMENT).alias("time"))
-        .distinct()
-    )
-    starts = signed_in(facts).select(
-        *PLAYER,
-        DAY,
-        "round_uuid",
-        F.col(START).alias("time"),
-        F.struct(*PLAY_ORDER, F.coalesce(END, START).alias("over")).alias("bounds"),
-    )
-    # Uses have no round id, so they sort ahead of the questions that are asked at the same time.
-    answered = timeline(
-        stack(uses, starts, _questions(join_sessions(facts, sessions))),
+    """Per round with a session: its nearest use on each side, and when its neighbour was over."""
+    uses = usage.select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), F.col(MOMENT).alias("time"))
+    time, start = F.col("time"), F.col(START)
+    use_time = F.when(F.col("round_uuid").isNull(), time)
+    stands_for_round = (time == start) & ~holds(F.col("stretch") > 1)
+    bounds = F.struct(*PLAY_ORDER, F.coalesce(END, start).alias("over"))
+    # Uses have no round id, so they sort ahead of the rounds that look from the same time.
+    seen = timeline(
+        stack(uses.dropna().distinct(), _viewpoints(facts, sessions)),
         [*PLAYER, DAY],
         ["time", "round_uuid"],
-        latest_use=so_far(F.max, F.col(MOMENT)),
-        neighbour=neighbouring_round(F.col("bounds"), as_written),
+        behind=so_far(F.max, use_time),
+        ahead=after(F.min, use_time),
+        neighbour=neighbouring_round(F.when(stands_for_round, bounds), as_written),
     )
 
-    def latest_use_for(moment: int) -> Column:
-        in_time = (F.col("asks") == moment) & (F.col("latest_use") >= F.col("since"))
-        return F.max(F.when(in_time, F.col("latest_use")))
+    def in_session(use: Column, on_its_side: Column) -> Column:
+        return F.when(on_its_side & use.between(F.col("opened"), F.col("closed")), use)
 
+    behind, ahead = F.col("behind"), F.col("ahead")
     return (
-        answered.where(F.col("round_uuid").isNotNull())
+        seen.where(F.col("stretch").isNotNull())
         .groupBy("round_uuid")
         .agg(
-            latest_use_for(IN_LEVEL).alias("use_during"),
-            latest_use_for(PRE_LEVEL).alias("use_before"),
-            F.max(F.when(F.col("asks").isNull(), F.col("neighbour.over"))).alias("neighbour_over"),
-            F.count("asks").alias("questions"),
+            F.max(in_session(behind, behind <= start)).alias("use_before"),
+            F.min(in_session(ahead, ahead > start)).alias("use_after"),
+            F.max(F.when(stands_for_round, F.col("neighbour.over"))).alias("neighbour_over"),
         )
-        .where(F.col("questions") > 0)
     )
 
 
@@ -130,7 +126,7 @@ def attribute_item_use(
     led_up_to_it = (F.col("daily_round_number") == 1) | (use_before > F.col("neighbour_over"))
     moment = first_match(
         [
-            (F.col("use_during").isNotNull(), IN_LEVEL),
+            (F.col("use_after") < F.col(END), IN_LEVEL),
             (use_before.isNotNull() & led_up_to_it, PRE_LEVEL),
         ],
         OTHER,

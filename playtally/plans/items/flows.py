@@ -64,7 +64,9 @@ def live_event_item_lift(
         )
 
     activity = signed_in(game_activity)
-    players = activity.groupBy(APP, ACTIVITY_DAY).agg(F.count_distinct(ACCOUNT).alias("player_days"))
+    players = activity.groupBy(APP, ACTIVITY_DAY).agg(
+        F.count_distinct(ACCOUNT).alias("player_days")
+    )
     spending = (
         legs(activity.distinct())
         .groupBy(APP, ACTIVITY_DAY, ITEM)

@@ -19,17 +19,18 @@ from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, item_use
 from playtally.functions.conditions import holds, or_zero, ratio, sum_if
 from playtally.functions.rounds import is_win
 from playtally.operators.calendar import days_back
-from playtally.operators.intervals import with_labels_inside
+from playtally.operators.intervals import labels_inside
 from playtally.operators.joins import stack
 from playtally.operators.ordered import so_far, timeline
 from playtally.plans.items.catalog import ITEM_CLASS, with_item_class
 
 
 def _rounds_with_uses(rounds: DataFrame, uses: DataFrame, label: str) -> DataFrame:
-    """Each player's finished rounds on named levels, with the ``labels`` of the uses during them."""
+    """Players' finished rounds on named levels, with the ``labels`` of any uses during them."""
     finished = on_named_levels(signed_in(rounds)).where(F.col(END).isNotNull())
     once = distinct_rounds(finished, *PLAYER, *ROOM, START, END, is_win().alias("won"))
-    return with_labels_inside(once, uses, PLAYER, START, END, MOMENT, label)
+    aided = labels_inside(finished, uses, PLAYER, START, END, MOMENT, label)
+    return once.join(aided, [*PLAYER, START, END], "left")
 
 
 def item_win_lift(rounds: DataFrame, game_activity: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def item_win_lift(rounds: DataFrame, game_activity: DataFrame) -> DataFrame:
     )
 
 
-def level_item_classes(rounds: DataFrame, game_activity: DataFrame, catalog: DataFrame) -> DataFrame:
+def level_item_classes(
+    rounds: DataFrame, game_activity: DataFrame, catalog: DataFrame
+) -> DataFrame:
     """Per level and item class, the finished rounds in which it was used and how they ended."""
     uses = with_item_class(item_uses(game_activity), catalog)
     # Each round is counted at its first class, or at the empty row that stands in for none.
@@ -134,7 +137,7 @@ def excessive_item_use(
     min_baseline_days: int = 3,
     factor: int = 3,
 ) -> DataFrame:
-    """Days on which a player used an item over ``factor`` times as often as on recent active days."""
+    """Days on which a player used an item over ``factor`` times as often as on recent days."""
     activity = signed_in(game_activity)
     recent_days = days_back(PLAYER, ACTIVITY_DAY, lookback_days, 1)
     recent_days_of_item = days_back([*PLAYER, ITEM], ACTIVITY_DAY, lookback_days, 1)

@@ -59,7 +59,7 @@ def difficulty_spikes(
     min_rounds: int = 20,
     threshold: Fraction = Fraction(2, 3),
 ) -> DataFrame:
-    """Flag main-path levels won less than ``threshold`` times as often as those within ``reach``."""
+    """Flag main-path levels won under ``threshold`` times as often as those within ``reach``."""
     on_path = with_lookup_order(rounds, levels).where(on_main_path(F.col("lookup_order")))
     outcomes = distinct_rounds(
         on_path, APP, F.col("lookup_order").alias("room_order"), is_win().alias("won")

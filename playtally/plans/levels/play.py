@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.entities.rounds import APP, distinct_rounds
 from playtally.functions.conditions import ratio, sum_if
 from playtally.functions.rounds import cleared_per_move_text, frame_rate_text, is_win
-from playtally.functions.text import list_elements, matches, short_version
+from playtally.functions.text import if_matches, list_elements, short_version
 from playtally.operators.quantiles import lower_quantile, ranked_histogram, weighted_mean
 
 # Frame rates below this feel slow.
@@ -18,16 +18,16 @@ SLOW_FPS = 30
 def fps_by_version(rounds: DataFrame) -> DataFrame:
     """Frame rate per app, market and release, against the release before it in numeric order."""
     release = [APP, "market_cd", "major", "minor"]
-    version, fps = short_version("application_version_val"), frame_rate_text(F.col("round_end_map"))
-    usable = matches(version, r"\d{1,9}\.\d{1,9}") & matches(fps, r"\d+(?:\.\d+)?")
+    version = if_matches(short_version("application_version_val"), r"\d{1,9}\.\d{1,9}")
+    fps = if_matches(frame_rate_text(F.col("round_end_map")), r"\d+(?:\.\d+)?").cast("double")
     measured = distinct_rounds(
-        rounds.where(usable),
+        rounds.withColumns({"version": F.split(version, r"\.").cast("array<int>"), "fps": fps}),
         APP,
         "market_cd",
-        F.substring_index(version, ".", 1).try_cast("int").alias("major"),
-        F.substring_index(version, ".", -1).try_cast("int").alias("minor"),
-        fps.try_cast("double").alias("fps"),
-    ).where(F.col("fps") > 0)
+        F.get("version", 0).alias("major"),
+        F.get("version", 1).alias("minor"),
+        "fps",
+    ).where(F.col("major").isNotNull() & (F.col("fps") > 0))
     releases_in_order = Window.partitionBy(APP, "market_cd").orderBy("major", "minor")
     return (
         ranked_histogram(measured, release, "fps")
@@ -55,9 +55,10 @@ def move_clear_profile(rounds: DataFrame) -> DataFrame:
         .where(F.col("text").isNotNull())
         .select(APP, "is_win", moves.alias("moves"))
     )
-    exploded = lists.withColumns(
-        {"length": F.size("moves"), "total": F.aggregate("moves", F.lit(0.0), lambda a, b: a + b)}
-    ).select(APP, "is_win", "length", "total", F.posexplode("moves").alias("index", "cleared"))
+    total = F.aggregate("moves", F.lit(0).cast("long"), lambda so_far, move: so_far + move)
+    exploded = lists.withColumns({"length": F.size("moves"), "total": total}).select(
+        APP, "is_win", "length", "total", F.posexplode("moves").alias("index", "cleared")
+    )
     move_number = F.col("index") + 1
     up_to_move = Window.partitionBy(APP, "is_win").orderBy("move_number")
     still_going = F.sum(F.col("cleared") - F.col("ending")).over(up_to_move) + F.col("ending")
@@ -66,7 +67,7 @@ def move_clear_profile(rounds: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("total_rounds"),
             F.sum("cleared").alias("cleared"),
-            sum_if(move_number == F.col("length"), F.col("total").cast("long")).alias("ending"),
+            sum_if(move_number == F.col("length"), "total").alias("ending"),
         )
         .withColumn("mean_cleared", F.col("cleared") / F.col("total_rounds"))
         .withColumn("mean_cleared_so_far", still_going / F.col("total_rounds"))

@@ -19,7 +19,7 @@ from playtally.entities.rounds import (
     on_named_levels,
     signed_in,
 )
-from playtally.functions.conditions import holds, or_zero, ratio, sum_if
+from playtally.functions.conditions import or_zero, ratio, sum_if
 from playtally.functions.rounds import is_win, on_main_path
 from playtally.operators.calendar import last_day
 from playtally.operators.ordered import after, scan, time_slice
@@ -125,21 +125,22 @@ def level_transitions(rounds: DataFrame) -> DataFrame:
 def level_churn_reach(rounds: DataFrame, horizon: int = 10) -> DataFrame:
     """The chance that a player on each level churns within ``horizon`` rounds.
 
-    Players' steps form a Markov chain over levels, in which churn absorbs. The rounds are read once;
+    Players' steps form a Markov chain over levels, in which churn absorbs. Steps are counted once;
     each further round of the horizon is one join on the much smaller table of transitions.
     """
     transitions = materialize(level_transitions(rounds))
-    chance_after_step = F.when(F.col("churns"), 1.0).otherwise(F.col("next_chance"))
+    target = [APP, "next_location", "next_name"]
+    expected_churns = F.col("steps") * F.when(F.col("churns"), 1.0).otherwise(F.col("next_chance"))
 
     def one_step_earlier(known: DataFrame) -> DataFrame:
         return known.groupBy(*LEVEL).agg(
             F.sum("steps").alias("steps"),
-            sum_if(holds(F.col("churns")), "steps").alias("churn_steps"),
-            or_zero(ratio(F.sum(chance_after_step * F.col("steps")), F.sum("steps"))).alias("chance"),
+            sum_if(F.col("churns"), "steps").alias("churn_steps"),
+            or_zero(ratio(F.sum(expected_churns), F.sum("steps"))).alias("chance"),
         )
 
     reach = one_step_earlier(transitions.withColumn("next_chance", F.lit(0.0)))
     for _ in range(horizon - 1):
-        targets = reach.select(*LEVEL, "chance").toDF(APP, "next_location", "next_name", "next_chance")
-        reach = one_step_earlier(transitions.join(targets, targets.columns[:3], "left"))
+        targets = reach.select(*LEVEL, "chance").toDF(*target, "next_chance")
+        reach = one_step_earlier(transitions.join(targets, target, "left"))
     return reach.withColumnRenamed("chance", f"churn_within_{horizon}")

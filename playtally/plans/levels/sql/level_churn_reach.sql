@@ -3,7 +3,8 @@ WITH RECURSIVE stepped AS (
     SELECT application_cd, room_location, room_name,
            coalesce(lead(round_start_dt) OVER played, last_observed_dt + 1) - round_start_dt > 7
                AS churns,
-           lead(room_location) OVER played AS next_location, lead(room_name) OVER played AS next_name
+           lead(room_location) OVER played AS next_location,
+           lead(room_name) OVER played AS next_name
     FROM unique_rounds
     WHERE account_id IS NOT NULL AND room_name IS NOT NULL
     WINDOW played AS (PARTITION BY application_cd, account_id

@@ -20,9 +20,8 @@ def purge_barred_rounds(history: PartitionedTable, blacklist: DataFrame) -> Data
     """
     history.finish_rewrites()
     barred = barred_members(blacklist)
-    flagged = join_aggregate(
-        with_family(history.read()), barred.distinct().withColumn("barred", F.lit(True)), MEMBER, "left"
-    )
+    flags = barred.distinct().withColumn("barred", F.lit(True))
+    flagged = join_aggregate(with_family(history.read()), flags, MEMBER, "left")
     found = materialize(
         flagged.groupBy(APP, DAY).agg(
             F.count("*").alias("rows_before"),

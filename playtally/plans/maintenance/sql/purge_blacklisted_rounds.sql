@@ -4,7 +4,7 @@ SELECT application_cd, round_start_dt, count(*) AS rows_before,
 FROM (
     SELECT *, EXISTS (FROM blacklist b
                       WHERE b.account_id = r.account_id
-                        AND upper(b.application_family) = upper(r.application_family_name)) AS barred
+                        AND upper(application_family) = upper(application_family_name)) AS barred
     FROM rounds r
 )
 GROUP BY ALL

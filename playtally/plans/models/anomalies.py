@@ -20,7 +20,7 @@ _RIDGE = 0.01
 
 
 def economy_days(game_activity: DataFrame, account_activity: DataFrame) -> DataFrame:
-    """Per account and active date, its flows and holdings. Holdings are null if none were reported."""
+    """Per account and active date, its flows and holdings; holdings are null if not reported."""
     key = [ACCOUNT, ACTIVITY_DAY]
 
     def split(quantity: str, verb: str) -> list[Column]:
@@ -31,7 +31,7 @@ def economy_days(game_activity: DataFrame, account_activity: DataFrame) -> DataF
         ]
 
     flows = legs(game_activity.distinct())
-    holdings = latest_balances(balance_entries(account_activity, ACTIVITY_DAY), ACTIVITY_DAY)
+    holdings = latest_balances(balance_entries(account_activity, ACTIVITY_DAY), [ACTIVITY_DAY])
     parts = stack(
         flows.select(*key, *split("credits", "gained"), *split("debits", "spent")),
         holdings.select(*key, *split("balance_qty", "held")),

@@ -23,7 +23,8 @@ def dau_forecast(account_activity: DataFrame, learn_until: date) -> DataFrame:
     share of recent weeks. Only daily counts reach the model, so it is tiny at any scale.
     """
     members = member_activity(account_activity)
-    first, last = learn_until - timedelta(days=7 * HISTORY_WEEKS - 1), learn_until + timedelta(days=7)
+    first = learn_until - timedelta(days=7 * HISTORY_WEEKS - 1)
+    last = learn_until + timedelta(days=7)
     counts = (
         members.where(F.col(ACTIVITY_DAY).between(first, last))
         .groupBy(FAMILY, ACTIVITY_DAY)
@@ -38,7 +39,8 @@ def dau_forecast(account_activity: DataFrame, learn_until: date) -> DataFrame:
     ahead = F.datediff(ACTIVITY_DAY, F.lit(learn_until))
     known = F.when(ahead <= 0, F.col("actual_dau"))
     week = F.ceil(ahead / 7)
-    family, weekday = Window.partitionBy(FAMILY), Window.partitionBy(FAMILY, F.pmod(ahead, F.lit(7)))
+    family = Window.partitionBy(FAMILY)
+    weekday = Window.partitionBy(FAMILY, F.weekday(ACTIVITY_DAY))
     # The middle of the last known week lies three days before its end.
     level = F.col("last_week") + TREND_DAMPING * F.col("weekly_trend") * (ahead + 3) / 7
     return (

@@ -75,7 +75,7 @@ def _features(totals: list[str]) -> dict[str, Column]:
 def blacklist_lookalikes(
     account_activity: DataFrame, game_activity: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
-    """Score each account by how much its balances and spending resemble those of barred accounts."""
+    """Score each account by how much its balances and spending resemble a barred account's."""
     totals = _account_totals(account_activity, game_activity)
     accounts = materialize(with_blacklisted(totals, blacklist))
     held_out = F.col(ACCOUNT) % HOLD_OUT_EVERY == 0

@@ -1,4 +1,4 @@
-"""Rate players and levels jointly, so that late levels don't look easy for their skilled players."""
+"""Rate players and levels jointly, so that skilled players don't make late levels look easy."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +92,9 @@ def level_skill_ratings(
         .agg(F.count("*").alias("played"), F.count_if("won").alias("wins"))
     )
     levels = materialize(_unrated_levels(meetings))
-    with cached(meetings.repartition(*PLAYER).sortWithinPartitions(*PLAYER)) as by_player:
+    # Spark doesn't resize cached partitions, so take their number from the files that it did size.
+    tasks = max(len(meetings.inputFiles()), 1)
+    with cached(meetings.repartition(tasks, *PLAYER).sortWithinPartitions(*PLAYER)) as by_player:
         for _ in range(max_sweeps):
             swept = materialize(_refit_levels(by_player, levels))
             if swept.where(F.col("moved") > tolerance).isEmpty():

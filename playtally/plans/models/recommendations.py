@@ -12,36 +12,56 @@ from pyspark.sql import functions as F
 
 from playtally.entities.rounds import APP, PLAYER, signed_in
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, item_uses
-from playtally.functions.conditions import or_zero
-from playtally.operators.joins import join_aggregate
+from playtally.functions.conditions import or_zero, sum_if
+from playtally.operators.joins import join_aggregate, stack
 from playtally.sources.workspace import materialize
 
 # An item's popularity in the whole app weighs as much as this many players of a taste.
 PRIOR_PLAYERS = 200
 
 
-def _rankings(players: DataFrame) -> DataFrame:
-    """Per taste, all of the app's used items in order of the share of its players who use them."""
-    in_taste = materialize(
-        players.groupBy(APP, "taste", "used")
-        .agg(F.count("*").alias("players"))
-        .withColumn(ITEM, F.explode("used"))
-        .groupBy(APP, "taste", ITEM)
-        .agg(F.sum("players").alias("users"))
-    )
-    # Every player uses their own favourite, so those rows count each player once.
-    app_players = F.sum("fans").over(Window.partitionBy(APP))
+def _popularity(in_taste: DataFrame) -> DataFrame:
+    """Each item's share of its app's players, and its ``place`` by that share."""
+    app = Window.partitionBy(APP)
     return (
         in_taste.groupBy(APP, ITEM)
+        # Every player uses their own favourite, so those rows count each player once.
         .agg(
-            F.sum("users").alias("app_users"),
-            F.sum(F.when(F.col("taste") == F.col(ITEM), F.col("users"))).alias("fans"),
+            F.sum("users").alias("users"),
+            sum_if(F.col("taste") == F.col(ITEM), "users").alias("fans"),
+        )
+        .select(
+            APP,
+            ITEM,
+            (F.col("users") / F.sum("fans").over(app)).alias("popularity"),
+            F.row_number().over(app.orderBy(F.desc("users"), ITEM)).alias("place"),
         )
-        .withColumn("popularity", F.col("app_users") / app_players)
-        .join(in_taste.select(APP, "taste").distinct(), APP)
-        .join(in_taste, [APP, "taste", ITEM], "left")
-        .withColumn("score", or_zero("users") + PRIOR_PLAYERS * F.col("popularity"))
-        .groupBy(APP, "taste")
+    )
+
+
+def _rankings(players: DataFrame, top: int) -> DataFrame:
+    """Per taste, items in order of how many of its players use them, steadied by their popularity.
+
+    Of the items that none of them uses, only the most popular few can be among anyone's best.
+    """
+    taste = [APP, "taste"]
+    in_taste = materialize(
+        players.withColumn(ITEM, F.explode("used"))
+        .groupBy(*taste, ITEM)
+        .agg(F.count("*").alias("users"))
+    )
+    popular = _popularity(in_taste)
+    places = (
+        in_taste.groupBy(*taste)
+        .agg(F.sequence(F.lit(1), F.count("*") + top).alias("places"))
+        .select(*taste, F.explode("places").alias("place"))
+    )
+    score = or_zero(F.max("users")) + PRIOR_PLAYERS * F.max("popularity")
+    return (
+        stack(in_taste.join(popular, [APP, ITEM]), places.join(popular, [APP, "place"]))
+        .groupBy(*taste, ITEM)
+        .agg(score.alias("score"))
+        .groupBy(*taste)
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), ITEM)))[ITEM].alias("ranking"))
     )
 
@@ -61,7 +81,7 @@ def item_recommendations(game_activity: DataFrame, learn_before: date, top: int
     )
     untried = F.slice(F.array_except("ranking", "used"), 1, top)
     return (
-        join_aggregate(players, _rankings(players), [APP, "taste"])
+        join_aggregate(players, _rankings(players, top), [APP, "taste"])
         .select(*PLAYER, F.posexplode(untried).alias("index", ITEM))
         .select(*PLAYER, (F.col("index") + 1).alias("item_rank"), ITEM)
     )

@@ -85,7 +85,7 @@ def level_outcomes(rounds: DataFrame, levels: DataFrame, game_activity: DataFram
 
 
 def _per_player(win_rate: Column) -> tuple[Column, Column]:
-    """The attempts to expect of a player at a level, and the chance that one of them is the last."""
+    """The attempts to expect of a player at a level, and the chance of churning after one."""
     churn_per_attempt = win_rate * F.col("churn_after_win") + (1 - win_rate) * F.col(
         "churn_after_loss"
     )

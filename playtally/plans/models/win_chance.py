@@ -17,12 +17,13 @@ from playtally.sources.workspace import materialize
 
 
 def _with_record(rounds: DataFrame, played: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the rounds and wins that a level or player had on the dates before a round's ``as_of``."""
+    """Add the rounds and wins that a level or player had before a round's ``as_of`` date."""
     earlier = by_day(keys, "as_of").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = [F.sum(total).over(earlier).alias(f"{name}_{total}") for total in ("rounds", "wins")]
     record = (
         played.groupBy(*keys, "as_of")
         .agg(F.count("*").alias("rounds"), F.sum("won").alias("wins"))
-        .select(*keys, "as_of", *(F.sum(c).over(earlier).alias(f"{name}_{c}") for c in ("rounds", "wins")))
+        .select(*keys, "as_of", *so_far)
     )
     return join_aggregate(rounds, record, [*keys, "as_of"], "left")
 

@@ -14,7 +14,7 @@ from playtally.sources.workspace import cached
 
 
 def validate_rounds(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write each distinct round to ``clean_rounds`` or ``quarantine``, and read the quarantine back.
+    """Write each distinct round to ``clean_rounds`` or ``quarantine``, and read the latter back.
 
     Both tables are replaced. Nothing is written if an input column is missing or mistyped.
     """

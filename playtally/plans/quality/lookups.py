@@ -42,7 +42,7 @@ def level_lookup_audit(rounds: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def session_coverage(rounds: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per app and day, the rounds that match a session as the dashboard needs, and why others don't.
+    """Per app and day, the rounds that have the session the dashboard needs, and why others don't.
 
     Both sides are reduced to one row per session, family and date first, so a session with any
     number of rounds or reports stays small.

@@ -33,7 +33,8 @@ def _describe_statistic(entry: Column) -> Column:
         ],
         "other",
     )
-    return F.struct(entry["key"].alias("map_key"), kind.alias("kind"), F.length(value).alias("size"))
+    size = F.length(value)
+    return F.struct(entry["key"].alias("map_key"), kind.alias("kind"), size.alias("size"))
 
 
 def end_map_profile(rounds: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ SELECT application_cd, round_start_dt, status, count(*) AS total_rounds,
 FROM (
     SELECT r.application_cd, round_start_dt,
            ['no_key', 'matched', 'other_date', 'other_family', 'no_session'][min(CASE
-               WHEN r.account_id IS NULL OR r.session_uuid IS NULL OR application_family IS NULL THEN 1
+               WHEN r.account_id IS NULL OR r.session_uuid IS NULL OR application_family IS NULL
+                   THEN 1
                WHEN upper(s.application_family_name) = application_family
                    THEN if(session_dt = round_start_dt, 2, 3)
                WHEN session_dt IS NOT NULL THEN 4

@@ -22,7 +22,7 @@ def _broken_rules() -> dict[str, Column]:
 
 
 def check_rounds(rounds: DataFrame, games: DataFrame) -> DataFrame:
-    """Each round once and whole, with the ``reasons`` against it, if any, and its ``deliveries``."""
+    """Each round once and whole, with any ``reasons`` against it and its ``deliveries``."""
     apps = games.select(F.col(APP).alias("listed_app")).distinct()
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _broken_rules().items()))
     return (

@@ -9,7 +9,10 @@ WITH spans AS (
     FROM spans
 ), counted AS (
     SELECT application_cd, hour_start, count(*) AS peak_sessions, peak_dttm
-    FROM (SELECT DISTINCT application_cd, hour_start, greatest(opened, hour_start) AS peak_dttm FROM hours)
+    FROM (
+        SELECT DISTINCT application_cd, hour_start, greatest(opened, hour_start) AS peak_dttm
+        FROM hours
+    )
     JOIN hours USING (application_cd, hour_start)
     WHERE opened <= peak_dttm AND peak_dttm < closed
     GROUP BY ALL

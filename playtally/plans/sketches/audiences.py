@@ -27,7 +27,7 @@ def daily_audience_sketches(account_activity: DataFrame) -> DataFrame:
 
 
 def rolling_audiences(sketches: DataFrame, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
-    """Active accounts over trailing windows, per family and, under a null family, for all together."""
+    """Active accounts over trailing windows, per family and, under a null family, in all."""
     key = [ACTIVITY_DAY, "window_days"]
     return (
         sketches.withColumn("window_days", F.explode(F.lit(list(windows))))
@@ -46,7 +46,8 @@ def rolling_audiences(sketches: DataFrame, windows: Sequence[int] = WINDOW_DAYS)
 def weekly_level_players(rounds: DataFrame) -> DataFrame:
     """Distinct players per week and level, with the level sketches merged per location and app."""
     grain = first_match(
-        [(F.col("room_location").isNull(), "app"), (F.col("room_name").isNull(), "location")], "level"
+        [(F.col("room_location").isNull(), "app"), (F.col("room_name").isNull(), "location")],
+        "level",
     )
     key = [*LEVEL, "week_start"]
     return (

@@ -8,7 +8,7 @@ from playtally.sources.workspace import new_folder
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per game and day, and estimate 1, 7 and 28-day audiences from those alone."""
+    """Store one sketch per game and day, and estimate 1, 7 and 28-day audiences from those."""
     stored = jobs.store_audience_sketches(spark, data_dir, new_folder(spark, "sketches"))
     return audiences.rolling_audiences(stored)
 

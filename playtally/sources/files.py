@@ -42,7 +42,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one file in an existing folder that Spark would read, without listing them all."""
+    """One file in an existing folder that Spark would read, found without listing them all."""
     file_system, location = _open(spark, folder)
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
@@ -71,7 +71,7 @@ def mark(spark: SparkSession, path: str) -> None:
 
 
 class ScratchFolder:
-    """A new folder with a random name. Nothing but such a folder is ever removed by this library."""
+    """A new folder with a random name: the only kind of folder that this library removes."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark

@@ -144,12 +144,14 @@ class PartitionedTable:
 
         ``combine`` reduces stored and new rows to one per key. If neither the order nor a
         repetition of its input matters to it, batches can be replayed and arrive in any order.
-        Name the key in ``moving_keys`` when its stored row can lie in another partition.
+        Name the key in ``moving_keys`` when its stored row can lie in another partition; finding
+        it costs a scan of the table's key columns.
         """
         self.finish_rewrites()
         touching = rows.select(self.column)
         if moving_keys:
-            known = join_null_safe(self.read(), rows.select(*moving_keys), moving_keys, "left_semi")
+            arriving = rows.select(*moving_keys).distinct()
+            known = join_null_safe(self.read(), arriving, moving_keys, "left_semi")
             touching = touching.union(known.select(self.column))
         touched = self.partitions_of(touching)
         if set(touched).isdisjoint(self.partitions()):

@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several actions. Lineage stays, so lost blocks are recomputed."""
+    """Keep rows on the executors for several actions. Lineage stays, to rebuild lost blocks."""
     try:
         yield rows.persist()
     finally:

@@ -15,7 +15,8 @@ _LAST_ACTIVE = "last_active_dt"
 
 
 def _closing_rounds(rounds: DataFrame) -> DataFrame:
-    return rounds.groupBy(*PLAYER, DAY).agg(last_round().alias("last")).select(*PLAYER, DAY, "last.*")
+    closing = rounds.groupBy(*PLAYER, DAY).agg(last_round().alias("last"))
+    return closing.select(*PLAYER, DAY, "last.*")
 
 
 def _alerts(rounds: DataFrame, observed_until: date | None) -> DataFrame:

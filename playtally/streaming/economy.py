@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def latest_balance(run: StreamRun, account_activity: DataFrame) -> DataFrame:
     bucket = bucket_of(run.spark, run.path("balances"), MEMBER)
     entries = balance_entries(account_activity, bucket.alias(BUCKET))
     table = run.table("balances", entries, BUCKET)
-    run.consume(entries, lambda batch: table.merge(batch, lambda rows: latest_balances(rows, BUCKET)))
+    keep_latest = partial(latest_balances, also_by=[BUCKET])
+    run.consume(entries, lambda batch: table.merge(batch, keep_latest))
     return table.read().drop(BUCKET)
 
 
@@ -69,8 +71,8 @@ def _spends_inside(rounds: DataFrame, spent: DataFrame) -> DataFrame:
 def in_level_spend(run: StreamRun, rounds: DataFrame, game_activity: DataFrame) -> DataFrame:
     """Pair each round with the spends made during it, whichever of the two feeds is ahead.
 
-    Both sides are kept by the date of their own time. A batch's rounds meet the stored spends and
-    its spends the stored rounds; since no round lasts a day, each looks at two dates only.
+    Both sides are kept by the date of their own time. A batch's rounds meet all spends so far, and
+    its spends the earlier rounds; since no round lasts a day, each looks at two dates only.
     """
     played = (
         signed_in(rounds)
@@ -94,15 +96,15 @@ def in_level_spend(run: StreamRun, rounds: DataFrame, game_activity: DataFrame)
         new_spends = batch.where(~is_round).select(*spent.columns).distinct()
         round_dates = round_ledger.partitions_of(new_rounds)
         spend_dates = spend_ledger.partitions_of(new_spends)
-        round_ledger.append_new(new_rounds, ["round_uuid"], round_dates)
+        host_dates = _with_neighbours(spend_dates, -1)
         spend_ledger.append_new(new_spends, spent.columns, spend_dates)
-        dates_of_hosts = _with_neighbours(spend_dates, -1)
         found = stack(
             _spends_inside(new_rounds, spend_ledger.read(_with_neighbours(round_dates, 1))),
-            _spends_inside(round_ledger.read(dates_of_hosts), new_spends),
+            _spends_inside(round_ledger.read(host_dates), new_spends),
         )
         key = ["round_uuid", MOMENT, "action"]
-        pairs.append_new(found.distinct(), key, dates_of_hosts.union(round_dates))
+        pairs.append_new(found.distinct(), key, host_dates.union(round_dates))
+        round_ledger.append_new(new_rounds, ["round_uuid"], round_dates)
 
     run.consume(stack(played, spent), absorb)
     return pairs.read().drop(_EVENT_DAY)

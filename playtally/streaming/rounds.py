@@ -75,7 +75,7 @@ def release_health(
 ) -> DataFrame:
     """Each app version's unfinished rounds in an hour that slides by the quarter, with an alert.
 
-    A round that took longer than the delay to arrive goes to ``late_rounds`` instead. That is judged
+    A round that took longer than the delay to arrive goes to ``late_rounds`` instead. That is told
     by its own two times rather than by a watermark, so the order of reading doesn't matter.
     """
     release = [APP, "short_app_version_val"]
@@ -126,7 +126,8 @@ def game_dau(run: StreamRun, rounds: DataFrame, games: DataFrame) -> DataFrame:
             )
         )
 
-    facts = in_apps(rounds, apps_of_families(games)).select(*PLAYER, DAY, is_payer().alias("paying"))
+    in_scope = in_apps(rounds, apps_of_families(games))
+    facts = in_scope.select(*PLAYER, DAY, is_payer().alias("paying"))
     rollup = DailyRollup(run, facts, facts.columns, DAY, summarize)
     run.consume(facts, rollup.absorb)
     return rollup.read()

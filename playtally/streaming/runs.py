@@ -41,7 +41,7 @@ class StreamRun:
     files_per_batch: int | None = None
 
     def feed(self, data_dir: str, table: str) -> DataFrame:
-        """A table as a stream. A folder is watched in place; a single file is replayed in pieces."""
+        """A table as a stream. A folder is watched in place; one file is replayed in pieces."""
         folder = table_path(data_dir, table)
         if not files.is_folder(self.spark, folder):
             folder = self._cut_into_pieces(data_dir, table)
@@ -84,6 +84,7 @@ class StreamRun:
             size = files.size_in_bytes(self.spark, table_path(data_dir, table))
             pieces = MIN_BATCHES * ceil(size / (MIN_BATCHES * _BYTES_PER_PIECE))
             rows = read_table(self.spark, data_dir, table)
-            rows.repartitionByRange(pieces, _ARRIVAL_ORDER[table]).write.parquet(folder, "overwrite")
+            in_order = rows.repartitionByRange(pieces, _ARRIVAL_ORDER[table])
+            in_order.write.mode("overwrite").parquet(folder)
             files.mark(self.spark, child(folder, "_COMPLETE"))
         return folder

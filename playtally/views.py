@@ -39,7 +39,7 @@ def run_sql(
     *,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the tables and stages; ``:process_date`` is bound, by default yesterday."""
+    """Run Spark SQL over the tables and stages, with ``:process_date`` bound."""
     day = resolve_process_date(process_date)
     publish_views(spark, data_dir, day)
     return spark.sql(text, args={"process_date": day, **(parameters or {})})

@@ -12,10 +12,12 @@ from tests.rows import day
 
 APPS = [1111, 1111, 1111, 2222, 5555, 9999]
 FAMILIES = ["Game 1", "GAME 1", "game 1", "Game 1 ", "Game 2", "Game 3", "Game 4", "Mahjong"]
-CODES = ["coins", " Coins ", "coins\t", "bomb", "BOMB ", "éclair", "life", "heart", "plus_5_moves", ""]
+COINS = ["coins", " Coins ", "coins\t"]
+CODES = [*COINS, "bomb", "BOMB ", "éclair", "life", "heart", "plus_5_moves", ""]
 ROOMS = ["level_1", "LEVEL_1", "level_2", "level_3", "nível_4", "level_5 ", "", " "]
 LOCATIONS = ["Cove", "cove", "Cove", "Тихий", ""]
-NUMBERS = ["58.5", "29", "30", "0", "-1", "", "n/a", "58,4", "NaN", "Infinity", "1e999", "7\n", " 4 "]
+NOT_NUMBERS = ["", "n/a", "58,4", "NaN", "Infinity", "1e999"]
+NUMBERS = ["58.5", "29", "30", "0", "-1", *NOT_NUMBERS, "7\n", " 4 "]
 LISTS = ["[3,4]", "[3, 4, 5]", "7", "[]", "[4,x,3]", "[3,5,", "[-2,1]", "[1.5]", "[[8]]", "[1,2]\n"]
 REVENUES = ["0", "0", "0", "-5", "0.004", "0.99", "499.994", "499.995", "500", "900"]
 HOT_ACCOUNT = 1
@@ -39,7 +41,8 @@ class _Dice(random.Random):
 
     def time(self, date):
         """Around the start of the date or its end, on five-minute marks or a microsecond off."""
-        minutes = 5 * self.choice([self.randint(1, 16), self.randint(1, 16), self.randint(282, 287)])
+        marks = [self.randint(1, 16), self.randint(1, 16), self.randint(282, 287)]
+        minutes = 5 * self.choice(marks)
         nudge = self.choice([0, 0, 0, 0, 1, -1])
         return datetime(*date.timetuple()[:3]) + timedelta(minutes=minutes, microseconds=nudge)
 
@@ -59,8 +62,15 @@ def _round(dice, number):
         **{key: dice.pick(NUMBERS[:5] * 3 + NUMBERS) for key in ("avg_fps", "fps")},
         **{key: dice.pick(LISTS) for key in ("exploded", "items_cleared_per_move")},
     }
-    room = {"location": dice.pick(LOCATIONS), "name": dice.pick(ROOMS), "order": dice.pick([1, 2, 9])}
-    moves = {"remaining": dice.pick([-1, 0, 2, 3, 5, 10, 11]), "used": dice.pick([-1, 9, 2**31 - 1])}
+    room = {
+        "location": dice.pick(LOCATIONS),
+        "name": dice.pick(ROOMS),
+        "order": dice.pick([1, 2, 9]),
+    }
+    moves = {
+        "remaining": dice.pick([-1, 0, 2, 3, 5, 10, 11]),
+        "used": dice.pick([-1, 9, 2**31 - 1]),
+    }
     return {
         "round_uuid": f"{dice.getrandbits(16):x}-{number}",
         "application_cd": dice.choice(APPS),
@@ -100,7 +110,8 @@ def _activity(dice):
     date = dice.date()
 
     def leg():
-        credits, debits = dice.choice([(0, 1), (0, 1), (0, 7), (1, 0), (3, 0), (2, 2), (-1, 0), (0, -2)])
+        amounts = [(0, 1), (0, 1), (0, 7), (1, 0), (3, 0), (2, 2), (-1, 0), (0, -2)]
+        credits, debits = dice.choice(amounts)
         return {
             "resourceId": dice.pick(CODES),
             "credits": dice.maybe(credits),
@@ -127,7 +138,7 @@ def _snapshot(dice):
     date = dice.choice([dice.date(), dice.date(), day(dice.randint(-92, -87))])
 
     def balance():
-        group = {"name": dice.pick(CODES), "type": dice.pick(["booster"]), "usage": dice.pick(["x"])}
+        group = {"name": dice.pick(CODES), "type": dice.pick(["aid"]), "usage": dice.pick(["x"])}
         return {
             "group": dice.maybe(group),
             "balance": dice.pick([-3, 0, 1, 2, 2, 19, 20, 10**12]),
@@ -164,10 +175,11 @@ def _lookups(dice):
         }
 
     def per_app(make, count):
-        return dice.with_repeats([{"application_cd": dice.choice(APPS)} | make() for _ in range(count)])
+        rows = [{"application_cd": dice.choice(APPS)} | make() for _ in range(count)]
+        return dice.with_repeats(rows)
 
     games = [(1111, "Game 1"), (1111, "GAME 1"), (1111, "Game 2"), (2222, "game 2"), (5555, None)]
-    barred = [(2, "Mahjong"), (2, "mahjong"), (3, "game 1"), (None, "Mahjong"), (7, None), (99, "x")]
+    barred = [(2, "Mahjong"), (2, "mahjong"), (3, "game 1"), (None, "Mahjong"), (7, None), (99, "")]
     return {
         "levels": per_app(level, 50),
         "game_resources": per_app(resource, 40),

@@ -28,7 +28,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value, double in zip(row, is_double) if not double]
-        rough = [f"{v:.6g}" if v else repr(v is None) for v, double in zip(row, is_double) if double]
+        doubles = [value for value, double in zip(row, is_double) if double]
+        rough = [f"{value:.6g}" if value else repr(value is None) for value in doubles]
         return exact, rough
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)

@@ -48,7 +48,8 @@ def test_a_level_listed_twice_takes_its_smallest_order(spark):
         {"application_cd": APP, "room_name": "GATE", "location_name": location, "order_num": order}
         for location, order in [("", 9), (None, 4), (None, None)]
     ]
-    found = values(report(spark, rounds, levels), "room_name", "room_order", "main_content_ind", "dau")
+    columns = "room_name", "room_order", "main_content_ind", "dau"
+    found = values(report(spark, rounds, levels), *columns)
     assert found == [("Gate", 4, "Main Content", 1)]
 
 

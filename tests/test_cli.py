@@ -23,7 +23,8 @@ def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path):
 def test_sql_sees_the_stages_and_the_process_date(spark, tiny_dir, tmp_path):
     text = "SELECT DISTINCT activity_dt FROM item_usage WHERE activity_dt = :process_date"
     saved = str(tmp_path / "answer")
-    main(["sql", "--data-dir", tiny_dir, "--text", text, "--process-date", str(DAY), "--save", saved])
+    options = ["--text", text, "--process-date", str(DAY), "--save", saved]
+    main(["sql", "--data-dir", tiny_dir, *options])
     assert values(spark.read.parquet(saved), "activity_dt") == [DAY]
 
 

@@ -91,7 +91,12 @@ def test_item_classes(check):
     given = [(1111, "BOOSTER", "EXTRA MOVES"), (5555, "BOOSTER", "BOOSTER"), (1111, None, None)]
     cases = [(app, "PLUS_5_MOVES", listed, result) for app, listed, result in given]
     check(items.override_item_class, ["long", "string", "string"], cases)
-    inferred = {"PLUS_5_MOVES": "EXTRA_MOVE", "HEART_LIFE": "LIVE", "HEART": "OTHERS", "": "POWER_UP"}
+    inferred = {
+        "PLUS_5_MOVES": "EXTRA_MOVE",
+        "HEART_LIFE": "LIVE",
+        "HEART": "OTHERS",
+        "": "POWER_UP",
+    }
     check(items.infer_item_class, ["string"], [*inferred.items(), (None, "OTHERS")])
 
 
@@ -100,7 +105,8 @@ def test_segments(check):
     check(segments.is_vip, ["decimal(18,4)"], vips)
     check(segments.payer_label, ["int"], [(0, "Non-Payer"), (1, "Payer"), (-1, None)])
     bands = {0: "No Level", 1: "Levels 1 - 60", 61: "Levels 61 - 120", 5000: "Levels 4001 - 5000"}
-    check(segments.level_bucket, ["int"], [*bands.items(), (5001, "Levels 5000+"), (None, "Others")])
+    beyond = [(5001, "Levels 5000+"), (None, "Others")]
+    check(segments.level_bucket, ["int"], [*bands.items(), *beyond])
 
 
 def test_a_ratio_over_zero_is_null(check):

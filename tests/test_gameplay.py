@@ -126,7 +126,7 @@ def test_loading_a_day_touches_only_that_day(spark, tmp_path):
     assert set(other_day) <= set(data_files(output / "level_dashboard"))
 
 
-def test_a_backfill_resumes_after_a_stop_and_starts_over_once_finished(spark, tmp_path, monkeypatch):
+def test_a_backfill_resumes_if_stopped_and_starts_over_if_finished(spark, tmp_path, monkeypatch):
     output, loaded, load_dates = str(tmp_path / "out"), [], jobs.load_dates
     jobs.backfill_dashboard(spark, history(tmp_path / "old", [-3, -2, -1, 0], "quit"), output)
     data = history(tmp_path / "new", [-3, -2, 0])

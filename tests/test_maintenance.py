@@ -11,7 +11,7 @@ from playtally.plans.quality.jobs import validate_rounds
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import SchemaError
 from playtally.sources.telemetry import read_table
-from tests.comparing import assert_same_table, compare_with_sql
+from tests.comparing import assert_same_table
 from tests.rows import (
     DAY,
     a_round,
@@ -31,14 +31,16 @@ def test_every_round_is_stored_once_and_whole_by_validation(spark, awkward_dir,
         quarantine = validate_rounds(spark, awkward_dir, str(tmp_path))
     clean = spark.read.parquet(str(tmp_path / "clean_rounds"))
     both = quarantine.drop("reasons", "deliveries").unionByName(clean)
-    compare_with_sql(both, awkward_dir, "SELECT DISTINCT ON (round_uuid) * FROM rounds")
+    once = read_table(spark, awkward_dir, "rounds").dropDuplicates(["round_uuid"])
+    assert_same_table(both.toArrow(), once.toArrow())
 
 
 def test_validation_names_every_bad_column_before_writing(spark, tiny_dir, tmp_path):
     rounds = read_table(spark, tiny_dir, "rounds").drop("market_cd")
     rounds.withColumn("attempt_num", F.lit("1")).write.parquet(str(tmp_path / "rounds.parquet"))
     read_table(spark, tiny_dir, "games").write.parquet(str(tmp_path / "games.parquet"))
-    with pytest.raises(SchemaError, match="market_cd .* missing.*attempt_num is string, expected int"):
+    message = "market_cd .* missing.*attempt_num is string, expected int"
+    with pytest.raises(SchemaError, match=message):
         validate_rounds(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

@@ -14,10 +14,20 @@ from playtally.registry import named_queries
 from playtally.sources.telemetry import read_table, read_tables
 from playtally.statements import statement
 from tests.comparing import answer, assert_same_table, compare_with_sql
-from tests.rows import APP, a_leg, a_round, a_transaction, a_use, an_activity, at, day, frame, values
+from tests.rows import (
+    APP,
+    a_leg,
+    a_round,
+    a_transaction,
+    a_use,
+    an_activity,
+    at,
+    day,
+    frame,
+    values,
+)
 
 MODELS = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
-ROUNDS = f"({statement('unique_rounds')})"
 PLAYER = ["application_cd", "account_id"]
 LEVEL = ["application_cd", "room_location", "room_name"]
 
@@ -54,11 +64,7 @@ def test_churn_prediction_ranks_and_is_calibrated(spark, medium_dir):
 
 def test_churn_prediction_sees_nothing_after_its_date(spark, awkward_dir):
     scored = queries.churn_prediction(spark, awkward_dir)
-    labels = f"""
-        SELECT application_cd, account_id, round_start_dt, churns::INT AS churned
-        FROM ({statement("closing_rounds")})
-        WHERE round_start_dt BETWEEN '2022-07-28' AND '2022-08-03'
-    """
+    labels = statement("held_out_churn_labels")
     assert compare_with_sql(scored.drop("churn_probability"), awkward_dir, labels) > 0
     so_far = F.col("round_start_dt") <= date(2022, 7, 29)
     early = churn_risk.churn_prediction(
@@ -66,18 +72,20 @@ def test_churn_prediction_sees_nothing_after_its_date(spark, awkward_dir):
         queries.CHURN_LEARN_UNTIL,
         queries.CHURN_SCORE_UNTIL,
     )
-    assert_same_table(early.drop("churned").toArrow(), scored.where(so_far).drop("churned").toArrow())
+    in_hindsight = scored.where(so_far)
+    assert_same_table(early.drop("churned").toArrow(), in_hindsight.drop("churned").toArrow())
 
 
 def test_the_win_model_beats_the_base_rate(spark, medium_dir):
     scored = to_pandas(queries.round_win_model(spark, medium_dir))
-    base = answer(medium_dir, f"SELECT won FROM {ROUNDS} WHERE round_start_dt < '2022-08-01'").won
+    played = answer(medium_dir, statement("round_outcomes"))
+    base = played.won[played.round_start_dt < queries.HELD_OUT_FROM]
     assert log_loss(scored.win_probability, scored.won) <= 0.95 * log_loss(base.mean(), scored.won)
 
 
 def test_the_win_model_never_sees_the_results_it_predicts(spark, awkward_dir):
     scored = queries.round_win_model(spark, awkward_dir)
-    labels = f"SELECT round_uuid, won::INT AS won FROM {ROUNDS} WHERE round_start_dt >= '2022-08-01'"
+    labels = statement("held_out_win_labels")
     compare_with_sql(scored.drop("win_probability"), awkward_dir, labels)
     assert all(0 < chance < 1 for chance in values(scored, "win_probability"))
     known = F.when(F.col("round_start_dt") < queries.HELD_OUT_FROM, F.col("round_result_cd"))
@@ -90,34 +98,22 @@ def test_lookalikes_find_barred_accounts_that_they_were_not_shown(spark, medium_
     scored = queries.blacklist_lookalikes(spark, medium_dir)
     held_out = to_pandas(scored.where("held_out"))
     assert area_under_roc(held_out.risk_score, held_out.blacklisted) >= 0.65
-    *facts, blacklist = read_tables(spark, medium_dir, "account_activity", "game_activity", "blacklist")
+    facts = read_tables(spark, medium_dir, "account_activity", "game_activity")
+    blacklist = read_table(spark, medium_dir, "blacklist")
     blind = lookalikes.blacklist_lookalikes(*facts, blacklist.where(F.col("account_id") % 5 != 0))
     assert_same_table(blind.drop("blacklisted").toArrow(), scored.drop("blacklisted").toArrow())
 
 
 def test_lookalikes_score_every_account(spark, awkward_dir):
     scored = queries.blacklist_lookalikes(spark, awkward_dir)
-    accounts = """
-        SELECT DISTINCT account_id,
-               EXISTS (FROM blacklist b WHERE b.account_id = a.account_id)::INT AS blacklisted,
-               account_id % 5 = 0 AS held_out
-        FROM account_activity a
-        WHERE account_id IS NOT NULL
-    """
+    accounts = statement("blacklist_labels")
     compare_with_sql(scored.drop("risk_score"), awkward_dir, accounts)
     assert all(0 <= risk <= 1 for risk in values(scored, "risk_score"))
 
 
 def test_segments_are_tight_and_stable(spark, data_dir):
     segmented = queries.player_segments(spark, data_dir)
-    habits = f"""
-        SELECT application_cd, account_id, count(DISTINCT round_start_dt) AS active_days,
-               count(*) / active_days AS rounds_per_day, avg(won::INT) AS win_rate,
-               avg(coalesce(payer_ind = 1, false)::INT) AS payer_share
-        FROM {ROUNDS}
-        WHERE account_id IS NOT NULL
-        GROUP BY application_cd, account_id
-    """
+    habits = statement("player_habits")
     compare_with_sql(segmented.drop("segment"), data_dir, habits)
     players = to_pandas(segmented)
     points = np.log(players[["active_days", "rounds_per_day"]])
@@ -133,7 +129,7 @@ def test_segments_are_tight_and_stable(spark, data_dir):
 def test_every_rating_is_the_best_fit_given_the_others(spark, data_dir):
     rated = to_pandas(queries.level_skill_ratings(spark, data_dir))
     sides = {"player": PLAYER, "level": LEVEL}
-    played = answer(data_dir, f"SELECT account_id, {', '.join(LEVEL)}, won FROM {ROUNDS}").dropna()
+    played = answer(data_dir, statement("round_outcomes")).dropna()
     played["surplus"] = played.won - played.groupby("application_cd").won.transform("mean")
     for kind, key in sides.items():
         effects = rated[rated.kind == kind].set_index(key).effect
@@ -151,7 +147,7 @@ def test_recommendations_are_untried_and_hit_as_often_as_popularity(spark, data_
     earlier = uses[~is_later].drop_duplicates([*PLAYER, "resource_cd"])
     later = uses[is_later].groupby(PLAYER).resource_cd.agg(set)
     popular = {
-        app: list(codes.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
+        app: sorted(set(codes), key=lambda code: (-(codes == code).sum(), code))
         for app, codes in earlier.groupby("application_cd").resource_cd
     }
     offered = to_pandas(queries.item_recommendations(spark, data_dir)).groupby(PLAYER).agg(set)
@@ -210,11 +206,7 @@ def test_ordinary_amounts_in_an_odd_mix_score_highest(spark):
 
 def test_anomaly_scores_are_mahalanobis_distances_of_all_account_days(spark, awkward_dir):
     scored = queries.economy_anomaly_scores(spark, awkward_dir)
-    account_days = """
-        SELECT account_id, activity_dt FROM game_activity WHERE account_id IS NOT NULL
-        UNION
-        SELECT account_id, activity_dt FROM account_activity WHERE account_id IS NOT NULL
-    """
+    account_days = statement("active_account_days")
     compare_with_sql(scored.select("account_id", "activity_dt"), awkward_dir, account_days)
     days = to_pandas(scored)
     amounts = days.filter(regex="^(coins|items)_")

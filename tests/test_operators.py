@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.calendar import fill_calendar
 from playtally.operators.graph import connected_components
-from playtally.operators.intervals import covered_stretches, join_points_inside, with_labels_inside
+from playtally.operators.intervals import covered_stretches, join_points_inside, labels_inside
 from playtally.operators.ordered import after, before, from_here, overall, scan, so_far, timeline
 from playtally.operators.quantiles import lower_quantile, ranked_histogram
 from playtally.operators.ranking import with_position
@@ -123,9 +123,9 @@ def test_points_inside_intervals(spans):
 
 def test_labels_inside_intervals(spans):
     intervals, points, inside = spans
-    labelled = with_labels_inside(intervals, points, ["key"], "start", "end", "time", "label")
+    labelled = labels_inside(intervals, points, ["key"], "start", "end", "time", "label")
     assert {row.n: set(row.labels) for row in labelled.collect()} == {
-        n: {label for host, _, label in inside if host == n} for n in range(151)
+        n: {label for host, _, label in inside if host == n} for n, _, _ in inside
     }
 
 
@@ -155,7 +155,8 @@ def test_components_of_a_long_chain_a_large_star_and_a_loop(spark):
 def test_the_calendar_is_filled_within_the_span_only(spark):
     span = spark.createDataFrame([(day(0),), (day(2),)], "dt date")
     daily = spark.createDataFrame(
-        [("a", day(-3), 9), ("a", day(1), 5), ("b", day(7), 9)], "key string, calendar_dt date, n int"
+        [("a", day(-3), 9), ("a", day(1), 5), ("b", day(7), 9)],
+        "key string, calendar_dt date, n int",
     )
     filled = values(fill_calendar(daily, ["key"], span, "dt"))
     assert filled == [(key, day(n), 5 * (key + str(n) == "a1")) for key in "ab" for n in range(3)]

@@ -47,7 +47,7 @@ def test_the_churn_report_reads_only_its_dates_and_columns(spark, tiny_dir, expl
     assert plan.count("rounds.parquet") == 1 and "BroadcastHashJoin" in plan
 
 
-def test_the_dashboard_prunes_a_history_that_is_laid_out_by_date(spark, tiny_dir, tmp_path, explain):
+def test_the_dashboard_prunes_a_history_laid_out_by_date(spark, tiny_dir, tmp_path, explain):
     rounds, games = read_tables(spark, tiny_dir, "rounds", "games")
     rounds.write.partitionBy("round_start_dt").parquet(str(tmp_path / "rounds.parquet"))
     games.write.parquet(str(tmp_path / "games.parquet"))

@@ -10,8 +10,6 @@ from playtally.statements import statement
 from tests.comparing import answer
 from tests.rows import a_snapshot, day, values, write_tables
 
-MEMBERS = f"({statement('member_rows')})"
-
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request):
@@ -30,54 +28,19 @@ def assert_close(estimate, exact, scale):
 
 
 def test_rolling_audiences(spark, data_dir):
-    exact = f"""
-        WITH active AS (
-            SELECT DISTINCT unnest([application_family, NULL]) AS application_family, account_id,
-                   activity_dt
-            FROM {MEMBERS}
-        ), windows AS (
-            SELECT DISTINCT application_family, activity_dt, unnest([1, 7, 28]) AS window_days
-            FROM active
-        )
-        SELECT windows.*, count(DISTINCT account_id) AS exact
-        FROM windows
-        JOIN active ON active.application_family IS NOT DISTINCT FROM windows.application_family
-         AND active.activity_dt BETWEEN windows.activity_dt - window_days + 1 AND windows.activity_dt
-        GROUP BY ALL
-    """
+    exact = statement("exact_active_players")
     both = beside_exact(queries.approx_active_players(spark, data_dir), data_dir, exact)
     assert_close(both.approx_accounts, both.exact, both.exact)
 
 
 def test_weekly_level_players(spark, data_dir):
-    exact = f"""
-        SELECT ['level', 'location', '', 'app'][grouping(room_location, room_name) + 1] AS grain,
-               application_cd, room_location, room_name,
-               date_trunc('week', round_start_dt)::DATE AS week_start,
-               count(DISTINCT account_id) AS exact
-        FROM ({statement("unique_rounds")})
-        WHERE room_name IS NOT NULL AND account_id IS NOT NULL
-        GROUP BY application_cd, week_start, ROLLUP (room_location, room_name)
-    """
+    exact = statement("exact_level_players")
     both = beside_exact(queries.approx_level_players(spark, data_dir), data_dir, exact)
     assert_close(both.approx_players, both.exact, both.exact)
 
 
 def test_weekly_retention(spark, data_dir):
-    exact = f"""
-        WITH weeks AS (
-            SELECT application_family, date_trunc('week', activity_dt)::DATE AS week_start,
-                   list(DISTINCT account_id) AS accounts
-            FROM {MEMBERS}
-            GROUP BY ALL
-        )
-        SELECT application_family, a.week_start, b.week_start AS later_week_start,
-               len(a.accounts) AS earlier, len(list_intersect(a.accounts, b.accounts)) AS in_both,
-               len(list_distinct(a.accounts || b.accounts)) AS in_either
-        FROM weeks a
-        JOIN weeks b USING (application_family)
-        WHERE a.week_start < b.week_start
-    """
+    exact = statement("exact_weekly_retention")
     both = beside_exact(queries.approx_weekly_retention(spark, data_dir), data_dir, exact)
     assert_close(both.approx_accounts, both.earlier, both.in_either)
     assert_close(both.approx_returning, both.in_both, both.in_either)
@@ -85,13 +48,7 @@ def test_weekly_retention(spark, data_dir):
 
 
 def test_balance_quantiles(spark, data_dir):
-    exact = f"""
-        SELECT application_family, resource_cd, coalesce(payer_ind = 1, false) AS is_payer,
-               unnest([50, 90, 99]) AS pct, count(*) AS entries, list(balance_qty) AS balances
-        FROM ({statement("member_balances")})
-        WHERE balance_dttm::DATE = activity_dt
-        GROUP BY application_family, resource_cd, is_payer
-    """
+    exact = statement("same_day_balance_lists")
     both = beside_exact(queries.approx_balance_quantiles(spark, data_dir), data_dir, exact)
     for row in both.itertuples():
         assert row.approx_qty in row.balances
@@ -100,13 +57,7 @@ def test_balance_quantiles(spark, data_dir):
 
 
 def test_heavy_accounts(spark, data_dir):
-    exact = """
-        SELECT application_cd, account_id, count(*) AS exact,
-               (sum(count(*)) OVER (PARTITION BY application_cd))::BIGINT AS app_rows
-        FROM rounds
-        WHERE account_id IS NOT NULL
-        GROUP BY application_cd, account_id
-    """
+    exact = statement("exact_account_rows")
     reported = queries.approx_heavy_accounts(spark, data_dir).toArrow().to_pandas()
     both = answer(data_dir, exact).merge(reported, "left")
     share, found = both.exact / both.app_rows, both.approx_rows.notna()
@@ -118,7 +69,7 @@ def test_heavy_accounts(spark, data_dir):
 def test_heavy_accounts_among_more_accounts_than_the_sketch_tracks(spark):
     slot = F.col("id") % 10_000
     account = F.when(slot < 51, -1).when(slot < 90, -2).otherwise(F.col("id"))
-    feed = spark.range(1_000_000).select(F.lit(1).alias("application_cd"), account.alias("account_id"))
+    feed = spark.range(1_000_000).withColumns({"application_cd": F.lit(1), "account_id": account})
     found = values(distributions.heavy_accounts(feed), "account_id", "approx_rows")
     assert found == [(-1, pytest.approx(5100, abs=1000))]
 
@@ -140,7 +91,8 @@ def test_audiences_far_larger_than_their_sketches(spark):
 
 def test_sketches_before_the_first_date_are_kept(spark, tmp_path):
     def store(name, accounts, first_date):
-        rows = [a_snapshot(account_id=n, activity_dt=day(d)) for n in range(accounts) for d in (0, 1)]
+        dates = day(0), day(1)
+        rows = [a_snapshot(account_id=n, activity_dt=dt) for n in range(accounts) for dt in dates]
         data = write_tables(tmp_path / name, account_activity=rows)
         return store_audience_sketches(spark, data, str(tmp_path / "out"), first_date)
 

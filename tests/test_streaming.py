@@ -43,8 +43,9 @@ def test_alerts_are_right_after_every_batch(spark, tmp_path):
     data, run = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out"))
 
     def alerts_after(offset, account):
-        deliver(data, "rounds", [a_round(f"{account}{offset}", at(days=offset), account_id=account)])
-        return values(queries.stream_churn_alerts(spark, data, run), "last_active_dt", "returned_dt")
+        deliver(data, "rounds", [a_round(str(offset), at(days=offset), account_id=account)])
+        alerts = queries.stream_churn_alerts(spark, data, run)
+        return values(alerts, "last_active_dt", "returned_dt")
 
     assert alerts_after(0, account=1) == []
     assert alerts_after(30, account=None) == [(day(0), None)], "any round moves time on"
@@ -70,7 +71,7 @@ def test_a_spend_after_midnight_meets_its_round_whichever_comes_first(spark, tmp
 
 def test_rounds_over_two_hours_late_go_to_the_side_folder(spark, tmp_path):
     data, run = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out"))
-    rounds = [a_round("just in time", received_dttm=at(7200)), a_round("late", received_dttm=at(7201))]
+    rounds = [a_round("in time", received_dttm=at(7200)), a_round("late", received_dttm=at(7201))]
     for _ in range(2):
         deliver(data, "rounds", rounds)
     assert values(queries.stream_release_health(spark, data, run), "total_rounds") == [1, 1, 1, 1]
