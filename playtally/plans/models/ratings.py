@@ -47,30 +47,15 @@ def _with_player_effects(meetings: DataFrame, levels: DataFrame) -> DataFrame:
 
 
 def _refit_levels(meetings: DataFrame, levels: DataFrame) -> DataFrame:
-    """One sweep: fit the players to the levels, then the levels to those players.
-
-    ``moved`` is how far a level was from its best fit. Sweeps are slow to settle how much of an
-    app's overall offset belongs to each side, but at the optimum the effects of both sides have
-    equal sums; so that ``imbalance`` is worked out too.
-    """
-    played, app = F.col("played"), Window.partitionBy(APP)
+    """One sweep: fit the players to the levels, then find each level's ``best_effect`` for them."""
+    played = F.col("played")
     surplus = F.col("wins") - played * (F.col("app_win_rate") + F.col("player_effect"))
-    share_of_player = played / F.col("player_rounds")
     return (
         _with_player_effects(meetings, levels)
-        .groupBy(*LEVEL, "app_win_rate", F.col("effect").alias("tried_effect"))
+        .groupBy(*LEVEL, "app_win_rate", "effect")
         .agg(
             F.sum(played).alias("total_rounds"),
-            (F.sum(surplus) / (F.sum(played) + PRIOR_ROUNDS)).alias("effect"),
-            F.sum(share_of_player).alias("players"),
-            F.sum(share_of_player * F.col("player_effect")).alias("player_effects"),
-        )
-        .withColumns(
-            {
-                "moved": F.abs(F.col("effect") - F.col("tried_effect")),
-                "imbalance": F.sum(F.col("effect") - F.col("player_effects")).over(app)
-                / F.sum(F.col("players") + 1).over(app),
-            }
+            (F.sum(surplus) / (F.sum(played) + PRIOR_ROUNDS)).alias("best_effect"),
         )
     )
 
@@ -96,20 +81,19 @@ def level_skill_ratings(
     tasks = max(len(meetings.inputFiles()), 1)
     with cached(meetings.repartition(tasks, *PLAYER).sortWithinPartitions(*PLAYER)) as by_player:
         for _ in range(max_sweeps):
-            swept = materialize(_refit_levels(by_player, levels))
-            if swept.where(F.col("moved") > tolerance).isEmpty():
+            levels = materialize(_refit_levels(by_player, levels))
+            if levels.where(F.abs(F.col("best_effect") - F.col("effect")) > tolerance).isEmpty():
                 break
-            levels = swept.withColumn("effect", F.col("effect") - F.col("imbalance"))
+            levels = levels.withColumn("effect", F.col("best_effect"))
         else:
             raise RuntimeError(f"the ratings haven't settled after {max_sweeps} sweeps")
 
-    rated_levels = swept.withColumns({"kind": F.lit("level"), "effect": F.col("tried_effect")})
     rated_players = (
         _with_player_effects(meetings, levels)
         .groupBy(*PLAYER, "app_win_rate")
         .agg(F.sum("played").alias("total_rounds"), F.max("player_effect").alias("effect"))
         .withColumn("kind", F.lit("player"))
     )
-    return stack(rated_players, rated_levels).select(
+    return stack(rated_players, levels.withColumn("kind", F.lit("level"))).select(
         "kind", *PLAYER, *ROOM, "total_rounds", "app_win_rate", "effect"
     )

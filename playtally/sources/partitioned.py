@@ -71,14 +71,19 @@ class PartitionedTable:
         self._writer(rows).mode("append").save(self.path)
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Collection[Partition],
+        among: Column | str = "true",
     ) -> None:
         """Add those rows whose key isn't stored yet; ``partitions`` are the ones they belong to.
 
         ``rows`` must hold each key once. Whatever a stopped attempt wrote counts as stored.
+        ``among`` may narrow down the stored rows that can have one of the keys.
         """
         if partitions:
-            stored_keys = self.read(partitions).select(*keys)
+            stored_keys = self.read(partitions).where(among).select(*keys)
             self.append(join_null_safe(rows, stored_keys, keys, "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> None:

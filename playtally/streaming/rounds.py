@@ -21,16 +21,31 @@ from playtally.entities.rounds import (
 from playtally.functions.rounds import is_win
 from playtally.functions.segments import is_payer
 from playtally.functions.text import short_version
-from playtally.functions.timestamps import hour_start, seconds
+from playtally.functions.timestamps import hour_start, seconds, timestamp_literal
 from playtally.operators.intervals import merge_intervals
 from playtally.sources.partitioned import PartitionedTable
 from playtally.streaming.rollups import DailyRollup
 from playtally.streaming.runs import StreamRun
 
+# The copies of a round keep the time of its first arrival. Totals that can be added up are laid out
+# by that date: late rounds then fall into the newest partition, instead of reopening many old ones.
+ARRIVAL_DAY = "received_dt"
+
+
+def _with_arrival_day(rounds: DataFrame) -> DataFrame:
+    return rounds.withColumn(ARRIVAL_DAY, F.col("received_dttm").cast("date"))
+
 
 def _land(table: PartitionedTable, rounds: DataFrame) -> None:
-    """Append the rounds that the table doesn't hold yet, each once."""
-    table.append_new(whole_rounds(rounds), ["round_uuid"], table.partitions_of(rounds))
+    """Append the rounds that the table doesn't hold yet, each once.
+
+    No file that was complete before the batch's earliest arrival can hold a copy, so Parquet's
+    statistics let the check skip nearly all of the table.
+    """
+    earliest = dict(rounds.groupBy(DAY).agg(F.min("received_dttm")).collect())
+    if earliest:
+        recent = F.col("received_dttm") >= timestamp_literal(min(earliest.values()))
+        table.append_new(whole_rounds(rounds), ["round_uuid"], earliest.keys(), among=recent)
 
 
 def ingest_rounds(run: StreamRun, rounds: DataFrame) -> DataFrame:
@@ -45,23 +60,23 @@ def level_metrics(run: StreamRun, rounds: DataFrame) -> DataFrame:
     """Rounds, wins, unfinished rounds and moves per level and clock hour."""
 
     def summarize(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(DAY, *LEVEL, "hour_start").agg(
+        return facts.groupBy(ARRIVAL_DAY, *LEVEL, "hour_start").agg(
             F.count("*").alias("total_rounds"),
             F.count_if("won").alias("wins"),
             F.count_if("unfinished").alias("unfinished_rounds"),
             F.sum("moves_used").alias("moves_used"),
         )
 
-    facts = on_named_levels(rounds).select(
+    facts = on_named_levels(_with_arrival_day(rounds)).select(
         "round_uuid",
-        DAY,
+        ARRIVAL_DAY,
         *LEVEL,
         hour_start(F.col(START)).alias("hour_start"),
         is_win().alias("won"),
         F.col(END).isNull().alias("unfinished"),
         F.col("round_moves_stc.used").alias("moves_used"),
     )
-    rollup = DailyRollup(run, facts, ["round_uuid"], DAY, summarize)
+    rollup = DailyRollup(run, facts, ["round_uuid"], ARRIVAL_DAY, summarize)
     run.consume(facts, rollup.absorb)
     return rollup.read_summed(*LEVEL, "hour_start")
 
@@ -82,9 +97,9 @@ def release_health(
     is_late = F.col("received_dttm") > F.col(START) + seconds(max_delay_seconds)
 
     def timely_facts(batch: DataFrame) -> DataFrame:
-        return batch.where(~is_late).select(
+        return _with_arrival_day(batch.where(~is_late)).select(
             "round_uuid",
-            DAY,
+            ARRIVAL_DAY,
             APP,
             short_version("application_version_val").alias("short_app_version_val"),
             START,
@@ -93,11 +108,11 @@ def release_health(
 
     def summarize(facts: DataFrame) -> DataFrame:
         window_start = F.window(START, "60 minutes", "15 minutes")["start"]
-        return facts.groupBy(DAY, *release, window_start.alias("window_start")).agg(
+        return facts.groupBy(ARRIVAL_DAY, *release, window_start.alias("window_start")).agg(
             F.count("*").alias("total_rounds"), F.count_if("unfinished").alias("unfinished_rounds")
         )
 
-    rollup = DailyRollup(run, timely_facts(rounds), ["round_uuid"], DAY, summarize)
+    rollup = DailyRollup(run, timely_facts(rounds), ["round_uuid"], ARRIVAL_DAY, summarize)
     late_rounds = run.table("late_rounds", rounds, DAY)
 
     def absorb(batch: DataFrame) -> None:
@@ -137,7 +152,8 @@ def play_sessions(run: StreamRun, rounds: DataFrame, max_gap_seconds: int = 1800
     """Sittings: runs of a player's rounds whose starts lie at most the gap apart.
 
     Starts within one gap-long window always share a sitting, so rounds are counted per window and
-    only windows are chained. Sittings are stored per date, and joined over midnight when read.
+    only windows are chained. Each day's arrivals are stored as partial sittings, which are chained
+    again when read; that is how a late round joins two sittings into one.
     """
     first, last = "first_start_dttm", "last_start_dttm"
 
@@ -145,15 +161,18 @@ def play_sessions(run: StreamRun, rounds: DataFrame, max_gap_seconds: int = 1800
         return merge_intervals(parts, keys, first, last, max_gap_seconds, ["total_rounds", "wins"])
 
     def summarize(facts: DataFrame) -> DataFrame:
-        windows = facts.groupBy(*PLAYER, DAY, F.window(START, f"{max_gap_seconds} seconds")).agg(
+        window = F.window(START, f"{max_gap_seconds} seconds")
+        windows = facts.groupBy(*PLAYER, ARRIVAL_DAY, window).agg(
             F.min(START).alias(first),
             F.max(START).alias(last),
             F.count("*").alias("total_rounds"),
             F.count_if("won").alias("wins"),
         )
-        return chain(windows, *PLAYER, DAY)
+        return chain(windows, *PLAYER, ARRIVAL_DAY)
 
-    facts = signed_in(rounds).select("round_uuid", *PLAYER, DAY, START, is_win().alias("won"))
-    rollup = DailyRollup(run, facts, ["round_uuid"], DAY, summarize)
+    facts = _with_arrival_day(signed_in(rounds)).select(
+        "round_uuid", *PLAYER, ARRIVAL_DAY, START, is_win().alias("won")
+    )
+    rollup = DailyRollup(run, facts, ["round_uuid"], ARRIVAL_DAY, summarize)
     run.consume(facts, rollup.absorb)
     return chain(rollup.read(), *PLAYER)
