@@ -3,6 +3,7 @@
 Every change can be repeated after a stop. A table must have one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql.types import DateType, StructType
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 from playtally.sources.files import child
-from playtally.sources.snapshots import require_own_table
+from playtally.sources.snapshots import require_own_table, write_snapshot
 
 Partition = date | int
 
@@ -28,6 +29,8 @@ _READY = "_READY"
 _APPLIED = "_APPLIED"
 _BUCKET_COUNT = "_bucket_count"
 
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -67,8 +70,14 @@ class PartitionedTable:
         return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions."""
-        self._writer(rows).mode("append").save(self.path)
+        """Add rows to their partitions.
+
+        Hadoop's committer publishes whatever it finds in its attempt's folder, and Spark's attempt
+        is always number 0. A number of its own keeps this write from adopting a killed one's files.
+        """
+        self.finish_rewrites()
+        writer = self._writer(rows).option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer.mode("append").save(self.path)
 
     def append_new(
         self,
@@ -83,6 +92,7 @@ class PartitionedTable:
         ``among`` may narrow down the stored rows that can have one of the keys.
         """
         if partitions:
+            self.finish_rewrites()
             stored_keys = self.read(partitions).where(among).select(*keys)
             self.append(join_null_safe(rows, stored_keys, keys, "left_anti"))
 
@@ -91,26 +101,18 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
 
-    def clear(self, partition: Partition) -> None:
-        """Leave a partition without rows."""
-        empty = self._no_rows().drop(self.column)
-        empty.write.format(self.file_format).mode("overwrite").save(self._folder(partition))
-
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of these partitions. Rows of any other aren't even computed.
 
-        The old files stay until all the new ones are written. Spark leaves a partition alone when
-        it gets no rows, so one that still has its old files afterwards is cleared.
+        The old files stay until all the new ones are written.
         """
-        if not partitions:
-            return
-        stored = [value for value in self.partitions() if value in partitions]
-        old_files = [files.any_data_file(self.spark, self._folder(value)) for value in stored]
-        writer = self._writer(rows.where(F.col(self.column).isin(list(partitions))))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-        for value, old_file in zip(stored, old_files):
-            if old_file and files.exists(self.spark, old_file):
-                self.clear(value)
+        if partitions:
+            self.finish_rewrites()
+            self._swap_in(rows, partitions)
+
+    def clear(self, partition: Partition) -> None:
+        """Leave a partition without rows."""
+        self.replace(self._no_rows(), [partition])
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """``replace``, for rows that are computed from this table and exist nowhere else.
@@ -125,7 +127,7 @@ class PartitionedTable:
         for value in partitions:
             files.mark(self.spark, child(saved.path, "partitions", f"{self.column}={value}"))
         files.mark(self.spark, child(saved.path, _READY))
-        self.replace(self._saved_rows(saved.path), partitions)
+        self._swap_in(self._saved_rows(saved.path), partitions)
         saved.remove(_READY)
         saved.remove()
 
@@ -136,7 +138,7 @@ class PartitionedTable:
             markers = files.names_in(self.spark, saved)
             if _READY in markers and _APPLIED not in markers:
                 names = files.names_in(self.spark, child(saved, "partitions"))
-                self.replace(self._saved_rows(saved), self._partitions_named(names))
+                self._swap_in(self._saved_rows(saved), self._partitions_named(names))
                 files.mark(self.spark, child(saved, _APPLIED))
 
     def merge(
@@ -174,6 +176,16 @@ class PartitionedTable:
         )
         self.spark.catalog.recoverPartitions(name)
 
+    def _swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Spark skips a partition that gets no rows, so one that keeps an old file is emptied."""
+        folders = [self._folder(value) for value in self.partitions() if value in partitions]
+        old_files = [files.any_data_file(self.spark, folder) for folder in folders]
+        writer = self._writer(rows.where(F.col(self.column).isin(list(partitions))))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        for folder, old_file in zip(folders, old_files):
+            if old_file and files.exists(self.spark, old_file):
+                write_snapshot(self._no_rows().drop(self.column), folder, self.file_format)
+
     def _folder(self, partition: Partition) -> str:
         return child(self.path, f"{self.column}={partition}")
 

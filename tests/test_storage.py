@@ -67,20 +67,40 @@ def test_append_new_skips_stored_keys_even_null_ones(spark, table):
     assert values(table.read(), "n") == [None, 1, 2, 3, 7]
 
 
-def test_a_merge_stopped_between_folder_swaps_loses_nothing(spark, table, monkeypatch):
+def test_files_that_a_killed_append_left_behind_are_never_published(spark, table):
+    rows = dated(spark, (5, 7))
+    rows.write.partitionBy("dt").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.append_new(rows, ["n"], [day(5)])
+    assert values(table.read(), "n") == [1, 2, 3, 7]
+
+
+@pytest.fixture
+def half_merged(spark, table, monkeypatch):
+    """The table after a merge that was stopped between dropping a folder and moving its new one."""
+
     def lose_the_partition(self, rows, partitions):
-        self.clear(day(1))
+        dated(spark).drop("dt").write.mode("overwrite").parquet(f"{self.path}/dt={day(1)}")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", lose_the_partition)
+        patch.setattr(PartitionedTable, "_swap_in", lose_the_partition)
         table.merge(dated(spark, (1, 0)), highest)
-    table.merge(dated(spark, (1, 0)), highest)
-    assert values(table.read(), "n") == [1, 2, 3]
+    return table
+
+
+def test_a_merge_stopped_between_folder_swaps_loses_nothing(spark, half_merged):
+    half_merged.merge(dated(spark, (1, 0)), highest)
+    assert values(half_merged.read(), "n") == [1, 2, 3]
+
+    half_merged.merge(dated(spark, (1, 9)), highest)
+    half_merged.finish_rewrites()
+    assert values(half_merged.read(), "n") == [1, 3, 9]
+
 
-    table.merge(dated(spark, (1, 9)), highest)
-    table.finish_rewrites()
-    assert values(table.read(), "n") == [1, 3, 9]
+def test_finishing_a_stopped_merge_never_undoes_a_later_change(spark, half_merged):
+    half_merged.append(dated(spark, (1, 8)))
+    half_merged.finish_rewrites()
+    assert values(half_merged.read(), "n") == [1, 2, 3, 8]
 
 
 def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path, configure):
