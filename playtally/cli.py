@@ -11,7 +11,7 @@ from playtally.plans.churn.jobs import publish_churn
 from playtally.plans.gameplay.jobs import backfill_dashboard, load_dashboard_day, stage_round_facts
 from playtally.plans.maintenance import jobs as maintenance
 from playtally.plans.maintenance.compaction import compact
-from playtally.plans.quality.jobs import validate_rounds
+from playtally.plans.quality.jobs import check_tables, validate_rounds
 from playtally.plans.sketches.jobs import store_audience_sketches
 from playtally.registry import Query, named_queries
 from playtally.session import build_session
@@ -49,6 +49,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-dashboard": load_dashboard_day,
     "backfill-dashboard": backfill_dashboard,
     "report-balances": report_balances,
+    "check-tables": check_tables,
     "validate-rounds": validate_rounds,
     "store-sketches": store_audience_sketches,
     "reload-levels": maintenance.reload_daily_levels,

@@ -1,18 +1,32 @@
-"""Split raw rounds into a clean table and a quarantine."""
+"""Check a delivery before the reports run on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.entities.rounds import DAY
+from playtally.operators.joins import stack
 from playtally.plans.quality.validation import check_rounds
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.schemas import require_schema
+from playtally.sources.schemas import TABLES, require_schema
 from playtally.sources.snapshots import write_snapshot
 from playtally.sources.telemetry import read_as_stored
 from playtally.sources.workspace import cached
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of every table, or fail if one has a missing or mistyped column.
+
+    The reports read files with their declared schema, and would take a missing column for nulls.
+    """
+    counts = []
+    for table in TABLES:
+        rows = read_as_stored(spark, data_dir, table)
+        require_schema(rows, table)
+        counts.append(rows.agg(F.lit(table).alias("table"), F.count("*").alias("row_count")))
+    return stack(*counts)
+
+
 def validate_rounds(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write each distinct round to ``clean_rounds`` or ``quarantine``, and read the latter back.
 

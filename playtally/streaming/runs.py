@@ -12,6 +12,7 @@ from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import TABLES
 from playtally.sources.telemetry import read_table, table_path
+from playtally.sources.workspace import cached
 
 # A backlog is read in about this many batches or more, of at most so many files.
 MIN_BATCHES = 3
@@ -60,9 +61,14 @@ class StreamRun:
 
     def consume(self, stream: DataFrame, absorb: Callable[[DataFrame], None]) -> None:
         """Hand each micro-batch to ``absorb``, which must be safe to repeat."""
+
+        def absorb_cached(batch: DataFrame, _batch_id: int) -> None:
+            with cached(batch):
+                absorb(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(lambda batch, _: absorb(batch))
+            stream.writeStream.foreachBatch(absorb_cached)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
             .start()

@@ -1,6 +1,7 @@
 """Ad hoc SQL over the telemetry tables and the stages of the daily reports."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from playtally.plans.items.catalog import item_catalog, item_usage
 from playtally.sources.schemas import TABLES
 from playtally.sources.telemetry import read_table
 
+# Views belong to the whole session, so no other thread may replace them before a text is resolved.
+_VIEWS_IN_USE = Lock()
+
 
 def publish_views(spark: SparkSession, data_dir: str, process_date: DateArgument = None) -> None:
     """Create or replace a temporary view of each table and stage. Nothing is computed yet."""
@@ -41,5 +45,6 @@ def run_sql(
 ) -> DataFrame:
     """Run Spark SQL over the tables and stages, with ``:process_date`` bound."""
     day = resolve_process_date(process_date)
-    publish_views(spark, data_dir, day)
-    return spark.sql(text, args={"process_date": day, **(parameters or {})})
+    with _VIEWS_IN_USE:
+        publish_views(spark, data_dir, day)
+        return spark.sql(text, args={"process_date": day, **(parameters or {})})

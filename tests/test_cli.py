@@ -20,6 +20,11 @@ def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, tmp_path):
     assert set(values(spark.table("nightly_churn"), "date_to_process")) == {DAY}
 
 
+def test_a_result_is_printed_unless_it_is_saved(spark, empty_dir, capsys):
+    main(["check-tables", "--data-dir", empty_dir])
+    assert "|account_activity|0" in capsys.readouterr().out
+
+
 def test_sql_sees_the_stages_and_the_process_date(spark, tiny_dir, tmp_path):
     text = "SELECT DISTINCT activity_dt FROM item_usage WHERE activity_dt = :process_date"
     saved = str(tmp_path / "answer")

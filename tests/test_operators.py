@@ -124,7 +124,8 @@ def test_points_inside_intervals(spans):
 def test_labels_inside_intervals(spans):
     intervals, points, inside = spans
     labelled = labels_inside(intervals, points, ["key"], "start", "end", "time", "label")
-    assert {row.n: set(row.labels) for row in labelled.collect()} == {
+    numbered = intervals.join(labelled, ["key", "start", "end"])
+    assert {row.n: set(row.labels) for row in numbered.collect()} == {
         n: {label for host, _, label in inside if host == n} for n, _, _ in inside
     }
 

@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.registry import named_queries
@@ -10,37 +12,31 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time: on small tables, planning takes longest."""
+
+    def compare(name, data_dir):
+        return compare_with_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in selected}
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, name, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_and_models_lack_a_statement():
     modules = {query.__module__ for name, query in QUERIES.items() if name not in STATED}
     assert modules == {"playtally.plans.sketches.queries", "playtally.plans.models.queries"}
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert compare_with_sql(QUERIES[name](spark, small_dir), small_dir, statement(name)) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert compare_with_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement(name)) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "daily_churn_rate",
-        "gameplay_level_report",
-        "gameplay_report_backfill",
-        "item_coin_value",
-        "linked_accounts",
-        "lapsed_payers",
-        "player_lifecycle",
-        "round_validation",
-        "compact_rounds",
-        "session_merge",
-        "purge_blacklisted_rounds",
-        "stream_churn_alerts",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert compare_with_sql(QUERIES[name](spark, empty_dir), empty_dir, statement(name)) == 0
+def test_query_equals_its_statement(comparisons, name, tables):
+    matching_rows = comparisons[name, tables].result()
+    assert (matching_rows == 0) == (tables == "empty_dir")
