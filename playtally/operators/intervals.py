@@ -1,9 +1,9 @@
 """Joins and unions of time intervals without comparing all rows of a key with each other.
 
 Joins lay a grid over time and match on its cells. One cell width can't suit every interval: short
-ones would share a cell with too many points, and long ones would span too many cells. So each
-interval uses the widest power of eight microseconds that it is at least as long as, which covers it
-with two to nine cells, and each point is placed once on every grid that is in use.
+ones would share a cell with too many points, and long ones would span too many cells. So there is a
+grid for each power of eight microseconds. Each interval uses one that fits its length, and each
+point is placed once on every grid that is in use.
 """
 
 from collections.abc import Sequence
@@ -19,13 +19,18 @@ _BITS_PER_GRID = 3
 _CELL = ("_grid", "_cell")
 
 
-def _on_grid(intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """The intervals that have a length, each with its grid: the low bits that its cells ignore."""
+def _on_grid(intervals: DataFrame, start: str, end: str, wide_cells: bool) -> DataFrame:
+    """The intervals that have a length, each with its grid: the low bits that its cells ignore.
+
+    Wide cells are the narrowest that are longer than the interval, which spans one or two of them.
+    Otherwise they are the next narrower, and it spans two to nine.
+    """
     highest_bit = F.length(F.bin(F.col("_to") - F.col("_from"))) - 1
+    narrow_grid = highest_bit - highest_bit % _BITS_PER_GRID
     return (
         intervals.where(F.col(start) < F.col(end))
         .withColumns({"_from": epoch_micros(F.col(start)), "_to": epoch_micros(F.col(end))})
-        .withColumn("_grid", highest_bit - highest_bit % _BITS_PER_GRID)
+        .withColumn("_grid", narrow_grid + _BITS_PER_GRID if wide_cells else narrow_grid)
     )
 
 
@@ -33,20 +38,15 @@ def _cell_of(micros: str) -> Column:
     return F.call_function("shiftright", F.col(micros), F.col("_grid"))
 
 
-def _interval_cells(intervals: DataFrame, start: str, end: str) -> DataFrame:
+def _interval_cells(on_grid: DataFrame) -> DataFrame:
     """One row per interval and cell."""
-    return (
-        _on_grid(intervals, start, end)
-        .withColumn("_cell", F.explode(F.sequence(_cell_of("_from"), _cell_of("_to"))))
-        .drop("_from", "_to")
-    )
+    cells = F.sequence(_cell_of("_from"), _cell_of("_to"))
+    return on_grid.withColumn("_cell", F.explode(cells)).drop("_from", "_to")
 
 
-def _point_cells(
-    points: DataFrame, time: str, intervals: DataFrame, start: str, end: str
-) -> DataFrame:
+def _point_cells(points: DataFrame, time: str, on_grid: DataFrame) -> DataFrame:
     """One row per point and grid that the intervals use; there are at most 21 grids."""
-    grids = _on_grid(intervals, start, end).agg(F.collect_set("_grid")).scalar()
+    grids = on_grid.agg(F.collect_set("_grid")).scalar()
     return (
         points.withColumns({"_grids": grids, "_micros": epoch_micros(F.col(time))})
         .withColumn("_grid", F.explode("_grids"))
@@ -60,12 +60,13 @@ def join_points_inside(
 ) -> DataFrame:
     """Pair each interval with the points of its key for which ``start < time < end``.
 
-    The cells of an interval cover at most three times its length, so the work follows the size of
-    the result.
+    The cells of an interval cover a small multiple of its length, so the comparisons follow the
+    size of the result.
     """
+    on_grid = _on_grid(intervals, start, end, wide_cells=True)
     return (
-        _interval_cells(intervals, start, end)
-        .join(_point_cells(points, time, intervals, start, end), [*keys, *_CELL])
+        _interval_cells(on_grid)
+        .join(_point_cells(points, time, on_grid), [*keys, *_CELL])
         .where((F.col(start) < F.col(time)) & (F.col(time) < F.col(end)))
         .drop(*_CELL)
     )
@@ -83,20 +84,20 @@ def labels_inside(
     """The distinct intervals that have points of their key strictly inside, with their ``labels``.
 
     ``label`` must come from a small vocabulary, such as item codes. Points are first reduced to the
-    earliest and latest time per cell and label, which is enough because no cell holds both ends of
-    an interval. The work is thus linear however many intervals overlap.
+    earliest and latest time per cell and label, which is enough because no narrow cell holds both
+    ends of an interval. The work is thus linear however many intervals overlap.
     """
+    bounds = [*keys, start, end]
+    on_grid = _on_grid(intervals.select(*bounds), start, end, wide_cells=False)
     extremes = (
-        _point_cells(points, time, intervals, start, end)
+        _point_cells(points, time, on_grid)
         .groupBy(*keys, *_CELL, label)
         .agg(F.min(time).alias("_earliest"), F.max(time).alias("_latest"))
     )
-    inside = (F.col("_latest") > F.col(start)) & (F.col("_earliest") < F.col(end))
-    bounds = [*keys, start, end]
     return (
-        _interval_cells(intervals.select(*bounds).distinct(), start, end)
+        _interval_cells(on_grid.distinct())
         .join(extremes, [*keys, *_CELL])
-        .where(inside)
+        .where((F.col("_latest") > F.col(start)) & (F.col("_earliest") < F.col(end)))
         .groupBy(*bounds)
         .agg(F.collect_set(label).alias("labels"))
     )

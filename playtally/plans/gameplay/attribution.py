@@ -79,8 +79,8 @@ def _viewpoints(facts: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(
-    facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool
+def nearest_uses(
+    facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
 ) -> DataFrame:
     """Per round with a session: its nearest use on each side, and when its neighbour was over."""
     uses = usage.select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), F.col(MOMENT).alias("time"))
@@ -131,7 +131,7 @@ def attribute_item_use(
         ],
         OTHER,
     )
-    return facts.join(_evidence(facts, sessions, usage, as_written), "round_uuid").select(
+    return facts.join(nearest_uses(facts, sessions, usage, as_written), "round_uuid").select(
         APP,
         "application_family_name",
         "market_cd",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.entities.lookups import apps_of_families, in_apps
 from playtally.entities.rounds import APP, DAY, END, PLAY_ORDER, PLAYER, START, distinct_rounds
+from playtally.entities.transactions import item_uses
 from playtally.functions.rounds import content_class, moves_bucket
 from playtally.functions.text import short_version
 from playtally.operators.ordered import timeline
@@ -13,6 +14,8 @@ from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.settings import PINNED_PROCESS_DATE
 from playtally.sources.telemetry import read_table, read_tables
 
+_SESSION_COLUMNS = (*PLAYER, DAY, "application_family_name", "session_uuid")
+
 
 def join_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rounds of the apps that the dashboard covers."""
@@ -61,10 +64,17 @@ def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each round that has a session, with the stretches of time in which its item uses count."""
     rounds, sessions = read_tables(spark, data_dir, "rounds", "sessions")
-    once = distinct_rounds(rounds, *PLAYER, DAY, "application_family_name", "session_uuid")
+    once = distinct_rounds(rounds, *_SESSION_COLUMNS)
     return attribution.join_sessions(once, sessions).select("round_uuid", "opened", "closed")
 
 
+def join_usage_in_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each matched round with the nearest item use in its session before and after its start."""
+    rounds, sessions, activity = read_tables(spark, data_dir, "rounds", "sessions", "game_activity")
+    once = distinct_rounds(rounds, *_SESSION_COLUMNS, START, END)
+    return attribution.nearest_uses(once, sessions, item_uses(activity)).drop("neighbour_over")
+
+
 def level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's dashboard rows before the player counts are attached."""
     return dashboard.level_metrics(queries.round_item_attribution(spark, data_dir))
