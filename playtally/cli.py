@@ -15,6 +15,7 @@ from playtally.plans.quality.jobs import check_tables, validate_rounds
 from playtally.plans.sketches.jobs import store_audience_sketches
 from playtally.registry import Query, named_queries
 from playtally.session import build_session
+from playtally.sources.files import child
 from playtally.streaming import queries as streaming_queries
 from playtally.streaming.runs import StreamRun
 from playtally.views import run_sql
@@ -39,7 +40,7 @@ def run_stream(
     query = _named(name)
     if inspect.getmodule(query) is not streaming_queries:
         raise SystemExit(f"{name} is not a streaming query")
-    return query(spark, data_dir, StreamRun(spark, output_dir, interval))
+    return query(spark, data_dir, StreamRun(spark, child(output_dir, name), interval))
 
 
 # Each command takes its function's parameters as options.

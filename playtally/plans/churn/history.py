@@ -38,7 +38,7 @@ HORIZON_DAYS = (1, 3, 7, 14, 28)
 
 
 def player_day_churn(rounds: DataFrame) -> DataFrame:
-    """One row per player and date of play: its last round, the silence after it and the verdict."""
+    """Per player and date of play: its last round, the silence after it and a churn flag."""
     until = last_day(rounds, DAY)
     room_name = F.col("room_stc.name").alias("room_name")
     days = (

@@ -9,7 +9,7 @@ WITH once AS (
     FROM once
     WINDOW played AS (PARTITION BY round_start_dt, application_cd, account_id
                       ORDER BY round_start_dttm, round_uuid)
-), judged AS (
+), timed AS (
     SELECT round_uuid, as_written,
            bool_or(round_start_dttm < u.operation_moment AND u.operation_moment < round_end_dttm)
                AS during,
@@ -32,4 +32,4 @@ SELECT as_written, application_cd, application_family_name, market_cd, round_sta
        round_result_cd, if(during, 1, if(ahead, 2, 3)) AS moment, attempts_to_win,
        moves_remaining_group, moves_used, items_cleared, reshuffle, mean_fps, round_duration_min
 FROM once
-JOIN judged USING (round_uuid)
+JOIN timed USING (round_uuid)

@@ -76,7 +76,7 @@ class PartitionedTable:
         is always number 0. A number of its own keeps this write from adopting a killed one's files.
         """
         self.finish_rewrites()
-        writer = self._writer(rows).option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer = self._writer(self._balanced(rows)).option(_ATTEMPT_NUMBER, secrets.randbits(31))
         writer.mode("append").save(self.path)
 
     def append_new(
@@ -98,7 +98,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(self.path)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
@@ -108,7 +108,7 @@ class PartitionedTable:
         """
         if partitions:
             self.finish_rewrites()
-            self._swap_in(rows, partitions)
+            self._swap_in(self._balanced(rows), partitions)
 
     def clear(self, partition: Partition) -> None:
         """Leave a partition without rows."""
@@ -118,7 +118,8 @@ class PartitionedTable:
         """``replace``, for rows that are computed from this table and exist nowhere else.
 
         A stop while Spark swaps the folders could lose a partition, so the rows are first saved
-        beside the table. Call ``finish_rewrites`` before reading the rows to be rewritten.
+        beside the table. They aren't shuffled: rows read from the table are grouped already. Call
+        ``finish_rewrites`` before reading them.
         """
         if not partitions:
             return
@@ -164,7 +165,7 @@ class PartitionedTable:
         if set(touched).isdisjoint(self.partitions()):
             self.replace(combine(rows), touched)
         else:
-            self.rewrite(combine(self.read(touched).unionByName(rows)), touched)
+            self.rewrite(self._balanced(combine(self.read(touched).unionByName(rows))), touched)
 
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to the catalog, as an external table."""
@@ -201,10 +202,13 @@ class PartitionedTable:
     def _saved_rows(self, saved: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(child(saved, "rows"))
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one task, and so one file, and split a large one over many."""
+        return rows.hint("rebalance", self.column)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.column)
-        return balanced.write.format(self.file_format).partitionBy(self.column)
+        writer = rows.select(*self.schema.names).write
+        return writer.format(self.file_format).partitionBy(self.column)
 
 
 def bucket_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""Worked examples of item consumption, holding time and valuation."""
+"""Worked examples of item consumption, holding time, bundles and valuation."""
 
 import random
 from collections import deque
@@ -6,9 +6,10 @@ from collections import deque
 import pytest
 
 from playtally.entities.transactions import item_uses
+from playtally.plans.items.bundles import item_bundles
 from playtally.plans.items.flows import item_holding_time
 from playtally.plans.items.valuation import item_coin_value
-from tests.rows import a_leg, a_transaction, an_activity, at, frame, values
+from tests.rows import a_leg, a_transaction, a_use, an_activity, at, frame, values
 
 
 def activity(spark, *transactions):
@@ -49,6 +50,16 @@ def test_holding_time_equals_a_queue_of_single_units(spark):
     assert found.mean_hours_held == pytest.approx(sum(held) / len(held))
 
 
+@pytest.mark.parametrize(("baskets", "bundles"), [(200, 4), (201, 0)])
+def test_a_bundle_needs_one_basket_in_a_hundred(spark, baskets, bundles):
+    contents = [["a", "b", "c", "a"]] * 2 + [["d"]] * (baskets - 2)
+    rows = [
+        an_activity(*(a_use(at(), code) for code in codes), account_id=account)
+        for account, codes in enumerate(contents)
+    ]
+    assert values(item_bundles(frame(spark, "game_activity", rows)), "baskets") == [2] * bundles
+
+
 def trades(spark, *deals):
     exchanges = [
         a_transaction(at(), a_leg(paid, debits=price), a_leg(bought, credits=units))

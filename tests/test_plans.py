@@ -7,9 +7,11 @@ import pytest
 from playtally.plans.balances.queries import item_balance_report
 from playtally.plans.churn.report import churn_report
 from playtally.plans.gameplay.inputs import DashboardInputs
+from playtally.plans.maintenance.reload import daily_levels
 from playtally.registry import named_queries
+from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.telemetry import read_table, read_tables
-from tests.rows import DAY
+from tests.rows import DAY, data_files
 
 # The plans of these packages are what their queries return, not just a read of stored results.
 LAZY_PACKAGES = {"churn", "items", "balances", "audience", "levels", "sessions", "quality"}
@@ -56,5 +58,18 @@ def test_the_dashboard_prunes_a_history_laid_out_by_date(spark, tiny_dir, tmp_pa
     assert read_table(spark, str(tmp_path), "rounds").schema == rounds.schema
 
 
+def test_replacing_a_date_reads_no_other_date(spark, tiny_dir, tmp_path):
+    rounds = read_table(spark, tiny_dir, "rounds")
+    rounds.write.partitionBy("round_start_dt").parquet(str(tmp_path / "rounds.parquet"))
+    for path in data_files(tmp_path / "rounds.parquet"):
+        if str(DAY) not in path.parent.name:
+            # Damaged on purpose: reading this file would fail the test.
+            path.write_text("not Parquet")
+    rows = daily_levels(read_table(spark, str(tmp_path), "rounds"), reloaded=True)
+    table = PartitionedTable.like(rows, str(tmp_path / "levels"), "round_start_dt")
+    table.replace(rows, [DAY])
+    assert table.partitions() == [DAY]
+
+
 def test_the_balance_report_shuffles_nothing(spark, tiny_dir, explain):
     assert "Exchange hashpartitioning" not in explain(item_balance_report(spark, tiny_dir))
