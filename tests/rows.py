@@ -123,11 +123,12 @@ def write_tables(folder, **tables):
 
 
 def deliver(folder, table, rows):
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder; a stream never sees it half written."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(arrow_table(table, rows), target / f"delivery-{number}.parquet")
+    pq.write_table(arrow_table(table, rows), target / ".arriving")
+    (target / ".arriving").rename(target / f"delivery-{number}.parquet")
 
 
 def values(rows, *columns):

@@ -4,6 +4,8 @@ import pytest
 
 from playtally.cli import main
 from playtally.registry import named_queries
+from playtally.statements import statement
+from tests.comparing import compare_with_sql
 from tests.rows import DAY, values
 
 
@@ -25,6 +27,20 @@ def test_a_result_is_printed_unless_it_is_saved(spark, empty_dir, capsys):
     assert "|account_activity|0" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [
+        (["upsert-profiles"], "account_profile_upsert"),
+        (["upsert-sessions"], "session_merge"),
+        (["stream", "--name", "stream_game_dau"], "stream_game_dau"),
+    ],
+)
+def test_commands_that_keep_a_table(spark, tiny_dir, tmp_path, command, result):
+    saved, output = str(tmp_path / "saved"), str(tmp_path / "out")
+    main([*command, "--data-dir", tiny_dir, "--output-dir", output, "--save", saved])
+    assert compare_with_sql(spark.read.parquet(saved), tiny_dir, statement(result)) > 0
+
+
 def test_sql_sees_the_stages_and_the_process_date(spark, tiny_dir, tmp_path):
     text = "SELECT DISTINCT activity_dt FROM item_usage WHERE activity_dt = :process_date"
     saved = str(tmp_path / "answer")

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer whatever the order of arrival, and survive a stop."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -78,6 +80,25 @@ def test_rounds_over_two_hours_late_go_to_the_side_folder(spark, tmp_path):
     assert values(spark.read.parquet(run.path("late_rounds")), "round_uuid") == ["late"]
 
 
+def test_with_an_interval_a_job_keeps_up_until_it_is_stopped(spark, tmp_path):
+    data, run = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out"), "100 milliseconds")
+    deliver(data, "rounds", [a_round("first")])
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(queries.stream_round_ingest, spark, data, run)
+        while not (spark.streams.active or job.done()):
+            wait([job], timeout=0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(data, "rounds", [a_round("first"), a_round("second")])
+                # The first call can be answered by a look that was taken before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(job.result(), "round_uuid") == ["first", "second"]
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tiny_dir, tmp_path):
     run, sizes = StreamRun(spark, str(tmp_path)), []
     for _ in range(2):
