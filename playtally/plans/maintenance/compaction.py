@@ -11,7 +11,8 @@ from playtally.entities.rounds import ACCOUNT, DAY
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 
-ROWS_PER_FILE = 5_000_000
+# About 150 MB of rounds.
+ROWS_PER_FILE = 2_000_000
 
 
 def _require_apart(spark: SparkSession, source: str, target: str) -> None:
@@ -33,7 +34,7 @@ def compact(
     them whole, so a large date is split and no date ends up with more files than it had.
     """
     _require_apart(spark, source, target)
-    rows = spark.read.parquet(source)
+    rows = spark.read.option("mergeSchema", "true").parquet(source)
     rows_per_date = dict(rows.groupBy(day).count().collect())
     file_counts = [ceil(count / rows_per_file) for count in rows_per_date.values()]
     *first_files, total_files = accumulate(file_counts, initial=0)

@@ -39,18 +39,21 @@ def _with_arrival_day(rounds: DataFrame) -> DataFrame:
 def _land(table: PartitionedTable, rounds: DataFrame) -> None:
     """Append the rounds that the table doesn't hold yet, each once.
 
-    No file that was complete before the batch's earliest arrival can hold a copy, so Parquet's
-    statistics let the check skip nearly all of the table.
+    Only what arrived no earlier than the batch can hold a copy. Parquet's statistics skip the older
+    files by the arrival date, which is stored because they aren't used for local timestamps.
     """
-    earliest = dict(rounds.groupBy(DAY).agg(F.min("received_dttm")).collect())
-    if earliest:
-        recent = F.col("received_dttm") >= timestamp_literal(min(earliest.values()))
-        table.append_new(whole_rounds(rounds), ["round_uuid"], earliest.keys(), among=recent)
+    first_arrivals = dict(rounds.groupBy(DAY).agg(F.min("received_dttm")).collect())
+    if first_arrivals:
+        earliest = min(first_arrivals.values())
+        recent = (F.col(ARRIVAL_DAY) >= earliest.date()) & (
+            F.col("received_dttm") >= timestamp_literal(earliest)
+        )
+        table.append_new(whole_rounds(rounds), ["round_uuid"], first_arrivals.keys(), among=recent)
 
 
 def ingest_rounds(run: StreamRun, rounds: DataFrame) -> DataFrame:
     """Land each round once in a table by date; ``is_late`` marks those that missed their day."""
-    marked = rounds.withColumn("is_late", F.col("received_dttm").cast("date") > F.col(DAY))
+    marked = _with_arrival_day(rounds).withColumn("is_late", F.col(ARRIVAL_DAY) > F.col(DAY))
     table = run.table("rounds", marked, DAY)
     run.consume(marked, lambda batch: _land(table, batch))
     return table.read()
@@ -97,7 +100,7 @@ def release_health(
     is_late = F.col("received_dttm") > F.col(START) + seconds(max_delay_seconds)
 
     def timely_facts(batch: DataFrame) -> DataFrame:
-        return _with_arrival_day(batch.where(~is_late)).select(
+        return batch.where(~is_late).select(
             "round_uuid",
             ARRIVAL_DAY,
             APP,
@@ -112,14 +115,15 @@ def release_health(
             F.count("*").alias("total_rounds"), F.count_if("unfinished").alias("unfinished_rounds")
         )
 
-    rollup = DailyRollup(run, timely_facts(rounds), ["round_uuid"], ARRIVAL_DAY, summarize)
-    late_rounds = run.table("late_rounds", rounds, DAY)
+    dated = _with_arrival_day(rounds)
+    rollup = DailyRollup(run, timely_facts(dated), ["round_uuid"], ARRIVAL_DAY, summarize)
+    late_rounds = run.table("late_rounds", dated, DAY)
 
     def absorb(batch: DataFrame) -> None:
         _land(late_rounds, batch.where(is_late))
         rollup.absorb(timely_facts(batch))
 
-    run.consume(rounds, absorb)
+    run.consume(dated, absorb)
     total, unfinished = F.col("total_rounds"), F.col("unfinished_rounds")
     too_many = unfinished * max_unfinished.denominator > total * max_unfinished.numerator
     return rollup.read_summed(*release, "window_start").withColumn(

@@ -57,6 +57,15 @@ def test_compaction_keeps_every_row_and_splits_only_large_dates(spark, awkward_d
         assert 1 < files <= len(before) if rows > 600 else files <= 2
 
 
+def test_compaction_keeps_a_column_that_only_some_files_have(spark, tmp_path):
+    source = str(tmp_path / "small")
+    for name in ("old", "new"):
+        rounds = frame(spark, "rounds", [a_round(name)]).withColumn(name, F.lit(1))
+        rounds.write.mode("append").parquet(source)
+    compacted = compact(spark, source, str(tmp_path / "large"))
+    assert values(compacted, "old", "new") == [(None, 1), (1, None)]
+
+
 def test_compaction_refuses_to_write_into_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart from its source"):
         compact(spark, str(tmp_path), str(tmp_path / "inside"))
