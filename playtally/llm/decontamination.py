@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.tasks import per_text, pieces, share
-from playtally.llm.words import MULTIPLIER, Words, owners_of, ranges, scramble, starts_of
+from playtally.llm.words import Words, owners_of, ranges, scramble, starts_of
 from playtally.operators.ordered import before, scan
 from playtally.sources.workspace import materialize
 
@@ -50,19 +50,6 @@ class ContainmentSettings:
         return scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
-def _shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
-    """The hashes of each text's shingles. A text with fewer words, but some, is one shingle."""
-    words = Words.of(texts)
-    starts = starts_of(words.per_text + width)
-    spaced = np.zeros(len(words.hashes) + width * len(texts), np.uint64)
-    spaced[ranges(starts, words.per_text)] = words.hashes
-    rolling = spaced
-    for shift in range(1, width):
-        rolling = rolling[:-1] * MULTIPLIER + spaced[shift:]
-    counts = np.maximum(words.per_text - width + 1, words.per_text > 0)
-    return np.split(scramble(rolling[ranges(starts, counts)]), np.cumsum(counts)[:-1])
-
-
 class _SizePartition:
     """The MinHash signatures of the items that have ``size`` shingles, or fewer than twice that."""
 
@@ -101,7 +88,7 @@ class _ItemIndex:
         sets = [
             np.unique(shingles)
             for _, texts in pieces(items["text"].combine_chunks())
-            for shingles in _shingles(texts, settings.shingle_words)
+            for shingles in Words.of(texts).shingles(settings.shingle_words)
         ]
         self._sizes = np.array([len(shingles) for shingles in sets])
         self._starts, self._hashes = starts_of(self._sizes), np.concatenate(sets)
@@ -120,7 +107,7 @@ class _ItemIndex:
 
     def search(self, texts: list[bytes]) -> pa.Array:
         """The verified matches of each text."""
-        shingles = _shingles(texts, self._settings.shingle_words)
+        shingles = Words.of(texts).shingles(self._settings.shingle_words)
         hashes = np.concatenate(shingles).astype(np.uint32)
         counts = np.array([len(own) for own in shingles])
         matches = [[] for _ in texts]

@@ -1,53 +1,53 @@
-"""Word statistics of labelled texts, which the classifiers learn from."""
+"""Feature statistics of labelled texts, which the classifiers learn from."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playtally.llm.counting import count_cells
 from playtally.llm.tasks import pieces
 from playtally.llm.words import Words, buckets, owners_of
 
+# The text that each feature comes from, and the feature's hash.
+Features = Callable[[Words], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class ClassCounts:
-    """Per class, the number of its ``texts`` and of those ``with_word`` in each hash bucket."""
+    """Per class, the number of its ``texts`` and of those ``with_feature`` in each hash bucket."""
 
     texts: np.ndarray
-    with_word: np.ndarray
+    with_feature: np.ndarray
+
+
+def whole_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every word as a feature."""
+    return owners_of(words.per_text), words.hashes
 
 
-def distinct_buckets(words: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a bucket that one of its words falls into, once."""
-    pairs = np.sort(owners_of(words.per_text) * n_buckets + buckets(words.hashes, n_buckets))
+def distinct_buckets(
+    texts: np.ndarray, hashes: np.ndarray, n_buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and a bucket that one of its features falls into, once."""
+    pairs = np.sort(texts * n_buckets + buckets(hashes, n_buckets))
     return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], n_buckets)
 
 
-def count_words_by_class(examples: DataFrame, n_classes: int, n_buckets: int) -> ClassCounts:
+def count_by_class(
+    examples: DataFrame, features: Features, n_classes: int, n_buckets: int
+) -> ClassCounts:
     """Count over rows of ``label`` (from 0) and ``text``. The arguments fix the result's size."""
-    shape = (n_classes, n_buckets + 1)
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
-        for batch in batches:
-            labels = batch["label"].to_numpy()
-            counts[:, -1] += np.bincount(labels, minlength=n_classes)
-            for rows, texts in pieces(batch["text"]):
-                text, bucket = distinct_buckets(Words.of(texts), n_buckets)
-                np.add.at(counts.ravel(), np.ravel_multi_index((labels[rows][text], bucket), shape), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
-
-    totals = (
-        examples.select("label", "text")
-        .mapInArrow(count_partition, "cell long, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
-    counts = np.zeros(shape, np.int64)
-    counts.ravel()[totals["cell"].to_numpy()] = totals["count"].to_numpy()
+
+    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        class_starts = batch["label"].to_numpy().astype(np.intp) * (n_buckets + 1)
+        yield class_starts + n_buckets
+        for rows, texts in pieces(batch["text"]):
+            text, bucket = distinct_buckets(*features(Words.of(texts)), n_buckets)
+            yield class_starts[rows][text] + bucket
+
+    counts = count_cells(examples.select("label", "text"), cells_of, n_classes * (n_buckets + 1))
+    counts = counts.reshape(n_classes, n_buckets + 1)
     return ClassCounts(counts[:, -1], counts[:, :-1])

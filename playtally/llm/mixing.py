@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.labelled import count_words_by_class, distinct_buckets
+from playtally.llm.labelled import count_by_class, distinct_buckets, whole_words
 from playtally.llm.sampling import bounded_sample, draw
 from playtally.llm.tasks import lists_of, matrix_of, per_text, share, struct_of
 from playtally.llm.words import Words
@@ -46,7 +46,7 @@ class DomainClassifier:
         Words are far from independent, so their evidence is divided by the root of their number.
         """
         words = Words.of(texts)
-        text, bucket = distinct_buckets(words, _WORD_BUCKETS)
+        text, bucket = distinct_buckets(*whole_words(words), _WORD_BUCKETS)
         evidence = [np.bincount(text, row[bucket], len(texts)) for row in self.log_likelihoods]
         damping = np.sqrt(np.maximum(np.bincount(text, minlength=len(texts)), 1))
         logits = self.log_priors + np.column_stack(evidence) / damping[:, None]
@@ -78,11 +78,12 @@ def fit_domain_classifier(
     examples = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(
         F.broadcast(sample.select("doc_id", label.alias("label"))), "doc_id"
     )
-    counts = count_words_by_class(examples, len(names), _WORD_BUCKETS)
-    seen = np.flatnonzero(counts.with_word.any(axis=1))
+    counts = count_by_class(examples, whole_words, len(names), _WORD_BUCKETS)
+    seen = np.flatnonzero(counts.with_feature.any(axis=1))
     if not len(seen):
         return DomainClassifier((None,), np.zeros(1), np.zeros((1, _WORD_BUCKETS), np.float32))
-    shares = counts.with_word[seen] / counts.with_word[seen].sum(axis=1, keepdims=True)
+    with_word = counts.with_feature[seen]
+    shares = with_word / with_word.sum(axis=1, keepdims=True)
     # A word that no domain has used gets the same likelihood in all of them.
     smoothed = shares + _BACKGROUND_SHARE * shares.mean(axis=0) + ~shares.any(axis=0)
     return DomainClassifier(

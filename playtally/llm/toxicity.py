@@ -1,14 +1,9 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-The network gets three inputs for each word: an embedding of the word, the mean embedding of its
-character trigrams, and what the labelled texts say of the word. A text is as toxic as its worst
-window, so a short attack in a long text is not diluted. Labels belong to whole texts; training
-therefore corrects the window that currently scores highest.
-
-The model has a fixed size and is fitted on a bounded sample. No text is ever shuffled.
+The model has a fixed size and is fitted on a bounded sample of the labelled documents, whose ids
+are broadcast. No text is shuffled except those that are collected for training.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,170 +11,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.labelled import ClassCounts, count_words_by_class
-from playtally.llm.recurrent import (
-    PADDING,
-    Adam,
-    Weights,
-    gradients,
-    initial_weights,
-    sigmoid,
-    sum_by_row,
-    window_logits,
-)
+from playtally.llm.labelled import count_by_class
 from playtally.llm.sampling import bounded_sample
-from playtally.llm.tasks import per_text, share, struct_of
-from playtally.llm.words import Words, buckets, owners_of, ranges, scramble, starts_of
+from playtally.llm.tasks import per_text, share
+from playtally.llm.toxicity_model import (
+    FEATURE_BUCKETS,
+    ToxicityModel,
+    ToxicitySettings,
+    counted_features,
+    train,
+)
+from playtally.llm.words import Words
 from playtally.sources.workspace import materialize
 
 _RESULT = "struct<score:double,n_windows:long,worst_window_start:long>"
 _SCORING_BYTES = 1 << 19
-_STATISTICS_BUCKETS = 1 << 20
-_N_STATISTICS = 2
-_PSEUDO_TEXTS = 4.0
-_EMBEDDINGS = {"words": (1 << 15, 6), "trigrams": (1 << 13, 8)}
-
-
-@dataclass(frozen=True)
-class ToxicitySettings:
-    """The shape of the network and the bounds of its training sample.
-
-    Of each class, the words of at most ``max_labelled`` texts are counted. At most ``max_examples``
-    of these, none over ``max_example_bytes``, are collected to fit the network.
-    """
+_SHINGLE_WORDS = 5
+_CLASSES = (0, 1)
 
-    window: int = 256
-    stride: int = 192
-    n_units: int = 8
-    max_labelled: int = 50_000
-    max_examples: int = 1500
-    max_example_bytes: int = 40_000
-    steps: int = 160
-    batch_per_class: int = 12
-    learning_rate: float = 0.03
-    embedding_rate: float = 0.001
-    seed: int = 0
 
-    def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("stride must lie between 1 and window, or words would be skipped")
+def _smallest_shingles(texts: list[bytes]) -> pa.Array:
+    """A hash that near copies mostly share; null for a text without words."""
+    shingles = Words.of(texts).shingles(_SHINGLE_WORDS)
+    return pa.array([own.view(np.int64).min() if len(own) else None for own in shingles], pa.int64())
 
 
-def _word_statistics(with_word: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """How much each word raises the log odds of toxicity, and on how many texts that rests."""
-    clean, toxic = np.log1p(with_word / (_PSEUDO_TEXTS * texts / texts.sum())[:, None])
-    support = np.log1p(with_word.sum(axis=0)) / np.log1p(texts.sum())
-    return np.column_stack([toxic - clean, support]).astype(np.float32)
-
-
-class _Batch:
-    """Texts as windows over a table of their distinct words.
-
-    A word gets a row of its own for each label that it occurs with.
-    """
-
-    def __init__(self, texts: list[bytes], labels: np.ndarray, settings: ToxicitySettings) -> None:
-        words = Words.of(texts)
-        word_labels = np.repeat(labels, words.per_text)
-        distinct, rows = np.unique(words.hashes ^ word_labels.astype(np.uint64), return_inverse=True)
-        specimens = np.empty(len(distinct), np.intp)
-        specimens[rows] = np.arange(len(rows))
-        self.hashes, self.labels = words.hashes[specimens], word_labels[specimens]
-        self._lengths = words.lengths[specimens]
-        spelling = words.characters[ranges(starts_of(words.lengths)[specimens], self._lengths)]
-        self._trigrams = self._trigram_rows(spelling.astype(np.uint64))
-
-        further = -(-np.maximum(words.per_text - settings.window, 0) // settings.stride)
-        self.n_windows = np.where(words.per_text > 0, further + 1, 0)
-        self._owners = owners_of(self.n_windows)
-        sizes = words.per_text[self._owners]
-        last_start = np.maximum(sizes - settings.window, 0)
-        self.window_starts = np.minimum(ranges(0, self.n_windows) * settings.stride, last_start)
-        places = self.window_starts + np.arange(settings.window)[:, None]
-        found = rows.take(starts_of(words.per_text)[self._owners] + places, mode="clip")
-        self.windows = np.where(places < sizes, found, PADDING)
-
-    def _trigram_rows(self, spelling: np.ndarray) -> np.ndarray:
-        starts = starts_of(self._lengths)
-        before, after = np.roll(spelling, 1), np.roll(spelling, -1)
-        before[starts] = after[starts + self._lengths - 1] = 0
-        return buckets(scramble(before << 42 | spelling << 21 | after), _EMBEDDINGS["trigrams"][0])
-
-    def vectors(self, weights: Weights, statistics: np.ndarray) -> np.ndarray:
-        """The network's input for each distinct word, followed by the padding."""
-        embedded = weights["words"][buckets(self.hashes, len(weights["words"]))]
-        spelled = np.add.reduceat(weights["trigrams"][self._trigrams], starts_of(self._lengths))
-        table = np.hstack([statistics, embedded, spelled / self._lengths[:, None]], dtype=np.float32)
-        return np.pad(table, ((0, 1), (0, 0)))
-
-    def embedding_gradients(self, by_vectors: np.ndarray) -> Weights:
-        """Pass the gradient of ``vectors`` on to the two embedding tables."""
-        (n_words, word_width), (n_trigrams, _) = _EMBEDDINGS["words"], _EMBEDDINGS["trigrams"]
-        by_word, by_spelling = np.hsplit(by_vectors[:-1, _N_STATISTICS:], [word_width])
-        by_trigram = np.repeat(by_spelling / self._lengths[:, None], self._lengths, axis=0)
-        return {
-            "words": sum_by_row(buckets(self.hashes, n_words), by_word, n_words),
-            "trigrams": sum_by_row(self._trigrams, by_trigram, n_trigrams),
-        }
-
-    def worst_windows(self, logits: np.ndarray) -> np.ndarray:
-        """The first window with the highest logit, for each text that has words."""
-        return np.lexsort((-logits, self._owners))[starts_of(self.n_windows)[self.n_windows > 0]]
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A fitted network. It has no ``weights`` if there was no example of one of the classes."""
-
-    settings: ToxicitySettings
-    weights: Weights | None = None
-    statistics: np.ndarray | None = None
-
-    def score(self, texts: list[bytes]) -> pa.StructArray:
-        """Each text's highest window score, its number of windows, and where the worst begins."""
-        batch = _Batch(texts, np.zeros(len(texts), np.intp), self.settings)
-        scores, starts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        if self.weights and batch.n_windows.any():
-            statistics = self.statistics[buckets(batch.hashes, _STATISTICS_BUCKETS)]
-            vectors = batch.vectors(self.weights, statistics)
-            logits = window_logits(self.weights, vectors, batch.windows)
-            worst = batch.worst_windows(logits)
-            scores[batch.n_windows > 0] = sigmoid(logits[worst].astype(np.float64))
-            starts[batch.n_windows > 0] = batch.window_starts[worst]
-        return struct_of(score=scores, n_windows=batch.n_windows, worst_window_start=starts)
-
-
-def _fit_network(
-    examples: list[list[bytes]], counts: ClassCounts, settings: ToxicitySettings
-) -> Weights:
-    random = np.random.default_rng(settings.seed)
-    n_inputs = _N_STATISTICS + sum(width for _, width in _EMBEDDINGS.values())
-    weights = initial_weights(n_inputs, settings.n_units, random)
-    rates = dict.fromkeys(weights, settings.learning_rate)
-    weights |= {name: np.zeros(shape, np.float32) for name, shape in _EMBEDDINGS.items()}
-    rates |= dict.fromkeys(_EMBEDDINGS, settings.embedding_rate)
-    optimiser = Adam(weights)
-    labels = np.repeat([0, 1], settings.batch_per_class)
-    for step in range(settings.steps):
-        texts = [examples[label][random.integers(len(examples[label]))] for label in labels]
-        batch = _Batch(texts, labels, settings)
-        # A text is left out of its own words' statistics, as it will be when an unseen one is scored.
-        in_others = counts.with_word[:, buckets(batch.hashes, _STATISTICS_BUCKETS)]
-        in_others[batch.labels, np.arange(len(batch.labels))] -= 1
-        vectors = batch.vectors(weights, _word_statistics(in_others, counts.texts))
-        worst = batch.worst_windows(window_logits(weights, vectors, batch.windows))
-        slopes, by_vectors = gradients(weights, vectors, batch.windows[:, worst], labels)
-        pace = min(1.0, 2 * (1 - step / settings.steps))
-        slopes |= batch.embedding_gradients(by_vectors)
-        optimiser.step(slopes, {name: pace * rate for name, rate in rates.items()})
-    return weights
+def _without_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """One of each group of copies, whose ordinary words would otherwise pass for evidence."""
+    return materialize(
+        texts.join(F.broadcast(sample), "doc_id")
+        .select("doc_id", "label", per_text(_smallest_shingles, "text", "long").alias("family"))
+        .groupBy("family", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+    ).dropna()
 
 
 def _collect_examples(texts: DataFrame, total: int, settings: ToxicitySettings) -> list[bytes]:
     short = texts.where(F.octet_length("text") <= settings.max_example_bytes)
     sample = bounded_sample(short, "doc_id", settings.max_examples, total)
     examples = sorted(sample.select(F.col("text").cast("binary")).toArrow()["text"].to_pylist())
-    return [text for text in examples if Words.of([text]).per_text.any()]
+    return [text for text in examples if any(map(str.isalnum, text.decode(errors="replace")))]
 
 
 def fit_toxicity(
@@ -190,37 +61,35 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks as 0 or 1.
+    """Learn from the documents that ``labels`` marks as 0 or 1, within the bounds of ``settings``.
 
-    Other labels, null keys and labels without a document are ignored. A document with both labels
-    is toxic. Without a usable example of each class, the model scores every text 0.
+    Other labels, null keys, texts without words and labels without a document are ignored. A
+    document with both labels is toxic, and copies of a text count once. Without a usable example of
+    each class, the model scores every text 0.
     """
     marked = materialize(
         labels.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+        .where(F.col("label").isin(*_CLASSES) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    in_class = [F.col("label") == value for value in (0, 1)]
-    totals = np.array(marked.agg(*map(F.count_if, in_class)).first())
+    in_class = [F.col("label") == value for value in _CLASSES]
+    n_clean, n_toxic = totals = marked.agg(*map(F.count_if, in_class)).first()
     samples = [
-        bounded_sample(marked.where(member), "doc_id", settings.max_labelled, int(total))
+        bounded_sample(marked.where(member), "doc_id", settings.max_labelled, total)
         for member, total in zip(in_class, totals)
     ]
-    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(
-        F.broadcast(reduce(DataFrame.union, samples)), "doc_id"
-    )
-    counts = count_words_by_class(texts, 2, _STATISTICS_BUCKETS)
+    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    chosen = _without_copies(texts, reduce(DataFrame.union, samples))
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
+    counts = count_by_class(labelled, counted_features, len(_CLASSES), FEATURE_BUCKETS)
     examples = [
-        _collect_examples(texts.where(member), int(total), settings)
+        _collect_examples(labelled.where(member), int(total), settings)
         for member, total in zip(in_class, counts.texts)
     ]
     if not all(examples):
         return ToxicityModel(settings)
-    weights = _fit_network(examples, counts, settings)
-    # The batches held both classes equally often; this restores their true odds.
-    weights["bias"] += np.log(totals[1] / totals[0])
-    return ToxicityModel(settings, weights, _word_statistics(counts.with_word, counts.texts))
+    return train(examples, counts, n_toxic / n_clean, settings)
 
 
 def _scored(documents: DataFrame, model: ToxicityModel, text: str) -> Column:

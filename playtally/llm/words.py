@@ -69,6 +69,35 @@ class Words:
         per_text = np.diff(np.searchsorted(edges[::2], np.cumsum(text_lengths)), prepend=0)
         return cls(characters, lengths, scramble(sums), per_text)
 
+    def take(self, positions: np.ndarray) -> "Words":
+        """The words at some positions, as a single text."""
+        lengths = self.lengths[positions]
+        characters = self.characters[ranges(starts_of(self.lengths)[positions], lengths)]
+        return Words(characters, lengths, self.hashes[positions], np.array([len(positions)]))
+
+    def character_grams(self, reach: int) -> np.ndarray:
+        """A hash of each character with up to ``reach`` others on both sides, within its word."""
+        return _rolling_hashes(self.characters, self.lengths, self.lengths, reach, 2 * reach + 1)
+
+    def shingles(self, width: int) -> list[np.ndarray]:
+        """The hashes of each text's shingles. A text with fewer words, but some, is one shingle."""
+        counts = np.maximum(self.per_text - width + 1, self.per_text > 0)
+        hashes = _rolling_hashes(self.hashes, self.per_text, counts, 0, width)
+        return np.split(hashes, np.cumsum(counts)[:-1])
+
+
+def _rolling_hashes(
+    values: np.ndarray, lengths: np.ndarray, counts: np.ndarray, lead: int, width: int
+) -> np.ndarray:
+    """Hash ``counts`` windows of each run, from ``lead`` places before it, with zeros around it."""
+    starts = starts_of(lengths + width)
+    spaced = np.zeros(len(values) + width * (len(lengths) + 1), np.uint64)
+    spaced[ranges(starts + lead, lengths)] = values
+    rolling = spaced
+    for shift in range(1, width):
+        rolling = rolling[:-1] * MULTIPLIER + spaced[shift:]
+    return scramble(rolling[ranges(starts, counts)])
+
 
 def buckets(hashes: np.ndarray, count: int) -> np.ndarray:
     """Hashes as positions in a table of ``count`` rows."""
