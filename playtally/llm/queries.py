@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm import decontamination, language, mixing, simhash, toxicity
+from playtally.llm import (
+    decontamination,
+    language,
+    licenses,
+    lm_scoring,
+    mixing,
+    neighbours,
+    simhash,
+    site_style,
+    toxicity,
+)
+from playtally.llm.license_texts import known_licenses
 from playtally.llm.sampling import in_fold
 from playtally.llm.tables import read_corpus_table
+from playtally.llm.unigram import count_vocabulary
 
 # The share of the training tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -70,3 +82,34 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it contains."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return decontamination.find_leaks(documents, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site's furniture."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return site_style.extract_main_text(pages, site_style.site_style_trees(pages))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable a model of the corpus finds every document. A fifth is held out of learning."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 5, 1)
+    training = documents.where(~held_out)
+    model = lm_scoring.fit_language_model(training)
+    scores = lm_scoring.score_texts(documents, model, count_vocabulary(training))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licences that it states."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(documents, known_licenses(spark))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors nearest to each one whose id is divisible by 100, and the measured recall."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    asked = embeddings.where(F.col("vec_id") % 100 == 0)
+    index = neighbours.build_index(embeddings)
+    probing, recall = neighbours.tune_probing(index, asked, k=10)
+    return neighbours.search(index, asked, probing, k=10).withColumn("sample_recall", F.lit(recall))
