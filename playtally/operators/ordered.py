@@ -5,7 +5,8 @@ order instead, and works in three steps:
 
 1. Aggregate each slice to one summary row.
 2. Run a window over the summaries, which tells each slice what the other slices contribute.
-3. Put that contribution in front of the slice as a seed row and run the window per slice.
+3. Put that contribution in front of the slice as a seed row and run the window per slice. The rows
+   are shuffled by slice explicitly, or Spark would settle for an earlier shuffle by the group.
 
 The answers equal those of the plain window. No task sees more of a group than one slice, or one
 row per slice.
@@ -114,6 +115,7 @@ def scan(
     return (
         sliced.withColumn(_SEED, F.lit(False))
         .unionByName(seeds.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
+        .repartition(*cell)
         .withColumns({name: within_slice(name, m) for name, m in measures.items()})
         .where(~F.col(_SEED))
         .drop(_SEED, *slice_names)

@@ -93,7 +93,8 @@ def attempt_outlier_audit(rounds: DataFrame, limit: int = ATTEMPT_LIMIT) -> Data
     implausible = F.col("attempt_num") >= limit
     played = on_named_levels(signed_in(rounds))
     with_outlier = played.where(implausible).select(*history).distinct()
-    affected = join_aggregate(played, with_outlier, history, "left_semi")
+    # Spark splits a skewed join only if nothing after it relies on the join's own partitioning.
+    affected = join_aggregate(played, with_outlier, history, "left_semi").repartition("round_uuid")
     return (
         timeline(
             distinct_rounds(affected, *history, START, "attempt_num", is_win().alias("is_win")),
