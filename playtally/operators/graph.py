@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.ordered import overall, salted
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import Passes
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -60,12 +60,13 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """Map each integer ``node`` that is linked to another to its ``component``'s smallest node."""
-    edges = materialize(
+    passes = Passes()
+    edges = passes.store(
         links.where(F.col(first) != F.col(second))
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_attach_smaller_neighbours(_attach_larger_neighbours(edges)))
+        edges = passes.store(_attach_smaller_neighbours(_attach_larger_neighbours(edges)))
     centres = edges.select(F.col("neighbour").alias("node"), "neighbour").distinct()
     return edges.unionByName(centres).withColumnRenamed("neighbour", "component")

@@ -8,7 +8,7 @@ from playtally.entities.transactions import ITEM, transactions
 from playtally.functions.conditions import holds
 from playtally.functions.items import CURRENCY
 from playtally.functions.text import normalize_code
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import Passes, materialize
 
 
 def exchange_rates(game_activity: DataFrame) -> DataFrame:
@@ -72,8 +72,8 @@ def item_coin_value(game_activity: DataFrame) -> DataFrame:
         F.lit(1).alias("min_trades"),
         F.lit(True).alias("fell"),
     )
-    trades = 1
+    trades, passes = 1, Passes()
     while not values.where("fell").isEmpty():
         trades += 1
-        values = materialize(_one_trade_further(values, rates, trades))
+        values = passes.store(_one_trade_further(values, rates, trades))
     return values.drop("fell")

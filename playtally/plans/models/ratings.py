@@ -14,7 +14,7 @@ from playtally.entities.rounds import (
 )
 from playtally.functions.rounds import is_win
 from playtally.operators.joins import stack
-from playtally.sources.workspace import cached, materialize
+from playtally.sources.workspace import Passes, cached, materialize
 
 # Every effect is pulled towards 0 as if by this many further rounds with an average outcome.
 PRIOR_ROUNDS = 10
@@ -76,12 +76,13 @@ def level_skill_ratings(
         .groupBy(*PLAYER, *ROOM)
         .agg(F.count("*").alias("played"), F.count_if("won").alias("wins"))
     )
-    levels = materialize(_unrated_levels(meetings))
+    passes = Passes()
+    levels = passes.store(_unrated_levels(meetings))
     # Spark doesn't resize cached partitions, so take their number from the files that it did size.
     tasks = max(len(meetings.inputFiles()), 1)
     with cached(meetings.repartition(tasks, *PLAYER).sortWithinPartitions(*PLAYER)) as by_player:
         for _ in range(max_sweeps):
-            levels = materialize(_refit_levels(by_player, levels))
+            levels = passes.store(_refit_levels(by_player, levels))
             if levels.where(F.abs(F.col("best_effect") - F.col("effect")) > tolerance).isEmpty():
                 break
             levels = levels.withColumn("effect", F.col("best_effect"))

@@ -33,6 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "playtally", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def _store(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    scratch = ScratchFolder(spark, child(shared_folder(spark), "playtally", "stages"))
+    scratch.remove_on_exit()
+    path = child(scratch.path, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), scratch
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and continue from the copy.
 
@@ -40,12 +49,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     computation, and tells the optimizer the true size of the rows. The copy lasts as long as the
     application.
     """
-    spark = rows.sparkSession
-    scratch = ScratchFolder(spark, child(shared_folder(spark), "playtally", "stages"))
-    scratch.remove_on_exit()
-    path = child(scratch.path, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
+
+
+class Passes:
+    """``materialize`` for a loop, which needs only the result of its latest pass."""
+
+    def __init__(self) -> None:
+        self._latest: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store a pass, and then remove the one before it."""
+        stored, scratch = _store(rows)
+        if self._latest:
+            self._latest.remove()
+        self._latest = scratch
+        return stored
 
 
 @contextmanager
