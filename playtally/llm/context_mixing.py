@@ -1,8 +1,9 @@
 """A bitwise context-mixing model of text, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
 Each bit of a text is predicted by several hashed contexts: the last few bytes, and the word so far.
-A mixer adds up their log odds with one of several sets of weights, which a gate selects. An adaptive
-probability map then corrects the result by what followed such predictions before.
+A mixer adds up their log odds with a set of weights that a gate selects, by the bit's place and by
+whether every context has been seen. An adaptive probability map then corrects the result by what
+followed such predictions before.
 
 The mixer learns online. Every text starts from the trained weights and adjusts its own copy after
 each block of bytes, so it is scored as a compressor would code it, whatever other texts there are.
@@ -22,20 +23,17 @@ from playtally.llm.words import MULTIPLIER, owners_of, ranges, starts_of
 
 END = b"\n"
 
-_HISTORY, _BLOCK, _LANES = 8, 256, 16
-_N_GATES = 4
-_UNSEEN_GATE = _N_GATES - 1
-_GATE_BY_PLACE_IN_WORD = np.array([0, 1, 1, 2, 2, 2, 2, 2])
-_PSEUDO_COUNT = 0.4
+_HISTORY, _BLOCK, _LANES = 8, 256, 32
+_N_GATES = 2
+_PSEUDO_COUNT = 0.1
+_LOG_ODDS_UNIT = np.float32(1 / 12)
 _MAX_LOGIT, _MAP_STEPS = 12, 25
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.02, 0.05
 
-# By bit, from the highest, and by byte: the bit as -1 or 1, and the bits before it behind a leading
-# 1, of the whole byte and of its half.
+# By bit, from the highest, and by byte: the bit as -1 or 1, and a 1 followed by the bits before it.
 _BIT, _BYTE = np.ogrid[:8, :256]
 _SIGNS = (2 * (_BYTE >> 7 - _BIT & 1) - 1).astype(np.float32)
 _BYTE_PREFIXES = (_BYTE | 256) >> 8 - _BIT
-_HALF_PREFIXES = (np.where(_BIT < 4, _BYTE >> 4, _BYTE & 15) | 16) >> 4 - _BIT % 4
 
 
 @dataclass(frozen=True)
@@ -56,12 +54,11 @@ class ContextSettings:
 
 
 class _Block(NamedTuple):
-    """The bytes of one block per lane, with the table slots of their contexts for each half."""
+    """The bytes of one block per lane, with the cell of each half byte in each context."""
 
     symbols: np.ndarray
     is_text: np.ndarray
-    place_in_word: np.ndarray
-    slots: np.ndarray
+    cells: np.ndarray
 
 
 class _Blocks:
@@ -90,13 +87,15 @@ class _Blocks:
         history = np.ndarray(symbols.shape, "<u8", rows, strides=rows.strides).copy()
         unused_bits = [np.uint64(64 - 8 * order) for order in self._settings.orders]
         unused_bits.append((56 - 8 * in_word).astype(np.uint64))
-        hashes = np.stack([history >> bits for bits in unused_bits], axis=1) * MULTIPLIER
-        hashes ^= hashes >> 32
-        hashes += np.arange(len(unused_bits), dtype=np.uint64)[:, None] << 8
-        halves = np.stack([hashes, hashes + ((symbols >> 4) + 1)[:, None]])
-        slots = halves * MULTIPLIER >> 64 - self._settings.slot_bits << 4
-        is_text = places[:_BLOCK] < self._remaining[blocks, None]
-        return _Block(symbols, is_text, in_word, slots.view(np.int64))
+        contexts = np.empty((len(rows), len(unused_bits), _BLOCK), np.uint32)
+        for number, bits in enumerate(unused_bits):
+            contexts[:, number] = ((history >> bits) + (number << 56)) * MULTIPLIER >> 32
+        high, low = (half.astype(np.uint32)[:, None] for half in (symbols >> 4, symbols & 15))
+        cells = np.stack([contexts, (contexts + high) * np.uint32(MULTIPLIER >> 32)])
+        cells >>= 32 - self._settings.slot_bits
+        cells <<= 4
+        cells |= np.stack([high, low])
+        return _Block(symbols, places[:_BLOCK] < self._remaining[blocks, None], cells)
 
 
 def counted_cells(texts: list[bytes], settings: ContextSettings) -> Iterator[np.ndarray]:
@@ -104,20 +103,25 @@ def counted_cells(texts: list[bytes], settings: ContextSettings) -> Iterator[np.
     blocks = _Blocks(texts, settings)
     for start in range(0, len(blocks), _LANES):
         block = blocks[start : start + _LANES]
-        cells = block.slots + np.stack([block.symbols >> 4, block.symbols & 15])[:, :, None]
-        yield cells[np.broadcast_to(block.is_text[:, None], cells.shape)]
+        yield block.cells[np.broadcast_to(block.is_text[:, None], block.cells.shape)]
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """Counts of half bytes as the log odds of a 1 after each prefix of one. Cell 0 is the total."""
+    """For each cell, the log odds of a 1 at each bit of its half byte, given the bits before it.
+
+    The four are packed into one number as bytes, so that one look-up fetches them. They are 0 only
+    where nothing was counted.
+    """
     level = counts.reshape(-1, 16).astype(np.float32)
-    table = np.empty_like(level)
-    for width in (8, 4, 2, 1):
+    table = np.empty((*level.shape, 4), np.int8)
+    for bit in reversed(range(4)):
         zeros, ones = level[:, ::2], level[:, 1::2]
-        table[:, width : 2 * width] = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         level = zeros + ones
-    table[:, :1] = level
-    return table.ravel()
+        units = np.rint(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)) / _LOG_ODDS_UNIT)
+        units = units.clip(-127, 127).astype(np.int8)
+        units[(units == 0) & (level > 0)] = 1
+        table[:, :, bit] = np.repeat(units, 16 >> bit, axis=1)
+    return table.view(np.int32).ravel()
 
 
 class _Outcome(NamedTuple):
@@ -138,21 +142,25 @@ class ContextMixer:
 
     def code(self, block: _Block, weights: np.ndarray) -> _Outcome:
         """Predict every bit of a block from the bits before it, and see how well that went."""
-        prefixes = _HALF_PREFIXES.take(block.symbols, axis=1).reshape(2, 4, -1, 1, _BLOCK)
-        inputs = self.log_odds.take(block.slots[:, None] + prefixes)
-        inputs = inputs.reshape(8, *block.slots.shape[1:])
-        all_seen = self.log_odds.take(block.slots[0]).min(axis=1) > 0
-        gate = np.where(all_seen, _GATE_BY_PLACE_IN_WORD.take(block.place_in_word), _UNSEEN_GATE)
-        gates = (gate[:, None] == np.arange(_N_GATES)[:, None]).astype(np.float32)
-        mixed = np.einsum("blgi,lgi->bli", weights @ inputs, gates).clip(-_MAX_LOGIT, _MAX_LOGIT)
+        packed = self.log_odds.take(block.cells)[..., None].view(np.int8)
+        inputs = np.moveaxis(packed, -1, 1).astype(np.float32, order="C")
+        inputs = inputs.reshape(8, *block.cells.shape[1:])
+        all_seen = inputs.all(axis=2)
+        by_gate = (weights * _LOG_ODDS_UNIT) @ inputs
+        mixed = np.where(all_seen, by_gate[:, :, 1], by_gate[:, :, 0]).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
         map_cells = (_BYTE_PREFIXES * _MAP_STEPS).take(block.symbols, axis=1)
         map_cells += (mixed + _MAX_LOGIT).astype(np.int32)
         signs = _SIGNS.take(block.symbols, axis=1)
         odds_against = np.exp(-signs * (mixed + self.corrections.take(map_cells))) * block.is_text
-        errors = signs * odds_against / (1 + odds_against)
-        bits = np.log2(1 + odds_against).sum(axis=2).sum(axis=0, dtype=np.float64)
-        slopes = (errors[:, :, None] * gates) @ inputs.swapaxes(2, 3)
+        surprise = 1 + odds_against
+        by_half = np.log(surprise.reshape(2, 4, -1, _BLOCK).prod(axis=1)).sum(axis=2)
+        bits = by_half.sum(axis=0, dtype=np.float64) / np.log(2)
+
+        errors = signs * odds_against / surprise
+        if_seen = errors * all_seen
+        gated = np.stack([errors - if_seen, if_seen], axis=2)
+        slopes = gated @ inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
         return _Outcome(bits, slopes, map_cells, errors)
 
     def score(self, texts: list[bytes]) -> pa.StructArray:
