@@ -34,6 +34,8 @@ _COUNTED_REACH, _EMBEDDED_REACH = 2, 1
 _EMBEDDINGS = {"words": (1 << 15, 5), "trigrams": (1 << 13, 8)}
 _N_STATISTICS = 3
 _PSEUDO_TEXTS = 8.0
+# In training this share of the words poses as never counted, so that their characters must tell.
+_WORD_DROPOUT = 0.3
 
 # From feature buckets, and the labels of the texts that hold them, to rows of log odds and support.
 _Statistics = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -104,13 +106,18 @@ class _Batch:
         found = rows.take(starts_of(words.per_text)[self._owners] + places, mode="clip")
         self.windows = np.where(places < words.per_text[self._owners], found, PADDING)
 
-    def vectors(self, weights: Weights, statistics: _Statistics) -> np.ndarray:
+    def vectors(
+        self, weights: Weights, statistics: _Statistics, dropout: np.random.Generator | None = None
+    ) -> np.ndarray:
         """The network's input for each distinct word, followed by the padding."""
         lengths, starts = self._words.lengths, starts_of(self._words.lengths)
         runs = buckets(self._words.character_grams(_COUNTED_REACH), FEATURE_BUCKETS)
         run_odds = statistics(runs, np.repeat(self._labels, lengths))[:, 0]
+        of_words = statistics(buckets(self._words.hashes, FEATURE_BUCKETS), self._labels)
+        if dropout:
+            of_words[dropout.random(len(of_words)) < _WORD_DROPOUT] = 0
         columns = [
-            statistics(buckets(self._words.hashes, FEATURE_BUCKETS), self._labels),
+            of_words,
             np.maximum.reduceat(run_odds, starts)[:, None],
             weights["words"].take(self._word_rows, axis=0),
             np.add.reduceat(weights["trigrams"].take(self._trigram_rows, axis=0), starts)
@@ -179,7 +186,7 @@ def train(
     for step in range(settings.steps):
         texts = [examples[label][random.integers(len(examples[label]))] for label in labels]
         batch = _Batch(texts, labels, settings)
-        vectors = batch.vectors(weights, statistics_of_others)
+        vectors = batch.vectors(weights, statistics_of_others, dropout=random)
         worst = batch.worst_windows(window_logits(weights, vectors, batch.windows))
         slopes, by_vectors = gradients(weights, vectors, batch.windows[:, worst], labels)
         slopes |= batch.embedding_gradients(by_vectors)
