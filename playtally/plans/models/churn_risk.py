@@ -58,8 +58,11 @@ def _features() -> dict[str, Column]:
     habits = {
         f"habit_{n}": ratio(f"active_{n}", F.least("days_observed", F.lit(n))) for n in _HABIT_DAYS
     }
+    is_early = F.col("days_observed") < min(_HABIT_DAYS)
     return habits | {
-        "absent_last_week": F.col("active_7") == 0,
+        "no_history": F.col("days_observed") == 0,
+        "short_history": is_early,
+        "absent_last_week": (F.col("active_7") == 0) & ~is_early,
         "rounds": F.log("played"),
         "win_rate": ratio("wins", "played"),
         "unfinished_rate": ratio("unfinished", "played"),
@@ -72,15 +75,12 @@ def _features() -> dict[str, Column]:
 def churn_prediction(rounds: DataFrame, learn_until: date, score_until: date) -> DataFrame:
     """Learn from the rounds up to one date, and score the player-days after it up to another.
 
-    Only days whose following week ends by ``learn_until`` are examples. The first few days of the
-    history are not, since every player looks new there. ``churned`` is what really happened.
+    Every day whose following week ends by ``learn_until`` is an example. Two features mark the
+    first days of the history, where every player looks new. ``churned`` is what really happened.
     """
     needed = rounds.where(F.col(DAY) <= score_until + timedelta(days=CHURN_DAYS))
     days = materialize(_described_days(needed))
-    examples = days.where(
-        (F.col(DAY) <= learn_until - timedelta(days=CHURN_DAYS))
-        & (F.col("days_observed") >= min(_HABIT_DAYS))
-    )
+    examples = days.where(F.col(DAY) <= learn_until - timedelta(days=CHURN_DAYS))
     probability = fit_probability(examples, _features(), F.col("churned"))
     return days.where((F.col(DAY) > learn_until) & (F.col(DAY) <= score_until)).select(
         *PLAYER, DAY, "churned", probability.alias("churn_probability")

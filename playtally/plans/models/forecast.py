@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.entities.accounts import FAMILY, member_activity
@@ -10,30 +10,30 @@ from playtally.entities.rounds import ACCOUNT
 from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.functions.conditions import or_zero, ratio
 
-HISTORY_WEEKS = 4
-
 # The share of the recent trend that is expected to go on.
 TREND_DAMPING = 0.5
 
 
-def dau_forecast(account_activity: DataFrame, learn_until: date) -> DataFrame:
+def dau_forecast(
+    account_activity: DataFrame, learn_until: date, half_life_weeks: float = 1.5
+) -> DataFrame:
     """The seven days after ``learn_until`` per family: the forecast, and what really happened.
 
     The forecast is the last week's mean, moved on by a damped linear trend, times the weekday's
-    share of recent weeks. Only daily counts reach the model, so it is tiny at any scale.
+    share of a week. Trend and shares are learned from all dates, with weights that halve every
+    ``half_life_weeks``. Only daily counts reach the model, so it is tiny at any scale.
     """
     members = member_activity(account_activity)
-    first = learn_until - timedelta(days=7 * HISTORY_WEEKS - 1)
     last = learn_until + timedelta(days=7)
     counts = (
-        members.where(F.col(ACTIVITY_DAY).between(first, last))
+        members.where(F.col(ACTIVITY_DAY) <= last)
         .groupBy(FAMILY, ACTIVITY_DAY)
         .agg(F.count_distinct(ACCOUNT).alias("actual_dau"))
     )
     calendar = (
         members.where(F.col(ACTIVITY_DAY) <= learn_until)
         .groupBy(FAMILY)
-        .agg(F.greatest(F.min(ACTIVITY_DAY), F.lit(first)).alias("since"))
+        .agg(F.min(ACTIVITY_DAY).alias("since"))
         .select(FAMILY, F.explode(F.sequence("since", F.lit(last))).alias(ACTIVITY_DAY))
     )
     ahead = F.datediff(ACTIVITY_DAY, F.lit(learn_until))
@@ -41,6 +41,12 @@ def dau_forecast(account_activity: DataFrame, learn_until: date) -> DataFrame:
     week = F.ceil(ahead / 7)
     family = Window.partitionBy(FAMILY)
     weekday = Window.partitionBy(FAMILY, F.weekday(ACTIVITY_DAY))
+    weight = F.when(ahead <= 0, F.pow(2.0, week / half_life_weeks))
+
+    def mean(value: Column, over: WindowSpec = family) -> Column:
+        return ratio(F.sum(weight * value).over(over), F.sum(weight).over(over))
+
+    trend = ratio(mean(week * known) - mean(week) * mean(known), mean(week**2) - mean(week) ** 2)
     # The middle of the last known week lies three days before its end.
     level = F.col("last_week") + TREND_DAMPING * F.col("weekly_trend") * (ahead + 3) / 7
     return (
@@ -49,11 +55,11 @@ def dau_forecast(account_activity: DataFrame, learn_until: date) -> DataFrame:
         .withColumns(
             {
                 "last_week": F.avg(F.when(week == 0, known)).over(family),
-                "weekly_trend": or_zero(F.regr_slope(known, week).over(family)),
-                "overall": F.avg(known).over(family),
+                "weekly_trend": or_zero(trend),
+                "overall": mean(known),
             }
         )
-        .withColumn("season", F.coalesce(ratio(F.avg(known).over(weekday), "overall"), F.lit(1.0)))
+        .withColumn("season", F.coalesce(ratio(mean(known, weekday), "overall"), F.lit(1.0)))
         .where(ahead > 0)
         .select(
             FAMILY,

@@ -248,3 +248,23 @@ def test_retuning_estimates_are_finite_and_never_raise_item_use(spark, data_dir)
     effects = to_pandas(queries.level_retuning_effect(spark, data_dir))
     assert len(effects) > 0 and np.isfinite(effects.to_numpy(float)).all()
     assert (effects.item_uses_change <= 0).all()
+
+
+def test_the_earliest_dates_take_part_in_the_fits(spark, tiny_dir):
+    rounds, activity = read_tables(spark, tiny_dir, "rounds", "account_activity")
+
+    def with_more_early_accounts(rows, day, **changes):
+        earliest = rows.where(F.col(day) == rows.agg(F.min(day)).first()[0])
+        return rows.unionByName(earliest.withColumns({"account_id": -F.col("account_id")} | changes))
+
+    def forecasts(rows):
+        return forecast.dau_forecast(rows, date(2022, 8, 3)).agg(F.sum("forecast_dau")).first()[0]
+
+    def risks(rows):
+        scored = churn_risk.churn_prediction(rows, date(2022, 7, 27), date(2022, 8, 3))
+        return scored.agg(F.sum("churn_probability")).first()[0]
+
+    busier = with_more_early_accounts(activity, "activity_dt")
+    assert forecasts(busier) != pytest.approx(forecasts(activity))
+    busier = with_more_early_accounts(rounds, "round_start_dt", round_uuid=F.sha1("round_uuid"))
+    assert risks(busier) != pytest.approx(risks(rounds), rel=1e-3)
