@@ -9,6 +9,7 @@ from playtally.entities.rounds import ACCOUNT, APP
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, legs
 from playtally.functions.items import enters_inventory
 from playtally.functions.text import normalize_code
+from playtally.operators.copies import without_copies
 
 FAMILY = "application_family"
 
@@ -70,7 +71,7 @@ def inventory_legs(game_activity: DataFrame, games: DataFrame) -> DataFrame:
     """The timed legs that move a member's balance, under each family that lists their app."""
     families = with_family(games).select(APP, FAMILY).distinct()
     return (
-        legs(game_activity.distinct())
+        legs(without_copies(game_activity))
         .where(enters_inventory("usage"))
         .join(families, APP)
         .select(*MEMBER, ITEM, MOMENT, "credits", "debits")

@@ -10,6 +10,7 @@ from playtally.functions.items import enters_inventory
 from playtally.functions.text import normalize_code
 from playtally.functions.timestamps import MICROS_PER_HOUR, epoch_micros
 from playtally.operators.calendar import by_day
+from playtally.operators.copies import without_copies
 from playtally.operators.ordered import before, overall, so_far, timeline
 from playtally.sources.workspace import materialize
 
@@ -21,7 +22,7 @@ def _positive(quantity: Column | str) -> Column:
 def item_net_flow(game_activity: DataFrame) -> DataFrame:
     """Each account's daily inflow, outflow and net change of every item, coins included."""
     return (
-        legs(game_activity.distinct())
+        legs(without_copies(game_activity))
         .groupBy(*PLAYER, ACTIVITY_DAY, ITEM)
         .agg(*flow_totals())
         .withColumn("net_flow", F.col("credits") - F.col("debits"))
@@ -33,7 +34,7 @@ def economy_sources_sinks(game_activity: DataFrame) -> DataFrame:
     channel = [APP, ITEM, "action"]
     net_to_date = F.sum(F.col("credits") - F.col("debits")).over(by_day(channel, ACTIVITY_DAY))
     return (
-        legs(game_activity.distinct())
+        legs(without_copies(game_activity))
         .withColumn("action", normalize_code("action"))
         .groupBy(*channel, ACTIVITY_DAY)
         .agg(*flow_totals(), F.count_distinct(ACCOUNT).alias("accounts"))
@@ -68,7 +69,7 @@ def live_event_item_lift(
         F.count_distinct(ACCOUNT).alias("player_days")
     )
     spending = (
-        legs(activity.distinct())
+        legs(without_copies(activity))
         .groupBy(APP, ACTIVITY_DAY, ITEM)
         .agg(F.sum(_positive("debits")).alias("debits"))
     )
@@ -101,7 +102,7 @@ def item_holding_time(game_activity: DataFrame) -> DataFrame:
     inventory = [*PLAYER, ITEM]
     gained, spent = F.col("gained"), F.col("spent")
     movements = (
-        legs(signed_in(game_activity).distinct())
+        legs(without_copies(signed_in(game_activity)))
         .where(F.col(MOMENT).isNotNull() & enters_inventory("usage"))
         .where((F.col("credits") > 0) | (F.col("debits") > 0))
         .groupBy(*inventory, MOMENT)

@@ -19,17 +19,19 @@ from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, item_use
 from playtally.functions.conditions import holds, or_zero, ratio, sum_if
 from playtally.functions.rounds import is_win
 from playtally.operators.calendar import days_back
+from playtally.operators.copies import without_copies
 from playtally.operators.intervals import labels_inside
 from playtally.operators.joins import stack
 from playtally.operators.ordered import so_far, timeline
 from playtally.plans.items.catalog import ITEM_CLASS, with_item_class
+from playtally.sources.workspace import materialize
 
 
 def _rounds_with_uses(rounds: DataFrame, uses: DataFrame, label: str) -> DataFrame:
     """Players' finished rounds on named levels, with the ``labels`` of any uses during them."""
     finished = on_named_levels(signed_in(rounds)).where(F.col(END).isNotNull())
-    once = distinct_rounds(finished, *PLAYER, *ROOM, START, END, is_win().alias("won"))
-    aided = labels_inside(finished, uses, PLAYER, START, END, MOMENT, label)
+    once = materialize(distinct_rounds(finished, *PLAYER, *ROOM, START, END, is_win().alias("won")))
+    aided = labels_inside(once, uses, PLAYER, START, END, MOMENT, label)
     return once.join(aided, [*PLAYER, START, END], "left")
 
 
@@ -100,7 +102,7 @@ def item_class_by_moment(
         )
 
     uses = (
-        with_item_class(item_uses(game_activity.distinct()), catalog)
+        with_item_class(item_uses(without_copies(game_activity)), catalog)
         .groupBy(*PLAYER, F.col(MOMENT).alias("time"), ACTIVITY_DAY, ITEM_CLASS)
         .agg(F.count("*").alias("uses"))
     )
@@ -148,7 +150,7 @@ def excessive_item_use(
         .where(F.col("baseline_days") >= min_baseline_days)
     )
     return (
-        item_uses(activity.distinct())
+        item_uses(without_copies(activity))
         .groupBy(*PLAYER, ACTIVITY_DAY, ITEM)
         .agg(F.count("*").alias("uses"))
         .withColumn("baseline_uses", or_zero(F.sum("uses").over(recent_days_of_item)))

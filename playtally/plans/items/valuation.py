@@ -8,6 +8,7 @@ from playtally.entities.transactions import ITEM, transactions
 from playtally.functions.conditions import holds
 from playtally.functions.items import CURRENCY
 from playtally.functions.text import normalize_code
+from playtally.operators.copies import without_copies
 from playtally.sources.workspace import Passes, materialize
 
 
@@ -17,7 +18,7 @@ def exchange_rates(game_activity: DataFrame) -> DataFrame:
     A trade is a transaction in which exactly one leg pays and exactly one other leg gains. Trades
     for coins are no evidence of a price, and neither are those within one item.
     """
-    sides = transactions(game_activity.distinct()).select(
+    sides = transactions(without_copies(game_activity)).select(
         APP,
         F.filter("legs", lambda leg: leg["debits"] > 0).alias("paying"),
         F.filter("legs", lambda leg: leg["credits"] > 0).alias("gaining"),

@@ -8,6 +8,7 @@ from playtally.entities.accounts import balance_entries, latest_balances
 from playtally.entities.rounds import ACCOUNT, signed_in
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, legs
 from playtally.functions.items import CURRENCY
+from playtally.operators.copies import without_copies
 from playtally.operators.joins import stack
 from playtally.plans.models.fitting import signed_log, standardized
 from playtally.sources.workspace import materialize
@@ -30,7 +31,7 @@ def economy_days(game_activity: DataFrame, account_activity: DataFrame) -> DataF
             F.when(~is_coins, amount).alias(f"items_{verb}"),
         ]
 
-    flows = legs(game_activity.distinct())
+    flows = legs(without_copies(game_activity))
     holdings = latest_balances(balance_entries(account_activity, ACTIVITY_DAY), [ACTIVITY_DAY])
     parts = stack(
         flows.select(*key, *split("credits", "gained"), *split("debits", "spent")),

@@ -10,6 +10,7 @@ from playtally.entities.transactions import ACTIVITY_DAY, ITEM, legs
 from playtally.functions.conditions import or_zero, ratio, sum_if
 from playtally.functions.items import CURRENCY
 from playtally.operators.calendar import by_day
+from playtally.operators.copies import without_copies
 from playtally.plans.models.fitting import fit_probability, signed_log
 from playtally.sources.workspace import materialize
 
@@ -44,7 +45,7 @@ def _account_totals(account_activity: DataFrame, game_activity: DataFrame) -> Da
         )
     )
     ledger = (
-        legs(signed_in(game_activity).distinct())
+        legs(without_copies(signed_in(game_activity)))
         .groupBy(ACCOUNT, ACTIVITY_DAY)
         .agg(
             sum_if(is_coins, "credits").alias("coins_gained"),

@@ -27,6 +27,7 @@ from playtally.entities.transactions import MOMENT, item_uses
 from playtally.functions.conditions import or_zero, ratio
 from playtally.functions.rounds import is_win, on_main_path
 from playtally.operators.calendar import last_day
+from playtally.operators.copies import without_copies
 from playtally.operators.joins import stack
 from playtally.operators.ordered import after, so_far, timeline
 from playtally.plans.models.fitting import shrunk_rate
@@ -54,7 +55,7 @@ def level_outcomes(rounds: DataFrame, levels: DataFrame, game_activity: DataFram
         is_win().alias("won"),
     ).withColumn("round", F.struct(*PLAY_ORDER, DAY, END, "lookup_order"))
     uses = (
-        item_uses(signed_in(game_activity).distinct())
+        item_uses(without_copies(signed_in(game_activity)))
         .groupBy(*PLAYER, F.col(MOMENT).alias(START))
         .agg(F.count("*").alias("uses"))
     )

@@ -10,6 +10,7 @@ from playtally.entities.sessions import SESSION_DAY
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, legs
 from playtally.functions.conditions import first_match, or_zero, sum_if
 from playtally.functions.text import normalize_code
+from playtally.operators.copies import without_copies
 from playtally.operators.joins import stack
 
 
@@ -84,7 +85,7 @@ def uncatalogued_items(game_activity: DataFrame, resources: DataFrame) -> DataFr
     """Codes that occur in an app's transactions but not in its item list."""
     listed = resources.select(APP, normalize_code(ITEM).alias(ITEM))
     return (
-        legs(game_activity.distinct())
+        legs(without_copies(game_activity))
         .join(listed, [APP, ITEM], "left_anti")
         .groupBy(APP, ITEM)
         .agg(

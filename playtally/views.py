@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.dates import DateArgument, resolve_process_date
 from playtally.entities.accounts import balance_entries
 from playtally.entities.transactions import ACTIVITY_DAY, legs
+from playtally.operators.copies import without_copies
 from playtally.plans.churn.report import churn_report
 from playtally.plans.gameplay.facts import distinct_round_facts
 from playtally.plans.items.catalog import item_catalog, item_usage
@@ -28,7 +29,7 @@ def publish_views(spark: SparkSession, data_dir: str, process_date: DateArgument
         "round_facts": distinct_round_facts(rounds, levels),
         "item_catalog": catalog,
         "item_usage": item_usage(activity, catalog),
-        "transaction_legs": legs(activity.distinct()),
+        "transaction_legs": legs(without_copies(activity)),
         "balance_entries": balance_entries(tables["account_activity"], ACTIVITY_DAY),
     }
     for name, rows in (tables | stages).items():
