@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.dates import DateArgument, resolve_today
 from playtally.plans.balances.report import item_balance_report
-from playtally.sources.telemetry import read_tables
+from playtally.sources.telemetry import read_checked
 
 
 def report_balances(spark: SparkSession, data_dir: str, today: DateArgument = None) -> DataFrame:
     """The item balance report as of a date, by default the current one."""
-    account_activity, blacklist = read_tables(spark, data_dir, "account_activity", "blacklist")
+    account_activity = read_checked(spark, data_dir, "account_activity")
+    blacklist = read_checked(spark, data_dir, "blacklist")
     return item_balance_report(account_activity, blacklist, resolve_today(today))

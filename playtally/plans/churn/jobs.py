@@ -6,7 +6,7 @@ from playtally.dates import DateArgument, resolve_process_date
 from playtally.plans.churn.report import churn_report
 from playtally.sources.files import child
 from playtally.sources.snapshots import publish_snapshot, table_name_for
-from playtally.sources.telemetry import read_tables
+from playtally.sources.telemetry import read_checked
 
 
 def publish_churn(
@@ -19,9 +19,10 @@ def publish_churn(
 ) -> DataFrame:
     """Replace the churn snapshot with that of a date, by default yesterday, and read it back.
 
-    Every run recomputes its whole look-back window, which is how late rounds get absorbed.
+    Every run recomputes its whole look-back window, which is how late rounds get absorbed. A run
+    whose input lacks a column, or that fails while writing, leaves the last snapshot as it was.
     """
-    rounds, levels = read_tables(spark, data_dir, "rounds", "levels")
+    rounds, levels = (read_checked(spark, data_dir, name) for name in ("rounds", "levels"))
     path = child(output_dir, "d7_churn")
     report = churn_report(rounds, levels, resolve_process_date(process_date))
     return publish_snapshot(

@@ -8,27 +8,31 @@ from playtally.entities.rounds import DAY
 from playtally.plans.maintenance import purge, reload, upserts
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import read_checked
 
 
 def reload_daily_levels(
     spark: SparkSession, data_dir: str, output_dir: str, received_since: str
 ) -> DataFrame:
     """Rebuild the dates of the daily level table that have got rounds since an ISO time."""
-    rounds, since = read_table(spark, data_dir, "rounds"), datetime.fromisoformat(received_since)
+    rounds, since = read_checked(spark, data_dir, "rounds"), datetime.fromisoformat(received_since)
     return reload.reload_late_dates(rounds, child(output_dir, "daily_levels"), since)
 
 
-def upsert_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Merge a delivery of daily account activity into the profile table."""
-    activity = read_table(spark, data_dir, "account_activity")
-    return upserts.merge_profiles(activity, child(output_dir, "account_profiles"))
+def upsert_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str, compact: bool = False
+) -> DataFrame:
+    """Merge a delivery of daily account activity into the profile table, and compact if asked."""
+    activity = read_checked(spark, data_dir, "account_activity")
+    return upserts.merge_profiles(activity, child(output_dir, "account_profiles"), compact)
 
 
-def upsert_sessions(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Merge a delivery of session reports into the session table."""
-    sessions = read_table(spark, data_dir, "sessions")
-    return upserts.merge_sessions(sessions, child(output_dir, "merged_sessions"))
+def upsert_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str, compact: bool = False
+) -> DataFrame:
+    """Merge a delivery of session reports into the session table, and compact if asked."""
+    sessions = read_checked(spark, data_dir, "sessions")
+    return upserts.merge_sessions(sessions, child(output_dir, "merged_sessions"), compact)
 
 
 def purge_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
@@ -37,4 +41,4 @@ def purge_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataF
     history = PartitionedTable.like(stored, history_dir, DAY)
     if not history.partitions():
         raise ValueError(f"{history_dir} has no folders by {DAY}; compact it first")
-    return purge.purge_barred_rounds(history, read_table(spark, data_dir, "blacklist"))
+    return purge.purge_barred_rounds(history, read_checked(spark, data_dir, "blacklist"))

@@ -1,7 +1,8 @@
 """Merge batches into tables with one row per key.
 
 Every column is merged by a minimum, a maximum or a set union. So a batch can be replayed after a
-stop, and batches can arrive in any order, without changing the outcome.
+stop, and batches can arrive in any order, without changing the outcome. A batch writes only its own
+keys and reads nothing of the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,14 @@ from playtally.entities.accounts import MEMBER, member_activity
 from playtally.entities.sessions import SESSION, SESSION_DAY, SESSION_END, SESSION_START
 from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.functions.segments import is_payer
-from playtally.sources.partitioned import BUCKET, PartitionedTable, bucket_of
+from playtally.sources.incremental import IncrementalTable
+
+
+def _upsert(table: IncrementalTable, rows: DataFrame, compact: bool) -> DataFrame:
+    table.upsert(rows)
+    if compact:
+        table.compact()
+    return table.read()
 
 
 def _dated(value: str) -> Column:
@@ -23,19 +31,18 @@ def _dated(value: str) -> Column:
 def _combine_profiles(profiles: DataFrame) -> DataFrame:
     highest = ("max_level_cd", "ever_payer", "revenue", "country")
     active_dates = F.sort_array(F.array_distinct(F.flatten(F.collect_set("active_dates"))))
-    return profiles.groupBy(BUCKET, *MEMBER).agg(
+    return profiles.groupBy(*MEMBER).agg(
         active_dates.alias("active_dates"), *(F.max(name).alias(name) for name in highest)
     )
 
 
-def merge_profiles(account_activity: DataFrame, path: str) -> DataFrame:
+def merge_profiles(account_activity: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Merge a batch of daily activity into the profile table, and read all profiles back.
 
     The table keeps each account's active dates, at most one per calendar day, rather than their
     number, which a replayed or overlapping batch would raise twice.
     """
     rows = member_activity(account_activity).select(
-        bucket_of(account_activity.sparkSession, path, MEMBER).alias(BUCKET),
         *MEMBER,
         F.array(ACTIVITY_DAY).alias("active_dates"),
         "max_level_cd",
@@ -43,9 +50,7 @@ def merge_profiles(account_activity: DataFrame, path: str) -> DataFrame:
         _dated("lifetime_gross_revenue").alias("revenue"),
         _dated("country_stc.name").alias("country"),
     )
-    table = PartitionedTable.like(rows, path, BUCKET)
-    table.merge(rows, _combine_profiles)
-    return table.read().select(
+    return _upsert(IncrementalTable.like(rows, path, _combine_profiles), rows, compact).select(
         *MEMBER,
         F.array_min("active_dates").alias("first_dt"),
         F.array_max("active_dates").alias("last_dt"),
@@ -66,16 +71,13 @@ def _combine_sessions(reports: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, path: str) -> DataFrame:
+def merge_sessions(sessions: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Merge a batch of session reports into the session table, and read all sessions back.
 
-    An end before its own report's start is ignored. The table is laid out by date, and only the
-    dates of the batch and of the sessions that it extends are rewritten.
+    An end before its own report's start is ignored.
     """
     end = F.when(F.col(SESSION_END) >= F.col(SESSION_START), F.col(SESSION_END))
     rows = sessions.select(
         *SESSION, SESSION_DAY, SESSION_START, end.alias(SESSION_END), end.isNull().alias("is_open")
     )
-    table = PartitionedTable.like(rows, path, SESSION_DAY)
-    table.merge(rows, _combine_sessions, moving_keys=SESSION)
-    return table.read()
+    return _upsert(IncrementalTable.like(rows, path, _combine_sessions), rows, compact)

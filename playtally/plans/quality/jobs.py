@@ -17,7 +17,7 @@ from playtally.sources.workspace import cached
 def check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every table, or fail if one has a missing or mistyped column.
 
-    The reports read files with their declared schema, and would take a missing column for nulls.
+    Jobs that publish make the same check; named queries would take a missing column for nulls.
     """
     counts = []
     for table in TABLES:
@@ -35,9 +35,9 @@ def validate_rounds(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     rounds, games = (read_as_stored(spark, data_dir, table) for table in ("rounds", "games"))
     require_schema(rounds, "rounds")
     require_schema(games, "games")
-    quarantine = child(output_dir, "quarantine")
     with cached(check_rounds(rounds, games)) as checked:
         clean = checked.where(F.col("reasons").isNull()).select(*rounds.columns)
         PartitionedTable.like(clean, child(output_dir, "clean_rounds"), DAY).overwrite(clean)
-        write_snapshot(checked.where(F.col("reasons").isNotNull()).hint("rebalance"), quarantine)
+        rejected = checked.where(F.col("reasons").isNotNull()).hint("rebalance")
+        quarantine = write_snapshot(rejected, child(output_dir, "quarantine"))
     return spark.read.schema(checked.schema).parquet(quarantine)

@@ -8,14 +8,14 @@ from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.plans.sketches.audiences import daily_audience_sketches
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import read_checked
 
 
 def store_audience_sketches(
     spark: SparkSession, data_dir: str, output_dir: str, first_date: DateArgument = None
 ) -> DataFrame:
     """Replace the stored sketches from a date on, by default all of them, and read all back."""
-    activity = read_table(spark, data_dir, "account_activity")
+    activity = read_checked(spark, data_dir, "account_activity")
     sketches = daily_audience_sketches(activity)
     table = PartitionedTable.like(sketches, child(output_dir, "audience_sketches"), ACTIVITY_DAY)
     if first := parse_date(first_date):

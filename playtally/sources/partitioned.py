@@ -1,10 +1,10 @@
-"""Tables with one folder per date or bucket, changed one partition at a time.
+"""Tables with one folder per date, changed one partition at a time.
 
 Every change can be repeated after a stop. A table must have one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,19 +15,14 @@ from pyspark.sql.types import DateType, StructType
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 from playtally.sources.files import child
-from playtally.sources.snapshots import require_own_table, write_snapshot
+from playtally.sources.snapshots import require_own_table
 
 Partition = date | int
 
-BUCKET = "bucket"
-BUCKETS_SETTING = "spark.playtally.buckets"
-DEFAULT_BUCKETS = 16
-
 # Spark skips folders whose name starts with an underscore when it reads a table.
 _REWRITES = "_rewrites"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
-_BUCKET_COUNT = "_bucket_count"
 
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
@@ -142,31 +137,6 @@ class PartitionedTable:
                 self._swap_in(self._saved_rows(saved), self._partitions_named(names))
                 files.mark(self.spark, child(saved, _APPLIED))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        moving_keys: Sequence[str] = (),
-    ) -> None:
-        """Upsert rows, rewriting only the partitions that they touch.
-
-        ``combine`` reduces stored and new rows to one per key. If neither the order nor a
-        repetition of its input matters to it, batches can be replayed and arrive in any order.
-        Name the key in ``moving_keys`` when its stored row can lie in another partition; finding
-        it costs a scan of the table's key columns.
-        """
-        self.finish_rewrites()
-        touching = rows.select(self.column)
-        if moving_keys:
-            arriving = rows.select(*moving_keys).distinct()
-            known = join_null_safe(self.read(), arriving, moving_keys, "left_semi")
-            touching = touching.union(known.select(self.column))
-        touched = self.partitions_of(touching)
-        if set(touched).isdisjoint(self.partitions()):
-            self.replace(combine(rows), touched)
-        else:
-            self.rewrite(self._balanced(combine(self.read(touched).unionByName(rows))), touched)
-
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to the catalog, as an external table."""
         require_own_table(self.spark, name, self.path)
@@ -185,7 +155,7 @@ class PartitionedTable:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
         for folder, old_file in zip(folders, old_files):
             if old_file and files.exists(self.spark, old_file):
-                write_snapshot(self._no_rows().drop(self.column), folder, self.file_format)
+                self._no_rows().drop(self.column).write.save(folder, self.file_format, "overwrite")
 
     def _folder(self, partition: Partition) -> str:
         return child(self.path, f"{self.column}={partition}")
@@ -209,16 +179,3 @@ class PartitionedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(*self.schema.names).write
         return writer.format(self.file_format).partitionBy(self.column)
-
-
-def bucket_of(spark: SparkSession, path: str, keys: Sequence[str]) -> Column:
-    """The hash bucket of a row in the keyed table at ``path``.
-
-    A new table gets ``spark.playtally.buckets`` buckets, and keeps that number for good. The number
-    doesn't limit parallelism; more buckets let a small batch leave more of the table untouched.
-    """
-    recorded = files.names_in(spark, child(path, _BUCKET_COUNT))
-    if not recorded:
-        recorded = [spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))]
-        files.mark(spark, child(path, _BUCKET_COUNT, recorded[0]))
-    return F.pmod(F.xxhash64(*keys), F.lit(int(recorded[0]))).cast("int")

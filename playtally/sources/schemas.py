@@ -1,5 +1,7 @@
 """The columns and types of the telemetry tables."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -49,10 +51,29 @@ class SchemaError(ValueError):
 
 
 def require_schema(rows: DataFrame, table: str) -> None:
+    """``require_columns`` for one of the telemetry tables."""
+    require_columns(rows, StructType.fromDDL(TABLES[table]), table)
+
+
+def require_parsable(stored_names: list[str], parsed: DataFrame, table: str) -> None:
+    """The same check for text files, which have no types: every value must parse as declared.
+
+    Files without any row have no names either, and pass.
+    """
+    found = {name.lower() for name in stored_names}
+    if found and (missing := [name for name in parsed.columns if name not in found]):
+        raise SchemaError(f"table {table} can't be used: column {', '.join(missing)} is missing")
+    try:
+        parsed.write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        raise SchemaError(f"table {table} can't be read with its declared types") from error
+
+
+def require_columns(rows: DataFrame, schema: StructType, table: str) -> None:
     """Raise ``SchemaError`` naming each missing or mistyped column. Extra columns are allowed."""
     found = {field.name.lower(): field.dataType.simpleString() for field in rows.schema}
     problems = []
-    for field in StructType.fromDDL(TABLES[table]):
+    for field in schema:
         expected, actual = field.dataType.simpleString(), found.get(field.name)
         if actual is None:
             problems.append(f"column {field.name} ({expected}) is missing")

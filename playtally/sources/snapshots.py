@@ -1,4 +1,8 @@
-"""Results that are replaced whole on every run, and their entries in the catalog."""
+"""Results that are replaced whole on every run, and their entries in the catalog.
+
+A snapshot's folder holds two copies. A run writes the one that isn't being served and switches over
+only when it is complete, so a run that fails leaves readers with the last good rows.
+"""
 
 import hashlib
 from urllib.parse import unquote
@@ -6,12 +10,38 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.sources.files import qualified
+from playtally.sources import files
+from playtally.sources.files import child, qualified
+
+_COPIES = ("copy-a", "copy-b")
+_SWITCHES = "_switches"
+
+
+def _switches(spark: SparkSession, path: str) -> list[str]:
+    """The copies that have been switched to, oldest first."""
+    return [name.partition(".")[2] for name in files.names_in(spark, child(path, _SWITCHES))]
+
 
+def snapshot_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder with a snapshot's last complete rows, for readers without a catalog."""
+    switches = _switches(spark, path)
+    return child(path, switches[-1]) if switches else None
 
-def write_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Replace the rows and the schema stored at a path."""
-    rows.write.format(file_format).mode("overwrite").option("overwriteSchema", "true").save(path)
+
+def write_snapshot(
+    rows: DataFrame, path: str, file_format: str = "parquet", served: str | None = None
+) -> str:
+    """Replace a snapshot's rows and schema, and return the folder that now holds them.
+
+    The copy that is ``served``, by default the last complete one, stays untouched.
+    """
+    spark = rows.sparkSession
+    served = served or snapshot_folder(spark, path)
+    spare = next(name for name in _COPIES if child(path, name) != served)
+    writer = rows.write.format(file_format).mode("overwrite").option("overwriteSchema", "true")
+    writer.save(child(path, spare))
+    files.mark(spark, child(path, _SWITCHES, f"{len(_switches(spark, path)):09}.{spare}"))
+    return child(path, spare)
 
 
 def table_name_for(spark: SparkSession, purpose: str, path: str) -> str:
@@ -24,42 +54,41 @@ def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in description.collect()}
 
 
-def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, file_format: str = "parquet"
-) -> None:
-    """Register a location as an external table unless it already is.
+def require_own_table(spark: SparkSession, name: str, path: str) -> str | None:
+    """The folder that a table serves, if it exists. It must be an external table at this path."""
+    if not spark.catalog.tableExists(name):
+        return None
+    details = _table_details(spark, name)
+    if details.get("Type") == "EXTERNAL":
+        location = details["Location"]
+        spellings = qualified(spark, location), qualified(spark, unquote(location))
+        for folder in (path, *(child(path, copy) for copy in _COPIES)):
+            if qualified(spark, folder) in spellings:
+                return folder
+    raise ValueError(f"{name} exists, but is not an external table at {path}")
 
-    An existing entry is refreshed, and renewed if the columns have changed, which leaves the files
-    alone.
-    """
+
+def _point_table_at(
+    spark: SparkSession, name: str, folder: str, schema: StructType, file_format: str
+) -> None:
+    """Move an entry, or make it anew if its columns or format change, which leaves files alone."""
+    location = qualified(spark, folder)
     if spark.catalog.tableExists(name):
-        require_own_table(spark, name, path)
-        spark.catalog.refreshTable(name)
-        if spark.table(name).schema.simpleString() == schema.simpleString():
+        same_format = _table_details(spark, name)["Provider"].lower() == file_format.lower()
+        if same_format and spark.table(name).schema.simpleString() == schema.simpleString():
+            arguments = {"name": name, "location": location}
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args=arguments)
+            spark.catalog.refreshTable(name)
             return
         spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, qualified(spark, path), source=file_format, schema=schema)
-
-
-def require_own_table(spark: SparkSession, name: str, path: str) -> None:
-    """Refuse a name that is taken by anything but an external table at this path."""
-    if not spark.catalog.tableExists(name):
-        return
-    details = _table_details(spark, name)
-    location = details.get("Location", "")
-    if details.get("Type") != "EXTERNAL" or qualified(spark, path) not in (
-        qualified(spark, location),
-        qualified(spark, unquote(location)),
-    ):
-        raise ValueError(f"{name} exists, but is not an external table at {path}")
+    spark.catalog.createTable(name, location, source=file_format, schema=schema)
 
 
 def publish_snapshot(
     rows: DataFrame, path: str, table: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite a snapshot, register it, and return its rows as the table now serves them."""
+    """Replace a snapshot, register it as an external table, and return what that now serves."""
     spark = rows.sparkSession
-    require_own_table(spark, table, path)
-    write_snapshot(rows, path, file_format)
-    register_table(spark, table, path, rows.schema, file_format)
+    folder = write_snapshot(rows, path, file_format, require_own_table(spark, table, path))
+    _point_table_at(spark, table, folder, rows.schema, file_format)
     return spark.table(table)

@@ -1,13 +1,64 @@
-"""Read the telemetry tables from a folder or from the catalog."""
+"""Read the telemetry tables from a folder, from the catalog, or each from a place of its own."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.sources.files import child
-from playtally.sources.schemas import TABLES, require_schema
+from playtally.sources.schemas import TABLES, require_parsable, require_schema
 
 CATALOG_PREFIX = "catalog:"
 
+_TEXT_FORMATS = ("json", "csv")
+
+
+@dataclass(frozen=True)
+class Source:
+    """Files of some format at a location or, without a format, a table of the catalog."""
+
+    location: str
+    file_format: str | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "Source":
+        """``schema.table`` names a table, and ``FORMAT:PATH`` files, as in ``orc:/data/rounds``."""
+        file_format, colon, path = text.partition(":")
+        return cls(path, file_format.lower()) if colon else cls(text)
+
+    @classmethod
+    def in_folder(cls, data_dir: str, table: str) -> "Source":
+        """A table under its usual name. ``catalog:NAME`` stands for a schema of the catalog."""
+        if data_dir.startswith(CATALOG_PREFIX):
+            return cls(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}")
+        return cls(table_path(data_dir, table), "parquet")
+
+    def as_stored(self, spark: SparkSession) -> DataFrame:
+        """The rows with whatever columns they have."""
+        if self.file_format is None:
+            return spark.table(self.location)
+        return spark.read.load(self.location, self.file_format, header=True)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows with a table's declared columns, which spares a pass over the file footers."""
+        schema = StructType.fromDDL(TABLES[table])
+        if self.file_format is None:
+            rows = self.as_stored(spark)
+            require_schema(rows, table)
+        elif self.file_format in _TEXT_FORMATS:
+            options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+            rows = spark.read.load(self.location, self.file_format, schema, **options)
+        else:
+            rows = spark.read.load(self.location, self.file_format, schema)
+        return rows.selectExpr(*schema.names)
+
+    def check(self, spark: SparkSession, table: str) -> None:
+        """Raise ``SchemaError`` where ``read`` would fail or take a missing column for nulls."""
+        if self.file_format in _TEXT_FORMATS:
+            require_parsable(self.as_stored(spark).columns, self.read(spark, table), table)
+        else:
+            require_schema(self.as_stored(spark), table)
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies: ``<table>.parquet``, one file or a folder that may be partitioned."""
@@ -15,23 +66,21 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with whatever columns it has. ``catalog:NAME`` stands for a schema of the catalog."""
-    if data_dir.startswith(CATALOG_PREFIX):
-        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}")
-    return spark.read.parquet(table_path(data_dir, table))
+    """A table of a data folder with whatever columns it has."""
+    return Source.in_folder(data_dir, table).as_stored(spark)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table with its declared columns. Declaring them spares a pass over the file footers."""
-    schema = StructType.fromDDL(TABLES[table])
-    if data_dir.startswith(CATALOG_PREFIX):
-        rows = read_as_stored(spark, data_dir, table)
-        require_schema(rows, table)
-    else:
-        rows = spark.read.schema(schema).parquet(table_path(data_dir, table))
-    return rows.selectExpr(*schema.names)
+    """A table of a data folder with its declared columns."""
+    return Source.in_folder(data_dir, table).read(spark, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, table) for table in tables]
+
+
+def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_table`` for jobs that publish: a missing or mistyped column is an error."""
+    Source.in_folder(data_dir, table).check(spark, table)
+    return read_table(spark, data_dir, table)

@@ -1,85 +1,111 @@
-"""Alerts for players who have been silent for a week, kept current as their rounds arrive."""
+"""Alerts for players who have been silent for a week, kept current as their rounds arrive.
 
+Whether a date of play raises an alert depends only on the week after it. A batch therefore judges
+its own players' dates in the week up to its rounds and, if it moves time on, everyone's dates that
+have just become old enough to tell. It stores only the verdicts that matter: alerts, withdrawals,
+and dates that end a silence. An alert finds its return among the latter when it is read, so no batch
+has to look at old alerts.
+"""
+
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.entities.rounds import DAY, PLAY_ORDER, PLAYER, last_round, signed_in, with_silence
+from playtally.entities.rounds import DAY, PLAY_ORDER, PLAYER, last_round, signed_in
+from playtally.functions.conditions import holds
+from playtally.operators.calendar import by_day
+from playtally.operators.joins import stack
 from playtally.settings import CHURN_DAYS
-from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.workspace import cached
-from playtally.streaming.runs import StreamRun
+from playtally.sources.incremental import IncrementalTable
+from playtally.sources.progress import Progress
+from playtally.streaming.runs import BATCH, StreamRun
+
 
-_LAST_ACTIVE = "last_active_dt"
+def _around(dates: Collection[date], days_before: int, days_after: int) -> set[date]:
+    shifts = range(-days_before, days_after + 1)
+    return {day + timedelta(days=shift) for day in dates for shift in shifts}
 
 
-def _closing_rounds(rounds: DataFrame) -> DataFrame:
+def _closing_rounds(rounds: DataFrame, batch_id: int) -> DataFrame:
     closing = rounds.groupBy(*PLAYER, DAY).agg(last_round().alias("last"))
-    return closing.select(*PLAYER, DAY, "last.*")
+    return closing.select(*PLAYER, DAY, "last.*", F.lit(batch_id).cast("long").alias(BATCH))
 
 
-def _alerts(rounds: DataFrame, observed_until: date | None) -> DataFrame:
-    """The alerts for the dates of some rounds, which must reach up to the last observed date."""
-    return (
-        with_silence(_closing_rounds(rounds), F.lit(observed_until).cast("date"))
-        .where("churns")
-        .select(
-            *PLAYER,
-            F.col(DAY).alias(_LAST_ACTIVE),
-            F.date_add(DAY, CHURN_DAYS + 1).alias("alert_dt"),
-            F.col("round_uuid").alias("last_round_uuid"),
-            F.col("next_dt").alias("returned_dt"),
-        )
-    )
+def _verdicts(
+    closing: DataFrame, judged: Collection[date], observed_until: date, batch_id: int
+) -> DataFrame:
+    """What a batch has to store about some dates; ``closing`` must cover the week after each."""
 
+    def is_apart(earlier: Column | str, later: Column | str) -> Column:
+        return ~holds(F.datediff(later, earlier) <= CHURN_DAYS)
 
-def _earliest_return(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*alerts.drop("returned_dt").columns).agg(
-        F.min("returned_dt").alias("returned_dt")
+    in_order, was_known = by_day(PLAYER, DAY), F.col("was_known")
+    later_days = in_order.rowsBetween(1, Window.unboundedFollowing)
+    next_known = F.min(F.when(was_known, F.col(DAY))).over(later_days)
+    can_tell = F.col(DAY) <= observed_until - timedelta(days=CHURN_DAYS)
+    is_alert = can_tell & is_apart(DAY, F.lead(DAY).over(in_order))
+    was_alert = can_tell & was_known & is_apart(DAY, next_known)
+    ends_silence = ~was_known & is_apart(F.lag(DAY).over(in_order), DAY)
+    return (
+        signed_in(closing)
+        .groupBy(*PLAYER, DAY)
+        .agg(
+            last_round()["round_uuid"].alias("round_uuid"),
+            (F.min(BATCH) < batch_id).alias("was_known"),
+        )
+        .withColumns({"is_alert": is_alert, "matters": is_alert | was_alert | ends_silence})
+        .where(F.col("matters") & F.col(DAY).isin(list(judged)))
+        .select(*PLAYER, DAY, F.lit(batch_id).cast("long").alias(BATCH), "is_alert", "round_uuid")
     )
 
 
-def _note_returns(alerts: PartitionedTable, batch: DataFrame, dates: list[date]) -> None:
-    """On the alerts of the given dates, note the returns that come sooner than any known so far."""
-    first_play = batch.groupBy(*PLAYER).agg(F.min(DAY).alias("back_dt"))
-    sooner = (
-        alerts.read(dates)
-        .join(first_play, list(PLAYER))
-        .where(F.col("returned_dt").isNull() | (F.col("back_dt") < F.col("returned_dt")))
-        .withColumn("returned_dt", F.col("back_dt"))
-        .drop("back_dt")
-    )
-    with cached(sooner):
-        alerts.merge(sooner, _earliest_return)
+def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(BATCH, "is_alert", "round_uuid")).alias("latest")
+    return verdicts.groupBy(*PLAYER, DAY).agg(latest).select(*PLAYER, DAY, "latest.*")
 
 
 def churn_alerts(run: StreamRun, rounds: DataFrame) -> DataFrame:
     """One alert per player and date of play that a week of silence followed, with the return.
 
-    Time is the data's own: the latest date of any round. A batch can raise or disprove alerts only
-    from a week before its dates onward, so those are recomputed from a ledger of each day's closing
-    rounds. Older alerts stand, and at most learn that their player has come back.
+    Time is the data's own: the latest date of any round.
     """
     facts = rounds.select(*PLAYER, DAY, *PLAY_ORDER)
-    ledger = run.table("closing_rounds", facts, DAY)
-    alerts = run.table("alerts", _alerts(ledger.read([]), None), _LAST_ACTIVE)
+    ledger = run.table("closing_rounds", _closing_rounds(facts, 0), DAY)
+    no_verdicts = _verdicts(ledger.read([]), [], date.max, 0)
+    verdicts = IncrementalTable.like(no_verdicts, run.path("alerts"), _latest_verdicts)
+    told_dates = Progress(run.spark, run.path("told_dates"))
 
-    def absorb(batch: DataFrame) -> None:
-        alerts.finish_rewrites()
+    def absorb(batch: DataFrame, batch_id: int) -> None:
         touched = ledger.partitions_of(batch)
         if not touched:
             return
         # Only the latest round of a day is ever read, so rows appended twice do no harm.
-        ledger.append(_closing_rounds(batch))
-        played = ledger.partitions()
-        # When the batch moves time forward, silences that were too young to tell come of age.
-        previous = max((day for day in played if day < touched[0]), default=touched[0])
-        open_from = previous - timedelta(days=CHURN_DAYS)
-        open_dates = [day for day in played if day >= open_from]
-        alerts.replace(_alerts(signed_in(ledger.read(open_dates)), played[-1]), open_dates)
-        if settled := [day for day in alerts.partitions() if day < open_from]:
-            _note_returns(alerts, batch, settled)
-
-    run.consume(facts, absorb)
-    return alerts.read()
+        ledger.append(_closing_rounds(batch, batch_id))
+        played, told = ledger.partitions(), told_dates.done()
+        nearby = ledger.read(_around(touched, CHURN_DAYS, CHURN_DAYS))
+        own = nearby.join(batch.select(*PLAYER).distinct(), list(PLAYER), "left_semi")
+        found = [_verdicts(own, _around(touched, CHURN_DAYS, 0), played[-1], batch_id)]
+        last_to_tell = played[-1] - timedelta(days=CHURN_DAYS)
+        due = [day for day in played if day <= last_to_tell and str(day) not in told]
+        if due:
+            everyone = ledger.read(_around(due, 0, CHURN_DAYS))
+            found.append(_verdicts(everyone, due, played[-1], batch_id).where("is_alert"))
+        verdicts.upsert(stack(*found), batch_id)
+        for day in due:
+            told_dates.record(str(day))
+
+    run.consume(facts, absorb, verdicts)
+    return (
+        verdicts.read()
+        .withColumn("returned_dt", F.lead(DAY).over(by_day(PLAYER, DAY)))
+        .where("is_alert")
+        .select(
+            *PLAYER,
+            F.col(DAY).alias("last_active_dt"),
+            F.date_add(DAY, CHURN_DAYS + 1).alias("alert_dt"),
+            F.col("round_uuid").alias("last_round_uuid"),
+            "returned_dt",
+        )
+    )

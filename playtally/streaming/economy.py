@@ -2,9 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.entities.accounts import MEMBER, balance_entries, latest_balances
@@ -12,10 +11,11 @@ from playtally.entities.lookups import without_blacklisted
 from playtally.entities.rounds import APP, END, PLAYER, START, signed_in
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, flow_totals, legs, spends
 from playtally.functions.timestamps import hour_start, seconds, seconds_between
+from playtally.operators.copies import row_digest
 from playtally.operators.intervals import join_points_inside
 from playtally.operators.joins import stack
-from playtally.sources.partitioned import BUCKET, bucket_of
-from playtally.streaming.rollups import DailyRollup
+from playtally.sources.incremental import IncrementalTable
+from playtally.streaming.rollups import Rollup, summed_by
 from playtally.streaming.runs import StreamRun
 
 # A round that claims to have lasted longer than this has a wrong end.
@@ -24,12 +24,6 @@ MAX_ROUND_SECONDS = 6 * 3600
 _EVENT_DAY = "event_dt"
 
 
-def _fingerprint(rows: DataFrame) -> Column:
-    """A SHA-256 digest of the whole row, for tables without an id."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times), 256))
-
-
 def item_flow(run: StreamRun, game_activity: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Hourly inflow and outflow of each item, without the accounts barred from any family."""
 
@@ -37,25 +31,24 @@ def item_flow(run: StreamRun, game_activity: DataFrame, blacklist: DataFrame) ->
         return (
             legs(activity)
             .where(F.col(MOMENT).isNotNull())
-            .groupBy(ACTIVITY_DAY, APP, ITEM, hour_start(F.col(MOMENT)).alias("hour_start"))
+            .groupBy(APP, ITEM, hour_start(F.col(MOMENT)).alias("hour_start"))
             .agg(F.count("*").alias("legs"), *flow_totals())
         )
 
     allowed = without_blacklisted(game_activity, blacklist)
-    facts = allowed.withColumn("fingerprint", _fingerprint(allowed))
-    rollup = DailyRollup(run, facts, ["fingerprint"], ACTIVITY_DAY, summarize)
-    run.consume(facts, rollup.absorb)
-    return rollup.read_summed(APP, ITEM, "hour_start")
+    facts = allowed.withColumn("fingerprint", row_digest(allowed))
+    combine = summed_by(APP, ITEM, "hour_start")
+    rollup = Rollup(run, facts, ["fingerprint"], ACTIVITY_DAY, summarize, combine)
+    run.consume(facts, rollup.absorb, rollup.totals)
+    return rollup.totals.read()
 
 
 def latest_balance(run: StreamRun, account_activity: DataFrame) -> DataFrame:
     """Every account's current balance of each item. An older entry never overwrites a newer one."""
-    bucket = bucket_of(run.spark, run.path("balances"), MEMBER)
-    entries = balance_entries(account_activity, bucket.alias(BUCKET))
-    table = run.table("balances", entries, BUCKET)
-    keep_latest = partial(latest_balances, also_by=[BUCKET])
-    run.consume(entries, lambda batch: table.merge(batch, keep_latest))
-    return table.read().drop(BUCKET)
+    entries = balance_entries(account_activity)
+    table = IncrementalTable.like(entries, run.path("balances"), latest_balances)
+    run.consume(entries, table.upsert, table)
+    return table.read()
 
 
 def _with_neighbours(dates: Iterable[date], days: int) -> set[date]:
@@ -90,7 +83,7 @@ def in_level_spend(run: StreamRun, rounds: DataFrame, game_activity: DataFrame)
     no_pairs = _spends_inside(round_ledger.read([]), spend_ledger.read([]))
     pairs = run.table("in_level_spends", no_pairs, _EVENT_DAY)
 
-    def absorb(batch: DataFrame) -> None:
+    def absorb(batch: DataFrame, _batch_id: int) -> None:
         is_round = F.col("round_uuid").isNotNull()
         new_rounds = batch.where(is_round).select(*played.columns).distinct()
         new_spends = batch.where(~is_round).select(*spent.columns).distinct()

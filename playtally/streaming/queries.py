@@ -6,7 +6,7 @@ Pass a ``StreamRun`` to choose where the job keeps its tables, which also lets i
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.entities.rounds import DAY, PLAYER, START
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import read_checked
 from playtally.sources.workspace import new_folder
 from playtally.streaming import alerts, economy, rounds
 from playtally.streaming.runs import StreamRun
@@ -44,7 +44,8 @@ def stream_release_health(
 def stream_game_dau(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Each app's daily active and paying players."""
     run = run or _new_run(spark)
-    return rounds.game_dau(run, run.feed(data_dir, "rounds"), read_table(spark, data_dir, "games"))
+    games = read_checked(spark, data_dir, "games")
+    return rounds.game_dau(run, run.feed(data_dir, "rounds"), games)
 
 
 def stream_play_sessions(
@@ -83,5 +84,5 @@ def stream_latest_balance(
 def stream_item_flow(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Hourly inflow and outflow of each item, without blacklisted accounts."""
     run = run or _new_run(spark)
-    blacklist = read_table(spark, data_dir, "blacklist")
+    blacklist = read_checked(spark, data_dir, "blacklist")
     return economy.item_flow(run, run.feed(data_dir, "game_activity"), blacklist)

@@ -5,15 +5,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.streaming.runs import StreamRun
+from playtally.operators.joins import join_null_safe
+from playtally.sources.incremental import IncrementalTable
+from playtally.sources.workspace import cached
+from playtally.streaming.runs import BATCH, StreamRun
 
+Reduction = Callable[[DataFrame], DataFrame]
 
-class DailyRollup:
-    """A narrow ledger of the distinct facts seen so far, and their totals, both laid out by date.
 
-    ``summarize`` turns facts into totals and must keep ``day``. A batch adds its unseen facts to
-    the ledger and then replaces the totals of its dates from the ledger. Totals are never added to,
-    so a stop between the two steps is healed by the replay.
+def summed_by(*keys: str) -> Reduction:
+    """Add up all other columns."""
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        measures = [name for name in totals.columns if name not in keys]
+        return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+    return add_up
+
+
+class Rollup:
+    """A ledger of the keys of all facts so far, by date, and the totals of each batch's new facts.
+
+    ``summarize`` turns facts into totals, and ``combine`` merges the totals of several batches. A
+    batch aggregates and writes only its own unseen facts. It looks for copies in earlier batches
+    alone, so a replay comes to the same result however far the stopped attempt got.
+
+    ``arrival`` may name a number that copies share and that grows with time. Parquet's statistics
+    then skip the ledger's older files.
     """
 
     def __init__(
@@ -22,25 +40,28 @@ class DailyRollup:
         facts: DataFrame,
         keys: Sequence[str],
         day: str,
-        summarize: Callable[[DataFrame], DataFrame],
+        summarize: Reduction,
+        combine: Reduction,
+        arrival: str | None = None,
     ) -> None:
-        self._keys = keys
-        self._summarize = summarize
-        self._ledger = run.table("ledger", facts, day)
-        self._totals = run.table("totals", summarize(self._ledger.read([])), day)
+        self._keys, self._day, self._arrival, self._summarize = keys, day, arrival, summarize
+        self._recorded = list(dict.fromkeys(filter(None, [*keys, day, arrival])))
+        self._ledger = run.table("ledger", self._entries(facts, 0), day)
+        no_totals = summarize(run.spark.createDataFrame([], facts.schema))
+        self.totals = IncrementalTable.like(no_totals, run.path("totals"), combine)
 
-    def absorb(self, facts: DataFrame) -> None:
+    def absorb(self, facts: DataFrame, batch_id: int) -> None:
         """Take in one batch of facts."""
-        dates = self._ledger.partitions_of(facts)
-        self._ledger.append_new(facts.distinct(), self._keys, dates)
-        self._totals.replace(self._summarize(self._ledger.read(dates)), dates)
-
-    def read(self) -> DataFrame:
-        """The stored totals."""
-        return self._totals.read()
+        earliest = dict(facts.groupBy(self._day).agg(F.min(self._arrival or self._day)).collect())
+        if not earliest:
+            return
+        known = self._ledger.read(earliest).where(F.col(BATCH) < batch_id)
+        if self._arrival:
+            known = known.where(F.col(self._arrival) >= min(earliest.values()))
+        keys = known.select(*self._keys)
+        with cached(join_null_safe(facts.distinct(), keys, self._keys, "left_anti")) as unseen:
+            self.totals.upsert(self._summarize(unseen), batch_id)
+            self._ledger.append(self._entries(unseen, batch_id))
 
-    def read_summed(self, *keys: str) -> DataFrame:
-        """Additive totals summed over the dates, for groups that can straddle two of them."""
-        totals = self.read().drop(self._totals.column)
-        measures = [name for name in totals.columns if name not in keys]
-        return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    def _entries(self, facts: DataFrame, batch_id: int) -> DataFrame:
+        return facts.select(*self._recorded, F.lit(batch_id).cast("long").alias(BATCH))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.entities.lookups import apps_of_families, in_apps
@@ -21,21 +21,31 @@ from playtally.entities.rounds import (
 from playtally.functions.rounds import is_win
 from playtally.functions.segments import is_payer
 from playtally.functions.text import short_version
-from playtally.functions.timestamps import hour_start, seconds, timestamp_literal
+from playtally.functions.timestamps import epoch_micros, hour_start, seconds, timestamp_literal
 from playtally.operators.intervals import merge_intervals
 from playtally.sources.partitioned import PartitionedTable
-from playtally.streaming.rollups import DailyRollup
+from playtally.streaming.rollups import Reduction, Rollup, summed_by
 from playtally.streaming.runs import StreamRun
 
-# The copies of a round keep the time of its first arrival. Totals that can be added up are laid out
-# by that date: late rounds then fall into the newest partition, instead of reopening many old ones.
+# The copies of a round keep the time of its first arrival. Ledgers of rounds are laid out by that
+# date: late rounds then fall into the newest partition, instead of reopening many old ones.
 ARRIVAL_DAY = "received_dt"
+_ARRIVAL = "received_micros"
 
 
 def _with_arrival_day(rounds: DataFrame) -> DataFrame:
     return rounds.withColumn(ARRIVAL_DAY, F.col("received_dttm").cast("date"))
 
 
+def _round_facts(rounds: DataFrame, *columns: Column | str) -> DataFrame:
+    arrival = epoch_micros(F.col("received_dttm")).alias(_ARRIVAL)
+    return _with_arrival_day(rounds).select("round_uuid", ARRIVAL_DAY, arrival, *columns)
+
+
+def _rollup(run: StreamRun, facts: DataFrame, summarize: Reduction, combine: Reduction) -> Rollup:
+    return Rollup(run, facts, ["round_uuid"], ARRIVAL_DAY, summarize, combine, _ARRIVAL)
+
+
 def _land(table: PartitionedTable, rounds: DataFrame) -> None:
     """Append the rounds that the table doesn't hold yet, each once.
 
@@ -55,7 +65,7 @@ def ingest_rounds(run: StreamRun, rounds: DataFrame) -> DataFrame:
     """Land each round once in a table by date; ``is_late`` marks those that missed their day."""
     marked = _with_arrival_day(rounds).withColumn("is_late", F.col(ARRIVAL_DAY) > F.col(DAY))
     table = run.table("rounds", marked, DAY)
-    run.consume(marked, lambda batch: _land(table, batch))
+    run.consume(marked, lambda batch, _: _land(table, batch))
     return table.read()
 
 
@@ -63,25 +73,24 @@ def level_metrics(run: StreamRun, rounds: DataFrame) -> DataFrame:
     """Rounds, wins, unfinished rounds and moves per level and clock hour."""
 
     def summarize(facts: DataFrame) -> DataFrame:
-        return facts.groupBy(ARRIVAL_DAY, *LEVEL, "hour_start").agg(
+        return facts.groupBy(*LEVEL, "hour_start").agg(
             F.count("*").alias("total_rounds"),
             F.count_if("won").alias("wins"),
             F.count_if("unfinished").alias("unfinished_rounds"),
             F.sum("moves_used").alias("moves_used"),
         )
 
-    facts = on_named_levels(_with_arrival_day(rounds)).select(
-        "round_uuid",
-        ARRIVAL_DAY,
+    facts = _round_facts(
+        on_named_levels(rounds),
         *LEVEL,
         hour_start(F.col(START)).alias("hour_start"),
         is_win().alias("won"),
         F.col(END).isNull().alias("unfinished"),
         F.col("round_moves_stc.used").alias("moves_used"),
     )
-    rollup = DailyRollup(run, facts, ["round_uuid"], ARRIVAL_DAY, summarize)
-    run.consume(facts, rollup.absorb)
-    return rollup.read_summed(*LEVEL, "hour_start")
+    rollup = _rollup(run, facts, summarize, summed_by(*LEVEL, "hour_start"))
+    run.consume(facts, rollup.absorb, rollup.totals)
+    return rollup.totals.read()
 
 
 def release_health(
@@ -100,9 +109,8 @@ def release_health(
     is_late = F.col("received_dttm") > F.col(START) + seconds(max_delay_seconds)
 
     def timely_facts(batch: DataFrame) -> DataFrame:
-        return batch.where(~is_late).select(
-            "round_uuid",
-            ARRIVAL_DAY,
+        return _round_facts(
+            batch.where(~is_late),
             APP,
             short_version("application_version_val").alias("short_app_version_val"),
             START,
@@ -111,72 +119,67 @@ def release_health(
 
     def summarize(facts: DataFrame) -> DataFrame:
         window_start = F.window(START, "60 minutes", "15 minutes")["start"]
-        return facts.groupBy(ARRIVAL_DAY, *release, window_start.alias("window_start")).agg(
+        return facts.groupBy(*release, window_start.alias("window_start")).agg(
             F.count("*").alias("total_rounds"), F.count_if("unfinished").alias("unfinished_rounds")
         )
 
     dated = _with_arrival_day(rounds)
-    rollup = DailyRollup(run, timely_facts(dated), ["round_uuid"], ARRIVAL_DAY, summarize)
+    rollup = _rollup(run, timely_facts(dated), summarize, summed_by(*release, "window_start"))
     late_rounds = run.table("late_rounds", dated, DAY)
 
-    def absorb(batch: DataFrame) -> None:
+    def absorb(batch: DataFrame, batch_id: int) -> None:
         _land(late_rounds, batch.where(is_late))
-        rollup.absorb(timely_facts(batch))
+        rollup.absorb(timely_facts(batch), batch_id)
 
-    run.consume(dated, absorb)
+    run.consume(dated, absorb, rollup.totals)
     total, unfinished = F.col("total_rounds"), F.col("unfinished_rounds")
     too_many = unfinished * max_unfinished.denominator > total * max_unfinished.numerator
-    return rollup.read_summed(*release, "window_start").withColumn(
-        "alert", (total >= min_rounds) & too_many
-    )
+    return rollup.totals.read().withColumn("alert", (total >= min_rounds) & too_many)
 
 
 def game_dau(run: StreamRun, rounds: DataFrame, games: DataFrame) -> DataFrame:
-    """Exact daily active and paying accounts of each dashboard app."""
+    """Exact daily active and paying accounts of each dashboard app.
+
+    That an account played on a day is one fact, and that it paid another, so both counts add up.
+    """
 
     def summarize(facts: DataFrame) -> DataFrame:
-        return (
-            facts.groupBy(*PLAYER, DAY)
-            .agg(F.bool_or("paying").alias("paying"))
-            .groupBy(APP, DAY)
-            .agg(
-                F.count(ACCOUNT).alias("dau"),
-                F.count(F.when(F.col("paying"), F.col(ACCOUNT))).alias("paying_dau"),
-            )
+        return facts.groupBy(APP, DAY).agg(
+            F.count(F.when(~F.col("as_payer"), F.col(ACCOUNT))).alias("dau"),
+            F.count(F.when(F.col("as_payer"), F.col(ACCOUNT))).alias("paying_dau"),
         )
 
-    in_scope = in_apps(rounds, apps_of_families(games))
-    facts = in_scope.select(*PLAYER, DAY, is_payer().alias("paying"))
-    rollup = DailyRollup(run, facts, facts.columns, DAY, summarize)
-    run.consume(facts, rollup.absorb)
-    return rollup.read()
+    roles = F.explode(F.array_distinct(F.array(F.lit(False), is_payer()))).alias("as_payer")
+    facts = in_apps(rounds, apps_of_families(games)).select(*PLAYER, DAY, roles)
+    rollup = Rollup(run, facts, facts.columns, DAY, summarize, summed_by(APP, DAY))
+    run.consume(facts, rollup.absorb, rollup.totals)
+    return rollup.totals.read()
 
 
 def play_sessions(run: StreamRun, rounds: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """Sittings: runs of a player's rounds whose starts lie at most the gap apart.
 
     Starts within one gap-long window always share a sitting, so rounds are counted per window and
-    only windows are chained. Each day's arrivals are stored as partial sittings, which are chained
-    again when read; that is how a late round joins two sittings into one.
+    only windows are chained. Each batch is stored as partial sittings, which are chained again when
+    read; that is how a late round joins two sittings into one.
     """
     first, last = "first_start_dttm", "last_start_dttm"
 
-    def chain(parts: DataFrame, *keys: str) -> DataFrame:
-        return merge_intervals(parts, keys, first, last, max_gap_seconds, ["total_rounds", "wins"])
+    def chain(parts: DataFrame) -> DataFrame:
+        return merge_intervals(
+            parts, PLAYER, first, last, max_gap_seconds, ["total_rounds", "wins"]
+        )
 
     def summarize(facts: DataFrame) -> DataFrame:
-        window = F.window(START, f"{max_gap_seconds} seconds")
-        windows = facts.groupBy(*PLAYER, ARRIVAL_DAY, window).agg(
+        windows = facts.groupBy(*PLAYER, F.window(START, f"{max_gap_seconds} seconds")).agg(
             F.min(START).alias(first),
             F.max(START).alias(last),
             F.count("*").alias("total_rounds"),
             F.count_if("won").alias("wins"),
         )
-        return chain(windows, *PLAYER, ARRIVAL_DAY)
+        return windows.drop("window")
 
-    facts = _with_arrival_day(signed_in(rounds)).select(
-        "round_uuid", *PLAYER, ARRIVAL_DAY, START, is_win().alias("won")
-    )
-    rollup = DailyRollup(run, facts, ["round_uuid"], ARRIVAL_DAY, summarize)
-    run.consume(facts, rollup.absorb)
-    return chain(rollup.read(), *PLAYER)
+    facts = _round_facts(signed_in(rounds), *PLAYER, START, is_win().alias("won"))
+    rollup = _rollup(run, facts, summarize, chain)
+    run.consume(facts, rollup.absorb, rollup.totals)
+    return rollup.totals.read()

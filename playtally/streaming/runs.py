@@ -5,15 +5,20 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.sources import files
 from playtally.sources.files import child
+from playtally.sources.incremental import IncrementalTable
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import TABLES
-from playtally.sources.telemetry import read_table, table_path
+from playtally.sources.telemetry import Source, table_path
 from playtally.sources.workspace import cached
 
+# The column in which ledgers record the micro-batch that wrote a row.
+BATCH = "batch_id"
+
 # A backlog is read in about this many batches or more, of at most so many files.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
@@ -33,23 +38,26 @@ class StreamRun:
     """Running a job again with the same ``output_dir`` resumes it.
 
     By default a job stops when it has caught up. With an ``interval`` such as ``"5 minutes"`` it
-    keeps looking for new files.
+    keeps looking for new files. A run that is ``compacting`` reads no feed, and instead merges the
+    parts that the job's batches have stored; it may run beside the job itself.
     """
 
     spark: SparkSession
     output_dir: str
     interval: str | None = None
     files_per_batch: int | None = None
+    compacting: bool = False
 
     def feed(self, data_dir: str, table: str) -> DataFrame:
         """A table as a stream. A folder is watched in place; one file is replayed in pieces."""
         folder = table_path(data_dir, table)
         if not files.is_folder(self.spark, folder):
-            folder = self._cut_into_pieces(data_dir, table)
-        schema = StructType.fromDDL(TABLES[table])
-        reader = self.spark.readStream.schema(schema)
-        reader = reader.option("maxFilesPerTrigger", self._batch_size(folder))
-        return reader.parquet(folder).selectExpr(*schema.names)
+            return self._watch(self._cut_into_pieces(folder, table), table)
+        lone_file = self._lone_backlog_file(folder, table)
+        if lone_file is None:
+            return self._watch(folder, table)
+        pieces = self._watch(self._cut_into_pieces(child(folder, lone_file), table), table)
+        return pieces.union(self._watch(folder, table, without_file=lone_file))
 
     def path(self, name: str) -> str:
         """The location of one of the job's tables."""
@@ -59,12 +67,21 @@ class StreamRun:
         """One of the job's tables, for rows like these."""
         return PartitionedTable.like(rows, self.path(name), column)
 
-    def consume(self, stream: DataFrame, absorb: Callable[[DataFrame], None]) -> None:
-        """Hand each micro-batch to ``absorb``, which must be safe to repeat."""
-
-        def absorb_cached(batch: DataFrame, _batch_id: int) -> None:
+    def consume(
+        self,
+        stream: DataFrame,
+        absorb: Callable[[DataFrame, int], None],
+        result: IncrementalTable | None = None,
+    ) -> None:
+        """Hand each micro-batch and its number to ``absorb``, which must be safe to repeat."""
+        if self.compacting:
+            if result:
+                result.compact()
+            return
+
+        def absorb_cached(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                absorb(batch)
+                absorb(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
@@ -84,12 +101,37 @@ class StreamRun:
         backlog = files.file_count(self.spark, folder)
         return min(max(backlog // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
 
-    def _cut_into_pieces(self, data_dir: str, table: str) -> str:
-        folder = child(self.output_dir, "feeds", table)
+    def _watch(self, folder: str, table: str, without_file: str | None = None) -> DataFrame:
+        if files.any_data_file(self.spark, folder):
+            Source(folder, "parquet").check(self.spark, table)
+        schema = StructType.fromDDL(TABLES[table])
+        reader = self.spark.readStream.schema(schema)
+        rows = reader.option("maxFilesPerTrigger", self._batch_size(folder)).parquet(folder)
+        if without_file:
+            # Spark gives the name as it stands in a URI, where a plus sign is not a space.
+            name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+            rows = rows.where(name != without_file)
+        return rows.selectExpr(*schema.names)
+
+    def _lone_backlog_file(self, folder: str, table: str) -> str | None:
+        """The file that was a folder's whole backlog when the job first set out to catch up.
+
+        Its name is recorded, because a stream must resume with the sources that it began with.
+        """
+        record = child(self.output_dir, "feeds", f"_lone_{table}")
+        if not self.interval and not files.exists(self.spark, self.path("checkpoint")):
+            names = [name for name in files.names_in(self.spark, folder) if name[0] not in "_."]
+            if len(names) == 1 and not files.is_folder(self.spark, child(folder, names[0])):
+                files.mark(self.spark, child(record, names[0]))
+        return next(iter(files.names_in(self.spark, record)), None)
+
+    def _cut_into_pieces(self, file: str, table: str) -> str:
+        folder, source = child(self.output_dir, "feeds", table), Source(file, "parquet")
         if not files.exists(self.spark, child(folder, "_COMPLETE")):
-            size = files.size_in_bytes(self.spark, table_path(data_dir, table))
+            source.check(self.spark, table)
+            size = files.size_in_bytes(self.spark, file)
             pieces = MIN_BATCHES * ceil(size / (MIN_BATCHES * _BYTES_PER_PIECE))
-            rows = read_table(self.spark, data_dir, table)
+            rows = source.read(self.spark, table)
             in_order = rows.repartitionByRange(pieces, _ARRIVAL_ORDER[table])
             in_order.write.mode("overwrite").parquet(folder)
             files.mark(self.spark, child(folder, "_COMPLETE"))

@@ -140,3 +140,12 @@ def values(rows, *columns):
 
 def data_files(folder):
     return sorted(Path(folder).rglob("*.parquet"))
+
+
+def rows_written(folder, action):
+    """The rows in the Parquet files that an action adds; it must leave the older ones alone."""
+    before = set(data_files(folder))
+    action()
+    after = set(data_files(folder))
+    assert before <= after
+    return sum(pq.read_metadata(path).num_rows for path in after - before)

@@ -21,6 +21,7 @@ from tests.rows import (
     data_files,
     day,
     frame,
+    rows_written,
     values,
     write_tables,
 )
@@ -111,6 +112,23 @@ def test_a_session_moves_to_its_earliest_reported_date(spark, tmp_path):
     assert set(untouched) <= set(data_files(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("merge", "table", "a_row"),
+    [
+        (upserts.merge_profiles, "account_activity", a_snapshot),
+        (upserts.merge_sessions, "sessions", a_session),
+    ],
+)
+def test_a_small_upsert_writes_only_its_own_keys(spark, tmp_path, merge, table, a_row):
+    def upsert(accounts, **options):
+        rows = frame(spark, table, [a_row(account_id=account) for account in accounts])
+        return merge(rows, str(tmp_path), **options)
+
+    upsert(range(3000))
+    assert rows_written(tmp_path, lambda: upsert([1, 1, 3000])) == 2
+    assert values(upsert([1, 1, 3000], compact=True), "account_id") == list(range(3001))
+
+
 def test_a_purge_rewrites_only_dates_with_barred_rounds(spark, tmp_path):
     rounds = [
         a_round("other family", at(days=-2), application_family_name="Game 2"),

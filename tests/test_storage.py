@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from playtally.sources.files import qualified
-from playtally.sources.partitioned import PartitionedTable, bucket_of
+from playtally.sources.files import exists, qualified
+from playtally.sources.incremental import IncrementalTable
+from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import SchemaError
 from playtally.sources.snapshots import publish_snapshot
 from playtally.sources.telemetry import read_table
-from playtally.sources.workspace import materialize, shared_folder
+from playtally.sources.workspace import Passes, materialize, shared_folder
 from tests.rows import data_files, day, values
 
 
@@ -24,6 +25,12 @@ def highest(rows):
     return rows.groupBy("dt").agg(F.max("n").alias("n"))
 
 
+def merge(table, rows):
+    table.finish_rewrites()
+    dates = table.partitions_of(rows)
+    table.rewrite(highest(table.read(dates).union(rows)), dates)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     rows = dated(spark, (0, 1), (1, 2), (2, 3))
@@ -84,15 +91,15 @@ def half_merged(spark, table, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PartitionedTable, "_swap_in", lose_the_partition)
-        table.merge(dated(spark, (1, 0)), highest)
+        merge(table, dated(spark, (1, 0)))
     return table
 
 
 def test_a_merge_stopped_between_folder_swaps_loses_nothing(spark, half_merged):
-    half_merged.merge(dated(spark, (1, 0)), highest)
+    merge(half_merged, dated(spark, (1, 0)))
     assert values(half_merged.read(), "n") == [1, 2, 3]
 
-    half_merged.merge(dated(spark, (1, 9)), highest)
+    merge(half_merged, dated(spark, (1, 9)))
     half_merged.finish_rewrites()
     assert values(half_merged.read(), "n") == [1, 3, 9]
 
@@ -103,11 +110,35 @@ def test_finishing_a_stopped_merge_never_undoes_a_later_change(spark, half_merge
     assert values(half_merged.read(), "n") == [1, 2, 3, 8]
 
 
-def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path, configure):
-    for count in ("3", "50"):
-        configure({"spark.playtally.buckets": count})
-        bucket = bucket_of(spark, str(tmp_path), ["id"])
-        assert values(spark.range(200).select(bucket.alias("b")).distinct(), "b") == [0, 1, 2]
+def test_an_incremental_table_ignores_repeats_and_failed_batches(spark, tmp_path):
+    table = IncrementalTable.like(dated(spark), str(tmp_path), highest)
+    assert values(table.read()) == []
+    table.upsert(dated(spark, (0, 1), (1, 2)), 0)
+    table.upsert(dated(spark, (0, 99)), 0)
+    with pytest.raises(PySparkException):
+        table.upsert(dated(spark, (0, 99)).withColumn("n", F.raise_error("lost").cast("int")))
+    assert values(table.read(), "n") == [1, 2]
+    table.upsert(dated(spark, (1, 5)))
+    assert values(table.read(), "n") == [1, 5]
+
+
+def test_compaction_spares_readers_the_older_parts(spark, tmp_path):
+    table = IncrementalTable.like(dated(spark), str(tmp_path), highest)
+    for row in [(0, 3), (0, 1), (1, 2)]:
+        table.upsert(dated(spark, row))
+    table.compact()
+    assert not any("parts" in Path(path).parts for path in table.read().inputFiles())
+    table.upsert(dated(spark, (1, 4)))
+    assert values(table.read(), "n") == [3, 4]
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    first_files = first.inputFiles()
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert values(second, "id") == [1, 2, 3]
+    assert not any(exists(spark, path) for path in first_files)
 
 
 def test_tables_can_come_from_the_catalog(spark, tiny_dir):

@@ -11,7 +11,19 @@ from playtally.streaming import queries
 from playtally.streaming.runs import StreamRun
 from tests.awkward import awkward_tables
 from tests.comparing import compare_with_sql
-from tests.rows import a_round, a_use, an_activity, at, day, deliver, values
+from tests.rows import (
+    LOOKUPS,
+    a_balance,
+    a_round,
+    a_snapshot,
+    a_use,
+    an_activity,
+    at,
+    day,
+    deliver,
+    rows_written,
+    values,
+)
 
 STREAMS = {name: job for name, job in named_queries().items() if name.startswith("stream_")}
 
@@ -19,9 +31,9 @@ STREAMS = {name: job for name, job in named_queries().items() if name.startswith
 class StoppedBeforeCommit(StreamRun):
     """Writes everything for a batch, but stops before the checkpoint hears of it."""
 
-    def consume(self, stream, absorb):
-        def absorb_and_stop(batch):
-            absorb(batch)
+    def consume(self, stream, absorb, result=None):
+        def absorb_and_stop(batch, batch_id):
+            absorb(batch, batch_id)
             raise InterruptedError("stopped on purpose")
 
         super().consume(stream, absorb_and_stop)
@@ -102,6 +114,43 @@ def test_with_an_interval_a_job_keeps_up_until_it_is_stopped(spark, tmp_path):
 def test_a_single_file_is_replayed_in_several_batches(spark, tiny_dir, tmp_path):
     run, sizes = StreamRun(spark, str(tmp_path)), []
     for _ in range(2):
-        run.consume(run.feed(tiny_dir, "rounds"), lambda batch: sizes.append(batch.count()))
+        run.consume(run.feed(tiny_dir, "rounds"), lambda batch, _: sizes.append(batch.count()))
     assert len(sizes) == 3
     assert sum(sizes) == spark.read.parquet(f"{tiny_dir}/rounds.parquet").count()
+
+
+def test_a_backlog_of_one_file_is_replayed_in_batches_and_later_files_follow(spark, tmp_path):
+    data, run, sizes = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out")), []
+    for count in (30, 4):
+        deliver(data, "rounds", [a_round(f"{count}/{n}", at(n)) for n in range(count)])
+        run.consume(run.feed(data, "rounds"), lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) == 4 and sum(sizes[:3]) == 30 and sizes[3] == 4
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"stream_in_level_spend"}))
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, name):
+    data, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    def arrive(accounts):
+        times = {n: at(7 * n, days=-(n % 2) * 9) for n in accounts}
+        room = {"location": "Cove", "order": 1}
+        rounds, activity, snapshots = [], [], []
+        for n, time in times.items():
+            rounds.append(a_round(str(n), time, account_id=n, room_stc=room | {"name": str(n)}))
+            activity.append(an_activity(a_use(time, str(n)), account_id=n))
+            snapshots.append(a_snapshot(a_balance("bomb", n, time), account_id=n))
+        deliver(data, "rounds", rounds)
+        deliver(data, "game_activity", activity)
+        deliver(data, "account_activity", snapshots)
+
+    def catch_up(**options):
+        return STREAMS[name](spark, data, StreamRun(spark, output, files_per_batch=2, **options))
+
+    deliver(data, "games", LOOKUPS["games"])
+    deliver(data, "blacklist", [])
+    arrive(range(1000))
+    arrive(range(1000, 2000))
+    catch_up()
+    arrive([0, 2000, 2001])
+    assert 0 < rows_written(output, catch_up) <= 10
+    assert compare_with_sql(catch_up(compacting=True), data, statement(name)) > 0
