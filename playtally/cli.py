@@ -2,13 +2,13 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.plans.balances.jobs import report_balances
 from playtally.plans.churn.jobs import publish_churn
-from playtally.plans.gameplay.jobs import backfill_dashboard, load_dashboard_day, stage_round_facts
+from playtally.plans.gameplay import jobs as gameplay
 from playtally.plans.maintenance import jobs as maintenance
 from playtally.plans.maintenance.compaction import compact
 from playtally.plans.quality.jobs import check_tables, validate_rounds
@@ -16,6 +16,7 @@ from playtally.plans.sketches.jobs import store_audience_sketches
 from playtally.registry import Query, named_queries
 from playtally.session import build_session
 from playtally.sources.files import child
+from playtally.sources.telemetry import Source
 from playtally.streaming import queries as streaming_queries
 from playtally.streaming.runs import StreamRun
 from playtally.views import run_sql
@@ -34,21 +35,31 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 def run_stream(
-    spark: SparkSession, name: str, data_dir: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str,
+    interval: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
-    """Start or resume a streaming query; without an interval, stop once it has caught up."""
+    """Start or resume a streaming query; without an interval, stop once it has caught up.
+
+    With --compact, read no new files and only merge what the query's batches have stored.
+    """
     query = _named(name)
     if inspect.getmodule(query) is not streaming_queries:
         raise SystemExit(f"{name} is not a streaming query")
-    return query(spark, data_dir, StreamRun(spark, child(output_dir, name), interval))
+    run = StreamRun(spark, child(output_dir, name), interval, compacting=compact)
+    return query(spark, data_dir, run)
 
 
 # Each command takes its function's parameters as options.
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "publish-churn": publish_churn,
-    "stage-round-facts": stage_round_facts,
-    "load-dashboard": load_dashboard_day,
-    "backfill-dashboard": backfill_dashboard,
+    "stage-round-facts": gameplay.stage_round_facts,
+    "load-dashboard": gameplay.load_dashboard_day,
+    "load-warehouse": gameplay.load_warehouse_day,
+    "backfill-dashboard": gameplay.backfill_dashboard,
     "report-balances": report_balances,
     "check-tables": check_tables,
     "validate-rounds": validate_rounds,
@@ -68,14 +79,27 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0].replace("``", "")
 
 
+def _sources(text: str) -> dict[str, Source]:
+    entries = (entry.split("=", 1) for entry in text.split(","))
+    return {name: Source.parse(source) for name, source in entries}
+
+
+# How an option is read, by the type of its parameter. Any other is text.
+_OPTION_KINDS = {
+    int: {"type": int},
+    bool: {"action": "store_true"},
+    Mapping[str, Source]: {"type": _sources, "metavar": "NAME=TABLE,NAME=FORMAT:PATH,..."},
+}
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         if parameter.kind is not parameter.KEYWORD_ONLY:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
-                type=int if parameter.annotation is int else str,
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
+                **_OPTION_KINDS.get(parameter.annotation, {}),
             )
     command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
     command.add_argument("--save-format", default="parquet", help="default: %(default)s")

@@ -32,7 +32,7 @@ def rank_rounds_in_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_round_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round that stands for each account's day in the churn report."""
-    closing = report.last_round_per_day(read_table(spark, data_dir, "rounds"))
+    closing = report.last_round_per_day(report.of_families(read_table(spark, data_dir, "rounds")))
     return closing.select(*PLAYER, DAY, "round_uuid", "round_result_cd", "moves_remaining")
 
 

@@ -1,23 +1,28 @@
 """Tell for each round whether an item was used during it, just before it, or neither.
 
-Pairing every round with every use of its session would be quadratic for the shared guest login.
-But only two uses can decide: the last one up to the round's start, and the first one after it. So
-rounds and uses go on one timeline per player and day, where one pass finds both for every round.
+Pairing rounds with the uses or the reports of their session would be quadratic for the shared guest
+login. But only two uses can decide: the last one up to the round's start, and the first one after
+it, among those inside the session. Two passes find them, and each sees a round exactly once:
+
+1. On the player's timeline, every round and both edges of every stretch of a session learn their
+   nearest uses. A stretch thereby knows its first and its last use.
+2. On the session's timeline, a round keeps a nearest use that lies in its own stretch, and otherwise
+   takes the last use of an earlier stretch or the first of a later one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.entities.accounts import FAMILY, with_family
 from playtally.entities.rounds import ACCOUNT, APP, DAY, END, PLAY_ORDER, PLAYER, START, signed_in
 from playtally.entities.sessions import SESSION_DAY, SESSION_END, SESSION_START
 from playtally.entities.transactions import ACTIVITY_DAY, MOMENT
-from playtally.functions.conditions import first_match, holds
-from playtally.functions.timestamps import just_before
+from playtally.functions.conditions import first_match
 from playtally.operators.intervals import covered_stretches
-from playtally.operators.joins import join_aggregate, stack
-from playtally.operators.ordered import Measure, after, before, so_far, timeline
+from playtally.operators.joins import stack
+from playtally.operators.ordered import Measure, after, before, overall, so_far, timeline
 from playtally.plans.gameplay.facts import LEVEL_COLUMNS, MEASURE_COLUMNS
+from playtally.sources.workspace import materialize
 
 # The moments of item use; a round takes the lowest that applies.
 IN_LEVEL = 1
@@ -27,9 +32,13 @@ OTHER = 3
 # What a round and a session report must share; their apps may differ.
 SESSION_MATCH = (FAMILY, DAY, ACCOUNT, "session_uuid")
 
+# The kinds of events on a timeline, in the order that they take at the same instant.
+_OPENING, _USE, _ROUND, _CLOSING = range(4)
+_ORDER = ("time", "kind", "round_uuid")
+
 
 def session_stretches(sessions: DataFrame) -> DataFrame:
-    """The numbered stretches, from ``opened`` to ``closed``, that each session's reports cover.
+    """The disjoint stretches, from ``opened`` to ``closed``, that each session's reports cover.
 
     Reports without a usable end give one stretch of nulls: they match rounds but admit no use.
     """
@@ -43,14 +52,7 @@ def session_stretches(sessions: DataFrame) -> DataFrame:
         F.when(usable, F.col(SESSION_END)).alias("closed"),
     )
     identified = reports.dropna(subset=list(SESSION_MATCH))
-    return covered_stretches(identified, SESSION_MATCH, "opened", "closed").withColumn(
-        "stretch", F.row_number().over(Window.partitionBy(*SESSION_MATCH).orderBy("opened"))
-    )
-
-
-def join_sessions(facts: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair rounds with the stretches of their session, of which there is usually one."""
-    return join_aggregate(with_family(facts), session_stretches(sessions), SESSION_MATCH, how)
+    return covered_stretches(identified, SESSION_MATCH, "opened", "closed")
 
 
 def neighbouring_round(bounds: Column, as_written: bool = False) -> Measure:
@@ -58,58 +60,67 @@ def neighbouring_round(bounds: Column, as_written: bool = False) -> Measure:
     return after(F.min, bounds) if as_written else before(F.max, bounds)
 
 
-def _viewpoints(facts: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The ``time`` or times from which each round looks back and ahead for a use.
+def _of_kind(kind: int, value: Column) -> Column:
+    return F.when(F.col("kind") == kind, value)
 
-    That is its start. Where a stretch of its session doesn't contain the start, it is also that
-    stretch's nearer edge, since a use in between would hide one that counts. Rounds without a
-    session stay, as the neighbours of others.
-    """
-    start = F.col(START)
-    nearest = F.greatest(F.least(start, "closed"), just_before(F.col("opened")))
-    return join_sessions(signed_in(facts), sessions, "left").select(
-        *PLAYER,
-        DAY,
-        *PLAY_ORDER,
-        END,
-        "opened",
-        "closed",
-        "stretch",
-        F.explode(F.array_distinct(F.array(start, nearest))).alias("time"),
+
+def _events(facts: DataFrame, sessions: DataFrame, usage: DataFrame) -> DataFrame:
+    """Rounds, uses, and the edges of a stretch once for each app in which its session has rounds."""
+    rounds = with_family(signed_in(facts))
+    edges = [
+        F.struct(F.col(time).alias("time"), F.lit(kind).alias("kind"))
+        for time, kind in (("opened", _OPENING), ("closed", _CLOSING))
+    ]
+    stretches = session_stretches(sessions).join(
+        rounds.select(*SESSION_MATCH, APP).distinct(), list(SESSION_MATCH)
+    )
+    uses = usage.select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), F.col(MOMENT).alias("time"))
+    return stack(
+        rounds.withColumns({"time": F.col(START), "kind": F.lit(_ROUND)}),
+        stretches.select("*", F.inline(F.array(*edges))),
+        uses.dropna().distinct().withColumn("kind", F.lit(_USE)),
     )
 
 
-def nearest_uses(
+def match_rounds(
     facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
 ) -> DataFrame:
-    """Per round with a session: its nearest use on each side, and when its neighbour was over."""
-    uses = usage.select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), F.col(MOMENT).alias("time"))
-    time, start = F.col("time"), F.col(START)
-    use_time = F.when(F.col("round_uuid").isNull(), time)
-    stands_for_round = (time == start) & ~holds(F.col("stretch") > 1)
-    bounds = F.struct(*PLAY_ORDER, F.coalesce(END, start).alias("over"))
-    # Uses have no round id, so they sort ahead of the rounds that look from the same time.
-    seen = timeline(
-        stack(uses.dropna().distinct(), _viewpoints(facts, sessions)),
+    """The facts that have a session, each once, with what decides their moment.
+
+    ``opened`` and ``closed`` bound the last stretch of the session to open by the round's start.
+    ``use_before`` and ``use_after`` are the nearest uses inside any of its stretches, and
+    ``neighbour_over`` is when the neighbouring round, with or without a session, was over.
+    """
+    use = _of_kind(_USE, F.col("time"))
+    bounds = _of_kind(_ROUND, F.struct(*PLAY_ORDER, F.coalesce(END, START).alias("over")))
+    by_player = timeline(
+        _events(facts, sessions, usage),
         [*PLAYER, DAY],
-        ["time", "round_uuid"],
-        behind=so_far(F.max, use_time),
-        ahead=after(F.min, use_time),
-        neighbour=neighbouring_round(F.when(stands_for_round, bounds), as_written),
+        _ORDER,
+        behind=so_far(F.max, use),
+        ahead=after(F.min, use),
+        neighbour=neighbouring_round(bounds, as_written),
     )
 
-    def in_session(use: Column, on_its_side: Column) -> Column:
-        return F.when(on_its_side & use.between(F.col("opened"), F.col("closed")), use)
-
-    behind, ahead = F.col("behind"), F.col("ahead")
-    return (
-        seen.where(F.col("stretch").isNotNull())
-        .groupBy("round_uuid")
-        .agg(
-            F.max(in_session(behind, behind <= start)).alias("use_before"),
-            F.min(in_session(ahead, ahead > start)).alias("use_after"),
-            F.max(F.when(stands_for_round, F.col("neighbour.over"))).alias("neighbour_over"),
-        )
+    def inside(use: str, stretch: Column) -> Column:
+        return F.when(F.col(use).between(stretch["opened"], stretch["closed"]), F.col(use))
+
+    own, latest = F.struct("opened", "closed"), F.col("latest_stretch")
+    by_session = timeline(
+        materialize(by_player.where(F.col("kind") != _USE)),
+        [*SESSION_MATCH, APP],
+        _ORDER,
+        latest_stretch=so_far(F.max, _of_kind(_OPENING, own)),
+        earlier_use=so_far(F.max, _of_kind(_CLOSING, inside("behind", own))),
+        later_use=after(F.min, _of_kind(_OPENING, inside("ahead", own))),
+        has_session=overall(F.max, _of_kind(_OPENING, F.lit(True))),
+    )
+    return by_session.where((F.col("kind") == _ROUND) & F.col("has_session")).select(
+        *facts.columns,
+        "latest_stretch.*",
+        F.greatest(inside("behind", latest), "earlier_use").alias("use_before"),
+        F.least(inside("ahead", latest), "later_use").alias("use_after"),
+        F.col("neighbour.over").alias("neighbour_over"),
     )
 
 
@@ -131,7 +142,7 @@ def attribute_item_use(
         ],
         OTHER,
     )
-    return facts.join(nearest_uses(facts, sessions, usage, as_written), "round_uuid").select(
+    return match_rounds(facts, sessions, usage, as_written).select(
         APP,
         "application_family_name",
         "market_cd",

@@ -63,11 +63,34 @@ def join_level_players(
 
 
 def level_report(
-    facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
+    facts: DataFrame,
+    sessions: DataFrame,
+    usage: DataFrame,
+    as_written: bool = False,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """The dashboard rows for all dates in ``facts``, which should be stored: it is read often.
 
     ``as_written`` reproduces both faults of the legacy dashboard, for reconciling old figures.
+    Players are counted from ``visits`` if given; a row whose segment has no visit then drops out.
     """
     metrics = level_metrics(attribute_item_use(facts, sessions, usage, as_written))
-    return join_level_players(metrics, level_players(facts), as_written)
+    players = level_players(facts if visits is None else visits)
+    return join_level_players(metrics, players, as_written)
+
+
+def control_totals(report: DataFrame) -> DataFrame:
+    """Totals per date and app for checking a load, with each segment's players counted once."""
+    counts = ("total_rounds", "in_level_rounds", "pre_level_rounds")
+    sums = [F.sum(name).alias(name) for name in counts]
+    return (
+        report.groupBy(*SEGMENT)
+        .agg(F.count("*").alias("rows"), *sums, F.max("daily_level_players").alias("players"))
+        .groupBy(DAY, APP)
+        .agg(
+            F.sum("rows").alias("report_rows"),
+            *sums,
+            F.count("*").alias("level_groups"),
+            F.sum("players").alias("level_players"),
+        )
+    )

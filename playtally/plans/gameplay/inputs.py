@@ -1,7 +1,7 @@
 """The tables behind the level dashboard, cut down to its dates and apps."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +10,39 @@ from playtally.entities.lookups import apps_of_families, in_apps
 from playtally.entities.rounds import DAY
 from playtally.entities.sessions import SESSION_DAY
 from playtally.entities.transactions import ACTIVITY_DAY
-from playtally.plans.gameplay.facts import distinct_round_facts, on_dates
+from playtally.plans.gameplay.facts import distinct_round_facts, on_dates, with_dashboard_level
 from playtally.plans.items.catalog import item_catalog, item_usage
 from playtally.settings import DASHBOARD_FAMILIES
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import Source
+
+# An optional input with the columns of ``rounds``, from which the level's players are counted.
+VISITS = "level_visits"
+REQUIRED_INPUTS = ("rounds", "sessions", "game_activity", "games", "levels", "game_resources")
 
 
 @dataclass(frozen=True)
 class DashboardInputs:
-    """Reads each input for some dates. An app is in scope by its family in the games table."""
+    """Reads each input for some dates, or all. An app is in scope by its family in ``games``.
+
+    An input that ``sources`` names is read from there, and any other from the data folder.
+    """
 
     spark: SparkSession
-    data_dir: str
-    dates: Sequence[date]
+    data_dir: str | None
+    dates: Sequence[date] | None = None
     families: Sequence[str] = DASHBOARD_FAMILIES
+    sources: Mapping[str, Source] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.sources) - {*REQUIRED_INPUTS, VISITS}:
+            raise ValueError(f"the dashboard has no input named {', '.join(sorted(unknown))}")
+        if self.data_dir is None and (missing := set(REQUIRED_INPUTS) - set(self.sources)):
+            raise ValueError(f"without a data folder, name a source for {sorted(missing)}")
+
+    def check(self, *names: str) -> None:
+        """Raise ``SchemaError`` if one of these inputs, by default any, lacks or mistypes a column."""
+        for name in names or dict.fromkeys([*REQUIRED_INPUTS, *self.sources]):
+            self._source(name).check(self.spark, _columns_like(name))
 
     def rounds(self) -> DataFrame:
         """The raw rounds in scope."""
@@ -46,9 +65,23 @@ class DashboardInputs:
         catalog = item_catalog(self._table("game_resources"))
         return item_usage(self._in_scope("game_activity", ACTIVITY_DAY), catalog)
 
+    def visits(self) -> DataFrame | None:
+        """The visits in scope with their level, if they have a source of their own."""
+        if VISITS not in self.sources:
+            return None
+        return with_dashboard_level(self._in_scope(VISITS, DAY), self.levels())
+
+    def _source(self, name: str) -> Source:
+        return self.sources.get(name) or Source.in_folder(self.data_dir, name)
+
     def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self._source(name).read(self.spark, _columns_like(name))
 
     def _in_scope(self, name: str, day: str) -> DataFrame:
         apps = apps_of_families(self._table("games"), self.families)
-        return in_apps(on_dates(self._table(name), day, self.dates), apps)
+        rows = self._table(name)
+        return in_apps(rows if self.dates is None else on_dates(rows, day, self.dates), apps)
+
+
+def _columns_like(name: str) -> str:
+    return "rounds" if name == VISITS else name

@@ -1,6 +1,6 @@
 """Load the level dashboard table: one day at a time, or a range of dates."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 
 from playtally.dates import DateArgument, parse_date, resolve_process_date
 from playtally.entities.rounds import DAY
-from playtally.plans.gameplay.dashboard import level_report
+from playtally.plans.gameplay.dashboard import control_totals, level_report
 from playtally.plans.gameplay.facts import round_facts
 from playtally.plans.gameplay.inputs import DashboardInputs
+from playtally.sources.catalog import CatalogTable
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.progress import Progress
 from playtally.sources.snapshots import publish_snapshot, table_name_for
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import Source, read_checked
+from playtally.sources.workspace import materialize
 
 DASHBOARD_SCHEMA = """
     application_cd bigint, application_family_name string, market_cd string, round_start_dt date,
@@ -51,12 +53,14 @@ def stage_round_facts(
 ) -> DataFrame:
     """Replace the staged round facts with those of a date, by default yesterday."""
     inputs = DashboardInputs(spark, data_dir, [resolve_process_date(process_date)])
+    inputs.check("rounds", "games", "levels")
     return _stage(round_facts(inputs.rounds(), inputs.levels()), output_dir, "round_facts", table)
 
 
 def load_dates(spark: SparkSession, data_dir: str, output_dir: str, dates: Sequence[date]) -> None:
     """Stage the facts of some dates, and replace those dates in the dashboard table from them."""
     inputs = DashboardInputs(spark, data_dir, dates)
+    inputs.check()
     facts = _stage(inputs.facts(), output_dir, "distinct_round_facts")
     report = level_report(facts, inputs.sessions(), inputs.usage())
     dashboard_table(spark, output_dir).replace(report, dates)
@@ -81,6 +85,29 @@ def load_dashboard_day(
     return dashboard.read(dates)
 
 
+def load_warehouse_day(
+    spark: SparkSession,
+    target: str,
+    inputs: Mapping[str, Source],
+    process_date: DateArgument = None,
+    data_dir: str | None = None,
+) -> DataFrame:
+    """Replace one date of an existing catalog table, and return the table's control totals.
+
+    ``inputs`` gives each input's table or files, and may add ``level_visits``; the others come from
+    the data folder. Nothing is written if a column of an input or of the target is missing or
+    mistyped. A date without rows is cleared.
+    """
+    day = resolve_process_date(process_date)
+    table = CatalogTable(spark, target, DAY, StructType.fromDDL(DASHBOARD_SCHEMA))
+    tables = DashboardInputs(spark, data_dir, [day], sources=inputs)
+    tables.check()
+    facts = materialize(tables.facts())
+    report = level_report(facts, tables.sessions(), tables.usage(), visits=tables.visits())
+    table.replace(report, day)
+    return control_totals(table.read())
+
+
 def _steps(rounds_per_date: dict[date, int], rounds_per_step: int) -> list[list[date]]:
     """Group consecutive dates while their rounds fit into one step; a date is never split."""
     steps: list[list[date]] = []
@@ -113,7 +140,7 @@ def backfill_dashboard(
     range_name = f"{first or 'start'}_{last or 'end'}"
     progress = Progress(spark, child(output_dir, "backfills", range_name))
 
-    rounds = read_table(spark, data_dir, "rounds")
+    rounds = read_checked(spark, data_dir, "rounds")
     if first:
         rounds = rounds.where(F.col(DAY) >= first)
     if last:

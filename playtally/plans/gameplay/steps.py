@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playtally.entities.lookups import apps_of_families, in_apps
 from playtally.entities.rounds import APP, DAY, END, PLAY_ORDER, PLAYER, START, distinct_rounds
-from playtally.entities.transactions import item_uses
 from playtally.functions.rounds import content_class, moves_bucket
 from playtally.functions.text import short_version
 from playtally.operators.ordered import timeline
@@ -61,18 +60,20 @@ def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.select(*PLAYER, *sessions.drop(*PLAYER).columns)
 
 
+def _matched_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = DashboardInputs(spark, data_dir)
+    once = distinct_rounds(inputs.rounds(), *_SESSION_COLUMNS, START, END)
+    return attribution.match_rounds(once, inputs.sessions(), inputs.usage())
+
+
 def join_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each round that has a session, with the stretches of time in which its item uses count."""
-    rounds, sessions = read_tables(spark, data_dir, "rounds", "sessions")
-    once = distinct_rounds(rounds, *_SESSION_COLUMNS)
-    return attribution.join_sessions(once, sessions).select("round_uuid", "opened", "closed")
+    """Each dashboard round that has a session, with the last stretch of it to open by its start."""
+    return _matched_rounds(spark, data_dir).select("round_uuid", "opened", "closed")
 
 
 def join_usage_in_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matched round with the nearest item use in its session before and after its start."""
-    rounds, sessions, activity = read_tables(spark, data_dir, "rounds", "sessions", "game_activity")
-    once = distinct_rounds(rounds, *_SESSION_COLUMNS, START, END)
-    return attribution.nearest_uses(once, sessions, item_uses(activity)).drop("neighbour_over")
+    return _matched_rounds(spark, data_dir).select("round_uuid", "use_before", "use_after")
 
 
 def level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

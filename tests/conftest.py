@@ -45,6 +45,8 @@ def configure(spark):
 
 
 def _sample(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -63,6 +65,14 @@ def medium_dir():
     return _sample("sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """The sample with nulls and repeats, or more awkward rows where that sample is absent."""
+    if Path(_sample("odd")).is_dir():
+        return _sample("odd")
+    return write_tables(tmp_path_factory.mktemp("odd"), **awkward_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans.gameplay import jobs
-from playtally.plans.gameplay.attribution import attribute_item_use
+from playtally.plans.gameplay import jobs, steps
+from playtally.plans.gameplay.attribution import attribute_item_use, match_rounds
 from playtally.plans.gameplay.dashboard import level_report
 from playtally.plans.gameplay.facts import round_facts
 from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.sources.workspace import materialize
+from tests.measuring import most_rows_in_a_step
 from tests.rows import (
     DAY,
     LOOKUPS,
@@ -82,6 +83,33 @@ def test_a_use_counts_only_inside_some_report_of_the_session(spark, tmp_path):
     assert values(attribute_item_use(*inputs), "account_id", "moment") == [(1, 3), (2, 1), (3, 3)]
 
 
+@pytest.mark.parametrize("shape", ["one session in many stretches", "many overlapping sessions"])
+def test_attribution_stays_linear_for_a_hot_account(spark, tmp_path, shape):
+    if shape.startswith("one"):
+        rounds = [a_round(f"{n:04}", at(5 * n)) for n in range(4000)]
+        sessions = [a_session(at(20 * n), at(20 * n + 9)) for n in range(1000)]
+    else:
+        rounds = [a_round(f"{n:04}", at(5 * n), session_uuid=str(n)) for n in range(4000)]
+        sessions = [a_session(at(-n), at(30_000), session_uuid=str(n)) for n in range(4000)]
+    uses = [a_use(at(20 * n + offset)) for n in range(1000) for offset in (7, 12)]
+    tables = {"rounds": rounds, "sessions": sessions, "game_activity": [an_activity(*uses)]}
+    inputs = staged_inputs(spark, tmp_path, **tables)
+    most = most_rows_in_a_step(spark, lambda: [attribute_item_use(*inputs)])
+    assert 4000 <= most <= 3 * (len(rounds) + len(sessions) + len(uses))
+    found = values(attribute_item_use(*inputs), "round_uuid", "moment")
+    cycle = [1, 1, 3, 3] if shape.startswith("one") else [1, 1, 1, 3]
+    assert [moment for _, moment in found] == cycle * 1000
+
+
+def test_the_steps_show_what_the_dashboard_itself_matches(spark, odd_dir):
+    inputs = DashboardInputs(spark, odd_dir, [DAY])
+    facts = materialize(inputs.facts())
+    matched = materialize(match_rounds(facts, inputs.sessions(), inputs.usage()))
+    for step in (steps.join_sessions, steps.join_usage_in_session):
+        shown = step(spark, odd_dir).join(facts, "round_uuid", "left_semi")
+        assert values(shown) == values(matched, *shown.columns) != []
+
+
 def test_the_legacy_join_repeats_markets_and_loses_null_keys(spark, tmp_path):
     rounds = [
         a_round("a", market_cd="ios"),
