@@ -1,25 +1,23 @@
 """The physical plans are ones that scale: pruned scans, equality joins, no Python in the tasks."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from playtally.operators.ordered import so_far, timeline
 from playtally.plans.balances.queries import item_balance_report
 from playtally.plans.churn.report import churn_report
 from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.plans.maintenance.reload import daily_levels
-from playtally.registry import named_queries
+from playtally.registry import QUERY_MODULES, named_queries
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.telemetry import read_table, read_tables
+from tests.measuring import planned_steps
 from tests.rows import DAY, data_files
 
-# The plans of these packages are what their queries return, not just a read of stored results.
-LAZY_PACKAGES = {"churn", "items", "balances", "audience", "levels", "sessions", "quality"}
-PLANNED = {
-    name: query
-    for name, query in named_queries().items()
-    if LAZY_PACKAGES & set(query.__module__.split(".")) or name.endswith("as_written")
-}
+NEVER = "Broadcast|CartesianProduct|EvalPython|InPandas|InArrow"
 
 
 @pytest.fixture
@@ -33,13 +31,35 @@ def explain(capsys, configure):
     return plan_of
 
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_nothing_is_broadcast_paired_or_windowed_whole(spark, tiny_dir, explain, configure, name):
-    rows = PLANNED[name](spark, tiny_dir)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = explain(rows.select("*"))
-    assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.mark.parametrize("module", QUERY_MODULES)
+def test_nothing_is_broadcast_paired_or_windowed_whole(spark, tiny_dir, configure, module):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    queries = [q for q in named_queries().values() if q.__module__ == f"playtally.{module}"]
+
+    def run_all():
+        with ThreadPoolExecutor(4) as pool:
+            return list(pool.map(lambda query: query(spark, tiny_dir), queries))
+
+    steps = planned_steps(spark, run_all)
+    assert steps and not [step.name for step in steps if re.search(NEVER, step.name)]
+    for window in (step for step in steps if step.name == "Window"):
+        for exchange in window.nearest_exchanges():
+            assert "SinglePartition" not in exchange.arguments
+            assert "_seed" not in window.arguments or "_slice_0" in exchange.arguments
+
+
+def test_a_timeline_is_sliced_even_after_a_shuffle_by_its_keys(spark):
+    time = "CAST(timestamp_seconds(id * 999) AS TIMESTAMP_NTZ) AS time"
+    rows = spark.range(9).selectExpr("id % 2 AS key", time).repartition("key")
+    counted = timeline(rows, ["key"], ["time"], position=so_far(F.sum, F.lit(1)))
+    plan = planned_steps(spark, lambda: [counted])
+    (exchange,) = next(step for step in plan if step.name == "Window").nearest_exchanges()
+    assert "_slice_0" in exchange.arguments
 
 
 def test_the_churn_report_reads_only_its_dates_and_columns(spark, tiny_dir, explain):

@@ -35,7 +35,7 @@ def test_only_estimates_and_models_lack_a_statement():
     assert modules == {"playtally.plans.sketches.queries", "playtally.plans.models.queries"}
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(comparisons, name, tables):
     matching_rows = comparisons[name, tables].result()
