@@ -67,6 +67,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "reload-levels": maintenance.reload_daily_levels,
     "upsert-profiles": maintenance.upsert_profiles,
     "upsert-sessions": maintenance.upsert_sessions,
+    "build-account-days": maintenance.build_account_days,
     "purge": maintenance.purge_history,
     "compact": compact,
     "stream": run_stream,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans.balances import holdings, jobs, report, revenue
+from playtally.plans.balances import holdings, jobs, lifetime, report, revenue
 from playtally.settings import PINNED_TODAY
 from playtally.sources.telemetry import read_table, read_tables
 
@@ -51,3 +51,8 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def lapsed_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying accounts that have been silent for a week, ranked for a win-back campaign."""
     return revenue.lapsed_payers(*read_tables(spark, data_dir, "account_activity", "blacklist"))
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revenue per account, payers and VIPs build up as each daily cohort ages."""
+    return lifetime.cohort_lifetime_value(read_table(spark, data_dir, "account_activity"))

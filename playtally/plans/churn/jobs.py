@@ -1,12 +1,69 @@
 """The nightly churn job."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.dates import DateArgument, resolve_process_date
+from playtally.functions.conditions import or_zero
 from playtally.plans.churn.report import churn_report
 from playtally.sources.files import child
+from playtally.sources.schemas import SchemaError, require_schema
 from playtally.sources.snapshots import publish_snapshot, table_name_for
-from playtally.sources.telemetry import read_checked
+from playtally.sources.telemetry import read_as_stored
+from playtally.sources.workspace import materialize
+
+_SERVED = "date_to_process date, dau bigint, d7_churned bigint"
+
+
+@dataclass(frozen=True)
+class ChurnTable:
+    """The churn snapshot at a path, which readers know by a name in the catalog."""
+
+    path: str
+    name: str
+    file_format: str = "parquet"
+
+    def publish(
+        self,
+        rounds: DataFrame,
+        levels: DataFrame,
+        process_date: date,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Replace the snapshot and read it back. ``finish`` may add columns or assertions to it.
+
+        If an input lacks a column or the write fails, the last snapshot stays as it was.
+        """
+        require_schema(rounds, "rounds")
+        require_schema(levels, "levels")
+        report = churn_report(rounds, levels, process_date)
+        rows = finish(report) if finish else report
+        return publish_snapshot(rows, self.path, self.name, self.file_format)
+
+    def attempt(self, spark: SparkSession, publish: Callable[[], DataFrame]) -> DataFrame:
+        """Try a publish, and return a log row with its ``status`` and what readers then see."""
+        try:
+            publish()
+            status = "published"
+        except (SchemaError, PySparkException, Py4JJavaError) as error:
+            status = "rejected" if isinstance(error, SchemaError) else "failed"
+            logging.getLogger(__name__).warning("%s keeps its last rows: %s", self.name, error)
+        exists = spark.catalog.tableExists(self.name)
+        served = spark.table(self.name) if exists else spark.createDataFrame([], _SERVED)
+        entry = served.agg(
+            F.lit(status).alias("status"),
+            F.max("date_to_process").alias("served_dt"),
+            F.count("*").alias("report_rows"),
+            *(or_zero(F.sum(name)).alias(name) for name in ("dau", "d7_churned")),
+        )
+        return materialize(entry)
 
 
 def publish_churn(
@@ -22,9 +79,7 @@ def publish_churn(
     Every run recomputes its whole look-back window, which is how late rounds get absorbed. A run
     whose input lacks a column, or that fails while writing, leaves the last snapshot as it was.
     """
-    rounds, levels = (read_checked(spark, data_dir, name) for name in ("rounds", "levels"))
+    rounds, levels = (read_as_stored(spark, data_dir, name) for name in ("rounds", "levels"))
     path = child(output_dir, "d7_churn")
-    report = churn_report(rounds, levels, resolve_process_date(process_date))
-    return publish_snapshot(
-        report, path, table or table_name_for(spark, "d7_churn", path), file_format
-    )
+    target = ChurnTable(path, table or table_name_for(spark, "d7_churn", path), file_format)
+    return target.publish(rounds, levels, resolve_process_date(process_date))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans.churn import history, jobs, report
+from playtally.plans.churn import changes, history, jobs, report
 from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
-from playtally.sources.telemetry import read_table
+from playtally.sources.telemetry import read_table, read_tables
 from playtally.sources.workspace import new_folder
 
 
@@ -24,6 +24,14 @@ def churn_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.churn_restatement(rounds, PINNED_PROCESS_DATE, PINNED_RUN_TIME)
 
 
+def churn_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which segments churned more than the week before, and which only grew."""
+    published = report.churn_report(
+        *read_tables(spark, data_dir, "rounds", "levels"), PINNED_PROCESS_DATE
+    )
+    return changes.churn_change_by_segment(published, PINNED_PROCESS_DATE)
+
+
 def player_day_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's days of play with the last round, the following silence and the churn flag."""
     return history.player_day_churn(read_table(spark, data_dir, "rounds"))

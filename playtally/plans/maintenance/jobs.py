@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.entities.rounds import DAY
-from playtally.plans.maintenance import purge, reload, upserts
+from playtally.entities.transactions import ACTIVITY_DAY
+from playtally.plans.maintenance import mart, purge, reload, upserts
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.telemetry import read_checked
@@ -35,6 +36,15 @@ def upsert_sessions(
     return upserts.merge_sessions(sessions, child(output_dir, "merged_sessions"), compact)
 
 
+def build_account_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Rebuild the table with one row per account, game and day, and read it back."""
+    feeds = "rounds", "sessions", "game_activity", "account_activity", "games"
+    rows = mart.account_days(*(read_checked(spark, data_dir, name) for name in feeds))
+    table = PartitionedTable.like(rows, child(output_dir, "account_days"), ACTIVITY_DAY)
+    table.overwrite(rows)
+    return table.read()
+
+
 def purge_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
     """Take the blacklist's accounts out of a table of rounds with one folder per date."""
     stored = spark.read.option("mergeSchema", "true").parquet(history_dir)

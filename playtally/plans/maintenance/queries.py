@@ -10,7 +10,7 @@ from playtally.entities.sessions import SESSION_END
 from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.functions.conditions import holds
 from playtally.functions.timestamps import timestamp_literal
-from playtally.plans.maintenance import compaction, purge, reload, upserts
+from playtally.plans.maintenance import compaction, jobs, purge, reload, upserts
 from playtally.settings import PINNED_RUN_TIME
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
@@ -66,3 +66,8 @@ def purge_blacklisted_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     history = PartitionedTable.like(rounds, new_folder(spark, "round-history"), DAY)
     history.overwrite(rounds)
     return purge.purge_barred_rounds(history, blacklist)
+
+
+def account_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per account, game and day from all four feeds, and read the rows back."""
+    return jobs.build_account_days(spark, data_dir, new_folder(spark, "mart"))

@@ -13,6 +13,7 @@ from playtally.plans.models import (
     ratings,
     recommendations,
     retuning,
+    spend,
     win_chance,
 )
 from playtally.sources.telemetry import read_table, read_tables
@@ -21,6 +22,7 @@ from playtally.sources.telemetry import read_table, read_tables
 CHURN_LEARN_UNTIL = date(2022, 7, 27)
 CHURN_SCORE_UNTIL = date(2022, 8, 3)
 FORECAST_LEARN_UNTIL = date(2022, 8, 3)
+SPEND_LEARN_UNTIL = date(2022, 7, 27)
 HELD_OUT_FROM = date(2022, 8, 1)
 
 
@@ -73,3 +75,8 @@ def level_retuning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How churn and item spending would change if each main-path level were easier."""
     tables = read_tables(spark, data_dir, "rounds", "levels", "game_activity")
     return retuning.level_retuning_effect(*tables)
+
+
+def spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recently active account will pay in the next two weeks, beside what it did."""
+    return spend.spend_prediction(read_table(spark, data_dir, "account_activity"), SPEND_LEARN_UNTIL)

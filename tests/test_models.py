@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans.models import churn_risk, forecast, lookalikes, queries, win_chance
+from playtally.plans.models import churn_risk, forecast, lookalikes, queries, spend, win_chance
 from playtally.plans.models.anomalies import economy_anomaly_scores
 from playtally.plans.models.recommendations import item_recommendations
 from playtally.plans.models.retuning import level_outcomes, level_retuning_effect
@@ -268,3 +268,18 @@ def test_the_earliest_dates_take_part_in_the_fits(spark, tiny_dir):
     assert forecasts(busier) != pytest.approx(forecasts(activity))
     busier = with_more_early_accounts(rounds, "round_start_dt", round_uuid=F.sha1("round_uuid"))
     assert risks(busier) != pytest.approx(risks(rounds), rel=1e-3)
+
+
+def test_predicted_spend_ranks_payers_and_adds_up(spark, medium_dir):
+    found = to_pandas(queries.spend_prediction(spark, medium_dir))
+    actual = found.actual_spend.astype(float)
+    assert area_under_roc(found.predicted_spend, actual > 0) >= 0.8
+    assert found.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.35)
+
+
+def test_predicted_spend_sees_nothing_after_its_date(spark, awkward_dir):
+    found = queries.spend_prediction(spark, awkward_dir)
+    assert compare_with_sql(found.drop("predicted_spend"), awkward_dir, statement("held_out_spend"))
+    until, activity = queries.SPEND_LEARN_UNTIL, read_table(spark, awkward_dir, "account_activity")
+    blind = spend.spend_prediction(activity.where(F.col("activity_dt") <= until), until)
+    assert_same_table(blind.drop("actual_spend").toArrow(), found.drop("actual_spend").toArrow())

@@ -40,6 +40,7 @@ def test_a_rejected_or_failed_publish_keeps_the_last_snapshot(spark, tmp_path, m
     publish(good, 0)
     before, bad = data_files(output), str(tmp_path / "bad")
     frame(spark, "rounds", [a_round("a")]).drop("account_id").write.parquet(f"{bad}/rounds.parquet")
+    frame(spark, "levels", []).write.parquet(f"{bad}/levels.parquet")
     with pytest.raises(SchemaError, match="account_id"):
         publish(bad, 1)
     assert data_files(output) == before

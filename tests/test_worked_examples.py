@@ -140,6 +140,25 @@ example(
     account_activity=[*seen(0, paid="499.995"), *seen(-1, account=2, paid=500)]
     + [*seen(1, account=3, paid=9), *seen(0, account=4, paid="0.004"), *seen(7, account=None)],
 )
+example(
+    "cohort_lifetime_value",
+    "age_days cohort_size payers vips revenue added_revenue",
+    [(0, 2, 1, 0, 5, 0), (1, 2, 1, 0, 5, 0), (2, 2, 2, 1, 505, 500), (3, 2, 2, 1, 505, 500)],
+    account_activity=[*seen(0, paid=5), *seen(1, paid=2), *seen(3, account=None)]
+    + [*seen(0, account=2, paid=-1), *seen(2, account=2, paid=500)],
+)
+example(
+    "account_day_mart",
+    "activity_dt total_rounds sessions coins_spent is_payer feeds",
+    [
+        (DAY, 1, 1, 1, False, "rounds,sessions,game_activity"),
+        (day(1), 0, 0, 0, True, "game_activity,account_activity"),
+    ],
+    rounds=played(0, 0) + played(2, application_cd=9999),
+    sessions=[a_session(), a_session(end=None)],
+    game_activity=[*[an_activity(a_use(at(), " coins"))] * 2, uses(1, 0)],
+    account_activity=seen(1, payer_ind=1) + seen(1),
+)
 
 # Audience.
 example(
@@ -357,6 +376,13 @@ example(
         for row in played(0, account=account) + played(*elsewhere, account=account, application_cd=2222)
     ],
 )
+example(
+    "churn_change_drivers",
+    "segment earlier_dau later_dau mix_effect rate_effect",
+    [(None, 0, 1, 0.5, 0), ("ios", 1, 1, -0.25, 0.75)],
+    where="dimension = 'market_cd'",
+    rounds=played(-21, -14, -13) + played(-7, account=2, market_cd=None) + played(-6, account=3),
+)
 
 # Data quality.
 example(
