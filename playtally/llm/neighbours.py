@@ -82,9 +82,9 @@ class VectorIndex:
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     named = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    # Spark ranks NaN above infinity, and both functions skip nulls.
+    # Spark ranks NaN above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    has_no_null = F.array_contains("vector", F.lit(math.inf)).isNotNull()
+    has_no_null = F.forall("vector", lambda number: number.isNotNull())
     return named.where(
         F.col("vec_id").isNotNull() & has_no_null & (largest > 0) & (largest < math.inf)
     )
@@ -193,8 +193,9 @@ def tune_probing(
     Recall is measured for a bounded sample of the queries, against a brute-force pass over the
     whole index. Where there is nothing to find it is 1.
     """
-    asked = bounded_sample(_queries(index, queries, key, vector), "vec_id", max_sample_queries)
-    sample = asked.toArrow().combine_chunks()
+    # Drawn apart from the centroids' sample, whose vectors are unusually easy to route.
+    asked = _queries(index, queries, key, vector)
+    sample = bounded_sample(asked, "vec_id", max_sample_queries, purpose="recall").toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

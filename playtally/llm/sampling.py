@@ -17,13 +17,15 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return (F.crc32(F.col(key).cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int, total: int | None = None) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, key: str, limit: int, total: int | None = None, purpose: str = "sample"
+) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of ``key``; all rows if there are no more.
 
     The rows are thinned before they are ranked, so that the ranking task gets about ``limit`` rows
     in all and not that many from every partition. ``total`` saves counting them.
     """
     total = rows.count() if total is None else total
-    place = draw("sample", key)
+    place = draw(purpose, key)
     with_margin = 1.1 * limit + 100
     return rows.where(place < with_margin / max(total, 1)).orderBy(place).limit(limit)

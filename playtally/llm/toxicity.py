@@ -42,8 +42,10 @@ def _without_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
         texts.join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", per_text(_smallest_shingles, "text", "long").alias("family"))
         .groupBy("family", "label")
-        .agg(F.min("doc_id").alias("doc_id"))
-    ).dropna()
+        .agg(F.min(F.when(F.col("family").isNotNull(), F.col("doc_id"))).alias("doc_id"))
+        .select("doc_id", "label")
+        .distinct()
+    )
 
 
 def _collect_examples(texts: DataFrame, total: int, settings: ToxicitySettings) -> list[bytes]:
