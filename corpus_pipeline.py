@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.llm import decontamination, language, mixing, simhash, toxicity
 from playtally.llm.queries import plan_language_mixture
 from playtally.llm.tables import read_corpus_table
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import Passes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, stored = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.store(stage(spark, docs, sf_dir))
     return docs
