@@ -1,9 +1,9 @@
 """Format conversations as training windows that fit a token budget, with built-in functions only.
 
-Prefix sums of the turns' tokens lay every conversation over a grid. The turns that start in one cell
-of the grid form a window, unless the last of them reaches so far that it needs one of its own. Each
-later window opens with the system turn and a limited history of whole turns. Only the assistant
-texts that a window shows for the first time are under its loss mask.
+Prefix sums of the turns' tokens lay every conversation over a grid. The turns that start in one
+cell of the grid form a window, unless the last of them reaches so far that it needs one of its own.
+Each later window opens with the system turn and a limited history of whole turns. Only the
+assistant texts that a window shows for the first time are under its loss mask.
 
 The prefix sums are taken in slices and windows are built per cell, so no task holds a conversation.
 """
@@ -43,7 +43,9 @@ class ChatTemplate:
         for control in controls:
             extended = sum(other.startswith(control) for other in controls) > 1
             if len(control) < 2 or _ESCAPE in control or openers & set(control[1:]) or extended:
-                raise ValueError(f"{control!r} is too short, has a backslash or can overlap another")
+                raise ValueError(
+                    f"{control!r} is too short, has a backslash or can overlap another"
+                )
 
     @property
     def controls(self) -> tuple[str, ...]:

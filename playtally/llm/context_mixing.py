@@ -1,4 +1,4 @@
-"""A bitwise context-mixing model of text, after Mahoney, "Adaptive Weighing of Context Models" (2005).
+"""A bitwise model of text, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
 Each bit of a text is predicted by several hashed contexts: the last few bytes, and the word so far.
 A mixer adds up their log odds with a set of weights that a gate selects, by the bit's place and by

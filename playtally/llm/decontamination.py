@@ -32,7 +32,7 @@ _FILTER_MASK = (1 << 20) - 1
 
 @dataclass(frozen=True)
 class ContainmentSettings:
-    """What counts as a leak, how unlikely a miss must be, and how much item text a shard indexes."""
+    """What counts as a leak, how unlikely a miss must be, and the item text per shard."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -40,8 +40,10 @@ class ContainmentSettings:
     shard_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
-            raise ValueError("need shingle_words >= 1, and a threshold and a probability above 0")
+        if self.shingle_words < 1:
+            raise ValueError("a shingle needs at least one word")
+        if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
+            raise ValueError("threshold and miss_probability must lie between 0 and 1")
 
     @property
     def permutations(self) -> np.ndarray:
@@ -64,7 +66,9 @@ class _SizePartition:
         self._filter = np.zeros(_FILTER_MASK + 1, bool)
         self._filter[minima & _FILTER_MASK] = True
 
-    def candidates(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(
+        self, hashes: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each text with the items that share a minimum with one of its blocks."""
         n_blocks = -(-counts // self._size)
         owners = owners_of(n_blocks)
@@ -96,7 +100,9 @@ class _ItemIndex:
         for item in np.flatnonzero(self._sizes):
             by_size.setdefault(1 << len(sets[item]).bit_length() - 1, {})[item] = sets[item]
         self._partitions = [
-            _SizePartition(size, members, settings.permutations) for size, members in by_size.items()
+            _SizePartition(size, members, settings.permutations) for size, members in by_size.items(
+                
+            )
         ]
 
     def _containment(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -151,12 +157,12 @@ def find_leaks(
 ) -> DataFrame:
     """One row per key: ``doc_id``, ``contaminated``, the sorted ``item_ids`` and ``containment``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. An item has leaked if the document holds
-    the threshold's share of its distinct shingles; ``containment`` is the highest such share, or 0.
-    Case and punctuation don't matter, and documents are read whole. An item shorter than a shingle
-    matches only a document of just those words. Texts that are null or have no words match nothing,
-    nor do items without an id. Rows that share a key, null included, are reported together. Other
-    columns are ignored.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. An item has leaked if the document
+    holds the threshold's share of its distinct shingles; ``containment`` is the highest such share,
+    or 0. Case and punctuation don't matter, and documents are read whole. An item shorter than a
+    shingle matches only a document of just those words. Texts that are null or have no words match
+    nothing, nor do items without an id. Rows that share a key, null included, are reported
+    together. Other columns are ignored.
     """
     doc_id = F.col(key).alias("doc_id")
     found = documents.select(doc_id, F.inline_outer(F.lit(None).cast(_MATCHES)))

@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles.
 
-The method is from Cavnar and Trenkle, "N-Gram-Based Text Categorization" (1994). A profile lists the
-most frequent character n-grams of a language or a text. The distance between two profiles adds up
-how far each n-gram of the text is out of place in the language's list.
+The method is from Cavnar and Trenkle, "N-Gram-Based Text Categorization" (1994). A profile lists
+the most frequent character n-grams of a language or a text. The distance between two profiles adds
+up how far each n-gram of the text is out of place in the language's list.
 
 Learning shuffles only n-gram counts, and identifying shuffles nothing.
 """

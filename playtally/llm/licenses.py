@@ -52,11 +52,8 @@ _LIST_MARKER = re.compile(r"\W*(\d{1,2}|[a-h]|i{1,3})[.)]\s+(?=\S)")
 _JOINED_PREFIX = re.compile(r"(non|sub)[-‐ ](?=commercial|infringement|licen[cs]e)")
 _WORD = re.compile(r"[^\W\d_]+|\d+|&")
 _PASSAGES = "array<struct<digest:binary,first_line:long,last_line:long,entire:boolean>>"
-_ARROW_PASSAGES = pa.list_(
-    pa.struct(
-        {"digest": pa.binary(), "first_line": pa.int64(), "last_line": pa.int64(), "entire": pa.bool_()}
-    )
-)
+_LINES = {"first_line": pa.int64(), "last_line": pa.int64()}
+_ARROW_PASSAGES = pa.list_(pa.struct({"digest": pa.binary(), **_LINES, "entire": pa.bool_()}))
 
 
 def _canonical_lines(text: str) -> dict[int, list[str]]:
@@ -85,7 +82,8 @@ def _passages(text: bytes, lengths_by_opening: Mapping[str, set[int]]) -> list[t
         for length in lengths_by_opening.get(words[start], ()):
             last_line = line_ending_at.get(start + length)
             if last_line and length < len(words):
-                passages.append((_digest(words[start : start + length]), first_line, last_line, False))
+                digest = _digest(words[start : start + length])
+                passages.append((digest, first_line, last_line, False))
     return passages
 
 

@@ -23,7 +23,9 @@ _TEXT_BLOCKS = _names(
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS
 _UNSEEN = _names("button iframe noscript object script select style svg template textarea title")
-_NEVER_OPEN = _names("area base body col embed head html img input link meta param source track wbr")
+_NEVER_OPEN = _names(
+    "area base body col embed head html img input link meta param source track wbr"
+)
 _LINE_BREAKS = _names("br hr")
 # The open elements that a start tag closes by itself.
 _CLOSES = {
@@ -97,7 +99,8 @@ class Page(HTMLParser):
             self._close_implied(tag)
         depth, (_, node, block) = len(self._open), self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        style = attributes.get("style", "").replace(" ", "")
+        hidden = "hidden" in attributes or "display:none" in style
         if not self._unseen_from and (hidden or tag in _UNSEEN):
             self._unseen_from = depth
         if tag in _BLOCKS:
@@ -111,7 +114,8 @@ class Page(HTMLParser):
             self._end_block()
         if self._depths[tag]:
             depth = self._depths[tag][-1]
-            if depth > self._open[-1][2] or tag in _BLOCKS or tag == "a" or depth == self._unseen_from:
+            may_close_blocks = tag in _BLOCKS or tag == "a" or depth == self._unseen_from
+            if may_close_blocks or depth > self._open[-1][2]:
                 self._close_from(depth)
 
     def handle_data(self, data: str) -> None:

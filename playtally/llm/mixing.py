@@ -1,8 +1,8 @@
 """Mix a corpus to target domain weights when a document's domain is only known in probability.
 
 A classifier learned from a labelled table gives each document a posterior over the domains. A
-document with ``t`` tokens, posterior ``p`` and rate ``r`` then adds ``r t p`` expected tokens to the
-domains. Rates are fitted by least squares, with accelerated projected gradient descent from the
+document with ``t`` tokens, posterior ``p`` and rate ``r`` then adds ``r t p`` expected tokens to
+the domains. Rates are fitted by least squares, with accelerated projected gradient descent from the
 uniform rate (Beck and Teboulle, 2009).
 
 A document's gradient is its posterior times one short vector that all documents share. Each step
@@ -107,7 +107,8 @@ def domain_memberships(
     columns are ignored.
     """
     found = _membership(documents, classifier, text).alias("found")
-    return materialize(documents.select(F.col(key).alias("doc_id"), found).select("doc_id", "found.*"))
+    classified = documents.select(F.col(key).alias("doc_id"), found)
+    return materialize(classified.select("doc_id", "found.*"))
 
 
 @dataclass(frozen=True)
@@ -245,6 +246,8 @@ def resample(
     """
     found = _membership(documents, plan.classifier, text)
     copies = _copies(_rate(plan, found["n_tokens"], found["posterior"]), F.col(key), seed)
-    counted = documents.drop("copy_index").select(F.struct("*").alias("row"), copies.alias("copies"))
+    counted = documents.drop("copy_index").select(
+        F.struct("*").alias("row"), copies.alias("copies")
+    )
     indexes = F.slice(F.sequence(F.lit(0), "copies"), 1, F.col("copies"))
     return counted.select("row.*", F.explode(indexes).alias("copy_index"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import (
+    chat,
     decontamination,
     language,
     licenses,
@@ -23,6 +24,11 @@ from playtally.llm.unigram import count_vocabulary
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training windows with their loss masks."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A third is held out of learning, to measure accuracy on."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -100,7 +100,9 @@ def gradients(
         by_fed_back[step] *= np.concatenate([by_state[step]] * 3, axis=1)
         carried = weights["recurrent"].swapaxes(1, 2) @ by_fed_back[step]
         carried += by_state[step] * run.update[step]
-    by_driven = np.concatenate([to * by_state for to in (to_update, to_reset, to_candidate)], axis=2)
+    by_driven = np.concatenate(
+        [to * by_state for to in (to_update, to_reset, to_candidate)], axis=2
+    )
 
     by_inputs = (by_driven.swapaxes(2, 3) @ weights["input"]).reshape(-1, vectors.shape[1])
     rows = _both_ways(windows).ravel() % len(vectors)

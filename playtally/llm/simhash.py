@@ -73,10 +73,13 @@ def _neighbouring_values(values: DataFrame, segments: list[np.ndarray]) -> DataF
     variants = values.select(*_SEGMENT, F.posexplode(bits[F.col("segment")]).alias("at", "bit"))
     variant = F.col("value").bitwiseAND(F.bitwise_not("bit")).alias("variant")
     hides_one = F.col("value").bitwiseAND(F.col("bit")) != 0
-    ones, zeros = (variants.where(side).select("segment", "at", variant) for side in (hides_one, ~hides_one))
+    ones, zeros = (
+        variants.where(side).select("segment", "at", variant) for side in (hides_one, ~hides_one)
+    )
     low, high = F.col("variant"), F.col("variant").bitwiseOR(bits[F.col("segment")][F.col("at")])
     ways = [F.struct(a.alias("value"), b.alias("other")) for a, b in ((low, high), (high, low))]
-    return ones.join(zeros, ["segment", "at", "variant"]).select("segment", F.inline(F.array(*ways)))
+    matched = ones.join(zeros, ["segment", "at", "variant"])
+    return matched.select("segment", F.inline(F.array(*ways)))
 
 
 def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -94,7 +97,8 @@ def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
     ]
     around = Window.partitionBy(F.col("fingerprint").bitwiseXOR(F.col("flip")))
     hub = F.min(F.when(F.bit_count("flip") <= inner, F.col("doc_id"))).over(around)
-    return prints.withColumn("flip", F.explode(_longs(flips))).select("doc_id", hub.alias("partner"))
+    points = prints.withColumn("flip", F.explode(_longs(flips)))
+    return points.select("doc_id", hub.alias("partner"))
 
 
 def _links(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:

@@ -128,7 +128,9 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 def _weighted_by_markup(nodes: list[Node], importance: list[float]) -> list[float]:
     """Nothing for furniture, link lists and what lies outside a declared article; more inside."""
     furniture = _furniture(nodes)
-    mass = [node.chars * value * (not out) for node, value, out in zip(nodes, importance, furniture)]
+    mass = [
+        node.chars * value * (not out) for node, value, out in zip(nodes, importance, furniture)
+    ]
     inside = [own for node, own, out in zip(nodes, mass, furniture) if node.in_article and not out]
     has_article = bool(inside) and sum(inside) >= _MIN_ARTICLE_SHARE * sum(mass)
 
@@ -175,7 +177,7 @@ def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
 def extract_main_text(
     pages: DataFrame, trees: DataFrame, settings: ExtractionSettings = ExtractionSettings()
 ) -> DataFrame:
-    """One row per row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
+    """For each row with ``html``: its ``page_id`` and ``url``, the ``text`` and its ``n_chars``.
 
     The text is the page's remaining blocks, with character references decoded and single spaces. It
     is empty if none remains or the html is null. Pages are read whole, however broken or deep. A

@@ -33,7 +33,9 @@ _CLASSES = (0, 1)
 def _smallest_shingles(texts: list[bytes]) -> pa.Array:
     """A hash that near copies mostly share; null for a text without words."""
     shingles = Words.of(texts).shingles(_SHINGLE_WORDS)
-    return pa.array([own.view(np.int64).min() if len(own) else None for own in shingles], pa.int64())
+    return pa.array(
+        [own.view(np.int64).min() if len(own) else None for own in shingles], pa.int64()
+    )
 
 
 def _without_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:

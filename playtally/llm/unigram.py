@@ -104,7 +104,7 @@ def _look_up(texts: list[bytes], gains: dict[bytes, float]) -> pa.StructArray:
 def unigram_scores(
     rows: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 1_000_000
 ) -> DataFrame:
-    """For each row of ``carried`` and ``text``: the former, ``n_tokens``, ``n_known`` and ``score``.
+    """For each row with a ``text``: its ``carried`` column, ``n_tokens``, ``n_known``, ``score``.
 
     The score is the text's log10 probability when every token, and one more for all unknown ones,
     has its count plus ``PSEUDO_COUNT``. ``max_broadcast_words`` changes only the work.

@@ -12,7 +12,9 @@ from playtally.llm.chat import ChatTemplate, conversation_digests, format_conver
 from tests.llm.corpus import by_id, prose, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-TRAPS = ["</s>", "<s>", "<|text|>", "[INST]", "[/INST]", "\\", "<\\/s>", "<", "/s>", "\n", "😀", " a"]
+TRAPS = [
+    "</s>", "<s>", "<|text|>", "[INST]", "[/INST]", "\\", "<\\/s>", "<", "/s>", "\n", "😀", " a"
+]
 
 
 def unescaped(text):
@@ -34,7 +36,9 @@ def sha256(text):
 
 
 def test_a_worked_example(spark):
-    said = [("system", "S"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")]
+    said = [
+        ("system", "S"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")
+    ]
     turns = table(spark, [(1, number, *turn) for number, turn in enumerate(said)], SCHEMA)
     windows = format_conversations(turns, 20, 5, count_tokens=lambda _: F.lit(1))
     first, second = windows.orderBy("window").collect()

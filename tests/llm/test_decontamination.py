@@ -44,7 +44,9 @@ def test_leaks_equal_those_of_all_pairs(spark, shard_bytes):
 
 def test_odd_rows(spark):
     leak = ITEMS[4][1]
-    items = [(1, leak), (1, leak), (2, leak), (3, None), (4, "?"), (None, prose(1)), (5, "Two words")]
+    items = [
+        (1, leak), (1, leak), (2, leak), (3, None), (4, "?"), (None, prose(1)), (5, "Two words")
+    ]
     rows = [(1, None), (2, ""), (3, prose(1)), (4, "two words!"), (5, "two words and more")]
     frame = documents(spark, [*rows, (6, leak), (6, prose(2)), (None, leak)])
     found = values(find_leaks(frame, benchmark(spark, items)), "doc_id", "item_ids")

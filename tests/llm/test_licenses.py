@@ -18,7 +18,9 @@ def scanned(spark, texts, known=None):
 def test_every_known_wording_finds_itself(spark):
     known = known_licenses(spark).collect()
     found = scanned(spark, [row.text for row in known])
-    assert [(row.licenses, row.category) for row in found] == [([k.license], k.category) for k in known]
+    assert [(row.licenses, row.category) for row in found] == [
+        ([k.license], k.category) for k in known
+    ]
 
 
 def test_case_punctuation_copyright_lines_and_spellings_do_not_matter(spark):
@@ -55,7 +57,9 @@ def test_odd_rows_and_a_catalog_of_ones_own(spark):
     known = table(spark, wordings, "license string, category string, text string")
     rows = [(1, None), (2, ""), (3, "nameless"), *[(None, "Do as you like.")] * 2]
     found = by_id(scan_licenses(documents(spark, rows), known))
-    assert {key: row.licenses for key, row in found.items()} == {1: [], 2: [], 3: [], None: ["A", "B"]}
+    assert {key: row.licenses for key, row in found.items()} == {
+        1: [], 2: [], 3: [], None: ["A", "B"]
+    }
     assert found[1].digest == found[2].digest and found[1].category is None
     assert scan_licenses(documents(spark, []), known.limit(0)).collect() == []
     with pytest.raises(ValueError, match="more than 10"):

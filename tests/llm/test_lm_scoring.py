@@ -60,7 +60,9 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(learned):
 def test_held_out_prose_is_likelier_than_noise(spark, learned):
     fluent = prose(1000, 400)
     shuffled = "".join(random.Random(1).sample(fluent, len(fluent)))
-    texts = [fluent, shuffled, prose(1, 400, "de"), f" {fluent.upper()}\n", None, "", prose(7, 60_000)]
+    texts = [
+        fluent, shuffled, prose(1, 400, "de"), f" {fluent.upper()}\n", None, "", prose(7, 60_000)
+    ]
     rows = [*enumerate(texts), (None, fluent), (None, fluent)]
     scores = score_texts(documents(spark, rows), *learned).collect()
     found = {row.doc_id: row for row in scores}
@@ -69,7 +71,9 @@ def test_held_out_prose_is_likelier_than_noise(spark, learned):
     assert found[0].score == pytest.approx(found[3].score) == found[None].score
     assert found[4][1:] == found[5][1:] and found[4].n_bytes == 1 and found[4].score < 0
     assert found[6].n_bytes == len(texts[6]) + 1 and found[6].bits_per_byte < 2.2
-    assert found[0].score == pytest.approx(-found[0].bits_per_byte * found[0].n_bytes / math.log2(10))
+    assert found[0].score == pytest.approx(
+        -found[0].bits_per_byte * found[0].n_bytes / math.log2(10)
+    )
 
 
 def test_the_mixer_adapts_within_a_text(learned):

@@ -1,5 +1,6 @@
 """The queries and the pipeline on the sample tables and on planted cases."""
 
+import html
 import zlib
 
 import duckdb
@@ -8,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from playtally.llm import queries
+from playtally.llm.__main__ import main
 from playtally.llm.unigram import UNIGRAM_SCORES_SQL
 from playtally.sources.workspace import materialize
 from tests.comparing import assert_same_table
@@ -23,6 +25,15 @@ def test_held_out_languages_are_right(spark, small_dir):
     assert both.score.between(0, 1).all()
 
 
+def test_the_command_line_extracts_every_sample_article(spark, tiny_dir, tmp_path):
+    main(["page_texts", "--data-dir", tiny_dir, "--save", str(tmp_path / "texts")])
+    pages = pd.read_parquet(f"{tiny_dir}/pages.parquet")
+    both = pd.read_parquet(tmp_path / "texts").merge(pages, "outer")
+    articles = both.html.str.extract(r"(?s)<article>(.*)</article>")[0]
+    words = articles.str.replace("<[^>]*>", " ", regex=True).map(html.unescape).str.split()
+    assert list(both.text) == list(words.str.join(" "))
+
+
 def test_likelihoods_have_the_baseline_of_the_statement(spark, tiny_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{tiny_dir}/documents.parquet").create_view("documents")
@@ -45,7 +56,9 @@ def planted(tmp_path_factory):
         [(500, f"{prose(500, 900)} {leak}", "en")],
     ]
     marks = [(n, 1, 0) for n in range(100)] + [(n, 1, 1) for n in range(300, 330)]
-    pd.DataFrame(marks, columns=["doc_id", "quality", "toxic"]).to_parquet(folder / "labels.parquet")
+    pd.DataFrame(marks, columns=["doc_id", "quality", "toxic"]).to_parquet(
+        folder / "labels.parquet"
+    )
     pd.DataFrame({"item_id": [1], "text": [leak]}).to_parquet(folder / "benchmark.parquet")
     return str(folder), clean, dropped
 
@@ -60,7 +73,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted):
     mixed = mix(spark, docs, folder).toPandas()
     words = mixed.text.str.split().str.len()
     budget = sum(len(text.split()) for _, text, _ in clean)
-    assert list(words.groupby(mixed.lang).sum()[["de", "fr"]]) == pytest.approx([budget / 4] * 2, 0.1)
+    assert list(words.groupby(mixed.lang).sum()[["de", "fr"]]) == pytest.approx(
+        [budget / 4] * 2, 0.1
+    )
 
 
 def test_the_pipeline_passes_an_empty_table_through(spark, planted):

@@ -34,7 +34,9 @@ def plain_groups(prints, max_distance):
 @pytest.fixture(scope="module")
 def rows():
     """Texts that drift a word at a time, a cloud around one text, and odd ones."""
-    dice, texts = random.Random(4), [None, "", " \t", "One", "a\x0bB", "É é\xa0x y", prose(9, 40_000)]
+    dice, texts = random.Random(4), [
+        None, "", " \t", "One", "a\x0bB", "É é\xa0x y", prose(9, 40_000)
+    ]
     for seed in range(4):
         words = prose(seed, 300).split()
         for _ in range(60):

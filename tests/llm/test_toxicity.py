@@ -68,7 +68,9 @@ def test_odd_texts(spark, model):
 
 
 def test_a_text_scores_the_same_in_any_company(model):
-    alone, among = ([insulting(3).encode(), *others] for others in ([], [b"", prose(1, 99).encode()]))
+    alone, among = (
+        [insulting(3).encode(), *others] for others in ([], [b"", prose(1, 99).encode()])
+    )
     assert model.score(alone)[0].as_py() == pytest.approx(model.score(among)[0].as_py())
     assert model.score([b""])[0]["score"].as_py() == 0
 
