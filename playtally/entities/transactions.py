@@ -1,7 +1,7 @@
 """Flatten the nested transaction lists of ``game_activity``.
 
-These functions keep repeated rows. Call ``without_copies`` on the activity first where a row that was
-delivered twice must count once; a repeat within one list is a real second transaction.
+These functions keep repeated rows. Call ``without_copies`` on the activity first where a row that
+was delivered twice must count once; a repeat within one list is a real second transaction.
 """
 
 from pyspark.sql import Column, DataFrame

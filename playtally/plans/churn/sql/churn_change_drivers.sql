@@ -16,8 +16,10 @@ WITH by_segment AS (
     FROM by_segment
     GROUP BY ALL
 ), measured AS (
-    SELECT *, earlier_dau / sum(earlier_dau) OVER app AS s0, later_dau / sum(later_dau) OVER app AS s1,
-           earlier_churned / nullif(earlier_dau, 0) AS r0, later_churned / nullif(later_dau, 0) AS r1
+    SELECT *, earlier_dau / sum(earlier_dau) OVER app AS s0,
+           later_dau / sum(later_dau) OVER app AS s1,
+           earlier_churned / nullif(earlier_dau, 0) AS r0,
+           later_churned / nullif(later_dau, 0) AS r1
     FROM weeks
     WINDOW app AS (PARTITION BY application_cd, dimension)
     QUALIFY sum(earlier_dau) OVER app > 0 AND sum(later_dau) OVER app > 0

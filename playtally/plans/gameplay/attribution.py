@@ -6,8 +6,8 @@ it, among those inside the session. Two passes find them, and each sees a round
 
 1. On the player's timeline, every round and both edges of every stretch of a session learn their
    nearest uses. A stretch thereby knows its first and its last use.
-2. On the session's timeline, a round keeps a nearest use that lies in its own stretch, and otherwise
-   takes the last use of an earlier stretch or the first of a later one.
+2. On the session's timeline, a round keeps a nearest use that lies in its own stretch, and
+   otherwise takes the last use of an earlier stretch or the first of a later one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +65,7 @@ def _of_kind(kind: int, value: Column) -> Column:
 
 
 def _events(facts: DataFrame, sessions: DataFrame, usage: DataFrame) -> DataFrame:
-    """Rounds, uses, and the edges of a stretch once for each app in which its session has rounds."""
+    """Rounds, uses, and the edges of a stretch once per app in which its session has rounds."""
     rounds = with_family(signed_in(facts))
     edges = [
         F.struct(F.col(time).alias("time"), F.lit(kind).alias("kind"))

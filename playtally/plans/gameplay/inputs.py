@@ -40,7 +40,7 @@ class DashboardInputs:
             raise ValueError(f"without a data folder, name a source for {sorted(missing)}")
 
     def check(self, *names: str) -> None:
-        """Raise ``SchemaError`` if one of these inputs, by default any, lacks or mistypes a column."""
+        """Raise ``SchemaError`` if one of these inputs, by default any, has a bad column."""
         for name in names or dict.fromkeys([*REQUIRED_INPUTS, *self.sources]):
             self._source(name).check(self.spark, _columns_like(name))
 

@@ -1,4 +1,4 @@
-"""One row per account, game and day from all four feeds, for analysts and for spotting lost feeds."""
+"""One row per account, game and day from all four feeds, which also shows where one has gaps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

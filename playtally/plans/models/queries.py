@@ -79,4 +79,5 @@ def level_retuning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each recently active account will pay in the next two weeks, beside what it did."""
-    return spend.spend_prediction(read_table(spark, data_dir, "account_activity"), SPEND_LEARN_UNTIL)
+    account_activity = read_table(spark, data_dir, "account_activity")
+    return spend.spend_prediction(account_activity, SPEND_LEARN_UNTIL)

@@ -2,7 +2,7 @@
 
 Rounds arrive days late and are delivered again at any time, and none may be lost or counted twice.
 A watermark would drop them, and a state store without one would grow for ever and send the guest
-login's rows to one task. So the streams are stateless. Each micro-batch looks up only the dates that
-it touches, and adds what it has found to tables that merge their parts when read. Every step can be
-repeated, which makes a batch that is replayed after a stop harmless.
+login's rows to one task. So the streams are stateless. Each micro-batch looks up only the dates
+that it touches, and adds what it has found to tables that merge their parts when read. Every step
+can be repeated, which makes a batch that is replayed after a stop harmless.
 """

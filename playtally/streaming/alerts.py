@@ -3,8 +3,8 @@
 Whether a date of play raises an alert depends only on the week after it. A batch therefore judges
 its own players' dates in the week up to its rounds and, if it moves time on, everyone's dates that
 have just become old enough to tell. It stores only the verdicts that matter: alerts, withdrawals,
-and dates that end a silence. An alert finds its return among the latter when it is read, so no batch
-has to look at old alerts.
+and dates that end a silence. An alert finds its return among the latter when it is read, so no
+batch has to look at old alerts.
 """
 
 from collections.abc import Collection

@@ -255,7 +255,9 @@ def test_the_earliest_dates_take_part_in_the_fits(spark, tiny_dir):
 
     def with_more_early_accounts(rows, day, **changes):
         earliest = rows.where(F.col(day) == rows.agg(F.min(day)).first()[0])
-        return rows.unionByName(earliest.withColumns({"account_id": -F.col("account_id")} | changes))
+        return rows.unionByName(
+            earliest.withColumns({"account_id": -F.col("account_id")} | changes)
+        )
 
     def forecasts(rows):
         return forecast.dau_forecast(rows, date(2022, 8, 3)).agg(F.sum("forecast_dau")).first()[0]

@@ -71,9 +71,13 @@ def test_a_catalog_table_is_loaded_from_inputs_of_any_name_and_format(spark, tmp
     rounds = [a_round("a"), a_round("no visit", market_cd="web"), a_round("b", at(days=-1))]
     data = write_tables(tmp_path, **LOOKUPS, sessions=[a_session(), a_session(at(days=-1))])
     spark.sql("CREATE DATABASE mart")
-    spark.sql(f"CREATE TABLE mart.levels ({DASHBOARD_SCHEMA}) USING orc PARTITIONED BY (round_start_dt)")
+    spark.sql(
+        f"CREATE TABLE mart.levels ({DASHBOARD_SCHEMA}) USING orc PARTITIONED BY (round_start_dt)"
+    )
     frame(spark, "rounds", rounds).write.saveAsTable("mart.plays", "orc")
-    frame(spark, "rounds", [a_round(str(n), account_id=n) for n in range(3)]).write.orc(f"{data}/visits")
+    frame(spark, "rounds", [a_round(str(n), account_id=n) for n in range(3)]).write.orc(
+        f"{data}/visits"
+    )
     frame(spark, "games", LOOKUPS["games"]).write.json(f"{data}/apps")
     inputs = {"rounds": Source("mart.plays"), "games": Source(f"{data}/apps", "json")}
 

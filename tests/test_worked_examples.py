@@ -39,7 +39,9 @@ def played(*offsets, account=1, second=0, **changes):
 
 def seen(*offsets, account=1, paid=0, **changes):
     revenue = {"lifetime_gross_revenue": None if paid is None else Decimal(paid)}
-    return [a_snapshot(activity_dt=day(n), account_id=account, **revenue | changes) for n in offsets]
+    return [
+        a_snapshot(activity_dt=day(n), account_id=account, **revenue | changes) for n in offsets
+    ]
 
 
 def holding(account, quantity, name="bomb", time=at(), **changes):
@@ -110,7 +112,9 @@ example(
     "daily_item_supply",
     "calendar_dt supply_qty holders",
     [(day(-1), 0, 0), (DAY, 5, 1), (day(1), 3, 1)],
-    account_activity=[holding(1, 3), holding(1, 5), holding(2, -2, time=at(MIDNIGHT)), *seen(-1, 1)],
+    account_activity=[
+        holding(1, 3), holding(1, 5), holding(2, -2, time=at(MIDNIGHT)), *seen(-1, 1)
+    ],
 )
 example(
     "item_hoarders",
@@ -171,7 +175,9 @@ example(
 example(
     "player_lifecycle",
     "calendar_dt new_players continuing_players returned_players lost_players live_players",
-    [(DAY, 1, 0, 0, 0, 1), (day(7), 0, 1, 0, 0, 1), (day(14), 0, 0, 0, 1, 0), (day(15), 0, 0, 1, 0, 1)],
+    [
+        (DAY, 1, 0, 0, 0, 1), (day(7), 0, 1, 0, 0, 1), (day(14), 0, 0, 0, 1, 0), (day(15), 0, 0, 1, 0, 1)
+    ],
     where=f"datediff(calendar_dt, '{DAY}') IN (0, 7, 14, 15)",
     rounds=played(0, 7, 15),
 )
@@ -226,7 +232,8 @@ example(
     "level_funnel",
     "room_order reached stopped lapsed stop_rate",
     [(1, 3, 1, 0, 1 / 3), (2, 2, 2, 1, 1), (3, 0, 0, 0, None)],
-    rounds=played(0, room_stc=room(2)) + played(1, account=2, room_stc=room(2)) + played(7, account=3),
+    rounds=played(0, room_stc=room(2)) + played(1, account=2, room_stc=room(2))
+    + played(7, account=3),
     levels=listed(1, 2, 3),
 )
 example(
@@ -248,7 +255,9 @@ example(
     [(9, 1, 0, None), (10, 1, 1, 0.5)],
     rounds=[
         a_round("a", application_version_val="1.9", round_end_map={"avg_fps": "30", "fps": "1"}),
-        a_round("b", application_version_val="1.10.2", round_end_map={"avg_fps": None, "fps": "15"}),
+        a_round(
+            "b", application_version_val="1.10.2", round_end_map={"avg_fps": None, "fps": "15"}
+        ),
         a_round("c", application_version_val="1.10", round_end_map={"avg_fps": "58,4", "fps": "9"}),
         a_round("d", application_version_val="7", round_end_map={"fps": "60"}),
     ],
@@ -275,7 +284,9 @@ example(
     "round_pacing",
     "round_result_cd session_ends retries moves_on median_pause_seconds",
     [("lose", 0, 1, 1, 5), ("win", 1, 0, 0, None)],
-    rounds=[a_round("a", **LOST), a_round("b", at(15), **LOST), a_round("c", at(20), room_stc=room(2))],
+    rounds=[
+        a_round("a", **LOST), a_round("b", at(15), **LOST), a_round("c", at(20), room_stc=room(2))
+    ],
 )
 example(
     "daily_play_time",
@@ -373,7 +384,8 @@ example(
     rounds=[
         row
         for account, elsewhere in [(1, [7]), (2, [8]), (3, [0, 1])]
-        for row in played(0, account=account) + played(*elsewhere, account=account, application_cd=2222)
+        for row in played(0, account=account)
+        + played(*elsewhere, account=account, application_cd=2222)
     ],
 )
 example(
@@ -460,7 +472,9 @@ example(
     "activity_dt resource_cd credits debits net_flow",
     [(DAY, "BOMB", -3, 2, -5)],
     game_activity=[
-        an_activity(*[a_use(at())] * 2, a_transaction(at(days=1), a_leg(" Bomb", -3, None), a_leg(None, 9)))
+        an_activity(
+            *[a_use(at())] * 2, a_transaction(at(days=1), a_leg(" Bomb", -3, None), a_leg(None, 9))
+        )
     ]
     * 2,
 )
