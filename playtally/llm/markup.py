@@ -45,6 +45,7 @@ _FURNITURE_WORDS = _names(
     "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "related replies share sidebar social sponsor sponsored subscribe widget"
 )
+_STORY_WORDS = _names("article entry post story")
 
 
 def digest(text: str, seed: int = 0) -> int:
@@ -56,18 +57,20 @@ def digest(text: str, seed: int = 0) -> int:
 class Node:
     """A container on a page. Pages of one host give the same ``key`` to the same place.
 
-    ``layout`` lists the labels of its child blocks. The markup may declare it to be an article or
-    furniture, or only suggest the latter by a name.
+    ``layout`` lists the labels of its child blocks. ``article`` and ``main`` are the indexes of the
+    innermost such elements around it or of itself, and 0 without one. The markup may declare it to
+    be furniture, or only suggest so by a name.
     """
 
     key: int
+    label: str = ""
     parent: int = 0
-    is_article: bool = False
-    in_article: bool = False
+    article: int = 0
+    main: int = 0
     declared_furniture: bool = False
     named_as_furniture: bool = False
-    has_headline: bool = False
     chars: int = 0
+    headline_chars: int = 0
     link_chars: int = 0
     layout: list[str] = field(default_factory=list)
 
@@ -121,7 +124,9 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_from:
             self._text.append(data)
-            if self._depths["a"] and not self._depths["h1"]:
+            if self._depths["h1"]:
+                self.nodes[self._open[-1][1]].headline_chars += len(data.strip())
+            elif self._depths["a"]:
                 self.nodes[self._open[-1][1]].link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -155,26 +160,29 @@ class Page(HTMLParser):
         parent = self.nodes[parent_index]
         names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
         words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
-        label, role = " ".join([tag, *words]), attributes.get("role")
+        # A number that stands apart, as in "post-123", differs from page to page.
+        label = " ".join([tag, *re.sub(r"(?<=[-_])\d+|\d{3,}", "", names).split()])
+        role = attributes.get("role")
         parent.layout.append(label)
         if tag in _TEXT_BLOCKS and not words and not role:
-            parent.has_headline |= tag == "h1"
             return parent_index
         # Only their position tells nameless siblings apart.
         self._siblings[parent_index, label] += not words
-        is_article = tag in ("article", "main") or role in ("article", "main")
-        is_page_header = not parent.in_article and (tag == "header" or words[:1] == ["header"])
+        index = len(self.nodes)
+        is_header = tag == "header" or "header" in words
+        is_page_header = is_header and not (
+            parent.article or parent.main or _STORY_WORDS & {*words}
+        )
+        is_named = is_page_header or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
         self.nodes.append(
             Node(
                 key=digest(f"{label} {self._siblings[parent_index, label]}", parent.key),
+                label=label,
                 parent=parent_index,
-                is_article=is_article,
-                in_article=is_article or parent.in_article,
+                article=index if "article" in (tag, role) else parent.article,
+                main=index if "main" in (tag, role) else parent.main,
                 declared_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-                named_as_furniture=is_page_header
-                or tag == "form"
-                or not _FURNITURE_WORDS.isdisjoint(words),
-                has_headline=tag in ("h1", "main"),
+                named_as_furniture=is_named,
             )
         )
-        return len(self.nodes) - 1
+        return index

@@ -5,9 +5,6 @@ of a host are merged into one tree, in which a node stands for the same place on
 template puts there is the same everywhere, while articles differ in layout and in text. Both are
 measured by entropy, and branches of low importance are removed from every page.
 
-Entropy is blind on a host with one page, and to furniture that differs on each page, such as reader
-comments. A node's importance is therefore weighted by what the page's markup says of it.
-
 The tree is built by counting hashes with partial aggregation; a host is never held in one task.
 """
 
@@ -18,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.markup import Node, Page, digest
+from playtally.llm.markup import Page, digest
+from playtally.llm.pruning import SiteNode, furniture, main_text
 from playtally.llm.tasks import pieces, share
 from playtally.operators.joins import join_aggregate
 from playtally.sources.workspace import materialize
@@ -32,9 +30,6 @@ _ARROW_OUTLINE = pa.struct({"story": pa.int64(), "features": pa.list_(_FEATURE)}
 _ATTENUATION = 0.9
 # Repetition over m pages is believed to the degree (m - 1) / (m - 1 + _DOUBT).
 _DOUBT = 0.5
-_MAIN_WEIGHT = 4.0
-_MAX_LINK_SHARE = 0.8
-_MIN_ARTICLE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,7 +38,7 @@ class ExtractionSettings:
 
     min_importance: float = 0.7
     use_markup: bool = True
-    max_broadcast_nodes: int = 1_000_000
+    max_broadcast_nodes: int = 500_000
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -57,27 +52,12 @@ def _parsed(hosts: pa.Array, htmls: pa.Array) -> Iterator[Page]:
             yield Page(host, html.decode(errors="replace"))
 
 
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes the markup calls furniture. A name doesn't count on a wrapper of the story."""
-    prose = [node.chars - node.link_chars for node in nodes]
-    headline = [node.has_headline for node in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        prose[nodes[index].parent] += prose[index]
-        headline[nodes[index].parent] |= headline[index]
-    furniture = [False]
-    for index, node in enumerate(nodes[1:], 1):
-        wraps_story = headline[index] and 2 * prose[index] > prose[0]
-        named = node.named_as_furniture and not wraps_story
-        furniture.append(furniture[node.parent] or node.declared_furniture or named)
-    return furniture
-
-
 def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
     """A hash of each page's story, and its features: layouts, which have no chars, and blocks."""
 
     def outline(page: Page) -> tuple[int, list[tuple[int, int, int]]]:
-        nodes, furniture = page.nodes, _furniture(page.nodes)
-        story = " ".join(text for node, text in page.blocks if not furniture[node])
+        nodes, is_furniture = page.nodes, furniture(page.nodes)
+        story = " ".join(text for node, text in page.blocks if not is_furniture[node])
         layouts = {node.key: digest(",".join(node.layout)) for node in nodes}
         features = {(nodes[node].key, digest(text), len(text)) for node, text in page.blocks}
         features.update((key, layout, 0) for key, layout in layouts.items())
@@ -117,6 +97,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         .agg(
             n_pages.alias("n_pages"),
             F.count_if(is_layout).alias("n_layouts"),
+            (F.sum(mass) / n_pages).alias("mean_chars"),
             (1 - spread(F.when(is_layout, count))).alias("presentation"),
             (1 - spread(mass)).alias("content"),
         )
@@ -125,37 +106,6 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_by_markup(nodes: list[Node], importance: list[float]) -> list[float]:
-    """Nothing for furniture, link lists and what lies outside a declared article; more inside."""
-    furniture = _furniture(nodes)
-    mass = [
-        node.chars * value * (not out) for node, value, out in zip(nodes, importance, furniture)
-    ]
-    inside = [own for node, own, out in zip(nodes, mass, furniture) if node.in_article and not out]
-    has_article = bool(inside) and sum(inside) >= _MIN_ARTICLE_SHARE * sum(mass)
-
-    def weighted(node: Node, value: float, is_furniture: bool) -> float:
-        if is_furniture or (has_article and not node.in_article):
-            return 0.0
-        if node.is_article:
-            return _MAIN_WEIGHT
-        if node.link_chars > _MAX_LINK_SHARE * node.chars:
-            return 0.0
-        return value * _MAIN_WEIGHT if node.in_article else value
-
-    return list(map(weighted, nodes, importance, furniture))
-
-
-def _main_text(page: Page, tree: Mapping[int, float], settings: ExtractionSettings) -> str:
-    importance = [tree.get(node.key, 1.0) for node in page.nodes]
-    if settings.use_markup:
-        importance = _weighted_by_markup(page.nodes, importance)
-    richest = max(range(len(importance)), key=lambda at: importance[at] * page.nodes[at].chars)
-    importance[richest] *= 2
-    kept = (text for node, text in page.blocks if importance[node] >= settings.min_importance)
-    return " ".join(kept)
-
-
 def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
     """Join each page to the nodes of the tree that it has."""
 
@@ -169,7 +119,7 @@ def _with_own_nodes(pages: DataFrame, tree: DataFrame) -> DataFrame:
         pages.select("page", node)
         .join(tree, "node")
         .groupBy("page")
-        .agg(F.map_from_entries(F.collect_set(F.struct("node", "importance"))).alias("own"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("node", "measures"))).alias("own"))
     )
     return join_aggregate(pages, own, ["page"], "left")
 
@@ -183,14 +133,15 @@ def extract_main_text(
     is empty if none remains or the html is null. Pages are read whole, however broken or deep. A
     page whose URL is null or has no host is judged by its markup alone. Other columns are ignored.
 
-    Trees with few nodes that matter are broadcast. Larger ones are joined, with the same result.
+    Trees with few nodes are broadcast. Larger ones are joined, with the same result.
     """
-    tree = trees.where(F.col("importance") < 1).select("node", "importance")
+    tree = trees.select("node", F.array(*SiteNode._fields).alias("measures"))
     hosted = _with_host(pages)
 
     def texts_of(hosts: pa.Array, htmls: pa.Array, tree_of: Callable[[int], Mapping]) -> pa.Array:
         numbered = enumerate(_parsed(hosts, htmls))
-        texts = (_main_text(page, tree_of(row), settings) for row, page in numbered)
+        rules = settings.min_importance, settings.use_markup
+        texts = (main_text(page, tree_of(row), *rules) for row, page in numbered)
         return pa.array(texts, pa.string())
 
     if tree.count() <= settings.max_broadcast_nodes:

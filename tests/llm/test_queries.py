@@ -44,7 +44,7 @@ def test_likelihoods_have_the_baseline_of_the_statement(spark, tiny_dir):
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory):
-    """A folder of labels and benchmark items, clean rows, and the rows that each filter must drop."""
+    """A folder of labels and benchmark items, clean rows, and those that each filter must drop."""
     folder, leak = tmp_path_factory.mktemp("corpus"), prose("item", 25)
     languages = ["en", "en", "en", "en", "de", "fr"] * 25
     clean = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(languages)]

@@ -39,6 +39,32 @@ def test_repetition_alone_exposes_the_template(spark, settings):
     assert extracted(spark, rows, **settings) == [(n, t, len(t)) for n, t in enumerate(texts)]
 
 
+@pytest.mark.parametrize("n_pages", [1, 2, 40])
+@pytest.mark.parametrize(
+    "story",
+    [
+        '<div class="c2"><h1>{title}</h1><p>{text}</p></div>',
+        "<div class=c2><h1 class=c3>{title}</h1><div class=c4><p class=c5>{text}</div></div>",
+        '<main><article><h1>{title}</h1>{text}</article><div class="c8">Also {title}</div></main>',
+    ],
+)
+def test_unnamed_comments_outside_the_story_go(spark, story, n_pages):
+    def page(number):
+        comments = "".join(f'<div class="c7">{prose((number, n), 9)}</div>' for n in range(3))
+        body = story.format(title=f"Title {number}", text=prose(number, 50 - number))
+        return f'<div class="c1">Welcome to us</div>{body}<div class="c6">{comments}</div>'
+
+    found = extracted(spark, [(n, "//site", page(n)) for n in range(n_pages)])
+    assert [row[1] for row in found] == [f"Title {n} {prose(n, 50 - n)}" for n in range(n_pages)]
+
+
+def test_a_repeated_box_inside_an_article_goes_but_a_repeated_line_stays(spark):
+    html = '<article><h1>T{0}</h1><p>Same line.<div class="k">Offer {1}</div><p>{2}</article>'
+    rows = [(n, "//site", html.format(n, n % 2, prose(n))) for n in range(30)]
+    texts = [row[1] for row in extracted(spark, rows)]
+    assert texts == [f"T{n} Same line. {prose(n)}" for n in range(30)]
+
+
 def test_entropies_of_a_small_site(spark):
     bodies = ["<p>a", "<p>b", "<p>c<p>d", "<h2>e</h2>"]
     rows = [(1, "//site", f"<div>menu</div><div>{body}</div>") for body in bodies]
