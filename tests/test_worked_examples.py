@@ -176,7 +176,10 @@ example(
     "player_lifecycle",
     "calendar_dt new_players continuing_players returned_players lost_players live_players",
     [
-        (DAY, 1, 0, 0, 0, 1), (day(7), 0, 1, 0, 0, 1), (day(14), 0, 0, 0, 1, 0), (day(15), 0, 0, 1, 0, 1)
+        (DAY, 1, 0, 0, 0, 1),
+        (day(7), 0, 1, 0, 0, 1),
+        (day(14), 0, 0, 0, 1, 0),
+        (day(15), 0, 0, 1, 0, 1),
     ],
     where=f"datediff(calendar_dt, '{DAY}') IN (0, 7, 14, 15)",
     rounds=played(0, 7, 15),
