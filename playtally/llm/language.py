@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.tasks import per_text, pieces, share, struct_of
-from playtally.llm.words import MULTIPLIER, folded_characters, owners_of, ranges
+from playtally.llm.words import MULTIPLIER, chunks_of_long_text, folded_characters, owners_of, ranges
 
 UNDETERMINED = "und"
 
@@ -25,14 +25,23 @@ _GRAM_MASK = (1 << 32) - 1
 _RANKING_SALTS = 64
 _PENDING_COUNTS = 1 << 20
 
+# Sorted keys, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
 
-def _count_grams(
-    texts: list[bytes], groups: np.ndarray, max_order: int
-) -> tuple[np.ndarray, np.ndarray]:
+
+def _added_up(parts: list[_Counts]) -> _Counts:
+    keys, counts = map(np.concatenate, zip(*parts))
+    keys, position = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(position, counts).astype(np.int64)
+
+
+def _count_grams(texts: list[bytes], groups: np.ndarray, max_order: int) -> _Counts:
     """Count n-grams by the group of their text, under sorted keys ``group << 32 | hash``.
 
     An n-gram lies within one word and may include the blanks around it.
     """
+    if chunks := chunks_of_long_text(texts):
+        return _added_up([_count_grams([chunk], groups, max_order) for chunk in chunks])
     points, lengths = folded_characters(texts, "LM")
     group_bits = np.repeat(groups.astype(np.uint64) << 32, lengths)
     is_letter = points != 0
@@ -100,11 +109,9 @@ class LanguageProfiles:
 
 
 def _gram_counts(examples: DataFrame, max_order: int) -> DataFrame:
-    def summed(parts: list[tuple[np.ndarray, np.ndarray]], names: pa.Array) -> pa.RecordBatch:
-        keys, counts = map(np.concatenate, zip(*parts))
-        keys, position = np.unique(keys, return_inverse=True)
+    def summed(parts: list[_Counts], names: pa.Array) -> pa.RecordBatch:
+        keys, totals = _added_up(parts)
         grams = (keys & _GRAM_MASK).astype(np.int64)
-        totals = np.bincount(position, counts).astype(np.int64)
         return pa.record_batch({"lang": names.take(keys >> 32), "gram": grams, "count": totals})
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from playtally.llm.markup import Node, Page
 _MAX_LINK_SHARE = 0.8
 _MIN_DECLARED_SHARE = 0.1
 # Importance is judged against that of the richest node, or against this if that is lower.
-_LEAST_REFERENCE = 0.5
+_LOWEST_YARDSTICK = 0.5
 # Within the story, repetition over m pages is believed only to the degree (m - 1) / (m - 1 + this).
 _DOUBT_IN_STORY = 3
 
@@ -71,7 +71,7 @@ def _story(nodes: list[Node], site: list[SiteNode], mass: dict[int, float]) -> s
         if nodes[at].article:
             return _branch(nodes, nodes[at].article)
     for at in headlines:
-        if site[at].importance >= _LEAST_REFERENCE:
+        if site[at].importance >= _LOWEST_YARDSTICK:
             return _branch(nodes, _common_ancestor(nodes, at, richest))
     return set(declared)
 
@@ -96,7 +96,7 @@ def main_text(
     if use_markup and (story := _story(nodes, site, mass)):
         mass = {at: value for at, value in mass.items() if at in story}
     richest = max(mass, key=mass.get, default=0)
-    needed = min_importance * max(site[richest].importance, _LEAST_REFERENCE)
+    needed = min_importance * max(site[richest].importance, _LOWEST_YARDSTICK)
 
     def importance(at: int) -> float:
         if not story:

@@ -1,5 +1,6 @@
 """Characters and words of many texts at once, as flat NumPy arrays."""
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ import numpy as np
 # The odd number nearest to 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_CHUNK = re.compile(rb"(?s).{1,262144}\S*")
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Permute unsigned 64-bit numbers so that every bit depends on all others."""
@@ -31,6 +34,12 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - starts_of(lengths), lengths)
 
 
+def chunks_of_long_text(texts: list[bytes]) -> list[bytes]:
+    """A lone long text cut between words, to keep working arrays small; else an empty list."""
+    chunks = _CHUNK.findall(texts[0]) if len(texts) == 1 else []
+    return chunks if len(chunks) > 1 else []
+
+
 def folded_characters(texts: list[bytes], categories: str) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased code points of all texts, and how many of them each text has.
 
@@ -59,6 +68,9 @@ class Words:
     @classmethod
     def of(cls, texts: list[bytes]) -> "Words":
         """Split at least one text. Equal words get equal 64-bit hashes in every process."""
+        if parts := [cls.of([chunk]) for chunk in chunks_of_long_text(texts)]:
+            arrays = zip(*((part.characters, part.lengths, part.hashes) for part in parts))
+            return cls(*map(np.concatenate, arrays), sum(part.per_text for part in parts))
         points, text_lengths = folded_characters(texts, "LMN")
         inside = points != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
