@@ -1,6 +1,7 @@
 """The tables behind the level dashboard, cut down to its dates and apps."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -41,8 +42,9 @@ class DashboardInputs:
 
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` if one of these inputs, by default any, has a bad column."""
-        for name in names or dict.fromkeys([*REQUIRED_INPUTS, *self.sources]):
-            self._source(name).check(self.spark, _columns_like(name))
+        names = names or dict.fromkeys([*REQUIRED_INPUTS, *self.sources])
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(self._check, names))
 
     def rounds(self) -> DataFrame:
         """The raw rounds in scope."""
@@ -71,6 +73,9 @@ class DashboardInputs:
             return None
         return with_dashboard_level(self._in_scope(VISITS, DAY), self.levels())
 
+    def _check(self, name: str) -> None:
+        self._source(name).check(self.spark, _columns_like(name))
+
     def _source(self, name: str) -> Source:
         return self.sources.get(name) or Source.in_folder(self.data_dir, name)
 
