@@ -14,8 +14,12 @@ class Step:
     inputs: list["Step"] = field(default_factory=list)
 
     def nearest_exchanges(self):
+        """The shuffles that deliver this step's rows; a scalar subquery delivers none."""
         for step in self.inputs:
-            yield from [step] if step.name == "Exchange" else step.nearest_exchanges()
+            if step.name == "Exchange":
+                yield step
+            elif step.name != "Subquery":
+                yield from step.nearest_exchanges()
 
 
 def _inspected(spark, job, inspect):

@@ -97,7 +97,8 @@ def test_attribution_stays_linear_for_a_hot_account(spark, tmp_path, shape):
     most = most_rows_in_a_step(spark, lambda: [attribute_item_use(*inputs)])
     assert 4000 <= most <= 3 * (len(rounds) + len(sessions) + len(uses))
     found = values(attribute_item_use(*inputs), "round_uuid", "moment")
-    cycle = [1, 1, 3, 3] if shape.startswith("one") else [1, 1, 1, 3]
+    # With a session of its own, the fourth round opens it, and so any earlier use is pre-level.
+    cycle = [1, 1, 3, 3] if shape.startswith("one") else [1, 1, 1, 2]
     assert [moment for _, moment in found] == cycle * 1000
 
 
