@@ -88,7 +88,7 @@ class _ItemIndex:
     """One shard of the benchmark."""
 
     def __init__(self, items: pa.Table, settings: ContainmentSettings) -> None:
-        self._settings, self._ids = settings, items["item_id"].to_numpy()
+        self._settings, self._ids = settings, np.array(items["item_id"].to_pylist(), object)
         sets = [
             np.unique(shingles)
             for _, texts in pieces(items["text"].combine_chunks())
@@ -130,7 +130,7 @@ def _searches(benchmark: DataFrame, settings: ContainmentSettings, text: str) ->
 
     Shards follow the running size of the items, so none exceeds the bound by more than one item.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+    items = benchmark.dropna(subset="text").select(F.col("item_id").cast("long"), "text").distinct()
     placed = scan(
         items.withColumns({"whole": F.lit(0), "place": F.xxhash64("item_id", "text")}),
         ["whole"],
@@ -161,15 +161,15 @@ def find_leaks(
     holds the threshold's share of its distinct shingles; ``containment`` is the highest such share,
     or 0. Case and punctuation don't matter, and documents are read whole. An item shorter than a
     shingle matches only a document of just those words. Texts that are null or have no words match
-    nothing, nor do items without an id. Rows that share a key, null included, are reported
-    together. Other columns are ignored.
+    nothing. An item without an id contaminates like any other, but isn't listed. Rows that share a
+    key, null included, are reported together. Other columns are ignored.
     """
     doc_id = F.col(key).alias("doc_id")
     found = documents.select(doc_id, F.inline_outer(F.lit(None).cast(_MATCHES)))
     for matches in _searches(benchmark, settings, text):
         found = found.union(materialize(documents.select(doc_id, F.inline(matches))))
     return found.groupBy("doc_id").agg(
-        (F.count("item_id") > 0).alias("contaminated"),
+        (F.count("containment") > 0).alias("contaminated"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
         F.coalesce(F.max("containment"), F.lit(0.0)).alias("containment"),
     )

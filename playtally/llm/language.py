@@ -191,6 +191,11 @@ def identify_languages(
 def keep_known_languages(
     documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.2, text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that are not ``und`` and come ``min_score`` close to some language."""
+    """The rows, unchanged, that are not ``und`` and come ``min_score`` close to some language.
+
+    If no language was learned there is nothing to judge by, and every text with a letter stays.
+    """
+    if not profiles.languages:
+        return documents.where(F.col(text).rlike(r"\p{L}"))
     found = _identified(documents, profiles, text)
     return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -49,10 +49,11 @@ def test_odd_rows(spark):
     ]
     rows = [(1, None), (2, ""), (3, prose(1)), (4, "two words!"), (5, "two words and more")]
     frame = documents(spark, [*rows, (6, leak), (6, prose(2)), (None, leak)])
-    found = values(find_leaks(frame, benchmark(spark, items)), "doc_id", "item_ids")
-    assert found == [(None, [1, 2]), (1, []), (2, []), (3, []), (4, [5]), (5, []), (6, [1, 2])]
+    found = by_id(find_leaks(frame, benchmark(spark, items)))
+    leaks = {key: row.item_ids for key, row in found.items() if row.contaminated}
+    assert len(found) == 7 and leaks == {None: [1, 2], 3: [], 4: [5], 6: [1, 2]}
     kept = drop_contaminated(frame, benchmark(spark, items))
-    assert kept.columns == frame.columns and values(kept, "doc_id") == [1, 2, 3, 5, 6]
+    assert kept.columns == frame.columns and values(kept, "doc_id") == [1, 2, 5, 6]
 
 
 def test_empty_tables(spark):

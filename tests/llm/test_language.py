@@ -59,8 +59,9 @@ def test_odd_texts(spark, profiles):
 def test_empty_tables(spark, profiles):
     nothing = documents(spark, [])
     assert identify_languages(nothing, profiles).collect() == []
-    found = identify_languages(documents(spark, [(1, "text")]), learn_profiles(nothing))
-    assert values(found, "lang_pred") == ["und"]
+    frame, untaught = documents(spark, [(1, "text"), (2, "42"), (3, None)]), learn_profiles(nothing)
+    assert values(identify_languages(frame, untaught), "lang_pred") == ["und"] * 3
+    assert values(keep_known_languages(frame, untaught), "doc_id") == [1]
 
 
 def test_too_many_languages_are_refused(spark):
