@@ -8,8 +8,3 @@ def row_digest(rows: DataFrame) -> Column:
     """A SHA-256 digest of the whole row."""
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times), 256))
-
-
-def without_copies(rows: DataFrame) -> DataFrame:
-    """``distinct`` for rows with long nested lists: only their digest is hashed and compared."""
-    return rows.withColumn("_digest", row_digest(rows)).dropDuplicates(["_digest"]).drop("_digest")

@@ -11,7 +11,6 @@ from playtally.functions.conditions import holds, or_zero
 from playtally.functions.items import CURRENCY
 from playtally.functions.rounds import is_win
 from playtally.functions.segments import is_payer
-from playtally.operators.copies import without_copies
 from playtally.operators.joins import stack
 
 
@@ -33,7 +32,7 @@ def account_days(
         return signed_in(rows).join(families, APP).drop(APP).withColumnRenamed(day, ACTIVITY_DAY)
 
     reports = by_family(sessions.select(*PLAYER, SESSION_DAY, "session_uuid"), SESSION_DAY)
-    coins = legs(without_copies(game_activity)).where(F.col(ITEM) == CURRENCY)
+    coins = legs(game_activity.distinct()).where(F.col(ITEM) == CURRENCY)
     feeds = {
         "rounds": by_family(distinct_rounds(rounds, *PLAYER, DAY, is_win().alias("won")), DAY),
         "sessions": reports.distinct(),
