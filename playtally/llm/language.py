@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.tasks import per_text, pieces, share, struct_of
-from playtally.llm.words import MULTIPLIER, chunks_of_long_text, folded_characters, owners_of, ranges
+from playtally.llm.words import (
+    MULTIPLIER,
+    chunks_of_long_text,
+    folded_characters,
+    owners_of,
+    ranges,
+)
 
 UNDETERMINED = "und"
 

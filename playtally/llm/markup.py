@@ -88,7 +88,7 @@ class Page(HTMLParser):
         self._open = [("", 0, 0)]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._unseen_from = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._end_block()
 

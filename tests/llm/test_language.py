@@ -46,8 +46,8 @@ def test_the_score_is_the_out_of_place_distance(spark):
 
 def test_odd_texts(spark, profiles):
     mostly_french = prose(1, 3000, "en") + " " + prose(1, 100_000, "fr")
-    rows = [(1, None), (2, ""), (3, "12 ?! ́"), (4, "Привет мир"), (5, mostly_french)]
-    rows += [(None, prose(2, 30, "de"))] * 2
+    rows = [(1, None), (2, ""), (3, "12 ?! \N{COMBINING ACUTE ACCENT}"), (4, "Привет мир")]
+    rows += [(5, mostly_french)] + [(None, prose(2, 30, "de"))] * 2
     frame = documents(spark, rows)
     found = values(identify_languages(frame, profiles), "doc_id", "lang_pred", "score")
     assert found[0] == found[1] and found[0][1] == "de" and found[-1][1] == "fr"
