@@ -2,7 +2,7 @@
 
 Each stage learns from and decides on all that the stage before it kept. The four filters return
 their input rows unchanged, extra columns included. An empty table stays empty, and texts of any
-length are read whole.
+length are read whole. Repeated rows are judged alike, until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.llm import decontamination, language, mixing, simhash, toxicity
 from playtally.llm.queries import plan_language_mixture
 from playtally.llm.tables import read_corpus_table
+from playtally.llm.tasks import prefer_small_batches
 from playtally.sources.workspace import Passes
 
 
@@ -18,27 +19,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row whose own ``lang`` is null is judged by its text like any other.
     """
+    prefer_small_batches(spark)
     return language.keep_known_languages(docs, language.learn_profiles(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic texts. Null and empty ones stay, and all do if a class has no labelled example."""
+    prefer_small_batches(spark)
     model = toxicity.fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group. Null and empty texts form one group."""
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that contain a benchmark item. Null and empty ones stay."""
+    prefer_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin and repeat rows to the target weights, adding ``copy_index``. Wordless texts go."""
+    prefer_small_batches(spark)
     _, plan = plan_language_mixture(docs, read_corpus_table(spark, sf_dir, "labels"))
     return mixing.resample(docs, plan)
 

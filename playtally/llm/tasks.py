@@ -14,6 +14,17 @@ PIECE_BYTES = 1 << 18
 PIECE_ROWS = 1 << 11
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Limit the batches that travel to Python, unless the session has chosen a limit itself.
+
+    A batch is buffered several times outside the heap, and pieces are much smaller anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(max_bytes))
+
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column into runs of whole texts, as UTF-8, with the rows that each run covers.
