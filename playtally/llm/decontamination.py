@@ -100,9 +100,8 @@ class _ItemIndex:
         for item in np.flatnonzero(self._sizes):
             by_size.setdefault(1 << len(sets[item]).bit_length() - 1, {})[item] = sets[item]
         self._partitions = [
-            _SizePartition(size, members, settings.permutations) for size, members in by_size.items(
-                
-            )
+            _SizePartition(size, members, settings.permutations)
+            for size, members in by_size.items()
         ]
 
     def _containment(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
