@@ -92,9 +92,9 @@ class PartitionedTable:
             self.append(join_null_safe(rows, stored_keys, keys, "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = self._writer(self._balanced(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        """Replace all rows. The old files stay until all the new ones are written."""
+        self.finish_rewrites()
+        self._swap(self._balanced(rows), self.partitions())
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make ``rows`` the content of these partitions. Rows of any other aren't even computed.
@@ -148,11 +148,15 @@ class PartitionedTable:
         self.spark.catalog.recoverPartitions(name)
 
     def _swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        outdated = [value for value in self.partitions() if value in partitions]
+        self._swap(rows.where(F.col(self.column).isin(list(partitions))), outdated)
+
+    def _swap(self, rows: DataFrame, outdated: Sequence[Partition]) -> None:
         """Spark skips a partition that gets no rows, so one that keeps an old file is emptied."""
-        folders = [self._folder(value) for value in self.partitions() if value in partitions]
+        folders = [self._folder(value) for value in outdated]
         old_files = [files.any_data_file(self.spark, folder) for folder in folders]
-        writer = self._writer(rows.where(F.col(self.column).isin(list(partitions))))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
         for folder, old_file in zip(folders, old_files):
             if old_file and files.exists(self.spark, old_file):
                 self._no_rows().drop(self.column).write.save(folder, self.file_format, "overwrite")

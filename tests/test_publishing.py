@@ -8,6 +8,7 @@ from playtally.cli import main
 from playtally.plans.churn import jobs as churn_jobs
 from playtally.plans.churn import report, steps
 from playtally.plans.gameplay.jobs import DASHBOARD_SCHEMA, load_warehouse_day
+from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import SchemaError
 from playtally.sources.snapshots import snapshot_folder
 from playtally.sources.telemetry import Source, read_tables
@@ -58,6 +59,23 @@ def test_a_rejected_or_failed_publish_keeps_the_last_snapshot(spark, tmp_path, m
         assert served() == [(day(offset), 1)]
 
 
+def test_a_failed_overwrite_keeps_a_table_by_date(spark, tmp_path, configure):
+    def dated(*rows):
+        return spark.createDataFrame(rows, "n long, dt date")
+
+    old, new = [(1, day(0)), (2, day(1))], [(3, day(1)), (4, day(2))]
+    table = PartitionedTable.like(dated(*old), str(tmp_path / "table"), "dt")
+    table.overwrite(dated(*old))
+    # Parquet refuses such a date while the files are being written, after every shuffle.
+    unwritable = dated(*new).withColumn("n", F.lit("1000-01-01").cast("date"))
+    configure({"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"})
+    with pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+        PartitionedTable.like(unwritable, table.path, "dt").overwrite(unwritable)
+    assert values(table.read()) == old
+    table.overwrite(dated(*new))
+    assert values(table.read()) == values(spark.read.parquet(table.path)) == new
+
+
 def test_the_last_round_step_adds_up_to_the_churn_report(spark, odd_dir):
     keys = "application_cd", "round_start_dt", "round_result_cd"
     published = report.churn_report(*read_tables(spark, odd_dir, "rounds", "levels"), DAY)
