@@ -1,5 +1,6 @@
 """Fit a model with Spark and get it back as a column expression that scores without any UDF."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -29,11 +30,16 @@ def signed_log(value: Column) -> Column:
 
 
 def fit_probability(
-    training: DataFrame, features: Mapping[str, Column], label: Column, ridge: float = 0.001
+    training: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    ridge: float = 0.001,
+    max_iterations: int = 50,
 ) -> Column:
     """The probability of ``label`` under a logistic regression fitted to the training rows.
 
-    Null features count as 0. Without examples of both labels, it is their smoothed share.
+    Null features count as 0. Without examples of both labels, it is their smoothed share. A fit
+    that uses up ``max_iterations`` warns and gives its last weights.
     """
     values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values()]
     examples = training.select(
@@ -43,7 +49,9 @@ def fit_probability(
         total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))
-        model = LogisticRegression(regParam=ridge, maxIter=50, tol=1e-5).fit(examples)
+        model = LogisticRegression(regParam=ridge, maxIter=max_iterations, tol=1e-5).fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"logistic regression stopped at its limit of {max_iterations} iterations")
     terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), values))
     score = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-F.greatest(F.least(score, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))

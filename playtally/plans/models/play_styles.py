@@ -1,5 +1,7 @@
 """Cluster players by how often, how much and how well they play, and whether they pay."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -25,10 +27,13 @@ def player_habits(rounds: DataFrame) -> DataFrame:
     )
 
 
-def player_segments(rounds: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def player_segments(
+    rounds: DataFrame, segments: int = 5, starts: int = 2, max_iterations: int = 50
+) -> DataFrame:
     """Give each player's habits a ``segment`` by k-means, keeping the best of several starts.
 
     The two counts enter as logarithms, and all four habits are standardized to weigh the same.
+    It warns if the best start used up ``max_iterations``.
     """
     players = materialize(player_habits(rounds))
     if players.isEmpty():
@@ -41,7 +46,9 @@ def player_segments(rounds: DataFrame, segments: int = 5, starts: int = 2) -> Da
     }
     point = array_to_vector(F.array(*standardized(players, habits).values()))
     points = players.withColumn("features", point)
-    k_means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.005)
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=max_iterations, tol=0.005)
     models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means stopped at its limit of {max_iterations} iterations")
     return best.transform(points).drop("features")
