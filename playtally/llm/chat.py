@@ -5,23 +5,29 @@ cell of the grid form a window, unless the last of them reaches so far that it n
 Each later window opens with the system turn and a limited history of whole turns. Only the
 assistant texts that a window shows for the first time are under its loss mask.
 
-The prefix sums are taken in slices and windows are built per cell, so no task holds a conversation.
+A conversation of ordinary size is shuffled once and formatted where it lands. A larger one gets its
+prefix sums in slices and is shuffled again by cell, so that no task holds all of it.
 """
 
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.llm.tasks import broadcast_if_few
+from playtally.operators.joins import join_null_safe, stack
 from playtally.operators.ordered import before, overall, scan
+from playtally.sources.workspace import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _ESCAPE = "\\"
 _MARKERS_PER_TURN = 3
 _TURNS_PER_SLICE = 1024
+_ROW_OVERHEAD_BYTES = 64
+_TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -79,13 +85,10 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]{1,4}|\S"))
 
 
-def _rendered_turns(
-    conversations: DataFrame, template: ChatTemplate, count_tokens: Callable[[Column], Column]
-) -> DataFrame:
-    """Each turn with its place on the token axis, where 0 is the end of the system turn."""
+def _counted_turns(conversations: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     tokens = F.greatest(count_tokens(role) + count_tokens(text), F.lit(0)) + _MARKERS_PER_TURN
-    turns = conversations.select(
+    return conversations.select(
         "conv_id",
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -93,23 +96,46 @@ def _rendered_turns(
         text.alias("text"),
         tokens.cast("long").alias("tokens"),
     )
-    is_system = F.col("role") == SYSTEM
+
+
+def _with_prefix_sums(turns: DataFrame, max_unsliced_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Ordinary and large conversations, with ``earlier`` and ``total`` tokens and ``opening``."""
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _ROW_OVERHEAD_BYTES)
+    sizes = turns.groupBy("conv_id").agg(size.alias("bytes"))
+    large_ids = broadcast_if_few(materialize(sizes.where(F.col("bytes") > max_unsliced_bytes)))
+    ordinary, large = (
+        join_null_safe(turns, large_ids, ["conv_id"], how) for how in ("left_anti", "left_semi")
+    )
+    tokens, is_system = F.col("tokens"), F.col("role") == SYSTEM
     opening = F.struct(
         "unnumbered",
         "turn",
         "role",
         F.when(is_system, F.col("text")).alias("text"),
-        F.when(is_system, F.col("tokens")).otherwise(0).alias("tokens"),
+        F.when(is_system, tokens).otherwise(0).alias("tokens"),
     )
-    summed = scan(
-        turns,
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    at_once = ordinary.select(
+        "*",
+        F.sum(tokens).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.sum(tokens).over(whole).alias("total"),
+        F.min(opening).over(whole).alias("opening"),
+    )
+    in_slices = scan(
+        large,
         ["conv_id"],
-        ["unnumbered", "turn", "role", "text"],
+        _TURN_ORDER,
         [F.col("unnumbered"), F.floor(F.col("turn") / _TURNS_PER_SLICE)],
-        earlier=before(F.sum, F.col("tokens")),
-        total=overall(F.sum, F.col("tokens")),
+        earlier=before(F.sum, tokens),
+        total=overall(F.sum, tokens),
         opening=overall(F.min, opening),
     )
+    return at_once, in_slices
+
+
+def _rendered_turns(summed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each turn with its place on the token axis, where 0 is the end of the system turn."""
 
     def head(role: Column) -> Column:
         return F.concat(F.lit(template.turn_start), role, F.lit(template.text_start))
@@ -147,7 +173,7 @@ def _windows(turns: DataFrame, max_tokens: int, history_tokens: int) -> DataFram
         .agg(
             F.sort_array(F.collect_list(turn)).alias("turns"),
             F.collect_set(F.when(is_own, F.col("window"))).alias("windows"),
-            *(F.any_value(name).alias(name) for name in ("system", "system_tokens")),
+            *(F.any_value(name).alias(name) for name in ("system", "system_tokens", "total")),
         )
     )
     new = F.filter("turns", lambda turn: turn["window"] == F.col("window"))
@@ -173,13 +199,16 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     count_tokens: Callable[[Column], Column] = estimated_tokens,
     loss_on_turn_end: bool = False,
+    max_unsliced_bytes: int = 1 << 16,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows.
 
     A window has ``conv_id``, an ascending ``window`` number, its ``text``, the ``loss_spans`` in it
     (``start`` from 0 and ``length``, in code points), ``n_new_turns``, which are its last ones,
-    ``n_tokens`` and ``over_budget``. No turn is ever cut: one that doesn't fit beside the system
-    turn gets a window of its own, which is over budget. History takes at most half of a window.
+    ``n_tokens``, ``over_budget``, and ``is_whole`` if it shows the entire conversation. No turn is
+    ever cut: one that doesn't fit beside the system turn gets a window of its own, which is over
+    budget. History takes at most half of a window. ``max_unsliced_bytes``, the size above which a
+    conversation is spread over tasks, changes only the work and never the result.
 
     The system turn is a conversation's first turn if its role is ``system``. A null role or text is
     empty, a null ``turn`` comes last, and null ids form one conversation. Rows with the same
@@ -187,7 +216,9 @@ def format_conversations(
     """
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("max_tokens must be positive and history_tokens not negative")
-    turns = _rendered_turns(conversations, template, count_tokens)
+    by_size = _with_prefix_sums(_counted_turns(conversations, count_tokens), max_unsliced_bytes)
+    rendered = (_rendered_turns(turns, template) for turns in by_size)
+    windows = stack(*(_windows(turns, max_tokens, history_tokens) for turns in rendered))
     is_later = F.col("window") > 0
     system = F.when(is_later, F.col("system")).otherwise("")
     n_tokens = (
@@ -209,7 +240,7 @@ def format_conversations(
     walk = F.aggregate("turns", F.struct(F.length(system).alias("offset"), no_spans), advance)
     closing = F.lit(template.turn_end)
     shown = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], closing))
-    return _windows(turns, max_tokens, history_tokens).select(
+    return windows.select(
         "conv_id",
         "window",
         F.concat(system, F.array_join(shown, "")).alias("text"),
@@ -217,6 +248,7 @@ def format_conversations(
         "n_new_turns",
         n_tokens.alias("n_tokens"),
         (n_tokens > max_tokens).alias("over_budget"),
+        (~is_later & (F.array_max("turns.end") == F.col("total"))).alias("is_whole"),
     )
 
 
@@ -238,19 +270,22 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     """Per conversation, sizes and SHA-256 digests of the turns and the loss text that read back.
 
     They show that formatting lost and repeated nothing. SHA-256 can't be put together from parts,
-    so this audit, unlike the formatting, needs each conversation to fit into one row.
+    so this audit, unlike the formatting, needs each conversation to fit into one row. Only those
+    of several windows are shuffled for it; the others are digested where they are.
     """
     newline = F.lit("\n")
     lines = F.transform(
         "new_turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline)
     )
-    part = F.struct("window", F.array_join(lines, "").alias("transcript"), "loss_text")
 
-    def digest(field: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(part))[field], ""), 256)
+    def digest(text: str) -> Column:
+        in_place = F.max(F.when(F.col("is_whole"), F.sha2(text, 256)))
+        parts = F.collect_list(F.when(~F.col("is_whole"), F.struct("window", text)))
+        return F.coalesce(in_place, F.sha2(F.array_join(F.sort_array(parts)[text], ""), 256))
 
     return (
         read_windows(windows, template)
+        .withColumn("transcript", F.array_join(lines, ""))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("new_turns")).alias("n_turns"),

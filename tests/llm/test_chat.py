@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from tests.llm.corpus import by_id, prose, table
+from tests.rows import values
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TRAPS = [
@@ -75,6 +76,7 @@ def test_windows_fit_and_teach_every_answer_once(spark, budget, history):
             assert repeated == seen[len(seen) - len(repeated) :] and tokens(repeated) <= history
             assert window.n_tokens == tokens(shown)
             assert window.over_budget == (tokens(shown) > budget)
+            assert window.is_whole == (len(new) == len(chat))
             assert not window.over_budget or len(shown) <= len(system) + 1
             taught += [window.text[s.start : s.start + s.length] for s in window.loss_spans]
             seen += new
@@ -97,6 +99,21 @@ def test_nulls_ties_repeats_and_a_very_long_turn_read_back(spark):
     assert found[None][1:5] == (2, sha256("user\n\nassistant\n\n"), 0, sha256(""))
 
 
+def test_slicing_a_conversation_changes_no_window(spark):
+    roles = ["system", "user", "assistant", None]
+    rows = [
+        (key, None if at == 7 else at // 2 * 300, roles[at % 4], prose(at, at % 9))
+        for key, length in [(None, 40), (1, 1), (2, 3), (3, 90)]
+        for at in range(length)
+    ]
+    turns = table(spark, rows + rows[:5], SCHEMA)
+    sliced, mixed, unsliced = (
+        values(format_conversations(turns, 80, 30, max_unsliced_bytes=bound))
+        for bound in (0, 1000, 1 << 30)
+    )
+    assert sliced == mixed == unsliced and len(sliced) > 20
+
+
 def test_the_end_marker_can_be_taught_too(spark):
     turns = table(spark, [(1, 0, "assistant", "hi")], SCHEMA)
     window = format_conversations(turns, loss_on_turn_end=True).first()
