@@ -6,6 +6,7 @@ much further away than the nearest one. Distances within those lists are exact.
 
 Only a bounded sample and the centroids are held in one place. A long list is cut into shards and
 its queries into blocks, so a cluster that holds a third of all vectors is spread over many tasks.
+Of many copies of one vector, a search compares only those that can win the tie between them.
 """
 
 import math
@@ -26,7 +27,7 @@ from playtally.llm.centroids import (
     squared_distances,
 )
 from playtally.llm.sampling import bounded_sample
-from playtally.llm.tasks import matrix_of, share
+from playtally.llm.tasks import broadcast_if_few, matrix_of, share
 from playtally.sources.workspace import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
@@ -175,6 +176,22 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _contenders(postings: DataFrame, k: int) -> DataFrame:
+    """The postings that can be among some query's ``k`` nearest.
+
+    Equal vectors tie, and ties go to the smaller id. So the first ``k + 1`` ids of a vector, one of
+    which may be the query's own, give the same result as all of them.
+    """
+    hashed = postings.withColumn("hash", F.xxhash64("vector"))
+    counts = hashed.groupBy("hash").count()
+    repeated = broadcast_if_few(materialize(counts.where(F.col("count") > k + 1)))
+    rare, copies = (hashed.join(repeated, "hash", how) for how in ("left_anti", "left_semi"))
+    # Spark applies a limit on a rank before the shuffle too, so no task gets all the copies.
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    leading = copies.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
+    return rare.unionByName(materialize(leading.drop("place"))).drop("hash")
+
+
 def _queries(index: VectorIndex, queries: DataFrame, key: str, vector: str) -> DataFrame:
     return _usable(queries, key, vector).where(F.size("vector") == index.dimensions)
 
@@ -242,7 +259,7 @@ def search(
     routed = materialize(asked.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))
     probes, postings = (
         rows.select("vec_id", "vector", F.explode("lists").alias("list"))
-        for rows in (routed, index.postings)
+        for rows in (routed, _contenders(index.postings, k))
     )
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:

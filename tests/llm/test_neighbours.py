@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from playtally.llm.neighbours import IndexSettings, build_index, search, tune_probing
+from playtally.llm.neighbours import IndexSettings, Probing, build_index, search, tune_probing
 from tests.llm.corpus import table
+from tests.measuring import most_rows_in_a_step
 from tests.rows import values
 
 
@@ -54,6 +55,18 @@ def test_recall_with_a_third_of_the_vectors_alike(spark):
     assert [row[2:] for row in found[:10]] == [(twin, 0) for twin in range(3, 33, 3)]
 
 
+def test_copies_of_one_vector_are_not_all_compared_with_each_other(spark):
+    frame = embeddings(spark, [(key, [1.0, 2.0]) for key in [*range(600), *[0, 1] * 20]])
+    index = build_index(frame, IndexSettings(shard_vectors=16, block_queries=16))
+    expected = [
+        (query, rank, twin, 0)
+        for query in range(600)
+        for rank, twin in enumerate([twin for twin in range(4) if twin != query][:3], 1)
+    ]
+    assert values(search(index, frame, Probing(), k=3)) == expected
+    assert most_rows_in_a_step(spark, lambda: [search(index, frame, Probing(), k=3)]) <= 3 * 640
+
+
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [9.0, 9.0]), (3, [1.0, 2.0]), (2, [-1.0, 0.0])]
