@@ -56,7 +56,10 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Probing:
-    """A query reads its ``min_lists`` nearest lists, and up to ``max_lists`` within the ratio."""
+    """A query reads its ``min_lists`` nearest lists, and up to ``max_lists`` within the ratio.
+
+    If these hold too few vectors for a full answer, it reads on until there are enough.
+    """
 
     min_lists: int = 4
     max_lists: int = 16
@@ -73,10 +76,14 @@ class Probing:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored rows of ``vec_id``, ``vector`` and the ``lists`` it is posted to, and their graph."""
+    """Stored rows of ``vec_id``, ``vector`` and the ``lists`` it is posted to, and their graph.
+
+    ``list_sizes`` counts every id once, in the list of its nearest centroid.
+    """
 
     postings: DataFrame
     graph: Broadcast
+    list_sizes: np.ndarray
     dimensions: int
     settings: IndexSettings
 
@@ -103,11 +110,23 @@ def _post(vectors: np.ndarray, centroids: np.ndarray, settings: IndexSettings) -
     return _chosen_lists(lists, squares <= max(settings.replica_ratio, 1) ** 2 * squares[:, :1])
 
 
-def _probe(queries: np.ndarray, graph: CentroidGraph, probing: Probing) -> pa.ListArray:
-    lists, distances = graph.search(queries, probing.max_lists)
+def _probe(
+    queries: np.ndarray, graph: CentroidGraph, sizes: np.ndarray, probing: Probing, k: int
+) -> pa.ListArray:
+    # Even the smallest lists hold k ids besides the query's own, if this many are read.
+    sufficient = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
+    lists, distances = graph.search(queries, max(probing.max_lists, sufficient))
     chosen = distances <= probing.distance_ratio * distances[:, :1]
+    chosen[:, probing.max_lists :] = False
     chosen[:, : probing.min_lists] = True
-    return _chosen_lists(lists, chosen)
+    in_nearer_lists = np.cumsum(sizes[lists], axis=1) - sizes[lists]
+    return _chosen_lists(lists, chosen | (in_nearer_lists <= k))
+
+
+def _list_sizes(postings: DataFrame, n_lists: int) -> np.ndarray:
+    homes = postings.groupBy("vec_id").agg(F.min(F.col("lists")[0]).alias("list"))
+    sizes = dict(homes.groupBy("list").count().collect())
+    return np.array([sizes.get(number, 0) for number in range(n_lists)])
 
 
 def build_index(
@@ -139,7 +158,7 @@ def build_index(
         return pa.concat_arrays([_post(chunk, centroids, settings) for chunk in chunks])
 
     postings = materialize(rows.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))
-    return VectorIndex(postings, graph, dimensions, settings)
+    return VectorIndex(postings, graph, _list_sizes(postings, len(distinct)), dimensions, settings)
 
 
 def _nearest_in_block(queries: pa.Table, members: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
@@ -227,8 +246,8 @@ def tune_probing(
     )
     probing, graph = Probing(), index.graph.value
     while truth:
-        probed = _probe(matrix_of(sample["vector"]), graph, probing).to_pylist()
-        read = dict(zip(sample["vec_id"].to_pylist(), map(set, probed)))
+        probed = _probe(matrix_of(sample["vector"]), graph, index.list_sizes, probing, k)
+        read = dict(zip(sample["vec_id"].to_pylist(), map(set, probed.to_pylist())))
         recall = sum(not read[row.query_id].isdisjoint(row.lists) for row in truth) / len(truth)
         if recall >= min_recall or probing.min_lists >= len(graph.centroids):
             return probing, recall
@@ -244,16 +263,17 @@ def search(
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
-    """Up to ``k`` rows per query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    """``k`` rows per query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A query
-    never finds its own id. Queries that ``build_index`` would leave out find nothing. Rows that
-    share an id count as one, at the smallest of their distances.
+    never finds its own id, and finds all others if there are fewer than ``k``. Queries that
+    ``build_index`` would leave out find nothing. Rows that share an id count as one, at the
+    smallest of their distances.
     """
-    graph, settings = index.graph, index.settings
+    graph, sizes, settings = index.graph, index.list_sizes, index.settings
 
     def lists(vectors: pa.Array) -> pa.Array:
-        return _probe(matrix_of(vectors), graph.value, probing)
+        return _probe(matrix_of(vectors), graph.value, sizes, probing, k)
 
     asked = _queries(index, queries, key, vector)
     routed = materialize(asked.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))

@@ -67,6 +67,16 @@ def test_copies_of_one_vector_are_not_all_compared_with_each_other(spark):
     assert most_rows_in_a_step(spark, lambda: [search(index, frame, Probing(), k=3)]) <= 3 * 640
 
 
+@pytest.mark.parametrize("k", [40, 500])
+def test_a_query_reads_on_until_its_answer_is_full(spark, k):
+    vectors = np.random.default_rng(2).normal(size=(200, 4)).tolist()
+    frame = embeddings(spark, list(enumerate(vectors)) * 2)
+    index = build_index(frame, IndexSettings(list_size=8))
+    found = search(index, frame.where("vec_id < 5"), Probing(min_lists=1, max_lists=1), k=k)
+    ranks = range(1, min(k, 199) + 1)
+    assert values(found, "query_id", "rank") == [(q, rank) for q in range(5) for rank in ranks]
+
+
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [9.0, 9.0]), (3, [1.0, 2.0]), (2, [-1.0, 0.0])]
