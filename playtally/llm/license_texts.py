@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,6 +98,22 @@ FULL_TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# Licences too long to quote: the first word, the number of words and the SHA-256 of the published
+# text in canonical form. A second line is that of the terms without the appendix on applying them.
+_LONG_TEXTS = """
+Apache-2.0 apache   1588 f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2
+Apache-2.0 apache   1417 24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe
+CC0-1.0    creative 1084 558bc419b6ea55502c76e80409749c0e8663e2af655c91e4c43aea33c7fa3cb7
+GPL-2.0    gnu      2955 2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee
+GPL-2.0    gnu      2484 80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39
+GPL-3.0    gnu      5651 27045eb4a588989d574eb62c4cbcb9fec5eb4b8df4bc3f93999d803782a0d23f
+GPL-3.0    gnu      5208 ed80ab93321504186132c0e70b8a132fe7306087267b12be4d70d18644fcaf6e
+LGPL-2.1   gnu      4375 5cadd50fdffdb99e621fa980b19f270be7d7a45b68e67e4cae026fb0ff161202
+LGPL-2.1   gnu      4039 104db488454958dcb72bc9cca4032879344607cc2f64866afd5360f4252bde5c
+LGPL-3.0   gnu      1215 d5543e546f075542e73106c8e9296023cff6cef72053ef0c60c7fecc67a0ed9b
+MPL-2.0    mozilla  2405 b43ed66f4093c30276efc48ee1f44a8d83e1e699706b5ffdd6bf0200484e7d59
+"""
+
 # SPDX identifiers, with the licence's category, full name and version.
 _LICENSES = {
     "CC0-1.0": ("public_domain", "Creative Commons Zero", "1.0"),
@@ -109,6 +126,7 @@ _LICENSES = {
     "MPL-2.0": ("copyleft", "Mozilla Public License", "2.0"),
     "GPL-2.0": ("copyleft", "GNU General Public License", "2.0"),
     "GPL-3.0": ("copyleft", "GNU General Public License", "3.0"),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License", "3.0"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License", "3.0"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike", "4.0"),
@@ -119,6 +137,24 @@ _SUBJECTS = ("", "This work is", "This software is", "This project is")
 _VERBS = ("licensed", "released", "distributed")
 
 
+class LicenseDigest(NamedTuple):
+    """All that is needed to recognise one wording of a licence."""
+
+    license: str
+    category: str | None
+    opening: str
+    n_words: int
+    digest: bytes
+
+
+def long_license_digests() -> list[LicenseDigest]:
+    """The full texts of the Apache, CC0, GNU and Mozilla licences."""
+    return [
+        LicenseDigest(name, _LICENSES[name][0], opening, int(n_words), bytes.fromhex(digest))
+        for name, opening, n_words, digest in map(str.split, _LONG_TEXTS.strip().splitlines())
+    ]
+
+
 def _wordings(identifier: str, name: str, version: str) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {identifier}"
     if identifier in FULL_TEXTS:

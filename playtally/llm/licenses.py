@@ -12,14 +12,14 @@ import hashlib
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.license_texts import CATEGORIES
+from playtally.llm.license_texts import CATEGORIES, LicenseDigest
 from playtally.llm.tasks import per_text, share
 
 # Spellings that don't change what a licence means, with the one that stands for them.
@@ -87,9 +87,22 @@ def _passages(text: bytes, lengths_by_opening: Mapping[str, set[int]]) -> list[t
     return passages
 
 
+def _digests_of(known: DataFrame, max_bytes: int) -> set[LicenseDigest]:
+    wordings = known.select("license", "category", "text").dropna(subset=["license", "text"])
+    size = wordings.agg(F.sum(F.octet_length(F.concat_ws(" ", *wordings.columns)))).first()[0]
+    if (size or 0) > max_bytes:
+        raise ValueError(f"the known licences take {size} bytes, more than {max_bytes}")
+    return {
+        LicenseDigest(name, category, words[0], len(words), _digest(words))
+        for name, category, wording in wordings.collect()
+        if (words := list(chain.from_iterable(_canonical_lines(wording).values())))
+    }
+
+
 def scan_licenses(
     documents: DataFrame,
     known: DataFrame,
+    digested: Iterable[LicenseDigest] = (),
     max_known_bytes: int = 32 << 20,
     key: str = "doc_id",
     text: str = "text",
@@ -101,20 +114,16 @@ def scan_licenses(
     several licences share finds them all. A finding has the ``license``, its ``first_line`` and
     ``last_line``, and whether it is the ``entire`` document. ``category`` is the strictest found by
     the order of ``CATEGORIES``, or null. ``digest`` is that of the entire canonical text.
+    ``digested`` adds wordings that are known only by their digest.
 
     Documents are read whole; a null text is empty and has no licence. Rows that share a key, null
     included, are reported together under the smallest digest. Other columns are ignored.
     """
     spark = documents.sparkSession
-    wordings = known.select("license", "category", "text").dropna(subset=["license", "text"])
-    size = wordings.agg(F.sum(F.octet_length(F.concat_ws(" ", *wordings.columns)))).first()[0]
-    if (size or 0) > max_known_bytes:
-        raise ValueError(f"the known licences take {size} bytes, more than {max_known_bytes}")
     digests, lengths_by_opening = set(), defaultdict(set)
-    for name, category, wording in wordings.collect():
-        if words := list(chain.from_iterable(_canonical_lines(wording).values())):
-            digests.add((_digest(words), name, category))
-            lengths_by_opening[words[0]].add(len(words))
+    for wording in _digests_of(known, max_known_bytes).union(digested):
+        digests.add((wording.digest, wording.license, wording.category))
+        lengths_by_opening[wording.opening].add(wording.n_words)
     catalog = spark.createDataFrame(list(digests), "digest binary, license string, category string")
     openings = share(spark, dict(lengths_by_opening))
 

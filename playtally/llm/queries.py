@@ -15,7 +15,7 @@ from playtally.llm import (
     site_style,
     toxicity,
 )
-from playtally.llm.license_texts import known_licenses
+from playtally.llm.license_texts import known_licenses, long_license_digests
 from playtally.llm.sampling import in_fold
 from playtally.llm.tables import read_corpus_table
 from playtally.llm.unigram import count_vocabulary
@@ -109,7 +109,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences that it states."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return licenses.scan_licenses(documents, known_licenses(spark))
+    return licenses.scan_licenses(documents, known_licenses(spark), long_license_digests())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Licence texts match however they are dressed, and not once their words change."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from playtally.llm.license_texts import FULL_TEXTS, known_licenses
+from playtally.llm.license_texts import FULL_TEXTS, known_licenses, long_license_digests
 from playtally.llm.licenses import scan_licenses
 from tests.llm.corpus import by_id, documents, prose, table
 
@@ -51,6 +52,24 @@ def test_whole_lines_inside_a_document_are_found(spark):
     assert found.category == "restricted"
 
 
+def test_the_long_licences_that_the_system_ships_are_found(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    names |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    paths = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(path.exists() for path in paths):
+        pytest.skip("this system has no copies of the published licences")
+    apache, *others = (path.read_text() for path in paths)
+    # The copyright holder is made up.
+    signed = apache.replace("[yyyy] [name of copyright owner]", "2021 Nobody Ltd.")
+    quoted = f"{prose(1)}\n{apache.partition('APPENDIX:')[0]}\n{prose(2)}"
+    texts = [apache, *others, signed.upper(), quoted, quoted.replace("irrevocable", "revocable")]
+    frame = documents(spark, list(enumerate(texts)))
+    found = by_id(scan_licenses(frame, known_licenses(spark).limit(0), long_license_digests()))
+    expected = [[name] for name in (*names.values(), "Apache-2.0", "Apache-2.0")] + [[]]
+    assert [found[number].licenses for number in range(len(texts))] == expected
+    assert all(any(finding.entire for finding in found[number].findings) for number in range(8))
+
+
 def test_odd_rows_and_a_catalog_of_ones_own(spark):
     wordings = [("A", "odd", "Do as you like")] * 2 + [("B", None, "do AS you like!")]
     wordings += [("C", "odd", "..."), ("D", "odd", None), (None, "odd", "nameless")]
