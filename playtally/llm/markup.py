@@ -22,7 +22,12 @@ _TEXT_BLOCKS = _names(
     "summary tbody tfoot thead tr"
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS
-_UNSEEN = _names("button iframe noscript object script select style svg template textarea title")
+_UNSEEN = _names(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video"
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OPEN_MARKUP = re.compile(r"<[a-z/!?][^>]*", re.IGNORECASE)
 _NEVER_OPEN = _names(
     "area base body col embed head html img input link meta param source track wbr"
 )
@@ -40,12 +45,16 @@ _CLOSES = {
 # Elements, ARIA roles and words in classes and ids by which pages declare their furniture.
 _FURNITURE_TAGS = _names("aside dialog footer menu nav")
 _FURNITURE_ROLES = _names("alert banner complementary contentinfo dialog menu navigation search")
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo "
-    "related replies share sidebar social sponsor sponsored subscribe widget"
+_ADVERT_WORDS = _names("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead "
+    "menu modal nav navbar navigation newsletter notice popup related replies respond share "
+    "sidebar social subscribe widget"
 )
 _STORY_WORDS = _names("article entry post story")
+# Classes such as "has-sidebar" or "tag-cookies" say what goes with an element, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_A-Z]\S*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def digest(text: str, seed: int = 0) -> int:
@@ -53,6 +62,24 @@ def digest(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _given_names(tag: str, attributes: dict[str, str]) -> str:
+    """What the page's author calls an element: its classes, its id, and its tag if custom."""
+    custom = tag if "-" in tag else ""
+    return _QUALIFIER.sub("", f"{custom} {attributes.get('class', '')} {attributes.get('id', '')}")
+
+
+def _words_in(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _is_inline_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """Standard inline elements count only as adverts: a "comment" span is highlighted code."""
+    if "-" not in tag and "class" not in attributes and "id" not in attributes:
+        return False
+    telling = _FURNITURE_WORDS if "-" in tag else _ADVERT_WORDS
+    return not telling.isdisjoint(_words_in(_given_names(tag, attributes)))
+
+
 @dataclass
 class Node:
     """A container on a page. Pages of one host give the same ``key`` to the same place.
@@ -69,6 +96,7 @@ class Node:
     main: int = 0
     declared_furniture: bool = False
     named_as_furniture: bool = False
+    is_form: bool = False
     chars: int = 0
     headline_chars: int = 0
     link_chars: int = 0
@@ -89,7 +117,9 @@ class Page(HTMLParser):
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._unseen_from = 0
         self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        # A page that was cut off may end inside a tag or a comment, which is not text.
+        if not _OPEN_MARKUP.fullmatch(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,11 +132,14 @@ class Page(HTMLParser):
             self._close_implied(tag)
         depth, (_, node, block) = len(self._open), self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        style = attributes.get("style", "").replace(" ", "")
-        hidden = "hidden" in attributes or "display:none" in style
+        is_block = tag in _BLOCKS
+        if not is_block and _is_inline_furniture(tag, attributes):
+            self._end_block()
+            is_block = True
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if not self._unseen_from and (hidden or tag in _UNSEEN):
             self._unseen_from = depth
-        if tag in _BLOCKS:
+        if is_block:
             block = depth
             node = node if self._unseen_from else self._node_for(tag, attributes, node)
         self._open.append((tag, node, block))
@@ -118,7 +151,7 @@ class Page(HTMLParser):
         if self._depths[tag]:
             depth = self._depths[tag][-1]
             may_close_blocks = tag in _BLOCKS or tag == "a" or depth == self._unseen_from
-            if may_close_blocks or depth > self._open[-1][2]:
+            if may_close_blocks or depth >= self._open[-1][2]:
                 self._close_from(depth)
 
     def handle_data(self, data: str) -> None:
@@ -158,8 +191,11 @@ class Page(HTMLParser):
 
     def _node_for(self, tag: str, attributes: dict[str, str], parent_index: int) -> int:
         parent = self.nodes[parent_index]
-        names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
+        if tag in _TEXT_BLOCKS and not attributes:
+            parent.layout.append(tag)
+            return parent_index
+        names = _given_names(tag, attributes)
+        words = _words_in(names)
         # A number that stands apart, as in "post-123", differs from page to page.
         label = " ".join([tag, *re.sub(r"(?<=[-_])\d+|\d{3,}", "", names).split()])
         role = attributes.get("role")
@@ -173,7 +209,6 @@ class Page(HTMLParser):
         is_page_header = is_header and not (
             parent.article or parent.main or _STORY_WORDS & {*words}
         )
-        is_named = is_page_header or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
         self.nodes.append(
             Node(
                 key=digest(f"{label} {self._siblings[parent_index, label]}", parent.key),
@@ -182,7 +217,8 @@ class Page(HTMLParser):
                 article=index if "article" in (tag, role) else parent.article,
                 main=index if "main" in (tag, role) else parent.main,
                 declared_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-                named_as_furniture=is_named,
+                named_as_furniture=is_page_header or not _FURNITURE_WORDS.isdisjoint(words),
+                is_form=tag == "form",
             )
         )
         return index

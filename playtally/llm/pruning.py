@@ -27,16 +27,24 @@ class SiteNode(NamedTuple):
 
 
 def furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes the markup calls furniture. A name doesn't count on a wrapper of the story."""
+    """Which nodes the markup calls furniture. A name doesn't count on a wrapper of the story.
+
+    Nor does a form count that holds the entire page, menus and all, as some frameworks write it.
+    """
     prose = [node.chars - node.link_chars for node in nodes]
     has_story = [bool(node.headline_chars) or node.main == at for at, node in enumerate(nodes)]
+    has_parts = [False] * len(nodes)
     for at in range(len(nodes) - 1, 0, -1):
-        prose[nodes[at].parent] += prose[at]
-        has_story[nodes[at].parent] |= has_story[at]
+        node = nodes[at]
+        is_part = node.article == at or node.declared_furniture or node.named_as_furniture
+        prose[node.parent] += prose[at]
+        has_story[node.parent] |= has_story[at]
+        has_parts[node.parent] |= has_parts[at] or is_part
     found = [False]
     for at, node in enumerate(nodes[1:], 1):
         is_wrapper = has_story[at] and 2 * prose[at] > prose[0]
-        is_named = node.named_as_furniture and not is_wrapper
+        is_plain_form = node.is_form and not (has_parts[at] and prose[at] == prose[0])
+        is_named = (node.named_as_furniture or is_plain_form) and not is_wrapper
         found.append(found[node.parent] or node.declared_furniture or is_named)
     return found
 

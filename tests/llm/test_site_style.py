@@ -5,6 +5,7 @@ import math
 import pytest
 
 from playtally.llm.markup import Page
+from playtally.llm.pruning import main_text
 from playtally.llm.site_style import ExtractionSettings, extract_main_text, site_style_trees
 from tests.llm.corpus import prose, table
 from tests.rows import values
@@ -103,5 +104,32 @@ def test_markup_decides_where_there_is_no_repetition(spark):
     assert extracted(spark, rows + twins) == [(None, "Twice", 5)] * 2 + expected
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<main><div class="post tag-social category-ads">{}</div></main><footer>Bye</footer>',
+        '<main><article class="post has-comments">{}</article></main>',
+        '<div class="layout withSidebar"><article>{}</article><div class="sidebar">More</div>',
+        '<form id="page"><div class="menu">Home</div><div>{}</div></form>',
+        '<article>{}<span class="ad">Buy <b>now</b></span><ins class="adsbygoogle">Sale</ins>',
+        "<article><cookie-banner><p>Accept?</p></cookie-banner>{}<site-footer>Bye</site-footer>",
+        "<article><video><source src=a>No video</video>{}<canvas>No canvas</canvas></article>",
+        '<article>{}<p style="DISPLAY : None">Gone<p style="visibility:hidden">Gone</article>',
+        '<div>{}</div><div id="disqus_thread">First!</div><div id="respond">Reply</div>',
+        "<article>{}<!-- cut off",
+        '<article>{}<a href="/cut',
+    ],
+)
+def test_common_layouts_give_the_whole_story_and_nothing_else(html):
+    story = f'<h2>Title</h2><p>{prose(1)} <span class="comment"># code</span></p>'
+    found = main_text(Page("site", html.format(story)), {}, 0.7, use_markup=True)
+    assert found == f"Title {prose(1)} # code"
+
+
+def test_posts_with_different_topics_share_their_place_in_the_tree():
+    first, second = (Page("site", f'<div class="post tag-{topic}">') for topic in ("cats", "dogs"))
+    assert first.nodes[1].key == second.nodes[1].key
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extracted(spark, []) == []
