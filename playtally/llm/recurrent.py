@@ -80,13 +80,18 @@ def window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray) ->
 
 
 def gradients(
-    weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray
+    weights: Weights, vectors: np.ndarray, windows: np.ndarray, labels: np.ndarray, leak: float = 0
 ) -> tuple[Weights, np.ndarray]:
-    """The gradients of the windows' mean log loss, by the weights and by the input vectors."""
+    """The gradients of the windows' mean log loss, by the weights and by the input vectors.
+
+    A label is taken to be positive with probability ``leak`` whatever its window holds.
+    """
     run = _Step(*map(np.stack, zip(*_unroll(weights, vectors, windows))))
     attention, evidence = _attend(weights["heads"] @ run.state, windows)
     pooled = (attention * evidence).sum(axis=0)
-    error = (sigmoid(pooled + weights["bias"]) - labels).astype(vectors.dtype) / len(labels)
+    chance = sigmoid(pooled + weights["bias"])
+    explained = labels * chance / (chance + leak * (1 - chance)) if leak else labels
+    error = (chance - explained).astype(vectors.dtype) / len(labels)
     by_heads = _both_ways(np.stack([attention * (evidence - pooled), attention], axis=1) * error)
 
     to_candidate = (1 - run.update) * (1 - run.candidate**2)

@@ -4,6 +4,7 @@ The model has a fixed size and is fitted on a bounded sample of the labelled doc
 are broadcast. No text is shuffled except those that are collected for training.
 """
 
+import warnings
 from functools import reduce
 
 import numpy as np
@@ -69,7 +70,7 @@ def fit_toxicity(
 
     Other labels, null keys, texts without words and labels without a document are ignored. A
     document with both labels is toxic, and copies of a text count once. Without a usable example of
-    each class, the model scores every text 0.
+    each class it warns, and the model scores every text 0.
     """
     marked = materialize(
         labels.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"))
@@ -92,6 +93,7 @@ def fit_toxicity(
         for member, total in zip(in_class, counts.texts)
     ]
     if not all(examples):
+        warnings.warn("no usable example of clean or of toxic text: nothing will count as toxic")
         return ToxicityModel(settings)
     return train(examples, counts, n_toxic / n_clean, settings)
 

@@ -47,6 +47,8 @@ class ToxicitySettings:
 
     Of each class, the features of at most ``max_labelled`` texts are counted. At most
     ``max_examples`` of these, none over ``max_example_bytes``, are collected to fit the network.
+    ``unexplained`` is the chance that a text is labelled toxic for no reason that the network can
+    see. Allowing for such labels keeps it from blaming their ordinary words.
     """
 
     window: int = 256
@@ -59,11 +61,14 @@ class ToxicitySettings:
     batch_per_class: int = 12
     learning_rate: float = 0.03
     embedding_rate: float = 0.001
+    unexplained: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("stride must lie between 1 and window, or words would be skipped")
+        if not 0 <= self.unexplained < 0.5:
+            raise ValueError("unexplained must be at least 0 and less than 0.5")
 
 
 def counted_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +193,9 @@ def train(
         batch = _Batch(texts, labels, settings)
         vectors = batch.vectors(weights, statistics_of_others, dropout=random)
         worst = batch.worst_windows(window_logits(weights, vectors, batch.windows))
-        slopes, by_vectors = gradients(weights, vectors, batch.windows[:, worst], labels)
+        slopes, by_vectors = gradients(
+            weights, vectors, batch.windows[:, worst], labels, settings.unexplained
+        )
         slopes |= batch.embedding_gradients(by_vectors)
         pace = min(1.0, 2 * (1 - step / settings.steps))
         optimiser.step(slopes, {name: pace * rate for name, rate in rates.items()})

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from playtally.llm.recurrent import PADDING, gradients, initial_weights, window_logits
+from playtally.llm.recurrent import PADDING, gradients, initial_weights, sigmoid, window_logits
 from playtally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from playtally.llm.toxicity_model import ToxicitySettings
 from tests.llm.corpus import by_id, documents, insulting, prose, table
@@ -29,7 +29,8 @@ def model(spark):
     return fit_toxicity(documents(spark, rows + copies), labels(spark, marks), SMALL)
 
 
-def test_gradients_equal_finite_differences():
+@pytest.mark.parametrize("leak", [0, 0.1])
+def test_gradients_equal_finite_differences(leak):
     random = np.random.default_rng(1)
     weights = {name: w.astype(float) for name, w in initial_weights(3, 4, random).items()}
     vectors = random.normal(size=(6, 3))
@@ -37,9 +38,10 @@ def test_gradients_equal_finite_differences():
     wanted = np.array([1, 0])
 
     def loss():
-        return np.logaddexp(0, (1 - 2 * wanted) * window_logits(weights, vectors, windows)).mean()
+        positive = leak + (1 - leak) * sigmoid(window_logits(weights, vectors, windows))
+        return -np.log(np.where(wanted, positive, 1 - positive)).mean()
 
-    by_weights, by_vectors = gradients(weights, vectors, windows, wanted)
+    by_weights, by_vectors = gradients(weights, vectors, windows, wanted, leak)
     for array, slopes in [(vectors, by_vectors), *((weights[n], by_weights[n]) for n in weights)]:
         for cell in np.ndindex(array.shape):
             before = loss()
@@ -54,6 +56,13 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert sum((row.score >= 0.5) != (row.doc_id % 4 == 0) for row in found) <= 2
 
 
+def test_clean_texts_that_are_labelled_toxic_do_not_spoil_the_model(spark):
+    rows = documents(spark, [(n, text_of(n)) for n in range(300)])
+    marks = labels(spark, [(n, int(n % 4 == 0 or n % 20 == 1)) for n in range(300)])
+    found = fit_toxicity(rows, marks, SMALL).score([text_of(n).encode() for n in range(1000, 1200)])
+    assert sum((found.field("score").to_numpy() >= 0.5) != (np.arange(200) % 4 == 0)) <= 2
+
+
 def test_odd_texts(spark, model):
     clean = prose(1, 20_000)
     rows = [(1, None), (2, ""), (3, "?!"), (4, clean), (5, f"{clean} {insulting(1, 10)}")]
@@ -78,5 +87,6 @@ def test_a_text_scores_the_same_in_any_company(model):
 def test_without_examples_everything_scores_zero(spark, model):
     nothing = documents(spark, [])
     assert score_toxicity(nothing, model).collect() == []
-    untaught = fit_toxicity(nothing, labels(spark, []))
+    with pytest.warns(UserWarning, match="no usable example"):
+        untaught = fit_toxicity(nothing, labels(spark, []))
     assert values(score_toxicity(documents(spark, [(1, insulting(1))]), untaught), "score") == [0]
