@@ -5,12 +5,16 @@ their input rows unchanged, extra columns included. An empty table stays empty,
 length are read whole. Repeated rows are judged alike, until the third stage keeps one of them.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm import decontamination, language, mixing, simhash, toxicity
 from playtally.llm.queries import plan_language_mixture
 from playtally.llm.tables import read_corpus_table
 from playtally.llm.tasks import prefer_small_batches
+from playtally.sources.files import child
+from playtally.sources.progress import Progress
 from playtally.sources.workspace import Passes
 
 
@@ -64,3 +68,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in a new subfolder of ``folder``.
+
+    After a stop, the next call continues behind the last finished stage, so it must be given the
+    same tables. After a complete run, the next call starts anew. Nothing is overwritten or removed.
+    """
+    progress = Progress(spark, child(folder, "_progress"))
+    outputs = {output.rpartition("-")[0]: output for output in progress.done()}
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in outputs:
+            outputs[name] = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(child(folder, outputs[name]))
+            progress.record(outputs[name])
+        docs = spark.read.parquet(child(folder, outputs[name]))
+    progress.finish()
+    return docs
