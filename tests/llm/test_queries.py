@@ -81,3 +81,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted):
 def test_the_pipeline_passes_an_empty_table_through(spark, planted):
     documents(spark, []).write.parquet(f"{planted[0]}/documents.parquet")
     assert corpus_pipeline.run(spark, planted[0]).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_behind_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(key):
+        def stage(spark, docs, sf_dir):
+            started.append(key)
+            if started == [0, 1]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != key)
+
+        return f"without-{key}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1)])
+    documents(spark, list(enumerate("abc"))).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = spark, str(tmp_path), str(tmp_path / "stages")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumable(*arguments)
+    assert values(corpus_pipeline.run_resumable(*arguments), "doc_id") == [2]
+    assert started == [0, 1, 1]
+    corpus_pipeline.run_resumable(*arguments)
+    assert started == [0, 1, 1, 0, 1]
