@@ -30,10 +30,8 @@ _LOG_ODDS_UNIT = np.float32(1 / 12)
 _MAX_LOGIT, _MAP_STEPS = 12, 25
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.02, 0.05
 
-# By bit, from the highest, and by byte: the bit as -1 or 1, and a 1 followed by the bits before it.
-_BIT, _BYTE = np.ogrid[:8, :256]
-_SIGNS = (2 * (_BYTE >> 7 - _BIT & 1) - 1).astype(np.float32)
-_BYTE_PREFIXES = (_BYTE | 256) >> 8 - _BIT
+# For each bit of a byte, from the highest, how many follow it.
+_LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class ContextSettings:
 
 
 class _Block(NamedTuple):
-    """The bytes of one block per lane, with the cell of each half byte in each context."""
+    """A block of bytes per lane, and their ``cells`` as ``[half, context, lane, byte]``."""
 
     symbols: np.ndarray
     is_text: np.ndarray
@@ -81,20 +79,22 @@ class _Blocks:
     def __getitem__(self, blocks: np.ndarray | slice) -> _Block:
         rows = np.ascontiguousarray(self._views[self._starts[blocks]])
         symbols = rows[:, _HISTORY:]
-        places = np.arange(_HISTORY + _BLOCK)
+        places = np.arange(_HISTORY + _BLOCK, dtype=np.int16)
         last_gap = np.maximum.accumulate((rows <= ord(" ")) * places, axis=1)
         in_word = np.minimum((places - last_gap)[:, _HISTORY - 1 : -1], _HISTORY - 1)
         history = np.ndarray(symbols.shape, "<u8", rows, strides=rows.strides).copy()
         unused_bits = [np.uint64(64 - 8 * order) for order in self._settings.orders]
         unused_bits.append((56 - 8 * in_word).astype(np.uint64))
-        contexts = np.empty((len(rows), len(unused_bits), _BLOCK), np.uint32)
+        cells = np.empty((2, len(unused_bits), len(rows), _BLOCK), np.uint32)
         for number, bits in enumerate(unused_bits):
-            contexts[:, number] = ((history >> bits) + (number << 56)) * MULTIPLIER >> 32
-        high, low = (half.astype(np.uint32)[:, None] for half in (symbols >> 4, symbols & 15))
-        cells = np.stack([contexts, (contexts + high) * np.uint32(MULTIPLIER >> 32)])
+            cells[0, number] = ((history >> bits) + (number << 56)) * MULTIPLIER >> 32
+        high, low = (half.astype(np.uint32) for half in (symbols >> 4, symbols & 15))
+        np.add(cells[0], high, out=cells[1])
+        cells[1] *= np.uint32(MULTIPLIER >> 32)
         cells >>= 32 - self._settings.slot_bits
         cells <<= 4
-        cells |= np.stack([high, low])
+        cells[0] |= high
+        cells[1] |= low
         return _Block(symbols, places[:_BLOCK] < self._remaining[blocks, None], cells)
 
 
@@ -103,7 +103,7 @@ def counted_cells(texts: list[bytes], settings: ContextSettings) -> Iterator[np.
     blocks = _Blocks(texts, settings)
     for start in range(0, len(blocks), _LANES):
         block = blocks[start : start + _LANES]
-        yield block.cells[np.broadcast_to(block.is_text[:, None], block.cells.shape)]
+        yield block.cells[np.broadcast_to(block.is_text, block.cells.shape)]
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -143,24 +143,31 @@ class ContextMixer:
     def code(self, block: _Block, weights: np.ndarray) -> _Outcome:
         """Predict every bit of a block from the bits before it, and see how well that went."""
         packed = self.log_odds.take(block.cells)[..., None].view(np.int8)
-        inputs = np.moveaxis(packed, -1, 1).astype(np.float32, order="C")
-        inputs = inputs.reshape(8, *block.cells.shape[1:])
-        all_seen = inputs.all(axis=2)
+        units = np.moveaxis(packed, -1, 1).reshape(8, *block.cells.shape[1:])
+        all_seen = (units != 0).all(axis=1)
+        inputs = units.astype(np.float32).swapaxes(1, 2)
         by_gate = (weights * _LOG_ODDS_UNIT) @ inputs
-        mixed = np.where(all_seen, by_gate[:, :, 1], by_gate[:, :, 0]).clip(-_MAX_LOGIT, _MAX_LOGIT)
-
-        map_cells = (_BYTE_PREFIXES * _MAP_STEPS).take(block.symbols, axis=1)
-        map_cells += (mixed + _MAX_LOGIT).astype(np.int32)
-        signs = _SIGNS.take(block.symbols, axis=1)
-        odds_against = np.exp(-signs * (mixed + self.corrections.take(map_cells))) * block.is_text
+        mixed = by_gate[:, :, 1].copy()
+        np.copyto(mixed, by_gate[:, :, 0], where=~all_seen)
+        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
+
+        prefixes = (block.symbols | np.int16(256)) >> _LATER_BITS
+        signs = ((prefixes & 1) * 2 - 1).astype(np.float32)
+        map_cells = (prefixes >> 1) * _MAP_STEPS + (mixed + _MAX_LOGIT).astype(np.int16)
+        mixed += self.corrections.take(map_cells)
+        mixed *= signs
+        odds_against = np.exp(np.negative(mixed, out=mixed), out=mixed)
+        odds_against *= block.is_text.astype(np.float32)
         surprise = 1 + odds_against
         by_half = np.log(surprise.reshape(2, 4, -1, _BLOCK).prod(axis=1)).sum(axis=2)
         bits = by_half.sum(axis=0, dtype=np.float64) / np.log(2)
 
-        errors = signs * odds_against / surprise
-        if_seen = errors * all_seen
-        gated = np.stack([errors - if_seen, if_seen], axis=2)
-        slopes = gated @ inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
+        errors = np.divide(odds_against, surprise, out=surprise)
+        errors *= signs
+        gated = np.empty((_N_GATES, *errors.shape), np.float32)
+        np.multiply(errors, all_seen, out=gated[1])
+        np.subtract(errors, gated[1], out=gated[0])
+        slopes = np.moveaxis(gated, 0, 2) @ inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
         return _Outcome(bits, slopes, map_cells, errors)
 
     def score(self, texts: list[bytes]) -> pa.StructArray:
