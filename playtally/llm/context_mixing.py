@@ -12,14 +12,14 @@ Texts advance side by side in lanes; arrays are shaped ``[bit, lane, context or
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from playtally.llm.tasks import struct_of
-from playtally.llm.words import MULTIPLIER, owners_of, ranges, starts_of
+from playtally.llm.words import MULTIPLIER, owners_of, ranges, scramble, starts_of
 
 END = b"\n"
 
@@ -36,23 +36,28 @@ _LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
 
 @dataclass(frozen=True)
 class ContextSettings:
-    """The contexts' lengths in bytes, and the table size: 2^``slot_bits`` slots of 16 counts."""
+    """The contexts' lengths in bytes, and the 2^``slot_bits`` frequent cells to broadcast.
+
+    ``slot_bits`` changes only the work: cells without a slot are looked up in the stored counts.
+    """
 
     orders: tuple[int, ...] = (1, 3, 5)
-    slot_bits: int = 19
+    slot_bits: int = 21
 
     def __post_init__(self) -> None:
         if not all(0 < order <= _HISTORY for order in self.orders) or not 0 < self.slot_bits < 27:
             raise ValueError(f"orders run from 1 to {_HISTORY}, and slot_bits from 1 to 26")
 
-    @property
-    def n_cells(self) -> int:
-        """The number of counts."""
-        return 16 << self.slot_bits
+
+class LogOdds(Protocol):
+    """The predictors: what followed each context."""
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        """The ``packed_log_odds`` of cells, in their shape."""
 
 
 class _Block(NamedTuple):
-    """A block of bytes per lane, and their ``cells`` as ``[half, context, lane, byte]``."""
+    """A block of bytes per lane, and their ``cells`` as ``[context, lane, byte]``."""
 
     symbols: np.ndarray
     is_text: np.ndarray
@@ -72,6 +77,7 @@ class _Blocks:
         self._starts = starts_of(self.n_bytes + _HISTORY)[owners] + offsets
         self._remaining = self.n_bytes[owners] - offsets
         self._settings = settings
+        self._salts = scramble(np.arange(len(settings.orders) + 1, dtype=np.uint64))
 
     def __len__(self) -> int:
         return len(self._starts)
@@ -85,43 +91,37 @@ class _Blocks:
         history = np.ndarray(symbols.shape, "<u8", rows, strides=rows.strides).copy()
         unused_bits = [np.uint64(64 - 8 * order) for order in self._settings.orders]
         unused_bits.append((56 - 8 * in_word).astype(np.uint64))
-        cells = np.empty((2, len(unused_bits), len(rows), _BLOCK), np.uint32)
+        cells = np.empty((len(unused_bits), len(rows), _BLOCK), np.uint64)
         for number, bits in enumerate(unused_bits):
-            cells[0, number] = ((history >> bits) + (number << 56)) * MULTIPLIER >> 32
-        high, low = (half.astype(np.uint32) for half in (symbols >> 4, symbols & 15))
-        np.add(cells[0], high, out=cells[1])
-        cells[1] *= np.uint32(MULTIPLIER >> 32)
-        cells >>= 32 - self._settings.slot_bits
-        cells <<= 4
-        cells[0] |= high
-        cells[1] |= low
+            np.right_shift(history, bits, out=cells[number])
+        cells += self._salts[:, None, None]
+        cells *= MULTIPLIER
+        cells &= ~np.uint64(255)
+        cells |= symbols.astype(np.uint64)
         return _Block(symbols, places[:_BLOCK] < self._remaining[blocks, None], cells)
 
 
 def counted_cells(texts: list[bytes], settings: ContextSettings) -> Iterator[np.ndarray]:
-    """The cell of every context and the half byte that followed it."""
+    """The cell of every context: 56 bits of hash, and then the byte that followed it."""
     blocks = _Blocks(texts, settings)
     for start in range(0, len(blocks), _LANES):
         block = blocks[start : start + _LANES]
         yield block.cells[np.broadcast_to(block.is_text, block.cells.shape)]
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log odds of a 1 at each bit of its half byte, given the bits before it.
+def packed_log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each cell, the log odds of a 1 at each bit of its byte, given the bits before it.
 
-    The four are packed into one number as bytes, so that one look-up fetches them. They are 0 only
-    where nothing was counted.
+    ``counts[n]`` is how often the first ``n`` bits of the byte followed the context. The eight are
+    packed into one number as bytes, so that one look-up fetches them. They are 0 only where nothing
+    was counted.
     """
-    level = counts.reshape(-1, 16).astype(np.float32)
-    table = np.empty((*level.shape, 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = level[:, ::2], level[:, 1::2]
-        level = zeros + ones
-        units = np.rint(np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT)) / _LOG_ODDS_UNIT)
-        units = units.clip(-127, 127).astype(np.int8)
-        units[(units == 0) & (level > 0)] = 1
-        table[:, :, bit] = np.repeat(units, 16 >> bit, axis=1)
-    return table.view(np.int32).ravel()
+    same, other = counts[1:], counts[:-1] - counts[1:]
+    signs = (cells.astype(np.uint8) >> _LATER_BITS[:, 0] & 1) * 2 - 1
+    units = np.rint(np.log((same + _PSEUDO_COUNT) / (other + _PSEUDO_COUNT)) / _LOG_ODDS_UNIT)
+    units = (signs * units).clip(-127, 127).astype(np.int8)
+    units[(units == 0) & (counts[:-1] > 0)] = 1
+    return np.ascontiguousarray(units.T).view(np.uint64).ravel()
 
 
 class _Outcome(NamedTuple):
@@ -136,14 +136,14 @@ class ContextMixer:
     """The predictors' table, the mixer's weights ``[bit, 1, gate, context]`` and the final map."""
 
     settings: ContextSettings
-    log_odds: np.ndarray
+    log_odds: LogOdds
     weights: np.ndarray
     corrections: np.ndarray
 
     def code(self, block: _Block, weights: np.ndarray) -> _Outcome:
         """Predict every bit of a block from the bits before it, and see how well that went."""
         packed = self.log_odds.take(block.cells)[..., None].view(np.int8)
-        units = np.moveaxis(packed, -1, 1).reshape(8, *block.cells.shape[1:])
+        units = np.ascontiguousarray(np.moveaxis(packed, -1, 0))
         all_seen = (units != 0).all(axis=1)
         inputs = units.astype(np.float32).swapaxes(1, 2)
         by_gate = (weights * _LOG_ODDS_UNIT) @ inputs
@@ -192,19 +192,16 @@ def _step(rate: float, slopes: np.ndarray) -> np.ndarray:
     return (rate * slopes).clip(-_MAX_STEP, _MAX_STEP)
 
 
-def train_mixer(counts: np.ndarray, sample: list[bytes], settings: ContextSettings) -> ContextMixer:
-    """Learn the starting weights and the map in one online pass over texts that were counted.
+def train_mixer(log_odds: LogOdds, texts: list[bytes], settings: ContextSettings) -> ContextMixer:
+    """Learn the starting weights and the map in one online pass over texts.
 
-    The sample's own counts are taken out meanwhile, or the mixer would trust rare contexts blindly.
+    ``log_odds`` must leave out a byte's own count, or the mixer would trust rare contexts blindly.
     """
-    own_cells = list(counted_cells(sample, settings))
-    for cells in own_cells:
-        np.add.at(counts, cells, -1)
     n_contexts = len(settings.orders) + 1
     weights = np.full((8, 1, _N_GATES, n_contexts), 1 / n_contexts, np.float32)
     corrections = np.zeros(256 * _MAP_STEPS, np.float32)
-    mixer = ContextMixer(settings, _log_odds(counts), weights, corrections)
-    blocks = _Blocks(sample, settings)
+    mixer = ContextMixer(settings, log_odds, weights, corrections)
+    blocks = _Blocks(texts, settings)
     order = np.random.default_rng(0).permutation(len(blocks))
     for start in range(0, len(order), 4):
         outcome = mixer.code(blocks[order[start : start + 4]], weights)
@@ -212,7 +209,4 @@ def train_mixer(counts: np.ndarray, sample: list[bytes], settings: ContextSettin
         weights += _step(pace * _MIXER_RATE, outcome.weight_slopes.sum(axis=1, keepdims=True))
         by_cell = np.bincount(outcome.map_cells.ravel(), outcome.errors.ravel(), len(corrections))
         corrections += _step(pace * _MAP_RATE, by_cell)
-    for cells in own_cells:
-        np.add.at(counts, cells, 1)
-    mixer.log_odds[:] = _log_odds(counts)
     return mixer

@@ -1,23 +1,27 @@
 """Score texts by how well a context-mixing language model of the corpus predicts them."""
 
+import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.context_mixing import ContextMixer, ContextSettings, counted_cells, train_mixer
-from playtally.llm.counting import count_cells
+from playtally.llm.context_counts import count_contexts
+from playtally.llm.context_mixing import ContextMixer, ContextSettings, LogOdds, train_mixer
 from playtally.llm.sampling import bounded_sample
-from playtally.llm.tasks import per_text, pieces, share
+from playtally.llm.tasks import prefer_small_batches
 from playtally.llm.unigram import Vocabulary, unigram_scores
+from playtally.sources.workspace import materialize
 
-_SCORING_BYTES = 1 << 23
 _MAX_SAMPLE_SHARE = 0.1
 
 
+def _as_bytes(text: str) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
 def fit_language_model(
     documents: DataFrame,
     settings: ContextSettings = ContextSettings(),
@@ -30,17 +34,30 @@ def fit_language_model(
     The sample for the latter is at most a tenth of the rows, within the two bounds. A null text is
     empty, and a repeated row counts each time. With no rows, every bit is an even chance.
     """
-    texts = documents.select(F.coalesce(text, F.lit("")).cast("binary").alias("text"))
+    prefer_small_batches(documents.sparkSession)
+    texts = documents.select(_as_bytes(text).alias("text"))
+    counts = count_contexts(texts, settings)
 
-    def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, piece in pieces(batch["text"]):
-            yield from counted_cells(piece, settings)
+    def learn(piece: list[bytes], log_odds: LogOdds) -> pa.Table:
+        mixer = train_mixer(log_odds, piece, settings)
+        values = np.r_[mixer.weights.ravel(), mixer.corrections].astype(np.float64)
+        n_bytes = np.full(len(values), sum(map(len, piece)) + len(piece))
+        return pa.table({"place": np.arange(len(values)), "value": values, "n_bytes": n_bytes})
 
     total = texts.count()
     limit = min(max_sample_texts, int(_MAX_SAMPLE_SHARE * total))
     short = texts.where(F.length("text") <= max_sample_text_bytes)
-    sample = sorted(set(bounded_sample(short, "text", limit, total).toArrow()["text"].to_pylist()))
-    return train_mixer(count_cells(texts, cells_of, settings.n_cells), sample, settings)
+    texts = bounded_sample(short, "text", limit, total)
+    learned = counts.map_pieces(
+        texts, learn, "place long, value double, n_bytes long", leave_out=True
+    )
+    mean = F.sum(F.col("value") * F.col("n_bytes")) / F.sum("n_bytes")
+    means = np.float32([value for _, value in sorted(learned.groupBy("place").agg(mean).collect())])
+    untaught = train_mixer(counts, [], settings)
+    if not len(means):
+        return untaught
+    weights, corrections = np.split(means, [untaught.weights.size])
+    return ContextMixer(settings, counts, weights.reshape(untaught.weights.shape), corrections)
 
 
 def score_texts(
@@ -57,16 +74,23 @@ def score_texts(
     know ``n_known`` of the text's ``n_tokens``. A null or empty text is only its end. Texts of any
     length are read whole, equal texts score the same, and other columns are ignored.
     """
-    shared = share(documents.sparkSession, model)
-    coded = per_text(
-        lambda texts: shared.value.score(texts),
-        text,
-        "struct<bits:double,n_bytes:long>",
-        _SCORING_BYTES,
+    prefer_small_batches(documents.sparkSession)
+    settings, weights, corrections = model.settings, model.weights, model.corrections
+
+    def code(piece: list[bytes], log_odds: LogOdds) -> pa.Table:
+        scores = ContextMixer(settings, log_odds, weights, corrections).score(piece)
+        digests = pa.array([hashlib.sha256(own).digest() for own in piece])
+        return pa.Table.from_struct_array(scores).append_column("digest", digests)
+
+    texts = documents.select(_as_bytes(text).alias("text"))
+    coded = materialize(
+        model.log_odds.map_pieces(texts, code, "bits double, n_bytes long, digest binary")
     )
-    carried = F.struct(F.col(key).alias("doc_id"), coded.alias("coded")).alias("carried")
-    bits, n_bytes = F.col("carried.coded.bits"), F.col("carried.coded.n_bytes")
-    return unigram_scores(documents.select(carried, F.col(text).alias("text")), vocabulary).select(
+    digest = F.unhex(F.sha2(_as_bytes(text), 256))
+    carried = F.struct(F.col(key).alias("doc_id"), digest.alias("digest")).alias("carried")
+    baseline = unigram_scores(documents.select(carried, F.col(text).alias("text")), vocabulary)
+    bits, n_bytes = F.col("bits"), F.col("n_bytes")
+    return baseline.join(coded, F.col("carried.digest") == F.col("digest")).select(
         "carried.doc_id",
         "n_tokens",
         "n_known",

@@ -82,6 +82,40 @@ def test_the_mixer_adapts_within_a_text(learned):
     assert often["bits"] / often["n_bytes"] < 0.9 * once["bits"] / once["n_bytes"]
 
 
+def test_every_context_keeps_its_own_counts(spark):
+    # Made-up noise, so that nearly every long context is rare.
+    dice = random.Random(0)
+    texts = ["".join(dice.choices("abcdefghijklmnop", k=2000)) for _ in range(10)]
+    settings = context_mixing.ContextSettings(orders=(5,), slot_bits=6)
+    model = fit_language_model(documents(spark, list(enumerate(texts))), settings)
+
+    def bits_of(text):
+        padded = "\n" * 5 + text + "\n"
+        for place in range(len(text) + 1):
+            byte = f"{ord(padded[place + 5]):08b}"
+            yield from ((padded[place : place + 5] + byte[:n], byte[n]) for n in range(8))
+
+    counts = Counter(pair for text in texts for pair in bits_of(text))
+
+    def units(context):
+        zeros, ones = counts[context, "0"], counts[context, "1"]
+        return round(12 * math.log((ones + 0.1) / (zeros + 0.1))) or int(zeros + ones > 0)
+
+    probe = texts[0][:200] + "qrstuvwxyz" * 5 + "abcde"
+    cells = context_mixing._Blocks([probe.encode()], settings)[:].cells
+    found = model.log_odds.take(cells[0]).view(np.int8).ravel().tolist()
+    assert found == [units(context) for context, _ in bits_of(probe)]
+
+
+def test_the_size_of_the_broadcast_changes_no_score(spark, learned):
+    training = documents(spark, list(enumerate(TRAINING))).repartition(3)
+    cramped = fit_language_model(training, context_mixing.ContextSettings(slot_bits=1))
+    rows = documents(spark, [(0, prose(1000, 400)), (1, prose(1, 99, "de")), (2, TRAINING[0])])
+    expected = by_id(score_texts(rows, *learned))
+    found = by_id(score_texts(rows, cramped, learned[1]))
+    assert all(found[n].score == pytest.approx(expected[n].score) for n in range(3))
+
+
 def test_empty_tables(spark, learned):
     nothing = documents(spark, [])
     assert score_texts(nothing, *learned).collect() == []
