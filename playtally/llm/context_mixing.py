@@ -29,6 +29,7 @@ _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
 _MAX_LOGIT, _MAP_STEPS = 12, 25
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.02, 0.05
+_MIN_TRAINING_LANES, _TRAINING_STEPS = 4, 512
 
 # For each bit of a byte, from the highest, how many follow it.
 _LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
@@ -203,10 +204,13 @@ def train_mixer(log_odds: LogOdds, texts: list[bytes], settings: ContextSettings
     mixer = ContextMixer(settings, log_odds, weights, corrections)
     blocks = _Blocks(texts, settings)
     order = np.random.default_rng(0).permutation(len(blocks))
-    for start in range(0, len(order), 4):
-        outcome = mixer.code(blocks[order[start : start + 4]], weights)
+    # More text makes the steps wider, up to all lanes, and then more numerous.
+    lanes = min(max(len(order) // _TRAINING_STEPS, _MIN_TRAINING_LANES), _LANES)
+    rate = _MIXER_RATE * _MIN_TRAINING_LANES / lanes
+    for start in range(0, len(order), lanes):
+        outcome = mixer.code(blocks[order[start : start + lanes]], weights)
         pace = 1 - start / len(order)
-        weights += _step(pace * _MIXER_RATE, outcome.weight_slopes.sum(axis=1, keepdims=True))
+        weights += _step(pace * rate, outcome.weight_slopes.sum(axis=1, keepdims=True))
         by_cell = np.bincount(outcome.map_cells.ravel(), outcome.errors.ravel(), len(corrections))
         corrections += _step(pace * _MAP_RATE, by_cell)
     return mixer

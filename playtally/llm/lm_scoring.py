@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 
 from playtally.llm.context_counts import count_contexts
 from playtally.llm.context_mixing import ContextMixer, ContextSettings, LogOdds, train_mixer
-from playtally.llm.sampling import bounded_sample
 from playtally.llm.tasks import prefer_small_batches
 from playtally.llm.unigram import Vocabulary, unigram_scores
 from playtally.sources.workspace import materialize
 
-_MAX_SAMPLE_SHARE = 0.1
-
 
 def _as_bytes(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -25,14 +22,13 @@ def _as_bytes(text: str) -> Column:
 def fit_language_model(
     documents: DataFrame,
     settings: ContextSettings = ContextSettings(),
-    max_sample_texts: int = 400,
-    max_sample_text_bytes: int = 10_000,
     text: str = "text",
 ) -> ContextMixer:
-    """Count the contexts of all texts, and learn the mixer's starting point from some of them.
+    """Count the contexts of all texts, and learn the mixer's starting point from all of them.
 
-    The sample for the latter is at most a tenth of the rows, within the two bounds. A null text is
-    empty, and a repeated row counts each time. With no rows, every bit is an even chance.
+    Each piece of the corpus makes one online pass, and the pieces' weights and maps are averaged by
+    their bytes. A null text is empty. A repeated text is counted each time, and teaches the mixer
+    once. With no rows, every bit is an even chance.
     """
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(_as_bytes(text).alias("text"))
@@ -44,10 +40,6 @@ def fit_language_model(
         n_bytes = np.full(len(values), sum(map(len, piece)) + len(piece))
         return pa.table({"place": np.arange(len(values)), "value": values, "n_bytes": n_bytes})
 
-    total = texts.count()
-    limit = min(max_sample_texts, int(_MAX_SAMPLE_SHARE * total))
-    short = texts.where(F.length("text") <= max_sample_text_bytes)
-    texts = bounded_sample(short, "text", limit, total)
     learned = counts.map_pieces(
         texts, learn, "place long, value double, n_bytes long", leave_out=True
     )

@@ -3,12 +3,13 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.llm import context_mixing
+from playtally.llm import context_counts, context_mixing
 from playtally.llm.lm_scoring import fit_language_model, score_texts
 from playtally.llm.unigram import count_vocabulary, unigram_scores
 from tests.llm.corpus import by_id, documents, prose
@@ -116,6 +117,22 @@ def test_the_size_of_the_broadcast_changes_no_score(spark, learned):
     assert all(found[n].score == pytest.approx(expected[n].score) for n in range(3))
 
 
+def test_few_and_long_texts_teach_the_mixer_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "_PIECE_BYTES", 1)
+    texts = [prose(0, 3000), prose(1, 9000, "de")]
+    rows = documents(spark, list(enumerate(texts)))
+    model = fit_language_model(rows, SETTINGS)
+    assert np.ptp(model.weights) > 0.1 and model.corrections.any()
+
+    counts = context_counts._Shard(model.log_odds.runs.toArrow().to_pylist(), leave_out=True)
+    odds = SimpleNamespace(take=lambda cells: counts.log_odds(cells.ravel()).reshape(cells.shape))
+    passes = [context_mixing.train_mixer(odds, [text.encode()], SETTINGS) for text in texts]
+    n_bytes = [len(text.encode()) + 1 for text in texts]
+    for part in ("weights", "corrections"):
+        expected = np.average([getattr(one, part) for one in passes], axis=0, weights=n_bytes)
+        assert getattr(model, part) == pytest.approx(expected, abs=1e-5)
+
+
 def test_empty_tables(spark, learned):
     nothing = documents(spark, [])
     assert score_texts(nothing, *learned).collect() == []
