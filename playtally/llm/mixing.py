@@ -155,17 +155,17 @@ def fit_rates(
     classifier: DomainClassifier,
     weights: Mapping[str, float],
     token_budget: float | None = None,
-    max_rate: float = 8.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     max_steps: int = 100,
 ) -> MixturePlan:
-    """Fit rates from 0 to ``max_rate`` that give each domain its weight's share of the budget.
+    """Fit nonnegative rates that give each domain its weight's share of the budget.
 
     The budget defaults to the tokens of the corpus. A domain without a weight gets none. Weights of
     domains that the classifier doesn't know are shared out among the others; if none is left, the
     mixture stays as it is. The descent ends when every total is within ``tolerance`` of the budget
     from its target. If it stalls or runs out of steps before that, it warns and returns the closest
-    mixture it found.
+    mixture it found. Rates have no upper bound unless ``max_rate`` sets one.
     """
     if min(weights.values(), default=0) < 0 or (token_budget or 0) < 0 or max_rate <= 0:
         raise ValueError("weights and token_budget must not be negative, and max_rate positive")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from playtally.llm import mixing
+from playtally.llm import mixing, queries
 from tests.llm.corpus import documents, prose, table
 from tests.rows import values
 
@@ -62,6 +62,16 @@ def test_the_descent_reaches_a_target_that_needs_rates_at_their_bounds(spark):
     assert {0, 3} <= {row.rate for row in rates} and len(plan.steps) > 3
 
 
+def test_a_rare_language_is_repeated_until_it_has_its_share(spark):
+    languages = ["en"] * 59 + ["de"] * 40 + ["fr"]
+    rows = documents(spark, [(n, prose(n, 400, lang), lang) for n, lang in enumerate(languages)])
+    good = table(spark, [(n, 1) for n in range(100)], "doc_id long, quality long")
+    memberships, plan = queries.plan_language_mixture(rows, good)
+    rates = mixing.document_rates(memberships, plan).collect()
+    assert expected_tokens(rates) / 40_000 == pytest.approx([0.25, 0.5, 0.25], abs=2e-4)
+    assert mixing.resample(rows, plan).where("lang = 'fr'").count() == pytest.approx(25, abs=1)
+
+
 def test_a_target_out_of_reach_is_reported(classified):
     with pytest.warns(UserWarning, match="miss their targets"):
         plan = mixing.fit_rates(*classified, {"fr": 1}, max_rate=2, max_steps=3)
