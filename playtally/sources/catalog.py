@@ -1,4 +1,4 @@
-"""Load dates into a table that someone else has defined in the catalog."""
+"""Load dates into a table that is already defined in the catalog, by its name."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.sources import files
+from playtally.sources.entries import Entry
 from playtally.sources.schemas import SchemaError, require_columns
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An existing table with exactly the columns of ``schema``, partitioned by one date column."""
+    """An existing table with exactly the columns of ``schema``, partitioned by one date column.
+
+    Its definition is never changed. Columns are matched by name, in whatever order it has them. The
+    table must have one writer at a time.
+    """
 
     spark: SparkSession
     name: str
@@ -31,14 +37,54 @@ class CatalogTable:
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some dates."""
         rows = self.spark.table(self.name)
-        return rows if dates is None else rows.where(F.col(self.column).isin(list(dates)))
+        return rows if dates is None else self._on(rows, dates)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, of old dates or new ones. Readers of the name see them when this returns.
+
+        Raises ``SchemaError`` before any write unless the rows have exactly the table's columns.
+        """
+        self._require_fit(rows)
+        # ``DataFrameWriter.insertInto`` would ignore this option.
+        option, value = files.own_attempt()
+        self.spark.sql(
+            f"INSERT INTO IDENTIFIER(:name) WITH ('{option}' = '{value}') SELECT * FROM {{rows}}",
+            args={"name": self.name},
+            rows=rows.select(*self.read().columns).hint("rebalance", self.column),
+        )
+
+    def append_missing(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Append the rows of those ``dates`` that the table lacks. No others are even computed.
+
+        The catalog learns of a new date only after all its files are in place. So a folder of a
+        date that the table lacks is the remains of a stopped run, and is replaced, not added to.
+        """
+        self._require_fit(rows)
+        self.spark.catalog.refreshTable(self.name)
+        stored = {day for (day,) in self.read(dates).select(self.column).distinct().collect()}
+        missing = set(dates) - stored
+        folders = files.names_in(self.spark, Entry(self.spark, self.name).location())
+        begun = {day for day in missing if f"{self.column}={day}" in folders}
+        for day in sorted(begun):
+            self.replace(rows, day)
+        if untouched := missing - begun:
+            self.append(self._on(rows, untouched))
 
     def replace(self, rows: DataFrame, day: date) -> None:
         """Make the rows of one date its only ones; if there are none, the date is cleared."""
         names = [name for name in self.read().columns if name.lower() != self.column]
+        option, value = files.own_attempt()
         self.spark.sql(
-            "INSERT OVERWRITE TABLE IDENTIFIER(:name) "
+            f"INSERT OVERWRITE TABLE IDENTIFIER(:name) WITH ('{option}' = '{value}') "
             f"PARTITION ({self.column} = DATE '{day}') SELECT * FROM {{rows}}",
             args={"name": self.name},
-            rows=rows.where(F.col(self.column) == day).select(*names).hint("rebalance"),
+            rows=self._on(rows, [day]).select(*names).hint("rebalance"),
         )
+
+    def _on(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        return rows.where(F.col(self.column).isin(sorted(dates)))
+
+    def _require_fit(self, rows: DataFrame) -> None:
+        require_columns(rows, self.schema, self.name)
+        if extra := [name for name in rows.columns if name.lower() not in self.schema.names]:
+            raise SchemaError(f"table {self.name} has no place for the columns {extra}")

@@ -1,8 +1,12 @@
 """Look at folders through Hadoop's file system, so that any location Spark can read works."""
 
+import secrets
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+# The data files that this application has written into tables.
+_written_here: set[str] = set()
 
 
 def child(folder: str, *names: str) -> str:
@@ -52,6 +56,18 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of the files directly inside a folder that Spark would read."""
+    parent = qualified(spark, folder)
+    return [child(parent, name) for name in names_in(spark, folder) if name[0] not in "_."]
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since the epoch."""
+    file_system, location = _open(spark, path)
+    return file_system.getFileStatus(location).getModificationTime() / 1000
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = _open(spark, path)
@@ -70,6 +86,31 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def own_attempt() -> tuple[str, int]:
+    """The option, and its value, that keeps an append from adopting the files of a killed one.
+
+    Hadoop's committer publishes whatever it finds in its attempt's folder, and Spark's attempt is
+    otherwise always number 0.
+    """
+    return "mapreduce.job.application.attempt.id", secrets.randbits(31)
+
+
+def overwrite(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Have Spark replace a folder's rows, and remember the new files as this application's."""
+    writer.mode("overwrite").save(folder)
+    _written_here.update(data_files(spark, folder))
+
+
+def remove_if_written_here(spark: SparkSession, path: str) -> bool:
+    """Remove a data file, but only one that ``overwrite`` made in this application."""
+    if path not in _written_here:
+        return False
+    file_system, location = _open(spark, path)
+    removed = file_system.delete(location, False)
+    _written_here.discard(path)
+    return removed
+
+
 class ScratchFolder:
     """A new folder with a random name: the only kind of folder that this library removes."""
 

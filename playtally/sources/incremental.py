@@ -14,6 +14,23 @@ _PARTS, _BASES = "parts", "bases"
 _COMPLETE = "_complete"
 
 
+def _numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
+    return sorted(map(int, files.names_in(spark, child(path, kind, _COMPLETE))))
+
+
+def superseded_parts(spark: SparkSession, path: str) -> dict[str, float]:
+    """The folders that readers no longer open, each with the time of the base that took it in."""
+    parts, superseded, previous = _numbers(spark, path, _PARTS), {}, -1
+    for base in _numbers(spark, path, _BASES):
+        merged = [child(path, _PARTS, str(number)) for number in parts if previous < number <= base]
+        if previous >= 0:
+            merged.append(child(path, _BASES, str(previous)))
+        merged_at = files.modified_at(spark, child(path, _BASES, _COMPLETE, str(base)))
+        superseded |= dict.fromkeys(merged, merged_at)
+        previous = base
+    return superseded
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """A folder of numbered parts, of which ``combine`` makes one row per key.
@@ -63,9 +80,9 @@ class IncrementalTable:
         return self.combine(self.spark.read.schema(self.schema).parquet(*folders.values()))
 
     def _numbers(self, kind: str) -> list[int]:
-        return [int(name) for name in files.names_in(self.spark, child(self.path, kind, _COMPLETE))]
+        return _numbers(self.spark, self.path, kind)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.parquet(child(self.path, kind, str(number)))
+        writer = rows.select(*self.schema.names).write.format("parquet")
+        files.overwrite(self.spark, writer, child(self.path, kind, str(number)))
         files.mark(self.spark, child(self.path, kind, _COMPLETE, str(number)))

@@ -3,7 +3,6 @@
 Every change can be repeated after a stop. A table must have one writer at a time.
 """
 
-import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +13,7 @@ from pyspark.sql.types import DateType, StructType
 
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
+from playtally.sources.entries import Definition, Entry
 from playtally.sources.files import child
 from playtally.sources.snapshots import require_own_table
 
@@ -24,8 +24,6 @@ _REWRITES = "_rewrites"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
-_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -65,13 +63,9 @@ class PartitionedTable:
         return reader.option("basePath", self.path).load(folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions.
-
-        Hadoop's committer publishes whatever it finds in its attempt's folder, and Spark's attempt
-        is always number 0. A number of its own keeps this write from adopting a killed one's files.
-        """
+        """Add rows to their partitions. For a registered table, use ``CatalogTable.append``."""
         self.finish_rewrites()
-        writer = self._writer(self._balanced(rows)).option(_ATTEMPT_NUMBER, secrets.randbits(31))
+        writer = self._writer(self._balanced(rows)).option(*files.own_attempt())
         writer.mode("append").save(self.path)
 
     def append_new(
@@ -139,12 +133,9 @@ class PartitionedTable:
 
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to the catalog, as an external table."""
-        require_own_table(self.spark, name, self.path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
-            f"USING {self.file_format} PARTITIONED BY ({self.column}) LOCATION :path",
-            args={"name": name, "path": files.qualified(self.spark, self.path)},
-        )
+        if not require_own_table(self.spark, name, self.path):
+            definition = Definition(self.path, self.schema, self.file_format, self.column)
+            Entry(self.spark, name).create(definition)
         self.spark.catalog.recoverPartitions(name)
 
     def _swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:

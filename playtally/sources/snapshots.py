@@ -1,47 +1,68 @@
 """Results that are replaced whole on every run, and their entries in the catalog.
 
 A snapshot's folder holds two copies. A run writes the one that isn't being served and switches over
-only when it is complete, so a run that fails leaves readers with the last good rows.
+only when it is complete and registered, so a run that fails leaves readers with the last good rows.
 """
 
 import hashlib
-from urllib.parse import unquote
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from playtally.sources import files
+from playtally.sources.entries import Definition, Entry
 from playtally.sources.files import child, qualified
 
 _COPIES = ("copy-a", "copy-b")
-_SWITCHES = "_switches"
+# Markers: a write is numbered like the switch that will end it.
+_WRITES, _SWITCHES = "_writes", "_switches"
 
 
 def _switches(spark: SparkSession, path: str) -> list[str]:
-    """The copies that have been switched to, oldest first."""
-    return [name.partition(".")[2] for name in files.names_in(spark, child(path, _SWITCHES))]
+    """The markers ``NUMBER.COPY`` of all switches, oldest first."""
+    return files.names_in(spark, child(path, _SWITCHES))
+
+
+def _switch_to(spark: SparkSession, path: str, folder: str) -> None:
+    number, copy = len(_switches(spark, path)), folder.rpartition("/")[2]
+    files.mark(spark, child(path, _SWITCHES, f"{number:09}.{copy}"))
+
+
+def _spare(path: str, served: str | None) -> str:
+    return next(child(path, copy) for copy in _COPIES if child(path, copy) != served)
+
+
+def _write_spare(rows: DataFrame, path: str, file_format: str) -> str:
+    spark = rows.sparkSession
+    folder = _spare(path, snapshot_folder(spark, path))
+    files.mark(spark, child(path, _WRITES, str(len(_switches(spark, path)))))
+    files.overwrite(spark, rows.write.format(file_format).option("overwriteSchema", "true"), folder)
+    return folder
 
 
 def snapshot_folder(spark: SparkSession, path: str) -> str | None:
     """The folder with a snapshot's last complete rows, for readers without a catalog."""
     switches = _switches(spark, path)
-    return child(path, switches[-1]) if switches else None
+    return child(path, switches[-1].partition(".")[2]) if switches else None
 
 
-def write_snapshot(
-    rows: DataFrame, path: str, file_format: str = "parquet", served: str | None = None
-) -> str:
-    """Replace a snapshot's rows and schema, and return the folder that now holds them.
+def superseded_copies(spark: SparkSession, path: str) -> dict[str, float]:
+    """The copy that the last switch retired, with the time of that switch.
 
-    The copy that is ``served``, by default the last complete one, stays untouched.
+    There is none once a later run has begun to write it, since that run may have registered it.
     """
-    spark = rows.sparkSession
-    served = served or snapshot_folder(spark, path)
-    spare = next(name for name in _COPIES if child(path, name) != served)
-    writer = rows.write.format(file_format).mode("overwrite").option("overwriteSchema", "true")
-    writer.save(child(path, spare))
-    files.mark(spark, child(path, _SWITCHES, f"{len(_switches(spark, path)):09}.{spare}"))
-    return child(path, spare)
+    switches = _switches(spark, path)
+    if not switches or files.exists(spark, child(path, _WRITES, str(len(switches)))):
+        return {}
+    switched_at = files.modified_at(spark, child(path, _SWITCHES, switches[-1]))
+    return {_spare(path, snapshot_folder(spark, path)): switched_at}
+
+
+def write_snapshot(rows: DataFrame, path: str, file_format: str = "parquet") -> str:
+    """Replace a snapshot's rows and schema, and return the folder that now holds them."""
+    folder = _write_spare(rows, path, file_format)
+    _switch_to(rows.sparkSession, path, folder)
+    return folder
 
 
 def table_name_for(spark: SparkSession, purpose: str, path: str) -> str:
@@ -49,46 +70,38 @@ def table_name_for(spark: SparkSession, purpose: str, path: str) -> str:
     return f"{purpose}_{hashlib.sha256(qualified(spark, path).encode()).hexdigest()[:12]}"
 
 
-def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
-    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    return {row.col_name: row.data_type for row in description.collect()}
-
-
 def require_own_table(spark: SparkSession, name: str, path: str) -> str | None:
     """The folder that a table serves, if it exists. It must be an external table at this path."""
-    if not spark.catalog.tableExists(name):
+    entry = Entry(spark, name)
+    if not entry.exists():
         return None
-    details = _table_details(spark, name)
-    if details.get("Type") == "EXTERNAL":
-        location = details["Location"]
-        spellings = qualified(spark, location), qualified(spark, unquote(location))
+    if entry.is_external():
+        location = entry.location()
         for folder in (path, *(child(path, copy) for copy in _COPIES)):
-            if qualified(spark, folder) in spellings:
+            if qualified(spark, folder) == location:
                 return folder
     raise ValueError(f"{name} exists, but is not an external table at {path}")
 
 
-def _point_table_at(
-    spark: SparkSession, name: str, folder: str, schema: StructType, file_format: str
-) -> None:
-    """Move an entry, or make it anew if its columns or format change, which leaves files alone."""
-    location = qualified(spark, folder)
-    if spark.catalog.tableExists(name):
-        same_format = _table_details(spark, name)["Provider"].lower() == file_format.lower()
-        if same_format and spark.table(name).schema.simpleString() == schema.simpleString():
-            arguments = {"name": name, "location": location}
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", args=arguments)
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, location, source=file_format, schema=schema)
-
-
 def publish_snapshot(
-    rows: DataFrame, path: str, table: str, file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    table: str,
+    file_format: str = "parquet",
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Replace a snapshot, register it as an external table, and return what that now serves."""
-    spark = rows.sparkSession
-    folder = write_snapshot(rows, path, file_format, require_own_table(spark, table, path))
-    _point_table_at(spark, table, folder, rows.schema, file_format)
+    """Replace a snapshot, register it as an external table, and return what that now serves.
+
+    Rows, columns and format may all change. If the write or the registration fails, the name goes
+    on serving the old ones, and the call can simply be repeated.
+    """
+    spark, entry = rows.sparkSession, Entry(rows.sparkSession, table)
+    entry.restore()
+    served = require_own_table(spark, table, path)
+    if served not in (None, path, snapshot_folder(spark, path)):
+        # The last run was stopped between registering its copy and switching to it.
+        _switch_to(spark, path, served)
+    folder = _write_spare(rows, path, file_format)
+    entry.redefine(Definition(folder, rows.schema, file_format, properties=properties or {}))
+    _switch_to(spark, path, folder)
     return spark.table(table)
