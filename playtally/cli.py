@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans.balances.jobs import report_balances
+from playtally.plans.balances import jobs as balances
 from playtally.plans.churn.jobs import publish_churn
 from playtally.plans.gameplay import jobs as gameplay
 from playtally.plans.maintenance import jobs as maintenance
@@ -60,7 +60,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-dashboard": gameplay.load_dashboard_day,
     "load-warehouse": gameplay.load_warehouse_day,
     "backfill-dashboard": gameplay.backfill_dashboard,
-    "report-balances": report_balances,
+    "report-balances": balances.report_balances,
+    "create-balance-archive": balances.create_balance_archive,
+    "archive-balances": balances.archive_balances,
     "check-tables": check_tables,
     "validate-rounds": validate_rounds,
     "store-sketches": store_audience_sketches,
@@ -68,6 +70,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "upsert-profiles": maintenance.upsert_profiles,
     "upsert-sessions": maintenance.upsert_sessions,
     "build-account-days": maintenance.build_account_days,
+    "list-superseded": maintenance.list_superseded,
     "purge": maintenance.purge_history,
     "compact": compact,
     "stream": run_stream,

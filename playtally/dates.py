@@ -1,4 +1,4 @@
-"""Turn the date arguments of scheduled jobs into dates. Nothing else reads the clock."""
+"""Turn the date arguments of scheduled jobs into dates. No report reads the clock itself."""
 
 from datetime import date, datetime, timedelta
 

@@ -38,3 +38,8 @@ def join_aggregate(
 def stack(*parts: DataFrame) -> DataFrame:
     """Put rows of different kinds into one table; a column is null in the kinds that lack it."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
+
+
+def numbered_stack(name: str, parts: Sequence[DataFrame]) -> DataFrame:
+    """``stack`` with a first column that tells which part, from 1, a row comes from."""
+    return stack(*(part.select(F.lit(n).alias(name), "*") for n, part in enumerate(parts, 1)))

@@ -1,10 +1,28 @@
-"""The item balance report as a scheduled job."""
+"""The item balance report as a scheduled job, and the archive that outlasts its window."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.dates import DateArgument, resolve_today
+from playtally.entities.rounds import ACCOUNT
+from playtally.entities.transactions import ACTIVITY_DAY
+from playtally.functions.conditions import or_zero
 from playtally.plans.balances.report import item_balance_report
+from playtally.settings import BALANCE_LOOKBACK_DAYS
+from playtally.sources.catalog import CatalogTable
+from playtally.sources.entries import Definition, Entry
 from playtally.sources.telemetry import read_checked
+from playtally.sources.workspace import materialize
+
+ARCHIVE_SCHEMA = """
+    activity_dt date, account_id bigint, payer_desc string, vip_nd int, application_family string,
+    application_version_val string, market_cd string, country_name string,
+    level_bucket_desc string, resource_group_name string, resource_group_type_name string,
+    usage_desc string, balance_qty bigint, loaded_dt date
+"""
 
 
 def report_balances(spark: SparkSession, data_dir: str, today: DateArgument = None) -> DataFrame:
@@ -12,3 +30,38 @@ def report_balances(spark: SparkSession, data_dir: str, today: DateArgument = No
     account_activity = read_checked(spark, data_dir, "account_activity")
     blacklist = read_checked(spark, data_dir, "blacklist")
     return item_balance_report(account_activity, blacklist, resolve_today(today))
+
+
+def create_balance_archive(
+    spark: SparkSession, table: str, location: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Define an empty catalog table, partitioned by date, to archive the balance report in."""
+    schema = StructType.fromDDL(ARCHIVE_SCHEMA)
+    Entry(spark, table).create(Definition(location, schema, file_format, ACTIVITY_DAY))
+    return spark.table(table)
+
+
+def archive_balances(
+    spark: SparkSession, data_dir: str, table: str, today: DateArgument = None
+) -> DataFrame:
+    """Append the balance report's dates that a catalog table lacks, and total the table by date.
+
+    Only the complete days before ``today``, by default the current date, are archived, with that
+    date as their ``loaded_dt``. Stored dates never change, so a run can be repeated, also after a
+    stop. Nothing is written unless the table has exactly the archive's columns.
+    """
+    today = resolve_today(today)
+    archive = CatalogTable(spark, table, ACTIVITY_DAY, StructType.fromDDL(ARCHIVE_SCHEMA))
+    report = report_balances(spark, data_dir, today).withColumn("loaded_dt", F.lit(today))
+    window = [today - timedelta(days=age) for age in range(1, BALANCE_LOOKBACK_DAYS + 1)]
+    archive.append_missing(report, window)
+    totals = (
+        archive.read()
+        .groupBy(ACTIVITY_DAY, "loaded_dt")
+        .agg(
+            F.count("*").alias("report_rows"),
+            F.count_distinct(ACCOUNT).alias("accounts"),
+            or_zero(F.sum("balance_qty")).alias("balance_total"),
+        )
+    )
+    return materialize(totals)

@@ -1,10 +1,18 @@
 """Run the balance and revenue reports on a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.joins import numbered_stack
 from playtally.plans.balances import holdings, jobs, lifetime, report, revenue
 from playtally.settings import PINNED_TODAY
+from playtally.sources.snapshots import table_name_for
 from playtally.sources.telemetry import read_table, read_tables
+from playtally.sources.workspace import new_folder
+
+# The days on which the archive job runs; it runs twice on one of them.
+ARCHIVE_RUNS = (date(2022, 7, 27), PINNED_TODAY, PINNED_TODAY, date(2022, 8, 11))
 
 
 def item_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +20,15 @@ def item_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_balances(spark, data_dir, PINNED_TODAY)
 
 
+def balance_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the balance report in a catalog table over four runs, and log what readers see."""
+    path = new_folder(spark, "balance-archive")
+    table = table_name_for(spark, "balance_archive", path)
+    jobs.create_balance_archive(spark, table, path)
+    totals = [jobs.archive_balances(spark, data_dir, table, today) for today in ARCHIVE_RUNS]
+    return numbered_stack("run_no", totals)
+
+
 def balance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical daily holdings of each item by payer, VIP and level segment."""
     return report.balance_by_segment(item_balance_report(spark, data_dir))

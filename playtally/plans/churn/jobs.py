@@ -1,8 +1,8 @@
 """The nightly churn job."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playtally.dates import DateArgument, resolve_process_date
 from playtally.functions.conditions import or_zero
 from playtally.plans.churn.report import churn_report
+from playtally.sources.entries import Entry
 from playtally.sources.files import child
 from playtally.sources.schemas import SchemaError, require_schema
 from playtally.sources.snapshots import publish_snapshot, table_name_for
@@ -24,11 +25,24 @@ _SERVED = "date_to_process date, dau bigint, d7_churned bigint"
 
 @dataclass(frozen=True)
 class ChurnTable:
-    """The churn snapshot at a path, which readers know by a name in the catalog."""
+    """The churn snapshot at a path, which readers know by a name in the catalog.
+
+    The format and the table ``properties`` are those of the next publish. They may differ from the
+    registered ones, and so may the columns: publishing is also how the table is migrated.
+    """
 
     path: str
     name: str
     file_format: str = "parquet"
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def in_folder(
+        cls, spark: SparkSession, output_dir: str, name: str | None = None, **options
+    ) -> "ChurnTable":
+        """The table of an output folder; without a name, it gets one that follows from there."""
+        path = child(output_dir, "d7_churn")
+        return cls(path, name or table_name_for(spark, "d7_churn", path), **options)
 
     def publish(
         self,
@@ -37,15 +51,15 @@ class ChurnTable:
         process_date: date,
         finish: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Replace the snapshot and read it back. ``finish`` may add columns or assertions to it.
+        """Replace the snapshot and read it back. ``finish`` may reshape it or add assertions.
 
-        If an input lacks a column or the write fails, the last snapshot stays as it was.
+        If an input lacks a column, or writing or registering fails, the last snapshot stays.
         """
         require_schema(rounds, "rounds")
         require_schema(levels, "levels")
         report = churn_report(rounds, levels, process_date)
         rows = finish(report) if finish else report
-        return publish_snapshot(rows, self.path, self.name, self.file_format)
+        return publish_snapshot(rows, self.path, self.name, self.file_format, self.properties)
 
     def attempt(self, spark: SparkSession, publish: Callable[[], DataFrame]) -> DataFrame:
         """Try a publish, and return a log row with its ``status`` and what readers then see."""
@@ -55,15 +69,21 @@ class ChurnTable:
         except (SchemaError, PySparkException, Py4JJavaError) as error:
             status = "rejected" if isinstance(error, SchemaError) else "failed"
             logging.getLogger(__name__).warning("%s keeps its last rows: %s", self.name, error)
-        exists = spark.catalog.tableExists(self.name)
-        served = spark.table(self.name) if exists else spark.createDataFrame([], _SERVED)
-        entry = served.agg(
+        entry = Entry(spark, self.name)
+        if entry.exists():
+            served, file_format = spark.table(self.name), entry.file_format()
+            columns = ",".join(sorted(name.lower() for name in served.columns))
+        else:
+            served, file_format, columns = spark.createDataFrame([], _SERVED), None, None
+        log = served.agg(
             F.lit(status).alias("status"),
+            F.lit(file_format).cast("string").alias("served_format"),
+            F.lit(columns).cast("string").alias("served_columns"),
             F.max("date_to_process").alias("served_dt"),
             F.count("*").alias("report_rows"),
             *(or_zero(F.sum(name)).alias(name) for name in ("dau", "d7_churned")),
         )
-        return materialize(entry)
+        return materialize(log)
 
 
 def publish_churn(
@@ -77,9 +97,9 @@ def publish_churn(
     """Replace the churn snapshot with that of a date, by default yesterday, and read it back.
 
     Every run recomputes its whole look-back window, which is how late rounds get absorbed. A run
-    whose input lacks a column, or that fails while writing, leaves the last snapshot as it was.
+    with another ``file_format`` migrates the table. One whose input lacks a column, or that fails
+    while writing or registering, leaves the last snapshot as it was.
     """
     rounds, levels = (read_as_stored(spark, data_dir, name) for name in ("rounds", "levels"))
-    path = child(output_dir, "d7_churn")
-    target = ChurnTable(path, table or table_name_for(spark, "d7_churn", path), file_format)
+    target = ChurnTable.in_folder(spark, output_dir, table, file_format=file_format)
     return target.publish(rounds, levels, resolve_process_date(process_date))

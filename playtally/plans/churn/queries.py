@@ -1,7 +1,12 @@
 """Run the churn reports on a data folder."""
 
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.joins import numbered_stack
 from playtally.plans.churn import changes, history, jobs, report
 from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
 from playtally.sources.telemetry import read_table, read_tables
@@ -18,6 +23,23 @@ def daily_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.daily_churn_rate(d7_churn_report(spark, data_dir))
 
 
+def churn_schema_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse moving the churn table to new columns and Parquet, and log what readers see.
+
+    The first run publishes the coarser layout as ORC. The second writes the full report, but the
+    catalog refuses its definition, which sets a reserved property. The third repeats it properly.
+    """
+    inputs = read_tables(spark, data_dir, "rounds", "levels")
+    table = jobs.ChurnTable.in_folder(spark, new_folder(spark, "churn"))
+    old, refused = replace(table, file_format="orc"), replace(table, properties={"provider": "orc"})
+    runs = (
+        partial(old.publish, *inputs, PINNED_PROCESS_DATE - timedelta(1), report.without_levels),
+        partial(refused.publish, *inputs, PINNED_PROCESS_DATE),
+        partial(table.publish, *inputs, PINNED_PROCESS_DATE),
+    )
+    return numbered_stack("run_no", [table.attempt(spark, run) for run in runs])
+
+
 def churn_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rounds change published churn when a process date is run again."""
     rounds = read_table(spark, data_dir, "rounds")

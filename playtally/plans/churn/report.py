@@ -94,6 +94,13 @@ def churn_report(
     return churn_by_dimensions(days, levels, process_date)
 
 
+def without_levels(report: DataFrame) -> DataFrame:
+    """A churn report in its earlier, coarser layout, which doesn't name the level."""
+    measures = "dau", "d7_churned"
+    keys = report.drop("room_location", "room_name", "room_order", *measures).columns
+    return report.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def daily_churn_rate(report: DataFrame) -> DataFrame:
     """Control totals of a churn report: active players, churned players and their ratio per day."""
     return (

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.plans.levels import difficulty, play, progression
+from playtally.plans.churn.report import churn_report
+from playtally.plans.gameplay.attribution import attribute_item_use
+from playtally.plans.gameplay.dashboard import level_metrics
+from playtally.plans.gameplay.inputs import DashboardInputs
+from playtally.plans.levels import difficulty, play, progression, quadrants
+from playtally.settings import PINNED_PROCESS_DATE
 from playtally.sources.telemetry import read_table, read_tables
+from playtally.sources.workspace import materialize
 
 
 def level_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +37,14 @@ def level_churn_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return progression.level_churn_reach(read_table(spark, data_dir, "rounds"))
 
 
+def level_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which main-path levels make players use items, which drive them away, and which do both."""
+    churn = churn_report(*read_tables(spark, data_dir, "rounds", "levels"), PINNED_PROCESS_DATE)
+    inputs = DashboardInputs(spark, data_dir, quadrants.observable_dates(PINNED_PROCESS_DATE))
+    attributed = attribute_item_use(materialize(inputs.facts()), inputs.sessions(), inputs.usage())
+    return quadrants.level_quadrants(churn, level_metrics(attributed), PINNED_PROCESS_DATE)
+
+
 def fps_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release's frame rate against that of the release before it."""
     return play.fps_by_version(read_table(spark, data_dir, "rounds"))

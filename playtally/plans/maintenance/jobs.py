@@ -1,12 +1,13 @@
 """Maintenance as scheduled jobs on the tables in an output folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.entities.rounds import DAY
 from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.plans.maintenance import mart, purge, reload, upserts
+from playtally.sources import retention
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.telemetry import read_checked
@@ -45,6 +46,14 @@ def build_account_days(spark: SparkSession, data_dir: str, output_dir: str) -> D
     return table.read()
 
 
+def list_superseded(
+    spark: SparkSession, table_dir: str, retention_days: int = retention.DEFAULT_RETENTION.days
+) -> DataFrame:
+    """List the files that a snapshot or merged table no longer needs, and which have expired."""
+    stale = retention.stale_files(spark, table_dir, timedelta(days=retention_days))
+    return spark.createDataFrame(stale, "path string, stale_seconds double, expired boolean")
+
+
 def purge_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
     """Take the blacklist's accounts out of a table of rounds with one folder per date."""
     stored = spark.read.option("mergeSchema", "true").parquet(history_dir)

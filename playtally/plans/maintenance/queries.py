@@ -1,6 +1,7 @@
 """Run each maintenance job on a working copy of a data folder's tables, which stay untouched."""
 
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from playtally.entities.rounds import DAY
 from playtally.entities.sessions import SESSION_END
 from playtally.entities.transactions import ACTIVITY_DAY
-from playtally.functions.conditions import holds
+from playtally.functions.conditions import holds, or_zero
 from playtally.functions.timestamps import timestamp_literal
+from playtally.operators.joins import numbered_stack, stack
+from playtally.plans.churn.jobs import ChurnTable
 from playtally.plans.maintenance import compaction, jobs, purge, reload, upserts
-from playtally.settings import PINNED_RUN_TIME
+from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
+from playtally.sources.retention import DEFAULT_RETENTION, expire
 from playtally.sources.telemetry import read_table, read_tables
-from playtally.sources.workspace import new_folder
+from playtally.sources.workspace import materialize, new_folder
 
 # The monthly deliveries in which the upserts receive their rows.
 JULY = date(2022, 7, 1)
@@ -42,13 +46,17 @@ def late_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload.reload_late_dates(rounds, path, PINNED_RUN_TIME)
 
 
-def account_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one profile per account and game from monthly batches, of which July's comes last."""
-    activity, path = read_table(spark, data_dir, "account_activity"), new_folder(spark, "profiles")
+def _merge_monthly(activity: DataFrame, path: str, compact: bool = False) -> DataFrame:
     day = F.col(ACTIVITY_DAY)
     upserts.merge_profiles(activity.where(day < JULY), path)
     upserts.merge_profiles(activity.where(day >= AUGUST), path)
-    return upserts.merge_profiles(activity.where((day >= JULY) & (day < AUGUST)), path)
+    return upserts.merge_profiles(activity.where((day >= JULY) & (day < AUGUST)), path, compact)
+
+
+def account_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one profile per account and game from monthly batches, of which July's comes last."""
+    activity = read_table(spark, data_dir, "account_activity")
+    return _merge_monthly(activity, new_folder(spark, "profiles"))
 
 
 def session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +76,36 @@ def purge_blacklisted_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge.purge_barred_rounds(history, blacklist)
 
 
+def expire_superseded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish churn and merge profiles, then expire their stale files and log each pass.
+
+    Each table gets a pass with the default retention, which is too early to remove anything, and
+    two without retention, of which the second finds nothing left.
+    """
+    churn = ChurnTable.in_folder(spark, new_folder(spark, "churn"))
+    for process_date in (PINNED_PROCESS_DATE - timedelta(days=1), PINNED_PROCESS_DATE):
+        churn.publish(*read_tables(spark, data_dir, "rounds", "levels"), process_date)
+    profiles = new_folder(spark, "profiles")
+    _merge_monthly(read_table(spark, data_dir, "account_activity"), profiles, compact=True)
+
+    def passes(name: str, path: str, read: Callable[[], DataFrame], measure: str) -> DataFrame:
+        log = []
+        for retention in (DEFAULT_RETENTION, timedelta(0), timedelta(0)):
+            counts = expire(spark, path, retention)._asdict()
+            totals = read().agg(
+                F.count("*").alias("table_rows"),
+                or_zero(F.sum(measure)).alias("control_total"),
+                *(F.lit(count).cast("long").alias(kind) for kind, count in counts.items()),
+            )
+            log.append(materialize(totals))
+        return numbered_stack("pass_no", log).select(F.lit(name).alias("table_name"), "*")
+
+    return stack(
+        passes("churn", churn.path, lambda: spark.table(churn.name), "dau"),
+        passes("profiles", profiles, lambda: upserts.read_profiles(spark, profiles), "active_days"),
+    )
+
+
 def account_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per account, game and day from all four feeds, and read the rows back."""
     return jobs.build_account_days(spark, data_dir, new_folder(spark, "mart"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from playtally.entities.rounds import DAY
 from playtally.plans.maintenance.reload import daily_levels, first_load
 from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
+from playtally.sources.catalog import CatalogTable
+from playtally.sources.entries import Definition, Entry
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.snapshots import publish_snapshot, table_name_for
 from playtally.sources.telemetry import read_table
@@ -36,12 +38,15 @@ def delete_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dates up to one day, append the later ones, and read the table."""
+    """Append the dates up to one day to a catalog table, then the later ones, and read it."""
     rows = daily_levels(read_table(spark, data_dir, "rounds"), reloaded=False)
-    table = PartitionedTable.like(rows, new_folder(spark, "daily-levels"), DAY)
+    path = new_folder(spark, "daily-levels")
+    name = table_name_for(spark, "daily_levels", path)
+    Entry(spark, name).create(Definition(path, rows.schema, partition_column=DAY))
+    table = CatalogTable(spark, name, DAY, rows.schema)
     table.append(rows.where(F.col(DAY) <= PINNED_PROCESS_DATE))
     table.append(rows.where(F.col(DAY) > PINNED_PROCESS_DATE))
-    return table.read()
+    return spark.table(name).select(*rows.columns)
 
 
 def replace_date(spark: SparkSession, data_dir: str) -> DataFrame:

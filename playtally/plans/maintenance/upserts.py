@@ -5,8 +5,9 @@ stop, and batches can arrive in any order, without changing the outcome. A batch
 keys and reads nothing of the table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.entities.accounts import MEMBER, member_activity
 from playtally.entities.sessions import SESSION, SESSION_DAY, SESSION_END, SESSION_START
@@ -14,12 +15,17 @@ from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.functions.segments import is_payer
 from playtally.sources.incremental import IncrementalTable
 
+_STORED_PROFILE = """
+    application_family string, account_id bigint, active_dates array<date>, max_level_cd int,
+    ever_payer boolean, revenue struct<seen_dt:date, value:decimal(18,4)>,
+    country struct<seen_dt:date, value:string>
+"""
+
 
-def _upsert(table: IncrementalTable, rows: DataFrame, compact: bool) -> DataFrame:
+def _upsert(table: IncrementalTable, rows: DataFrame, compact: bool) -> None:
     table.upsert(rows)
     if compact:
         table.compact()
-    return table.read()
 
 
 def _dated(value: str) -> Column:
@@ -36,6 +42,10 @@ def _combine_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _profile_table(spark: SparkSession, path: str) -> IncrementalTable:
+    return IncrementalTable(spark, path, StructType.fromDDL(_STORED_PROFILE), _combine_profiles)
+
+
 def merge_profiles(account_activity: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Merge a batch of daily activity into the profile table, and read all profiles back.
 
@@ -50,7 +60,14 @@ def merge_profiles(account_activity: DataFrame, path: str, compact: bool = False
         _dated("lifetime_gross_revenue").alias("revenue"),
         _dated("country_stc.name").alias("country"),
     )
-    return _upsert(IncrementalTable.like(rows, path, _combine_profiles), rows, compact).select(
+    _upsert(_profile_table(rows.sparkSession, path), rows, compact)
+    return read_profiles(rows.sparkSession, path)
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """The current profile of each account and game in a profile table."""
+    stored = _profile_table(spark, path).read()
+    return stored.select(
         *MEMBER,
         F.array_min("active_dates").alias("first_dt"),
         F.array_max("active_dates").alias("last_dt"),
@@ -80,4 +97,6 @@ def merge_sessions(sessions: DataFrame, path: str, compact: bool = False) -> Dat
     rows = sessions.select(
         *SESSION, SESSION_DAY, SESSION_START, end.alias(SESSION_END), end.isNull().alias("is_open")
     )
-    return _upsert(IncrementalTable.like(rows, path, _combine_sessions), rows, compact)
+    table = IncrementalTable.like(rows, path, _combine_sessions)
+    _upsert(table, rows, compact)
+    return table.read()

@@ -10,6 +10,12 @@ from tests.comparing import compare_with_sql
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+# Only empty tables give empty results, except that a log has its runs whatever they read, and that
+# the awkward rounds have sessions only on later dates than the quadrants look at.
+IS_EMPTY = {
+    ("churn_schema_migration", "empty_dir"): False,
+    ("level_quadrants", "awkward_dir"): True,
+}
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +36,9 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-def test_only_estimates_and_models_lack_a_statement():
-    modules = {query.__module__ for name, query in QUERIES.items() if name not in STATED}
+def test_only_estimates_models_and_file_counts_lack_a_statement():
+    unstated = QUERIES.keys() - {*STATED, "expire_superseded_files"}
+    modules = {QUERIES[name].__module__ for name in unstated}
     assert modules == {"playtally.plans.sketches.queries", "playtally.plans.models.queries"}
 
 
@@ -39,4 +46,4 @@ def test_only_estimates_and_models_lack_a_statement():
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(comparisons, name, tables):
     matching_rows = comparisons[name, tables].result()
-    assert (matching_rows == 0) == (tables == "empty_dir")
+    assert (matching_rows == 0) == IS_EMPTY.get((name, tables), tables == "empty_dir")
