@@ -137,6 +137,19 @@ def timeline(
     return scan(rows, keys, order, [time_slice(rows.sparkSession, order[0])], **measures)
 
 
+def unsliced(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``timeline`` by plain windows, for groups that are known to fit into a task."""
+
+    def over_group(measure: Measure) -> Column:
+        end = Window.currentRow if measure.with_current else -1
+        reach = Window.unboundedFollowing if measure.whole_group else end
+        return measure.combine(measure.value).over(measure.window(keys, [], order, reach))
+
+    return rows.withColumns({name: over_group(measure) for name, measure in measures.items()})
+
+
 def salted(rows: DataFrame, keys: Sequence[str], member: str, **measures: Measure) -> DataFrame:
     """``scan`` for ``overall`` measures, which need no order: slices are hashes of ``member``."""
     return scan(rows, keys, [], [F.pmod(F.xxhash64(member), F.lit(SALTS))], **measures)

@@ -8,8 +8,12 @@ it, among those inside the session. Two passes find them, and each sees a round
    nearest uses. A stretch thereby knows its first and its last use.
 2. On the session's timeline, a round keeps a nearest use that lies in its own stretch, and
    otherwise takes the last use of an earlier stretch or the first of a later one.
+
+Both timelines lie within an account's day, so they share one shuffle unless that day is crowded.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +22,10 @@ from playtally.entities.rounds import ACCOUNT, APP, DAY, END, PLAY_ORDER, PLAYER
 from playtally.entities.sessions import SESSION_DAY, SESSION_END, SESSION_START
 from playtally.entities.transactions import ACTIVITY_DAY, MOMENT
 from playtally.functions.conditions import first_match
+from playtally.operators.crowding import Timeline, by_crowding
 from playtally.operators.intervals import covered_stretches
 from playtally.operators.joins import stack
-from playtally.operators.ordered import Measure, after, before, overall, so_far, timeline
+from playtally.operators.ordered import Measure, after, before, overall, so_far
 from playtally.plans.gameplay.facts import LEVEL_COLUMNS, MEASURE_COLUMNS
 from playtally.sources.workspace import materialize
 
@@ -75,26 +80,19 @@ def _events(facts: DataFrame, sessions: DataFrame, usage: DataFrame) -> DataFram
         rounds.select(*SESSION_MATCH, APP).distinct(), list(SESSION_MATCH)
     )
     uses = usage.select(*PLAYER, F.col(ACTIVITY_DAY).alias(DAY), F.col(MOMENT).alias("time"))
-    return stack(
-        rounds.withColumns({"time": F.col(START), "kind": F.lit(_ROUND)}),
+    surroundings = stack(
         stretches.select("*", F.inline(F.array(*edges))),
         uses.dropna().distinct().withColumn("kind", F.lit(_USE)),
     )
+    played = rounds.withColumns({"time": F.col(START), "kind": F.lit(_ROUND)})
+    return stack(played, materialize(surroundings))
 
 
-def match_rounds(
-    facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
-) -> DataFrame:
-    """The facts that have a session, each once, with what decides their moment.
-
-    ``opened`` and ``closed`` bound the last stretch of the session to open by the round's start.
-    ``use_before`` and ``use_after`` are the nearest uses inside any of its stretches, and
-    ``neighbour_over`` is when the neighbouring round, with or without a session, was over.
-    """
+def _with_nearest_uses(events: DataFrame, timeline: Timeline, as_written: bool) -> DataFrame:
     use = _of_kind(_USE, F.col("time"))
     bounds = _of_kind(_ROUND, F.struct(*PLAY_ORDER, F.coalesce(END, START).alias("over")))
     by_player = timeline(
-        _events(facts, sessions, usage),
+        events,
         [*PLAYER, DAY],
         _ORDER,
         behind=so_far(F.max, use),
@@ -107,7 +105,7 @@ def match_rounds(
 
     own, latest = F.struct("opened", "closed"), F.col("latest_stretch")
     by_session = timeline(
-        materialize(by_player.where(F.col("kind") != _USE)),
+        by_player.where(F.col("kind") != _USE),
         [*SESSION_MATCH, APP],
         _ORDER,
         latest_stretch=so_far(F.max, _of_kind(_OPENING, own)),
@@ -116,7 +114,7 @@ def match_rounds(
         has_session=overall(F.max, _of_kind(_OPENING, F.lit(True))),
     )
     return by_session.where((F.col("kind") == _ROUND) & F.col("has_session")).select(
-        *facts.columns,
+        *events.drop("opened", "closed").columns,
         "latest_stretch.*",
         F.greatest(inside("behind", latest), "earlier_use").alias("use_before"),
         F.least(inside("ahead", latest), "later_use").alias("use_after"),
@@ -124,6 +122,21 @@ def match_rounds(
     )
 
 
+def match_rounds(
+    facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
+) -> DataFrame:
+    """The stored facts that have a session, each once, with what decides their moment.
+
+    ``opened`` and ``closed`` bound the last stretch of the session to open by the round's start.
+    ``use_before`` and ``use_after`` are the nearest uses inside any of its stretches, and
+    ``neighbour_over`` is when the neighbouring round, with or without a session, was over.
+    """
+    match = partial(_with_nearest_uses, as_written=as_written)
+    return by_crowding(_events(facts, sessions, usage), [ACCOUNT, DAY], match).select(
+        *facts.columns, "opened", "closed", "use_before", "use_after", "neighbour_over"
+    )
+
+
 def attribute_item_use(
     facts: DataFrame, sessions: DataFrame, usage: DataFrame, as_written: bool = False
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from playtally.entities.lookups import with_lookup_order
 from playtally.entities.rounds import ACCOUNT, APP, DAY, END, PLAY_ORDER, PLAYER, START
 from playtally.functions import rounds as rules
 from playtally.functions.conditions import or_zero
-from playtally.operators.ordered import before, timeline
+from playtally.operators.crowding import Timeline, by_crowding
+from playtally.operators.ordered import before
 
 LEVEL_COLUMNS = ("room_location", "room_name", "room_order", "main_content_ind")
 MEASURE_COLUMNS = (
@@ -76,6 +77,15 @@ def with_measures(rounds: DataFrame) -> DataFrame:
     return rounds.withColumns(measures)
 
 
+def _numbered_once(delivered: DataFrame, timeline: Timeline) -> DataFrame:
+    return timeline(
+        delivered.groupBy(*delivered.columns).agg(F.count("*").alias("deliveries")),
+        [*PLAYER, DAY, "session_uuid"],
+        PLAY_ORDER,
+        earlier=before(F.sum, F.col("deliveries")),
+    ).withColumn("daily_round_number", (or_zero("earlier") + 1).cast("int"))
+
+
 def distinct_round_facts(rounds: DataFrame, levels: DataFrame) -> DataFrame:
     """The facts of each round once, with the number of its ``deliveries``.
 
@@ -83,13 +93,8 @@ def distinct_round_facts(rounds: DataFrame, levels: DataFrame) -> DataFrame:
     here is the number of the round's first one.
     """
     parsed = with_measures(rounds)
-    once = parsed.groupBy(*(name for name in FACT_COLUMNS if name in parsed.columns), "room_stc")
-    numbered = timeline(
-        once.agg(F.count("*").alias("deliveries")),
-        [*PLAYER, DAY, "session_uuid"],
-        PLAY_ORDER,
-        earlier=before(F.sum, F.col("deliveries")),
-    ).withColumn("daily_round_number", (or_zero("earlier") + 1).cast("int"))
+    carried = [name for name in FACT_COLUMNS if name in parsed.columns]
+    numbered = by_crowding(parsed.select(*carried, "room_stc"), [ACCOUNT, DAY], _numbered_once)
     return with_dashboard_level(numbered, levels).select(*FACT_COLUMNS, "deliveries")
 
 

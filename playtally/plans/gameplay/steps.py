@@ -12,6 +12,7 @@ from playtally.plans.gameplay import attribution, dashboard, facts, queries
 from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.settings import PINNED_PROCESS_DATE
 from playtally.sources.telemetry import read_table, read_tables
+from playtally.sources.workspace import materialize
 
 _SESSION_COLUMNS = (*PLAYER, DAY, "application_family_name", "session_uuid")
 
@@ -62,7 +63,7 @@ def daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matched_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = DashboardInputs(spark, data_dir)
-    once = distinct_rounds(inputs.rounds(), *_SESSION_COLUMNS, START, END)
+    once = materialize(distinct_rounds(inputs.rounds(), *_SESSION_COLUMNS, START, END))
     return attribution.match_rounds(once, inputs.sessions(), inputs.usage())
 
 

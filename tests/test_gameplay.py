@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans.gameplay import jobs, steps
+from playtally.operators.crowding import CROWDED_ROWS_SETTING
+from playtally.plans.gameplay import jobs, queries, steps
 from playtally.plans.gameplay.attribution import attribute_item_use, match_rounds
 from playtally.plans.gameplay.dashboard import level_report
 from playtally.plans.gameplay.facts import round_facts
 from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.sources.workspace import materialize
+from playtally.statements import statement
+from tests.comparing import compare_with_sql
 from tests.measuring import most_rows_in_a_step
 from tests.rows import (
     DAY,
@@ -84,7 +87,9 @@ def test_a_use_counts_only_inside_some_report_of_the_session(spark, tmp_path):
 
 
 @pytest.mark.parametrize("shape", ["one session in many stretches", "many overlapping sessions"])
-def test_attribution_stays_linear_for_a_hot_account(spark, tmp_path, shape):
+@pytest.mark.parametrize("crowded", ["1000", "1000000"])
+def test_attribution_stays_linear_for_a_hot_account(spark, tmp_path, configure, shape, crowded):
+    configure({CROWDED_ROWS_SETTING: crowded})
     if shape.startswith("one"):
         rounds = [a_round(f"{n:04}", at(5 * n)) for n in range(4000)]
         sessions = [a_session(at(20 * n), at(20 * n + 9)) for n in range(1000)]
@@ -102,6 +107,14 @@ def test_attribution_stays_linear_for_a_hot_account(spark, tmp_path, shape):
     assert [moment for _, moment in found] == cycle * 1000
 
 
+@pytest.mark.parametrize(
+    "query", [queries.round_item_attribution, queries.gameplay_level_report_as_written]
+)
+def test_crowded_and_ordinary_accounts_together(spark, awkward_dir, configure, query):
+    configure({CROWDED_ROWS_SETTING: "50"})
+    assert compare_with_sql(query(spark, awkward_dir), awkward_dir, statement(query.__name__)) > 0
+
+
 def test_the_steps_show_what_the_dashboard_itself_matches(spark, odd_dir):
     inputs = DashboardInputs(spark, odd_dir, [DAY])
     facts = materialize(inputs.facts())

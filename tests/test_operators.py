@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playtally.operators import crowding
 from playtally.operators.calendar import fill_calendar
 from playtally.operators.graph import connected_components
 from playtally.operators.intervals import covered_stretches, join_points_inside, labels_inside
@@ -54,6 +55,23 @@ def test_scan_equals_a_plain_window(spark, rows, width):
     assert values(sliced) == values(table.withColumns(plain))
 
 
+@pytest.mark.parametrize("max_named_groups", [0, 9])
+def test_only_a_crowded_group_needs_slicing(spark, configure, monkeypatch, max_named_groups):
+    monkeypatch.setattr(crowding, "_MAX_NAMED_GROUPS", max_named_groups)
+    configure({crowding.CROWDED_ROWS_SETTING: "1000"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    time = "CAST(timestamp_seconds(id * 60) AS TIMESTAMP_NTZ) AS time"
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, NULL) AS key", time)
+
+    def number(rows, timeline):
+        numbered = timeline(rows, ["key"], ["time"], position=so_far(F.sum, F.lit(1)))
+        return numbered.withColumn("task", F.spark_partition_id())
+
+    found = crowding.by_crowding(rows, ["key"], number).groupBy("key")
+    spread = values(found.agg(F.count_distinct("position"), F.count_distinct("task") > 1))
+    assert spread == [(None, 2000, True), (7, 1000, max_named_groups == 0)]
+
+
 def test_a_single_key_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     time = F.lit(day(0)).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id"))
