@@ -33,10 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "playtally", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
-    spark = rows.sparkSession
+def _scratch(spark: SparkSession) -> ScratchFolder:
     scratch = ScratchFolder(spark, child(shared_folder(spark), "playtally", "stages"))
     scratch.remove_on_exit()
+    return scratch
+
+
+def _store(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    scratch = _scratch(spark)
     path = child(scratch.path, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), scratch
@@ -52,6 +57,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows)[0]
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, whose results must be stored before it ends."""
+    stored, scratch = _store(rows)
+    try:
+        yield stored
+    finally:
+        scratch.remove()
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``stored_briefly`` in buckets, so that a join on the key shuffles only the other side.
+
+    A task writes one file for each bucket that it has rows of, which suits few, large rows.
+    """
+    spark, name = rows.sparkSession, f"playtally_stage_{uuid.uuid4().hex}"
+    scratch = _scratch(spark)
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    try:
+        writer.saveAsTable(name, "parquet", path=child(scratch.path, "rows"))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        scratch.remove()
+
+
 class Passes:
     """``materialize`` for a loop, which needs only the result of its latest pass."""
 
