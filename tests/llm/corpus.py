@@ -15,7 +15,8 @@ INSULTS = ["zorblat", "zorblats", "krovnik", "krovniks", "plyxxo"]
 # Names that the operators use for their results and inner steps.
 CLASHING_NAMES = (
     "found score label row copies copy_index count rate domain fingerprint component_id n_tokens "
-    "item_id digest license host own page window start end cell tokens vector lists list carried"
+    "item_id digest license host own page window start end cell tokens vector lists list carried "
+    "id group tree position leaf rank term key path rule verdict features bins piece shard"
 ).split()
 
 
