@@ -6,23 +6,36 @@ from pyspark.sql import functions as F
 from playtally.llm import (
     chat,
     decontamination,
+    divergence,
     language,
     licenses,
     lm_scoring,
+    manifest,
     mixing,
     neighbours,
     simhash,
     site_style,
     toxicity,
+    url_filter,
 )
 from playtally.llm.license_texts import known_licenses, long_license_digests
+from playtally.llm.recount import count_terms
 from playtally.llm.sampling import in_fold
 from playtally.llm.tables import read_corpus_table
 from playtally.llm.unigram import count_vocabulary
+from playtally.llm.urls import ALLOW, BLOCK, Rule
 
 # The share of the training tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
+# The parts of the web that have been decided by hand.
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations as training windows with their loss masks."""
@@ -119,3 +132,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     index = neighbours.build_index(embeddings)
     probing, recall = neighbours.tune_probing(index, asked, k=10)
     return neighbours.search(index, asked, probing, k=10).withColumn("sample_recall", F.lit(recall))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents: each one's digest, and its proof up to the common root."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return manifest.inclusion_proofs(manifest.build_manifest(documents))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page, by the rules or else by trees that learn from their verdicts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = url_filter.fit_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, model, URL_RULES)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from every other's, and the 200 that it overuses most."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return divergence.audit_sources(count_terms(documents, min_documents=3), top_terms=200)

@@ -1,7 +1,8 @@
 """Hand texts and models to Python tasks in portions of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ PIECE_ROWS = 1 << 11
 MAX_BROADCAST_ROWS = 500_000
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prefer_small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
-    """Limit the batches that travel to Python, unless the session has chosen a limit itself.
+    """Limit the batches that travel to Python for the rest of a session that has chosen no limit.
 
     A batch is buffered several times outside the heap, and pieces are much smaller anyway.
     """
@@ -26,10 +28,29 @@ def prefer_small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(max_bytes))
 
 
-def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+@contextmanager
+def storing_each_step(spark: SparkSession, batch_bytes: int = 4 << 20) -> Iterator[None]:
+    """Settings for a block of jobs that each store their result, unless the session has its own.
+
+    Batches to Python are limited, and Spark frees a job's shuffle files as soon as it is done.
+    """
+    wanted = {_BATCH_BYTES_SETTING: str(batch_bytes), _SHUFFLE_CLEANUP_SETTING: "true"}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, wanted[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def pieces(
+    texts: pa.Array, max_bytes: int = PIECE_BYTES, max_rows: int = PIECE_ROWS
+) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column into runs of whole texts, as UTF-8, with the rows that each run covers.
 
-    A run holds at most ``max_bytes`` and ``PIECE_ROWS`` texts, or else one longer text. Null is
+    A run holds at most ``max_bytes`` and ``max_rows`` texts, or else one longer text. Null is
     read as the empty text.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -37,7 +58,7 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[tuple[slic
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
-        rows = slice(start, min(max(fitting, start + 1), start + PIECE_ROWS))
+        rows = slice(start, min(max(fitting, start + 1), start + max_rows))
         yield rows, texts[rows].to_pylist()
         start = rows.stop
 
@@ -56,6 +77,29 @@ def per_text(
     return F.arrow_udf(over_pieces, result_type)(text)
 
 
+def runs_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever the value of a column changes."""
+    ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+    return (batch[start:end] for start, end in zip([0, *ends], ends))
+
+
+def summed(parts: Iterable[pa.RecordBatch], max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Add up the ``count`` of each ``key`` over as many batches at a time as fit the bound."""
+
+    def sums(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        keys = pa.Table.from_batches(pending).group_by("key", use_threads=False)
+        return keys.aggregate([("count", "sum")]).rename_columns(["key", "count"]).to_batches()
+
+    pending, n_bytes = [], 0
+    for part in parts:
+        pending.append(part)
+        if (n_bytes := n_bytes + part.nbytes) > max_bytes:
+            yield from sums(pending)
+            pending, n_bytes = [], 0
+    if pending:
+        yield from sums(pending)
+
+
 def struct_of(**fields) -> pa.StructArray:
     """Equally long columns as one column of structs."""
     return pa.record_batch(fields).to_struct_array()
