@@ -1,129 +1,126 @@
 """How often each byte followed each context, in a stored table that grows with the corpus.
 
-A cell is a context's 56-bit hash and then the byte. The table has every cell that occurred, in
-sorted runs, sharded by the hash. Frequent cells are looked up in a broadcast. For all others a
-piece of the corpus asks the shards, once per cell, so that no common context becomes a hot key.
+Texts are read once, into a tally of their events, and the cells are counted from that. Cells above
+a threshold are looked up in a broadcast. For the others a piece of work asks their shards, once per
+cell, so that no common context becomes a hot key. Pieces wait in a bucketed table: only their
+questions and the answers are shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.context_mixing import ContextSettings, counted_cells, packed_log_odds
-from playtally.llm.tasks import pieces, share
-from playtally.llm.words import MULTIPLIER
-from playtally.sources.workspace import materialize
+from playtally.llm.context_mixing import LogOdds, packed_log_odds
+from playtally.llm.contexts import Blocks, ContextSettings
+from playtally.llm.perfect_hash import PerfectHash, lowest_count_that_fits, shard_of
+from playtally.llm.tallies import (
+    RUNS,
+    StoredTally,
+    Tally,
+    added_up,
+    as_runs,
+    counted,
+    n_keys_in,
+    packed,
+    run_starts,
+    sharded,
+    unpacked,
+)
+from playtally.llm.tasks import pieces, runs_of, share
+from playtally.llm.words import MULTIPLIER, owners_of, ranges, starts_of
+from playtally.sources.workspace import bucketed, materialize, stored_briefly
 
-# Bytes of text that are counted at once, that make a piece, and that add a shard.
-_COUNTING_BYTES, _PIECE_BYTES, _SHARD_BYTES = 1 << 20, 1 << 22, 1 << 23
-_MIN_SHARDS = 32
-_PENDING_CELLS, _RUN_CELLS = 1 << 21, 1 << 14
-_RUNS = "shard long, cells binary, counts binary"
-_REQUESTS = "shard long, cells binary, piece long"
-_ANSWERS = "piece long, cells binary, odds binary"
+PIECES = "rows binary, asked binary"
 
-_Counted = tuple[np.ndarray, np.ndarray]
+# Events are tallied times an odd number, which spreads them over the shards and can be undone.
+_UNDO_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+_SORTED_AT_ONCE, _PENDING_KEYS, _SHARD_KEYS, _CHUNK = 1 << 21, 1 << 21, 1 << 20, 1 << 13
+_CACHE_BITS = 18
+_BIT_LENGTHS = np.array([byte.bit_length() for byte in range(256)])
 
+_REQUESTS = "shard long, size long, keys binary, piece long, place long"
+_ANSWERS = "piece long, place long, odds binary"
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield from batch.slice(row, 1).to_pylist()
 
+def events_in(keys: np.ndarray) -> np.ndarray:
+    """The events that the keys of ``count_events`` stand for."""
+    return keys * _UNDO_MULTIPLIER
 
-def _row(**fields: int | bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([fields])
 
+def event_tallies(texts: list[bytes]) -> Iterator[Tally]:
+    """Tallies that together count all events of some texts."""
+    return (Tally.of(events * MULTIPLIER) for events in Blocks(texts).events(_SORTED_AT_ONCE))
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
 
+def count_events(texts: DataFrame) -> StoredTally:
+    """Count every event of the column ``text``, in which null is empty."""
 
-def _counted(row: dict) -> _Counted:
-    return np.frombuffer(row["cells"], np.uint64), np.frombuffer(row["counts"], np.int64)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = (own for batch in batches for _, own in pieces(batch["text"], _SORTED_AT_ONCE))
+        parts = (part for own in portions for part in event_tallies(own))
+        return sharded(added_up(parts, _PENDING_KEYS), n_shards=1)
 
+    with stored_briefly(texts.mapInArrow(tally, RUNS)) as partial:
+        n_shards = n_keys_in(partial) // _SHARD_KEYS + 1
+        return StoredTally.of(partial, lambda parts: added_up(parts, _PENDING_KEYS), n_shards)
 
-def _tallied(parts: Iterable[np.ndarray]) -> _Counted:
-    return np.unique(np.concatenate([np.empty(0, np.uint64), *parts]), return_counts=True)
 
+def count_cells(events: StoredTally, settings: ContextSettings) -> StoredTally:
+    """Count every cell, in a number of shards that follows from the number of distinct events."""
 
-def _merged(parts: list[_Counted]) -> _Counted:
-    cells, counts = map(np.concatenate, zip(_tallied([]), *parts))
-    order = np.argsort(cells, kind="stable")
-    cells, counts = cells[order], counts[order]
-    starts = np.flatnonzero(np.r_[len(cells) > 0, cells[1:] != cells[:-1]])
-    return cells[starts], np.add.reduceat(counts, starts)
+    def by_context(parts: Iterable[tuple]) -> Iterator[tuple]:
+        for keys, counts in parts:
+            # In this order, the events that share a cell are neighbours.
+            own = Tally.merged([(events_in(keys), counts)])
+            for cells in settings.cells(own.keys):
+                starts = run_starts(cells)
+                yield cells[starts], np.add.reduceat(own.counts, starts)
 
+    def tallies(parts: Iterable[tuple]) -> Iterator[Tally]:
+        return added_up(by_context(parts), _PENDING_KEYS)
 
-def _added_up(parts: Iterable[_Counted], max_cells: float = np.inf) -> Iterator[_Counted]:
-    """The sum of the parts, handed on and begun anew whenever it has over ``max_cells``."""
-    pending, n_merged, n_new = [], 0, 0
-    for part in parts:
-        pending.append(part)
-        n_new += len(part[0])
-        if n_new > n_merged / 2:
-            pending = [_merged(pending)]
-            n_merged, n_new = len(pending[0][0]), 0
-            if n_merged > max_cells:
-                yield pending.pop()
-                n_merged = 0
-    yield _merged(pending)
+    return StoredTally.of(events.runs, tallies, 2 * n_keys_in(events.runs) // _SHARD_KEYS + 1)
 
 
-def _runs(cells: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
-    """Cut sorted cells into runs of bounded length that each lie in one shard."""
-    bounds = np.searchsorted((cells >> 32) * n_shards >> 32, np.arange(n_shards + 1, dtype="u8"))
-    for shard in np.flatnonzero(np.diff(bounds)).tolist():
-        for start in range(bounds[shard], bounds[shard + 1], _RUN_CELLS):
-            yield shard, slice(start, min(start + _RUN_CELLS, bounds[shard + 1]))
-
-
-def _requests(piece: int, cells: np.ndarray, n_shards: int) -> pa.Table:
-    runs = list(_runs(cells, n_shards))
-    return pa.table(
-        {
-            "shard": pa.array([shard for shard, _ in runs], pa.int64()),
-            "cells": pa.array([cells[run].tobytes() for _, run in runs], pa.binary()),
-            "piece": pa.array([piece] * len(runs), pa.int64()),
-        }
-    )
-
-
-def _n_parts(texts: DataFrame, part_bytes: int) -> int:
-    return (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // part_bytes + 1
+def _chunks(length: int) -> Iterator[slice]:
+    return (slice(start, start + _CHUNK) for start in range(0, length, _CHUNK))
 
 
 class _Shard:
     """All counts of some contexts. With ``leave_out``, a cell doesn't count its own occurrence."""
 
-    def __init__(self, runs: Iterable[dict], leave_out: bool) -> None:
-        self.cells, self.counts = _merged([_counted(run) for run in runs])
-        self._before = np.r_[0, np.cumsum(self.counts)]
+    def __init__(self, runs: Iterable[pa.RecordBatch | pa.Table], leave_out: bool) -> None:
+        self.cells, self.counts = Tally.merged(map(counted, runs))
         self._leave_out = leave_out
-        self._known: np.ndarray | None = None
 
     def log_odds(self, cells: np.ndarray) -> np.ndarray:
+        """The packed log odds of any cells, counted or not."""
         odds = np.empty(len(cells), np.uint64)
-        free_bits = (255 >> np.arange(9, dtype=np.uint64))[:, None]
-        for start in range(0, len(cells), _RUN_CELLS):
-            run = cells[start : start + _RUN_CELLS]
-            counts = self._before[np.searchsorted(self.cells, run | free_bits, "right")]
-            counts -= self._before[np.searchsorted(self.cells, run & ~free_bits)] + self._leave_out
-            odds[start : start + _RUN_CELLS] = packed_log_odds(run, counts.clip(0))
+        for chunk in _chunks(len(cells)):
+            own = cells[chunk]
+            first = np.searchsorted(self.cells, own & ~np.uint64(255))
+            n_followers = np.searchsorted(self.cells, own | np.uint64(255), "right") - first
+            asker, follower = owners_of(n_followers), ranges(first, n_followers)
+            differing = _BIT_LENGTHS.take((self.cells[follower] ^ own[asker]).astype(np.uint8))
+            sums = np.bincount(differing * len(own) + asker, self.counts[follower], 9 * len(own))
+            counts = np.cumsum(sums.reshape(9, -1), axis=0)[::-1] - self._leave_out
+            odds[chunk] = packed_log_odds(own, counts.clip(0))
         return odds
 
+    @cached_property
+    def _known(self) -> np.ndarray:
+        return self.log_odds(self.cells)
+
     def take(self, cells: np.ndarray) -> np.ndarray:
         """``log_odds`` for many requests: those of the counted cells are worked out only once."""
         if not len(self.cells):
             return np.zeros(len(cells), np.uint64)
-        if self._known is None:
-            self._known = self.log_odds(self.cells)
         places = np.searchsorted(self.cells[:-1], cells)
         odds, unseen = self._known[places], self.cells[places] != cells
         odds[unseen] = self.log_odds(cells[unseen])
@@ -131,146 +128,144 @@ class _Shard:
 
 
 class _Frequent:
-    """A slot holds a whole cell and its log odds. Of cells that want one slot, the first stays."""
+    """Cells with their log odds, in a perfect hash behind a small cache of the very commonest."""
 
-    def __init__(self, cells: np.ndarray, odds: np.ndarray, slot_bits: int) -> None:
-        self._unused_bits = 64 - slot_bits
-        self._table = np.zeros((1 << slot_bits, 2), np.uint64)
+    def __init__(self, shards: pa.Table, n_shards: int) -> None:
+        self._hashing = PerfectHash.of_shards(shards, n_shards)
+        self._entries = unpacked(shards["entries"]).reshape(-1, 2)
+        self._cache = np.zeros((1 << _CACHE_BITS, 2), np.uint64)
         # An empty slot must name a cell of another slot, and cell 0 belongs in the first.
-        self._table[0, 0] = 1
-        slots, first = np.unique(self._slots(cells), return_index=True)
-        self._table[slots, 0], self._table[slots, 1] = cells[first], odds[first]
-
-    def _slots(self, cells: np.ndarray) -> np.ndarray:
+        self._cache[0, 0] = 1
+        magnitudes = unpacked(shards["magnitudes"], np.uint8)
+        for magnitude in np.flatnonzero(np.bincount(magnitudes)):
+            entries = self._entries[magnitudes == magnitude]
+            slots, first = np.unique(self._cache_slots(entries[:, 0]), return_index=True)
+            self._cache[slots] = entries[first]
+
+    @staticmethod
+    def _cache_slots(cells: np.ndarray) -> np.ndarray:
         slots = cells * MULTIPLIER
-        slots >>= self._unused_bits
+        slots >>= 64 - _CACHE_BITS
         return slots.view(np.int64)
 
     def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds in the cells' slots, and the places where they are another cell's."""
-        found = self._table.take(self._slots(cells), axis=0)
-        return found[:, 1], np.flatnonzero(found[:, 0] != cells)
+        """The log odds of cells, and the places of those that aren't frequent and so have none."""
+        found = self._cache.take(self._cache_slots(cells), axis=0)
+        odds, others = found[:, 1].copy(), np.flatnonzero(found[:, 0] != cells)
+        if len(self._entries):
+            wanted = cells.take(others)
+            found = self._entries.take(self._hashing.slots(wanted), axis=0)
+            odds[others] = found[:, 1]
+            others = others[found[:, 0] != wanted]
+        return odds, others
+
+
+def _frequent(counts: StoredTally, max_cells: int, leave_out: bool) -> _Frequent:
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = np.unique(unpacked(batch["counts"], np.int64), return_counts=True)
+            yield pa.record_batch(list(classes), ["count", "n"])
+
+    classes = counts.runs.select("counts").mapInArrow(histogram, "count long, n long")
+    threshold = lowest_count_that_fits(classes.groupBy("count").sum("n").collect(), max_cells)
+
+    def commonest(runs: pa.Table) -> pa.Table:
+        shard = _Shard([runs], leave_out)
+        cells, counts = (own[shard.counts >= threshold] for own in (shard.cells, shard.counts))
+        hashing = PerfectHash.over(cells)
+        order = np.argsort(hashing.slots(cells))
+        columns = {
+            "pilots": pa.ListArray.from_arrays([0, len(cells)], hashing.pilots),
+            "entries": packed(np.column_stack([cells, shard.log_odds(cells)])[order].ravel(), [0]),
+            "magnitudes": packed(np.log2(counts[order]).astype(np.uint8), [0]),
+        }
+        return pa.table({"shard": runs["shard"][:1], **columns})
 
+    schema = "shard long, pilots array<int>, entries binary, magnitudes binary"
+    shards = counts.runs.groupBy("shard").applyInArrow(commonest, schema).toArrow()
+    return _Frequent(shards.sort_by("shard"), counts.n_shards)
 
-class PieceOdds:
-    """The log odds of all cells in a piece's texts."""
 
-    def __init__(self, frequent: _Frequent, answers: pa.Table) -> None:
-        cells = _unpacked(answers["cells"])
-        order = np.argsort(cells, kind="stable")
-        self._frequent, self._cells = frequent, cells[order]
-        self._odds = np.append(_unpacked(answers["odds"])[order], np.uint64(0))
+def _answer(batches: Iterator[pa.RecordBatch], leave_out: bool) -> Iterator[pa.RecordBatch]:
+    """Rows come by shard: first its runs, which have no piece, and then the requests to it."""
+    stretches = (rows for batch in batches for rows in runs_of(batch, "shard"))
+    for _, of_shard in groupby(stretches, lambda rows: rows["shard"][0].as_py()):
+        runs, shard = [], None
+        for rows in of_shard:
+            n_runs = rows["piece"].null_count
+            runs += [rows[:n_runs]] if n_runs else []
+            if len(requests := rows[n_runs:]):
+                shard = shard or _Shard(runs, leave_out)
+                odds = shard.take(unpacked(requests["keys"]))
+                answers = packed(odds, starts_of(requests["size"].to_numpy()))
+                yield requests.select(["piece", "place"]).append_column("odds", answers)
 
-    def take(self, cells: np.ndarray) -> np.ndarray:
-        """The packed log odds of a block's cells. Those behind a text's end are arbitrary."""
-        odds, others = self._frequent.find(cells.ravel())
-        odds[others] = self._odds[np.searchsorted(self._cells, cells.take(others))]
-        return odds.reshape(cells.shape)
+
+def _requests(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    for piece in (rows for batch in batches for rows in runs_of(batch, "piece")):
+        cells = unpacked(piece["asked"])
+        runs = as_runs(shard_of(cells, n_shards), keys=cells)
+        runs = runs.append_column("piece", pa.repeat(piece["piece"][0], len(runs)))
+        yield runs.append_column("place", pa.array(starts_of(runs["size"].to_numpy())))
+
+
+# From the rows of a piece of work, and its distinct events, to its row of ``PIECES``.
+Pack = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """The stored runs: their ``shard``, and their ``cells`` and ``counts`` as 64-bit numbers."""
+    """The counts of all cells under some settings."""
 
-    runs: DataFrame
-    n_shards: int
+    cells: StoredTally
     settings: ContextSettings
 
-    def _answers(self, requests: DataFrame, leave_out: bool) -> DataFrame:
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, of_shard in groupby(_rows(batches), itemgetter("shard")):
-                shard = _Shard([], leave_out)
-                for piece, rows in groupby(of_shard, itemgetter("piece")):
-                    if piece is None:
-                        shard = _Shard(rows, leave_out)
-                        continue
-                    for row in rows:
-                        odds = shard.take(np.frombuffer(row["cells"], np.uint64)).tobytes()
-                        yield _row(piece=piece, cells=row["cells"], odds=odds)
-
-        return (
-            self.runs.unionByName(requests, allowMissingColumns=True)
-            .repartition(self.n_shards, "shard")
-            .sortWithinPartitions("shard", F.asc_nulls_first("piece"))
-            .mapInArrow(answer, _ANSWERS)
-        )
-
-    def _frequent(self, leave_out: bool) -> _Frequent:
-        per_shard = (1 << self.settings.slot_bits) // self.n_shards
-
-        def commonest(runs: pa.Table) -> pa.Table:
-            shard = _Shard(runs.to_pylist(), leave_out)
-            kept = np.sort(np.argsort(-shard.counts, kind="stable")[:per_shard])
-            cells, counts = shard.cells[kept], shard.counts[kept]
-            fields = {"cells": cells, "counts": counts, "odds": shard.log_odds(cells)}
-            return pa.table({name: [values.tobytes()] for name, values in fields.items()})
-
-        by_shard = self.runs.groupBy("shard")
-        found = by_shard.applyInArrow(commonest, "cells binary, counts binary, odds binary")
-        cells, counts, odds = map(_unpacked, found.toArrow().columns)
-        order = np.argsort(counts)[::-1]
-        return _Frequent(cells[order], odds[order], self.settings.slot_bits)
-
-    def take(self, cells: np.ndarray) -> np.ndarray:
-        """The packed log odds of a few cells, by a Spark job. ``map_pieces`` is for many."""
-        distinct, places = np.unique(cells, return_inverse=True)
-        asked = _requests(0, distinct, self.n_shards)
-        requests = self.runs.sparkSession.createDataFrame(asked, _REQUESTS)
-        answers = self._answers(requests, leave_out=False).toArrow()
-        odds = _unpacked(answers["odds"])[np.argsort(_unpacked(answers["cells"]))]
-        return odds[places].reshape(cells.shape)
-
     def map_pieces(
         self,
-        texts: DataFrame,
-        compute: Callable[[list[bytes], PieceOdds], pa.Table],
+        cut: Callable[[Pack], DataFrame],
+        compute: Callable[[pa.Table, LogOdds], pa.Table],
         schema: str,
         leave_out: bool = False,
     ) -> DataFrame:
-        """Apply ``compute`` to all distinct texts, a piece at a time, with their log odds.
+        """Apply ``compute`` to pieces of work with their log odds, and store what it returns.
 
-        Pieces are dealt by hash and sorted, so they don't depend on how the rows are partitioned.
-        ``leave_out`` is for texts that were counted: each byte is predicted without its own count.
+        ``cut`` makes the pieces, each with the function that it is given. ``leave_out`` is for
+        events that were counted: each byte is predicted without its own count.
         """
-        settings, n_shards = self.settings, self.n_shards
-        shared = share(texts.sparkSession, self._frequent(leave_out))
-
-        def ask(rows: pa.Table) -> pa.Table:
-            blocks = counted_cells(rows["text"].to_pylist(), settings)
-            others, _ = _tallied(cells[shared.value.find(cells)[1]] for cells in blocks)
-            return _requests(rows["piece"][0].as_py(), others, n_shards)
-
-        def answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            return compute(sorted(rows["text"].to_pylist()), PieceOdds(shared.value, answers))
-
-        piece = F.pmod(F.xxhash64("text"), F.lit(_n_parts(texts, _PIECE_BYTES)))
-        dealt = texts.distinct().withColumn("piece", piece).groupBy("piece")
-        answers = self._answers(dealt.applyInArrow(ask, _REQUESTS), leave_out)
-        return dealt.cogroup(answers.groupBy("piece")).applyInArrow(answered, schema)
-
-
-def count_contexts(texts: DataFrame, settings: ContextSettings) -> ContextCounts:
-    """Count every cell of all rows, whose only column is a binary ``text`` without nulls."""
-    n_shards = max(_MIN_SHARDS, _n_parts(texts, _SHARD_BYTES))
-
-    def as_runs(sums: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
-        for cells, counts in sums:
-            for shard, run in _runs(cells, n_shards):
-                yield _row(shard=shard, cells=cells[run].tobytes(), counts=counts[run].tobytes())
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = (own for batch in batches for _, own in pieces(batch["text"], _COUNTING_BYTES))
-        parts = (_tallied(counted_cells(own, settings)) for own in portions)
-        return as_runs(_added_up(parts, _PENDING_CELLS))
-
-    def add_up_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(_rows(batches), itemgetter("shard")):
-            yield from as_runs(_added_up(map(_counted, rows)))
-
-    runs = (
-        texts.mapInArrow(count_partition, _RUNS)
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(add_up_shards, _RUNS)
-    )
-    return ContextCounts(materialize(runs), n_shards, settings)
+        runs, n_shards, settings = self.cells.runs, self.cells.n_shards, self.settings
+        frequent = share(runs.sparkSession, _frequent(self.cells, 2**settings.slot_bits, leave_out))
+
+        def pack(rows: pa.Table, events: np.ndarray) -> pa.Table:
+            chunks = (settings.cells(events[chunk]).ravel() for chunk in _chunks(len(events)))
+            rare = np.concatenate([cells[frequent.value.find(cells)[1]] for cells in chunks])
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+                writer.write(rows)
+            asked = packed(Tally.of(rare).keys, [0])
+            return pa.table({"rows": [sink.getvalue().to_pybytes()], "asked": asked})
+
+        def unpack(piece: pa.Table, answers: pa.Table) -> pa.Table:
+            asked = unpacked(piece["asked"])
+            answered = np.append(unpacked(answers.sort_by("place")["odds"]), np.uint64(0))
+
+            def log_odds(cells: np.ndarray) -> np.ndarray:
+                odds, rare = frequent.value.find(cells.ravel())
+                odds[rare] = answered[np.searchsorted(asked, cells.take(rare))]
+                return odds.reshape(cells.shape)
+
+            return compute(pa.ipc.open_stream(piece["rows"][0].as_buffer()).read_all(), log_odds)
+
+        numbered = cut(pack).withColumn("piece", F.monotonically_increasing_id())
+        with bucketed(numbered, "piece") as stored:
+            questions = stored.select("piece", "asked")
+            requests = questions.mapInArrow(lambda rows: _requests(rows, n_shards), _REQUESTS)
+            answers = (
+                runs.unionByName(requests, allowMissingColumns=True)
+                .repartition("shard")
+                .sortWithinPartitions("shard", F.col("piece").isNotNull())
+                .mapInArrow(lambda rows: _answer(rows, leave_out), _ANSWERS)
+            )
+            both = stored.groupBy("piece").cogroup(answers.groupBy("piece"))
+            results = materialize(both.applyInArrow(unpack, schema))
+        frequent.destroy()
+        return results

@@ -1,113 +1,39 @@
 """A bitwise model of text, after Mahoney, "Adaptive Weighing of Context Models" (2005).
 
-Each bit of a text is predicted by several hashed contexts: the last few bytes, and the word so far.
-A mixer adds up their log odds with a set of weights that a gate selects, by the bit's place and by
-whether every context has been seen. An adaptive probability map then corrects the result by what
-followed such predictions before.
+Each bit of a text is predicted by several hashed contexts. A mixer adds up their log odds with a
+set of weights that a gate selects, by the bit's place and by whether every context has been seen.
+The sum is rounded to a sixteenth, and an adaptive probability map corrects it by what followed such
+predictions before.
 
 The mixer learns online. Every text starts from the trained weights and adjusts its own copy after
 each block of bytes, so it is scored as a compressor would code it, whatever other texts there are.
 Texts advance side by side in lanes; arrays are shaped ``[bit, lane, context or gate, byte]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
+from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, bytes_of
 from playtally.llm.tasks import struct_of
-from playtally.llm.words import MULTIPLIER, owners_of, ranges, scramble, starts_of
+from playtally.llm.words import owners_of, starts_of
 
-END = b"\n"
-
-_HISTORY, _BLOCK, _LANES = 8, 256, 32
+_LANES = 32
 _N_GATES = 2
 _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
-_MAX_LOGIT, _MAP_STEPS = 12, 25
+_MAX_LOGIT, _MAP_STEPS, _LEVELS_PER_STEP = 12, 24, 16
+_LEVELS = _MAP_STEPS * _LEVELS_PER_STEP
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.02, 0.05
 _MIN_TRAINING_LANES, _TRAINING_STEPS = 4, 512
 
 # For each bit of a byte, from the highest, how many follow it.
 _LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
 
-
-@dataclass(frozen=True)
-class ContextSettings:
-    """The contexts' lengths in bytes, and the 2^``slot_bits`` frequent cells to broadcast.
-
-    ``slot_bits`` changes only the work: cells without a slot are looked up in the stored counts.
-    """
-
-    orders: tuple[int, ...] = (1, 3, 5)
-    slot_bits: int = 21
-
-    def __post_init__(self) -> None:
-        if not all(0 < order <= _HISTORY for order in self.orders) or not 0 < self.slot_bits < 27:
-            raise ValueError(f"orders run from 1 to {_HISTORY}, and slot_bits from 1 to 26")
-
-
-class LogOdds(Protocol):
-    """The predictors: what followed each context."""
-
-    def take(self, cells: np.ndarray) -> np.ndarray:
-        """The ``packed_log_odds`` of cells, in their shape."""
-
-
-class _Block(NamedTuple):
-    """A block of bytes per lane, and their ``cells`` as ``[context, lane, byte]``."""
-
-    symbols: np.ndarray
-    is_text: np.ndarray
-    cells: np.ndarray
-
-
-class _Blocks:
-    """Texts cut into blocks. A text is its words in ASCII lower case, spaced, and then ``END``."""
-
-    def __init__(self, texts: list[bytes], settings: ContextSettings) -> None:
-        coded = [b" ".join(text.lower().split()) + END for text in texts]
-        self.n_bytes = np.array([len(text) for text in coded], np.int64)
-        self.per_text = -(-self.n_bytes // _BLOCK)
-        data = np.frombuffer((END * _HISTORY).join([b"", *coded, bytes(_BLOCK)]), np.uint8)
-        self._views = sliding_window_view(data, _HISTORY + _BLOCK)
-        owners, offsets = owners_of(self.per_text), ranges(0, self.per_text) * _BLOCK
-        self._starts = starts_of(self.n_bytes + _HISTORY)[owners] + offsets
-        self._remaining = self.n_bytes[owners] - offsets
-        self._settings = settings
-        self._salts = scramble(np.arange(len(settings.orders) + 1, dtype=np.uint64))
-
-    def __len__(self) -> int:
-        return len(self._starts)
-
-    def __getitem__(self, blocks: np.ndarray | slice) -> _Block:
-        rows = np.ascontiguousarray(self._views[self._starts[blocks]])
-        symbols = rows[:, _HISTORY:]
-        places = np.arange(_HISTORY + _BLOCK, dtype=np.int16)
-        last_gap = np.maximum.accumulate((rows <= ord(" ")) * places, axis=1)
-        in_word = np.minimum((places - last_gap)[:, _HISTORY - 1 : -1], _HISTORY - 1)
-        history = np.ndarray(symbols.shape, "<u8", rows, strides=rows.strides).copy()
-        unused_bits = [np.uint64(64 - 8 * order) for order in self._settings.orders]
-        unused_bits.append((56 - 8 * in_word).astype(np.uint64))
-        cells = np.empty((len(unused_bits), len(rows), _BLOCK), np.uint64)
-        for number, bits in enumerate(unused_bits):
-            np.right_shift(history, bits, out=cells[number])
-        cells += self._salts[:, None, None]
-        cells *= MULTIPLIER
-        cells &= ~np.uint64(255)
-        cells |= symbols.astype(np.uint64)
-        return _Block(symbols, places[:_BLOCK] < self._remaining[blocks, None], cells)
-
-
-def counted_cells(texts: list[bytes], settings: ContextSettings) -> Iterator[np.ndarray]:
-    """The cell of every context: 56 bits of hash, and then the byte that followed it."""
-    blocks = _Blocks(texts, settings)
-    for start in range(0, len(blocks), _LANES):
-        block = blocks[start : start + _LANES]
-        yield block.cells[np.broadcast_to(block.is_text, block.cells.shape)]
+# The predictors: from cells to their ``packed_log_odds``, in the same shape.
+LogOdds = Callable[[np.ndarray], np.ndarray]
 
 
 def packed_log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -117,63 +43,83 @@ def packed_log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     packed into one number as bytes, so that one look-up fetches them. They are 0 only where nothing
     was counted.
     """
-    same, other = counts[1:], counts[:-1] - counts[1:]
+    same, other = counts[1:].astype(np.float32), (counts[:-1] - counts[1:]).astype(np.float32)
     signs = (cells.astype(np.uint8) >> _LATER_BITS[:, 0] & 1) * 2 - 1
     units = np.rint(np.log((same + _PSEUDO_COUNT) / (other + _PSEUDO_COUNT)) / _LOG_ODDS_UNIT)
     units = (signs * units).clip(-127, 127).astype(np.int8)
-    units[(units == 0) & (counts[:-1] > 0)] = 1
+    units += (units == 0) & (counts[:-1] > 0)
     return np.ascontiguousarray(units.T).view(np.uint64).ravel()
 
 
-class _Outcome(NamedTuple):
-    bits: np.ndarray
-    weight_slopes: np.ndarray
-    map_cells: np.ndarray
-    errors: np.ndarray
+def _prefixes(events: np.ndarray) -> np.ndarray:
+    """For each bit, a 1 and then the bits of its byte up to itself."""
+    return (bytes_of(events).astype(np.int16) | 256) >> _LATER_BITS
+
+
+class _Mix:
+    """The mixer's predictions for a block of packed log odds ``[context, lane, byte]``."""
+
+    def __init__(self, odds: np.ndarray, weights: np.ndarray) -> None:
+        units = np.ascontiguousarray(np.moveaxis(odds[..., None].view(np.int8), -1, 0))
+        self._all_seen = (units != 0).all(axis=1).view(np.uint8).astype(np.float32)
+        self._inputs = units.astype(np.float32).swapaxes(1, 2)
+        # The first gate's weights, and how the second's differ from them.
+        parts = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
+        parts[:, :, 1] -= parts[:, :, 0]
+        sums = np.empty((_N_GATES, *self._all_seen.shape), np.float32)
+        np.matmul(parts, self._inputs, out=np.moveaxis(sums, 0, 2))
+        mixed = np.multiply(sums[1], self._all_seen, out=sums[1])
+        mixed += sums[0]
+        mixed += _MAX_LOGIT * _LEVELS_PER_STEP + 0.5
+        self.levels = mixed.clip(0, _LEVELS - 1, out=mixed).astype(np.int32)
+
+    def weight_slopes(self, errors: np.ndarray) -> np.ndarray:
+        """The direction in which each weight would have made these errors smaller."""
+        gated = np.empty((_N_GATES, *errors.shape), np.float32)
+        gated[0] = errors
+        gated[0] -= np.multiply(gated[0], self._all_seen, out=gated[1])
+        return np.moveaxis(gated, 0, 2) @ self._inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
+
+
+def _map_cells(prefixes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return (prefixes >> 1) * _MAP_STEPS + levels // _LEVELS_PER_STEP
+
+
+def _step(rate: float, slopes: np.ndarray) -> np.ndarray:
+    return (rate * slopes).clip(-_MAX_STEP, _MAX_STEP)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors' table, the mixer's weights ``[bit, 1, gate, context]`` and the final map."""
+    """The mixer's weights ``[bit, 1, gate, context]``, and the corrections of the final map."""
 
     settings: ContextSettings
-    log_odds: LogOdds
     weights: np.ndarray
     corrections: np.ndarray
 
-    def code(self, block: _Block, weights: np.ndarray) -> _Outcome:
-        """Predict every bit of a block from the bits before it, and see how well that went."""
-        packed = self.log_odds.take(block.cells)[..., None].view(np.int8)
-        units = np.ascontiguousarray(np.moveaxis(packed, -1, 0))
-        all_seen = (units != 0).all(axis=1)
-        inputs = units.astype(np.float32).swapaxes(1, 2)
-        by_gate = (weights * _LOG_ODDS_UNIT) @ inputs
-        mixed = by_gate[:, :, 1].copy()
-        np.copyto(mixed, by_gate[:, :, 0], where=~all_seen)
-        mixed.clip(-_MAX_LOGIT, _MAX_LOGIT, out=mixed)
-
-        prefixes = (block.symbols | np.int16(256)) >> _LATER_BITS
-        signs = ((prefixes & 1) * 2 - 1).astype(np.float32)
-        map_cells = (prefixes >> 1) * _MAP_STEPS + (mixed + _MAX_LOGIT).astype(np.int16)
-        mixed += self.corrections.take(map_cells)
-        mixed *= signs
-        odds_against = np.exp(np.negative(mixed, out=mixed), out=mixed)
-        odds_against *= block.is_text.astype(np.float32)
-        surprise = 1 + odds_against
-        by_half = np.log(surprise.reshape(2, 4, -1, _BLOCK).prod(axis=1)).sum(axis=2)
-        bits = by_half.sum(axis=0, dtype=np.float64) / np.log(2)
-
-        errors = np.divide(odds_against, surprise, out=surprise)
-        errors *= signs
-        gated = np.empty((_N_GATES, *errors.shape), np.float32)
-        np.multiply(errors, all_seen, out=gated[1])
-        np.subtract(errors, gated[1], out=gated[0])
-        slopes = np.moveaxis(gated, 0, 2) @ inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
-        return _Outcome(bits, slopes, map_cells, errors)
-
-    def score(self, texts: list[bytes]) -> pa.StructArray:
+    @classmethod
+    def untaught(cls, settings: ContextSettings) -> "ContextMixer":
+        """A mixer that takes the mean of its contexts and corrects nothing."""
+        n_contexts = len(settings.orders) + 1
+        weights = np.full((8, 1, _N_GATES, n_contexts), 1 / n_contexts, np.float32)
+        return cls(settings, weights, np.zeros(256 * _MAP_STEPS, np.float32))
+
+    def _refined(self, map_cells: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """The final log odds of a 1."""
+        logits = levels.astype(np.float32) / _LEVELS_PER_STEP - _MAX_LOGIT
+        return logits + self.corrections.take(map_cells)
+
+    def _outcomes(self) -> np.ndarray:
+        """For each level and prefix, a bit's cost and error as one pair. Prefix 0 is no bit."""
+        levels, prefixes = np.indices((_LEVELS, 512))
+        signs = (prefixes & 1) * 2.0 - 1
+        odds_against = np.exp(-signs * self._refined(_map_cells(prefixes, levels), levels))
+        pairs = np.log2(1 + odds_against) + 1j * signs * odds_against / (1 + odds_against)
+        return np.where(prefixes, pairs, 0).astype(np.complex64).ravel()
+
+    def score(self, texts: list[bytes], log_odds: LogOdds) -> pa.StructArray:
         """The ``bits`` that each text takes to code, and the ``n_bytes`` that they stand for."""
-        blocks = _Blocks(texts, self.settings)
+        blocks, outcomes = Blocks(texts), self._outcomes()
         first_blocks = starts_of(blocks.per_text)
         longest_first = np.argsort(-blocks.per_text)
         weights = np.repeat(self.weights, len(texts), axis=1)
@@ -182,35 +128,38 @@ class ContextMixer:
             running = longest_first[: np.count_nonzero(blocks.per_text > number)]
             for start in range(0, len(running), _LANES):
                 lanes = running[start : start + _LANES]
+                events, is_text = blocks[first_blocks[lanes] + number]
                 own = weights[:, start : start + len(lanes)]
-                outcome = self.code(blocks[first_blocks[lanes] + number], own)
-                own += _step(_MIXER_RATE, outcome.weight_slopes)
-                bits[lanes] += outcome.bits
+                mix = _Mix(log_odds(self.settings.cells(events)), own)
+                outcome = outcomes.take(mix.levels << 9 | _prefixes(events) * is_text)
+                own += _step(_MIXER_RATE, mix.weight_slopes(outcome.imag))
+                bits[lanes] += outcome.sum(axis=0).real.sum(axis=1, dtype=np.float64)
         return struct_of(bits=bits, n_bytes=blocks.n_bytes)
 
-
-def _step(rate: float, slopes: np.ndarray) -> np.ndarray:
-    return (rate * slopes).clip(-_MAX_STEP, _MAX_STEP)
-
-
-def train_mixer(log_odds: LogOdds, texts: list[bytes], settings: ContextSettings) -> ContextMixer:
-    """Learn the starting weights and the map in one online pass over texts.
-
-    ``log_odds`` must leave out a byte's own count, or the mixer would trust rare contexts blindly.
-    """
-    n_contexts = len(settings.orders) + 1
-    weights = np.full((8, 1, _N_GATES, n_contexts), 1 / n_contexts, np.float32)
-    corrections = np.zeros(256 * _MAP_STEPS, np.float32)
-    mixer = ContextMixer(settings, log_odds, weights, corrections)
-    blocks = _Blocks(texts, settings)
-    order = np.random.default_rng(0).permutation(len(blocks))
-    # More text makes the steps wider, up to all lanes, and then more numerous.
-    lanes = min(max(len(order) // _TRAINING_STEPS, _MIN_TRAINING_LANES), _LANES)
-    rate = _MIXER_RATE * _MIN_TRAINING_LANES / lanes
-    for start in range(0, len(order), lanes):
-        outcome = mixer.code(blocks[order[start : start + lanes]], weights)
-        pace = 1 - start / len(order)
-        weights += _step(pace * rate, outcome.weight_slopes.sum(axis=1, keepdims=True))
-        by_cell = np.bincount(outcome.map_cells.ravel(), outcome.errors.ravel(), len(corrections))
-        corrections += _step(pace * _MAP_RATE, by_cell)
-    return mixer
+    def learn(self, events: np.ndarray, counts: np.ndarray, log_odds: LogOdds) -> None:
+        """Adjust the weights and the map in one online pass over bytes, in shuffled order.
+
+        Equal bytes in equal contexts teach the same, so an event stands for its ``counts``; those of
+        a common one are spread over the pass. ``log_odds`` must leave out a byte's own count, or the
+        mixer would trust rare contexts blindly.
+        """
+        step_rows = _MIN_TRAINING_LANES * BLOCK
+        n_rows = -(-counts // max(counts.sum() // max(len(events), _TRAINING_STEPS * step_rows), 1))
+        loads = (counts / n_rows * (n_rows.sum() / counts.sum())).astype(np.float32)
+        chunks = np.array_split(events, len(events) // (_LANES * BLOCK) + 1)
+        odds = np.concatenate([log_odds(self.settings.cells(chunk)).T for chunk in chunks])
+        odds = np.ascontiguousarray(odds)
+        order = np.random.default_rng(0).permutation(owners_of(n_rows))
+        # More text makes the steps wider, up to all lanes, and then more numerous.
+        width = min(max(len(order) // _TRAINING_STEPS, step_rows), _LANES * BLOCK)
+        for start in range(0, len(order), width):
+            rows, pace = order[None, start : start + width], 1 - start / len(order)
+            mix = _Mix(np.moveaxis(odds.take(rows, axis=0), -1, 0), self.weights)
+            prefixes = _prefixes(events[rows])
+            cells = _map_cells(prefixes, mix.levels)
+            chances = 0.5 + 0.5 * np.tanh(0.5 * self._refined(cells, mix.levels))
+            errors = ((prefixes & 1) - chances) * loads[rows]
+            by_cell = np.bincount(cells.ravel(), errors.ravel(), len(self.corrections))
+            rate = _MIXER_RATE * step_rows / width
+            self.weights[:] += _step(pace * rate, mix.weight_slopes(errors))
+            self.corrections[:] += _step(pace * _MAP_RATE, by_cell)

@@ -1,88 +1,144 @@
 """Score texts by how well a context-mixing language model of the corpus predicts them."""
 
-import hashlib
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.context_counts import count_contexts
-from playtally.llm.context_mixing import ContextMixer, ContextSettings, LogOdds, train_mixer
-from playtally.llm.tasks import prefer_small_batches
-from playtally.llm.unigram import Vocabulary, unigram_scores
-from playtally.sources.workspace import materialize
+from playtally.llm.context_counts import (
+    PIECES,
+    ContextCounts,
+    Pack,
+    count_cells,
+    count_events,
+    event_tallies,
+    events_in,
+)
+from playtally.llm.context_mixing import ContextMixer, LogOdds
+from playtally.llm.contexts import ContextSettings
+from playtally.llm.perfect_hash import commonest_keys, shard_of
+from playtally.llm.tallies import RUNS, StoredTally, Tally, as_runs, counted, n_keys_in
+from playtally.llm.tasks import pieces, share, storing_each_step
+from playtally.llm.unigram import LOOKED_UP, Vocabulary, look_up, unigram_scores
+from playtally.llm.words import owners_of, ranges
 
+# The distinct events in a piece of training, and the bytes of text in a piece of scoring.
+_PIECE_EVENTS, _PIECE_BYTES, _PIECE_TEXTS = 1 << 19, 1 << 23, 1 << 14
 
-def _as_bytes(text: str) -> Column:
-    return F.coalesce(text, F.lit("")).cast("binary")
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """What followed each context, and how to mix the contexts' predictions."""
 
-def fit_language_model(
-    documents: DataFrame,
-    settings: ContextSettings = ContextSettings(),
-    text: str = "text",
-) -> ContextMixer:
-    """Count the contexts of all texts, and learn the mixer's starting point from all of them.
+    counts: ContextCounts
+    mixer: ContextMixer
 
-    Each piece of the corpus makes one online pass, and the pieces' weights and maps are averaged by
-    their bytes. A null text is empty. A repeated text is counted each time, and teaches the mixer
-    once. With no rows, every bit is an even chance.
-    """
-    prefer_small_batches(documents.sparkSession)
-    texts = documents.select(_as_bytes(text).alias("text"))
-    counts = count_contexts(texts, settings)
 
-    def learn(piece: list[bytes], log_odds: LogOdds) -> pa.Table:
-        mixer = train_mixer(log_odds, piece, settings)
+def _dealt(keys: np.ndarray, counts: np.ndarray, n_pieces: int) -> pa.RecordBatch:
+    """Deal events to pieces. A common one is shared out, so that each piece resembles the whole."""
+    n_parts = np.minimum(np.sqrt(counts / 16).astype(np.int64) + 1, n_pieces)
+    event, part = owners_of(n_parts), ranges(0, n_parts)
+    shares = (counts[event] + part) // n_parts[event]
+    piece = (shard_of(keys, n_pieces)[event] + part) % n_pieces
+    order = np.argsort(piece, kind="stable")
+    return as_runs(piece[order], keys=keys[event[order]], counts=shares[order])
+
+
+def _trained_mixer(events: StoredTally, counts: ContextCounts) -> ContextMixer:
+    settings, n_pieces = counts.settings, n_keys_in(events.runs) // _PIECE_EVENTS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(*counted(batch), n_pieces) for batch in batches)
+
+    def cut(pack: Pack) -> DataFrame:
+        def piece(runs: pa.Table) -> pa.Table:
+            own = Tally.merged([counted(runs)])
+            return pack(pa.table(own._asdict()), events_in(own.keys))
+
+        return events.runs.mapInArrow(deal, RUNS).groupBy("shard").applyInArrow(piece, PIECES)
+
+    def learn(piece: pa.Table, log_odds: LogOdds) -> pa.Table:
+        mixer, occurrences = ContextMixer.untaught(settings), piece["counts"].to_numpy()
+        mixer.learn(events_in(piece["keys"].to_numpy()), occurrences, log_odds)
         values = np.r_[mixer.weights.ravel(), mixer.corrections].astype(np.float64)
-        n_bytes = np.full(len(values), sum(map(len, piece)) + len(piece))
+        n_bytes = np.full(len(values), occurrences.sum())
         return pa.table({"place": np.arange(len(values)), "value": values, "n_bytes": n_bytes})
 
-    learned = counts.map_pieces(
-        texts, learn, "place long, value double, n_bytes long", leave_out=True
-    )
+    passes = counts.map_pieces(cut, learn, "place long, value double, n_bytes long", leave_out=True)
     mean = F.sum(F.col("value") * F.col("n_bytes")) / F.sum("n_bytes")
-    means = np.float32([value for _, value in sorted(learned.groupBy("place").agg(mean).collect())])
-    untaught = train_mixer(counts, [], settings)
+    means = np.float32([value for _, value in sorted(passes.groupBy("place").agg(mean).collect())])
+    untaught = ContextMixer.untaught(settings)
     if not len(means):
         return untaught
     weights, corrections = np.split(means, [untaught.weights.size])
-    return ContextMixer(settings, counts, weights.reshape(untaught.weights.shape), corrections)
+    return ContextMixer(settings, weights.reshape(untaught.weights.shape), corrections)
+
+
+def fit_language_model(
+    documents: DataFrame,
+    settings: ContextSettings = ContextSettings(),
+    text: str = "text",
+) -> LanguageModel:
+    """Count the contexts of all texts, and learn the mixer's starting point from all their bytes.
+
+    The texts are read once. Each piece of their bytes makes one online pass, and the pieces' weights
+    and maps are averaged by size; how the rows are partitioned changes nothing. A null text is
+    empty, and a repeated one counts each time. With no rows, every bit is an even chance.
+    """
+    with storing_each_step(documents.sparkSession):
+        events = count_events(documents.select(F.col(text).alias("text")))
+        counts = ContextCounts(count_cells(events, settings), settings)
+        return LanguageModel(counts, _trained_mixer(events, counts))
 
 
 def score_texts(
     documents: DataFrame,
-    model: ContextMixer,
+    model: LanguageModel,
     vocabulary: Vocabulary,
     key: str = "doc_id",
     text: str = "text",
+    max_lexicon_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row per input row, with the model's verdict beside that of plain word frequencies.
 
     ``score`` is the model's log10 probability of the text's words and end, which take ``n_bytes``
     at ``bits_per_byte``. ``base_score`` is the same under the vocabulary's ``train_tokens``, which
     know ``n_known`` of the text's ``n_tokens``. A null or empty text is only its end. Texts of any
-    length are read whole, equal texts score the same, and other columns are ignored.
+    length are read whole, equal texts score the same, other columns are ignored, and an empty table
+    gives no rows. The bound on the broadcast of common words changes only the work.
     """
-    prefer_small_batches(documents.sparkSession)
-    settings, weights, corrections = model.settings, model.weights, model.corrections
+    spark, mixer = documents.sparkSession, model.mixer
+    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    key_type = texts.schema["doc_id"].dataType.simpleString()
+    lexicon = share(spark, commonest_keys(vocabulary.counts, max_lexicon_bytes))
 
-    def code(piece: list[bytes], log_odds: LogOdds) -> pa.Table:
-        scores = ContextMixer(settings, log_odds, weights, corrections).score(piece)
-        digests = pa.array([hashlib.sha256(own).digest() for own in piece])
-        return pa.Table.from_struct_array(scores).append_column("digest", digests)
+    def cut(pack: Pack) -> DataFrame:
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, own in pieces(batch["text"], 2 * _PIECE_BYTES, _PIECE_TEXTS):
+                    piece = pa.table({"doc_id": batch["doc_id"][rows], "text": own})
+                    events = events_in(Tally.merged(event_tallies(own)).keys)
+                    yield from pack(piece, events).to_batches()
 
-    texts = documents.select(_as_bytes(text).alias("text"))
-    coded = materialize(
-        model.log_odds.map_pieces(texts, code, "bits double, n_bytes long, digest binary")
-    )
-    digest = F.unhex(F.sha2(_as_bytes(text), 256))
-    carried = F.struct(F.col(key).alias("doc_id"), digest.alias("digest")).alias("carried")
-    baseline = unigram_scores(documents.select(carried, F.col(text).alias("text")), vocabulary)
-    bits, n_bytes = F.col("bits"), F.col("n_bytes")
-    return baseline.join(coded, F.col("carried.digest") == F.col("digest")).select(
+        return texts.mapInArrow(in_place, PIECES)
+
+    def code(piece: pa.Table, log_odds: LogOdds) -> pa.Table:
+        coded = mixer.score(piece["text"].to_pylist(), log_odds)
+        portions = pieces(piece["text"].combine_chunks(), _PIECE_BYTES // 4)
+        found = pa.concat_arrays([look_up(own, lexicon.value) for _, own in portions])
+        return pa.table({"doc_id": piece["doc_id"], "coded": coded, "found": found})
+
+    schema = f"doc_id {key_type}, coded struct<bits:double,n_bytes:long>, found {LOOKED_UP}"
+    with storing_each_step(spark, _PIECE_BYTES):
+        scored = model.counts.map_pieces(cut, code, schema)
+    lexicon.destroy()
+    bits, n_bytes = F.col("carried.coded.bits"), F.col("carried.coded.n_bytes")
+    looked_up = scored.select(F.struct("doc_id", "coded").alias("carried"), "found")
+    return unigram_scores(looked_up, vocabulary).select(
         "carried.doc_id",
         "n_tokens",
         "n_known",

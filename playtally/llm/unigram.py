@@ -1,30 +1,31 @@
 """A smoothed word-frequency model: the baseline that a language model has to beat.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
-Counts are exact for every word. Frequent words, of which there can only be few, are looked up in a
-broadcast; all others are joined, so that no common word becomes a hot key.
+Counts are exact for every word. The commonest words are looked up in a broadcast of bounded size;
+all others are joined, so that no common word becomes a hot key.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import per_text, pieces, share, struct_of
+from playtally.functions.conditions import or_zero, sum_if
+from playtally.llm.perfect_hash import MISSING, Lexicon
+from playtally.llm.tasks import pieces, storing_each_step, struct_of, summed
+from playtally.llm.terms import SPACED_WORDS, Terms
+from playtally.llm.words import owners_of
 from playtally.sources.workspace import materialize
 
 PSEUDO_COUNT = 0.5
+LOOKED_UP = "struct<n_words:long,gain:double,others:array<binary>>"
 
 _END = b" "
-_PENDING_WORDS = 300_000
-_MAX_BROADCAST_WORD_BYTES = 64
-_LOOKUP = "struct<n_tokens:long,gain:double,others:array<binary>>"
+_PIECE_BYTES = 1 << 21
 
 # The baseline in DuckDB's SQL, learning from four fifths of the documents.
 UNIGRAM_SCORES_SQL = r"""
@@ -57,86 +58,71 @@ GROUP BY doc_id, held_out
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The stored ``token`` and ``count`` rows, their sum and their number."""
+    """The stored ``count`` of each token as a ``key``, their sum and number, and that of the end."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
+    n_ends: int
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), _END]
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pending: Counter[bytes] = Counter()
-        for rows, texts in pieces(batch["text"]):
-            for text in texts:
-                pending.update(_tokens(text))
-            if rows.stop == len(batch) or len(pending) > _PENDING_WORDS:
-                yield pa.record_batch({"token": list(pending), "count": list(pending.values())})
-                pending.clear()
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in (piece for batch in batches for piece in pieces(batch["text"], _PIECE_BYTES)):
+        words = Terms.of(texts, SPACED_WORDS)
+        yield pa.record_batch({"key": words.distinct, "count": words.occurrences()})
+        yield pa.record_batch({"key": [_END], "count": [len(texts)]})
 
 
 def count_vocabulary(documents: DataFrame, text: str = "text") -> Vocabulary:
     """Count the tokens of all rows. A null text is empty, and so has just its end."""
-    counts = materialize(
-        documents.select(F.col(text).alias("text"))
-        .mapInArrow(_count_partition, "token binary, count long")
-        .groupBy("token")
-        .agg(F.sum("count").alias("count"))
-    )
-    n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    return Vocabulary(counts, n_tokens or 0, n_distinct)
+    texts = documents.select(F.col(text).alias("text"))
+    partial = texts.mapInArrow(lambda rows: summed(_token_counts(rows)), "key binary, count long")
+    with storing_each_step(documents.sparkSession):
+        counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    totals = or_zero(F.sum("count")), F.count("*"), sum_if(F.col("key") == _END, "count")
+    return Vocabulary(counts, *counts.agg(*totals).first())
+
 
+def look_up(texts: list[bytes], lexicon: Lexicon) -> pa.StructArray:
+    """Each text's ``LOOKED_UP``: the gain of its words that the lexicon has, and the others.
 
-def _look_up(texts: list[bytes], gains: dict[bytes, float]) -> pa.StructArray:
-    n_tokens, totals, others = [], [], []
-    for tokens in map(_tokens, texts):
-        found = np.fromiter(map(gains.get, tokens, repeat(0.0)), np.float64, len(tokens))
-        n_tokens.append(len(tokens))
-        totals.append(found.sum())
-        others.append(list(compress(tokens, (found == 0).tolist())))
-    return struct_of(n_tokens=n_tokens, gain=totals, others=pa.array(others, pa.list_(pa.binary())))
+    A token's gain is its log probability above that of an unknown token.
+    """
+    words = Terms.of(texts, SPACED_WORDS)
+    slots, owners = lexicon.find(words.distinct), owners_of(words.per_text)
+    gains, is_missing = np.zeros(len(slots)), slots == MISSING
+    gains[~is_missing] = np.log10(1 + lexicon.counts[slots[~is_missing]] / PSEUDO_COUNT)
+    others = np.flatnonzero(is_missing[words.codes])
+    offsets = np.searchsorted(owners[others], np.arange(len(texts) + 1)).astype(np.int32)
+    return struct_of(
+        n_words=words.per_text,
+        gain=np.bincount(owners, gains[words.codes], len(texts)).astype(np.float64),
+        others=pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[others])),
+    )
 
 
-def unigram_scores(
-    rows: DataFrame, vocabulary: Vocabulary, max_broadcast_words: int = 1_000_000
-) -> DataFrame:
-    """For each row with a ``text``: its ``carried`` column, ``n_tokens``, ``n_known``, ``score``.
+def unigram_scores(looked_up: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For rows of ``carried`` and what ``look_up`` ``found``: ``n_tokens``, ``n_known``, ``score``.
 
     The score is the text's log10 probability when every token, and one more for all unknown ones,
-    has its count plus ``PSEUDO_COUNT``. ``max_broadcast_words`` changes only the work.
+    has its count plus ``PSEUDO_COUNT``.
     """
-    # A token's gain is its log probability above that of an unknown token.
-    gain = F.log10(1 + F.col("count") / PSEUDO_COUNT).alias("gain")
-    is_frequent = (F.col("count") > vocabulary.n_tokens / max_broadcast_words) & (
-        F.length("token") <= _MAX_BROADCAST_WORD_BYTES
-    )
-    frequent = vocabulary.counts.where(is_frequent).select("token", gain).toArrow()
-    shared = share(rows.sparkSession, dict(zip(*frequent.to_pydict().values())))
-    found = per_text(lambda texts: _look_up(texts, shared.value), "text", _LOOKUP).alias("found")
-    looked_up = materialize(
-        rows.select("carried", found).select(
-            F.monotonically_increasing_id().alias("row"), "carried", "found.*"
-        )
-    )
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(looked_up.select(row, "carried", "found.*"))
+    gain = F.log10(1 + F.col("count") / PSEUDO_COUNT)
     rare = (
-        looked_up.select("row", F.explode("others").alias("token"))
-        .join(vocabulary.counts.where(~is_frequent), "token")
+        rows.select("row", F.explode("others").alias("key"))
+        .join(vocabulary.counts, "key")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(gain).alias("rare_gain"))
     )
     total = vocabulary.n_tokens + PSEUDO_COUNT * (vocabulary.n_distinct + 1)
-    if_unknown = F.col("n_tokens") * math.log10(PSEUDO_COUNT / total)
-    return (
-        looked_up.withColumn("n_frequent", F.col("n_tokens") - F.size("others"))
-        .join(rare, "row", "left")
-        .select(
-            "carried",
-            "n_tokens",
-            (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            (if_unknown + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"),
-        )
+    n_tokens = F.col("n_words") + 1
+    n_known = F.col("n_words") - F.size("others") + or_zero("n_rare") + int(vocabulary.n_ends > 0)
+    gains = F.col("gain") + or_zero("rare_gain") + math.log10(1 + vocabulary.n_ends / PSEUDO_COUNT)
+    return rows.join(rare, "row", "left").select(
+        "carried",
+        n_tokens.alias("n_tokens"),
+        n_known.alias("n_known"),
+        (n_tokens * math.log10(PSEUDO_COUNT / total) + gains).alias("score"),
     )

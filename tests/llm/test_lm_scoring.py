@@ -2,19 +2,24 @@
 
 import math
 import random
-from collections import Counter
-from types import SimpleNamespace
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from playtally.llm import context_counts, context_mixing
+from playtally.llm import context_counts, contexts, lm_scoring
+from playtally.llm.context_mixing import ContextMixer
+from playtally.llm.contexts import Blocks, ContextSettings
 from playtally.llm.lm_scoring import fit_language_model, score_texts
-from playtally.llm.unigram import count_vocabulary, unigram_scores
+from playtally.llm.tallies import Tally, counted, packed
+from playtally.llm.tasks import runs_of
+from playtally.llm.unigram import count_vocabulary
 from tests.llm.corpus import by_id, documents, prose
+from tests.measuring import planned_steps
 
-SETTINGS = context_mixing.ContextSettings(slot_bits=16)
+SETTINGS = ContextSettings(slot_bits=12)
 TRAINING = [prose(seed, 150) for seed in range(200)] + [None, "", "É " + "x" * 99, prose(0, 150)]
 
 
@@ -24,24 +29,79 @@ def learned(spark):
     return fit_language_model(training, SETTINGS), count_vocabulary(training)
 
 
+def in_memory(model, leave_out=False):
+    """A model's log odds, from all its counts at once."""
+    counts = context_counts._Shard([model.counts.cells.runs.toArrow()], leave_out)
+    return lambda cells: counts.log_odds(cells.ravel()).reshape(cells.shape)
+
+
+def spelled_out(text):
+    """Each byte that the model codes, as bits, with its four contexts."""
+    coded = b"\n" * 8 + b" ".join((text or "").encode().lower().split()) + b"\n"
+    for at in range(8, len(coded)):
+        word = re.search(rb"[\0- ]?[^\0- ]*\Z", coded[at - 8 : at])[0]
+        yield f"{coded[at]:08b}", [*(coded[at - order : at] for order in (1, 3, 5)), ("word", word)]
+
+
+def plain_bits(text, followers, mixer):
+    """Code a text bit by bit, with the weights adjusted after every 256 bytes."""
+    weights, total = mixer.weights[:, 0].astype(float), 0
+    slopes = np.zeros_like(weights)
+
+    def log_odds(context, prefix):
+        zeros, ones = (
+            sum(n for byte, n in followers[context].items() if byte.startswith(prefix + bit))
+            for bit in "01"
+        )
+        units = round(12 * math.log((ones + 0.1) / (zeros + 0.1))) or int(zeros + ones > 0)
+        return max(min(units, 127), -127) / 12
+
+    for at, (byte, own) in enumerate(spelled_out(text), 1):
+        for place, bit in enumerate(map(int, byte)):
+            inputs = np.array([log_odds(context, byte[:place]) for context in own])
+            gate = int(inputs.all())
+            level = max(min(math.floor(16 * weights[place, gate] @ inputs + 0.5), 191), -192)
+            correction = mixer.corrections[24 * int("1" + byte[:place], 2) + level // 16 + 12]
+            chance = 1 / (1 + math.exp(-level / 16 - correction))
+            total -= math.log2(chance if bit else 1 - chance)
+            slopes[place, gate] += (bit - chance) * inputs
+        if at % 256 == 0:
+            weights += (0.002 * slopes).clip(-0.05, 0.05)
+            slopes[:] = 0
+    return total
+
+
+def test_scores_equal_a_plain_bit_by_bit_coder(spark, learned):
+    followers = defaultdict(Counter)
+    for byte, own in (step for text in TRAINING for step in spelled_out(text)):
+        for context in own:
+            followers[context][byte] += 1
+    texts = [None, "Xxxxxxxxxxxx É\t\x01a", prose(999, 200), prose(1, 120, "de"), TRAINING[3]]
+    found = by_id(score_texts(documents(spark, list(enumerate(texts))), *learned))
+    for number, text in enumerate(texts):
+        expected = -math.log10(2) * plain_bits(text, followers, learned[0].mixer)
+        assert found[number].score == pytest.approx(expected, rel=1e-4)
+
+
 def tokens(text):
     return [*(text or "").encode().lower().split(), "end"]
 
 
-@pytest.mark.parametrize("max_broadcast_words", [1, 100, 10**6])
-def test_the_baseline_equals_plain_counting(spark, learned, max_broadcast_words):
+@pytest.mark.parametrize("max_lexicon_bytes", [1, 2000, 10**6])
+def test_the_baseline_equals_plain_counting(spark, learned, max_lexicon_bytes):
     counts = Counter(token for text in TRAINING for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
     texts = [None, "", "É é\tTH\x0bend " + "x" * 99, prose(999, 500), prose(1, 9, "de")]
-    rows = documents(spark, list(enumerate(texts))).withColumn("carried", F.col("doc_id"))
-    found = by_id(unigram_scores(rows, learned[1], max_broadcast_words), "carried")
+    rows = documents(spark, list(enumerate(texts)))
+    scores = score_texts(rows, *learned, max_lexicon_bytes=max_lexicon_bytes)
+    found = by_id(scores.select("doc_id", "n_tokens", "n_known", "base_score"))
     for number, own in enumerate(map(tokens, texts)):
         score = sum(math.log10((counts[token] + 0.5) / total) for token in own)
         known = sum(token in counts for token in own)
         assert found[number][1:] == (len(own), known, pytest.approx(score, rel=1e-12))
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(learned):
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(learned, monkeypatch):
     class Verbatim(bytes):
         """Bytes that the model codes as they are."""
 
@@ -51,11 +111,14 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(learned):
         def split(self):
             return [self]
 
-    model = learned[0]
+    def only_the_last_byte(blocks, numbers, events_of=Blocks.__getitem__):
+        events, is_text = events_of(blocks, numbers)
+        return events, is_text & (np.arange(contexts.BLOCK) == 10)
+
+    monkeypatch.setattr(Blocks, "__getitem__", only_the_last_byte)
     texts = [Verbatim(b"thing oner" + bytes([last])) for last in range(256)]
-    block = context_mixing._Blocks(texts, SETTINGS)[:]
-    block.is_text[:] = np.arange(block.is_text.shape[1]) == 10
-    assert np.exp2(-model.code(block, model.weights).bits).sum() == pytest.approx(1, abs=1e-4)
+    bits = learned[0].mixer.score(texts, in_memory(learned[0])).field("bits").to_numpy()
+    assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_held_out_prose_is_likelier_than_noise(spark, learned):
@@ -79,7 +142,8 @@ def test_held_out_prose_is_likelier_than_noise(spark, learned):
 
 def test_the_mixer_adapts_within_a_text(learned):
     foreign = prose(1, 40, "fr")
-    once, often = learned[0].score([foreign.encode(), f"{foreign} ".encode() * 50]).to_pylist()
+    texts = [foreign.encode(), f"{foreign} ".encode() * 50]
+    once, often = learned[0].mixer.score(texts, in_memory(learned[0])).to_pylist()
     assert often["bits"] / often["n_bytes"] < 0.9 * once["bits"] / once["n_bytes"]
 
 
@@ -87,7 +151,7 @@ def test_every_context_keeps_its_own_counts(spark):
     # Made-up noise, so that nearly every long context is rare.
     dice = random.Random(0)
     texts = ["".join(dice.choices("abcdefghijklmnop", k=2000)) for _ in range(10)]
-    settings = context_mixing.ContextSettings(orders=(5,), slot_bits=6)
+    settings = ContextSettings(orders=(5,), slot_bits=6)
     model = fit_language_model(documents(spark, list(enumerate(texts))), settings)
 
     def bits_of(text):
@@ -103,14 +167,15 @@ def test_every_context_keeps_its_own_counts(spark):
         return round(12 * math.log((ones + 0.1) / (zeros + 0.1))) or int(zeros + ones > 0)
 
     probe = texts[0][:200] + "qrstuvwxyz" * 5 + "abcde"
-    cells = context_mixing._Blocks([probe.encode()], settings)[:].cells
-    found = model.log_odds.take(cells[0]).view(np.int8).ravel().tolist()
+    cells = settings.cells(Blocks([probe.encode()])[:][0])
+    found = in_memory(model)(cells[0]).view(np.int8).ravel().tolist()
     assert found == [units(context) for context, _ in bits_of(probe)]
 
 
-def test_the_size_of_the_broadcast_changes_no_score(spark, learned):
+def test_the_broadcast_the_shards_and_the_partitions_change_no_score(spark, learned, monkeypatch):
+    monkeypatch.setattr(context_counts, "_SHARD_KEYS", 500)
     training = documents(spark, list(enumerate(TRAINING))).repartition(3)
-    cramped = fit_language_model(training, context_mixing.ContextSettings(slot_bits=1))
+    cramped = fit_language_model(training, ContextSettings(slot_bits=1))
     rows = documents(spark, [(0, prose(1000, 400)), (1, prose(1, 99, "de")), (2, TRAINING[0])])
     expected = by_id(score_texts(rows, *learned))
     found = by_id(score_texts(rows, cramped, learned[1]))
@@ -118,19 +183,41 @@ def test_the_size_of_the_broadcast_changes_no_score(spark, learned):
 
 
 def test_few_and_long_texts_teach_the_mixer_by_their_bytes(spark, monkeypatch):
-    monkeypatch.setattr(context_counts, "_PIECE_BYTES", 1)
     texts = [prose(0, 3000), prose(1, 9000, "de")]
-    rows = documents(spark, list(enumerate(texts)))
-    model = fit_language_model(rows, SETTINGS)
-    assert np.ptp(model.weights) > 0.1 and model.corrections.any()
-
-    counts = context_counts._Shard(model.log_odds.runs.toArrow().to_pylist(), leave_out=True)
-    odds = SimpleNamespace(take=lambda cells: counts.log_odds(cells.ravel()).reshape(cells.shape))
-    passes = [context_mixing.train_mixer(odds, [text.encode()], SETTINGS) for text in texts]
-    n_bytes = [len(text.encode()) + 1 for text in texts]
+    events = Tally.merged(context_counts.event_tallies([text.encode() for text in texts]))
+    monkeypatch.setattr(lm_scoring, "_PIECE_EVENTS", len(events.keys) // 2)
+    model = fit_language_model(documents(spark, list(enumerate(texts))), SETTINGS)
+    assert np.ptp(model.mixer.weights) > 0.1 and model.mixer.corrections.any()
+
+    dealt = runs_of(lm_scoring._dealt(*events, n_pieces=3), "shard")
+    pieces = [Tally.merged([counted(runs)]) for runs in dealt]
+    passes = [ContextMixer.untaught(SETTINGS) for _ in pieces]
+    for mixer, (keys, counts) in zip(passes, pieces):
+        mixer.learn(context_counts.events_in(keys), counts, in_memory(model, leave_out=True))
+    n_bytes = [piece.counts.sum() for piece in pieces]
+    assert sum(n_bytes) == sum(len(text.encode()) + 1 for text in texts)
     for part in ("weights", "corrections"):
         expected = np.average([getattr(one, part) for one in passes], axis=0, weights=n_bytes)
-        assert getattr(model, part) == pytest.approx(expected, abs=1e-5)
+        assert getattr(model.mixer, part) == pytest.approx(expected, abs=1e-5)
+
+
+def test_requests_grow_with_the_pieces_and_not_with_the_shards():
+    cells = np.sort(np.random.default_rng(0).integers(0, 2**64, 500, np.uint64))
+    for n_pieces, n_shards in [(1, 1), (10, 10**4), (100, 10**9)]:
+        asked = pa.concat_arrays([packed(cells, [0])] * n_pieces)
+        pieces = pa.record_batch({"piece": range(n_pieces), "asked": asked})
+        batches = list(context_counts._requests([pieces], n_shards))
+        assert len(batches) == n_pieces and max(map(len, batches)) <= min(n_shards, len(cells))
+
+
+def test_texts_are_never_shuffled_and_the_session_is_left_as_it_was(spark, learned):
+    def state():
+        return spark.conf.getAll, spark.catalog.listTables()
+
+    before, rows = state(), documents(spark, [(0, prose(0))])
+    steps = planned_steps(spark, lambda: [score_texts(rows, *learned)])
+    meeting = next(step for step in steps if step.name == "FlatMapCoGroupsInArrow")
+    assert not list(meeting.inputs[0].nearest_exchanges()) and state() == before
 
 
 def test_empty_tables(spark, learned):
