@@ -17,17 +17,18 @@ import numpy as np
 import pyarrow as pa
 
 from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, bytes_of
+from playtally.llm.tallies import run_starts
 from playtally.llm.tasks import struct_of
 from playtally.llm.words import owners_of, starts_of
 
-_LANES = 32
-_N_GATES = 2
+_LANES = 128
+_GATES = _UNSEEN, _SEEN = range(2)
 _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
 _MAX_LOGIT, _MAP_STEPS, _LEVELS_PER_STEP = 12, 24, 16
 _LEVELS = _MAP_STEPS * _LEVELS_PER_STEP
 _MIXER_RATE, _MAP_RATE, _MAX_STEP = 0.002, 0.02, 0.05
-_MIN_TRAINING_LANES, _TRAINING_STEPS = 4, 512
+_MIN_TRAINING_LANES, _MAX_TRAINING_LANES, _TRAINING_STEPS = 4, 32, 512
 
 # For each bit of a byte, from the highest, how many follow it.
 _LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
@@ -57,28 +58,35 @@ def _prefixes(events: np.ndarray) -> np.ndarray:
 
 
 class _Mix:
-    """The mixer's predictions for a block of packed log odds ``[context, lane, byte]``."""
+    """The mixer's predictions for a block of packed log odds ``[context, lane, byte]``.
+
+    Nearly all bits take the gate for seen contexts, so that is computed for the whole block, and the
+    other one only for the bytes that need it. A context that is unseen stays so to its last bit.
+    """
 
     def __init__(self, odds: np.ndarray, weights: np.ndarray) -> None:
-        units = np.ascontiguousarray(np.moveaxis(odds[..., None].view(np.int8), -1, 0))
-        self._all_seen = (units != 0).all(axis=1).view(np.uint8).astype(np.float32)
-        self._inputs = units.astype(np.float32).swapaxes(1, 2)
-        # The first gate's weights, and how the second's differ from them.
-        parts = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
-        parts[:, :, 1] -= parts[:, :, 0]
-        sums = np.empty((_N_GATES, *self._all_seen.shape), np.float32)
-        np.matmul(parts, self._inputs, out=np.moveaxis(sums, 0, 2))
-        mixed = np.multiply(sums[1], self._all_seen, out=sums[1])
-        mixed += sums[0]
+        units = np.ascontiguousarray(odds[..., None].view(np.int8).transpose(1, 0, 3, 2))
+        self._inputs = units.astype(np.float32).transpose(2, 0, 1, 3)
+        scaled = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
+        mixed = (scaled[:, :, _SEEN, None] @ self._inputs)[:, :, 0]
+
+        lanes, places = self._odd = np.nonzero((units[:, :, -1] == 0).any(axis=1))
+        own = units[lanes, :, :, places].transpose(2, 0, 1)
+        self._unseen_inputs = own * (own == 0).any(axis=2, keepdims=True)
+        change = (scaled[:, :, _UNSEEN] - scaled[:, :, _SEEN])[:, lanes]
+        mixed[:, lanes, places] += (change * self._unseen_inputs).sum(axis=2)
         mixed += _MAX_LOGIT * _LEVELS_PER_STEP + 0.5
         self.levels = mixed.clip(0, _LEVELS - 1, out=mixed).astype(np.int32)
 
     def weight_slopes(self, errors: np.ndarray) -> np.ndarray:
         """The direction in which each weight would have made these errors smaller."""
-        gated = np.empty((_N_GATES, *errors.shape), np.float32)
-        gated[0] = errors
-        gated[0] -= np.multiply(gated[0], self._all_seen, out=gated[1])
-        return np.moveaxis(gated, 0, 2) @ self._inputs.swapaxes(2, 3) * _LOG_ODDS_UNIT
+        lanes, places = self._odd
+        of_all = (self._inputs @ np.ascontiguousarray(errors)[..., None])[..., 0]
+        unseen = np.zeros_like(of_all)
+        starts = run_starts(lanes)
+        parts = errors[:, lanes, places, None] * self._unseen_inputs
+        unseen[:, lanes[starts]] = np.add.reduceat(parts, starts, axis=1)
+        return np.stack([unseen, of_all - unseen], axis=2) * _LOG_ODDS_UNIT
 
 
 def _map_cells(prefixes: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -101,7 +109,7 @@ class ContextMixer:
     def untaught(cls, settings: ContextSettings) -> "ContextMixer":
         """A mixer that takes the mean of its contexts and corrects nothing."""
         n_contexts = len(settings.orders) + 1
-        weights = np.full((8, 1, _N_GATES, n_contexts), 1 / n_contexts, np.float32)
+        weights = np.full((8, 1, len(_GATES), n_contexts), 1 / n_contexts, np.float32)
         return cls(settings, weights, np.zeros(256 * _MAP_STEPS, np.float32))
 
     def _refined(self, map_cells: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -150,8 +158,8 @@ class ContextMixer:
         odds = np.concatenate([log_odds(self.settings.cells(chunk)).T for chunk in chunks])
         odds = np.ascontiguousarray(odds)
         order = np.random.default_rng(0).permutation(owners_of(n_rows))
-        # More text makes the steps wider, up to all lanes, and then more numerous.
-        width = min(max(len(order) // _TRAINING_STEPS, step_rows), _LANES * BLOCK)
+        # More text makes the steps wider, up to a limit, and then more numerous.
+        width = min(max(len(order) // _TRAINING_STEPS, step_rows), _MAX_TRAINING_LANES * BLOCK)
         for start in range(0, len(order), width):
             rows, pace = order[None, start : start + width], 1 - start / len(order)
             mix = _Mix(np.moveaxis(odds.take(rows, axis=0), -1, 0), self.weights)

@@ -19,7 +19,8 @@ BLOCK = 256
 _HISTORY, _MAX_ORDER = 8, 5
 _BYTE_SHIFT = np.uint64(56)
 _EXACT_HISTORY = np.uint64(0x00FF_FFFF_FFFF_0000)
-_BLOCKS_AT_ONCE = 128
+_SALTS = scramble(np.arange(_MAX_ORDER + 1, dtype=np.uint64))
+_BLOCKS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -39,26 +40,23 @@ class ContextSettings:
     def cells(self, events: np.ndarray) -> np.ndarray:
         """The cells of events, with a new first axis for the contexts."""
         cells = np.empty((len(self.orders) + 1, *events.shape), np.uint64)
-        history = events << 8
+        history = events & ~(np.uint64(255) << _BYTE_SHIFT)
         for number, order in enumerate(self.orders):
-            np.right_shift(history, 64 - 8 * order, out=cells[number])
-        # A flag in each byte that lies before the latest gap.
-        before_gap = ((events.view(np.uint8) <= ord(" ")).view(np.uint64) & _EXACT_HISTORY) >> 8
+            np.right_shift(history, 56 - 8 * order, out=cells[number])
+            cells[number] += _SALTS[order]
+        # A 1 in the byte of the latest gap and in all earlier ones.
+        flags = (events.view(np.uint8) <= ord(" ")).view(np.uint64) & _EXACT_HISTORY
         for shift in (8, 16, 32):
-            before_gap |= before_gap >> shift
-        in_word = (events.view(np.uint8) * ~before_gap.view(bool)).view(np.uint64)
-        np.right_shift(in_word << 8, 8, out=cells[-1])
-        for own, salt in zip(cells, scramble(np.arange(len(cells), dtype=np.uint64))):
-            own += salt
+            flags |= flags >> shift
+        np.bitwise_and(history, ((flags >> 8).view(np.uint8) - 1).view(np.uint64), out=cells[-1])
         cells *= MULTIPLIER
-        cells &= ~np.uint64(255)
-        cells |= bytes_of(events)
+        cells.view(np.uint8)[..., ::8] = bytes_of(events)
         return cells
 
 
 def bytes_of(events: np.ndarray) -> np.ndarray:
     """The byte that each event is about."""
-    return events >> _BYTE_SHIFT
+    return (events >> _BYTE_SHIFT).astype(np.uint8)
 
 
 class Blocks:
@@ -77,20 +75,21 @@ class Blocks:
     def __getitem__(self, blocks: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The events of some blocks as ``[block, byte]``, and which of them lie within a text."""
         rows = np.ascontiguousarray(self._views[self._starts[blocks]])
+        n_rows, flat = len(rows), np.append(rows, np.zeros(_HISTORY, np.uint8))
 
         def back(values: np.ndarray, distance: int) -> np.ndarray:
-            return values[:, _HISTORY - distance : _HISTORY - distance + BLOCK]
+            return values[_HISTORY - distance : len(flat) - distance]
 
-        is_letter = rows > ord(" ")
-        same_word, digest = back(is_letter, 1).copy(), np.zeros((len(rows), BLOCK), np.uint16)
+        is_letter = flat > ord(" ")
+        same_word, digest = back(is_letter, 1).copy(), np.zeros(rows.size, np.uint16)
         for distance in range(2, _HISTORY + 1):
             if distance > _MAX_ORDER:
                 # In base 40, three letters never collide.
                 digest *= 40
-                digest += back(rows, distance) * same_word
+                digest += back(flat, distance) * same_word.view(np.uint8)
             same_word &= back(is_letter, distance)
-        events = np.ndarray(digest.shape, "<u8", rows, offset=1, strides=rows.strides).copy()
-        events.view("<u2")[:, ::4] = digest
+        events = np.ndarray((n_rows, BLOCK), "<u8", flat, 1, rows.strides).copy()
+        events.view("<u2")[:, ::4] = digest.reshape(n_rows, -1)[:, :BLOCK]
         return events, np.arange(BLOCK, dtype=np.int16) < self._filled[blocks, None]
 
     def events(self, at_once: int) -> Iterator[np.ndarray]:

@@ -40,8 +40,11 @@ class Tally(NamedTuple):
         keys, counts = map(np.concatenate, zip(cls.of(np.empty(0, np.uint64)), *parts))
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
+        counts = counts[order]
+        del order
         starts = run_starts(keys)
-        return cls(keys[starts], np.add.reduceat(counts[order], starts))
+        keys = keys[starts]
+        return cls(keys, np.add.reduceat(counts, starts))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -98,6 +98,8 @@ def summed(parts: Iterable[pa.RecordBatch], max_bytes: int = 16 << 20) -> Iterat
             pending, n_bytes = [], 0
     if pending:
         yield from sums(pending)
+    # The worker lives on, and Arrow would keep the memory of the hash tables.
+    pa.default_memory_pool().release_unused()
 
 
 def struct_of(**fields) -> pa.StructArray:
