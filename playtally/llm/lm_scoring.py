@@ -28,6 +28,8 @@ from playtally.llm.words import owners_of, ranges
 
 # The distinct events in a piece of training, and the bytes of text in a piece of scoring.
 _PIECE_EVENTS, _PIECE_BYTES, _PIECE_TEXTS = 1 << 19, 1 << 23, 1 << 14
+# Joining the occurrences of a rarer word costs less than sending it to every executor.
+_MIN_BROADCAST_COUNT = 3
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,8 @@ def score_texts(
     spark, mixer = documents.sparkSession, model.mixer
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     key_type = texts.schema["doc_id"].dataType.simpleString()
-    lexicon = share(spark, commonest_keys(vocabulary.counts, max_lexicon_bytes))
+    recurring = vocabulary.counts.where(F.col("count") >= _MIN_BROADCAST_COUNT)
+    lexicon = share(spark, commonest_keys(recurring, max_lexicon_bytes))
 
     def cut(pack: Pack) -> DataFrame:
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
