@@ -1,10 +1,11 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
 The model has a fixed size and is fitted on a bounded sample of the labelled documents, whose ids
-are broadcast. No text is shuffled except those that are collected for training.
+are broadcast. No text is shuffled except those of the training sample.
 """
 
 import warnings
+from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
@@ -12,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.labelled import count_by_class
+from playtally.llm.labelled import ClassCounts, count_by_class
+from playtally.llm.recurrent import Weights
 from playtally.llm.sampling import bounded_sample
 from playtally.llm.tasks import per_text, share
 from playtally.llm.toxicity_model import (
@@ -20,6 +22,7 @@ from playtally.llm.toxicity_model import (
     ToxicityModel,
     ToxicitySettings,
     counted_features,
+    excerpt,
     train,
 )
 from playtally.llm.words import Words
@@ -51,11 +54,40 @@ def _without_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def _collect_examples(texts: DataFrame, total: int, settings: ToxicitySettings) -> list[bytes]:
-    short = texts.where(F.octet_length("text") <= settings.max_example_bytes)
-    sample = bounded_sample(short, "doc_id", settings.max_examples, total)
-    examples = sorted(sample.select(F.col("text").cast("binary")).toArrow()["text"].to_pylist())
-    return [text for text in examples if any(map(str.isalnum, text.decode(errors="replace")))]
+class _Examples:
+    """Stored rows of ``label`` and ``text``. Short texts are collected, and of long ones excerpts."""
+
+    def __init__(self, rows: DataFrame, counts: ClassCounts, settings: ToxicitySettings) -> None:
+        is_long = F.length("text") > settings.max_collected_bytes
+        self._short, self._long = rows.where(~is_long).toArrow().to_pylist(), rows.where(is_long)
+        self._counts = None if self._long.isEmpty() else share(rows.sparkSession, counts)
+        self._settings = settings
+
+    def by_class(self, weights: Weights) -> list[list[bytes]]:
+        """The texts that have words, with the excerpts chosen by a network with these weights."""
+        by_class = [[] for _ in _CLASSES]
+        for row in self._short + (self._excerpts(weights) if self._counts else []):
+            if any(map(str.isalnum, row["text"].decode(errors="replace"))):
+                by_class[row["label"]].append(row["text"])
+        return [sorted(texts) for texts in by_class]
+
+    def _excerpts(self, weights: Weights) -> list[dict]:
+        counts, settings = self._counts, self._settings
+
+        def shorten(texts: pa.Array, labels: pa.Array) -> pa.Array:
+            rows = zip(texts.to_pylist(), labels.to_pylist())
+            return pa.array([excerpt(*row, weights, counts.value, settings) for row in rows])
+
+        shortened = F.arrow_udf(shorten, "binary")("text", "label")
+        return self._long.withColumn("text", shortened).toArrow().to_pylist()
+
+
+def _of_each_class(marked: DataFrame, limit: int, totals: Sequence[int]) -> DataFrame:
+    samples = (
+        bounded_sample(marked.where(F.col("label") == label), "doc_id", limit, int(totals[label]))
+        for label in _CLASSES
+    )
+    return reduce(DataFrame.union, samples)
 
 
 def fit_toxicity(
@@ -80,22 +112,18 @@ def fit_toxicity(
     )
     in_class = [F.col("label") == value for value in _CLASSES]
     n_clean, n_toxic = totals = marked.agg(*map(F.count_if, in_class)).first()
-    samples = [
-        bounded_sample(marked.where(member), "doc_id", settings.max_labelled, total)
-        for member, total in zip(in_class, totals)
-    ]
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
-    chosen = _without_copies(texts, reduce(DataFrame.union, samples))
+    chosen = _without_copies(texts, _of_each_class(marked, settings.max_labelled, totals))
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     counts = count_by_class(labelled, counted_features, len(_CLASSES), FEATURE_BUCKETS)
-    examples = [
-        _collect_examples(labelled.where(member), int(total), settings)
-        for member, total in zip(in_class, counts.texts)
-    ]
-    if not all(examples):
+    drawn = _of_each_class(chosen.dropna(), settings.max_examples, counts.texts)
+    one_text = F.max(F.col("text").cast("binary")).alias("text")
+    sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(one_text)
+    examples = _Examples(materialize(sample), counts, settings)
+    model = train(examples.by_class, counts, n_toxic / max(n_clean, 1), settings)
+    if not model.weights:
         warnings.warn("no usable example of clean or of toxic text: nothing will count as toxic")
-        return ToxicityModel(settings)
-    return train(examples, counts, n_toxic / n_clean, settings)
+    return model
 
 
 def _scored(documents: DataFrame, model: ToxicityModel, text: str) -> Column:
@@ -110,7 +138,7 @@ def score_toxicity(
 
     ``score`` runs from 0 to 1. The start counts words from 0, and the earliest of equal windows
     wins. A text that is null or has no word has no window and scores 0. Windows cover a text of any
-    length to its end, and other columns are ignored.
+    length to its end, other columns are ignored, and an empty table gives no rows.
     """
     found = _scored(documents, model, text).alias("found")
     return documents.select(F.col(key).alias("doc_id"), found).select("doc_id", "found.*")

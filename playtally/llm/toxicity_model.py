@@ -10,6 +10,7 @@ whole texts; training therefore corrects the window that currently scores highes
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _N_STATISTICS = 3
 _PSEUDO_TEXTS = 8.0
 # In training this share of the words poses as never counted, so that their characters must tell.
 _WORD_DROPOUT = 0.3
+# An excerpt has so many windows that the network suspects, and as many that the counts do.
+_EXCERPT_WINDOWS = 4
 
 # From feature buckets, and the labels of the texts that hold them, to rows of log odds and support.
 _Statistics = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -46,7 +49,8 @@ class ToxicitySettings:
     """The shape of the network and the bounds of its training sample.
 
     Of each class, the features of at most ``max_labelled`` texts are counted. At most
-    ``max_examples`` of these, none over ``max_example_bytes``, are collected to fit the network.
+    ``max_examples`` of these, of any length, fit the network. One over ``max_collected_bytes`` stays
+    on the executors, which send its most suspect windows anew every ``steps_per_excerpt`` steps.
     ``unexplained`` is the chance that a text is labelled toxic for no reason that the network can
     see. Allowing for such labels keeps it from blaming their ordinary words.
     """
@@ -56,8 +60,9 @@ class ToxicitySettings:
     n_units: int = 8
     max_labelled: int = 50_000
     max_examples: int = 1500
-    max_example_bytes: int = 40_000
+    max_collected_bytes: int = 40_000
     steps: int = 160
+    steps_per_excerpt: int = 40
     batch_per_class: int = 12
     learning_rate: float = 0.03
     embedding_rate: float = 0.001
@@ -85,6 +90,16 @@ def _statistics(with_feature: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.stack([toxic - clean, support], axis=1, dtype=np.float32)
 
 
+def _statistics_of_others(counts: ClassCounts, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Leave each text out of its own counts, as an unseen text will be.
+
+    The other class loses an average text, or a word that all texts hold would betray the label.
+    """
+    with_feature, is_own = counts.with_feature.take(rows, axis=1), np.stack([1 - labels, labels])
+    left_out = np.where(is_own, 1, with_feature / counts.texts[:, None])
+    return _statistics(with_feature - left_out, counts.texts)
+
+
 class _Batch:
     """Texts as windows over a table of their distinct words.
 
@@ -141,6 +156,11 @@ class _Batch:
             "trigrams": sum_by_row(self._trigram_rows, by_trigram, n_trigrams),
         }
 
+    def spelled(self, windows: np.ndarray) -> bytes:
+        """The words of some windows, one window after the other."""
+        rows = self.windows[:, windows].T.ravel()
+        return self._words.take(rows[rows != PADDING]).spelled()
+
     def worst_windows(self, logits: np.ndarray) -> np.ndarray:
         """The first window with the highest logit, for each text that has words."""
         return np.lexsort((-logits, self._owners))[starts_of(self.n_windows)[self.n_windows > 0]]
@@ -167,19 +187,31 @@ class ToxicityModel:
         return struct_of(score=scores, n_windows=batch.n_windows, worst_window_start=starts)
 
 
+def excerpt(
+    text: bytes, label: int, weights: Weights, counts: ClassCounts, settings: ToxicitySettings
+) -> bytes:
+    """The windows of a counted text that training can correct next, found by scoring them all."""
+    batch = _Batch([text], np.array([label]), settings)
+    if not batch.n_windows.any():
+        return b""
+    vectors = batch.vectors(weights, partial(_statistics_of_others, counts))
+    word_odds, _, run_odds = vectors[:, :_N_STATISTICS].T
+    by_counts = (word_odds + run_odds)[batch.windows].max(axis=0)
+    rankings = np.argsort([-window_logits(weights, vectors, batch.windows), -by_counts])
+    return batch.spelled(np.unique(rankings[:, :_EXCERPT_WINDOWS]))
+
+
 def train(
-    examples: list[list[bytes]], counts: ClassCounts, odds: float, settings: ToxicitySettings
+    examples_for: Callable[[Weights], list[list[bytes]]],
+    counts: ClassCounts,
+    odds: float,
+    settings: ToxicitySettings,
 ) -> ToxicityModel:
-    """Fit to clean and toxic texts that have words and are among those counted.
+    """Fit to the clean and the toxic texts, or excerpts, that are given for the current weights.
 
+    They must have words and be among those counted. If a class has none, the model has no weights.
     Batches hold both classes equally often; ``odds``, of toxic to clean, restores their balance.
     """
-
-    def statistics_of_others(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Leave each text out of its own counts, as an unseen text will be."""
-        in_others = counts.with_feature.take(rows, axis=1) - np.stack([1 - labels, labels])
-        return _statistics(in_others, counts.texts)
-
     random = np.random.default_rng(settings.seed)
     n_inputs = _N_STATISTICS + sum(width for _, width in _EMBEDDINGS.values())
     weights = initial_weights(n_inputs, settings.n_units, random)
@@ -189,9 +221,11 @@ def train(
     optimiser = Adam(weights)
     labels = np.repeat([0, 1], settings.batch_per_class)
     for step in range(settings.steps):
+        if step % settings.steps_per_excerpt == 0 and not all(examples := examples_for(weights)):
+            return ToxicityModel(settings)
         texts = [examples[label][random.integers(len(examples[label]))] for label in labels]
         batch = _Batch(texts, labels, settings)
-        vectors = batch.vectors(weights, statistics_of_others, dropout=random)
+        vectors = batch.vectors(weights, partial(_statistics_of_others, counts), dropout=random)
         worst = batch.worst_windows(window_logits(weights, vectors, batch.windows))
         slopes, by_vectors = gradients(
             weights, vectors, batch.windows[:, worst], labels, settings.unexplained

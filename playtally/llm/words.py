@@ -87,6 +87,11 @@ class Words:
         characters = self.characters[ranges(starts_of(self.lengths)[positions], lengths)]
         return Words(characters, lengths, self.hashes[positions], np.array([len(positions)]))
 
+    def spelled(self) -> bytes:
+        """The words as one text in UTF-8, which splits into the same words again."""
+        spaced = np.insert(self.characters, np.cumsum(self.lengths), ord(" "))
+        return spaced.astype("<u4").tobytes().decode("utf-32-le").encode()
+
     def character_grams(self, reach: int) -> np.ndarray:
         """A hash of each character with up to ``reach`` others on both sides, within its word."""
         return _rolling_hashes(self.characters, self.lengths, self.lengths, reach, 2 * reach + 1)

@@ -50,6 +50,43 @@ def test_gradients_equal_finite_differences(leak):
             array[cell] -= 1e-7
 
 
+def test_logits_equal_a_plain_bidirectional_network_with_attention():
+    random = np.random.default_rng(2)
+    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 4, random).items()}
+    vectors, windows = random.normal(size=(9, 3)), random.integers(8, size=(6, 5))
+
+    def states(inputs, way):
+        state, seen = np.zeros(4), []
+        for vector in inputs:
+            driven = np.split(weights["input"][way] @ vector + weights["gate_bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ state, 3)
+            update, reset = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+            seen.append(state)
+        return seen
+
+    query, read_out = np.hstack(weights["heads"])
+    for window, logit in zip(windows.T, window_logits(weights, vectors, windows)):
+        both = np.hstack([states(vectors[window], 0), states(vectors[window][::-1], 1)[::-1]])
+        pooled = np.average(both, axis=0, weights=np.exp(both @ query))
+        assert logit == pytest.approx(pooled @ read_out + weights["bias"][0])
+
+
+def test_very_long_examples_alone_teach_the_network(spark):
+    rows = [(n, (insulting if n % 2 else prose)(n, 8000)) for n in range(40)]
+    assert min(len(text) for _, text in rows) > SMALL.max_collected_bytes
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]), SMALL)
+    for make, is_toxic in (prose, False), (insulting, True):
+        held_out = [make(n, 8000 if n % 2 else 60).encode() for n in range(1000, 1020)]
+        assert sum((fitted.score(held_out).field("score").to_numpy() >= 0.5) != is_toxic) <= 1
+
+
+def test_of_equal_windows_the_earliest_is_reported(model):
+    period = f"{prose(0, SMALL.stride - 1)} zorblat "
+    (found,) = model.score([(period * 8 + prose(0, 8)).encode()]).to_pylist()
+    assert (found["n_windows"], found["worst_window_start"]) == (8, 0)
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     held_out = documents(spark, [(n, text_of(n)) for n in range(1000, 1200)])
     found = score_toxicity(held_out, model).collect()
