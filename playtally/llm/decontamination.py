@@ -1,150 +1,31 @@
 """Find benchmark items inside documents by size-partitioned MinHash containment search.
 
-MinHash estimates resemblance, which is near zero between a short item and a long document even if
-the document contains it. As in Zhu et al., "LSH Ensemble" (2016), partitioning by size turns a
-containment threshold into a usable resemblance threshold. Items are partitioned by their number of
-shingles, in powers of two, and for each partition a document is cut into blocks no larger than its
-items. If a document holds a share ``t`` of an item's shingles, wherever they lie, then under one
-permutation some block has the same minimum as the item with probability at least ``t / 2``. That
-fixes the number of permutations. Candidates are verified against the whole document.
-
-The index is broadcast in shards of bounded size, and documents are never shuffled to be searched.
+A benchmark of checked size is indexed in a broadcast, and any larger one is joined. Either way the
+documents are read at most twice, and no copy of them is stored.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import per_text, pieces, share
-from playtally.llm.words import Words, owners_of, ranges, scramble, starts_of
-from playtally.operators.ordered import before, scan
+from playtally.llm.containment import MATCHES, ContainmentSettings, ItemIndex
+from playtally.llm.containment_join import joined_matches, text_digest
+from playtally.llm.tasks import broadcast_if_few, per_text, share
 from playtally.sources.workspace import materialize
 
-_MATCHES = "array<struct<item_id:long,containment:double>>"
-_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
-_FILTER_MASK = (1 << 20) - 1
-
-
-@dataclass(frozen=True)
-class ContainmentSettings:
-    """What counts as a leak, how unlikely a miss must be, and the item text per shard."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_probability: float = 1e-6
-    shard_bytes: int = 16 << 20
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1:
-            raise ValueError("a shingle needs at least one word")
-        if not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
-            raise ValueError("threshold and miss_probability must lie between 0 and 1")
-
-    @property
-    def permutations(self) -> np.ndarray:
-        """Odd 32-bit multipliers, enough for the miss probability at the threshold."""
-        count = math.ceil(math.log(self.miss_probability) / math.log(1 - self.threshold / 2))
-        return scramble(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | 1
-
-
-class _SizePartition:
-    """The MinHash signatures of the items that have ``size`` shingles, or fewer than twice that."""
 
-    def __init__(self, size: int, items: dict[int, np.ndarray], permutations: np.ndarray) -> None:
-        self._size, self._permutations = size, permutations
-        hashes = np.concatenate(list(items.values())).astype(np.uint32)
-        starts = starts_of(np.array([len(shingles) for shingles in items.values()]))
-        minima = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in permutations])
-        keys = (np.arange(len(permutations))[:, None] << 32 | minima).ravel()
-        order = np.argsort(keys)
-        self._keys, self._items = keys[order], np.tile(list(items), len(permutations))[order]
-        self._filter = np.zeros(_FILTER_MASK + 1, bool)
-        self._filter[minima & _FILTER_MASK] = True
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.dropna(subset="text").select(F.col("item_id").cast("long"), "text").distinct()
 
-    def candidates(
-        self, hashes: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text with the items that share a minimum with one of its blocks."""
-        n_blocks = -(-counts // self._size)
-        owners = owners_of(n_blocks)
-        places = ranges(0, n_blocks) * self._size + np.arange(self._size)[:, None]
-        blocks = hashes.take(starts_of(counts)[owners] + np.minimum(places, counts[owners] - 1))
-        minima = np.stack([(blocks * factor).min(axis=0) for factor in self._permutations], axis=1)
-        block, permutation = np.nonzero(self._filter.take(minima & _FILTER_MASK))
-        keys = permutation << 32 | minima[block, permutation]
-        first, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        hits = np.unique(np.column_stack([owners[block], first, end - first])[end > first], axis=0)
-        texts, starts = np.unique(hits[:, 0], return_index=True)
-        for text, own in zip(texts, np.split(hits, starts[1:])):
-            yield text, np.unique(self._items[ranges(own[:, 1], own[:, 2])])
 
-
-class _ItemIndex:
-    """One shard of the benchmark."""
-
-    def __init__(self, items: pa.Table, settings: ContainmentSettings) -> None:
-        self._settings, self._ids = settings, np.array(items["item_id"].to_pylist(), object)
-        sets = [
-            np.unique(shingles)
-            for _, texts in pieces(items["text"].combine_chunks())
-            for shingles in Words.of(texts).shingles(settings.shingle_words)
-        ]
-        self._sizes = np.array([len(shingles) for shingles in sets])
-        self._starts, self._hashes = starts_of(self._sizes), np.concatenate(sets)
-        by_size: dict[int, dict[int, np.ndarray]] = {}
-        for item in np.flatnonzero(self._sizes):
-            by_size.setdefault(1 << len(sets[item]).bit_length() - 1, {})[item] = sets[item]
-        self._partitions = [
-            _SizePartition(size, members, settings.permutations)
-            for size, members in by_size.items()
-        ]
-
-    def _containment(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-        sizes, present = self._sizes[items], np.sort(shingles)
-        wanted = self._hashes[ranges(self._starts[items], sizes)]
-        found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-        return np.bincount(owners_of(sizes), found) / sizes
-
-    def search(self, texts: list[bytes]) -> pa.Array:
-        """The verified matches of each text."""
-        shingles = Words.of(texts).shingles(self._settings.shingle_words)
-        hashes = np.concatenate(shingles).astype(np.uint32)
-        counts = np.array([len(own) for own in shingles])
-        matches = [[] for _ in texts]
-        for partition in self._partitions:
-            for text, items in partition.candidates(hashes, counts):
-                shares = self._containment(items, shingles[text])
-                leaked = shares >= self._settings.threshold
-                matches[text] += zip(self._ids[items[leaked]].tolist(), shares[leaked].tolist())
-        return pa.array(matches, _ARROW_MATCHES)
-
-
-def _searches(benchmark: DataFrame, settings: ContainmentSettings, text: str) -> Iterator[Column]:
-    """For each shard of the benchmark, a column of the matches in ``text``.
-
-    Shards follow the running size of the items, so none exceeds the bound by more than one item.
-    """
-    items = benchmark.dropna(subset="text").select(F.col("item_id").cast("long"), "text").distinct()
-    placed = scan(
-        items.withColumns({"whole": F.lit(0), "place": F.xxhash64("item_id", "text")}),
-        ["whole"],
-        ["place"],
-        [F.shiftright("place", 54)],
-        offset=before(F.sum, F.octet_length("text") + 8),
-    )
-    shard = F.floor(F.coalesce("offset", F.lit(0)) / settings.shard_bytes).alias("shard")
-    sharded = materialize(placed.select("item_id", "text", shard))
-    last = sharded.agg(F.max("shard")).first()[0]
-    for number in range(0 if last is None else last + 1):
-        members = sharded.where(F.col("shard") == number).toArrow()
-        if len(members):
-            index = share(benchmark.sparkSession, _ItemIndex(members, settings))
-            yield per_text(lambda texts, index=index: index.value.search(texts), text, _MATCHES)
+def _broadcast_search(items: DataFrame, settings: ContainmentSettings, text: str) -> Column | None:
+    """A column of the matches in ``text``, unless the items are too large to broadcast."""
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
+    if not size:
+        return F.array().cast(MATCHES)
+    if size > settings.shard_bytes:
+        return None
+    index = share(items.sparkSession, ItemIndex(items.toArrow(), settings))
+    return per_text(lambda texts: index.value.search(texts), text, MATCHES)
 
 
 def find_leaks(
@@ -159,14 +40,20 @@ def find_leaks(
     ``benchmark`` has an integer ``item_id`` and a ``text``. An item has leaked if the document
     holds the threshold's share of its distinct shingles; ``containment`` is the highest such share,
     or 0. Case and punctuation don't matter, and documents are read whole. An item shorter than a
-    shingle matches only a document of just those words. Texts that are null or have no words match
+    shingle has leaked wherever its words stand in a row. Texts that are null or have no words match
     nothing. An item without an id contaminates like any other, but isn't listed. Rows that share a
-    key, null included, are reported together. Other columns are ignored.
+    key, null included, are reported together. Other columns are ignored. An empty benchmark
+    contaminates nothing, and no documents give no rows.
     """
-    doc_id = F.col(key).alias("doc_id")
-    found = documents.select(doc_id, F.inline_outer(F.lit(None).cast(_MATCHES)))
-    for matches in _searches(benchmark, settings, text):
-        found = found.union(materialize(documents.select(doc_id, F.inline(matches))))
+    doc_id, items = F.col(key).alias("doc_id"), _items(benchmark)
+    matches = _broadcast_search(items, settings, text)
+    if matches is None:
+        leaks = joined_matches(documents.select(F.col(text).alias("text")), items, settings)
+        digests = documents.select(doc_id, text_digest(text).alias("digest"))
+        found = digests.join(broadcast_if_few(leaks), "digest", "left")
+    else:
+        clean = documents.select(doc_id, F.inline_outer(F.lit(None).cast(MATCHES)))
+        found = clean.union(materialize(documents.select(doc_id, F.inline(matches))))
     return found.groupBy("doc_id").agg(
         (F.count("containment") > 0).alias("contaminated"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
@@ -181,7 +68,10 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, into whose own text no item has leaked; see ``find_leaks``."""
-    for number, matches in enumerate(_searches(benchmark, settings, text)):
-        # Storing the survivors between shards keeps a task to one shard of the index at a time.
-        documents = (materialize(documents) if number else documents).where(F.size(matches) == 0)
-    return documents
+    items = _items(benchmark)
+    matches = _broadcast_search(items, settings, text)
+    if matches is not None:
+        return documents.where(F.size(matches) == 0)
+    leaks = joined_matches(documents.select(F.col(text).alias("text")), items, settings)
+    digests = broadcast_if_few(leaks.select("digest"))
+    return documents.join(digests, text_digest(documents[text]) == digests["digest"], "left_anti")

@@ -2,23 +2,37 @@
 
 import random
 import re
+from functools import cache
 
 import pytest
 
-from playtally.llm.decontamination import ContainmentSettings, drop_contaminated, find_leaks
+from playtally.llm.containment import ContainmentSettings
+from playtally.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.corpus import by_id, documents, prose, table
+from tests.measuring import planned_steps
 from tests.rows import values
 
 ITEMS = list(enumerate(prose(f"item {n}", n) for n in [5, 6, 9, 14, 20, 37, 59, 140, 600]))
+ITEMS += [(10 + n, prose(f"item {n}", n, "fr")) for n in range(1, 5)]
 
 
 def benchmark(spark, rows):
     return table(spark, rows, "item_id long, text string")
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+@cache
+def shingles(text, width):
+    words = words_of(text)
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+
+def containment(item, text):
+    width = min(len(words_of(item)), 5)
+    return len(shingles(item, width) & shingles(text, width)) / len(shingles(item, width))
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
@@ -33,8 +47,7 @@ def test_leaks_equal_those_of_all_pairs(spark, shard_bytes):
     frame, items = documents(spark, rows), benchmark(spark, ITEMS)
     found = by_id(find_leaks(frame, items, settings))
     for key, text in rows:
-        present = shingles(text)
-        shares = {n: len(shingles(item) & present) / len(shingles(item)) for n, item in ITEMS}
+        shares = {n: containment(item, text) for n, item in ITEMS}
         leaked = {n: share for n, share in shares.items() if share >= 0.8}
         assert found[key][1:] == (bool(leaked), list(leaked), max(leaked.values(), default=0))
     clean = [key for key in sorted(found) if not found[key].contaminated]
@@ -42,21 +55,37 @@ def test_leaks_equal_those_of_all_pairs(spark, shard_bytes):
     assert values(drop_contaminated(frame, items, settings), "doc_id") == clean
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_a_large_benchmark_takes_two_scans_and_no_copy(spark, tmp_path, configure, operator):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    documents(spark, [(1, ITEMS[4][1]), (2, prose(2))]).write.parquet(str(tmp_path / "corpus"))
+    frame, items = spark.read.parquet(str(tmp_path / "corpus")), benchmark(spark, ITEMS)
+    settings = ContainmentSettings(shard_bytes=sum(len(text) for _, text in ITEMS) // 10)
+    steps = planned_steps(spark, lambda: [operator(frame, items, settings)])
+    scans = [step.arguments for step in steps if step.name == "FileScan"]
+    assert sum("/corpus" in scan for scan in scans) == 2
+    assert all("/corpus" in scan or "item" in scan for scan in scans if "text:" in scan)
+
+
+@pytest.mark.parametrize("settings", [ContainmentSettings(), ContainmentSettings(shard_bytes=0)])
+def test_odd_rows(spark, settings):
     leak = ITEMS[4][1]
     items = [
         (1, leak), (1, leak), (2, leak), (3, None), (4, "?"), (None, prose(1)), (5, "Two words")
     ]
     rows = [(1, None), (2, ""), (3, prose(1)), (4, "two words!"), (5, "two words and more")]
-    frame = documents(spark, [*rows, (6, leak), (6, prose(2)), (None, leak)])
-    found = by_id(find_leaks(frame, benchmark(spark, items)))
+    rows += [(6, leak), (6, prose(2)), (None, leak), (7, "two"), (7, "words two")]
+    frame = documents(spark, rows)
+    found = by_id(find_leaks(frame, benchmark(spark, items), settings))
     leaks = {key: row.item_ids for key, row in found.items() if row.contaminated}
-    assert len(found) == 7 and leaks == {None: [1, 2], 3: [], 4: [5], 6: [1, 2]}
-    kept = drop_contaminated(frame, benchmark(spark, items))
-    assert kept.columns == frame.columns and values(kept, "doc_id") == [1, 2, 5, 6]
+    assert len(found) == 8 and leaks == {None: [1, 2], 3: [], 4: [5], 5: [5], 6: [1, 2]}
+    kept = drop_contaminated(frame, benchmark(spark, items), settings)
+    assert kept.columns == frame.columns and values(kept, "doc_id") == [1, 2, 6, 7, 7]
 
 
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     found = find_leaks(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert values(found, "contaminated") == [False]
+    wordless, joined = benchmark(spark, [(1, "?")]), ContainmentSettings(shard_bytes=0)
+    assert drop_contaminated(documents(spark, [(1, "text")]), wordless, joined).count() == 1
