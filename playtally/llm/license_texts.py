@@ -99,19 +99,31 @@ FULL_TEXTS = {
 }
 
 # Licences too long to quote: the first word, the number of words and the SHA-256 of the published
-# text in canonical form. A second line is that of the terms without the appendix on applying them.
+# text in canonical form. Further lines are those of the terms without the appendix on applying them,
+# and of either with its line breaks removed.
 _LONG_TEXTS = """
 Apache-2.0 apache   1588 f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2
+Apache-2.0 apache   1592 52234e398046915c2ba511982172e5da307a488270e386615dbb731121560b44
 Apache-2.0 apache   1417 24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe
+Apache-2.0 apache   1421 27c2d8b8d11a32f49de51af9c2d262e21161e59373134aff946853a8f6e1a2b6
 CC0-1.0    creative 1084 558bc419b6ea55502c76e80409749c0e8663e2af655c91e4c43aea33c7fa3cb7
-GPL-2.0    gnu      2955 2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee
-GPL-2.0    gnu      2484 80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39
-GPL-3.0    gnu      5651 27045eb4a588989d574eb62c4cbcb9fec5eb4b8df4bc3f93999d803782a0d23f
+CC0-1.0    creative 1085 c236497651de1b96f7787f3cb8cbbb5c7b680e835d34ce31be1edbc203c928c2
+GPL-2.0    gnu      2948 5f847c42610ee408c76f77bb355c83a7306fbef8058664f1526f4830cc55b945
+GPL-2.0    gnu      2932 d34ecf1ff22b9c5e384b9b16f5696db9e8197f2b3a54eb4cc661a5c3da170c11
+GPL-2.0    gnu      2483 7314c07a2d29e5446bcf514fee47b5f438deff8b1eed122fa2ee257c02b47bb7
+GPL-2.0    gnu      2478 db4da2664e403631d2667b14d78f936b49c932ed6d5fc7f230dadff70fb87432
+GPL-3.0    gnu      5645 e1dc883ea55cbad5b93cef5422fc4ee31b87cc0428fbc9f695dcee1cbf2ad871
+GPL-3.0    gnu      5652 a97299ed020a5cbe7d82c5e7f72a218a8fb255fe9312cdd090da949a9a36b480
 GPL-3.0    gnu      5208 ed80ab93321504186132c0e70b8a132fe7306087267b12be4d70d18644fcaf6e
-LGPL-2.1   gnu      4375 5cadd50fdffdb99e621fa980b19f270be7d7a45b68e67e4cae026fb0ff161202
-LGPL-2.1   gnu      4039 104db488454958dcb72bc9cca4032879344607cc2f64866afd5360f4252bde5c
+GPL-3.0    gnu      5215 661d7bf9aebfbef89c4e255a054dca4dafd242925c38fb4c0a742a1ce38564d7
+LGPL-2.1   gnu      4374 d525e32915d34fb9c2f91b27ec62dae5497be16e6959d0219d1f2f0b299aea10
+LGPL-2.1   gnu      4377 8fcd334fdb8aa07124cd947a555ff1070895e7e7297e64936ed18b7ad395042f
+LGPL-2.1   gnu      4038 34f34837222465197b3062acf9b54cf1984271d572f7e90430d51a9f78fca99b
+LGPL-2.1   gnu      4041 9b93608d2e243a09ccc7409d54942af1079a7a9255963ebe1c7de3e5cad1370b
 LGPL-3.0   gnu      1215 d5543e546f075542e73106c8e9296023cff6cef72053ef0c60c7fecc67a0ed9b
-MPL-2.0    mozilla  2405 b43ed66f4093c30276efc48ee1f44a8d83e1e699706b5ffdd6bf0200484e7d59
+LGPL-3.0   gnu      1217 5b349a2410ccfca9545229630b20211492a4fcab7b0cf96060a7312a50f1781d
+MPL-2.0    mozilla  2403 7dab91487cd0d2bb95de69eab0b2fe72b530a6d1d79c6d7086290838c0cf8b81
+MPL-2.0    mozilla  2411 58a38d8bebbec34d3617f574200b86dcd1460b884f799a82750c4042a176cf86
 """
 
 # SPDX identifiers, with the licence's category, full name and version.
@@ -157,6 +169,8 @@ def long_license_digests() -> list[LicenseDigest]:
 
 def _wordings(identifier: str, name: str, version: str) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {identifier}"
+    if "GPL" in identifier:
+        yield from (f"SPDX-License-Identifier: {identifier}-{s}" for s in ("only", "or-later"))
     if identifier in FULL_TEXTS:
         yield FULL_TEXTS[identifier]
     names = {identifier, f"the {identifier} License", f"the {name} {version}"}

@@ -1,11 +1,11 @@
 """Recognise licences by the digest of their canonical text.
 
-A text is made canonical by folding case, dropping punctuation, list markers and copyright lines,
+A text is made canonical by folding case, dropping punctuation, list markers and copyright notices,
 and unifying equivalent spellings. Its SHA-256 is then hash-joined to those of the known licences. A
 licence matches only in its entirety, so one changed word, such as an added "not", is no match.
 
-The entire document is looked up, and so is every run of whole lines in it that opens like a known
-text and has as many words. Only digests leave the task that reads a document.
+The entire document is looked up, and so is every run of whole lines or sentences in it that opens
+like a known text and has as many words. Only digests leave the task that reads a document.
 """
 
 import hashlib
@@ -13,7 +13,6 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,8 +46,22 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-_COPYRIGHT_LINE = re.compile(r"\W*?(©|\(c\) ?\d|(copyright|copr)\W*?(©|\(c\)|\d{4}|[<\[{]y))")
-_LIST_MARKER = re.compile(r"\W*(\d{1,2}|[a-h]|i{1,3})[.)]\s+(?=\S)")
+# Words with which terms begin, and which therefore end the name of a holder of copyright.
+TERMS_OPENINGS = (
+    "all rights", "distributed", "everyone is", "licen[cs]ed", "never", "not", "permission",
+    "redistribution", "released", "spdx", "this",
+)
+
+# A full stop after a single letter marks an initial.
+_FULL_STOP = r"(?<!\b[^\W\d])[.!?](?!\S)"
+# A notice runs from its mark to the end of its sentence or line, or to where terms begin.
+_NOTICE = re.compile(
+    r"(?:(?:copyright|copr)[^\w\n]*?(?:©|\(c\)|\d{4}|[<\[{]y)|©|\(c\) ?\d{4})"
+    rf".*?(?:{_FULL_STOP}(?: <[^\s<>]*>)?|(?=\b(?:{'|'.join(TERMS_OPENINGS)})\b)|$)",
+    re.MULTILINE,
+)
+_SENTENCE_GAP = re.compile(r"\s(?:(?<=[.!?].)|(?<=[:;].)(?=\(?\w[.)]\s))")
+_LIST_MARKER = re.compile(r"\W*(\d{1,2}|[a-h]|i{1,3})[.)](?!\S)")
 _JOINED_PREFIX = re.compile(r"(non|sub)[-‐ ](?=commercial|infringement|licen[cs]e)")
 _WORD = re.compile(r"[^\W\d_]+|\d+|&")
 _PASSAGES = "array<struct<digest:binary,first_line:long,last_line:long,entire:boolean>>"
@@ -56,34 +69,41 @@ _LINES = {"first_line": pa.int64(), "last_line": pa.int64()}
 _ARROW_PASSAGES = pa.list_(pa.struct({"digest": pa.binary(), **_LINES, "entire": pa.bool_()}))
 
 
-def _canonical_lines(text: str) -> dict[int, list[str]]:
-    """The canonical words of each line that has any, by line number."""
-    folded = _JOINED_PREFIX.sub(r"\1", unicodedata.normalize("NFKC", text).casefold())
-    lines = {}
-    for number, line in enumerate(folded.splitlines(), 1):
-        marker = _LIST_MARKER.match(line)
-        words = _WORD.findall(line, marker.end() if marker else 0)
-        if words and not _COPYRIGHT_LINE.match(line):
-            lines[number] = list(map(EQUIVALENT_SPELLINGS.get, words, words))
-    return lines
-
-
-def _digest(words: list[str]) -> bytes:
-    return hashlib.sha256(" ".join(words).encode()).digest()
-
-
-def _passages(text: bytes, lengths_by_opening: Mapping[str, set[int]]) -> list[tuple]:
-    lines = _canonical_lines(text.decode(errors="replace"))
-    words = list(chain.from_iterable(lines.values()))
-    bounds = [0, *accumulate(map(len, lines.values()))]
-    line_ending_at = dict(zip(bounds[1:], lines))
-    passages = [(_digest(words), min(lines, default=None), max(lines, default=None), True)]
-    for start, first_line in zip(bounds, lines):
-        for length in lengths_by_opening.get(words[start], ()):
-            last_line = line_ending_at.get(start + length)
-            if last_line and length < len(words):
-                digest = _digest(words[start : start + length])
-                passages.append((digest, first_line, last_line, False))
+class _Canonical:
+    """A text's canonical ``words``, and the line on which a sentence starts or ends at a word."""
+
+    def __init__(self, text: str) -> None:
+        folded = _JOINED_PREFIX.sub(r"\1", unicodedata.normalize("NFKC", text).casefold())
+        lines = _NOTICE.sub(" . ", "\n".join(folded.splitlines())).split("\n")
+        words, self.starts, self.ends = [], {}, {}
+        for number, line in enumerate(lines, 1):
+            for sentence in _SENTENCE_GAP.split(line):
+                marker = _LIST_MARKER.match(sentence)
+                if own := _WORD.findall(sentence, marker.end() if marker else 0):
+                    self.starts[len(words)] = self.ends[len(words) + len(own)] = number
+                    words += own
+        self.words = list(map(EQUIVALENT_SPELLINGS.get, words, words))
+
+    def digest(self, start: int = 0, end: int | None = None) -> bytes:
+        return hashlib.sha256(" ".join(self.words[start:end]).encode()).digest()
+
+
+def license_digest(name: str, category: str | None, wording: str) -> LicenseDigest | None:
+    """What it takes to recognise a wording; ``None`` if it has no words."""
+    text = _Canonical(wording)
+    if not text.words:
+        return None
+    return LicenseDigest(name, category, text.words[0], len(text.words), text.digest())
+
+
+def _passages(raw: bytes, lengths_by_opening: Mapping[str, set[int]]) -> list[tuple]:
+    text = _Canonical(raw.decode(errors="replace"))
+    passages = [(text.digest(), text.starts.get(0), text.ends.get(len(text.words)), True)]
+    for start, first_line in text.starts.items():
+        for length in lengths_by_opening.get(text.words[start], ()):
+            last_line = text.ends.get(start + length)
+            if last_line and length < len(text.words):
+                passages.append((text.digest(start, start + length), first_line, last_line, False))
     return passages
 
 
@@ -92,11 +112,7 @@ def _digests_of(known: DataFrame, max_bytes: int) -> set[LicenseDigest]:
     size = wordings.agg(F.sum(F.octet_length(F.concat_ws(" ", *wordings.columns)))).first()[0]
     if (size or 0) > max_bytes:
         raise ValueError(f"the known licences take {size} bytes, more than {max_bytes}")
-    return {
-        LicenseDigest(name, category, words[0], len(words), _digest(words))
-        for name, category, wording in wordings.collect()
-        if (words := list(chain.from_iterable(_canonical_lines(wording).values())))
-    }
+    return {license_digest(*row) for row in wordings.collect()} - {None}
 
 
 def scan_licenses(
@@ -117,7 +133,8 @@ def scan_licenses(
     ``digested`` adds wordings that are known only by their digest.
 
     Documents are read whole; a null text is empty and has no licence. Rows that share a key, null
-    included, are reported together under the smallest digest. Other columns are ignored.
+    included, are reported together under the smallest digest. Other columns are ignored, and an
+    empty table gives no rows.
     """
     spark = documents.sparkSession
     digests, lengths_by_opening = set(), defaultdict(set)

@@ -1,6 +1,9 @@
 """Licence texts match however they are dressed, and not once their words change."""
 
+import random
+import re
 import textwrap
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -16,6 +19,10 @@ def scanned(spark, texts, known=None):
     return [found[number] for number in range(len(texts))]
 
 
+def letters(text):
+    return re.sub(r"\W", "", text.lower())
+
+
 def test_every_known_wording_finds_itself(spark):
     known = known_licenses(spark).collect()
     found = scanned(spark, [row.text for row in known])
@@ -52,6 +59,45 @@ def test_whole_lines_inside_a_document_are_found(spark):
     assert found.category == "restricted"
 
 
+def test_terms_on_the_line_of_a_copyright_notice_are_found(spark):
+    mit, bsd = (" ".join(FULL_TEXTS[name].split()) for name in ("MIT", "BSD-3-Clause"))
+    # The copyright holders are made up.
+    cases = {
+        "Copyright (c) 2021 Nobody. All rights reserved.": ["All-Rights-Reserved"],
+        "Copyright 2021 Nobody. Licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        f"Copyright (c) 2021 N. O. Body {mit}": ["MIT"],
+        f"MIT License Copyright (c) 2021 Nobody Ltd. {mit} {prose(1)}": ["MIT"],
+        f"© Nobody, all rights reserved. {bsd}": ["All-Rights-Reserved", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "Copyright 2021 Nobody, not licensed under the MIT License.": [],
+        f"Copyright (c) 2021 Nobody {mit.replace('is hereby', 'is not hereby')}": [],
+    }
+    *found, plain = scanned(spark, [*cases, FULL_TEXTS["MIT"]])
+    assert [row.licenses for row in found] == list(cases.values())
+    assert found[2].digest == plain.digest and found[4].category == "permissive"
+
+
+def test_the_scan_equals_a_plain_search_over_all_passages(spark):
+    wordings = {"A": "Use it. Share it.", "B": "Share it.", "C": "Use it not! Share it. Use it."}
+    sentences = ["Use it.", "SHARE, it.", "Use it not!", "Do share it."]
+    dice, texts, expected = random.Random(0), [], []
+    for _ in range(200):
+        parts = [dice.choice(sentences) + dice.choice(" \n") for _ in range(dice.randint(1, 9))]
+        lines = [1 + "".join(parts[:number]).count("\n") for number in range(len(parts))]
+        findings = {
+            (lines[start], lines[end - 1], name, end - start == len(parts))
+            for start, end in combinations(range(len(parts) + 1), 2)
+            for name, wording in wordings.items()
+            if letters("".join(parts[start:end])) == letters(wording)
+        }
+        texts.append("".join(parts))
+        expected.append(sorted(findings))
+    rows = [(name, "permissive", wording) for name, wording in wordings.items()]
+    found = scanned(spark, texts, table(spark, rows, "license string, category string, text string"))
+    assert [list(map(tuple, row.findings)) for row in found] == expected
+
+
 def test_the_long_licences_that_the_system_ships_are_found(spark):
     names = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
     names |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
