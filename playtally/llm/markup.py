@@ -22,6 +22,10 @@ _TEXT_BLOCKS = _names(
     "summary tbody tfoot thead tr"
 )
 _BLOCKS = _CONTAINERS | _TEXT_BLOCKS
+HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
+NO_HEADING = 7
+# The names of these elements tell their subject, not their role.
+_NAMED_BY_SUBJECT = _names("table td th") | HEADINGS.keys()
 _UNSEEN = _names(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video"
@@ -46,10 +50,10 @@ _CLOSES = {
 _FURNITURE_TAGS = _names("aside dialog footer menu nav")
 _FURNITURE_ROLES = _names("alert banner complementary contentinfo dialog menu navigation search")
 _ADVERT_WORDS = _names("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored")
-_FURNITURE_WORDS = _ADVERT_WORDS | _names(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead "
-    "menu modal nav navbar navigation newsletter notice popup related replies respond share "
-    "sidebar social subscribe widget"
+_THIRD_PARTY_WORDS = _ADVERT_WORDS | _names("comment comments disqus replies respond")
+_FURNITURE_WORDS = _THIRD_PARTY_WORDS | _names(
+    "banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu modal nav navbar "
+    "navigation newsletter notice popup related share sidebar social subscribe widget"
 )
 _STORY_WORDS = _names("article entry post story")
 # Classes such as "has-sidebar" or "tag-cookies" say what goes with an element, not what it is.
@@ -85,22 +89,25 @@ class Node:
     """A container on a page. Pages of one host give the same ``key`` to the same place.
 
     ``layout`` lists the labels of its child blocks. ``article`` and ``main`` are the indexes of the
-    innermost such elements around it or of itself, and 0 without one. The markup may declare it to
-    be furniture, or only suggest so by a name.
+    outermost such elements around it or of itself, and 0 without one. The markup may declare it to
+    be furniture, or only suggest so by a name, which may be that of adverts or reader comments.
+    ``heading`` is the highest rank of a heading in its own text, and ``links`` are its targets.
     """
 
     key: int
+    tag: str = ""
     label: str = ""
     parent: int = 0
     article: int = 0
     main: int = 0
     declared_furniture: bool = False
     named_as_furniture: bool = False
-    is_form: bool = False
+    named_as_third_party: bool = False
     chars: int = 0
-    headline_chars: int = 0
     link_chars: int = 0
+    heading: int = NO_HEADING
     layout: list[str] = field(default_factory=list)
+    links: list[str] = field(default_factory=list)
 
 
 class Page(HTMLParser):
@@ -142,6 +149,8 @@ class Page(HTMLParser):
         if is_block:
             block = depth
             node = node if self._unseen_from else self._node_for(tag, attributes, node)
+        if tag == "a" and not self._unseen_from:
+            self.nodes[node].links.append(attributes.get("href", ""))
         self._open.append((tag, node, block))
         self._depths[tag].append(depth)
 
@@ -157,10 +166,11 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_from:
             self._text.append(data)
-            if self._depths["h1"]:
-                self.nodes[self._open[-1][1]].headline_chars += len(data.strip())
+            _, node, block = self._open[-1]
+            if (rank := HEADINGS.get(self._open[block][0])) and not data.isspace():
+                self.nodes[node].heading = min(self.nodes[node].heading, rank)
             elif self._depths["a"]:
-                self.nodes[self._open[-1][1]].link_chars += len(data.strip())
+                self.nodes[node].link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on unknown keywords."""
@@ -205,6 +215,11 @@ class Page(HTMLParser):
         # Only their position tells nameless siblings apart.
         self._siblings[parent_index, label] += not words
         index = len(self.nodes)
+        is_anchor = tag == "section" and len(_words_in(attributes.get("id", ""))) > 1
+        if tag in _NAMED_BY_SUBJECT:
+            words = []
+        elif is_anchor:
+            words = _words_in(_given_names(tag, attributes | {"id": ""}))
         is_header = tag == "header" or "header" in words
         is_page_header = is_header and not (
             parent.article or parent.main or _STORY_WORDS & {*words}
@@ -212,13 +227,14 @@ class Page(HTMLParser):
         self.nodes.append(
             Node(
                 key=digest(f"{label} {self._siblings[parent_index, label]}", parent.key),
+                tag=tag,
                 label=label,
                 parent=parent_index,
-                article=index if "article" in (tag, role) else parent.article,
-                main=index if "main" in (tag, role) else parent.main,
+                article=parent.article or index * ("article" in (tag, role)),
+                main=parent.main or index * ("main" in (tag, role)),
                 declared_furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
                 named_as_furniture=is_page_header or not _FURNITURE_WORDS.isdisjoint(words),
-                is_form=tag == "form",
+                named_as_third_party=not _THIRD_PARTY_WORDS.isdisjoint(words),
             )
         )
         return index

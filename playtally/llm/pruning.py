@@ -1,117 +1,218 @@
 """Remove the branches of one page that have little importance on its site.
 
+A node's importance comes from the entropies in the site's tree, and a branch's combines those of
+its nodes. Its weight is the text that it usually holds, times that importance. From the root down,
+the branches beside the heaviest one are cut for as long as that holds the whole story. Within the
+story, only boxes of low importance go.
+
 Entropy is blind on a host with one page, and to furniture that differs on every page, such as
-reader comments. The markup is therefore heard as well: on what is furniture, and on where the story
-lies.
+reader comments. The markup is therefore heard as well. A mere word in a name never removes the
+story's ancestors, nor a branch that the tree finds important, unless it names adverts or comments.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from playtally.llm.markup import Node, Page
+from playtally.llm.markup import HEADINGS, NO_HEADING, Node, Page
 
-_MAX_LINK_SHARE = 0.8
-_MIN_DECLARED_SHARE = 0.1
-# Importance is judged against that of the richest node, or against this if that is lower.
-_LOWEST_YARDSTICK = 0.5
-# Within the story, repetition over m pages is believed only to the degree (m - 1) / (m - 1 + this).
-_DOUBT_IN_STORY = 3
+# A part is light beside another that weighs so many times as much.
+_LIGHT = 4
+# What a name leaves of a branch's weight, while the story is being looked for.
+_DISCOUNT = 0.2
+# Text is constant up to this content entropy, and ordinary prose has at least that.
+_CONSTANT, _PROSE = 0.1, 0.5
+# Repetition over m pages is believed to the degree (m - 1) / (m - 1 + doubt).
+_DOUBT, _DOUBT_IN_STORY = 0.5, 3
+# Authors fill these with few different words, so within a story their entropy says nothing.
+_TERSE = {"dl", "ol", "pre", "table", "td", "th", "ul"}
 
 
 class SiteNode(NamedTuple):
-    """What a site's tree knows of one of its nodes."""
+    """What a site's tree knows of one of its nodes. A node that it lacks is as new as can be."""
 
-    importance: float
-    n_pages: float
     mean_chars: float
+    n_pages: float = 1
+    content: float = 1
+    variety: float = 0
 
+    def believed(self, importance: float, doubt: float) -> float:
+        """An importance, raised to allow for repetition by chance."""
+        return 1 - (1 - importance) * (self.n_pages - 1) / (self.n_pages - 1 + doubt)
 
-def furniture(nodes: list[Node]) -> list[bool]:
-    """Which nodes the markup calls furniture. A name doesn't count on a wrapper of the story.
 
-    Nor does a form count that holds the entire page, menus and all, as some frameworks write it.
-    """
-    prose = [node.chars - node.link_chars for node in nodes]
-    has_story = [bool(node.headline_chars) or node.main == at for at, node in enumerate(nodes)]
-    has_parts = [False] * len(nodes)
+def _branch_sums(nodes: list[Node], values: Sequence[float]) -> list[float]:
+    sums = list(values)
     for at in range(len(nodes) - 1, 0, -1):
-        node = nodes[at]
-        is_part = node.article == at or node.declared_furniture or node.named_as_furniture
-        prose[node.parent] += prose[at]
-        has_story[node.parent] |= has_story[at]
-        has_parts[node.parent] |= has_parts[at] or is_part
-    found = [False]
-    for at, node in enumerate(nodes[1:], 1):
-        is_wrapper = has_story[at] and 2 * prose[at] > prose[0]
-        is_plain_form = node.is_form and not (has_parts[at] and prose[at] == prose[0])
-        is_named = (node.named_as_furniture or is_plain_form) and not is_wrapper
-        found.append(found[node.parent] or node.declared_furniture or is_named)
-    return found
-
+        sums[nodes[at].parent] += sums[at]
+    return sums
 
-def _common_ancestor(nodes: list[Node], first: int, second: int) -> int:
-    while first != second:
-        first, second = nodes[max(first, second)].parent, min(first, second)
-    return first
 
+def furniture(nodes: list[Node]) -> list[bool]:
+    """The nodes that can't be the story, however their text varies.
 
-def _branch(nodes: list[Node], top: int) -> set[int]:
-    """A node, the siblings that look like it, and everything inside them."""
-    inside, place = set(), (nodes[top].parent, nodes[top].label)
-    for at, node in enumerate(nodes):
-        if node.parent in inside or (node.parent, node.label) == place:
-            inside.add(at)
-    return inside
-
+    A name doesn't count around a declared story, nor a form around the entire page.
+    """
+    chars = _branch_sums(nodes, [node.chars for node in nodes])
+    n_nodes = _branch_sums(nodes, [1] * len(nodes))
+    declared = [node.heading == 1 or at in (node.article, node.main) for at, node in enumerate(nodes)]
+    stories, found = _branch_sums(nodes, declared), [False]
+    for at, node in enumerate(nodes[1:], 1):
+        is_page = chars[at] == chars[0] and (stories[at] or n_nodes[at] > 2)
+        is_form = node.tag == "form" and not is_page
+        is_named = node.named_as_third_party and not stories[at]
+        found.append(found[node.parent] or node.declared_furniture or is_form or is_named)
+    return found
 
-def _story(nodes: list[Node], site: list[SiteNode], mass: dict[int, float]) -> set[int]:
-    """The nodes of the story, or none if the markup doesn't tell.
 
-    It is the article with the headline, or else the branch that unites the headline with the
-    richest node, or else whatever is declared as an article or as the main part.
-    """
-    declared = [at for at in mass if nodes[at].article or nodes[at].main]
-    if sum(mass[at] for at in declared) < _MIN_DECLARED_SHARE * sum(mass.values()):
-        declared = []
-    richest = max(declared or mass, key=mass.get, default=0)
-    headlines = [at for at in mass if nodes[at].headline_chars]
-    for at in headlines:
-        if nodes[at].article:
-            return _branch(nodes, nodes[at].article)
-    for at in headlines:
-        if site[at].importance >= _LOWEST_YARDSTICK:
-            return _branch(nodes, _common_ancestor(nodes, at, richest))
-    return set(declared)
+class _Branches:
+    """A page's nodes with the importance, the weight and the highest heading of their branches."""
+
+    def __init__(
+        self, page: Page, tree: Mapping[int, Sequence], min_importance: float, use_markup: bool
+    ) -> None:
+        self.nodes, self._min_importance, self._use_markup = page.nodes, min_importance, use_markup
+        self._site = [SiteNode(*tree.get(node.key, [node.chars])) for node in self.nodes]
+        self._n_nodes = self._sums([1] * len(self.nodes))
+        self._chars = self._sums([node.chars for node in self.nodes])
+        self._link_chars = self._sums([node.link_chars for node in self.nodes])
+        self._is_furniture = furniture(self.nodes) if use_markup else [False] * len(self.nodes)
+        self.importance = self._composite_importance()
+        self._own_weights, self._own_headings = self._weighed()
+        self._weights, self._headings = self._sums(self._own_weights), list(self._own_headings)
+        for at in range(len(self.nodes) - 1, 0, -1):
+            parent = self.nodes[at].parent
+            self._headings[parent] = min(self._headings[parent], self._headings[at])
+
+    def _sums(self, values: Sequence[float]) -> list[float]:
+        return _branch_sums(self.nodes, values)
+
+    def _branch(self, top: int) -> range:
+        return range(top, top + self._n_nodes[top])
+
+    def _children(self, top: int) -> list[int]:
+        children, at = [], top + 1
+        while at in self._branch(top):
+            children.append(at)
+            at += self._n_nodes[at]
+        return children
+
+    def _composite_importance(self) -> list[float]:
+        """The mean content of a branch's text, raised by the variety of each layout above it."""
+        repeated, importance = [0.0] * len(self.nodes), [1.0] * len(self.nodes)
+        for at in range(len(self.nodes) - 1, -1, -1):
+            node, site = self.nodes[at], self._site[at]
+            own = (repeated[at] + node.chars * (1 - site.content)) * (1 - site.variety)
+            importance[at] -= own / max(self._chars[at], 1)
+            repeated[node.parent] += own
+        return importance
+
+    def _is_named_away(self, at: int) -> bool:
+        node = self.nodes[at]
+        if not (self._use_markup and node.named_as_furniture):
+            return False
+        is_important = self.importance[at] >= self._min_importance * _PROSE
+        is_prose = 2 * self._link_chars[at] < self._chars[at]
+        is_vouched_for = self._site[0].n_pages > 1 and is_important and is_prose
+        return node.named_as_third_party or not is_vouched_for
+
+    def _weighed(self) -> tuple[list[float], list[int]]:
+        """The weight of each node's own text outside links, and its heading if that varies."""
+        at_place, trust, weights, headings = Counter(), [1.0] * len(self.nodes), [], []
+        for node in self.nodes:
+            at_place[node.key] += node.chars
+        for at, (node, site) in enumerate(zip(self.nodes, self._site)):
+            own_trust = 0 if self._is_furniture[at] else _DISCOUNT if self._is_named_away(at) else 1
+            trust[at] = min(trust[node.parent], own_trust)
+            usual = site.mean_chars / max(at_place[node.key], 1) if site.n_pages > 1 else 1
+            importance = site.believed(1 - (1 - site.content) * (1 - site.variety), _DOUBT)
+            weights.append(trust[at] * importance * usual * max(node.chars - node.link_chars, 0))
+            varies = site.content > _CONSTANT if site.n_pages > 1 else self._use_markup
+            headings.append(node.heading if trust[at] == 1 and varies else NO_HEADING)
+        return weights, headings
+
+    def _narrowed(self, top: int) -> int | None:
+        """The child that holds all of the story in a branch, if one does."""
+        weights, own = self._weights, self._own_weights[top]
+        parts = [at for at in self._children(top) if weights[at]]
+        if not parts or (top and own and self._site[top].content > _CONSTANT):
+            return None
+        heaviest = max(parts, key=weights.__getitem__)
+        others = [at for at in parts if at != heaviest]
+        if any(self._continues(heaviest, at) for at in others):
+            return None
+        earlier = [at for at in others if at < heaviest]
+        outside = min([self._own_headings[top], *(self._headings[at] for at in earlier)])
+
+        def are_light(rivals: list[int]) -> bool:
+            return _LIGHT * max([own, *(weights[at] for at in rivals)]) < weights[heaviest]
+
+        if self._headings[heaviest] < outside:
+            holds_all = self._headings[heaviest] == 1 or are_light(earlier)
+        else:
+            is_template = self._site[top].n_pages > 1 and self._site[top].variety < _PROSE
+            holds_all = outside == NO_HEADING and is_template and are_light(others)
+        return heaviest if holds_all or not (own or others) else None
+
+    def _continues(self, part: int, sibling: int) -> bool:
+        """Whether a sibling is a further section of the same kind. Bare containers are of none."""
+        first, second = self.nodes[part], self.nodes[sibling]
+        alike = first.tag == second.tag == "section" or first.label == second.label != first.tag
+        return alike and self.importance[sibling] >= self._min_importance * self.importance[part]
+
+    def _declared_article(self) -> int:
+        """The likeliest of the articles, or 0. Several side by side are teasers or comments."""
+        articles = [at for at, node in enumerate(self.nodes) if at == node.article > 0]
+        alike = Counter((self.nodes[at].parent, self.nodes[at].label) for at in articles)
+
+        def standing(at: int) -> tuple[bool, float]:
+            weight = self._weights[at] * (_LIGHT if self._headings[at] < NO_HEADING else 1)
+            n_alike = alike[self.nodes[at].parent, self.nodes[at].label]
+            return self._headings[at] == 1, weight / n_alike
+
+        return max((at for at in articles if not self._is_furniture[at]), key=standing, default=0)
+
+    def story(self) -> int:
+        """The top of the smallest branch that holds the whole story."""
+        mains = (node.main for node in self.nodes if node.main and self._weights[node.main])
+        top = next(mains, 0) if self._use_markup else 0
+        while child := self._narrowed(top):
+            top = child
+        if not (self._use_markup and (article := self._declared_article())):
+            return top
+        # The article yields to a headline outside it, or to a heavier story that comes first.
+        rest = [at for at in self._branch(top) if at not in self._branch(article)]
+        heading = min((self._own_headings[at] for at in rest if at < article), default=NO_HEADING)
+        is_heavier = sum(self._own_weights[at] for at in rest) > self._weights[article]
+        has_headline = self._headings[article] > 1 and 1 in (self._own_headings[at] for at in rest)
+        comes_first = is_heavier and heading <= min(self._headings[article], NO_HEADING - 1)
+        return top if has_headline or comes_first else article
+
+    def kept(self, top: int) -> set[int]:
+        """The nodes of a story's branch that remain when its unimportant boxes are cut."""
+        core = max(self._branch(top), key=self._own_weights.__getitem__)
+        needed = self._min_importance * max(self._site[core].content, _PROSE)
+        n_terse = self._sums([not _TERSE.isdisjoint([n.tag, *n.layout]) for n in self.nodes])
+
+        def is_important(at: int) -> bool:
+            if top and (n_terse[at] or self.nodes[at].tag in HEADINGS or self._headings[at] == 1):
+                return True
+            is_menu = not top and self._link_chars[at] >= self._chars[at]
+            doubt = _DOUBT_IN_STORY if top else _DOUBT
+            return not is_menu and self._site[at].believed(self.importance[at], doubt) >= needed
+
+        kept = {top}
+        for at in self._branch(top)[1:]:
+            if self.nodes[at].parent in kept and not self._is_furniture[at]:
+                if core in self._branch(at) or (is_important(at) and not self._is_named_away(at)):
+                    kept.add(at)
+        return kept
 
 
 def main_text(
     page: Page, tree: Mapping[int, Sequence[float]], min_importance: float, use_markup: bool
 ) -> str:
-    """The blocks of the nodes whose importance is high enough, relative to the richest node's."""
-    nodes = page.nodes
-    site = [SiteNode(*tree.get(node.key, (1, 1, node.chars))) for node in nodes]
-    excluded, story = [False] * len(nodes), set()
-    if use_markup:
-        excluded = [
-            is_furniture or (node.link_chars > _MAX_LINK_SHARE * node.chars and node.article != at)
-            for at, (node, is_furniture) in enumerate(zip(nodes, furniture(nodes)))
-        ]
-    mass = {
-        at: site[at].importance * max(site[at].mean_chars - node.headline_chars, 0)
-        for at, node in enumerate(nodes)
-        if not excluded[at]
-    }
-    if use_markup and (story := _story(nodes, site, mass)):
-        mass = {at: value for at, value in mass.items() if at in story}
-    richest = max(mass, key=mass.get, default=0)
-    needed = min_importance * max(site[richest].importance, _LOWEST_YARDSTICK)
-
-    def importance(at: int) -> float:
-        if not story:
-            return site[at].importance
-        others = site[at].n_pages - 1
-        belief = 0 if at == richest else others / (others + _DOUBT_IN_STORY)
-        return 1 - belief * (1 - site[at].importance)
-
-    kept = {at for at in mass if importance(at) >= needed}
+    """The blocks that remain of a page. ``tree`` has the fields of a ``SiteNode`` by node key."""
+    branches = _Branches(page, tree, min_importance, use_markup)
+    kept = branches.kept(branches.story())
     return " ".join(text for node, text in page.blocks if node in kept)

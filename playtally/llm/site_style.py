@@ -8,35 +8,38 @@ measured by entropy, and branches of low importance are removed from every page.
 The tree is built by counting hashes with partial aggregation; a host is never held in one task.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.llm.labelled import distinct_buckets, whole_words
 from playtally.llm.markup import Page, digest
 from playtally.llm.pruning import SiteNode, furniture, main_text
-from playtally.llm.tasks import pieces, share
+from playtally.llm.tasks import pieces, share, struct_of
+from playtally.llm.words import Words
 from playtally.operators.joins import join_aggregate
 from playtally.sources.workspace import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_OUTLINE = "struct<story:long,features:array<struct<node:long,feature:long,chars:long>>>"
-_FEATURE = pa.struct(dict.fromkeys(("node", "feature", "chars"), pa.int64()))
-_ARROW_OUTLINE = pa.struct({"story": pa.int64(), "features": pa.list_(_FEATURE)})
+_OUTLINE = "struct<story:long,nodes:array<struct<node:long,chars:long,features:array<int>>>>"
 
 # With each further layout that a node has, its presentation counts for more.
 _ATTENUATION = 0.9
-# Repetition over m pages is believed to the degree (m - 1) / (m - 1 + _DOUBT).
-_DOUBT = 0.5
 
 
 @dataclass(frozen=True)
 class ExtractionSettings:
-    """The importance that a node needs, whether markup weighs in, and the bound for a broadcast."""
+    """What a box within a story needs, whether markup weighs in, and the bound for a broadcast.
 
-    min_importance: float = 0.7
+    ``min_importance`` is a share of the importance of the story's main text.
+    """
+
+    min_importance: float = 0.5
     use_markup: bool = True
     max_broadcast_nodes: int = 500_000
 
@@ -52,57 +55,80 @@ def _parsed(hosts: pa.Array, htmls: pa.Array) -> Iterator[Page]:
             yield Page(host, html.decode(errors="replace"))
 
 
-def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
-    """A hash of each page's story, and its features: layouts, which have no chars, and blocks."""
+def _outlines_of(pages: Iterable[Page]) -> pa.Array:
+    """A hash of each page's story, and its nodes with 31-bit hashes of their features.
 
-    def outline(page: Page) -> tuple[int, list[tuple[int, int, int]]]:
+    A node's first feature is its layout, as a negative number. Its distinct words and links follow.
+    """
+    stories, n_places, keys, layouts, chars, contents = [], [], [], [], [], []
+    for page in pages:
         nodes, is_furniture = page.nodes, furniture(page.nodes)
         story = " ".join(text for node, text in page.blocks if not is_furniture[node])
-        layouts = {node.key: digest(",".join(node.layout)) for node in nodes}
-        features = {(nodes[node].key, digest(text), len(text)) for node, text in page.blocks}
-        features.update((key, layout, 0) for key, layout in layouts.items())
-        return digest(story, nodes[0].key), sorted(features)
+        stories.append(digest(story, nodes[0].key))
+        places, texts = defaultdict(list), defaultdict(list)
+        for node in nodes:
+            places[node.key].append(node)
+            texts[node.key] += (f"{digest(link):x}" for link in node.links)
+        for node, text in page.blocks:
+            texts[nodes[node].key].append(text)
+        n_places.append(len(places))
+        for key, alike in places.items():
+            keys.append(key)
+            layouts.append(~(digest(",".join(alike[0].layout)) >> 32))
+            chars.append(sum(node.chars for node in alike))
+            contents.append(" ".join(texts[key]).encode())
+    owners, words = distinct_buckets(*whole_words(Words.of(contents)), 1 << 31)
+    starts = np.searchsorted(owners, np.arange(len(keys) + 1))
+    features = np.insert(words, starts[:-1], layouts).astype(np.int32)
+    by_node = pa.ListArray.from_arrays(starts + np.arange(len(starts)), features)
+    outlined = struct_of(node=keys, chars=chars, features=by_node)
+    by_page = pa.ListArray.from_arrays(np.cumsum([0, *n_places]), outlined)
+    return struct_of(story=stories, nodes=by_page)
+
 
-    return pa.array(map(outline, _parsed(hosts, htmls)), _ARROW_OUTLINE)
+def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+    parts = [_outlines_of(_parsed(hosts[rows], htmls[rows])) for rows, _ in pieces(htmls)]
+    return pa.concat_arrays(parts)
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """The stored nodes of all hosts' trees that occur on several pages, with their importance.
+    """The stored nodes of all hosts' trees that occur on several pages, with their entropies.
 
-    ``presentation`` is the entropy of a node's layouts. ``content`` is 1 minus the entropy with
-    which its blocks of text spread over the pages. Both are to the base ``n_pages``. Pages that
-    tell the same story count once, so that copies don't make an article look like a template.
+    ``presentation`` is the entropy of a node's layouts, and ``variety`` the same, attenuated if they
+    are few. ``content`` is 1 minus the mean entropy with which its words and links spread over the
+    pages. All are to the base ``n_pages``. Pages that tell the same story count once, so that copies
+    don't make an article look like a template.
     """
+    is_layout = F.col("feature") < 0
     features = (
         _with_host(pages)
         .where(F.col("host") != "")
         .select(F.arrow_udf(_outlines, _OUTLINE)("host", "html").alias("outline"))
         .groupBy("outline.story")
-        .agg(F.min("outline.features").alias("features"))
-        .select(F.inline("features"))
+        .agg(F.min("outline.nodes").alias("nodes"))
+        .select(F.inline("nodes"))
+        .select("node", "chars", F.explode("features").alias("feature"))
+        .groupBy("node", "feature")
+        .agg(F.count("*").alias("count"), F.sum(F.when(is_layout, F.col("chars"))).alias("chars"))
     )
-    count, is_layout = F.col("count"), F.col("chars") == 0
-    n_pages, mass = F.sum(F.when(is_layout, count)), count * F.col("chars")
+    count = F.col("count")
+    n_pages = F.sum(F.when(is_layout, count))
 
     def spread(weight: Column) -> Column:
         entropy = F.try_divide(F.sum(weight * F.log(count)), F.sum(weight) * F.log(n_pages))
         return F.coalesce(entropy, F.lit(0.0))
 
-    belief = (F.col("n_pages") - 1) / (F.col("n_pages") - 1 + _DOUBT)
-    variety = F.col("presentation") * (1 - F.pow(_ATTENUATION, F.col("n_layouts")))
     return materialize(
-        features.groupBy("node", "feature", "chars")
-        .count()
-        .groupBy("node")
+        features.groupBy("node")
         .agg(
             n_pages.alias("n_pages"),
             F.count_if(is_layout).alias("n_layouts"),
-            (F.sum(mass) / n_pages).alias("mean_chars"),
+            (F.sum("chars") / n_pages).alias("mean_chars"),
             (1 - spread(F.when(is_layout, count))).alias("presentation"),
-            (1 - spread(mass)).alias("content"),
+            (1 - spread(F.when(~is_layout, count))).alias("content"),
         )
         .where(F.col("n_pages") > 1)
-        .withColumn("importance", 1 - belief * (1 - F.col("content")) * (1 - variety))
+        .withColumn("variety", F.col("presentation") * (1 - F.pow(_ATTENUATION, "n_layouts")))
     )
 
 
@@ -131,7 +157,9 @@ def extract_main_text(
 
     The text is the page's remaining blocks, with character references decoded and single spaces. It
     is empty if none remains or the html is null. Pages are read whole, however broken or deep. A
-    page whose URL is null or has no host is judged by its markup alone. Other columns are ignored.
+    page whose URL is null or has no host is judged by its markup alone. Of equally heavy branches
+    the first leads. Repeated rows get the same text, other columns are ignored, and an empty table
+    gives no rows.
 
     Trees with few nodes are broadcast. Larger ones are joined, with the same result.
     """

@@ -1,6 +1,8 @@
 """Extraction from made-up sites, by repetition alone and with the help of markup."""
 
 import math
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -76,6 +78,76 @@ def test_entropies_of_a_small_site(spark):
     assert (story.n_layouts, story.presentation, story.content) == pytest.approx((3, entropy, 1))
 
 
+def test_the_tree_equals_one_that_is_merged_in_memory(spark):
+    def page(number):
+        links = "".join(f'<a href="/{number % n}">Go</a> ' for n in (1, 2, 30))
+        return nameless_page(number) + f"<nav>{links}</nav>" + "<p>Tail, tail." * (number % 3)
+
+    rows = [(n, f"//site{n % 2}", page(n % 20)) for n in range(25)]
+    layouts, features, chars = defaultdict(Counter), defaultdict(Counter), Counter()
+    for parsed in (Page(url[2:], html) for url, html in {row[1:] for row in rows}):
+        for at, node in enumerate(parsed.nodes):
+            text = " ".join(text for own, text in parsed.blocks if own == at)
+            layouts[node.key][tuple(node.layout)] += 1
+            features[node.key].update({*re.findall(r"\w+", text.lower()), *node.links})
+            chars[node.key] += node.chars
+    tree = {row.node: row for row in site_style_trees(pages(spark, rows)).collect()}
+    assert tree.keys() == layouts.keys()
+    for key, row in tree.items():
+        n_pages, spread = layouts[key].total(), features[key]
+        presentation = -sum(n / n_pages * math.log(n / n_pages, n_pages) for n in layouts[key].values())
+        entropy = sum(n * math.log(n, n_pages) for n in spread.values()) / max(spread.total(), 1)
+        expected = n_pages, chars[key] / n_pages, presentation, 1 - entropy
+        assert (row.n_pages, row.mean_chars, row.presentation, row.content) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("use_markup", [True, False])
+def test_without_its_tree_a_template_stays(spark, use_markup):
+    frame = pages(spark, [(n, "//site", nameless_page(n)) for n in range(30)])
+    settings = ExtractionSettings(use_markup=use_markup)
+    texts = values(extract_main_text(frame, site_style_trees(frame).limit(0), settings), "text")
+    assert all(prose("about", 80) in text for text in texts)
+
+
+LAYOUTS = [
+    '<div class="content-sidebar-wrap"><article><h2>{0}</h2><p>{1}<p>{2}</article></div>',
+    '<div class="widget Blog"><h3>{0}</h3><p>{1}<p>{2}</div><div class="widget">About me</div>',
+    '<article><h2>{0}</h2><p>{1}</p><section id="market-share"><p>{2}</section></article>',
+    '<article><h2>{0}</h2><p>{1}</p><table><tr><td><a href="/x">{2}</a></table></article>',
+    '<article><h2>{0}</h2><p>{1}</p><h2 id="social-impact">{2}</h2></article>',
+    '<article><h2 id="top"><a href="#top">{0}</a></h2><p>{1}<p>{2}</article>',
+    "<article><h2>{0}</h2><p>{1}<p>{2}</article><div><div>{3} {3} {3}</div><div>{3}</div></div>",
+    "<main><article><h2>{0}</h2><p>{1}<p>{2}</article><article><h2>Next</h2>{2}</article></main>",
+    '<div class="page-with-ads"><article><h2>{0}</h2><p>{1}<div class=ad>{2}</div>{2}</article>',
+    "<div><h1>{0}</h1><p>{1}<p>{2}</div><div><article><h3>More</h3>{2}</article></div>",
+    "<div><section id=a><h2>{0}</h2>{1}</section><section id=b>{2}</section></div><a href=/>Up</a>",
+]
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 30])
+def test_misleading_names_and_links_cost_no_article_text(spark, n_pages):
+    rows, expected = [], []
+    for host, layout in enumerate(LAYOUTS):
+        for n in range(n_pages):
+            parts = prose(-n - 1, 4), prose(n, 40), prose(n, 12, "fr"), prose(n, 200, "de")
+            html = f"<nav><a href=/>Home</a></nav>{layout.format(*parts)}<footer>Bye</footer>"
+            rows.append((len(rows), f"//site{host}/{n}", html))
+            expected.append(" ".join(parts[:3]))
+    assert [text for _, text, _ in extracted(spark, rows)] == expected
+
+
+def test_the_tree_overrules_a_name_only_for_text_that_varies(spark):
+    html = '<article><h1>T{0}</h1><p>{1}<div class="share">{2}</div><div class=social>Like us</div>'
+    rows = [(n, "//site", html.format(n, prose(n), prose(n, 20, "fr"))) for n in range(30)]
+    texts = [row[1] for row in extracted(spark, rows)]
+    assert texts == [f"T{n} {prose(n)} {prose(n, 20, 'fr')}" for n in range(30)]
+
+
+def test_of_equally_heavy_articles_the_first_is_the_story():
+    page = Page("site", "<article>one</article><article>two</article>")
+    assert main_text(page, {}, 0.5, use_markup=True) == "one"
+
+
 def test_markup_decides_where_there_is_no_repetition(spark):
     furnished = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
         <header><h1>Site</h1></header><div id="cookieNotice">Accept?</div><nav>Home</nav>
@@ -88,7 +160,7 @@ def test_markup_decides_where_there_is_no_repetition(spark):
         <aside>More</aside></div><p>Stray</p><footer>Bye"""
     long = prose(1, 60_000)
     cases = [
-        (furnished, "Fish & chips Unbroken words here and there. One Two "
+        (furnished, "Fish & chips Unbroken words here and there. One Two Next story "
          "The long and happy end of this little tale ☺"),
         (None, ""),
         ("", ""),
