@@ -1,164 +1,60 @@
-"""Approximate nearest neighbours from balanced posting lists, after Chen et al., "SPANN" (2021).
+"""Approximate nearest neighbours from balanced posting lists.
 
-Every vector is posted to the list of its nearest centroid, and a vector near a boundary to further
-lists. A query walks an in-memory graph of the centroids and reads the lists whose centroid is not
-much further away than the nearest one. Distances within those lists are exact.
-
-Only a bounded sample and the centroids are held in one place. A long list is cut into shards and
-its queries into blocks, so a cluster that holds a third of all vectors is spread over many tasks.
-Of many copies of one vector, a search compares only those that can win the tie between them.
+A query walks the in-memory graph of centroids, descends into the lists that were split, and reads
+those lists whose centroid is not much further away than the nearest one. Distances within them are
+exact. A page of lists is cut into shards and its queries into blocks, so a cluster that holds a
+third of all vectors is spread over many tasks. Of many copies of one vector, a search compares only
+those that can win the tie between them.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.centroids import (
-    CentroidGraph,
-    balanced_centroids,
-    nearest_columns,
-    row_chunks,
-    squared_distances,
+from playtally.functions.conditions import or_zero
+from playtally.llm.centroids import row_chunks, squared_distances
+from playtally.llm.posting_lists import (
+    PAGE_BITS,
+    IndexSettings,
+    VectorIndex,
+    build_index,
+    centroid_distances,
+    meet,
+    usable_vectors,
+    vector_lengths,
 )
 from playtally.llm.sampling import bounded_sample
-from playtally.llm.tasks import broadcast_if_few, matrix_of, share
+from playtally.llm.tasks import broadcast_if_few, matrix_of, struct_of
+from playtally.operators.joins import stack
 from playtally.sources.workspace import materialize
 
+MAX_LENGTHS = 16
+
 _PAIRS = "query_id long, vec_id long, score double"
-_SAMPLE_PER_LIST = 8
+_ROUTE = "array<struct<distance:double,list:long,size:long>>"
 _ROUNDING = 1e-10
-_WIDENING = 1.3
-
-
-@dataclass(frozen=True)
-class IndexSettings:
-    """The shape of an index.
-
-    Centroids are fitted to a sample of at most ``max_sample_values`` numbers, and aim at
-    ``list_size`` vectors each. A vector joins up to ``max_replicas`` lists whose centroids lie
-    within ``replica_ratio`` times the nearest one's distance. A task compares about
-    ``shard_vectors`` vectors with ``block_queries`` queries at a time.
-    """
-
-    list_size: int = 64
-    max_replicas: int = 3
-    replica_ratio: float = 1.15
-    max_sample_values: int = 1 << 22
-    shard_vectors: int = 2048
-    block_queries: int = 2048
+_MIN_BEAM, _WIDENING = 16, 1.2
 
 
 @dataclass(frozen=True)
 class Probing:
     """A query reads its ``min_lists`` nearest lists, and up to ``max_lists`` within the ratio.
 
-    If these hold too few vectors for a full answer, it reads on until there are enough.
+    If these hold too few vectors for a full answer, it reads on until there are enough. While it
+    looks for the lists, it keeps the ``beam`` nearest centroids in view.
     """
 
-    min_lists: int = 4
+    min_lists: int = 1
     max_lists: int = 16
-    distance_ratio: float = 1.1
-
-    def widened(self) -> "Probing":
-        """The next more thorough setting."""
-        return Probing(
-            math.ceil(self.min_lists * _WIDENING),
-            math.ceil(self.max_lists * _WIDENING),
-            1 + (self.distance_ratio - 1) * _WIDENING**0.5,
-        )
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """Stored rows of ``vec_id``, ``vector`` and the ``lists`` it is posted to, and their graph.
-
-    ``list_sizes`` counts every id once, in the list of its nearest centroid.
-    """
-
-    postings: DataFrame
-    graph: Broadcast
-    list_sizes: np.ndarray
-    dimensions: int
-    settings: IndexSettings
-
-
-def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    named = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    # Spark ranks NaN above infinity.
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    has_no_null = F.forall("vector", lambda number: number.isNotNull())
-    return named.where(
-        F.col("vec_id").isNotNull() & has_no_null & (largest > 0) & (largest < math.inf)
-    )
-
-
-def _chosen_lists(lists: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
-    offsets = np.r_[0, np.cumsum(chosen.sum(axis=1))].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, lists[chosen].astype(np.int32))
-
-
-def _post(vectors: np.ndarray, centroids: np.ndarray, settings: IndexSettings) -> pa.ListArray:
-    squares = squared_distances(vectors, centroids)
-    lists = nearest_columns(squares, settings.max_replicas)
-    squares = np.take_along_axis(squares, lists, axis=1)
-    return _chosen_lists(lists, squares <= max(settings.replica_ratio, 1) ** 2 * squares[:, :1])
-
-
-def _probe(
-    queries: np.ndarray, graph: CentroidGraph, sizes: np.ndarray, probing: Probing, k: int
-) -> pa.ListArray:
-    # Even the smallest lists hold k ids besides the query's own, if this many are read.
-    sufficient = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
-    lists, distances = graph.search(queries, max(probing.max_lists, sufficient))
-    chosen = distances <= probing.distance_ratio * distances[:, :1]
-    chosen[:, probing.max_lists :] = False
-    chosen[:, : probing.min_lists] = True
-    in_nearer_lists = np.cumsum(sizes[lists], axis=1) - sizes[lists]
-    return _chosen_lists(lists, chosen | (in_nearer_lists <= k))
-
-
-def _list_sizes(postings: DataFrame, n_lists: int) -> np.ndarray:
-    homes = postings.groupBy("vec_id").agg(F.min(F.col("lists")[0]).alias("list"))
-    sizes = dict(homes.groupBy("list").count().collect())
-    return np.array([sizes.get(number, 0) for number in range(n_lists)])
-
-
-def build_index(
-    embeddings: DataFrame,
-    settings: IndexSettings = IndexSettings(),
-    key: str = "vec_id",
-    vector: str = "embedding",
-) -> VectorIndex:
-    """Index every row that has an integer key and a usable vector.
-
-    A vector takes no part if it is null, empty or zero, holds a null or non-finite number, or
-    doesn't have the most common length. Other columns are ignored.
-    """
-    usable = _usable(embeddings, key, vector)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    total, dimensions = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 1)
-    rows = usable.where(F.size("vector") == dimensions)
-    limit = max(settings.max_sample_values // dimensions, 1)
-    drawn = bounded_sample(rows, "vec_id", limit, total).toArrow()["vector"]
-    sample = matrix_of(drawn) if len(drawn) else np.zeros((1, dimensions))
-    n_lists = max(min(math.ceil(total / settings.list_size), len(sample) // _SAMPLE_PER_LIST), 1)
-    centroids = balanced_centroids(sample, n_lists)
-    _, distinct = np.unique(centroids.astype(np.float32), axis=0, return_index=True)
-    graph = share(embeddings.sparkSession, CentroidGraph.over(centroids[np.sort(distinct)]))
-
-    def lists(vectors: pa.Array) -> pa.Array:
-        centroids = graph.value.centroids
-        chunks = row_chunks(matrix_of(vectors), len(centroids))
-        return pa.concat_arrays([_post(chunk, centroids, settings) for chunk in chunks])
-
-    postings = materialize(rows.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))
-    return VectorIndex(postings, graph, _list_sizes(postings, len(distinct)), dimensions, settings)
+    distance_ratio: float = 1.5
+    beam: int = _MIN_BEAM
 
 
 def _nearest_in_block(queries: pa.Table, members: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
@@ -212,7 +108,95 @@ def _contenders(postings: DataFrame, k: int) -> DataFrame:
 
 
 def _queries(index: VectorIndex, queries: DataFrame, key: str, vector: str) -> DataFrame:
-    return _usable(queries, key, vector).where(F.size("vector") == index.dimensions)
+    return usable_vectors(queries, key, vector).where(F.size("vector") == index.dimensions)
+
+
+def _lists_for_an_answer(k: int) -> Column:
+    """How many lists of the ``route`` it takes to hold ``k`` ids besides the query's own."""
+
+    def read_on(so_far: Column, size: Column) -> Column:
+        n_lists = so_far["n_lists"] + (so_far["n_ids"] <= k).cast("int")
+        return F.struct(n_lists.alias("n_lists"), (so_far["n_ids"] + size).alias("n_ids"))
+
+    nothing = F.struct(F.lit(0).alias("n_lists"), F.lit(0).cast("long").alias("n_ids"))
+    return F.aggregate("route.size", nothing, read_on)["n_lists"]
+
+
+def _sublist_distances(queries: pa.Table, sublists: pa.Table) -> pa.Table:
+    sublists = sublists.sort_by("sublist")
+    distances = centroid_distances(queries["vector"], sublists["vector"])
+    query, sublist = np.indices(distances.shape).reshape(2, -1)
+    columns = queries["query"].take(query), distances.ravel(), sublists["sublist"].take(sublist)
+    return pa.table(list(columns), ["query", "distance", "list"])
+
+
+def _routes(index: VectorIndex, asked: DataFrame, beam: int, k: int) -> DataFrame:
+    """Store the queries with their ``route``: the nearest lists that hold postings, in order."""
+    graph, sizes = index.graph, np.zeros(len(index.graph.value.centroids), np.int64)
+    for number, size in index.sizes.where(F.col("list") >= 0).collect():
+        sizes[number] = size
+    # Even the smallest lists hold k ids besides the query's own, if this many are in view.
+    width = max(beam, int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1)
+
+    def walk(vectors: pa.Array) -> pa.Array:
+        lists, distances = graph.value.search(matrix_of(vectors), width)
+        stops = struct_of(distance=distances.ravel(), list=lists.ravel(), size=sizes[lists].ravel())
+        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * lists.shape[1], stops)
+
+    named = {"query": F.monotonically_increasing_id(), "route": F.arrow_udf(walk, _ROUTE)("vector")}
+    routes = materialize(asked.withColumns(named))
+    for split in index.splits:
+        stops = routes.select("query", "vector", F.inline("route"))
+        schema = "query long, distance double, list long"
+        inner = meet(stops, split, "list", _sublist_distances, schema, index.settings)
+        sized = inner.join(index.sizes, "list", "left").withColumn("size", or_zero("size"))
+        route = F.sort_array(F.collect_list(F.struct("distance", "list", "size"))).alias("route")
+        merged = stack(sized, stops.drop("vector").join(split, "list", "left_anti"))
+        nearest = F.slice("route", 1, F.greatest(F.lit(beam), _lists_for_an_answer(k)))
+        refined = merged.groupBy("query").agg(route).withColumn("route", nearest)
+        routes = materialize(routes.drop("route").join(refined, "query"))
+    shortest = F.greatest(F.col("route")[0]["distance"], F.lit(sys.float_info.min))
+    ratios = F.transform("route.distance", lambda distance: distance / shortest)
+    return routes.withColumns({"ratios": ratios, "needed": _lists_for_an_answer(k)})
+
+
+def _true_neighbours(index: VectorIndex, sample: pa.Table, k: int) -> list:
+    """For each true neighbour of a sampled query, the ``lists`` that hold it and their ``roots``."""
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest_in_block(sample, batch, k).to_batches()
+
+    once = index.postings.where(F.col("replica") == 0).select("vec_id", "vector")
+    root = F.coalesce(F.get("above", 0), F.col("list"))
+    return (
+        index.postings.join(F.broadcast(_ranked(once.mapInArrow(brute_force, _PAIRS), k)), "vec_id")
+        .groupBy("query_id", "vec_id")
+        .agg(F.collect_set("list").alias("lists"), F.collect_set(root).alias("roots"))
+        .collect()
+    )
+
+
+def _cheapest(routes: list[dict], truth: list, n_wanted: int, beam: int) -> tuple[Probing, int]:
+    """The probing that finds so many true neighbours in the fewest lists, and how many it finds.
+
+    Each bound on the lists gets the smallest ratio that suffices. Failing that, all are read.
+    """
+    by_id, hits = {row["vec_id"]: row for row in routes}, []
+    for pair in truth:
+        stops = enumerate(zip(by_id[pair.query_id]["list"], by_id[pair.query_id]["ratios"]))
+        if hit := next(((place, ratio) for place, (own, ratio) in stops if own in pair.lists), None):
+            hits.append((0, 0) if hit[0] < by_id[pair.query_id]["needed"] else hit)
+    options = [(math.inf, beam, math.inf, len(hits))]
+    for max_lists in {math.ceil(beam / _WIDENING**step) for step in range(4 * beam.bit_length())}:
+        ratios = np.sort([ratio for place, ratio in hits if place < max_lists])
+        if len(ratios) >= n_wanted:
+            ratio = max(float(ratios[n_wanted - 1]), 1)
+            within = (np.searchsorted(row["ratios"], ratio, "right") for row in routes)
+            cost = sum(min(n_lists, max_lists) for n_lists in within)
+            options.append((cost, max_lists, ratio, np.count_nonzero(ratios <= ratio)))
+    _, max_lists, ratio, n_found = min(options)
+    return Probing(1, max_lists, ratio, beam), int(n_found)
 
 
 def tune_probing(
@@ -224,35 +208,66 @@ def tune_probing(
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> tuple[Probing, float]:
-    """The narrowest probing that reaches ``min_recall``, and the recall that it reaches.
+    """The cheapest probing that reaches ``min_recall``, and the recall that it reaches.
 
     Recall is measured for a bounded sample of the queries, against a brute-force pass over the
     whole index. Where there is nothing to find it is 1.
     """
+    if not 0 < min_recall <= 1:
+        raise ValueError(f"min_recall must lie between 0 and 1, got {min_recall}")
     # Drawn apart from the centroids' sample, whose vectors are unusually easy to route.
     asked = _queries(index, queries, key, vector)
-    sample = bounded_sample(asked, "vec_id", max_sample_queries, purpose="recall").toArrow()
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _nearest_in_block(sample, batch, k).to_batches()
-
-    exact = _ranked(index.postings.drop("lists").mapInArrow(brute_force, _PAIRS), k)
-    truth = (
-        index.postings.join(F.broadcast(exact), "vec_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("lists").alias("lists"))
-        .collect()
-    )
-    probing, graph = Probing(), index.graph.value
-    while truth:
-        probed = _probe(matrix_of(sample["vector"]), graph, index.list_sizes, probing, k)
-        read = dict(zip(sample["vec_id"].to_pylist(), map(set, probed.to_pylist())))
-        recall = sum(not read[row.query_id].isdisjoint(row.lists) for row in truth) / len(truth)
-        if recall >= min_recall or probing.min_lists >= len(graph.centroids):
-            return probing, recall
-        probing = probing.widened()
-    return probing, 1.0
+    drawn = bounded_sample(asked, "vec_id", max_sample_queries, purpose="recall")
+    drawn = materialize(drawn.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+    sample, graph, beam = drawn.toArrow(), index.graph.value, _MIN_BEAM
+    if not (truth := _true_neighbours(index, sample, k)):
+        return Probing(), 1.0
+
+    def share_in_view(beam: int) -> float:
+        walks = graph.search(matrix_of(sample["vector"]), beam)[0].tolist()
+        in_view = dict(zip(sample["vec_id"].to_pylist(), map(set, walks)))
+        return np.mean([not in_view[pair.query_id].isdisjoint(pair.roots) for pair in truth])
+
+    while beam < len(graph.centroids) and share_in_view(beam) < (1 + min_recall) / 2:
+        beam *= 2
+    while True:
+        routes = _routes(index, drawn, beam, k).select("vec_id", "route.list", "ratios", "needed")
+        n_wanted = math.ceil(min_recall * len(truth))
+        probing, n_found = _cheapest(routes.toArrow().to_pylist(), truth, n_wanted, beam)
+        if n_found >= n_wanted:
+            return probing, n_found / len(truth)
+        beam *= 4
+
+
+def probed_lists(
+    index: VectorIndex,
+    queries: DataFrame,
+    probing: Probing,
+    k: int = 10,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Each query's ``vec_id`` and ``vector`` with the ``lists`` that it reads."""
+    asked = _queries(index, queries, key, vector)
+    routes = _routes(index, asked, max(probing.beam, probing.max_lists, probing.min_lists), k)
+    within = F.size(F.filter("ratios", lambda ratio: ratio <= probing.distance_ratio))
+    n_read = F.greatest(F.least(within, F.lit(probing.max_lists)), F.lit(probing.min_lists), "needed")
+    return routes.select("vec_id", "vector", F.slice("route.list", 1, n_read).alias("lists"))
+
+
+def _nearest_in_page(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` nearest ids in those of its ``lists`` that the members belong to."""
+    lists = queries["lists"].combine_chunks()
+    wanted, readers = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    posted, found = members["list"].to_numpy(), [_nearest_in_block(queries, members[:0], k)]
+    for number in np.intersect1d(wanted, posted):
+        own = queries.take(readers[wanted == number]), members.filter(posted == number)
+        found.append(_nearest_in_block(*own, k))
+    pairs = pa.concat_tables(found).group_by(["query_id", "vec_id"], use_threads=False)
+    query, member, score = (own.to_numpy() for own in pairs.aggregate([("score", "min")]).columns)
+    order = np.lexsort((member, score, query))
+    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return pa.table({"query_id": query[best], "vec_id": member[best], "score": score[best]})
 
 
 def search(
@@ -267,45 +282,45 @@ def search(
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A query
     never finds its own id, and finds all others if there are fewer than ``k``. Queries that
-    ``build_index`` would leave out find nothing. Rows that share an id count as one, at the
-    smallest of their distances.
+    ``build_index`` would leave out find nothing, nor do those of another length than the index's.
+    Rows that share an id count as one, at the smallest of their distances.
     """
-    graph, sizes, settings = index.graph, index.list_sizes, index.settings
 
-    def lists(vectors: pa.Array) -> pa.Array:
-        return _probe(matrix_of(vectors), graph.value, sizes, probing, k)
+    def page_of(number: Column) -> Column:
+        return F.shiftright(number, PAGE_BITS)
 
-    asked = _queries(index, queries, key, vector)
-    routed = materialize(asked.withColumn("lists", F.arrow_udf(lists, "array<int>")("vector")))
-    probes, postings = (
-        rows.select("vec_id", "vector", F.explode("lists").alias("list"))
-        for rows in (routed, _contenders(index.postings, k))
+    probes = (
+        probed_lists(index, queries, probing, k, key, vector)
+        .withColumn("page", F.explode(F.array_distinct(F.transform("lists", page_of))))
+        .withColumn("lists", F.filter("lists", lambda number: page_of(number) == F.col("page")))
     )
+    postings = _contenders(index.postings.select("vec_id", "vector", "list"), k)
+    paged = postings.withColumn("page", page_of(F.col("list")))
 
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("list").agg(F.ceil(F.count("*") / size).alias(name))
+    def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _nearest_in_page(block, shard, k)
 
-    grid = materialize(
-        parts(postings, settings.shard_vectors, "n_shards").join(
-            parts(probes, settings.block_queries, "n_blocks"), "list"
-        )
-    )
+    return _ranked(meet(probes, paged, "page", compare, _PAIRS, index.settings), k)
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "vector"), F.col(count))
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.join(F.broadcast(grid), "list").select(
-            "vec_id", "vector", "list", shard.alias("shard"), block.alias("block")
-        )
-        return placed.groupBy("list", "shard", "block")
+def nearest_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    settings: IndexSettings = IndexSettings(),
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Build, tune and ``search``, adding the ``sample_recall`` that tuning measured.
 
-    pairs = (
-        cells(probes, each_of("n_shards"), one_of("n_blocks"))
-        .cogroup(cells(postings, one_of("n_shards"), each_of("n_blocks")))
-        .applyInArrow(lambda block, shard: _nearest_in_block(block, shard, k), _PAIRS)
-    )
-    return _ranked(pairs, k)
+    Vectors of different lengths have no distance, so each length is searched apart. It is an error
+    if the queries come in more than ``MAX_LENGTHS``. Empty tables give no rows.
+    """
+    found = []
+    for length in vector_lengths(usable_vectors(queries, key, vector), MAX_LENGTHS) or [0]:
+        rows, asked = (own.where(F.size(vector) == length) for own in (embeddings, queries))
+        index = build_index(rows, settings, key, vector)
+        probing, recall = tune_probing(index, asked, k, key=key, vector=vector)
+        nearest = search(index, asked, probing, k, key, vector)
+        found.append(nearest.withColumn("sample_recall", F.lit(recall)))
+    return stack(*found)

@@ -1,13 +1,15 @@
 """The vector index against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from playtally.llm.neighbours import IndexSettings, Probing, build_index, search, tune_probing
+from playtally.llm.neighbours import Probing, nearest_neighbours, probed_lists, search, tune_probing
+from playtally.llm.posting_lists import IndexSettings, build_index
 from tests.llm.corpus import table
 from tests.measuring import most_rows_in_a_step
 from tests.rows import values
@@ -41,7 +43,8 @@ def test_recall_with_a_third_of_the_vectors_alike(spark):
     settings = IndexSettings(list_size=20, shard_vectors=200, block_queries=16)
     index, probing, recall, found = nearest(frame, frame.where("vec_id % 20 = 0"), settings)
 
-    posted = index.postings.agg(F.count("*"), F.min(F.size("lists")), F.max(F.size("lists")))
+    replicas = index.postings.groupBy("vec_id").count()
+    posted = replicas.agg(F.count("*"), F.min("count"), F.max("count"))
     assert tuple(posted.first()) == (3000, 1, 3)
     assert probing.max_lists < len(index.graph.value.centroids)
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 20) for r in range(1, 11)]
@@ -55,6 +58,34 @@ def test_recall_with_a_third_of_the_vectors_alike(spark):
     assert [row[2:] for row in found[:10]] == [(twin, 0) for twin in range(3, 33, 3)]
 
 
+def clustered(n_vectors):
+    random = np.random.default_rng(3)
+    centres = 5 * random.normal(size=(60, 8))
+    return centres[random.integers(60, size=n_vectors)] + random.normal(size=(n_vectors, 8))
+
+
+@pytest.mark.parametrize("n_vectors", [600, 6000])
+def test_lists_stay_short_beyond_the_sample_and_both_ratios_prune(spark, n_vectors):
+    vectors = clustered(n_vectors)
+    frame = embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(frame, IndexSettings(16, max_list_size=40, max_sample_values=32 * 8))
+    lengths = dict(index.postings.groupBy("list").count().collect())
+    assert len(index.graph.value.centroids) == 4 and max(lengths.values()) <= 40
+    assert n_vectors < sum(lengths.values()) < 1.6 * n_vectors
+
+    probing, _ = tune_probing(index, frame.where("vec_id % 4 = 1"))
+    unseen = frame.where("vec_id % 20 = 0")
+    found = values(search(index, unseen, probing), "query_id", "vec_id")
+    truth = np.argsort(squared_distances(vectors[::20], vectors))[:, 1:11]
+    assert sum(member in truth[query // 20] for query, member in found) >= 0.9 * truth.size
+
+    def comparisons(probing):
+        probed = values(probed_lists(index, unseen, probing), "lists")
+        return np.mean([sum(lengths.get(number, 0) for number in own) for own in probed])
+
+    assert comparisons(probing) < min(300, comparisons(replace(probing, distance_ratio=math.inf)))
+
+
 def test_copies_of_one_vector_are_not_all_compared_with_each_other(spark):
     frame = embeddings(spark, [(key, [1.0, 2.0]) for key in [*range(600), *[0, 1] * 20]])
     index = build_index(frame, IndexSettings(shard_vectors=16, block_queries=16))
@@ -78,7 +109,7 @@ def test_a_query_reads_on_until_its_answer_is_full(spark, k):
 
 
 def test_odd_vectors_take_no_part(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [9.0, 9.0]), (3, [1.0, 2.0]), (2, [-1.0, 0.0])]
     frame = embeddings(spark, [*usable, (None, [1.0, 1.0]), *enumerate(odd, 10)])
     assert nearest(frame, frame.where("vec_id != 3"))[-1] == [
@@ -89,6 +120,16 @@ def test_odd_vectors_take_no_part(spark):
     ]
 
 
+def test_each_length_is_searched_apart(spark):
+    vectors = [[1.0], [1.0, 2.0], [4.0], [1.0, 4.0], [6.0], [1.0, 2.0, 3.0]]
+    frame = embeddings(spark, list(enumerate(vectors)))
+    found = nearest_neighbours(frame, frame.where("vec_id < 2"), k=1)
+    assert values(found) == [(0, 1, 2, 3.0, 1.0), (1, 1, 3, 2.0, 1.0)]
+    with pytest.raises(ValueError, match="too many lengths"):
+        build_index(frame)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     nothing = embeddings(spark, [])
     assert nearest(nothing, nothing)[2:] == (1, [])
+    assert nearest_neighbours(nothing, nothing).collect() == []
