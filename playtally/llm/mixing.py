@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.columns import spread_copies
 from playtally.llm.labelled import count_by_class, distinct_buckets, whole_words
 from playtally.llm.sampling import bounded_sample, draw
 from playtally.llm.tasks import lists_of, matrix_of, per_text, share, struct_of
@@ -30,6 +31,7 @@ MAX_DOMAINS = 64
 _MEMBERSHIP = "struct<n_tokens:long,posterior:array<double>>"
 _WORD_BUCKETS = 1 << 18
 _BACKGROUND_SHARE = 0.05
+_COPIES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def domain_memberships(
     """A stored row per input row: ``doc_id``, ``n_tokens`` (words) and ``posterior``.
 
     Texts are read whole. One that is null or has no words has the prior as its posterior. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     found = _membership(documents, classifier, text).alias("found")
     classified = documents.select(F.col(key).alias("doc_id"), found)
@@ -161,11 +163,12 @@ def fit_rates(
 ) -> MixturePlan:
     """Fit nonnegative rates that give each domain its weight's share of the budget.
 
-    The budget defaults to the tokens of the corpus. A domain without a weight gets none. Weights of
-    domains that the classifier doesn't know are shared out among the others; if none is left, the
-    mixture stays as it is. The descent ends when every total is within ``tolerance`` of the budget
-    from its target. If it stalls or runs out of steps before that, it warns and returns the closest
-    mixture it found. Rates have no upper bound unless ``max_rate`` sets one.
+    The budget defaults to the tokens of the corpus. A domain that ``weights`` doesn't list keeps its
+    natural share, and the listed ones divide the rest; only a weight of 0 removes a domain. Weights
+    of domains that the classifier doesn't know are ignored, and if nothing would be left the mixture
+    stays as it is. The descent ends when every total is within ``tolerance`` of the budget from its
+    target. If it stalls or runs out of steps before that, it warns and returns the closest mixture
+    it found, as ``domain_totals`` shows. Rates have no upper bound unless ``max_rate`` sets one.
     """
     if min(weights.values(), default=0) < 0 or (token_budget or 0) < 0 or max_rate <= 0:
         raise ValueError("weights and token_budget must not be negative, and max_rate positive")
@@ -174,6 +177,8 @@ def fit_rates(
     natural = overlap.sum(axis=1)
     budget = natural.sum() if token_budget is None else token_budget
     wanted = np.array([weights.get(domain, 0.0) for domain in classifier.domains])
+    is_listed = np.array([domain in weights for domain in classifier.domains])
+    wanted = np.where(is_listed, wanted * natural[is_listed].sum() / (wanted.sum() or 1), natural)
     wanted = wanted if wanted.any() else natural
     target = budget * wanted / (wanted.sum() or 1)
     start = min(budget / (natural.sum() or 1), max_rate)
@@ -207,6 +212,12 @@ def fit_rates(
     return plan
 
 
+def domain_totals(spark: SparkSession, plan: MixturePlan) -> DataFrame:
+    """Each ``domain`` with its ``target_tokens`` and the ``reached_tokens`` that the rates give."""
+    totals = zip(plan.classifier.domains, plan.target_tokens.tolist(), plan.expected_tokens.tolist())
+    return spark.createDataFrame(totals, "domain string, target_tokens double, reached_tokens double")
+
+
 def _rate(plan: MixturePlan, tokens: Column, posterior: Column) -> Column:
     def replay(tokens: pa.Array, posteriors: pa.Array) -> pa.Array:
         return pa.array(plan.rates(tokens.to_numpy(), matrix_of(posteriors)))
@@ -223,6 +234,7 @@ def document_rates(memberships: DataFrame, plan: MixturePlan, seed: int = 0) ->
 
     Copies are the rate, rounded up or down by a hash of the key so that they equal it on average.
     A document without tokens has rate 0. Of equally likely domains the first in order is named.
+    ``domain_target_tokens`` and ``domain_reached_tokens`` are that domain's ``domain_totals``.
     """
     names = F.lit(list(plan.classifier.domains)).cast("array<string>")
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
@@ -233,7 +245,13 @@ def document_rates(memberships: DataFrame, plan: MixturePlan, seed: int = 0) ->
         "posterior",
         F.element_at(names, likeliest).alias("domain"),
         rate.alias("rate"),
-    ).withColumn("copies", _copies(F.col("rate"), F.col("doc_id"), seed))
+    ).withColumns(
+        {
+            "copies": _copies(F.col("rate"), F.col("doc_id"), seed),
+            "domain_target_tokens": F.element_at(F.lit(plan.target_tokens.tolist()), likeliest),
+            "domain_reached_tokens": F.element_at(F.lit(plan.expected_tokens.tolist()), likeliest),
+        }
+    )
 
 
 def resample(
@@ -242,12 +260,19 @@ def resample(
     """Each row as often as ``document_rates`` says, numbered from 0 in ``copy_index``.
 
     An input column of that name is replaced. Texts are classified again, which is cheaper than
-    shuffling them to their rates.
+    shuffling them to their rates. Only if a domain is repeated very often are they read once more,
+    to deal the copies of its documents over the tasks. An empty table stays empty.
     """
     found = _membership(documents, plan.classifier, text)
     copies = _copies(_rate(plan, found["n_tokens"], found["posterior"]), F.col(key), seed)
     counted = documents.drop("copy_index").select(
         F.struct("*").alias("row"), copies.alias("copies")
     )
-    indexes = F.slice(F.sequence(F.lit(0), "copies"), 1, F.col("copies"))
-    return counted.select("row.*", F.explode(indexes).alias("copy_index"))
+    indexes = F.explode(F.slice(F.sequence(F.lit(0), "copies"), 1, F.col("copies")))
+    pure = np.eye(len(plan.classifier.domains))
+    if plan.rates(np.ones(len(pure)), pure).max() <= _COPIES_PER_BLOCK:
+        return counted.select("row.*", indexes.alias("copy_index"))
+    is_few = F.col("copies") <= _COPIES_PER_BLOCK
+    spread = spread_copies(counted.where(~is_few), "copies", "copy_index", _COPIES_PER_BLOCK)
+    copied = counted.where(is_few).withColumn("copy_index", indexes).union(spread)
+    return copied.select("row.*", "copy_index")

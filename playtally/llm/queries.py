@@ -1,5 +1,7 @@
 """The corpus operators on the whole corpus tables, with production parameters."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of what reads back from all conversations' windows, to prove that nothing is lost."""
+    return chat.conversation_digests(chat_windows(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A third is held out of learning, to measure accuracy on."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -77,17 +84,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_language_mixture(
-    documents: DataFrame, labels: DataFrame
+    documents: DataFrame, labels: DataFrame, weights: Mapping[str, float] = LANGUAGE_WEIGHTS
 ) -> tuple[DataFrame, mixing.MixturePlan]:
-    """The memberships and the plan that bring documents to ``LANGUAGE_WEIGHTS``.
+    """The memberships and the plan that bring the documents' languages to their weights.
 
-    The classifier trusts the stated language only of documents that are labelled as good.
+    A language without a weight keeps its share. The classifier trusts the stated language only of
+    documents that are labelled as good.
     """
     good = labels.where(F.col("quality") == 1).select("doc_id")
     trusted = documents.select("doc_id", "lang").join(good, "doc_id", "left_semi")
     classifier = mixing.fit_domain_classifier(documents, trusted, domain="lang")
     memberships = mixing.domain_memberships(documents, classifier)
-    return memberships, mixing.fit_rates(memberships, classifier, LANGUAGE_WEIGHTS)
+    return memberships, mixing.fit_rates(memberships, classifier, weights)
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +137,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors nearest to each one whose id is divisible by 100, and the measured recall."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     asked = embeddings.where(F.col("vec_id") % 100 == 0)
-    index = neighbours.build_index(embeddings)
-    probing, recall = neighbours.tune_probing(index, asked, k=10)
-    return neighbours.search(index, asked, probing, k=10).withColumn("sample_recall", F.lit(recall))
+    return neighbours.nearest_neighbours(embeddings, asked, k=10)
 
 
 def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

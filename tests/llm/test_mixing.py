@@ -1,7 +1,10 @@
 """Fitted rates bring the expected tokens of each domain to its target."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.llm import mixing, queries
 from tests.llm.corpus import documents, prose, table
@@ -72,9 +75,54 @@ def test_a_rare_language_is_repeated_until_it_has_its_share(spark):
     assert mixing.resample(rows, plan).where("lang = 'fr'").count() == pytest.approx(25, abs=1)
 
 
+def memberships_of(spark, posteriors):
+    rows = [(n, 10, posterior) for n, posterior in enumerate(posteriors.tolist())]
+    classifier = mixing.DomainClassifier(("a", "b", "c"), np.zeros(3), np.zeros((3, 1)))
+    return table(spark, rows, "doc_id long, n_tokens long, posterior array<double>"), classifier
+
+
+@pytest.mark.filterwarnings("ignore:domain tokens")
+@pytest.mark.parametrize("shares", [(0.4, 0.35, 0.25), (0.9, 0.1, 0.0)])
+def test_totals_equal_a_plain_nonnegative_least_squares_fit(spark, shares):
+    posteriors = np.random.default_rng(4).dirichlet([2, 2, 2], 9)
+    # The residual is measured in the same metric, and the best fit needs at most three documents.
+    metric = np.linalg.cholesky(np.linalg.inv(posteriors.T @ posteriors)).T
+    target, fits = 90 * np.array(shares), []
+    for used in (list(some) for size in (1, 2, 3) for some in combinations(range(9), size)):
+        tokens = np.linalg.lstsq(metric @ posteriors[used].T, metric @ target)[0]
+        fits += [tokens @ posteriors[used]] if tokens.min() >= 0 else []
+    best = min(fits, key=lambda totals: np.linalg.norm(metric @ (totals - target)))
+    plan = mixing.fit_rates(*memberships_of(spark, posteriors), dict(zip("abc", shares)))
+    _, wanted, reached = zip(*values(mixing.domain_totals(spark, plan)))
+    assert wanted == pytest.approx(target) and reached == pytest.approx(best, abs=0.5)
+
+
+def test_of_equally_likely_domains_the_first_is_named(spark):
+    memberships, classifier = memberships_of(spark, np.array([[0.2, 0.4, 0.4]]))
+    row = mixing.document_rates(memberships, mixing.fit_rates(memberships, classifier, {})).first()
+    assert (row.domain, row.copies) == ("b", 1)
+    assert (row.domain_target_tokens, row.domain_reached_tokens) == pytest.approx((4, 4))
+
+
+def test_a_domain_without_a_weight_keeps_its_share(classified):
+    natural = mixing.fit_rates(*classified, {}).expected_tokens
+    reached = mixing.fit_rates(*classified, {"de": 1, "en": 1}).expected_tokens
+    assert reached == pytest.approx([*[natural[:2].mean()] * 2, natural[2]], rel=2e-3)
+
+
+def test_many_copies_of_a_document_are_spread_over_the_tasks(spark, classified):
+    frame, classifier = documents(spark, [(0, prose(0, 9000)), ROWS[9]]), classified[1]
+    memberships = mixing.domain_memberships(frame, classifier)
+    plan = mixing.fit_rates(memberships, classifier, {"en": 1, "fr": 1}, token_budget=18_000)
+    copies = dict(values(mixing.document_rates(memberships, plan), "doc_id", "copies"))
+    mixed = values(mixing.resample(frame, plan), "doc_id", "copy_index", F.spark_partition_id())
+    assert [row[:2] for row in mixed] == [(key, n) for key in copies for n in range(copies[key])]
+    assert copies[9] > 300 and len({task for key, _, task in mixed if key == 9}) > 1
+
+
 def test_a_target_out_of_reach_is_reported(classified):
     with pytest.warns(UserWarning, match="miss their targets"):
-        plan = mixing.fit_rates(*classified, {"fr": 1}, max_rate=2, max_steps=3)
+        plan = mixing.fit_rates(*classified, {"fr": 1, "de": 0, "en": 0}, max_rate=2, max_steps=3)
     assert plan.expected_tokens[2] > 50 * plan.expected_tokens[1]
 
 
