@@ -10,6 +10,7 @@ QUERIES = {
     query.__name__: query
     for query in (
         queries.chat_windows,
+        queries.chat_digests,
         queries.document_languages,
         queries.document_toxicity,
         queries.near_duplicate_documents,
@@ -19,6 +20,9 @@ QUERIES = {
         queries.document_likelihoods,
         queries.document_licenses,
         queries.nearest_embeddings,
+        queries.document_proofs,
+        queries.url_verdicts,
+        queries.source_divergence,
     )
 }
 

@@ -212,7 +212,8 @@ def format_conversations(
 
     The system turn is a conversation's first turn if its role is ``system``. A null role or text is
     empty, a null ``turn`` comes last, and null ids form one conversation. Rows with the same
-    ``turn`` are all kept, in order of role and text. Other columns are ignored.
+    ``turn`` are all kept, in order of role and text. Other columns are ignored, and an empty table
+    has no windows.
     """
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("max_tokens must be positive and history_tokens not negative")

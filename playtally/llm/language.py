@@ -188,7 +188,7 @@ def identify_languages(
     ``score`` runs from 0 (no n-gram shared) to 1 (the same ranking); ``margin`` is its lead over
     the next language. Ties go to the language that sorts first. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Texts of any length
-    are read whole, and other columns are ignored.
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     found = _identified(documents, profiles, text).alias("found")
     return documents.select(F.col(key).alias("doc_id"), found).select("doc_id", "found.*")

@@ -142,7 +142,7 @@ def near_duplicate_groups(
     bits. Texts are read whole; null and empty ones form one group. Rows without a key take no part.
     The ``n_rows`` rows that share a key are one document, with the smallest of their fingerprints.
     Other columns are ignored. ``max_bucket``, the number of fingerprints above which a segment
-    value counts as crowded, changes only the work and never the result.
+    value counts as crowded, changes only the work. An empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"need shingle_words >= 1 and max_distance from 0 to {MAX_DISTANCE}")

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from playtally.llm.language import identify_languages, keep_known_languages, learn_profiles
+from playtally.llm.words import MULTIPLIER
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose
 from tests.rows import values
 
@@ -44,6 +45,36 @@ def test_the_score_is_the_out_of_place_distance(spark):
         assert found[number][1:3] == (best, pytest.approx(closeness(text, samples[best])))
 
 
+def test_orders_one_to_four_equal_a_plain_ranking(spark):
+    def tie_break(gram):
+        state = 0
+        for character in gram.replace(" ", "\0"):
+            state = (state ^ ord(character) + 1) * int(MULTIPLIER) % 2**64
+        return state >> 32
+
+    def ranking(text, size):
+        padded = [f" {word} " for word in text.split()]
+        grams = Counter(
+            w[end - n : end] for w in padded for n in range(1, 5) for end in range(n, len(w) + 1)
+        )
+        del grams[" "]
+        return sorted(grams, key=lambda gram: (-grams[gram], tie_break(gram)))[:size]
+
+    def closeness(text, sample):
+        places = {gram: place for place, gram in enumerate(ranking(sample, 300))}
+        off = [abs(places[g] - at) if g in places else 300 for at, g in enumerate(ranking(text, 90))]
+        return 1 - sum(off) / (300 * len(off))
+
+    samples = {lang: prose(0, 400, lang) for lang in sorted(SYLLABLES)}
+    training = documents(spark, [(0, text, lang) for lang, text in samples.items()])
+    learned = learn_profiles(training, profile_size=300, text_profile_size=90)
+    texts = [f"{prose(1, n, lang)} {prose(2, 3, 'fr')}" for lang in SYLLABLES for n in (1, 4, 50)]
+    found = by_id(identify_languages(documents(spark, list(enumerate(texts))), learned))
+    for number, text in enumerate(texts):
+        best = max(samples, key=lambda lang: closeness(text, samples[lang]))
+        assert found[number][1:3] == (best, pytest.approx(closeness(text, samples[best])))
+
+
 def test_odd_texts(spark, profiles):
     mostly_french = prose(1, 3000, "en") + " " + prose(1, 100_000, "fr")
     rows = [(1, None), (2, ""), (3, "12 ?! \N{COMBINING ACUTE ACCENT}"), (4, "Привет мир")]

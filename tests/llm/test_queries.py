@@ -1,45 +1,194 @@
 """The queries and the pipeline on the sample tables and on planted cases."""
 
 import html
+import re
 import zlib
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtally.llm import queries
 from playtally.llm.__main__ import main
-from playtally.llm.unigram import UNIGRAM_SCORES_SQL
+from playtally.llm.manifest import folded_root
+from playtally.llm.site_style import ExtractionSettings, extract_main_text, site_style_trees
+from playtally.llm.tables import COLUMNS
 from playtally.sources.workspace import materialize
+from playtally.statements import statement
 from tests.comparing import assert_same_table
 from tests.llm.corpus import documents, insulting, prose
 from tests.rows import values
 
 
-def test_held_out_languages_are_right(spark, small_dir):
-    found = queries.document_languages(spark, small_dir).toPandas()
-    both = found.merge(pd.read_parquet(f"{small_dir}/documents.parquet"), "outer")
-    assert list(both.held_out) == [zlib.crc32(b"%d" % key) % 3 == 1 for key in both.doc_id]
-    assert (both.lang_pred == both.lang)[both.held_out].mean() > 0.98
-    assert both.score.between(0, 1).all()
+@pytest.fixture(scope="module")
+def corpus_dir(odd_dir, small_dir):
+    """The sample with nulls and repeats, or the plain one where that has no corpus."""
+    return odd_dir if Path(odd_dir, "documents.parquet").exists() else small_dir
+
+
+def stored(folder, table):
+    return pd.read_parquet(f"{folder}/{table}.parquet")
+
+
+def result(rows, columns):
+    """The rows, whose first columns must be these."""
+    expected = [tuple(column.split()) for column in columns.split(", ")]
+    assert rows.dtypes[: len(expected)] == expected
+    return rows.coalesce(1).sortWithinPartitions(rows.columns[:2]).toPandas()
+
+
+def per_document(rows, columns, folder):
+    found, texts = result(rows, f"doc_id bigint, {columns}"), stored(folder, "documents")
+    assert list(found.doc_id) == sorted(texts.doc_id)
+    return found.merge(texts.fillna({"text": ""}))
+
+
+def remainders(keys, divisor):
+    return np.array([zlib.crc32(b"%d" % key) % divisor for key in keys])
 
 
-def test_the_command_line_extracts_every_sample_article(spark, tiny_dir, tmp_path):
-    main(["page_texts", "--data-dir", tiny_dir, "--save", str(tmp_path / "texts")])
-    pages = pd.read_parquet(f"{tiny_dir}/pages.parquet")
-    both = pd.read_parquet(tmp_path / "texts").merge(pages, "outer")
-    articles = both.html.str.extract(r"(?s)<article>(.*)</article>")[0]
-    words = articles.str.replace("<[^>]*>", " ", regex=True).map(html.unescape).str.split()
-    assert list(both.text) == list(words.str.join(" "))
+def articles(pages):
+    inner = pages.html.fillna("").str.extract(r"(?s)<article>(.*)</article>")[0].fillna("")
+    return inner.str.replace("<[^>]*>", " ", regex=True).map(html.unescape).str.split().str.join(" ")
 
 
-def test_likelihoods_have_the_baseline_of_the_statement(spark, tiny_dir):
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (queries.chat_digests, "conversation_digests"),
+        (queries.document_likelihoods, "unigram_scores"),
+        (queries.url_verdicts, "url_rule_verdicts"),
+        (queries.source_divergence, "source_divergence"),
+    ],
+)
+def test_a_query_agrees_with_its_statement(spark, corpus_dir, query, name):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{tiny_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(UNIGRAM_SCORES_SQL).to_arrow_table()
-    found = queries.document_likelihoods(spark, tiny_dir).select(*expected.schema.names)
-    assert_same_table(found.toArrow(), expected)
+        for table in COLUMNS:
+            connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(statement(name)).to_arrow_table()
+    found = query(spark, corpus_dir)
+    if "verdict" in found.columns:
+        assert set(values(found, "verdict")) == {"allow", "block"}
+        found = found.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict")))
+    assert_same_table(found.select(*expected.schema.names).toArrow(), expected)
+
+
+def test_held_out_languages_are_right_and_never_learned(spark, corpus_dir, tmp_path):
+    columns = "held_out boolean, lang_pred string, score double"
+    found = per_document(queries.document_languages(spark, corpus_dir), columns, corpus_dir)
+    assert list(found.held_out) == list(remainders(found.doc_id, 3) == 1)
+    judged = found[found.held_out & found.lang.notna() & (found.text != "")]
+    assert (judged.lang_pred == judged.lang).mean() > 0.98 and found.score.between(0, 1).all()
+
+    relabelled = found.assign(lang=found.lang.mask(found.held_out, "xx"))
+    relabelled[["doc_id", "text", "lang"]].to_parquet(tmp_path / "documents.parquet")
+    again = per_document(queries.document_languages(spark, str(tmp_path)), columns, tmp_path)
+    assert again[["lang_pred", "score"]].equals(found[["lang_pred", "score"]])
+
+
+def test_held_out_toxicity_is_right_and_never_learned(spark, corpus_dir, tmp_path):
+    columns, labels = "held_out boolean, score double, predicted int", stored(corpus_dir, "labels")
+    found = per_document(queries.document_toxicity(spark, corpus_dir), columns, corpus_dir)
+    assert list(found.held_out) == list(remainders(found.doc_id, 5) == 0)
+    assert list(found.predicted) == list(found.score >= 0.5)
+    judged = found[found.held_out].merge(labels.dropna(subset="toxic"))
+    assert (judged.predicted == judged.toxic).mean() > 0.9
+
+    labels["toxic"] = labels.toxic.mask(remainders(labels.doc_id, 5) == 0, 1 - labels.toxic)
+    labels.to_parquet(tmp_path / "labels.parquet")
+    stored(corpus_dir, "documents").to_parquet(tmp_path / "documents.parquet")
+    again = per_document(queries.document_toxicity(spark, str(tmp_path)), columns, tmp_path)
+    assert list(again.score) == pytest.approx(list(found.score))
+
+
+def test_fingerprints_are_written_as_sixteen_hex_digits(spark, corpus_dir):
+    def fingerprint(text):
+        words = text.encode().lower().split()
+        shingles = [words[at : at + 3] for at in range(max(len(words) - 2, len(words) > 0))]
+        hashes = b"".join(xxhash.xxh64_digest(b" ".join(own), 42) for own in shingles)
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        return np.packbits(2 * bits.sum(axis=0) > len(bits)).tobytes().hex()
+
+    rows = queries.near_duplicate_documents(spark, corpus_dir)
+    found = per_document(rows, "fingerprint string, component_id bigint", corpus_dir)
+    assert list(found.fingerprint) == list(map(fingerprint, found.text))
+    assert found.component_id.equals(found.groupby("component_id").doc_id.transform("min"))
+
+
+def test_rates_give_each_language_its_weight(spark, corpus_dir):
+    found = per_document(queries.mixture_rates(spark, corpus_dir), "n_tokens bigint", corpus_dir)
+    totals = found.groupby("domain").domain_reached_tokens.first()
+    assert dict(totals / found.n_tokens.sum()) == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=1e-3)
+    assert (found.rate * found.n_tokens) @ np.stack(found.posterior) == pytest.approx(list(totals))
+
+
+def test_verbatim_benchmark_items_are_reported(spark, corpus_dir):
+    rows = queries.benchmark_leaks(spark, corpus_dir)
+    found = per_document(rows, "contaminated boolean, item_ids array<bigint>", corpus_dir)
+    for item_id, text in stored(corpus_dir, "benchmark").dropna().itertuples(index=False):
+        assert all(item_id in own for own in found.item_ids[found.text.str.find(text) >= 0])
+    assert 0 < found.contaminated.mean() < 0.1
+
+
+def test_plain_licence_lines_are_reported(spark, corpus_dir):
+    rows = queries.document_licenses(spark, corpus_dir)
+    found = per_document(rows, "licenses array<string>, category string", corpus_dir)
+    states_it = found.text.str.contains(r"^Released under the MIT License\.$", flags=re.MULTILINE)
+    assert states_it.any() and list(states_it) == ["MIT" in own for own in found.licenses]
+
+
+def test_every_hundredth_vector_finds_its_neighbours(spark, corpus_dir):
+    rows = queries.nearest_embeddings(spark, corpus_dir)
+    found = result(rows, "query_id bigint, rank int, vec_id bigint, score double")
+    given = stored(corpus_dir, "embeddings").dropna(subset="embedding").set_index("vec_id").embedding
+    usable = given[[np.isfinite(vector).all() and vector.any() for vector in given]].sort_index()
+    vectors, hits = pd.DataFrame(np.stack(usable).astype(float), usable.index), 0
+    assert set(found.query_id) == {key for key in usable.index if key % 100 == 0}
+    for query, own in found.groupby("query_id"):
+        distances = ((vectors - vectors.loc[query]) ** 2).sum(axis=1).drop(query) ** 0.5
+        assert list(own["rank"]) == list(range(1, 11))
+        assert list(own.score) == pytest.approx(list(distances[own.vec_id]))
+        hits += own.vec_id.isin(distances.nsmallest(10).index).sum()
+    assert hits >= 0.9 * len(found)
+
+
+def test_every_proof_leads_to_the_root(spark, corpus_dir):
+    proofs = queries.document_proofs(spark, corpus_dir)
+    leads_there = folded_root(F.col("leaf"), F.col("proof")) == F.col("root")
+    found = per_document(proofs.select("doc_id", leads_there.alias("ok")), "ok boolean", corpus_dir)
+    assert found.ok.all()
+
+
+def test_the_command_line_extracts_every_sample_article(spark, corpus_dir, tmp_path):
+    main(["page_texts", "--data-dir", corpus_dir, "--save", str(tmp_path / "texts")])
+    both = pd.read_parquet(tmp_path / "texts").merge(stored(corpus_dir, "pages"), "outer")
+    assert list(both.text) == list(articles(both))
+
+
+def test_the_tree_alone_finds_the_sample_articles(spark, medium_dir):
+    pages = spark.read.parquet(f"{medium_dir}/pages.parquet")
+    trees, settings = site_style_trees(pages), ExtractionSettings(use_markup=False)
+
+    def share_right(trees):
+        both = extract_main_text(pages, trees, settings).toPandas().merge(pages.toPandas())
+        return (both.text == articles(both)).mean()
+
+    assert share_right(trees) > 0.99 and share_right(trees.limit(0)) < 0.01
+
+
+def test_the_pipeline_keeps_clean_documents_once_before_mixing(spark, corpus_dir):
+    given, kept = stored(corpus_dir, "documents"), corpus_pipeline.run(spark, corpus_dir).toPandas()
+    originals = kept[kept.copy_index == 0]
+    assert list(kept.columns) == [*given.columns, "copy_index"]
+    assert len(originals) > len(given) / 3 and originals.text.is_unique
+    assert list(originals.text) == list(given.set_index("doc_id").text[originals.doc_id])
+    for text in stored(corpus_dir, "benchmark").text.dropna():
+        assert not originals.text.str.contains(text, regex=False).any()
 
 
 @pytest.fixture(scope="module")
