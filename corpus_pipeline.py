@@ -3,6 +3,9 @@
 Each stage learns from and decides on all that the stage before it kept. The four filters return
 their input rows unchanged, extra columns included. An empty table stays empty, and texts of any
 length are read whole. Repeated rows are judged alike, until the third stage keeps one of them.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, a stage lowers it, and since
+its result is computed later, leaves it so.
 """
 
 import uuid
@@ -47,7 +50,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin and repeat rows to the target weights, adding ``copy_index``. Wordless texts go."""
+    """Thin and repeat rows to the target weights, adding ``copy_index``. Wordless texts go.
+
+    A language that has no target keeps its share of the tokens.
+    """
     prefer_small_batches(spark)
     _, plan = plan_language_mixture(docs, read_corpus_table(spark, sf_dir, "labels"))
     return mixing.resample(docs, plan)
