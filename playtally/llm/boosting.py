@@ -81,12 +81,16 @@ class Forest:
 
     def probability(self, features: Column) -> Column:
         """The chance of class 1, for an array of doubles without nulls."""
-        log_odds = F.aggregate(
-            _as_column(self.trees),
-            F.lit(self.bias),
-            lambda total, tree: total + tree[_leaf(tree, features, self.depth)]["value"],
-        )
-        return 1 / (1 + F.exp(-log_odds))
+
+        def log_odds(values: Column) -> Column:
+            return F.aggregate(
+                _as_column(self.trees),
+                F.lit(self.bias),
+                lambda total, tree: total + tree[_leaf(tree, values, self.depth)]["value"],
+            )
+
+        # As an argument, the features are computed once. Spark would inline them at every node.
+        return 1 / (1 + F.exp(-F.transform(F.array(features), log_odds)[0]))
 
 
 class _Split(NamedTuple):
