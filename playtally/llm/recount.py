@@ -12,10 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.perfect_hash import MISSING, Lexicon, commonest_keys
+from playtally.llm.tallies import run_starts
 from playtally.llm.tasks import pieces, runs_of, share, summed
 from playtally.llm.terms import LETTER_RUNS, Terms
 from playtally.sources.workspace import materialize
@@ -24,7 +26,7 @@ from playtally.sources.workspace import materialize
 _SEPARATOR = b" "
 _PIECE_BYTES = 1 << 21
 # A task's arrays hold so many slots in all, and are added up across tasks in stripes.
-_MAX_SLOTS, _STRIPE_SLOTS = 24 << 20, 1 << 16
+_MAX_SLOTS, _STRIPE_SLOTS = 24 << 20, 1 << 12
 
 _PARTIAL = "source string, stripe long, slots array<int>, counts array<long>, keys array<binary>"
 _ARROW_PARTIAL = pa.schema(
@@ -68,10 +70,12 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     )
 
 
-def _partial(source: pa.Scalar, stripe: int | None, **lists) -> pa.RecordBatch:
-    columns = {"source": pa.repeat(source, 1), "stripe": [stripe], "slots": [None], "keys": [None]}
-    columns |= {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
-    return pa.record_batch(columns, _ARROW_PARTIAL)
+def _partials(source: pa.Scalar, stripes: list, starts: ArrayLike, **lists) -> pa.RecordBatch:
+    """A source's values, cut into a row per stripe."""
+    offsets, nothing = np.r_[starts, len(lists["counts"])], [None] * len(stripes)
+    columns = {"source": pa.repeat(source, len(stripes)), "slots": nothing, "keys": nothing}
+    columns |= {name: pa.ListArray.from_arrays(offsets, own) for name, own in lists.items()}
+    return pa.record_batch(columns | {"stripe": stripes}, _ARROW_PARTIAL)
 
 
 class _SlotArrays:
@@ -96,10 +100,10 @@ class _SlotArrays:
         while len(self._arrays) > keep:
             source = next(iter(self._arrays))
             counts = self._arrays.pop(source)
-            for stripe, start in enumerate(range(0, len(counts), _STRIPE_SLOTS)):
-                own = counts[start : start + _STRIPE_SLOTS]
-                if len(slots := np.flatnonzero(own).astype(np.int32)):
-                    yield _partial(source, stripe, slots=slots, counts=own[slots].astype(np.int64))
+            slots = np.flatnonzero(counts).astype(np.int32)
+            starts = run_starts(slots // _STRIPE_SLOTS)
+            stripes = (slots[starts] // _STRIPE_SLOTS).tolist()
+            yield _partials(source, stripes, starts, slots=slots, counts=counts[slots].astype(int))
 
 
 def _recount(
@@ -115,7 +119,7 @@ def _recount(
             yield from arrays.add(source, slots[slots != MISSING])
             if not has_all:
                 others, counts = np.unique(codes[slots == MISSING], return_counts=True)
-                yield _partial(source, None, keys=keys.take(others), counts=counts)
+                yield _partials(source, [None], [0], keys=keys.take(others), counts=counts)
     yield from arrays.hand_on()
 
 
