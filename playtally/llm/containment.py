@@ -139,7 +139,8 @@ class ItemIndex:
             shingles = words.shingles(width)
             hashes = np.concatenate(shingles).astype(np.uint32)
             counts = np.array([len(own) for own in shingles])
-            for text, items in (hit for own in partitions for hit in own.candidates(hashes, counts)):
+            candidates = (pair for own in partitions for pair in own.candidates(hashes, counts))
+            for text, items in candidates:
                 shares = self._containment(items, shingles[text])
                 leaked = shares >= self._threshold
                 matches[text] += zip(self._ids[items[leaked]].tolist(), shares[leaked].tolist())

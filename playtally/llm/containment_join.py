@@ -32,13 +32,17 @@ def text_digest(text: Column | str) -> Column:
 
 
 def _minimum_masks(
-    shingles: np.ndarray, asked: np.ndarray, starts: np.ndarray, ends: np.ndarray, factors: np.ndarray
+    shingles: np.ndarray,
+    asked: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    settings: ContainmentSettings,
 ) -> np.ndarray:
     """For some places, each in a block: a bit per permutation under which it holds the minimum."""
     starts, first, block = np.unique(starts, return_index=True, return_inverse=True)
     lengths, hashes = ends[first] - starts, shingles.astype(np.uint32)
     members, masks = hashes[ranges(starts, lengths)], np.zeros(len(asked), np.int64)
-    for number, factor in enumerate(factors):
+    for number, factor in enumerate(settings.permutations):
         minima = np.minimum.reduceat(members * factor, starts_of(lengths))
         masks |= (hashes[asked] * factor == minima[block]).astype(np.int64) << number % 64
     return masks
@@ -46,14 +50,14 @@ def _minimum_masks(
 
 def _item_shingles(items: DataFrame, settings: ContainmentSettings) -> DataFrame:
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows in ((batch, rows) for batch in batches for rows, _ in pieces(batch["text"])):
-            own = list(shingled_items(batch["text"][rows], settings.shingle_words))
+        for piece in (batch[rows] for batch in batches for rows, _ in pieces(batch["text"])):
+            own = list(shingled_items(piece["text"], settings.shingle_words))
             counts = np.array([len(item.shingles) for item in own])
             shingles, owners = np.concatenate([item.shingles for item in own]), owners_of(counts)
             bounds = starts_of(counts)[owners], np.cumsum(counts)[owners]
-            minima = _minimum_masks(shingles, np.arange(len(owners)), *bounds, settings.permutations)
+            minima = _minimum_masks(shingles, np.arange(len(owners)), *bounds, settings)
             of_items = {
-                "item": batch["item"][rows].to_numpy(),
+                "item": piece["item"].to_numpy(),
                 "width": np.array([item.width for item in own]),
                 "size": np.array([len(item.shingles) and item.block_size for item in own]),
                 "n_shingles": counts,
@@ -95,9 +99,9 @@ def _hits(
         for size in sizes if width == settings.shingle_words else [1]:
             starts = asked - (asked - starts_of(counts)[owners]) % size
             ends = np.minimum(starts + size, np.cumsum(counts)[owners])
-            masks.append(_minimum_masks(shingles, asked, starts, ends, settings.permutations))
-        found = shingles[asked].view(np.int64), lists_of(np.column_stack(masks))
-        return pa.record_batch([digests.take(owners), *found], ["digest", "shingle", "block_minima"])
+            masks.append(_minimum_masks(shingles, asked, starts, ends, settings))
+        found = {"digest": digests.take(owners), "shingle": shingles[asked].view(np.int64)}
+        return pa.record_batch(found | {"block_minima": lists_of(np.column_stack(masks))})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -60,8 +60,9 @@ def _prefixes(events: np.ndarray) -> np.ndarray:
 class _Mix:
     """The mixer's predictions for a block of packed log odds ``[context, lane, byte]``.
 
-    Nearly all bits take the gate for seen contexts, so that is computed for the whole block, and the
-    other one only for the bytes that need it. A context that is unseen stays so to its last bit.
+    Nearly all bits take the gate for seen contexts, so that is computed for the whole block, and
+    the other one only for the bytes that need it. A context that is unseen stays so to its last
+    bit.
     """
 
     def __init__(self, odds: np.ndarray, weights: np.ndarray) -> None:
@@ -147,9 +148,9 @@ class ContextMixer:
     def learn(self, events: np.ndarray, counts: np.ndarray, log_odds: LogOdds) -> None:
         """Adjust the weights and the map in one online pass over bytes, in shuffled order.
 
-        Equal bytes in equal contexts teach the same, so an event stands for its ``counts``; those of
-        a common one are spread over the pass. ``log_odds`` must leave out a byte's own count, or the
-        mixer would trust rare contexts blindly.
+        Equal bytes in equal contexts teach the same, so an event stands for its ``counts``; those
+        of a common one are spread over the pass. ``log_odds`` must leave out a byte's own count, or
+        the mixer would trust rare contexts blindly.
         """
         step_rows = _MIN_TRAINING_LANES * BLOCK
         n_rows = -(-counts // max(counts.sum() // max(len(events), _TRAINING_STEPS * step_rows), 1))

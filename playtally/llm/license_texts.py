@@ -99,8 +99,8 @@ FULL_TEXTS = {
 }
 
 # Licences too long to quote: the first word, the number of words and the SHA-256 of the published
-# text in canonical form. Further lines are those of the terms without the appendix on applying them,
-# and of either with its line breaks removed.
+# text in canonical form. Further lines are those of the terms without the appendix on applying
+# them, and of either with its line breaks removed.
 _LONG_TEXTS = """
 Apache-2.0 apache   1588 f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2
 Apache-2.0 apache   1592 52234e398046915c2ba511982172e5da307a488270e386615dbb731121560b44

@@ -87,9 +87,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the contexts of all texts, and learn the mixer's starting point from all their bytes.
 
-    The texts are read once. Each piece of their bytes makes one online pass, and the pieces' weights
-    and maps are averaged by size; how the rows are partitioned changes nothing. A null text is
-    empty, and a repeated one counts each time. With no rows, every bit is an even chance.
+    The texts are read once. Each piece of their bytes makes one online pass, and the pieces'
+    weights and maps are averaged by size; how the rows are partitioned changes nothing. A null text
+    is empty, and a repeated one counts each time. With no rows, every bit is an even chance.
     """
     with storing_each_step(documents.sparkSession):
         events = count_events(documents.select(F.col(text).alias("text")))

@@ -163,12 +163,13 @@ def fit_rates(
 ) -> MixturePlan:
     """Fit nonnegative rates that give each domain its weight's share of the budget.
 
-    The budget defaults to the tokens of the corpus. A domain that ``weights`` doesn't list keeps its
-    natural share, and the listed ones divide the rest; only a weight of 0 removes a domain. Weights
-    of domains that the classifier doesn't know are ignored, and if nothing would be left the mixture
-    stays as it is. The descent ends when every total is within ``tolerance`` of the budget from its
-    target. If it stalls or runs out of steps before that, it warns and returns the closest mixture
-    it found, as ``domain_totals`` shows. Rates have no upper bound unless ``max_rate`` sets one.
+    The budget defaults to the tokens of the corpus. A domain that ``weights`` doesn't list keeps
+    its natural share, and the listed ones divide the rest; only a weight of 0 removes a domain.
+    Weights of domains that the classifier doesn't know are ignored, and if nothing would be left
+    the mixture stays as it is. The descent ends when every total is within ``tolerance`` of the
+    budget from its target. If it stalls or runs out of steps before that, it warns and returns the
+    closest mixture it found, as ``domain_totals`` shows. Rates have no upper bound unless
+    ``max_rate`` sets one.
     """
     if min(weights.values(), default=0) < 0 or (token_budget or 0) < 0 or max_rate <= 0:
         raise ValueError("weights and token_budget must not be negative, and max_rate positive")
@@ -214,8 +215,9 @@ def fit_rates(
 
 def domain_totals(spark: SparkSession, plan: MixturePlan) -> DataFrame:
     """Each ``domain`` with its ``target_tokens`` and the ``reached_tokens`` that the rates give."""
-    totals = zip(plan.classifier.domains, plan.target_tokens.tolist(), plan.expected_tokens.tolist())
-    return spark.createDataFrame(totals, "domain string, target_tokens double, reached_tokens double")
+    totals = plan.classifier.domains, plan.target_tokens.tolist(), plan.expected_tokens.tolist()
+    schema = "domain string, target_tokens double, reached_tokens double"
+    return spark.createDataFrame(zip(*totals), schema)
 
 
 def _rate(plan: MixturePlan, tokens: Column, posterior: Column) -> Column:

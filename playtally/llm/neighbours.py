@@ -161,7 +161,7 @@ def _routes(index: VectorIndex, asked: DataFrame, beam: int, k: int) -> DataFram
 
 
 def _true_neighbours(index: VectorIndex, sample: pa.Table, k: int) -> list:
-    """For each true neighbour of a sampled query, the ``lists`` that hold it and their ``roots``."""
+    """Each true neighbour of a sampled query, with its ``lists`` and their ``roots``."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +185,7 @@ def _cheapest(routes: list[dict], truth: list, n_wanted: int, beam: int) -> tupl
     by_id, hits = {row["vec_id"]: row for row in routes}, []
     for pair in truth:
         stops = enumerate(zip(by_id[pair.query_id]["list"], by_id[pair.query_id]["ratios"]))
-        if hit := next(((place, ratio) for place, (own, ratio) in stops if own in pair.lists), None):
+        if hit := next(((at, ratio) for at, (own, ratio) in stops if own in pair.lists), None):
             hits.append((0, 0) if hit[0] < by_id[pair.query_id]["needed"] else hit)
     options = [(math.inf, beam, math.inf, len(hits))]
     for max_lists in {math.ceil(beam / _WIDENING**step) for step in range(4 * beam.bit_length())}:
@@ -251,7 +251,8 @@ def probed_lists(
     asked = _queries(index, queries, key, vector)
     routes = _routes(index, asked, max(probing.beam, probing.max_lists, probing.min_lists), k)
     within = F.size(F.filter("ratios", lambda ratio: ratio <= probing.distance_ratio))
-    n_read = F.greatest(F.least(within, F.lit(probing.max_lists)), F.lit(probing.min_lists), "needed")
+    chosen = F.least(within, F.lit(probing.max_lists))
+    n_read = F.greatest(chosen, F.lit(probing.min_lists), "needed")
     return routes.select("vec_id", "vector", F.slice("route.list", 1, n_read).alias("lists"))
 
 

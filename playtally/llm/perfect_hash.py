@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.terms import term_hashes
-from playtally.llm.words import MULTIPLIER, ranges, scramble, starts_of
+from playtally.llm.words import MULTIPLIER, ranges, starts_of
 
 MISSING = -1
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.centroids import (
@@ -43,8 +43,8 @@ _REPLICA_CHOICE = 4
 class IndexSettings:
     """The shape of an index.
 
-    Centroids aim at ``list_size`` vectors each, and the first ones are fitted to a sample of at most
-    ``max_sample_values`` numbers. A list with more than ``max_list_size`` different vectors is
+    Centroids aim at ``list_size`` vectors each, and the first ones are fitted to a sample of at
+    most ``max_sample_values`` numbers. A list with more than ``max_list_size`` different vectors is
     split. A vector joins up to ``max_replicas`` lists whose centroids lie within ``replica_ratio``
     times the nearest one's distance. A task holds about ``shard_vectors`` vectors and
     ``block_queries`` queries at a time.
@@ -68,8 +68,8 @@ class VectorIndex:
     """Stored rows of ``vec_id``, ``vector`` and a ``list`` that it is posted to, and their guides.
 
     ``graph`` holds the first centroids. Each of the ``splits`` has, for a ``list`` that was split,
-    every ``sublist`` with its centroid as a ``vector``. ``sizes`` has the ``size`` of each ``list``,
-    split or not, where an id counts only toward the lists that are nearest to it.
+    every ``sublist`` with its centroid as a ``vector``. ``sizes`` has the ``size`` of each
+    ``list``, split or not, where an id counts only toward the lists that are nearest to it.
     """
 
     postings: DataFrame
@@ -81,7 +81,7 @@ class VectorIndex:
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """The ``vec_id`` and ``vector`` of rows with an integer key and a finite vector other than 0."""
+    """The ``vec_id`` and ``vector`` of rows with a key and a finite vector other than 0."""
     named = rows.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     # Spark ranks NaN above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
@@ -173,7 +173,8 @@ def _sublists(members: DataFrame, settings: IndexSettings) -> DataFrame:
     # Sublists get a page of their own, among the negative numbers.
     page = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("list"), PAGE_BITS + 1))
     sample = members.where(is_drawn).select("list", "n", "vector").distinct()
-    named = sample.withColumns({"hash": F.xxhash64("vector"), "first": F.shiftleft(page, PAGE_BITS)})
+    first = F.shiftleft(page, PAGE_BITS)
+    named = sample.withColumns({"hash": F.xxhash64("vector"), "first": first})
     schema = "list long, sublist long, vector array<double>"
     return materialize(named.groupBy("list").applyInArrow(fit, schema))
 
@@ -199,7 +200,8 @@ def _split(postings: DataFrame, settings: IndexSettings) -> tuple[DataFrame, lis
         splits.append(_sublists(members, settings))
         moving = members.drop("n").withColumn("above", F.array_append("above", F.col("list")))
         schema = postings.schema.toDDL()
-        postings = materialize(meet(moving, splits[-1], "list", _to_nearest_sublist, schema, settings))
+        moved = meet(moving, splits[-1], "list", _to_nearest_sublist, schema, settings)
+        postings = materialize(moved)
     return (materialize(stack(postings, *settled)) if settled else postings), splits
 
 

@@ -55,7 +55,7 @@ def furniture(nodes: list[Node]) -> list[bool]:
     """
     chars = _branch_sums(nodes, [node.chars for node in nodes])
     n_nodes = _branch_sums(nodes, [1] * len(nodes))
-    declared = [node.heading == 1 or at in (node.article, node.main) for at, node in enumerate(nodes)]
+    declared = [own.heading == 1 or at in (own.article, own.main) for at, own in enumerate(nodes)]
     stories, found = _branch_sums(nodes, declared), [False]
     for at, node in enumerate(nodes[1:], 1):
         is_page = chars[at] == chars[0] and (stories[at] or n_nodes[at] > 2)

@@ -94,10 +94,10 @@ def _outlines(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
 def site_style_trees(pages: DataFrame) -> DataFrame:
     """The stored nodes of all hosts' trees that occur on several pages, with their entropies.
 
-    ``presentation`` is the entropy of a node's layouts, and ``variety`` the same, attenuated if they
-    are few. ``content`` is 1 minus the mean entropy with which its words and links spread over the
-    pages. All are to the base ``n_pages``. Pages that tell the same story count once, so that copies
-    don't make an article look like a template.
+    ``presentation`` is the entropy of a node's layouts, and ``variety`` the same, attenuated if
+    they are few. ``content`` is 1 minus the mean entropy with which its words and links spread over
+    the pages. All are to the base ``n_pages``. Pages that tell the same story count once, so that
+    copies don't make an article look like a template.
     """
     is_layout = F.col("feature") < 0
     features = (

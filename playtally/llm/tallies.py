@@ -116,7 +116,10 @@ class StoredTally:
 
     @classmethod
     def of(
-        cls, runs: DataFrame, tallies_of: Callable[[Iterator[tuple]], Iterator[Tally]], n_shards: int
+        cls,
+        runs: DataFrame,
+        tallies_of: Callable[[Iterator[tuple]], Iterator[Tally]],
+        n_shards: int,
     ) -> "StoredTally":
         """The sum of the tallies that each task makes of the keys and counts in its runs."""
 

@@ -24,7 +24,7 @@ SPACED_WORDS = _folding(set(range(256)) - set(whitespace.encode()))
 
 @dataclass(frozen=True)
 class Terms:
-    """The ``distinct`` terms of some texts, the ``codes`` of all in turn, and each text's number."""
+    """Some texts' ``distinct`` terms, the ``codes`` of all in turn, and how many each text has."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -55,7 +55,7 @@ def _without_copies(texts: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 class _Examples:
-    """Stored rows of ``label`` and ``text``. Short texts are collected, and of long ones excerpts."""
+    """Stored rows of ``label`` and ``text``. Of long texts, only excerpts are collected."""
 
     def __init__(self, rows: DataFrame, counts: ClassCounts, settings: ToxicitySettings) -> None:
         is_long = F.length("text") > settings.max_collected_bytes

@@ -49,10 +49,10 @@ class ToxicitySettings:
     """The shape of the network and the bounds of its training sample.
 
     Of each class, the features of at most ``max_labelled`` texts are counted. At most
-    ``max_examples`` of these, of any length, fit the network. One over ``max_collected_bytes`` stays
-    on the executors, which send its most suspect windows anew every ``steps_per_excerpt`` steps.
-    ``unexplained`` is the chance that a text is labelled toxic for no reason that the network can
-    see. Allowing for such labels keeps it from blaming their ordinary words.
+    ``max_examples`` of these, of any length, fit the network. One over ``max_collected_bytes``
+    stays on the executors, which send its most suspect windows anew every ``steps_per_excerpt``
+    steps. ``unexplained`` is the chance that a text is labelled toxic for no reason that the
+    network can see. Allowing for such labels keeps it from blaming their ordinary words.
     """
 
     window: int = 256

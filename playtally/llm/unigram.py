@@ -30,7 +30,7 @@ _PIECE_BYTES = 1 << 21
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The stored ``count`` of each token as a ``key``, their sum and number, and that of the end."""
+    """The stored ``count`` of each token as a ``key``, their sum and number, and the end's."""
 
     counts: DataFrame
     n_tokens: int

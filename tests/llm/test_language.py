@@ -62,7 +62,8 @@ def test_orders_one_to_four_equal_a_plain_ranking(spark):
 
     def closeness(text, sample):
         places = {gram: place for place, gram in enumerate(ranking(sample, 300))}
-        off = [abs(places[g] - at) if g in places else 300 for at, g in enumerate(ranking(text, 90))]
+        own = enumerate(ranking(text, 90))
+        off = [abs(places[gram] - at) if gram in places else 300 for at, gram in own]
         return 1 - sum(off) / (300 * len(off))
 
     samples = {lang: prose(0, 400, lang) for lang in sorted(SYLLABLES)}

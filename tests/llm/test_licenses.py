@@ -94,7 +94,8 @@ def test_the_scan_equals_a_plain_search_over_all_passages(spark):
         texts.append("".join(parts))
         expected.append(sorted(findings))
     rows = [(name, "permissive", wording) for name, wording in wordings.items()]
-    found = scanned(spark, texts, table(spark, rows, "license string, category string, text string"))
+    known = table(spark, rows, "license string, category string, text string")
+    found = scanned(spark, texts, known)
     assert [list(map(tuple, row.findings)) for row in found] == expected
 
 

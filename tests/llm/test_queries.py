@@ -54,7 +54,8 @@ def remainders(keys, divisor):
 
 def articles(pages):
     inner = pages.html.fillna("").str.extract(r"(?s)<article>(.*)</article>")[0].fillna("")
-    return inner.str.replace("<[^>]*>", " ", regex=True).map(html.unescape).str.split().str.join(" ")
+    texts = inner.str.replace("<[^>]*>", " ", regex=True).map(html.unescape)
+    return texts.str.split().str.join(" ")
 
 
 @pytest.mark.parametrize(
@@ -145,7 +146,7 @@ def test_plain_licence_lines_are_reported(spark, corpus_dir):
 def test_every_hundredth_vector_finds_its_neighbours(spark, corpus_dir):
     rows = queries.nearest_embeddings(spark, corpus_dir)
     found = result(rows, "query_id bigint, rank int, vec_id bigint, score double")
-    given = stored(corpus_dir, "embeddings").dropna(subset="embedding").set_index("vec_id").embedding
+    given = stored(corpus_dir, "embeddings").set_index("vec_id").embedding.dropna()
     usable = given[[np.isfinite(vector).all() and vector.any() for vector in given]].sort_index()
     vectors, hits = pd.DataFrame(np.stack(usable).astype(float), usable.index), 0
     assert set(found.query_id) == {key for key in usable.index if key % 100 == 0}

@@ -95,10 +95,11 @@ def test_the_tree_equals_one_that_is_merged_in_memory(spark):
     assert tree.keys() == layouts.keys()
     for key, row in tree.items():
         n_pages, spread = layouts[key].total(), features[key]
-        presentation = -sum(n / n_pages * math.log(n / n_pages, n_pages) for n in layouts[key].values())
+        shares = [n / n_pages for n in layouts[key].values()]
+        presentation = -sum(share * math.log(share, n_pages) for share in shares)
         entropy = sum(n * math.log(n, n_pages) for n in spread.values()) / max(spread.total(), 1)
-        expected = n_pages, chars[key] / n_pages, presentation, 1 - entropy
-        assert (row.n_pages, row.mean_chars, row.presentation, row.content) == pytest.approx(expected)
+        expected = pytest.approx((n_pages, chars[key] / n_pages, presentation, 1 - entropy))
+        assert (row.n_pages, row.mean_chars, row.presentation, row.content) == expected
 
 
 @pytest.mark.parametrize("use_markup", [True, False])

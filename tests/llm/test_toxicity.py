@@ -52,7 +52,7 @@ def test_gradients_equal_finite_differences(leak):
 
 def test_logits_equal_a_plain_bidirectional_network_with_attention():
     random = np.random.default_rng(2)
-    weights = {name: random.normal(size=w.shape) for name, w in initial_weights(3, 4, random).items()}
+    weights = {key: random.normal(size=w.shape) for key, w in initial_weights(3, 4, random).items()}
     vectors, windows = random.normal(size=(9, 3)), random.integers(8, size=(6, 5))
 
     def states(inputs, way):
@@ -75,7 +75,8 @@ def test_logits_equal_a_plain_bidirectional_network_with_attention():
 def test_very_long_examples_alone_teach_the_network(spark):
     rows = [(n, (insulting if n % 2 else prose)(n, 8000)) for n in range(40)]
     assert min(len(text) for _, text in rows) > SMALL.max_collected_bytes
-    fitted = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n, _ in rows]), SMALL)
+    marks = labels(spark, [(n, n % 2) for n, _ in rows])
+    fitted = fit_toxicity(documents(spark, rows), marks, SMALL)
     for make, is_toxic in (prose, False), (insulting, True):
         held_out = [make(n, 8000 if n % 2 else 60).encode() for n in range(1000, 1020)]
         assert sum((fitted.score(held_out).field("score").to_numpy() >= 0.5) != is_toxic) <= 1

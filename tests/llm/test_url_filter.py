@@ -70,8 +70,8 @@ def test_the_forest_equals_plain_boosting(spark):
             return residual[some].sum() / (curvature[some].sum() + 1)
 
         def gain(lower):
-            sides = rows & lower, rows & ~lower
-            return sum(step(s) * residual[s].sum() for s in sides) - step(rows) * sum(residual[rows])
+            parts = [step(s) * residual[s].sum() for s in (rows & lower, rows & ~lower, rows)]
+            return parts[0] + parts[1] - parts[2]
 
         lower = max((x[:, column] <= edge for column in range(3) for edge in range(5)), key=gain)
         if not depth or gain(lower) <= 1:
