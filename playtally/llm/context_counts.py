@@ -209,7 +209,7 @@ def _requests(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.R
         yield runs.append_column("place", pa.array(starts_of(runs["size"].to_numpy())))
 
 
-# From the rows of a piece of work, and its distinct events, to its row of ``PIECES``.
+# From the rows of a piece of work, and all events that it has, to its row of ``PIECES``.
 Pack = Callable[[pa.Table, np.ndarray], pa.Table]
 
 

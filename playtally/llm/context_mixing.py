@@ -12,16 +12,17 @@ Texts advance side by side in lanes; arrays are shaped ``[bit, lane, context or
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, bytes_of
+from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, RecentEvents, bytes_of
 from playtally.llm.tallies import run_starts
 from playtally.llm.tasks import struct_of
-from playtally.llm.words import owners_of, starts_of
+from playtally.llm.words import owners_of, ranges, starts_of
 
-_LANES = 128
+_LANES = 256
 _GATES = _UNSEEN, _SEEN = range(2)
 _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
@@ -57,8 +58,24 @@ def _prefixes(events: np.ndarray) -> np.ndarray:
     return (bytes_of(events).astype(np.int16) | 256) >> _LATER_BITS
 
 
+class _EventOdds:
+    """The packed log odds of all an event's cells, along a last axis. Recent ones are kept."""
+
+    def __init__(self, log_odds: LogOdds, settings: ContextSettings, n_events: int) -> None:
+        self._log_odds, self._settings, self._recent = log_odds, settings, RecentEvents(n_events)
+        self._kept = np.zeros(len(self._recent), f"V{8 * (len(settings.orders) + 1)}")
+
+    def of(self, events: np.ndarray) -> np.ndarray:
+        slots, new = self._recent.admit(events.ravel())
+        odds = self._kept.take(slots)
+        found = self._log_odds(self._settings.cells(events.take(new))).T.ravel().view(odds.dtype)
+        odds.put(new, found)
+        self._kept.put(slots[new], found)
+        return odds.view(np.uint64).reshape(*events.shape, -1)
+
+
 class _Mix:
-    """The mixer's predictions for a block of packed log odds ``[context, lane, byte]``.
+    """The mixer's predictions for a block of packed log odds ``[lane, byte, context]``.
 
     Nearly all bits take the gate for seen contexts, so that is computed for the whole block, and
     the other one only for the bytes that need it. A context that is unseen stays so to its last
@@ -66,13 +83,17 @@ class _Mix:
     """
 
     def __init__(self, odds: np.ndarray, weights: np.ndarray) -> None:
-        units = np.ascontiguousarray(odds[..., None].view(np.int8).transpose(1, 0, 3, 2))
-        self._inputs = units.astype(np.float32).transpose(2, 0, 1, 3)
+        units = np.empty((8, len(odds), odds.shape[2], odds.shape[1]), np.int8)
+        # Turned a few lanes at a time, which stay in the processor's cache.
+        for lanes in (slice(start, start + 8) for start in range(0, len(odds), 8)):
+            units[:, lanes] = odds[lanes, ..., None].view(np.int8).transpose(3, 0, 2, 1)
+        self._inputs = units.astype(np.float32)
         scaled = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
-        mixed = (scaled[:, :, _SEEN, None] @ self._inputs)[:, :, 0]
+        mixed = np.einsum("blck,blc->blk", self._inputs, scaled[:, :, _SEEN])
 
-        lanes, places = self._odd = np.nonzero((units[:, :, -1] == 0).any(axis=1))
-        own = units[lanes, :, :, places].transpose(2, 0, 1)
+        has_unseen = np.flatnonzero((units[-1] == 0).any(axis=1))
+        lanes, places = self._odd = np.divmod(has_unseen, odds.shape[1])
+        own = odds[lanes, places, :, None].view(np.int8).transpose(2, 0, 1)
         self._unseen_inputs = own * (own == 0).any(axis=2, keepdims=True)
         change = (scaled[:, :, _UNSEEN] - scaled[:, :, _SEEN])[:, lanes]
         mixed[:, lanes, places] += (change * self._unseen_inputs).sum(axis=2)
@@ -82,7 +103,7 @@ class _Mix:
     def weight_slopes(self, errors: np.ndarray) -> np.ndarray:
         """The direction in which each weight would have made these errors smaller."""
         lanes, places = self._odd
-        of_all = (self._inputs @ np.ascontiguousarray(errors)[..., None])[..., 0]
+        of_all = np.einsum("blck,blk->blc", self._inputs, np.ascontiguousarray(errors))
         unseen = np.zeros_like(of_all)
         starts = run_starts(lanes)
         parts = errors[:, lanes, places, None] * self._unseen_inputs
@@ -129,21 +150,23 @@ class ContextMixer:
     def score(self, texts: list[bytes], log_odds: LogOdds) -> pa.StructArray:
         """The ``bits`` that each text takes to code, and the ``n_bytes`` that they stand for."""
         blocks, outcomes = Blocks(texts), self._outcomes()
-        first_blocks = starts_of(blocks.per_text)
+        event_odds = _EventOdds(log_odds, self.settings, blocks.n_bytes.sum())
+        # Longer texts get the first lanes. All first blocks are coded, then all second ones.
         longest_first = np.argsort(-blocks.per_text)
-        weights = np.repeat(self.weights, len(texts), axis=1)
-        bits = np.zeros(len(texts))
-        for number in range(blocks.per_text.max()):
-            running = longest_first[: np.count_nonzero(blocks.per_text > number)]
-            for start in range(0, len(running), _LANES):
-                lanes = running[start : start + _LANES]
-                events, is_text = blocks[first_blocks[lanes] + number]
-                own = weights[:, start : start + len(lanes)]
-                mix = _Mix(log_odds(self.settings.cells(events)), own)
-                outcome = outcomes.take(mix.levels << 9 | _prefixes(events) * is_text)
-                own += _step(_MIXER_RATE, mix.weight_slopes(outcome.imag))
-                bits[lanes] += outcome.sum(axis=0).real.sum(axis=1, dtype=np.float64)
-        return struct_of(bits=bits, n_bytes=blocks.n_bytes)
+        n_running = len(texts) - np.cumsum(np.bincount(blocks.per_text))
+        numbers, lanes = owners_of(n_running), ranges(0, n_running)
+        in_turn = starts_of(blocks.per_text)[longest_first[lanes]] + numbers
+        weights, bits = np.repeat(self.weights, len(texts), axis=1), np.zeros(len(texts))
+        for start in range(0, len(in_turn), _LANES):
+            events, is_text = blocks[in_turn[start : start + _LANES]]
+            odds, prefixes = event_odds.of(events), _prefixes(events) * is_text
+            for first, end in pairwise([*run_starts(numbers[start : start + _LANES]), len(events)]):
+                own = slice(lanes[start + first], lanes[start + first] + end - first)
+                mix = _Mix(odds[first:end], weights[:, own])
+                outcome = outcomes.take(mix.levels << 9 | prefixes[:, first:end])
+                weights[:, own] += _step(_MIXER_RATE, mix.weight_slopes(outcome.imag))
+                bits[own] += outcome.sum(axis=0).real.sum(axis=1, dtype=np.float64)
+        return struct_of(bits=bits[np.argsort(longest_first)], n_bytes=blocks.n_bytes)
 
     def learn(self, events: np.ndarray, counts: np.ndarray, log_odds: LogOdds) -> None:
         """Adjust the weights and the map in one online pass over bytes, in shuffled order.
@@ -155,7 +178,7 @@ class ContextMixer:
         step_rows = _MIN_TRAINING_LANES * BLOCK
         n_rows = -(-counts // max(counts.sum() // max(len(events), _TRAINING_STEPS * step_rows), 1))
         loads = (counts / n_rows * (n_rows.sum() / counts.sum())).astype(np.float32)
-        chunks = np.array_split(events, len(events) // (_LANES * BLOCK) + 1)
+        chunks = np.array_split(events, len(events) // (_MAX_TRAINING_LANES * BLOCK) + 1)
         odds = np.concatenate([log_odds(self.settings.cells(chunk)).T for chunk in chunks])
         odds = np.ascontiguousarray(odds)
         order = np.random.default_rng(0).permutation(owners_of(n_rows))
@@ -163,7 +186,7 @@ class ContextMixer:
         width = min(max(len(order) // _TRAINING_STEPS, step_rows), _MAX_TRAINING_LANES * BLOCK)
         for start in range(0, len(order), width):
             rows, pace = order[None, start : start + width], 1 - start / len(order)
-            mix = _Mix(np.moveaxis(odds.take(rows, axis=0), -1, 0), self.weights)
+            mix = _Mix(odds.take(rows, axis=0), self.weights)
             prefixes = _prefixes(events[rows])
             cells = _map_cells(prefixes, mix.levels)
             chances = 0.5 + 0.5 * np.tanh(0.5 * self._refined(cells, mix.levels))

@@ -21,6 +21,7 @@ _BYTE_SHIFT = np.uint64(56)
 _EXACT_HISTORY = np.uint64(0x00FF_FFFF_FFFF_0000)
 _SALTS = scramble(np.arange(_MAX_ORDER + 1, dtype=np.uint64))
 _BLOCKS_AT_ONCE = 256
+_MAX_RECENT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,28 @@ def bytes_of(events: np.ndarray) -> np.ndarray:
     return (events >> _BYTE_SHIFT).astype(np.uint8)
 
 
+class RecentEvents:
+    """A table of events in which each has one possible slot, to spare work on those that recur."""
+
+    def __init__(self, n_expected: int) -> None:
+        self._unused_bits = 64 - min(max(int(n_expected).bit_length(), 1), _MAX_RECENT_BITS)
+        self._events = np.zeros(1 << 64 - self._unused_bits, np.uint64)
+        # An empty slot must name an event of another slot, and event 0 belongs in the first.
+        self._events[0] = 1
+
+    def __len__(self) -> int:
+        return len(self._events)
+
+    def admit(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of events, and the places of those that weren't there and now move in."""
+        slots = events * MULTIPLIER
+        slots >>= self._unused_bits
+        slots = slots.view(np.int64)
+        new = np.flatnonzero(self._events.take(slots) != events)
+        self._events.put(slots[new], events[new])
+        return slots, new
+
+
 class Blocks:
     """Texts cut into blocks. A text is its words in ASCII lower case, spaced, and then ``END``."""
 
@@ -103,3 +126,8 @@ class Blocks:
                 pending = []
         if pending:
             yield np.concatenate(pending)
+
+    def novel_events(self) -> Iterator[np.ndarray]:
+        """Every event of the texts at least once, but few of them again."""
+        recent = RecentEvents(self.n_bytes.sum())
+        return (events[recent.admit(events)[1]] for events in self.events(at_once=1))

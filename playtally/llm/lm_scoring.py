@@ -15,11 +15,10 @@ from playtally.llm.context_counts import (
     Pack,
     count_cells,
     count_events,
-    event_tallies,
     events_in,
 )
 from playtally.llm.context_mixing import ContextMixer, LogOdds
-from playtally.llm.contexts import ContextSettings
+from playtally.llm.contexts import Blocks, ContextSettings
 from playtally.llm.perfect_hash import commonest_keys, shard_of
 from playtally.llm.tallies import RUNS, StoredTally, Tally, as_runs, counted, n_keys_in
 from playtally.llm.tasks import pieces, share, storing_each_step
@@ -123,17 +122,20 @@ def score_texts(
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows, own in pieces(batch["text"], 2 * _PIECE_BYTES, _PIECE_TEXTS):
-                    piece = pa.table({"doc_id": batch["doc_id"][rows], "text": own})
-                    events = events_in(Tally.merged(event_tallies(own)).keys)
+                    distinct = pa.array(own).dictionary_encode()
+                    piece = pa.table({"doc_id": batch["doc_id"][rows], "text": distinct})
+                    events = np.concatenate(list(Blocks(list(dict.fromkeys(own))).novel_events()))
                     yield from pack(piece, events).to_batches()
 
         return texts.mapInArrow(in_place, PIECES)
 
     def code(piece: pa.Table, log_odds: LogOdds) -> pa.Table:
-        coded = mixer.score(piece["text"].to_pylist(), log_odds)
-        portions = pieces(piece["text"].combine_chunks(), _PIECE_BYTES // 4)
+        texts = piece["text"].chunk(0)
+        coded = mixer.score(texts.dictionary.to_pylist(), log_odds)
+        portions = pieces(texts.dictionary, _PIECE_BYTES // 4)
         found = pa.concat_arrays([look_up(own, lexicon.value) for _, own in portions])
-        return pa.table({"doc_id": piece["doc_id"], "coded": coded, "found": found})
+        by_text = pa.table({"coded": coded, "found": found})
+        return by_text.take(texts.indices).add_column(0, "doc_id", piece["doc_id"])
 
     schema = f"doc_id {key_type}, coded struct<bits:double,n_bytes:long>, found {LOOKED_UP}"
     with storing_each_step(spark, _PIECE_BYTES):

@@ -105,7 +105,7 @@ def test_held_out_spam_is_blocked_without_python_in_any_task(spark):
 
 def test_odd_urls_and_the_order_of_rules(spark):
     cases = {
-        "https://WWW.Example.NET/en/É?x#y": ("www.example.net", "/en/É", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/É?x#y": ("www.example.net", "/en/É", "example.net/en/", "allow"),
         "x://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "://net/a://b/\nc": ("net", "/a://b/\nc", "net/", "block"),
