@@ -40,7 +40,7 @@ PIECES = "rows binary, asked binary"
 
 # Events are tallied times an odd number, which spreads them over the shards and can be undone.
 _UNDO_MULTIPLIER = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
-_SORTED_AT_ONCE, _PENDING_KEYS, _SHARD_KEYS, _CHUNK = 1 << 21, 1 << 21, 1 << 20, 1 << 13
+_SORTED_AT_ONCE, _PENDING_KEYS, _SHARD_KEYS, _CHUNK = 1 << 21, 1 << 21, 1 << 20, 1 << 14
 _CACHE_BITS = 18
 _BIT_LENGTHS = np.array([byte.bit_length() for byte in range(256)])
 
@@ -245,6 +245,8 @@ class ContextCounts:
             return pa.table({"rows": [sink.getvalue().to_pybytes()], "asked": asked})
 
         def unpack(piece: pa.Table, answers: pa.Table) -> pa.Table:
+            # Arrow would hold on to the memory of earlier pieces.
+            pa.default_memory_pool().release_unused()
             asked = unpacked(piece["asked"])
             answered = np.append(unpacked(answers.sort_by("place")["odds"]), np.uint64(0))
 

@@ -22,7 +22,7 @@ from playtally.llm.tallies import run_starts
 from playtally.llm.tasks import struct_of
 from playtally.llm.words import owners_of, ranges, starts_of
 
-_LANES = 256
+_LANES = 192
 _GATES = _UNSEEN, _SEEN = range(2)
 _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
@@ -62,12 +62,13 @@ class _EventOdds:
     """The packed log odds of all an event's cells, along a last axis. Recent ones are kept."""
 
     def __init__(self, log_odds: LogOdds, settings: ContextSettings, n_events: int) -> None:
-        self._log_odds, self._settings, self._recent = log_odds, settings, RecentEvents(n_events)
+        self._log_odds, self._settings = log_odds, settings
+        self._recent = RecentEvents(n_events, max_bits=19)
         self._kept = np.zeros(len(self._recent), f"V{8 * (len(settings.orders) + 1)}")
 
     def of(self, events: np.ndarray) -> np.ndarray:
         slots, new = self._recent.admit(events.ravel())
-        odds = self._kept.take(slots)
+        odds = self._kept.take(slots, mode="wrap")
         found = self._log_odds(self._settings.cells(events.take(new))).T.ravel().view(odds.dtype)
         odds.put(new, found)
         self._kept.put(slots[new], found)
@@ -163,9 +164,10 @@ class ContextMixer:
             for first, end in pairwise([*run_starts(numbers[start : start + _LANES]), len(events)]):
                 own = slice(lanes[start + first], lanes[start + first] + end - first)
                 mix = _Mix(odds[first:end], weights[:, own])
-                outcome = outcomes.take(mix.levels << 9 | prefixes[:, first:end])
+                outcome = outcomes.take(mix.levels << 9 | prefixes[:, first:end], mode="wrap")
                 weights[:, own] += _step(_MIXER_RATE, mix.weight_slopes(outcome.imag))
                 bits[own] += outcome.sum(axis=0).real.sum(axis=1, dtype=np.float64)
+                del mix, outcome
         return struct_of(bits=bits[np.argsort(longest_first)], n_bytes=blocks.n_bytes)
 
     def learn(self, events: np.ndarray, counts: np.ndarray, log_odds: LogOdds) -> None:

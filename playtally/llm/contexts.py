@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from playtally.llm.terms import SPACED_WORDS
 from playtally.llm.words import MULTIPLIER, owners_of, ranges, scramble, starts_of
 
 END = b"\n"
@@ -21,7 +22,6 @@ _BYTE_SHIFT = np.uint64(56)
 _EXACT_HISTORY = np.uint64(0x00FF_FFFF_FFFF_0000)
 _SALTS = scramble(np.arange(_MAX_ORDER + 1, dtype=np.uint64))
 _BLOCKS_AT_ONCE = 256
-_MAX_RECENT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,8 @@ def bytes_of(events: np.ndarray) -> np.ndarray:
 class RecentEvents:
     """A table of events in which each has one possible slot, to spare work on those that recur."""
 
-    def __init__(self, n_expected: int) -> None:
-        self._unused_bits = 64 - min(max(int(n_expected).bit_length(), 1), _MAX_RECENT_BITS)
+    def __init__(self, n_expected: int, max_bits: int) -> None:
+        self._unused_bits = 64 - min(max(int(n_expected).bit_length(), 1), max_bits)
         self._events = np.zeros(1 << 64 - self._unused_bits, np.uint64)
         # An empty slot must name an event of another slot, and event 0 belongs in the first.
         self._events[0] = 1
@@ -77,16 +77,23 @@ class RecentEvents:
         slots = events * MULTIPLIER
         slots >>= self._unused_bits
         slots = slots.view(np.int64)
-        new = np.flatnonzero(self._events.take(slots) != events)
+        new = np.flatnonzero(self._events.take(slots, mode="wrap") != events)
         self._events.put(slots[new], events[new])
         return slots, new
 
 
+def _single_spaced(text: bytes) -> bytes:
+    text = text.translate(SPACED_WORDS).strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text
+
+
 class Blocks:
     """Texts cut into blocks. A text is its words in ASCII lower case, spaced, and then ``END``."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        coded = [b" ".join(text.lower().split()) + END for text in texts]
+        coded = [_single_spaced(text) + END for text in texts]
         self.n_bytes = np.array([len(text) for text in coded], np.int64)
         self.per_text = -(-self.n_bytes // BLOCK)
         data = np.frombuffer((END * _HISTORY).join([b"", *coded, bytes(BLOCK)]), np.uint8)
@@ -129,5 +136,5 @@ class Blocks:
 
     def novel_events(self) -> Iterator[np.ndarray]:
         """Every event of the texts at least once, but few of them again."""
-        recent = RecentEvents(self.n_bytes.sum())
+        recent = RecentEvents(self.n_bytes.sum(), max_bits=21)
         return (events[recent.admit(events)[1]] for events in self.events(at_once=1))

@@ -132,7 +132,7 @@ def score_texts(
     def code(piece: pa.Table, log_odds: LogOdds) -> pa.Table:
         texts = piece["text"].chunk(0)
         coded = mixer.score(texts.dictionary.to_pylist(), log_odds)
-        portions = pieces(texts.dictionary, _PIECE_BYTES // 4)
+        portions = pieces(texts.dictionary, _PIECE_BYTES // 8)
         found = pa.concat_arrays([look_up(own, lexicon.value) for _, own in portions])
         by_text = pa.table({"coded": coded, "found": found})
         return by_text.take(texts.indices).add_column(0, "doc_id", piece["doc_id"])

@@ -102,21 +102,13 @@ def test_the_baseline_equals_plain_counting(spark, learned, max_lexicon_bytes):
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(learned, monkeypatch):
-    class Verbatim(bytes):
-        """Bytes that the model codes as they are."""
-
-        def lower(self):
-            return self
-
-        def split(self):
-            return [self]
-
     def only_the_last_byte(blocks, numbers, events_of=Blocks.__getitem__):
         events, is_text = events_of(blocks, numbers)
         return events, is_text & (np.arange(contexts.BLOCK) == 10)
 
     monkeypatch.setattr(Blocks, "__getitem__", only_the_last_byte)
-    texts = [Verbatim(b"thing oner" + bytes([last])) for last in range(256)]
+    monkeypatch.setattr(contexts, "_single_spaced", bytes)
+    texts = [b"thing oner" + bytes([last]) for last in range(256)]
     bits = learned[0].mixer.score(texts, in_memory(learned[0])).field("bits").to_numpy()
     assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
