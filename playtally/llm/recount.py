@@ -128,7 +128,8 @@ def _added_up(
 ) -> pa.RecordBatch:
     (source, stripe), totals = cell, np.zeros(_STRIPE_SLOTS, np.int64)
     for batch in partials:
-        np.add.at(totals, batch["slots"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+        slots, counts = (batch[name].flatten().to_numpy() for name in ("slots", "counts"))
+        np.add.at(totals, slots % _STRIPE_SLOTS, counts)
     slots = np.flatnonzero(totals)
     keys = lexicon.keys.take(stripe.as_py() * _STRIPE_SLOTS + slots)
     sources = pa.repeat(source, len(slots))
