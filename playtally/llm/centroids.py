@@ -7,6 +7,7 @@ import numpy as np
 _SPLIT_ITERATIONS = 6
 _NEAR_LINKS = 24
 _ENTRY_POINTS = 32
+_STEPS_PER_BEAM = 16
 _CELLS_AT_ONCE = 1 << 20
 
 
@@ -44,6 +45,11 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate(halves)
 
 
+def _n_expanded(width: int) -> int:
+    """A wide walk follows the links of several centroids in each step."""
+    return -(-width // _STEPS_PER_BEAM)
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Each centroid is linked to its nearest ones and to those 1, 2, 4, ... places further on.
@@ -68,27 +74,31 @@ class CentroidGraph:
 
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids that a best-first walk finds, and their distances."""
-        cells = max(len(self.centroids) // 8, self.links.shape[1] * self.centroids.shape[1], width)
+        count, dimensions = self.centroids.shape
+        width = min(width, count)
+        cells = max(count // 8, min(self.links.shape[1] * _n_expanded(width), count) * dimensions)
         found = [self._walk(chunk, width) for chunk in row_chunks(queries, cells)]
         return tuple(np.concatenate(part) for part in zip(*found))
 
     def _walk(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         count, rows = len(self.centroids), np.arange(len(queries))[:, None]
-        beam = np.zeros((len(queries), min(width, count)), np.intp)
+        beam = np.zeros((len(queries), width), np.intp)
         distances, is_open = np.full(beam.shape, np.inf), np.zeros(beam.shape, bool)
         seen = np.zeros((len(queries), count), bool)
         reached = np.tile(np.arange(0, count, -(-count // _ENTRY_POINTS)), (len(queries), 1))
         while True:
-            is_new = ~seen[rows, reached]
+            is_new = ~seen[rows, reached] & (np.diff(reached, axis=1, prepend=-1) != 0)
             seen[rows, reached] = True
-            measured = np.linalg.norm(self.centroids[reached] - queries[:, None], axis=2)
-            distances = np.hstack([distances, np.where(is_new, measured, np.inf)])
+            gaps = self.centroids[reached[is_new]] - queries[np.nonzero(is_new)[0]]
+            measured = np.full(reached.shape, np.inf)
+            measured[is_new] = np.linalg.norm(gaps, axis=1)
+            distances = np.hstack([distances, measured])
             best = np.argsort(distances, axis=1, kind="stable")[:, : beam.shape[1]]
             distances = distances[rows, best]
             beam = np.hstack([beam, reached])[rows, best]
             is_open = np.hstack([is_open, is_new])[rows, best]
             if not is_open.any():
                 return beam, distances
-            nearest_open = is_open.argmax(axis=1, keepdims=True)
+            nearest_open = np.argsort(~is_open, axis=1, kind="stable")[:, : _n_expanded(width)]
             is_open[rows, nearest_open] = False
-            reached = self.links[beam[rows, nearest_open][:, 0]]
+            reached = np.sort(self.links[beam[rows, nearest_open]].reshape(len(queries), -1))
