@@ -10,6 +10,7 @@ from playtally.plans.balances import jobs as balances
 from playtally.plans.churn.jobs import publish_churn
 from playtally.plans.gameplay import jobs as gameplay
 from playtally.plans.maintenance import jobs as maintenance
+from playtally.plans.maintenance import landing
 from playtally.plans.maintenance.compaction import compact
 from playtally.plans.quality.jobs import check_tables, validate_rounds
 from playtally.plans.sketches.jobs import store_audience_sketches
@@ -60,12 +61,15 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-dashboard": gameplay.load_dashboard_day,
     "load-warehouse": gameplay.load_warehouse_day,
     "backfill-dashboard": gameplay.backfill_dashboard,
+    "backfill-warehouse": gameplay.backfill_warehouse,
     "report-balances": balances.report_balances,
     "create-balance-archive": balances.create_balance_archive,
     "archive-balances": balances.archive_balances,
     "check-tables": check_tables,
     "validate-rounds": validate_rounds,
     "store-sketches": store_audience_sketches,
+    "create-round-history": landing.create_round_history,
+    "land-rounds": landing.land_rounds,
     "reload-levels": maintenance.reload_daily_levels,
     "upsert-profiles": maintenance.upsert_profiles,
     "upsert-sessions": maintenance.upsert_sessions,

@@ -1,6 +1,7 @@
 """Load the level dashboard table: one day at a time, or a range of dates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.progress import Progress
 from playtally.sources.snapshots import publish_snapshot, table_name_for
 from playtally.sources.telemetry import Source, read_checked
-from playtally.sources.workspace import materialize
+from playtally.sources.workspace import materialize, stored_briefly
 
 DASHBOARD_SCHEMA = """
     application_cd bigint, application_family_name string, market_cd string, round_start_dt date,
@@ -85,6 +86,10 @@ def load_dashboard_day(
     return dashboard.read(dates)
 
 
+def _report(facts: DataFrame, tables: DashboardInputs) -> DataFrame:
+    return level_report(facts, tables.sessions(), tables.usage(), visits=tables.visits())
+
+
 def load_warehouse_day(
     spark: SparkSession,
     target: str,
@@ -102,9 +107,7 @@ def load_warehouse_day(
     table = CatalogTable(spark, target, DAY, StructType.fromDDL(DASHBOARD_SCHEMA))
     tables = DashboardInputs(spark, data_dir, [day], sources=inputs)
     tables.check()
-    facts = materialize(tables.facts())
-    report = level_report(facts, tables.sessions(), tables.usage(), visits=tables.visits())
-    table.replace(report, day)
+    table.replace(_report(materialize(tables.facts()), tables), day)
     return control_totals(table.read())
 
 
@@ -121,6 +124,46 @@ def _steps(rounds_per_date: dict[date, int], rounds_per_step: int) -> list[list[
     return steps
 
 
+@dataclass(frozen=True)
+class _Backfill:
+    """A range of dates to rebuild step by step. An open end is the first or last date of play."""
+
+    first: date | None
+    last: date | None
+    rounds_per_step: int
+
+    def __post_init__(self) -> None:
+        if self.first and self.last and self.first > self.last:
+            raise ValueError(f"the range from {self.first} to {self.last} is empty")
+
+    def run(
+        self,
+        rounds: DataFrame,
+        stored: Collection[date],
+        progress_dir: str,
+        load: Callable[[list[date]], None],
+    ) -> None:
+        """Load the dates that have rounds or are ``stored``, unless a stopped run finished them."""
+        range_name = f"{self.first or 'start'}_{self.last or 'end'}"
+        progress = Progress(rounds.sparkSession, child(progress_dir, range_name))
+        if self.first:
+            rounds = rounds.where(F.col(DAY) >= self.first)
+        if self.last:
+            rounds = rounds.where(F.col(DAY) <= self.last)
+        played = dict(rounds.groupBy(DAY).count().collect())
+        first = self.first or min(played, default=date.max)
+        last = self.last or max(played, default=date.min)
+        stale = {day: 0 for day in stored if first <= day <= last}
+        done = progress.done()
+        pending = {day: count for day, count in (stale | played).items() if str(day) not in done}
+
+        for dates in _steps(pending, self.rounds_per_step):
+            load(dates)
+            for day in dates:
+                progress.record(str(day))
+        progress.finish()
+
+
 def backfill_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -133,27 +176,42 @@ def backfill_dashboard(
 
     Called again with the same range after a stop, it skips the dates that were finished.
     """
-    first, last = parse_date(first_date), parse_date(last_date)
-    if first and last and first > last:
-        raise ValueError(f"the range from {first} to {last} is empty")
+    backfill = _Backfill(parse_date(first_date), parse_date(last_date), rounds_per_step)
     table = dashboard_table(spark, output_dir)
-    range_name = f"{first or 'start'}_{last or 'end'}"
-    progress = Progress(spark, child(output_dir, "backfills", range_name))
-
-    rounds = read_checked(spark, data_dir, "rounds")
-    if first:
-        rounds = rounds.where(F.col(DAY) >= first)
-    if last:
-        rounds = rounds.where(F.col(DAY) <= last)
-    played = dict(rounds.groupBy(DAY).count().collect())
-    first, last = first or min(played, default=date.max), last or max(played, default=date.min)
-    stale = {day: 0 for day in table.partitions() if first <= day <= last}
-    done = progress.done()
-    pending = {day: count for day, count in (stale | played).items() if str(day) not in done}
-
-    for dates in _steps(pending, rounds_per_step):
-        load_dates(spark, data_dir, output_dir, dates)
-        for day in dates:
-            progress.record(str(day))
-    progress.finish()
+    backfill.run(
+        read_checked(spark, data_dir, "rounds"),
+        table.partitions(),
+        child(output_dir, "backfills"),
+        lambda dates: load_dates(spark, data_dir, output_dir, dates),
+    )
     return table.read()
+
+
+def backfill_warehouse(
+    spark: SparkSession,
+    target: str,
+    inputs: Mapping[str, Source],
+    progress_dir: str,
+    first_date: DateArgument = None,
+    last_date: DateArgument = None,
+    data_dir: str | None = None,
+    rounds_per_step: int = ROUNDS_PER_STEP,
+) -> DataFrame:
+    """Rebuild a range of dates in an existing catalog table, and return its control totals.
+
+    Inputs and checks are those of ``load_warehouse_day``. Dates outside the range keep their files,
+    and one inside it that no longer has rows is cleared. Finished dates are noted per target in
+    ``progress_dir``, so the same call carries on after a stop.
+    """
+    backfill = _Backfill(parse_date(first_date), parse_date(last_date), rounds_per_step)
+    table = CatalogTable(spark, target, DAY, StructType.fromDDL(DASHBOARD_SCHEMA))
+    history = DashboardInputs(spark, data_dir, sources=inputs)
+    history.check()
+
+    def load(dates: list[date]) -> None:
+        tables = replace(history, dates=dates)
+        with stored_briefly(tables.facts()) as facts:
+            table.replace_dates(_report(facts, tables), dates)
+
+    backfill.run(history.rounds(), table.dates(), child(progress_dir, target), load)
+    return control_totals(table.read())

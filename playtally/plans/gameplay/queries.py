@@ -1,10 +1,14 @@
 """Run the level dashboard and its stages on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from playtally.entities.rounds import DAY
 from playtally.plans.gameplay import attribution, dashboard, facts, jobs
 from playtally.plans.gameplay.inputs import DashboardInputs
 from playtally.settings import PINNED_PROCESS_DATE
+from playtally.sources.entries import Definition, Entry
+from playtally.sources.snapshots import table_name_for
 from playtally.sources.workspace import materialize, new_folder
 
 
@@ -47,3 +51,13 @@ def gameplay_level_report_as_written(spark: SparkSession, data_dir: str) -> Data
 def gameplay_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a level dashboard table for the whole history, and read it back."""
     return jobs.backfill_dashboard(spark, data_dir, new_folder(spark, "dashboard"))
+
+
+def warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a catalog dashboard table with the whole history, and give its control totals."""
+    path = new_folder(spark, "warehouse-dashboard")
+    name = table_name_for(spark, "level_dashboard", path)
+    schema = StructType.fromDDL(jobs.DASHBOARD_SCHEMA)
+    Entry(spark, name).create(Definition(path, schema, partition_column=DAY))
+    progress_dir = new_folder(spark, "progress")
+    return jobs.backfill_warehouse(spark, name, {}, progress_dir, data_dir=data_dir)

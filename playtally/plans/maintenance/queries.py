@@ -13,11 +13,12 @@ from playtally.functions.conditions import holds, or_zero
 from playtally.functions.timestamps import timestamp_literal
 from playtally.operators.joins import numbered_stack, stack
 from playtally.plans.churn.jobs import ChurnTable
-from playtally.plans.maintenance import compaction, jobs, purge, reload, upserts
+from playtally.plans.maintenance import compaction, jobs, landing, purge, reload, upserts
 from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
 from playtally.sources.files import child
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.retention import DEFAULT_RETENTION, expire
+from playtally.sources.snapshots import table_name_for
 from playtally.sources.telemetry import read_table, read_tables
 from playtally.sources.workspace import materialize, new_folder
 
@@ -39,6 +40,17 @@ def compact_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.control_totals(compaction.compact(spark, arrivals, compacted))
 
 
+def nightly_round_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land rounds in a catalog table, miss a night, catch up, and total what each run added."""
+    path = new_folder(spark, "round-history")
+    name = table_name_for(spark, "round_history", path)
+    landing.create_round_history(spark, name, path)
+    first_night = PINNED_PROCESS_DATE - timedelta(days=2)
+    landing.land_rounds(spark, data_dir, name, first_night, all_arrivals=True)
+    landing.land_rounds(spark, data_dir, name, PINNED_PROCESS_DATE)
+    return landing.landing_totals(spark.table(name))
+
+
 def late_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a daily level table, reload the dates that later arrivals touch, and read it back."""
     rounds, path = read_table(spark, data_dir, "rounds"), new_folder(spark, "daily-levels")

@@ -1,6 +1,6 @@
 """Load dates into a table that is already defined in the catalog, by its name."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 from playtally.sources.entries import Entry
 from playtally.sources.schemas import SchemaError, require_columns
+from playtally.sources.workspace import stored_briefly
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,18 @@ class CatalogTable:
         rows = self.spark.table(self.name)
         return rows if dates is None else self._on(rows, dates)
 
+    def dates(self, among: Collection[date] | None = None) -> set[date]:
+        """The dates that have rows now, whatever this session has read before."""
+        self.spark.catalog.refreshTable(self.name)
+        return self._dates_of(self.read(among)) - {None}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, of old dates or new ones. Readers of the name see them when this returns.
 
         Raises ``SchemaError`` before any write unless the rows have exactly the table's columns.
         """
         self._require_fit(rows)
-        # ``DataFrameWriter.insertInto`` would ignore this option.
-        option, value = files.own_attempt()
-        self.spark.sql(
-            f"INSERT INTO IDENTIFIER(:name) WITH ('{option}' = '{value}') SELECT * FROM {{rows}}",
-            args={"name": self.name},
-            rows=rows.select(*self.read().columns).hint("rebalance", self.column),
-        )
+        self._insert("INTO", self._by_date(rows))
 
     def append_missing(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Append the rows of those ``dates`` that the table lacks. No others are even computed.
@@ -60,27 +61,69 @@ class CatalogTable:
         date that the table lacks is the remains of a stopped run, and is replaced, not added to.
         """
         self._require_fit(rows)
-        self.spark.catalog.refreshTable(self.name)
-        stored = {day for (day,) in self.read(dates).select(self.column).distinct().collect()}
-        missing = set(dates) - stored
+        missing = set(dates) - self.dates(dates)
         folders = files.names_in(self.spark, Entry(self.spark, self.name).location())
-        begun = {day for day in missing if f"{self.column}={day}" in folders}
-        for day in sorted(begun):
-            self.replace(rows, day)
+        if begun := {day for day in missing if f"{self.column}={day}" in folders}:
+            self._replace_all(rows, begun, outdated=begun)
         if untouched := missing - begun:
             self.append(self._on(rows, untouched))
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows whose key their date doesn't hold yet; rows with one key are copies.
+
+        Late rows thereby land once, however often they are offered and wherever a run was stopped.
+        No stored file changes, and of the table only the keys of the offered dates are read. Null
+        keys equal each other. A row without a date raises ``ValueError`` before any write.
+        """
+        self._require_fit(rows)
+        identity = [self.column, *keys]
+        with stored_briefly(rows.dropDuplicates(identity)) as offered:
+            dates = self._dates_of(offered)
+            if None in dates:
+                raise ValueError(f"table {self.name} takes no rows without a {self.column}")
+            stored = self.dates(dates)
+            self.append_missing(offered, dates - stored)
+            if stored:
+                known = self.read(stored).select(*identity)
+                self.append(join_null_safe(self._on(offered, stored), known, identity, "left_anti"))
+
     def replace(self, rows: DataFrame, day: date) -> None:
         """Make the rows of one date its only ones; if there are none, the date is cleared."""
         names = [name for name in self.read().columns if name.lower() != self.column]
-        option, value = files.own_attempt()
+        own = self._on(rows, [day]).select(*names).hint("rebalance")
+        self._insert("OVERWRITE", own, f"PARTITION ({self.column} = DATE '{day}')")
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """``replace`` for many dates in one write.
+
+        The rows are computed once, and completely before the table changes. After a stop during
+        the change itself, some dates may be old or missing until the call is repeated.
+        """
+        self._require_fit(rows)
+        self._replace_all(rows, dates, outdated=self.dates(dates))
+
+    def _replace_all(self, rows: DataFrame, dates: Collection[date], outdated: set[date]) -> None:
+        """Spark skips a date that gets no rows, so those among the ``outdated`` are cleared."""
+        with stored_briefly(self._on(rows, dates)) as offered:
+            self._insert("OVERWRITE", self._by_date(offered), partitionOverwriteMode="dynamic")
+            for day in sorted(outdated - self._dates_of(offered)):
+                self.replace(offered, day)
+
+    def _insert(self, how: str, rows: DataFrame, partition: str = "", **options: str) -> None:
+        # ``DataFrameWriter.insertInto`` would ignore the options.
+        settings = ", ".join(f"'{k}' = '{v}'" for k, v in [files.own_attempt(), *options.items()])
         self.spark.sql(
-            f"INSERT OVERWRITE TABLE IDENTIFIER(:name) WITH ('{option}' = '{value}') "
-            f"PARTITION ({self.column} = DATE '{day}') SELECT * FROM {{rows}}",
+            f"INSERT {how} IDENTIFIER(:name) WITH ({settings}) {partition} SELECT * FROM {{rows}}",
             args={"name": self.name},
-            rows=self._on(rows, [day]).select(*names).hint("rebalance"),
+            rows=rows,
         )
 
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.read().columns).hint("rebalance", self.column)
+
+    def _dates_of(self, rows: DataFrame) -> set[date | None]:
+        return {day for (day,) in rows.select(self.column).distinct().collect()}
+
     def _on(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
         return rows.where(F.col(self.column).isin(sorted(dates)))
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from playtally.cli import main
 from playtally.plans.balances.jobs import archive_balances
+from playtally.plans.maintenance.landing import land_rounds
 from playtally.sources.catalog import CatalogTable
 from playtally.sources.entries import Entry
 from playtally.sources.schemas import SchemaError
-from tests.rows import a_balance, a_snapshot, at, data_files, day, values, write_tables
+from tests.rows import a_balance, a_round, a_snapshot, at, data_files, day, values, write_tables
 
 
 def dated(spark, *rows):
@@ -55,6 +56,12 @@ def test_rows_that_do_not_fit_are_refused_before_any_write(spark):
             table.append(misfit)
         with pytest.raises(SchemaError):
             table.append_missing(misfit, [day(0)])
+        with pytest.raises(SchemaError):
+            table.append_new(misfit, ["n"])
+        with pytest.raises(SchemaError):
+            table.replace_dates(misfit, [day(0)])
+    with pytest.raises(ValueError, match="without a dt"):
+        table.append_new(rows.union(rows.withColumn("dt", F.lit(None).cast("date"))), ["n"])
     assert data_files(folder_of(table)) == []
 
 
@@ -81,6 +88,58 @@ def test_a_rerun_after_a_kill_leaves_one_copy_of_each_date(spark, tmp_path, kill
     assert served(table) == [(day(0), 1), (day(0), 2), (day(1), 3)]
 
 
+def test_late_rows_land_once_beside_the_stored_files(spark):
+    table = defined(spark)
+    table.append(dated(spark, (0, 1), (0, None)))
+    before = data_files(folder_of(table))
+    # What a killed append leaves: files of a date that the catalog hasn't heard of.
+    dated(spark, (1, 1)).drop("dt").write.parquet(str(folder_of(table) / f"dt={day(1)}"))
+    offered = dated(spark, (0, 1), (0, None), (0, 2), (0, 2), (1, 1), (1, 3), (2, 1))
+    expected = values(offered.distinct(), "dt", "n")
+    for rows in (offered, offered, dated(spark)):
+        table.append_new(rows, ["n"])
+        assert served(table) == expected
+    assert set(before) <= set(data_files(folder_of(table)))
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_several_dates_are_replaced_or_cleared_and_no_other(spark, configure, mode):
+    configure({"spark.sql.sources.partitionOverwriteMode": mode})
+    table, dates = defined(spark), [day(1), day(2), day(3)]
+    table.append(dated(spark, (0, 1), (1, 1), (2, 1)))
+    old, kept = served(table), data_files(folder_of(table) / f"dt={day(0)}")
+    rows = dated(spark, (0, 9), (1, 2), (1, 2), (3, 3))
+    breaks = F.when(F.col("n") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("note"))
+    with pytest.raises(PySparkException):
+        table.replace_dates(rows.withColumn("note", breaks), dates)
+    assert served(table) == old
+    table.replace_dates(rows, dates)
+    assert served(table) == [(day(0), 1), (day(1), 2), (day(1), 2), (day(3), 3)]
+    table.replace_dates(dated(spark), dates)
+    assert served(table) == [(day(0), 1)] and set(kept) <= set(data_files(folder_of(table)))
+
+
+def test_a_night_lands_late_rounds_and_those_of_a_missed_night(spark, tmp_path):
+    def arrived(name, played, received):
+        return a_round(name, at(days=played), received_dttm=at(days=received))
+
+    late = arrived("late", -9, 0)
+    rounds = [arrived("old", -9, -9), arrived("seen", -2, -2), arrived("missed", -2, -1)]
+    data = write_tables(tmp_path / "in", rounds=[*rounds, late, late, arrived("next", 0, 1)])
+    main(["create-round-history", "--table", "landed", "--location", str(tmp_path / "landed")])
+    options = ["--table", "landed", "--data-dir", data, "--process-date", str(day(-2))]
+    main(["land-rounds", *options, "--all-arrivals"])
+    for _ in range(2):
+        added = land_rounds(spark, data, "landed", day(0))
+        assert values(added) == [(day(-9), day(0), 1, 1), (day(-2), day(0), 1, 1)]
+    assert values(spark.table("landed"), "round_uuid", "landed_dt") == [
+        ("late", day(0)),
+        ("missed", day(0)),
+        ("old", day(-2)),
+        ("seen", day(-2)),
+    ]
+
+
 def test_a_failed_append_shows_no_date(spark):
     table, rows = defined(spark), dated(spark, (0, 1), (1, 2))
     breaks = F.when(F.col("n") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("note"))

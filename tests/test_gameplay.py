@@ -190,3 +190,30 @@ def test_a_backfill_resumes_if_stopped_and_starts_over_if_finished(spark, tmp_pa
     repeated = jobs.backfill_dashboard(spark, data, output, day(-2), DAY)
     assert values(repeated, "round_start_dt", "round_result_cd") == expected
     assert loaded[-1] == [day(-2), day(-1), DAY]
+
+
+def test_a_warehouse_backfill_resumes_and_keeps_to_its_range(spark, tmp_path, monkeypatch):
+    spark.sql(
+        f"CREATE TABLE refilled ({jobs.DASHBOARD_SCHEMA}) USING orc PARTITIONED BY (round_start_dt)"
+    )
+    loaded, replace_dates = [], jobs.CatalogTable.replace_dates
+
+    def backfill(*arguments, **options):
+        return jobs.backfill_warehouse(spark, "refilled", {}, str(tmp_path), *arguments, **options)
+
+    def stop_at_the_second_step(table, rows, dates):
+        loaded.append(dates)
+        if len(loaded) == 2:
+            raise InterruptedError
+        replace_dates(table, rows, dates)
+
+    backfill(data_dir=history(tmp_path / "old", [-3, -2, -1, 0], "quit"))
+    data = history(tmp_path / "new", [-3, -2, 0])
+    monkeypatch.setattr(jobs.CatalogTable, "replace_dates", stop_at_the_second_step)
+    with pytest.raises(InterruptedError):
+        backfill(day(-2), DAY, data, rounds_per_step=1)
+    totals = backfill(day(-2), DAY, data, rounds_per_step=1)
+    assert loaded == [[day(-2), day(-1)], [DAY], [DAY]]
+    expected = [(day(-3), "quit"), (day(-2), "win"), (DAY, "win")]
+    assert values(spark.table("refilled"), "round_start_dt", "round_result_cd") == expected
+    assert values(totals, "round_start_dt", "total_rounds") == [(when, 1) for when, _ in expected]
