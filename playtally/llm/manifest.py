@@ -11,7 +11,7 @@ Texts are hashed where they are read. Only digests are shuffled, as 32 bytes eac
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.conditions import holds, or_zero
@@ -20,6 +20,7 @@ from playtally.llm.columns import spread_copies
 from playtally.llm.tasks import broadcast_if_few
 from playtally.operators.joins import join_null_safe, stack
 from playtally.operators.ordered import before, scan
+from playtally.sources.files import child
 from playtally.sources.workspace import materialize
 
 _PROOF = "array<struct<left:array<binary>,right:array<binary>>>"
@@ -177,6 +178,43 @@ def build_manifest(rows: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     return Manifest(layout, leaves, levels, materialize(proven), root)
 
 
+def save_manifest(manifest: Manifest, path: str) -> None:
+    """Keep a manifest beyond this application, in a new folder. It holds digests, and no texts.
+
+    The header is written last, so a folder that a stopped run left behind can't be loaded.
+    """
+    manifest.leaves.write.parquet(child(path, "leaves"))
+    manifest.groups.write.parquet(child(path, "groups"))
+    for number, level in enumerate(manifest.levels):
+        level.write.parquet(child(path, "levels", str(number)))
+    layout = manifest.layout
+    header = manifest.leaves.sparkSession.range(0, 1, 1, 1).select(
+        F.lit(list(layout.fields)).alias("fields"),
+        *(F.lit(getattr(layout, name)).alias(name) for name in ("key", "group", "arity")),
+        F.lit(len(manifest.levels)).alias("n_levels"),
+        F.lit(manifest.root).cast("string").alias("root"),
+    )
+    header.write.parquet(child(path, "header"))
+
+
+def load_manifest(spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+    """A saved manifest, to audit a copy with when the original rows are no longer at hand.
+
+    Whoever can change a copy may be able to replace its manifest too. Given the root from a source
+    of its own, another root raises ``ValueError``; forged digests below it fail their proofs.
+    """
+
+    def part(*names: str) -> DataFrame:
+        return spark.read.parquet(child(path, *names))
+
+    header = part("header").first()
+    if trusted_root is not None and header.root != trusted_root.lower():
+        raise ValueError(f"the manifest at {path} has the root {header.root}, not {trusted_root}")
+    layout = ManifestLayout(tuple(header.fields), header.key, header.group, header.arity)
+    levels = [part("levels", str(number)) for number in range(header.n_levels)]
+    return Manifest(layout, part("leaves"), levels, part("groups"), header.root)
+
+
 def _proven(leaves: DataFrame, manifest: Manifest, *carried: str) -> DataFrame:
     groups = manifest.groups.select("tree", "subroot", F.col("proof").alias("upper_proof"))
     proof = F.transform(

@@ -3,11 +3,20 @@
 import hashlib
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playtally.llm.bitmaps import build_bitmaps, with_ranks
-from playtally.llm.manifest import ManifestLayout, audit, build_manifest, inclusion_proofs
+from playtally.llm.manifest import (
+    ManifestLayout,
+    audit,
+    build_manifest,
+    inclusion_proofs,
+    load_manifest,
+    save_manifest,
+)
 from tests.llm.corpus import prose, table
 from tests.rows import values
 
@@ -98,9 +107,29 @@ def test_an_audit_finds_every_kind_of_difference(spark):
     ]
 
 
-def test_an_empty_table_has_no_root(spark):
+def test_a_saved_manifest_audits_a_copy_and_a_forged_one_does_not(spark, tmp_path):
+    rows = [(n, "web", "de" if n else None, 3, f"text {n}") for n in range(4)]
+    built = build_manifest(table(spark, rows, SCHEMA), ManifestLayout(arity=2))
+    save_manifest(built, str(tmp_path))
+    loaded = load_manifest(spark, str(tmp_path), built.root)
+    assert loaded.layout == built.layout and proofs(loaded) == plain_proofs(rows, arity=2)
+    with pytest.raises(ValueError, match="has the root"):
+        load_manifest(spark, str(tmp_path), sha("another"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_manifest(built, str(tmp_path))
+
+    # A text that is altered for the test, with its leaf forged to match.
+    copy = table(spark, [*rows[:3], (3, "web", "de", 3, "other")], SCHEMA)
+    leaves = loaded.leaves.drop("digest").join(built.layout.leaves(copy).drop("group"), "id")
+    found = audit(replace(loaded, leaves=leaves), copy)
+    assert values(found, "doc_id", "verified") == [(n, n < 3) for n in range(4)]
+
+
+def test_an_empty_table_has_no_root(spark, tmp_path):
     nothing = table(spark, [], SCHEMA)
     manifest = build_manifest(nothing)
+    save_manifest(manifest, str(tmp_path))
+    assert proofs(load_manifest(spark, str(tmp_path))) == []
     assert manifest.root is None and audit(manifest, nothing).collect() == []
     with pytest.raises(ValueError, match="two children"):
         ManifestLayout(arity=1)
