@@ -4,7 +4,7 @@ The trees see the URL's spelling and, for each of its affixes, how often labelle
 affix were blocked. Everything is built-in Spark, and only the URL column is read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from playtally.functions.conditions import or_zero
 from playtally.llm.boosting import BoostingSettings, Forest, fit_forest
 from playtally.llm.sampling import bounded_sample
-from playtally.llm.tasks import broadcast_if_few
 from playtally.llm.urls import (
     ALLOW,
     BLOCK,
@@ -30,21 +29,42 @@ _FOLDS = 5
 # An affix's share of blocked URLs is pulled toward the overall share as if by so many URLs.
 _PRIOR_URLS = 5
 _MAX_BROADCAST_AFFIXES = 200_000
+# The URLs that share an affix are spread over up to this many tasks when they must be shuffled.
+_SALTS = 1024
 
 
 @dataclass(frozen=True)
 class AffixStatistics:
-    """For the hash of each ``affix``, its labelled and ``blocked`` URLs by fold; stored."""
+    """For the hash of each ``affix`` of a ``kind``, its labelled and ``blocked`` URLs by fold.
+
+    ``counts`` is stored, and ``sizes`` has its number of rows for each kind.
+    """
 
     counts: DataFrame
+    sizes: Mapping[str, int]
     blocked_share: float
+    max_broadcast_affixes: int = _MAX_BROADCAST_AFFIXES
+
+    def _with_counts(self, rows: DataFrame, urls: DataFrame, kind: str, affix: Column) -> DataFrame:
+        """Join the counts of one kind of affix, under that name, to rows that come from ``urls``.
+
+        Beyond the broadcast, each distinct affix and salt fetches its counts once, and the rows
+        meet those by both. A domain that holds most of the URLs is thereby split evenly.
+        """
+        counts = self.counts.where(F.col("kind") == kind).drop("kind")
+        same_affix = affix == F.col(f"{kind}.affix")
+        if self.sizes.get(kind, 0) <= self.max_broadcast_affixes:
+            return rows.join(F.broadcast(counts).alias(kind), same_affix, "left")
+        salt = F.pmod(F.xxhash64(*urls.columns), F.lit(_SALTS))
+        asked = urls.select(affix.alias("affix"), salt.alias("salt")).distinct()
+        answers = asked.join(counts, "affix").alias(kind)
+        return rows.join(answers, same_affix & (salt == F.col(f"{kind}.salt")), "left")
 
     def with_features(self, urls: DataFrame, left_out: Column | None = None) -> DataFrame:
         """Add ``features`` to rows of ``url_parts``: the lexical ones, then two per affix.
 
-        A table that outgrows the broadcast is joined, and Spark then splits the common affixes.
+        URLs are shuffled only for a kind of affix that is too numerous to broadcast.
         """
-        counts = broadcast_if_few(self.counts, _MAX_BROADCAST_AFFIXES)
         joined, features = urls, list(lexical_features().values())
 
         def total(by_fold: str) -> Column:
@@ -52,7 +72,7 @@ class AffixStatistics:
             return or_zero(sum(F.col(by_fold)[fold] for fold in range(_FOLDS)) - own)
 
         for kind, affix in _hashed_affixes().items():
-            joined = joined.join(counts.alias(kind), affix == F.col(f"{kind}.affix"), "left")
+            joined = self._with_counts(joined, urls, kind, affix)
             labelled, blocked = total(f"{kind}.labelled"), total(f"{kind}.blocked")
             share = (blocked + _PRIOR_URLS * self.blocked_share) / (labelled + _PRIOR_URLS)
             features += [share, labelled / (labelled + _PRIOR_URLS)]
@@ -84,10 +104,13 @@ def _count_affixes(examples: DataFrame) -> DataFrame:
     def by_fold(condition: Column) -> Column:
         return F.array(*(F.count_if(condition & (F.col("fold") == n)) for n in range(_FOLDS)))
 
-    affix = F.explode(F.array(*_hashed_affixes().values())).alias("affix")
+    kinds = [
+        F.struct(F.lit(kind).alias("kind"), affix.alias("affix"))
+        for kind, affix in _hashed_affixes().items()
+    ]
     return materialize(
-        examples.select(affix, _fold().alias("fold"), "label")
-        .groupBy("affix")
+        examples.select(F.inline(F.array(*kinds)), _fold().alias("fold"), "label")
+        .groupBy("kind", "affix")
         .agg(by_fold(F.lit(True)).alias("labelled"), by_fold(F.col("label") == 1).alias("blocked"))
     )
 
@@ -118,7 +141,9 @@ def fit_url_model(
         .agg(F.max("label").alias("label"))
     )
     total, blocked = examples.agg(F.count("*"), or_zero(F.sum("label"))).first()
-    statistics = AffixStatistics(_count_affixes(examples), (blocked + 1) / (total + 2))
+    counts = _count_affixes(examples)
+    sizes = dict(counts.groupBy("kind").count().collect())
+    statistics = AffixStatistics(counts, sizes, (blocked + 1) / (total + 2))
     sample = statistics.with_features(bounded_sample(examples, "url", max_examples, total), _fold())
     forest = fit_forest(materialize(sample.select("features", "label")), settings)
     return UrlModel(statistics, forest)

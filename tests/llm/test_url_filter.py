@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -103,6 +104,20 @@ def test_held_out_spam_is_blocked_without_python_in_any_task(spark):
     assert np.mean([(verdict == "block") == unseen[n][1] for n, verdict in found]) > 0.98
 
 
+def test_affixes_beyond_the_broadcast_give_the_same_features_in_even_tasks(spark, configure):
+    model = fit_url_model(labelled(spark, [made_up(n) for n in range(300)]), BoostingSettings(0))
+    urls = [made_up(n)[0] for n in range(600)] + [made_up(7)[0]] * 1400 + [None]
+    parsed = pages(spark, urls).select("page_id", "url").withColumns(url_parts(F.col("url")))
+    expected = values(model.statistics.with_features(parsed), "page_id", "features")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joined = replace(model.statistics, max_broadcast_affixes=10).with_features(parsed)
+    assert values(joined, "page_id", "features") == expected
+    joins = Counter(step.name for step in planned_steps(spark, lambda: [joined]))
+    assert joins["BroadcastHashJoin"] == 2 and joins["SortMergeJoin"] == 4
+    tasks = Counter(task for task, _ in joined.select(F.spark_partition_id(), "features").collect())
+    assert max(tasks.values()) < len(urls) / 5
+
+
 def test_odd_urls_and_the_order_of_rules(spark):
     cases = {
         "http://WWW.Example.NET/en/É?x#y": ("www.example.net", "/en/É", "example.net/en/", "allow"),
