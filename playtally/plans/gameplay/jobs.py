@@ -76,11 +76,13 @@ def load_dashboard_day(
 ) -> DataFrame:
     """Replace one date of the dashboard table, by default yesterday, and read that date back.
 
-    With a ``table`` name, the dashboard is also kept registered in the catalog.
+    With a ``table`` name, the dashboard is also kept registered in the catalog, with its current
+    columns. Nothing is written if that name can't stand for it.
     """
-    dates = [resolve_process_date(process_date)]
+    dates, dashboard = [resolve_process_date(process_date)], dashboard_table(spark, output_dir)
+    if table:
+        dashboard.require_registrable(table)
     load_dates(spark, data_dir, output_dir, dates)
-    dashboard = dashboard_table(spark, output_dir)
     if table:
         dashboard.register(table)
     return dashboard.read(dates)

@@ -14,7 +14,7 @@ from playtally.sources.entries import Definition, Entry
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.snapshots import publish_snapshot, table_name_for
 from playtally.sources.telemetry import read_table
-from playtally.sources.workspace import new_folder
+from playtally.sources.workspace import materialize, new_folder
 
 
 def _as_loaded_overnight(rounds: DataFrame) -> PartitionedTable:
@@ -57,3 +57,19 @@ def replace_date(spark: SparkSession, data_dir: str) -> DataFrame:
     name = table_name_for(spark, "daily_levels", table.path)
     table.register(name)
     return spark.table(name).select(*table.schema.names)
+
+
+def evolve_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a column to a registered table's later dates, retire another, and read it by name."""
+    rows = materialize(daily_levels(read_table(spark, data_dir, "rounds"), reloaded=False))
+    path = new_folder(spark, "daily-levels")
+    name = table_name_for(spark, "daily_levels", path)
+    for layout in (
+        rows.where(F.col(DAY) < PINNED_PROCESS_DATE).drop("players"),
+        rows.where(F.col(DAY) == PINNED_PROCESS_DATE),
+        rows.where(F.col(DAY) > PINNED_PROCESS_DATE).drop("reloaded"),
+    ):
+        table = PartitionedTable.like(layout, path, DAY)
+        table.append(layout)
+        table.register(name)
+    return spark.table(name).select(*table.schema.names)

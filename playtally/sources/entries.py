@@ -1,16 +1,20 @@
 """Read and change the catalog's entries for external tables. No file is touched."""
 
+import warnings
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from playtally.sources.files import exists, qualified
+from playtally.sources.schemas import SchemaError
 
 # While a definition is exchanged, the new and the old one exist under names with these endings.
 _INCOMING, _OUTGOING = "__incoming", "__outgoing"
+# What Spark shows instead of a property that may be a secret.
+_REDACTED = "*********(redacted)"
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,7 @@ class Definition:
     file_format: str = "parquet"
     partition_column: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
+    comment: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,8 +60,9 @@ class Entry:
         self._run(
             f"CREATE TABLE IDENTIFIER(:name) ({definition.schema.toNullable().toDDL()}) "
             f"USING {definition.file_format} {f'PARTITIONED BY ({column})' if column else ''} "
-            f"LOCATION :location {properties}",
+            f"LOCATION :location {'COMMENT :comment' if definition.comment else ''} {properties}",
             location=qualified(self.spark, definition.location),
+            comment=definition.comment or "",
             **arguments,
         )
 
@@ -66,10 +72,9 @@ class Entry:
         A mere move is one step. New columns or a new format need a new entry, which is completed
         under another name before the two change places. If any step fails, the name keeps its old
         definition; only a process that dies between the two renames leaves work for ``restore``.
+        The table keeps its comments and properties, except where the definition has its own.
         """
-        self.restore()
-        for ending in (_INCOMING, _OUTGOING):
-            self._beside(ending)._forget()
+        self._tidy()
         if not self.exists():
             self.create(definition)
         elif self._has_layout_of(definition):
@@ -78,14 +83,77 @@ class Entry:
             self._exchange(definition)
         self.spark.catalog.refreshTable(self.name)
 
+    def require_readable_as(self, definition: Definition) -> None:
+        """Raise ``SchemaError`` if the files behind this entry can't be read by a definition."""
+        if (stored := self.file_format()) != definition.file_format.lower():
+            raise SchemaError(f"table {self.name} holds {stored}, not {definition.file_format}")
+        old, new = _types(self._schema()), _types(definition.schema)
+        if retyped := [name for name in old if new.get(name, old[name]) != old[name]]:
+            raise SchemaError(f"table {self.name} holds the columns {retyped} with other types")
+
+    def evolve(self, definition: Definition) -> None:
+        """Register a partitioned folder, or bring its entry's columns and partitions up to date.
+
+        New columns are added in one step, and are null in older files. Retiring one takes an
+        exchange as in ``redefine``, for which the new entry first learns all partitions. A new type
+        or format is refused, since the older files would become unreadable.
+        """
+        self._tidy()
+        if not self.exists():
+            self._create_complete(definition)
+            return
+        self.require_readable_as(definition)
+        registered = _types(self._schema())
+        if registered.keys() - _types(definition.schema).keys():
+            self._exchange(definition)
+            return
+        if added := [new for new in definition.schema if new.name.lower() not in registered]:
+            columns = StructType(added).toNullable().toDDL()
+            self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({columns})")
+        self._learn_partitions(definition)
+
     def restore(self) -> None:
         """Give the name its old definition back, if an exchange was stopped half way."""
         outgoing = self._beside(_OUTGOING)
         if not self.exists() and outgoing.exists():
             outgoing._rename_to(self)
 
+    def _tidy(self) -> None:
+        self.restore()
+        for ending in (_INCOMING, _OUTGOING):
+            self._beside(ending)._forget()
+
+    def _schema(self) -> StructType:
+        return self.spark.table(self.name).schema
+
+    def _create_complete(self, definition: Definition) -> None:
+        self.create(definition)
+        self._learn_partitions(definition)
+
+    def _learn_partitions(self, definition: Definition) -> None:
+        if definition.partition_column and exists(self.spark, definition.location):
+            self._run("ALTER TABLE IDENTIFIER(:name) RECOVER PARTITIONS")
+
+    def _annotated(self, definition: Definition) -> Definition:
+        """A definition with the comments and properties of this entry, where it has none itself."""
+        notes = {column.name.lower(): column.metadata for column in self._schema()}
+        columns = [
+            StructField(c.name, c.dataType, metadata=notes.get(c.name.lower(), {}) | c.metadata)
+            for c in definition.schema
+        ]
+        shown = dict(self._run("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
+        properties = {**shown, **definition.properties}
+        if hidden := [key for key, value in properties.items() if value == _REDACTED]:
+            warnings.warn(f"table {self.name} loses the properties {hidden}, which Spark hides")
+        return replace(
+            definition,
+            schema=StructType(columns),
+            properties={key: value for key, value in properties.items() if key not in hidden},
+            comment=definition.comment or self.spark.catalog.getTable(self.name).description,
+        )
+
     def _has_layout_of(self, definition: Definition) -> bool:
-        columns = self.spark.table(self.name).schema.simpleString()
+        columns = self._schema().simpleString()
         same_format = self.file_format() == definition.file_format.lower()
         return same_format and columns == definition.schema.simpleString()
 
@@ -98,7 +166,7 @@ class Entry:
 
     def _exchange(self, definition: Definition) -> None:
         incoming, outgoing = self._beside(_INCOMING), self._beside(_OUTGOING)
-        incoming.create(definition)
+        incoming._create_complete(self._annotated(definition))
         try:
             self._rename_to(outgoing)
             incoming._rename_to(self)
@@ -129,6 +197,10 @@ class Entry:
         return self.spark.sql(statement, args={"name": self.name, **arguments})
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name.lower(): column.dataType.simpleString().lower() for column in schema}
+
+
 def _property_list(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:
     """A ``TBLPROPERTIES`` clause with parameter markers, and the parameters; empty for none."""
     pairs, arguments = [], {}

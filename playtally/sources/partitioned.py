@@ -132,11 +132,25 @@ class PartitionedTable:
                 files.mark(self.spark, child(saved, _APPLIED))
 
     def register(self, name: str) -> None:
-        """Make the table and its current partitions known to the catalog, as an external table."""
-        if not require_own_table(self.spark, name, self.path):
-            definition = Definition(self.path, self.schema, self.file_format, self.column)
-            Entry(self.spark, name).create(definition)
-        self.spark.catalog.recoverPartitions(name)
+        """Make the table known to the catalog as an external one, with its columns and partitions.
+
+        Columns may have been added or retired since the last time; see ``Entry.evolve``.
+        """
+        self.require_registrable(name)
+        Entry(self.spark, name).evolve(self._definition())
+
+    def require_registrable(self, name: str) -> None:
+        """Raise if a name is another table's, or stands for files of other types or another format.
+
+        A job asks this before it writes, so that it never mixes files that no entry could read.
+        """
+        entry = Entry(self.spark, name)
+        entry.restore()
+        if require_own_table(self.spark, name, self.path):
+            entry.require_readable_as(self._definition())
+
+    def _definition(self) -> Definition:
+        return Definition(self.path, self.schema, self.file_format, self.column)
 
     def _swap_in(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         outdated = [value for value in self.partitions() if value in partitions]

@@ -6,10 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
+from playtally.plans.gameplay.jobs import load_dashboard_day
 from playtally.sources import snapshots
 from playtally.sources.entries import Entry
+from playtally.sources.partitioned import PartitionedTable
+from playtally.sources.schemas import SchemaError
 from playtally.sources.snapshots import publish_snapshot, snapshot_folder
-from tests.rows import values
+from tests.rows import DAY, data_files, values
 
 OLD = "orc", ["id"], [(0,), (1,)]
 NEW = "parquet", ["name", "id"], [("x", 7)]
@@ -41,7 +44,7 @@ def fail_changes(monkeypatch, numbers):
     run, changes = Entry._run, []
 
     def flaky(entry, statement, **arguments):
-        if not statement.startswith("DESCRIBE"):
+        if not statement.startswith(("DESCRIBE", "SHOW")):
             changes.append(statement)
             if len(changes) in numbers:
                 raise ConnectionError
@@ -105,3 +108,76 @@ def test_a_managed_table_in_the_way_is_never_dropped(spark, migration):
     with pytest.raises(ValueError, match="in the way"):
         migration.run()
     assert migration.served() == OLD and spark.table(f"{migration.name}__incoming").count() == 3
+
+
+def test_comments_and_properties_outlive_a_migration(spark, migration):
+    name = migration.name
+    spark.sql(f"COMMENT ON TABLE {name} IS 'the team\\'s table'")
+    spark.sql(f"ALTER TABLE {name} ALTER COLUMN id COMMENT 'a player: one'")
+    # The secret is made up for the test.
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (team = 'a', tier = '1', secret = 'x')")
+    with pytest.warns(UserWarning, match="secret"):
+        migration.run(properties={"tier": "2"})
+    assert migration.served() == NEW
+    assert spark.catalog.getTable(name).description == "the team's table"
+    assert [c.description for c in spark.catalog.listColumns(name)] == [None, "a player: one"]
+    assert values(spark.sql(f"SHOW TBLPROPERTIES {name}")) == [("team", "a"), ("tier", "2")]
+
+
+class History:
+    """A registered table by partition, to which each load may bring other columns."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.path, self.name = spark, str(folder), f"evolved_{uuid.uuid4().hex}"
+        self.load("1 AS part, 'a' AS kept, 5 AS retired").register(self.name)
+
+    def table(self, columns, file_format="parquet"):
+        rows = self.spark.sql(f"SELECT {columns}")
+        return PartitionedTable.like(rows, self.path, "part", file_format)
+
+    def load(self, columns):
+        table = self.table(columns)
+        table.append(self.spark.sql(f"SELECT {columns}"))
+        return table
+
+    def served(self):
+        return self.spark.table(self.name).columns, values(self.spark.table(self.name))
+
+
+def test_a_table_by_partition_gains_a_column_without_a_rename(spark, tmp_path, monkeypatch):
+    history = History(spark, tmp_path)
+    before = data_files(tmp_path)
+    monkeypatch.setattr(Entry, "_rename_to", None)
+    history.load("2 AS part, true AS added, 'b' AS kept, 6 AS retired").register(history.name)
+    rows = [("a", 5, None, 1), ("b", 6, True, 2)]
+    assert history.served() == (["kept", "retired", "added", "part"], rows)
+    assert set(before) < set(data_files(tmp_path))
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4, 5])
+def test_retiring_a_column_never_hides_a_partition(spark, tmp_path, monkeypatch, step):
+    history = History(spark, tmp_path)
+    old, new = history.served(), (["kept", "part"], [("a", 1), ("b", 2)])
+    table = history.load("2 AS part, 'b' AS kept")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        fail_changes(patch, {step})
+        table.register(history.name)
+    assert history.served() == (new if step == 5 else old)
+    table.register(history.name)
+    assert history.served() == new
+
+
+def test_a_new_type_or_format_for_old_files_is_refused(spark, tmp_path):
+    history = History(spark, tmp_path)
+    old = history.served()
+    with pytest.raises(SchemaError, match="kept"):
+        history.table("2 AS part, 7 AS kept").register(history.name)
+    with pytest.raises(SchemaError, match="orc"):
+        history.table("2 AS part, 'b' AS kept", "orc").register(history.name)
+    assert history.served() == old
+
+
+def test_a_load_under_another_tables_name_writes_nothing(spark, migration, tiny_dir, tmp_path):
+    with pytest.raises(ValueError, match="not an external table at"):
+        load_dashboard_day(spark, tiny_dir, str(tmp_path / "out"), DAY, migration.name)
+    assert not (tmp_path / "out").exists()
