@@ -3,6 +3,9 @@
 A sliced timeline shuffles its rows anew each time. An ordinary group, such as one account's day,
 fits into a task, so all its timelines can be plain windows behind a single shuffle. Groups are
 counted first, and each kind takes its own way through the same computation.
+
+Slices of time are the cheap kind, but a load test or a stuck clock puts a whole group into one. So
+the slices of crowded groups are counted too, and if one bursts they are cut by rows instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,35 +13,49 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.ordered import timeline, unsliced
+from playtally.operators.ordered import ranged, time_slice, timeline, unsliced
 from playtally.sources.workspace import materialize
 
 CROWDED_ROWS_SETTING = "spark.playtally.crowdedRows"
 DEFAULT_CROWDED_ROWS = 50_000
+BURST_ROWS_SETTING = "spark.playtally.burstRows"
+DEFAULT_BURST_ROWS = 1_000_000
 
 # Crowded groups are named in a filter. If there are more than this, every group is sliced.
 _MAX_NAMED_GROUPS = 2_000
 
-# Either ``timeline`` or ``unsliced``, which give the same rows.
+# One of ``unsliced``, ``timeline`` and ``ranged``, which give the same rows.
 Timeline = Callable[..., DataFrame]
 
 
+def _sliced_timeline(rows: DataFrame, keys: Sequence[str], time: str) -> Timeline:
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BURST_ROWS_SETTING, str(DEFAULT_BURST_ROWS)))
+    bursts = rows.groupBy(*keys, time_slice(spark, time)).count().where(F.col("count") > limit)
+    return timeline if bursts.isEmpty() else ranged
+
+
 def by_crowding(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Timeline], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[DataFrame, Timeline], DataFrame],
+    time: str = "time",
 ) -> DataFrame:
     """Apply ``compute`` to rows, with the cheapest kind of timeline that their group allows.
 
     ``compute`` must keep the groups of ``keys`` apart. A group is crowded beyond
-    ``spark.playtally.crowdedRows`` rows. The keys are read once to count them, and the rows once
-    for each kind of group, so they should come straight from storage.
+    ``spark.playtally.crowdedRows`` rows, and a slice of its ``time`` bursts beyond
+    ``spark.playtally.burstRows``. The keys are read to count them, and the rows once for each kind
+    of group, so they should come straight from storage.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group).count().where(F.col("count") > limit)
     crowded = [number for number, _ in sizes.limit(_MAX_NAMED_GROUPS + 1).collect()]
     if len(crowded) > _MAX_NAMED_GROUPS:
-        return compute(rows, timeline)
+        return compute(rows, _sliced_timeline(rows, keys, time))
     if not crowded:
         return compute(rows.repartition(*keys), unsliced)
     ordinary = compute(rows.where(~group.isin(crowded)).repartition(*keys), unsliced)
-    return ordinary.unionByName(compute(materialize(rows.where(group.isin(crowded))), timeline))
+    crowds = materialize(rows.where(group.isin(crowded)))
+    return ordinary.unionByName(compute(crowds, _sliced_timeline(crowds, keys, time)))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playtally.functions.timestamps import epoch_seconds
+from playtally.sources.workspace import materialize
 
 SLICE_SECONDS_SETTING = "spark.playtally.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
@@ -137,6 +138,19 @@ def timeline(
     return scan(rows, keys, order, [time_slice(rows.sparkSession, order[0])], **measures)
 
 
+def ranged(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``timeline`` in slices of equally many rows, for groups that bunch up, even in one instant.
+
+    Spark picks the cuts from a sample, and a hash of the row, which must hold no map, parts those
+    that tie. The rows are stored with their slice, so that a lost executor can't move a cut.
+    """
+    dealt = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    stored = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    return scan(stored, keys, order, [F.col("_range")], **measures).drop("_range")
+
+
 def unsliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:

@@ -94,7 +94,8 @@ def distinct_round_facts(rounds: DataFrame, levels: DataFrame) -> DataFrame:
     """
     parsed = with_measures(rounds)
     carried = [name for name in FACT_COLUMNS if name in parsed.columns]
-    numbered = by_crowding(parsed.select(*carried, "room_stc"), [ACCOUNT, DAY], _numbered_once)
+    delivered = parsed.select(*carried, "room_stc")
+    numbered = by_crowding(delivered, [ACCOUNT, DAY], _numbered_once, time=START)
     return with_dashboard_level(numbered, levels).select(*FACT_COLUMNS, "deliveries")
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.operators.crowding import CROWDED_ROWS_SETTING
+from playtally.operators.crowding import BURST_ROWS_SETTING, CROWDED_ROWS_SETTING
 from playtally.plans.gameplay import jobs, queries, steps
 from playtally.plans.gameplay.attribution import attribute_item_use, match_rounds
 from playtally.plans.gameplay.dashboard import level_report
@@ -115,6 +115,13 @@ def test_crowded_and_ordinary_accounts_together(spark, awkward_dir, configure, q
     assert compare_with_sql(query(spark, awkward_dir), awkward_dir, statement(query.__name__)) > 0
 
 
+@pytest.mark.parametrize("query", [queries.round_facts, queries.round_item_attribution])
+def test_slicing_bursts_by_rows_changes_no_result(spark, awkward_dir, configure, query):
+    configure({CROWDED_ROWS_SETTING: "50", BURST_ROWS_SETTING: "1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert compare_with_sql(query(spark, awkward_dir), awkward_dir, statement(query.__name__)) > 0
+
+
 def test_the_steps_show_what_the_dashboard_itself_matches(spark, odd_dir):
     inputs = DashboardInputs(spark, odd_dir, [DAY])
     facts = materialize(inputs.facts())

@@ -1,6 +1,7 @@
 """The skew-proof operators give the answers of the obvious ones."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from math import ceil
 
@@ -14,7 +15,16 @@ from playtally.operators import crowding
 from playtally.operators.calendar import fill_calendar
 from playtally.operators.graph import connected_components
 from playtally.operators.intervals import covered_stretches, join_points_inside, labels_inside
-from playtally.operators.ordered import after, before, from_here, overall, scan, so_far, timeline
+from playtally.operators.ordered import (
+    after,
+    before,
+    from_here,
+    overall,
+    ranged,
+    scan,
+    so_far,
+    timeline,
+)
 from playtally.operators.quantiles import lower_quantile, ranked_histogram
 from playtally.operators.ranking import with_position
 from tests.rows import at, day, values
@@ -55,6 +65,33 @@ def test_scan_equals_a_plain_window(spark, rows, width):
     assert values(sliced) == values(table.withColumns(plain))
 
 
+def test_slices_by_rows_equal_a_plain_window(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = spark.range(600).selectExpr(
+        "id", "nullif(id % 3, 0) AS key", "nullif(id % 2, 0) AS time", "nullif(id % 7, 3) AS value"
+    )
+    whole = Window.partitionBy("key").orderBy("time", "id")
+    measures = {reach.__name__: reach(F.sum, F.col("value")) for reach in FRAMES}
+    plain = {r.__name__: F.sum("value").over(whole.rowsBetween(*FRAMES[r])) for r in FRAMES}
+    sliced = ranged(table, ["key"], ["time", "id"], **measures)
+    assert values(sliced) == values(table.withColumns(plain))
+
+
+@pytest.mark.parametrize(("burst_rows", "is_split"), [("2999", True), ("3000", False)])
+def test_a_single_instant_is_split_once_it_bursts(spark, configure, burst_rows, is_split):
+    configure({crowding.CROWDED_ROWS_SETTING: "1000", crowding.BURST_ROWS_SETTING: burst_rows})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).selectExpr("id", "7 AS key", "TIMESTAMP_NTZ '2022-08-07' AS time")
+
+    def number(rows, timeline):
+        numbered = timeline(rows, ["key"], ["time"], position=so_far(F.sum, F.lit(1)))
+        return numbered.withColumn("task", F.spark_partition_id())
+
+    found = values(crowding.by_crowding(rows, ["key"], number), "position", "task")
+    assert [position for position, _ in found] == list(range(1, 3001))
+    assert (max(Counter(task for _, task in found).values()) < 2000) == is_split
+
+
 @pytest.mark.parametrize("max_named_groups", [0, 9])
 def test_only_a_crowded_group_needs_slicing(spark, configure, monkeypatch, max_named_groups):
     monkeypatch.setattr(crowding, "_MAX_NAMED_GROUPS", max_named_groups)
