@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.plans.balances import jobs as balances
 from playtally.plans.churn.jobs import publish_churn
 from playtally.plans.gameplay import jobs as gameplay
+from playtally.plans.maintenance import deliveries, landing
 from playtally.plans.maintenance import jobs as maintenance
-from playtally.plans.maintenance import landing
 from playtally.plans.maintenance.compaction import compact
 from playtally.plans.quality.jobs import check_tables, validate_rounds
 from playtally.plans.sketches.jobs import store_audience_sketches
@@ -70,6 +71,10 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "store-sketches": store_audience_sketches,
     "create-round-history": landing.create_round_history,
     "land-rounds": landing.land_rounds,
+    "create-feed-history": deliveries.create_feed_history,
+    "land-delivery": deliveries.land_delivery,
+    "withdraw-delivery": deliveries.withdraw_delivery,
+    "migrate-table": maintenance.migrate_table,
     "reload-levels": maintenance.reload_daily_levels,
     "upsert-profiles": maintenance.upsert_profiles,
     "upsert-sessions": maintenance.upsert_sessions,
@@ -92,11 +97,18 @@ def _sources(text: str) -> dict[str, Source]:
     return {name: Source.parse(source) for name, source in entries}
 
 
+def _by_column(text: str) -> dict[str, str]:
+    """Entries of ``COLUMN=VALUE``. A value may hold commas, as ``decimal(18,4)`` does."""
+    entries = (entry.split("=", 1) for entry in re.split(r",(?=\w+=)", text))
+    return {column.lower(): value for column, value in entries}
+
+
 # How an option is read, by the type of its parameter. Any other is text.
 _OPTION_KINDS = {
     int: {"type": int},
     bool: {"action": "store_true"},
     Mapping[str, Source]: {"type": _sources, "metavar": "NAME=TABLE,NAME=FORMAT:PATH,..."},
+    Mapping[str, str] | None: {"type": _by_column, "metavar": "COLUMN=VALUE,..."},
 }
 
 

@@ -1,5 +1,6 @@
 """Maintenance as scheduled jobs on the tables in an output folder."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from playtally.entities.transactions import ACTIVITY_DAY
 from playtally.plans.maintenance import mart, purge, reload, upserts
 from playtally.sources import retention
 from playtally.sources.files import child
+from playtally.sources.migration import Conversion, Migration
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.telemetry import read_checked
 
@@ -54,6 +56,28 @@ def list_superseded(
     return spark.createDataFrame(stale, "path string, stale_seconds double, expired boolean")
 
 
+def migrate_table(
+    spark: SparkSession,
+    table: str,
+    location: str,
+    file_format: str | None = None,
+    types: Mapping[str, str] | None = None,
+    names: Mapping[str, str] | None = None,
+    dates_per_step: int = Migration.dates_per_step,
+    copy_only: bool = False,
+) -> DataFrame:
+    """Move a catalog table by date to a new folder, with other types, column names or format.
+
+    The name serves the old files until all dates are copied and verified; they are left in place.
+    With ``copy_only`` it goes on serving them, and loads need not pause. Called again, the job
+    copies only the dates that differ, which are also the ones that it lists.
+    """
+    conversion = Conversion(types or {}, names or {})
+    migration = Migration(spark, table, location, file_format, conversion, dates_per_step)
+    written = migration.copy() if copy_only else migration.finish()
+    return spark.createDataFrame(list(written.items()), "copied_dt date, copied_rows bigint")
+
+
 def purge_history(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
     """Take the blacklist's accounts out of a table of rounds with one folder per date."""
     stored = spark.read.option("mergeSchema", "true").parquet(history_dir)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.entities.rounds import DAY
@@ -13,9 +13,18 @@ from playtally.functions.conditions import holds, or_zero
 from playtally.functions.timestamps import timestamp_literal
 from playtally.operators.joins import numbered_stack, stack
 from playtally.plans.churn.jobs import ChurnTable
-from playtally.plans.maintenance import compaction, jobs, landing, purge, reload, upserts
+from playtally.plans.maintenance import (
+    compaction,
+    deliveries,
+    jobs,
+    landing,
+    purge,
+    reload,
+    upserts,
+)
 from playtally.settings import PINNED_PROCESS_DATE, PINNED_RUN_TIME
 from playtally.sources.files import child
+from playtally.sources.migration import Conversion, Migration
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.retention import DEFAULT_RETENTION, expire
 from playtally.sources.snapshots import table_name_for
@@ -40,17 +49,60 @@ def compact_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.control_totals(compaction.compact(spark, arrivals, compacted))
 
 
-def nightly_round_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land rounds in a catalog table, miss a night, catch up, and total what each run added."""
+def _landed_history(spark: SparkSession, data_dir: str) -> str:
+    """The name of a new catalog table with the rounds up to two days before the process date."""
     path = new_folder(spark, "round-history")
     name = table_name_for(spark, "round_history", path)
     landing.create_round_history(spark, name, path)
     first_night = PINNED_PROCESS_DATE - timedelta(days=2)
     landing.land_rounds(spark, data_dir, name, first_night, all_arrivals=True)
+    return name
+
+
+def nightly_round_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land rounds in a catalog table, miss a night, catch up, and total what each run added."""
+    name = _landed_history(spark, data_dir)
     landing.land_rounds(spark, data_dir, name, PINNED_PROCESS_DATE)
     return landing.landing_totals(spark.table(name))
 
 
+def round_history_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move landed rounds to ORC and new columns while more of them land, and total them by name."""
+    name = _landed_history(spark, data_dir)
+    conversion = Conversion({"attempt_num": "bigint"}, {"round_seconds_qty": "duration_ms"})
+    location = new_folder(spark, "round-history")
+    migration = Migration(spark, name, location, "orc", conversion, dates_per_step=31)
+    migration.copy()
+    landing.land_rounds(spark, data_dir, name, PINNED_PROCESS_DATE)
+    migration.finish()
+    history = spark.table(name)
+    return history.groupBy(DAY).agg(
+        F.count("*").alias("total_rounds"),
+        F.max("attempt_num").alias("max_attempt"),
+        F.max("duration_ms").alias("max_duration_ms"),
+    )
+
+
+def _ends_after_july() -> Column:
+    august = timestamp_literal(datetime.combine(AUGUST, datetime.min.time()))
+    return holds(F.col(SESSION_END) >= august)
+
+
+def session_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append two deliveries of session reports, correct the first, and total the catalog table.
+
+    July's delivery at first lacks the sessions without an end, and is then sent again in full.
+    """
+    sessions, path = read_table(spark, data_dir, "sessions"), new_folder(spark, "session-history")
+    name = table_name_for(spark, "session_history", path)
+    deliveries.create_feed_history(spark, "sessions", name, path)
+    july = sessions.where(~_ends_after_july())
+    deliveries.land(july.dropna(subset=[SESSION_END]), "sessions", name, "july")
+    deliveries.land(sessions.where(_ends_after_july()), "sessions", name, "august")
+    deliveries.land(july, "sessions", name, "july")
+    return deliveries.delivery_totals(spark.table(name), "sessions")
+
+
 def late_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a daily level table, reload the dates that later arrivals touch, and read it back."""
     rounds, path = read_table(spark, data_dir, "rounds"), new_folder(spark, "daily-levels")
@@ -74,8 +126,7 @@ def account_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one row per session from the reports up to August, then from those that end later."""
     sessions, path = read_table(spark, data_dir, "sessions"), new_folder(spark, "sessions")
-    august = timestamp_literal(datetime.combine(AUGUST, datetime.min.time()))
-    ends_later = holds(F.col(SESSION_END) >= august)
+    ends_later = _ends_after_july()
     upserts.merge_sessions(sessions.where(~ends_later), path)
     return upserts.merge_sessions(sessions.where(ends_later), path)
 

@@ -3,8 +3,9 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +18,11 @@ from playtally.sources.workspace import stored_briefly
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An existing table with exactly the columns of ``schema``, partitioned by one date column.
+    """An existing table with exactly the columns of ``schema``, partitioned by a date column.
 
-    Its definition is never changed. Columns are matched by name, in whatever order it has them. The
-    table must have one writer at a time.
+    Further partition columns, such as the app, may follow the date. The definition is never
+    changed. Columns are matched by name, in whatever order the table has them. It must have one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -30,16 +32,20 @@ class CatalogTable:
 
     def __post_init__(self) -> None:
         require_columns(self.read(), self.schema, self.name)
-        columns = self.spark.catalog.listColumns(self.name)
-        if extra := [c.name for c in columns if c.name.lower() not in self.schema.names]:
+        if extra := [name for name in self.read().columns if name.lower() not in self.schema.names]:
             raise SchemaError(f"table {self.name} has columns that can't be filled: {extra}")
-        if [c.name.lower() for c in columns if c.isPartition] != [self.column]:
-            raise SchemaError(f"table {self.name} must be partitioned by {self.column} alone")
+        if self.partition_columns[:1] != [self.column]:
+            raise SchemaError(f"table {self.name} must be partitioned by {self.column} first")
+
+    @cached_property
+    def partition_columns(self) -> list[str]:
+        """The date column, and then those that divide each date."""
+        return Entry(self.spark, self.name).partition_columns()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some dates."""
         rows = self.spark.table(self.name)
-        return rows if dates is None else self._on(rows, dates)
+        return rows if dates is None else rows.where(self._is_on(dates))
 
     def dates(self, among: Collection[date] | None = None) -> set[date]:
         """The dates that have rows now, whatever this session has read before."""
@@ -52,7 +58,7 @@ class CatalogTable:
         Raises ``SchemaError`` before any write unless the rows have exactly the table's columns.
         """
         self._require_fit(rows)
-        self._insert("INTO", self._by_date(rows))
+        self._insert("INTO", self._by_partition(rows))
 
     def append_missing(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Append the rows of those ``dates`` that the table lacks. No others are even computed.
@@ -64,9 +70,11 @@ class CatalogTable:
         missing = set(dates) - self.dates(dates)
         folders = files.names_in(self.spark, Entry(self.spark, self.name).location())
         if begun := {day for day in missing if f"{self.column}={day}" in folders}:
-            self._replace_all(rows, begun, outdated=begun)
+            for day in sorted(begun):
+                self._replace_below([day], rows.limit(0))
+            self.replace_dates(rows, begun)
         if untouched := missing - begun:
-            self.append(self._on(rows, untouched))
+            self.append(rows.where(self._is_on(untouched)))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key their date doesn't hold yet; rows with one key are copies.
@@ -79,19 +87,32 @@ class CatalogTable:
         identity = [self.column, *keys]
         with stored_briefly(rows.dropDuplicates(identity)) as offered:
             dates = self._dates_of(offered)
-            if None in dates:
-                raise ValueError(f"table {self.name} takes no rows without a {self.column}")
+            self._require_dated(dates)
             stored = self.dates(dates)
             self.append_missing(offered, dates - stored)
             if stored:
-                known = self.read(stored).select(*identity)
-                self.append(join_null_safe(self._on(offered, stored), known, identity, "left_anti"))
+                late, known = offered.where(self._is_on(stored)), self.read(stored)
+                self._extend(join_null_safe(late, known.select(*identity), identity, "left_anti"))
+
+    def append_batch(self, rows: DataFrame, batch_column: str, batch: str) -> None:
+        """Append rows that have no key, under a name that makes the call safe to repeat.
+
+        ``batch_column`` must divide the dates, so that a batch has folders of its own. Sent again,
+        a batch takes the place of what it brought before, also on dates that it no longer has;
+        without rows it is withdrawn. Other batches are neither read nor changed. A row without a
+        date raises ``ValueError`` before any write.
+        """
+        if batch_column not in self.partition_columns[1:]:
+            raise SchemaError(f"table {self.name} must be partitioned by {batch_column} too")
+        if not batch:
+            raise ValueError("a batch needs a name")
+        named = rows.withColumn(batch_column, F.lit(batch))
+        self._require_fit(named)
+        self._replace_where(named, F.col(batch_column) == batch)
 
     def replace(self, rows: DataFrame, day: date) -> None:
         """Make the rows of one date its only ones; if there are none, the date is cleared."""
-        names = [name for name in self.read().columns if name.lower() != self.column]
-        own = self._on(rows, [day]).select(*names).hint("rebalance")
-        self._insert("OVERWRITE", own, f"PARTITION ({self.column} = DATE '{day}')")
+        self._replace_below([day], rows.where(self._is_on([day])))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """``replace`` for many dates in one write.
@@ -100,32 +121,72 @@ class CatalogTable:
         the change itself, some dates may be old or missing until the call is repeated.
         """
         self._require_fit(rows)
-        self._replace_all(rows, dates, outdated=self.dates(dates))
-
-    def _replace_all(self, rows: DataFrame, dates: Collection[date], outdated: set[date]) -> None:
-        """Spark skips a date that gets no rows, so those among the ``outdated`` are cleared."""
-        with stored_briefly(self._on(rows, dates)) as offered:
-            self._insert("OVERWRITE", self._by_date(offered), partitionOverwriteMode="dynamic")
-            for day in sorted(outdated - self._dates_of(offered)):
-                self.replace(offered, day)
-
-    def _insert(self, how: str, rows: DataFrame, partition: str = "", **options: str) -> None:
+        self._replace_where(rows, self._is_on(dates))
+
+    def _extend(self, rows: DataFrame) -> None:
+        """Append to stored dates. A new part of a date may hold the remains of a stopped run."""
+        names = self.partition_columns
+        if names == [self.column]:
+            self.append(rows)
+            return
+        with stored_briefly(rows) as added:
+            parts = self.read(self._dates_of(added)).select(*names).distinct()
+            with stored_briefly(parts) as filled:
+                self._overwrite_own(join_null_safe(added, filled, names, "left_anti"))
+                self.append(join_null_safe(added, filled, names, "left_semi"))
+
+    def _replace_where(self, rows: DataFrame, scope: Column) -> None:
+        """Spark skips a partition that gets no rows, so those within the ``scope`` are cleared."""
+        self.spark.catalog.refreshTable(self.name)
+        outdated = self._partitions_of(self.read().where(scope))
+        with stored_briefly(rows.where(scope)) as offered:
+            filled = self._partitions_of(offered)
+            self._require_dated({day for day, *_ in filled})
+            self._overwrite_own(offered)
+            for partition in outdated - filled:
+                self._replace_below(partition, offered.limit(0))
+
+    def _overwrite_own(self, rows: DataFrame) -> None:
+        self._insert("OVERWRITE", self._by_partition(rows), partitionOverwriteMode="dynamic")
+
+    def _replace_below(self, leading: Sequence[object], rows: DataFrame) -> None:
+        """Replace all partitions whose first columns have the ``leading`` values."""
+        fixed, free = self.partition_columns[: len(leading)], self.partition_columns[len(leading) :]
+        names = [name for name in self.read().columns if name.lower() not in fixed]
+        own = rows.select(*names).hint("rebalance", *free)
+        self._insert("OVERWRITE", own, leading, partitionOverwriteMode="static")
+
+    def _insert(
+        self, how: str, rows: DataFrame, leading: Sequence[object] = (), **options: str
+    ) -> None:
         # ``DataFrameWriter.insertInto`` would ignore the options.
         settings = ", ".join(f"'{k}' = '{v}'" for k, v in [files.own_attempt(), *options.items()])
+        parts = [
+            f"`{name}` = :value{place}" if place < len(leading) else f"`{name}`"
+            for place, name in enumerate(self.partition_columns)
+        ]
+        partition = f"PARTITION ({', '.join(parts)})" if leading else ""
         self.spark.sql(
             f"INSERT {how} IDENTIFIER(:name) WITH ({settings}) {partition} SELECT * FROM {{rows}}",
-            args={"name": self.name},
+            args={"name": self.name} | {f"value{n}": value for n, value in enumerate(leading)},
             rows=rows,
         )
 
-    def _by_date(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.read().columns).hint("rebalance", self.column)
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.read().columns).hint("rebalance", *self.partition_columns)
+
+    def _partitions_of(self, rows: DataFrame) -> set[tuple]:
+        return set(map(tuple, rows.select(*self.partition_columns).distinct().collect()))
 
     def _dates_of(self, rows: DataFrame) -> set[date | None]:
         return {day for (day,) in rows.select(self.column).distinct().collect()}
 
-    def _on(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
-        return rows.where(F.col(self.column).isin(sorted(dates)))
+    def _is_on(self, dates: Collection[date]) -> Column:
+        return F.col(self.column).isin(sorted(dates))
+
+    def _require_dated(self, dates: Collection[date | None]) -> None:
+        if None in dates:
+            raise ValueError(f"table {self.name} takes no rows without a {self.column}")
 
     def _require_fit(self, rows: DataFrame) -> None:
         require_columns(rows, self.schema, self.name)

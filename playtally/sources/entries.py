@@ -1,25 +1,29 @@
 """Read and change the catalog's entries for external tables. No file is touched."""
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from playtally.sources.files import exists, qualified
+from playtally.sources.files import exists, names_in, qualified
 from playtally.sources.schemas import SchemaError
 
 # While a definition is exchanged, the new and the old one exist under names with these endings.
 _INCOMING, _OUTGOING = "__incoming", "__outgoing"
+# A rewritten copy of a table is filled under the name with this ending.
+_SUCCESSOR = "__successor"
+# Older files still hold a retired column. Its type is kept in a property with this prefix.
+_RETIRED = "playtally.retired."
 # What Spark shows instead of a property that may be a secret.
 _REDACTED = "*********(redacted)"
 
 
 @dataclass(frozen=True)
 class Definition:
-    """What the catalog is to say about a table."""
+    """What the catalog is to say about a table. ``divided_by`` has further partition columns."""
 
     location: str
     schema: StructType
@@ -27,6 +31,7 @@ class Definition:
     partition_column: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
+    divided_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -53,13 +58,21 @@ class Entry:
         path = self._details()["Location"]
         return qualified(self.spark, path if exists(self.spark, path) else unquote(path))
 
+    def is_at(self, location: str) -> bool:
+        """Whether the name stands for a table in that folder."""
+        return self.exists() and self.location() == qualified(self.spark, location)
+
+    def partition_columns(self) -> list[str]:
+        """The columns that name the folders, from the outermost, in lower case."""
+        return [c.name.lower() for c in self.spark.catalog.listColumns(self.name) if c.isPartition]
+
     def create(self, definition: Definition) -> None:
         """Register an external table; the name must be free."""
-        column = definition.partition_column
+        parts = ", ".join(filter(None, [definition.partition_column, *definition.divided_by]))
         properties, arguments = _property_list(definition.properties)
         self._run(
             f"CREATE TABLE IDENTIFIER(:name) ({definition.schema.toNullable().toDDL()}) "
-            f"USING {definition.file_format} {f'PARTITIONED BY ({column})' if column else ''} "
+            f"USING {definition.file_format} {f'PARTITIONED BY ({parts})' if parts else ''} "
             f"LOCATION :location {'COMMENT :comment' if definition.comment else ''} {properties}",
             location=qualified(self.spark, definition.location),
             comment=definition.comment or "",
@@ -87,7 +100,7 @@ class Entry:
         """Raise ``SchemaError`` if the files behind this entry can't be read by a definition."""
         if (stored := self.file_format()) != definition.file_format.lower():
             raise SchemaError(f"table {self.name} holds {stored}, not {definition.file_format}")
-        old, new = _types(self._schema()), _types(definition.schema)
+        old, new = self._retired() | _types(self._schema()), _types(definition.schema)
         if retyped := [name for name in old if new.get(name, old[name]) != old[name]]:
             raise SchemaError(f"table {self.name} holds the columns {retyped} with other types")
 
@@ -96,7 +109,8 @@ class Entry:
 
         New columns are added in one step, and are null in older files. Retiring one takes an
         exchange as in ``redefine``, for which the new entry first learns all partitions. A new type
-        or format is refused, since the older files would become unreadable.
+        or format is refused, since the older files would become unreadable; that takes a
+        ``Migration``. A retired column may come back with its old type, and with its old values.
         """
         self._tidy()
         if not self.exists():
@@ -104,14 +118,41 @@ class Entry:
             return
         self.require_readable_as(definition)
         registered = _types(self._schema())
-        if registered.keys() - _types(definition.schema).keys():
-            self._exchange(definition)
+        if retired := registered.keys() - _types(definition.schema).keys():
+            kept = {_RETIRED + name: registered[name] for name in retired}
+            self._exchange(replace(definition, properties={**definition.properties, **kept}))
             return
         if added := [new for new in definition.schema if new.name.lower() not in registered]:
             columns = StructType(added).toNullable().toDDL()
             self._run(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({columns})")
         self._learn_partitions(definition)
 
+    def prepare_successor(self, definition: Definition) -> "Entry":
+        """The entry behind which a copy of the table is built, with its comments and properties.
+
+        The first call registers it, and only for an empty folder. Later ones must agree with it.
+        """
+        successor = self._beside(_SUCCESSOR)
+        if not successor.exists():
+            if names_in(self.spark, definition.location):
+                raise ValueError(f"{definition.location} is not empty")
+            annotated = self._annotated(definition)
+            kept = {k: v for k, v in annotated.properties.items() if not k.startswith(_RETIRED)}
+            successor.create(replace(annotated, properties=kept))
+        elif not (successor.is_at(definition.location) and successor._has_layout_of(definition)):
+            raise ValueError(f"{successor.name} is another copy; finish or drop it first")
+        self.spark.catalog.refreshTable(successor.name)
+        return successor
+
+    def hand_over_to(self, location: str) -> None:
+        """Give the name to its successor in that folder, unless it has it. See ``redefine``."""
+        self._tidy()
+        if not self.is_at(location):
+            successor = self._beside(_SUCCESSOR)
+            if not successor.is_at(location):
+                raise ValueError(f"table {self.name} has no successor at {location}")
+            self._give_way_to(successor)
+
     def restore(self) -> None:
         """Give the name its old definition back, if an exchange was stopped half way."""
         outgoing = self._beside(_OUTGOING)
@@ -126,6 +167,13 @@ class Entry:
     def _schema(self) -> StructType:
         return self.spark.table(self.name).schema
 
+    def _properties(self) -> dict[str, str]:
+        return dict(self._run("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
+
+    def _retired(self) -> dict[str, str]:
+        found = self._properties().items()
+        return {key.removeprefix(_RETIRED): kind for key, kind in found if key.startswith(_RETIRED)}
+
     def _create_complete(self, definition: Definition) -> None:
         self.create(definition)
         self._learn_partitions(definition)
@@ -141,8 +189,7 @@ class Entry:
             StructField(c.name, c.dataType, metadata=notes.get(c.name.lower(), {}) | c.metadata)
             for c in definition.schema
         ]
-        shown = dict(self._run("SHOW TBLPROPERTIES IDENTIFIER(:name)").collect())
-        properties = {**shown, **definition.properties}
+        properties = {**self._properties(), **definition.properties}
         if hidden := [key for key, value in properties.items() if value == _REDACTED]:
             warnings.warn(f"table {self.name} loses the properties {hidden}, which Spark hides")
         return replace(
@@ -165,8 +212,12 @@ class Entry:
         self._run("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", location=location)
 
     def _exchange(self, definition: Definition) -> None:
-        incoming, outgoing = self._beside(_INCOMING), self._beside(_OUTGOING)
+        incoming = self._beside(_INCOMING)
         incoming._create_complete(self._annotated(definition))
+        self._give_way_to(incoming)
+
+    def _give_way_to(self, incoming: "Entry") -> None:
+        outgoing = self._beside(_OUTGOING)
         try:
             self._rename_to(outgoing)
             incoming._rename_to(self)
