@@ -162,7 +162,12 @@ def build_manifest(rows: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     its own top, but a lone last child among others is hashed. Null and empty fields differ, texts
     are hashed whole, and other columns are ignored. An empty table has no leaves and no root.
     """
-    hashed = materialize(layout.leaves(rows))
+    return tree_over(layout.leaves(rows), layout)
+
+
+def tree_over(digests: DataFrame, layout: ManifestLayout) -> Manifest:
+    """``build_manifest`` for rows that are hashed already, as by ``ManifestLayout.leaves``."""
+    hashed = materialize(digests)
     groups = _numbered_groups(hashed)
     n_groups, widest = groups.agg(F.count("*"), or_zero(F.max("n_leaves"))).first()
     leaves = _positioned(hashed, groups)
@@ -178,6 +183,12 @@ def build_manifest(rows: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     return Manifest(layout, leaves, levels, materialize(proven), root)
 
 
+def leaves_in(manifest: Manifest, groups: DataFrame) -> DataFrame:
+    """The ``id``, ``group`` and ``digest`` of the leaves in some stored rows of its ``groups``."""
+    trees = broadcast_if_few(groups.select("tree", "group"), _MAX_BROADCAST_GROUPS)
+    return manifest.leaves.join(trees, "tree").select("id", "group", "digest")
+
+
 def save_manifest(manifest: Manifest, path: str) -> None:
     """Keep a manifest beyond this application, in a new folder. It holds digests, and no texts.
 

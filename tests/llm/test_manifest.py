@@ -17,6 +17,7 @@ from playtally.llm.manifest import (
     load_manifest,
     save_manifest,
 )
+from playtally.llm.manifest_versions import compare_manifests, update_manifest
 from tests.llm.corpus import prose, table
 from tests.rows import values
 
@@ -125,11 +126,36 @@ def test_a_saved_manifest_audits_a_copy_and_a_forged_one_does_not(spark, tmp_pat
     assert values(found, "doc_id", "verified") == [(n, n < 3) for n in range(4)]
 
 
+def test_an_update_equals_a_new_tree_and_a_comparison_lists_it(spark):
+    def row(key, lang, text="same"):
+        return key, "web", lang, None, text
+
+    kept = [row(0, "fr"), row(1, "en")]
+    gone = [row(2, "en"), row(2, "en"), row(3, "en"), row(4, "de"), row(5, "en"), row(None, "en")]
+    fresh = [row(3, "en", prose(0, 50_000)), row(4, None), row(5, "en"), *[row(6, "en", "")] * 2]
+    old = build_manifest(table(spark, kept + gone, SCHEMA))
+    removed = table(spark, [(2,), (2,), (5,), (None,), (99,)], "doc_id long")
+    new = update_manifest(old, table(spark, fresh, SCHEMA), removed)
+    assert proofs(new) == plain_proofs(kept + fresh)
+    assert values(compare_manifests(old, new)) == [
+        (None, "removed", 1, 0),
+        (2, "removed", 2, 0),
+        (3, "changed", 1, 1),
+        (4, "changed", 1, 1),
+        (6, "added", 0, 2),
+    ]
+    assert values(compare_manifests(new, new)) == []
+    with pytest.raises(ValueError, match="different layouts"):
+        compare_manifests(old, replace(new, layout=ManifestLayout(arity=2)))
+
+
 def test_an_empty_table_has_no_root(spark, tmp_path):
     nothing = table(spark, [], SCHEMA)
     manifest = build_manifest(nothing)
     save_manifest(manifest, str(tmp_path))
     assert proofs(load_manifest(spark, str(tmp_path))) == []
     assert manifest.root is None and audit(manifest, nothing).collect() == []
+    unchanged = update_manifest(manifest, nothing)
+    assert unchanged.root is None and values(compare_manifests(manifest, unchanged)) == []
     with pytest.raises(ValueError, match="two children"):
         ManifestLayout(arity=1)
