@@ -13,8 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.llm import url_models
 from playtally.llm.boosting import BoostingSettings, fit_forest
 from playtally.llm.url_filter import fit_url_model, judge_urls, labelled_by_rules
+from playtally.llm.url_models import load_url_model, save_url_model, threshold_table
 from playtally.llm.urls import Rule, lexical_features, url_parts
 from tests.llm.corpus import prose, table
 from tests.measuring import planned_steps
@@ -140,3 +142,37 @@ def test_odd_labels(spark):
     rows = [("a://b", 0), *[("a://b", 1)] * 9, (None, 1), ("a://c", None), ("a://d", 7)]
     model = fit_url_model(labelled(spark, rows))
     assert values(judge_urls(pages(spark, ["z"]), model), "score") == [pytest.approx(3 / 4)]
+
+
+@pytest.fixture(scope="module")
+def small_model(spark):
+    examples = labelled(spark, [made_up(n) for n in range(300)])
+    return fit_url_model(examples, BoostingSettings(n_trees=2, depth=2))
+
+
+def test_a_saved_model_scores_alike_but_only_its_own_features(
+    spark, small_model, tmp_path, monkeypatch
+):
+    save_url_model(small_model, str(tmp_path))
+    loaded = load_url_model(spark, str(tmp_path))
+    unseen = pages(spark, [None, *(made_up(n)[0] for n in range(300, 400))])
+    assert loaded.forest == small_model.forest
+    assert values(judge_urls(unseen, loaded)) == values(judge_urls(unseen, small_model))
+    monkeypatch.setattr(url_models, "affixes", dict)
+    with pytest.raises(ValueError, match="fitted to the features"):
+        load_url_model(spark, str(tmp_path))
+
+
+def test_the_threshold_table_equals_plain_counting(spark, small_model):
+    rows = [*(made_up(n) for n in range(300, 500)), *[(None, 1)] * 2, ("a://" + "b" * 50_000, 0)]
+    judged = judge_urls(pages(spark, [url for url, _ in rows]), small_model)
+    scores, expected = values(judged, "page_id", "score"), []
+    for threshold in (step / 10 for step in range(10)):
+        seen = Counter((score > threshold, rows[n][1]) for n, score in scores)
+        caught, missed, wrong = seen[True, 1], seen[False, 1], seen[True, 0]
+        precision = caught / (caught + wrong) if caught + wrong else None
+        expected.append((threshold, caught, missed, wrong, precision, caught / (caught + missed)))
+    reviewed = labelled(spark, [*rows, ("a://c", None), ("a://d", 7)])
+    assert values(threshold_table(small_model, reviewed, steps=10)) == expected
+    assert len({row[1:] for row in expected}) > 2
+    assert values(threshold_table(small_model, labelled(spark, []))) == []
