@@ -19,7 +19,8 @@ from playtally.sources.workspace import materialize
 CROWDED_ROWS_SETTING = "spark.playtally.crowdedRows"
 DEFAULT_CROWDED_ROWS = 50_000
 BURST_ROWS_SETTING = "spark.playtally.burstRows"
-DEFAULT_BURST_ROWS = 1_000_000
+# Cutting by rows costs a shuffle and a stored copy, so it waits until a task would take minutes.
+DEFAULT_BURST_ROWS = 10_000_000
 
 # Crowded groups are named in a filter. If there are more than this, every group is sliced.
 _MAX_NAMED_GROUPS = 2_000
