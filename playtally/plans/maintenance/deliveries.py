@@ -1,8 +1,8 @@
 """Catalog tables for the feeds whose rows have no key: sessions, transactions and snapshots.
 
 Two devices can send equal rows, so a row can't tell whether it has landed before. A delivery can:
-it has a name, and a folder of its own within each date. Landing it again, corrected or not, replaces
-just those folders. The tables keep the feed's columns, so the reports can read them as inputs.
+it has a name, and a folder of its own within each date. Landing it again, corrected or not,
+replaces just those folders. The tables keep the feed's columns, so reports can read them as inputs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
