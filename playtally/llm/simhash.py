@@ -8,6 +8,9 @@ bit apart, and the fingerprints that hold them are verified by their exact dista
 Work stays linear when a third of the corpus is copies. Equal fingerprints are reduced to one first.
 A segment value that many different fingerprints share is never paired with another such value:
 those fingerprints are linked through the points between them, which is just as exact.
+
+Joins of tables that grow with the corpus are marked as merge joins. Spark would judge them by their
+compressed files, whatever a row is expanded to, and collect millions of rows for a broadcast.
 """
 
 from functools import partial
@@ -78,7 +81,7 @@ def _neighbouring_values(values: DataFrame, segments: list[np.ndarray]) -> DataF
     )
     low, high = F.col("variant"), F.col("variant").bitwiseOR(bits[F.col("segment")][F.col("at")])
     ways = [F.struct(a.alias("value"), b.alias("other")) for a, b in ((low, high), (high, low))]
-    matched = ones.join(zeros, ["segment", "at", "variant"])
+    matched = ones.join(zeros.hint("merge"), ["segment", "at", "variant"])
     return matched.select("segment", F.inline(F.array(*ways)))
 
 
@@ -119,7 +122,8 @@ def _links(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
         F.col("fingerprint").alias("partner_print"),
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("partner_print")))
-    verified = members.join(matches.join(partners, ["segment", "other"]), _SEGMENT).where(
+    candidates = matches.join(partners.hint("merge"), ["segment", "other"])
+    verified = members.join(candidates.hint("merge"), _SEGMENT).where(
         distance.between(1, max_distance)
     )
     in_crowds = members.join(crowded, _SEGMENT, "left_semi").select("doc_id", "fingerprint")

@@ -10,6 +10,7 @@ import xxhash
 
 from playtally.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose
+from tests.measuring import planned_steps
 from tests.rows import values
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -66,3 +67,13 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_expanded_rows_are_never_broadcast(spark):
+    def expands(step):
+        return step.name == "Generate" or any(map(expands, step.inputs))
+
+    frame = documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(2))])
+    steps = planned_steps(spark, lambda: [drop_near_duplicates(frame)])
+    assert any(map(expands, steps))
+    assert not any(expands(step) for step in steps if step.name == "BroadcastExchange")
