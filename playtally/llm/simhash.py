@@ -158,10 +158,10 @@ def near_duplicate_groups(
     )
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     linked = connected_components(_links(distinct, max_distance, max_bucket), "doc_id", "partner")
-    groups = distinct.join(linked, F.col("doc_id") == F.col("node"), "left").select(
+    groups = distinct.join(linked.hint("merge"), F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return join_aggregate(prints, groups, ["fingerprint"]).select(
+    return join_aggregate(prints.hint("merge"), groups, ["fingerprint"]).select(
         "doc_id", "fingerprint", "component_id", "n_rows"
     )
 

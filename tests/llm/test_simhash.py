@@ -77,3 +77,10 @@ def test_expanded_rows_are_never_broadcast(spark):
     steps = planned_steps(spark, lambda: [drop_near_duplicates(frame)])
     assert any(map(expands, steps))
     assert not any(expands(step) for step in steps if step.name == "BroadcastExchange")
+
+
+def test_the_groups_of_all_fingerprints_are_never_broadcast(spark):
+    frame = documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(2))])
+    steps = planned_steps(spark, lambda: [near_duplicate_groups(frame)])
+    joins = [step.arguments for step in steps if step.name == "BroadcastHashJoin"]
+    assert [join for join in joins if not re.search("LeftSemi|LeftAnti", join)] == []
