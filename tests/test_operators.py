@@ -27,6 +27,7 @@ from playtally.operators.ordered import (
 )
 from playtally.operators.quantiles import lower_quantile, ranked_histogram
 from playtally.operators.ranking import with_position
+from tests.measuring import most_rows_in_a_step
 from tests.rows import at, day, values
 
 FIRST, LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -176,6 +177,24 @@ def test_points_inside_intervals(spans):
     assert values(pairs, "n", "time", "label") == sorted(inside)
 
 
+def test_only_the_points_of_a_busy_key_go_onto_every_grid(spark):
+    quiet = [(1, at(0), at(length)) for length in (0.1, 1, 10, 100, 1000)]
+    busy = [(2, at(10 * n), at(10 * n + 2)) for n in range(200)]
+    times = [(1, at(20 * n + 5)) for n in range(1000)] + [(2, at(10 * n + 1)) for n in range(200)]
+    intervals = spark.createDataFrame(
+        quiet + busy, "key int, start timestamp_ntz, end timestamp_ntz"
+    )
+    points = spark.createDataFrame(times, "key long, time timestamp_ntz")
+    pairs = join_points_inside(intervals, points, ["key"], "start", "end", "time")
+    assert values(pairs, "key", "start", "end", "time") == sorted(
+        (key, start, end, time)
+        for key, start, end in quiet + busy
+        for own, time in times
+        if own == key and start < time < end
+    )
+    assert most_rows_in_a_step(spark, lambda: [pairs]) == 1000 + 5 * 200
+
+
 def test_labels_inside_intervals(spans):
     intervals, points, inside = spans
     labelled = labels_inside(intervals, points, ["key"], "start", "end", "time", "label")
