@@ -1,7 +1,8 @@
 """Load dates into a table that is already defined in the catalog, by its name."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playtally.operators.copies import first_copies
 from playtally.operators.joins import join_null_safe
 from playtally.sources import files
 from playtally.sources.entries import Entry
@@ -23,12 +25,16 @@ class CatalogTable:
     Further partition columns, such as the app, may follow the date. The definition is never
     changed. Columns are matched by name, in whatever order the table has them. It must have one
     writer at a time.
+
+    ``grouped_input`` is for rows that already lie together by partition and can be read again, like
+    those of another such table. They are written as they come, without a shuffle or a staged copy.
     """
 
     spark: SparkSession
     name: str
     column: str
     schema: StructType
+    grouped_input: bool = False
 
     def __post_init__(self) -> None:
         require_columns(self.read(), self.schema, self.name)
@@ -81,18 +87,19 @@ class CatalogTable:
 
         Late rows thereby land once, however often they are offered and wherever a run was stopped.
         No stored file changes, and of the table only the keys of the offered dates are read. Null
-        keys equal each other. A row without a date raises ``ValueError`` before any write.
+        keys equal each other. A row without a date raises ``ValueError`` before any write. The rows
+        are read more than once, so they should come straight from storage.
         """
         self._require_fit(rows)
-        identity = [self.column, *keys]
-        with stored_briefly(rows.dropDuplicates(identity)) as offered:
-            dates = self._dates_of(offered)
-            self._require_dated(dates)
-            stored = self.dates(dates)
-            self.append_missing(offered, dates - stored)
-            if stored:
-                late, known = offered.where(self._is_on(stored)), self.read(stored)
-                self._extend(join_null_safe(late, known.select(*identity), identity, "left_anti"))
+        dates = self._dates_of(rows)
+        self._require_dated(dates)
+        stored = self.dates(dates)
+        if missing := dates - stored:
+            fresh = first_copies(rows.where(self._is_on(missing)), self.column, keys)
+            replace(self, grouped_input=True).append_missing(fresh, missing)
+        if stored:
+            late = rows.where(self._is_on(stored))
+            self._extend(first_copies(late, self.column, keys, self.read(stored)))
 
     def append_batch(self, rows: DataFrame, batch_column: str, batch: str) -> None:
         """Append rows that have no key, under a name that makes the call safe to repeat.
@@ -139,7 +146,8 @@ class CatalogTable:
         """Spark skips a partition that gets no rows, so those within the ``scope`` are cleared."""
         self.spark.catalog.refreshTable(self.name)
         outdated = self._partitions_of(self.read().where(scope))
-        with stored_briefly(rows.where(scope)) as offered:
+        staged = nullcontext if self.grouped_input else stored_briefly
+        with staged(rows.where(scope)) as offered:
             filled = self._partitions_of(offered)
             self._require_dated({day for day, *_ in filled})
             self._overwrite_own(offered)
@@ -173,7 +181,8 @@ class CatalogTable:
         )
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.read().columns).hint("rebalance", *self.partition_columns)
+        ordered = rows.select(*self.read().columns)
+        return ordered if self.grouped_input else ordered.hint("rebalance", *self.partition_columns)
 
     def _partitions_of(self, rows: DataFrame) -> set[tuple]:
         return set(map(tuple, rows.select(*self.partition_columns).distinct().collect()))

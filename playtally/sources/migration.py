@@ -138,7 +138,7 @@ class Migration:
         if None in wanted:
             raise ValueError(f"table {self.name} has rows without a {day}")
         successor = entry.prepare_successor(definition)
-        target = CatalogTable(self.spark, successor.name, day, rows.schema)
+        target = CatalogTable(self.spark, successor.name, day, rows.schema, grouped_input=True)
         outdated = _differing(wanted, checksums(target.read(), day))
         for start in range(0, len(outdated), self.dates_per_step):
             dates = outdated[start : start + self.dates_per_step]

@@ -58,6 +58,18 @@ def test_the_name_changes_over_only_at_the_end(spark, migration, tmp_path):
     assert values(spark.sql(f"SHOW TBLPROPERTIES {migration.name}")) == [("team", "levels")]
 
 
+def test_new_dates_and_their_copy_are_written_without_staging(spark, migration, monkeypatch):
+    def staged(_):
+        pytest.fail("the rows were stored once more on their way")
+
+    monkeypatch.setattr("playtally.sources.catalog.stored_briefly", staged)
+    added = (4, day(3), 8)
+    offered = spark.createDataFrame([added, added], "n int, dt date, app bigint")
+    CatalogTable(spark, migration.name, "dt", offered.schema).append_new(offered, ["n"])
+    migration.finish()
+    assert served(migration) == (*NEW[:2], [*ROWS[:3], added, ROWS[3]])
+
+
 def test_loads_during_the_copy_are_caught_up_with(spark, migration):
     migration.copy()
     rows = [*ROWS[:2], (3, day(1), None), (4, day(3), 8)]
