@@ -13,13 +13,14 @@ from playtally.entities.accounts import (
     with_family,
 )
 from playtally.entities.lookups import barred_members
-from playtally.entities.rounds import PLAYER, START, distinct_rounds
+from playtally.entities.rounds import PLAYER, START
 from playtally.entities.transactions import ACTIVITY_DAY, ITEM, MOMENT, flow_totals
 from playtally.functions.conditions import or_zero
 from playtally.functions.items import CURRENCY
 from playtally.operators.calendar import by_day, fill_calendar, first_day
+from playtally.operators.crowding import Timeline, by_crowding
 from playtally.operators.joins import join_aggregate, stack
-from playtally.operators.ordered import so_far, timeline
+from playtally.operators.ordered import so_far
 from playtally.operators.quantiles import lower_quantile, ranked_histogram
 from playtally.sources.workspace import materialize
 
@@ -85,23 +86,23 @@ def item_hoarders(
     )
 
 
+def _with_known_reading(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each round and reading once, with the member's latest reading so far."""
+    # Readings have no round id, so they sort ahead of a round that starts at the same time.
+    order = [START, "round_uuid"]
+    return timeline(events.distinct(), MEMBER, order, known=so_far(F.max, F.col("reading")))
+
+
 def coins_before_round(rounds: DataFrame, account_activity: DataFrame) -> DataFrame:
     """Attach to each round the coin balance last known when it began: an as-of join per member."""
     readings = (
         balance_entries(account_activity)
         .where(F.col(ITEM) == CURRENCY)
-        .distinct()
         .select(*MEMBER, F.col("balance_dttm").alias(START), balance_reading().alias("reading"))
     )
-    played = distinct_rounds(with_family(rounds), FAMILY, *PLAYER, START, "round_result_cd")
-    # Readings have no round id, so they sort ahead of a round that starts at the same time.
+    played = with_family(rounds).select("round_uuid", FAMILY, *PLAYER, START, "round_result_cd")
     return (
-        timeline(
-            stack(played, readings),
-            MEMBER,
-            [START, "round_uuid"],
-            known=so_far(F.max, F.col("reading")),
-        )
+        by_crowding(stack(played, readings), MEMBER, _with_known_reading, time=START)
         .where(F.col("round_uuid").isNotNull())
         .select(
             "round_uuid",
