@@ -11,6 +11,7 @@ from playtally.streaming import queries
 from playtally.streaming.runs import StreamRun
 from tests.awkward import awkward_tables
 from tests.comparing import compare_with_sql
+from tests.measuring import planned_steps
 from tests.rows import (
     LOOKUPS,
     a_balance,
@@ -83,6 +84,15 @@ def test_a_spend_after_midnight_meets_its_round_whichever_comes_first(spark, tmp
     assert catch_up(round_of=2, spend_of=1) == [(1, 61), (2, 61)]
 
 
+def test_a_batch_of_rounds_is_shuffled_once_to_land(spark, tmp_path):
+    data, run = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out"))
+    for names in ("aab", "bcc"):
+        deliver(data, "rounds", [a_round(name) for name in names])
+    steps = planned_steps(spark, lambda: [queries.stream_round_ingest(spark, data, run)])
+    assert sum(step.name == "Exchange" for step in steps) == 2
+    assert values(spark.read.parquet(run.path("rounds")), "round_uuid") == ["a", "b", "c"]
+
+
 def test_rounds_over_two_hours_late_go_to_the_side_folder(spark, tmp_path):
     data, run = str(tmp_path / "in"), StreamRun(spark, str(tmp_path / "out"))
     rounds = [a_round("in time", received_dttm=at(7200)), a_round("late", received_dttm=at(7201))]
