@@ -3,7 +3,18 @@
 from pyspark.sql import functions as F
 
 from playtally.plans.balances.holdings import coins_before_round
-from tests.rows import a_balance, a_round, a_snapshot, at, frame, values
+from playtally.plans.gameplay import queries as gameplay
+from tests.rows import (
+    LOOKUPS,
+    a_balance,
+    a_round,
+    a_session,
+    a_snapshot,
+    at,
+    frame,
+    values,
+    write_tables,
+)
 
 ACCOUNTS = range(600)
 SMALL_TASKS = {"spark.playtally.taskRows": "50"}
@@ -25,3 +36,15 @@ def test_coin_balances_are_matched_in_tasks_of_bounded_size(spark, configure):
     )
     assert values(found, "account_id", "coins") == [(n, n) for n in ACCOUNTS]
     assert largest_task(found) <= 50
+
+
+def played(folder):
+    sessions = [a_session(account_id=n) for n in ACCOUNTS]
+    return write_tables(folder, rounds=one_round_each(), sessions=sessions, **LOOKUPS)
+
+
+def test_item_use_is_attributed_in_tasks_of_bounded_size(spark, configure, tmp_path):
+    configure(SMALL_TASKS)
+    attributed = gameplay.round_item_attribution(spark, played(tmp_path))
+    assert values(attributed, "account_id") == list(ACCOUNTS)
+    assert largest_task(attributed) <= 50
