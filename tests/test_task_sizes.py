@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from playtally.plans.balances.holdings import coins_before_round
 from playtally.plans.gameplay import queries as gameplay
+from tests.measuring import planned_steps
 from tests.rows import (
     LOOKUPS,
     a_balance,
@@ -48,3 +49,15 @@ def test_item_use_is_attributed_in_tasks_of_bounded_size(spark, configure, tmp_p
     attributed = gameplay.round_item_attribution(spark, played(tmp_path))
     assert values(attributed, "account_id") == list(ACCOUNTS)
     assert largest_task(attributed) <= 50
+
+
+def test_a_warehouse_backfill_takes_as_many_tasks_as_its_rounds_need(spark, configure, tmp_path):
+    configure(SMALL_TASKS)
+
+    def backfill():
+        totals = gameplay.warehouse_backfill(spark, played(tmp_path))
+        assert values(totals, "total_rounds", "level_players") == [(600, 600)]
+        return []
+
+    shuffles = [step for step in planned_steps(spark, backfill) if step.name == "Exchange"]
+    assert any("account_id" in step.arguments and ", 12)" in step.arguments for step in shuffles)
