@@ -5,14 +5,15 @@ and unifying equivalent spellings. Its SHA-256 is then hash-joined to those of t
 licence matches only in its entirety, so one changed word, such as an added "not", is no match.
 
 The entire document is looked up, and so is every run of whole lines or sentences in it that opens
-like a known text and has as many words. Only digests leave the task that reads a document.
+like a known text and has as many words. Only digests leave the task that reads a document: its own,
+and each known one once with the lines on which it stands, however often the passage is repeated.
 """
 
 import hashlib
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,9 +65,12 @@ _SENTENCE_GAP = re.compile(r"\s(?:(?<=[.!?].)|(?<=[:;].)(?=\(?\w[.)]\s))")
 _LIST_MARKER = re.compile(r"\W*(\d{1,2}|[a-h]|i{1,3})[.)](?!\S)")
 _JOINED_PREFIX = re.compile(r"(non|sub)[-‐ ](?=commercial|infringement|licen[cs]e)")
 _WORD = re.compile(r"[^\W\d_]+|\d+|&")
-_PASSAGES = "array<struct<digest:binary,first_line:long,last_line:long,entire:boolean>>"
-_LINES = {"first_line": pa.int64(), "last_line": pa.int64()}
-_ARROW_PASSAGES = pa.list_(pa.struct({"digest": pa.binary(), **_LINES, "entire": pa.bool_()}))
+_PLACES = "array<struct<first_line:long,last_line:long>>"
+_PASSAGES = f"array<struct<digest:binary,places:{_PLACES},entire:boolean>>"
+_ARROW_PLACES = pa.list_(pa.struct({"first_line": pa.int64(), "last_line": pa.int64()}))
+_ARROW_PASSAGES = pa.list_(
+    pa.struct({"digest": pa.binary(), "places": _ARROW_PLACES, "entire": pa.bool_()})
+)
 
 
 class _Canonical:
@@ -96,15 +100,19 @@ def license_digest(name: str, category: str | None, wording: str) -> LicenseDige
     return LicenseDigest(name, category, text.words[0], len(text.words), text.digest())
 
 
-def _passages(raw: bytes, lengths_by_opening: Mapping[str, set[int]]) -> list[tuple]:
+def _passages(
+    raw: bytes, lengths_by_opening: Mapping[str, set[int]], known: Container[bytes]
+) -> list[tuple]:
     text = _Canonical(raw.decode(errors="replace"))
-    passages = [(text.digest(), text.starts.get(0), text.ends.get(len(text.words)), True)]
+    places = defaultdict(list)
     for start, first_line in text.starts.items():
         for length in lengths_by_opening.get(text.words[start], ()):
             last_line = text.ends.get(start + length)
             if last_line and length < len(text.words):
-                passages.append((text.digest(start, start + length), first_line, last_line, False))
-    return passages
+                places[text.digest(start, start + length)].append((first_line, last_line))
+    entire = (text.digest(), [(text.starts.get(0), text.ends.get(len(text.words)))], True)
+    parts = [(digest, lines, False) for digest, lines in places.items() if digest in known]
+    return [entire, *parts]
 
 
 def _digests_of(known: DataFrame, max_bytes: int) -> set[LicenseDigest]:
@@ -142,10 +150,10 @@ def scan_licenses(
         digests.add((wording.digest, wording.license, wording.category))
         lengths_by_opening[wording.opening].add(wording.n_words)
     catalog = spark.createDataFrame(list(digests), "digest binary, license string, category string")
-    openings = share(spark, dict(lengths_by_opening))
+    wanted = share(spark, (dict(lengths_by_opening), {digest for digest, *_ in digests}))
 
     def passages(texts: list[bytes]) -> pa.Array:
-        return pa.array([_passages(text, openings.value) for text in texts], _ARROW_PASSAGES)
+        return pa.array([_passages(text, *wanted.value) for text in texts], _ARROW_PASSAGES)
 
     is_known = F.col("license").isNotNull()
     finding = F.when(is_known, F.struct("first_line", "last_line", "license", "entire"))
@@ -154,6 +162,7 @@ def scan_licenses(
         documents.select(F.col(key).alias("doc_id"), F.inline(per_text(passages, text, _PASSAGES)))
         .join(F.broadcast(catalog), "digest", "left")
         .where(is_known | F.col("entire"))
+        .select("doc_id", "digest", "entire", "license", "category", F.inline("places"))
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set("license")).alias("licenses"),
