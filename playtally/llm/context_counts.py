@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.context_mixing import LogOdds, packed_log_odds
+from playtally.llm.context_mixing import EventOdds, LogOdds, packed_log_odds
 from playtally.llm.contexts import Blocks, ContextSettings
 from playtally.llm.perfect_hash import PerfectHash, lowest_count_that_fits, shard_of
 from playtally.llm.tallies import (
@@ -71,6 +71,25 @@ def count_events(texts: DataFrame) -> StoredTally:
         return StoredTally.of(partial, lambda parts: added_up(parts, _PENDING_KEYS), n_shards)
 
 
+def commonest_events(events: StoredTally, bits: int) -> np.ndarray:
+    """For each slot of an ``EventTable`` of so many bits, the commonest event that fits it."""
+
+    def winners(keys: np.ndarray, counts: np.ndarray) -> Tally:
+        slots = keys >> 64 - bits
+        starts = run_starts(slots)
+        most = np.repeat(np.maximum.reduceat(counts, starts), np.diff(starts, append=len(keys)))
+        best = np.flatnonzero(counts == most)
+        best = best[run_starts(slots[best])]
+        return Tally(keys[best], counts[best])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sharded((winners(*counted(batch)) for batch in batches), n_shards=1)
+
+    # The keys of a slot are neighbours, so only a slot at the edge of a run has several candidates.
+    candidates = events.runs.mapInArrow(thin_out, RUNS).toArrow()
+    return events_in(winners(*Tally.merged([counted(candidates)])).keys)
+
+
 def count_cells(events: StoredTally, settings: ContextSettings) -> StoredTally:
     """Count every cell, in a number of shards that follows from the number of distinct events."""
 
@@ -127,10 +146,11 @@ class _Shard:
         return odds
 
 
-class _Frequent:
+class FrequentCells:
     """Cells with their log odds, in a perfect hash behind a small cache of the very commonest."""
 
-    def __init__(self, shards: pa.Table, n_shards: int) -> None:
+    def __init__(self, shards: pa.Table, n_shards: int, leave_out: bool) -> None:
+        self.leave_out = leave_out
         self._hashing = PerfectHash.of_shards(shards, n_shards)
         self._entries = unpacked(shards["entries"]).reshape(-1, 2)
         self._cache = np.zeros((1 << _CACHE_BITS, 2), np.uint64)
@@ -159,8 +179,16 @@ class _Frequent:
             others = others[found[:, 0] != wanted]
         return odds, others
 
+    def event_odds(self, events: np.ndarray, settings: ContextSettings) -> EventOdds:
+        """The log odds of those ``commonest_events`` whose cells are all frequent."""
+        odds, is_known = settings.cells(events), np.ones(len(events), bool)
+        for own in odds:
+            own[:], rare = self.find(own)
+            is_known[rare] = False
+        return EventOdds(events[is_known], odds[:, is_known], settings)
 
-def _frequent(counts: StoredTally, max_cells: int, leave_out: bool) -> _Frequent:
+
+def _frequent(counts: StoredTally, max_cells: int, leave_out: bool) -> FrequentCells:
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes = np.unique(unpacked(batch["counts"], np.int64), return_counts=True)
@@ -183,7 +211,7 @@ def _frequent(counts: StoredTally, max_cells: int, leave_out: bool) -> _Frequent
 
     schema = "shard long, pilots array<int>, entries binary, magnitudes binary"
     shards = counts.runs.groupBy("shard").applyInArrow(commonest, schema).toArrow()
-    return _Frequent(shards.sort_by("shard"), counts.n_shards)
+    return FrequentCells(shards.sort_by("shard"), counts.n_shards, leave_out)
 
 
 def _answer(batches: Iterator[pa.RecordBatch], leave_out: bool) -> Iterator[pa.RecordBatch]:
@@ -209,7 +237,7 @@ def _requests(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.R
         yield runs.append_column("place", pa.array(starts_of(runs["size"].to_numpy())))
 
 
-# From the rows of a piece of work, and all events that it has, to its row of ``PIECES``.
+# From the rows of a piece of work, and the events that it will ask about, to its row of ``PIECES``.
 Pack = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
@@ -220,23 +248,30 @@ class ContextCounts:
     cells: StoredTally
     settings: ContextSettings
 
+    def frequent(self, leave_out: bool = False) -> FrequentCells:
+        """The cells to broadcast.
+
+        ``leave_out`` is for events that were counted: each byte is predicted without its own count.
+        """
+        return _frequent(self.cells, 2**self.settings.slot_bits, leave_out)
+
     def map_pieces(
         self,
         cut: Callable[[Pack], DataFrame],
         compute: Callable[[pa.Table, LogOdds], pa.Table],
         schema: str,
-        leave_out: bool = False,
+        frequent_cells: FrequentCells,
     ) -> DataFrame:
         """Apply ``compute`` to pieces of work with their log odds, and store what it returns.
 
-        ``cut`` makes the pieces, each with the function that it is given. ``leave_out`` is for
-        events that were counted: each byte is predicted without its own count.
+        ``cut`` makes the pieces, each with the function that it is given. All cells leave out their
+        own count if the frequent ones do.
         """
         runs, n_shards, settings = self.cells.runs, self.cells.n_shards, self.settings
-        frequent = share(runs.sparkSession, _frequent(self.cells, 2**settings.slot_bits, leave_out))
+        frequent, leave_out = share(runs.sparkSession, frequent_cells), frequent_cells.leave_out
 
         def pack(rows: pa.Table, events: np.ndarray) -> pa.Table:
-            chunks = (settings.cells(events[chunk]).ravel() for chunk in _chunks(len(events)))
+            chunks = (settings.cells(events[chunk]).ravel() for chunk in _chunks(len(events) or 1))
             rare = np.concatenate([cells[frequent.value.find(cells)[1]] for cells in chunks])
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
             with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:

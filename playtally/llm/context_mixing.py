@@ -12,17 +12,20 @@ Texts advance side by side in lanes; arrays are shaped ``[bit, lane, context or
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, RecentEvents, bytes_of
+from playtally.llm.contexts import BLOCK, Blocks, ContextSettings, EventTable, bytes_of
 from playtally.llm.tallies import run_starts
 from playtally.llm.tasks import struct_of
 from playtally.llm.words import owners_of, ranges, starts_of
 
-_LANES = 192
+_LANES = 288
+# The working arrays of so many lanes stay in the cache of one core.
+_CACHED_LANES = 24
 _GATES = _UNSEEN, _SEEN = range(2)
 _PSEUDO_COUNT = 0.1
 _LOG_ODDS_UNIT = np.float32(1 / 12)
@@ -36,6 +39,8 @@ _LATER_BITS = np.arange(7, -1, -1, dtype=np.int16)[:, None, None]
 
 # The predictors: from cells to their ``packed_log_odds``, in the same shape.
 LogOdds = Callable[[np.ndarray], np.ndarray]
+# From some lanes and the mixer's rounded outputs for them to the errors of these.
+_Judge = Callable[[slice, np.ndarray], np.ndarray]
 
 
 def packed_log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -53,63 +58,90 @@ def packed_log_odds(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(units.T).view(np.uint64).ravel()
 
 
-def _prefixes(events: np.ndarray) -> np.ndarray:
+def _marked(events: np.ndarray) -> np.ndarray:
+    """Each event's byte behind a 1."""
+    return bytes_of(events).astype(np.int32) | 256
+
+
+def _prefixes(marked: np.ndarray) -> np.ndarray:
     """For each bit, a 1 and then the bits of its byte up to itself."""
-    return (bytes_of(events).astype(np.int16) | 256) >> _LATER_BITS
+    return marked >> _LATER_BITS.astype(marked.dtype)
 
 
-class _EventOdds:
-    """The packed log odds of all an event's cells, along a last axis. Recent ones are kept."""
+class EventOdds:
+    """The packed log odds ``[context, event]`` of common events, which one look-up fetches."""
 
-    def __init__(self, log_odds: LogOdds, settings: ContextSettings, n_events: int) -> None:
-        self._log_odds, self._settings = log_odds, settings
-        self._recent = RecentEvents(n_events, max_bits=19)
-        self._kept = np.zeros(len(self._recent), f"V{8 * (len(settings.orders) + 1)}")
+    def __init__(self, events: np.ndarray, odds: np.ndarray, settings: ContextSettings) -> None:
+        self.table, self._settings = EventTable(events, settings.event_bits), settings
+        self._known = np.zeros(len(self.table), f"V{8 * len(odds)}")
+        self._known.put(self.table.find(events)[0], odds.T.ravel().view(self._known.dtype))
 
-    def of(self, events: np.ndarray) -> np.ndarray:
-        slots, new = self._recent.admit(events.ravel())
-        odds = self._kept.take(slots, mode="wrap")
-        found = self._log_odds(self._settings.cells(events.take(new))).T.ravel().view(odds.dtype)
-        odds.put(new, found)
-        self._kept.put(slots[new], found)
+    @classmethod
+    def empty(cls, settings: ContextSettings) -> "EventOdds":
+        """The table in which no event is common."""
+        nothing = np.empty(0, np.uint64)
+        return cls(nothing, nothing.reshape(len(settings.orders) + 1, 0), settings)
+
+    def of(self, events: np.ndarray, log_odds: LogOdds) -> np.ndarray:
+        """The odds of any events, along a last axis. Those of the rarer ones come cell by cell."""
+        slots, others = self.table.find(events.ravel())
+        odds = self._known.take(slots, mode="wrap")
+        found = log_odds(self._settings.cells(events.take(others)))
+        odds.put(others, found.T.ravel().view(odds.dtype))
         return odds.view(np.uint64).reshape(*events.shape, -1)
 
 
-class _Mix:
-    """The mixer's predictions for a block of packed log odds ``[lane, byte, context]``.
+def _weight_slopes(odds: np.ndarray, weights: np.ndarray, judge: _Judge) -> np.ndarray:
+    """Mix packed log odds ``[lane, byte, context]``, and tell which way each weight should move.
 
     Nearly all bits take the gate for seen contexts, so that is computed for the whole block, and
     the other one only for the bytes that need it. A context that is unseen stays so to its last
-    bit.
+    bit. The unpacked odds are large, so a few lanes at a time go all the way to their slopes.
     """
-
-    def __init__(self, odds: np.ndarray, weights: np.ndarray) -> None:
-        units = np.empty((8, len(odds), odds.shape[2], odds.shape[1]), np.int8)
-        # Turned a few lanes at a time, which stay in the processor's cache.
-        for lanes in (slice(start, start + 8) for start in range(0, len(odds), 8)):
-            units[:, lanes] = odds[lanes, ..., None].view(np.int8).transpose(3, 0, 2, 1)
-        self._inputs = units.astype(np.float32)
-        scaled = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
-        mixed = np.einsum("blck,blc->blk", self._inputs, scaled[:, :, _SEEN])
-
-        has_unseen = np.flatnonzero((units[-1] == 0).any(axis=1))
-        lanes, places = self._odd = np.divmod(has_unseen, odds.shape[1])
-        own = odds[lanes, places, :, None].view(np.int8).transpose(2, 0, 1)
-        self._unseen_inputs = own * (own == 0).any(axis=2, keepdims=True)
-        change = (scaled[:, :, _UNSEEN] - scaled[:, :, _SEEN])[:, lanes]
-        mixed[:, lanes, places] += (change * self._unseen_inputs).sum(axis=2)
+    n_lanes, width, n_contexts = odds.shape
+    units = odds[..., None].view(np.int8)
+    scaled = weights * (_LOG_ODDS_UNIT * _LEVELS_PER_STEP)
+
+    odd = np.flatnonzero(odds < np.uint64(1 << 56)) // n_contexts
+    odd = odd[run_starts(odd)]
+    odd_lanes = odd // width
+    own = units.reshape(-1, n_contexts, 8).take(odd, axis=0).transpose(2, 1, 0).copy()
+    unseen_inputs = own * (own == 0).any(axis=1, keepdims=True)
+    change = (scaled[:, :, _UNSEEN] - scaled[:, :, _SEEN]).swapaxes(1, 2).take(odd_lanes, axis=2)
+    regated = (change * unseen_inputs).sum(axis=1)
+
+    slopes, odd_errors = np.zeros_like(scaled), np.empty_like(regated)
+    firsts = range(0, n_lanes, _CACHED_LANES)
+    bounds = np.searchsorted(odd_lanes, [*firsts, n_lanes]).tolist()
+    for first, (start, end) in zip(firsts, pairwise(bounds)):
+        lanes, places = slice(first, first + _CACHED_LANES), odd[start:end] - first * width
+        inputs = units[lanes].transpose(3, 0, 2, 1).copy().astype(np.float32)
+        mixed = np.einsum("blck,blc->blk", inputs, scaled[:, lanes, _SEEN].copy()).reshape(8, -1)
+        mixed[:, places] += regated[:, start:end]
         mixed += _MAX_LOGIT * _LEVELS_PER_STEP + 0.5
-        self.levels = mixed.clip(0, _LEVELS - 1, out=mixed).astype(np.int32)
-
-    def weight_slopes(self, errors: np.ndarray) -> np.ndarray:
-        """The direction in which each weight would have made these errors smaller."""
-        lanes, places = self._odd
-        of_all = np.einsum("blck,blk->blc", self._inputs, np.ascontiguousarray(errors))
-        unseen = np.zeros_like(of_all)
-        starts = run_starts(lanes)
-        parts = errors[:, lanes, places, None] * self._unseen_inputs
-        unseen[:, lanes[starts]] = np.add.reduceat(parts, starts, axis=1)
-        return np.stack([unseen, of_all - unseen], axis=2) * _LOG_ODDS_UNIT
+        levels = mixed.astype(np.int32).reshape(8, -1, width)
+        errors = judge(lanes, levels.clip(np.int32(0), np.int32(_LEVELS - 1), out=levels))
+        slopes[:, lanes, _SEEN] = np.einsum("blck,blk->blc", inputs, errors)
+        odd_errors[:, start:end] = errors.reshape(8, -1).take(places, axis=1)
+        del inputs, mixed, levels, errors
+
+    starts = run_starts(odd_lanes)
+    parts = odd_errors[:, None] * unseen_inputs
+    slopes[:, odd_lanes[starts], _UNSEEN] = np.add.reduceat(parts, starts, axis=2).swapaxes(1, 2)
+    slopes[:, :, _SEEN] -= slopes[:, :, _UNSEEN]
+    return slopes * _LOG_ODDS_UNIT
+
+
+def _charge(
+    outcomes: np.ndarray, marked: np.ndarray, bits: np.ndarray, lanes: slice, levels: np.ndarray
+) -> np.ndarray:
+    """Add what the bytes of some lanes cost to their ``bits``, and return the errors."""
+    places = _prefixes(marked[lanes])
+    places *= _LEVELS
+    places += levels
+    outcome = outcomes.take(places, mode="wrap")
+    bits[lanes] += outcome.view(np.float32).sum(axis=0)[:, ::2].sum(axis=1, dtype=np.float64)
+    return outcome.imag.copy()
 
 
 def _map_cells(prefixes: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -141,17 +173,25 @@ class ContextMixer:
         return logits + self.corrections.take(map_cells)
 
     def _outcomes(self) -> np.ndarray:
-        """For each level and prefix, a bit's cost and error as one pair. Prefix 0 is no bit."""
-        levels, prefixes = np.indices((_LEVELS, 512))
+        """For each prefix and level, a bit's cost and error as one pair. Prefix 0 is no bit.
+
+        The few common prefixes have their levels side by side, and so stay in the cache.
+        """
+        prefixes, levels = np.indices((512, _LEVELS), sparse=True)
         signs = (prefixes & 1) * 2.0 - 1
         odds_against = np.exp(-signs * self._refined(_map_cells(prefixes, levels), levels))
         pairs = np.log2(1 + odds_against) + 1j * signs * odds_against / (1 + odds_against)
         return np.where(prefixes, pairs, 0).astype(np.complex64).ravel()
 
-    def score(self, texts: list[bytes], log_odds: LogOdds) -> pa.StructArray:
-        """The ``bits`` that each text takes to code, and the ``n_bytes`` that they stand for."""
+    def score(
+        self, texts: list[bytes], log_odds: LogOdds, common: EventOdds | None = None
+    ) -> pa.StructArray:
+        """The ``bits`` that each text takes to code, and the ``n_bytes`` that they stand for.
+
+        The odds of ``common`` events only spare look-ups in ``log_odds``.
+        """
         blocks, outcomes = Blocks(texts), self._outcomes()
-        event_odds = _EventOdds(log_odds, self.settings, blocks.n_bytes.sum())
+        common = common or EventOdds.empty(self.settings)
         # Longer texts get the first lanes. All first blocks are coded, then all second ones.
         longest_first = np.argsort(-blocks.per_text)
         n_running = len(texts) - np.cumsum(np.bincount(blocks.per_text))
@@ -160,14 +200,12 @@ class ContextMixer:
         weights, bits = np.repeat(self.weights, len(texts), axis=1), np.zeros(len(texts))
         for start in range(0, len(in_turn), _LANES):
             events, is_text = blocks[in_turn[start : start + _LANES]]
-            odds, prefixes = event_odds.of(events), _prefixes(events) * is_text
+            odds, marked = common.of(events, log_odds), _marked(events) * is_text
             for first, end in pairwise([*run_starts(numbers[start : start + _LANES]), len(events)]):
                 own = slice(lanes[start + first], lanes[start + first] + end - first)
-                mix = _Mix(odds[first:end], weights[:, own])
-                outcome = outcomes.take(mix.levels << 9 | prefixes[:, first:end], mode="wrap")
-                weights[:, own] += _step(_MIXER_RATE, mix.weight_slopes(outcome.imag))
-                bits[own] += outcome.sum(axis=0).real.sum(axis=1, dtype=np.float64)
-                del mix, outcome
+                judge = partial(_charge, outcomes, marked[first:end], bits[own])
+                slopes = _weight_slopes(odds[first:end], weights[:, own], judge)
+                weights[:, own] += _step(_MIXER_RATE, slopes)
         return struct_of(bits=bits[np.argsort(longest_first)], n_bytes=blocks.n_bytes)
 
     def learn(self, events: np.ndarray, counts: np.ndarray, log_odds: LogOdds) -> None:
@@ -186,14 +224,19 @@ class ContextMixer:
         order = np.random.default_rng(0).permutation(owners_of(n_rows))
         # More text makes the steps wider, up to a limit, and then more numerous.
         width = min(max(len(order) // _TRAINING_STEPS, step_rows), _MAX_TRAINING_LANES * BLOCK)
-        for start in range(0, len(order), width):
-            rows, pace = order[None, start : start + width], 1 - start / len(order)
-            mix = _Mix(odds.take(rows, axis=0), self.weights)
-            prefixes = _prefixes(events[rows])
-            cells = _map_cells(prefixes, mix.levels)
-            chances = 0.5 + 0.5 * np.tanh(0.5 * self._refined(cells, mix.levels))
-            errors = ((prefixes & 1) - chances) * loads[rows]
+        rate = _MIXER_RATE * step_rows / width
+
+        def correct(rows: np.ndarray, pace: float, lanes: slice, levels: np.ndarray) -> np.ndarray:
+            prefixes = _prefixes(_marked(events[rows[lanes]]))
+            cells = _map_cells(prefixes, levels)
+            chances = 0.5 + 0.5 * np.tanh(0.5 * self._refined(cells, levels))
+            errors = ((prefixes & 1).astype(np.float32) - chances) * loads[rows[lanes]]
             by_cell = np.bincount(cells.ravel(), errors.ravel(), len(self.corrections))
-            rate = _MIXER_RATE * step_rows / width
-            self.weights[:] += _step(pace * rate, mix.weight_slopes(errors))
             self.corrections[:] += _step(pace * _MAP_RATE, by_cell)
+            return errors
+
+        for start in range(0, len(order), width):
+            rows, pace = order[None, start : start + width], 1 - start / len(order)
+            judge = partial(correct, rows, pace)
+            slopes = _weight_slopes(odds.take(rows, axis=0), self.weights, judge)
+            self.weights[:] += _step(pace * rate, slopes)

@@ -28,7 +28,8 @@ _BLOCKS_AT_ONCE = 256
 class ContextSettings:
     """The contexts' lengths in bytes, and that up to 2^``slot_bits`` frequent cells are broadcast.
 
-    ``slot_bits`` changes only the work: other cells are looked up in the stored counts.
+    A quarter as many common events are broadcast with them. ``slot_bits`` changes only the work:
+    other cells are looked up in the stored counts.
     """
 
     orders: tuple[int, ...] = (1, 3, 5)
@@ -38,6 +39,11 @@ class ContextSettings:
         if not all(0 < order <= _MAX_ORDER for order in self.orders) or not 0 < self.slot_bits < 27:
             raise ValueError(f"orders run from 1 to {_MAX_ORDER}, and slot_bits from 1 to 26")
 
+    @property
+    def event_bits(self) -> int:
+        """The table of common events has 2 to this power of slots."""
+        return max(self.slot_bits - 2, 1)
+
     def cells(self, events: np.ndarray) -> np.ndarray:
         """The cells of events, with a new first axis for the contexts."""
         cells = np.empty((len(self.orders) + 1, *events.shape), np.uint64)
@@ -60,26 +66,25 @@ def bytes_of(events: np.ndarray) -> np.ndarray:
     return (events >> _BYTE_SHIFT).astype(np.uint8)
 
 
-class RecentEvents:
-    """A table of events in which each has one possible slot, to spare work on those that recur."""
+class EventTable:
+    """Some events in 2^``bits`` slots. Each has one possible slot, and none may share it."""
 
-    def __init__(self, n_expected: int, max_bits: int) -> None:
-        self._unused_bits = 64 - min(max(int(n_expected).bit_length(), 1), max_bits)
-        self._events = np.zeros(1 << 64 - self._unused_bits, np.uint64)
+    def __init__(self, events: np.ndarray, bits: int) -> None:
+        self._unused_bits = 64 - bits
+        self._events = np.zeros(1 << bits, np.uint64)
         # An empty slot must name an event of another slot, and event 0 belongs in the first.
         self._events[0] = 1
+        self._events[self.find(events)[0]] = events
 
     def __len__(self) -> int:
         return len(self._events)
 
-    def admit(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slots of events, and the places of those that weren't there and now move in."""
+    def find(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slots of events, and the places of those that aren't there."""
         slots = events * MULTIPLIER
         slots >>= self._unused_bits
         slots = slots.view(np.int64)
-        new = np.flatnonzero(self._events.take(slots, mode="wrap") != events)
-        self._events.put(slots[new], events[new])
-        return slots, new
+        return slots, np.flatnonzero(self._events.take(slots, mode="wrap") != events)
 
 
 def _single_spaced(text: bytes) -> bytes:
@@ -122,19 +127,15 @@ class Blocks:
         events.view("<u2")[:, ::4] = digest.reshape(n_rows, -1)[:, :BLOCK]
         return events, np.arange(BLOCK, dtype=np.int16) < self._filled[blocks, None]
 
-    def events(self, at_once: int) -> Iterator[np.ndarray]:
-        """All events of the texts, up to about so many at a time."""
-        pending = []
+    def events(self, at_once: int, without: EventTable | None = None) -> Iterator[np.ndarray]:
+        """All events of the texts but those in a table, up to about so many at a time."""
+        pending, n_pending = [], 0
         for start in range(0, len(self._starts), _BLOCKS_AT_ONCE):
             events, is_text = self[start : start + _BLOCKS_AT_ONCE]
-            pending.append(events[is_text])
-            if len(pending) * _BLOCKS_AT_ONCE * BLOCK >= at_once:
+            events = events[is_text]
+            pending.append(events.take(without.find(events)[1]) if without else events)
+            if (n_pending := n_pending + len(pending[-1])) >= at_once:
                 yield np.concatenate(pending)
-                pending = []
+                pending, n_pending = [], 0
         if pending:
             yield np.concatenate(pending)
-
-    def novel_events(self) -> Iterator[np.ndarray]:
-        """Every event of the texts at least once, but few of them again."""
-        recent = RecentEvents(self.n_bytes.sum(), max_bits=21)
-        return (events[recent.admit(events)[1]] for events in self.events(at_once=1))

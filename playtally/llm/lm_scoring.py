@@ -13,6 +13,7 @@ from playtally.llm.context_counts import (
     PIECES,
     ContextCounts,
     Pack,
+    commonest_events,
     count_cells,
     count_events,
     events_in,
@@ -33,10 +34,11 @@ _MIN_BROADCAST_COUNT = 3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What followed each context, and how to mix the contexts' predictions."""
+    """What followed each context, how to mix their predictions, and which events recur most."""
 
     counts: ContextCounts
     mixer: ContextMixer
+    common_events: np.ndarray
 
 
 def _dealt(keys: np.ndarray, counts: np.ndarray, n_pieces: int) -> pa.RecordBatch:
@@ -69,7 +71,8 @@ def _trained_mixer(events: StoredTally, counts: ContextCounts) -> ContextMixer:
         n_bytes = np.full(len(values), occurrences.sum())
         return pa.table({"place": np.arange(len(values)), "value": values, "n_bytes": n_bytes})
 
-    passes = counts.map_pieces(cut, learn, "place long, value double, n_bytes long", leave_out=True)
+    schema = "place long, value double, n_bytes long"
+    passes = counts.map_pieces(cut, learn, schema, counts.frequent(leave_out=True))
     mean = F.sum(F.col("value") * F.col("n_bytes")) / F.sum("n_bytes")
     means = np.float32([value for _, value in sorted(passes.groupBy("place").agg(mean).collect())])
     untaught = ContextMixer.untaught(settings)
@@ -93,7 +96,8 @@ def fit_language_model(
     with storing_each_step(documents.sparkSession):
         events = count_events(documents.select(F.col(text).alias("text")))
         counts = ContextCounts(count_cells(events, settings), settings)
-        return LanguageModel(counts, _trained_mixer(events, counts))
+        common = commonest_events(events, settings.event_bits)
+        return LanguageModel(counts, _trained_mixer(events, counts), common)
 
 
 def score_texts(
@@ -117,6 +121,8 @@ def score_texts(
     key_type = texts.schema["doc_id"].dataType.simpleString()
     recurring = vocabulary.counts.where(F.col("count") >= _MIN_BROADCAST_COUNT)
     lexicon = share(spark, commonest_keys(recurring, max_lexicon_bytes))
+    frequent = model.counts.frequent()
+    common = share(spark, frequent.event_odds(model.common_events, mixer.settings))
 
     def cut(pack: Pack) -> DataFrame:
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,14 +130,16 @@ def score_texts(
                 for rows, own in pieces(batch["text"], 2 * _PIECE_BYTES, _PIECE_TEXTS):
                     distinct = pa.array(own).dictionary_encode()
                     piece = pa.table({"doc_id": batch["doc_id"][rows], "text": distinct})
-                    events = np.concatenate(list(Blocks(list(dict.fromkeys(own))).novel_events()))
+                    blocks = Blocks(list(dict.fromkeys(own)))
+                    rarer = blocks.events(_PIECE_BYTES // 4, without=common.value.table)
+                    events = np.concatenate([Tally.of(some).keys for some in rarer])
                     yield from pack(piece, events).to_batches()
 
         return texts.mapInArrow(in_place, PIECES)
 
     def code(piece: pa.Table, log_odds: LogOdds) -> pa.Table:
         texts = piece["text"].chunk(0)
-        coded = mixer.score(texts.dictionary.to_pylist(), log_odds)
+        coded = mixer.score(texts.dictionary.to_pylist(), log_odds, common.value)
         portions = pieces(texts.dictionary, _PIECE_BYTES // 8)
         found = pa.concat_arrays([look_up(own, lexicon.value) for _, own in portions])
         by_text = pa.table({"coded": coded, "found": found})
@@ -139,8 +147,9 @@ def score_texts(
 
     schema = f"doc_id {key_type}, coded struct<bits:double,n_bytes:long>, found {LOOKED_UP}"
     with storing_each_step(spark, _PIECE_BYTES):
-        scored = model.counts.map_pieces(cut, code, schema)
+        scored = model.counts.map_pieces(cut, code, schema, frequent)
     lexicon.destroy()
+    common.destroy()
     bits, n_bytes = F.col("carried.coded.bits"), F.col("carried.coded.n_bytes")
     looked_up = scored.select(F.struct("doc_id", "coded").alias("carried"), "found")
     return unigram_scores(looked_up, vocabulary).select(

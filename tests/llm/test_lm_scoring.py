@@ -139,6 +139,51 @@ def test_the_mixer_adapts_within_a_text(learned):
     assert often["bits"] / often["n_bytes"] < 0.9 * once["bits"] / once["n_bytes"]
 
 
+def test_common_events_spare_most_look_ups_and_change_no_score(spark):
+    model = fit_language_model(documents(spark, list(enumerate(TRAINING))))
+    common = model.counts.frequent().event_odds(model.common_events, model.mixer.settings)
+    log_odds, asked = in_memory(model), []
+
+    def noted(cells):
+        asked.append(cells.shape[1])
+        return log_odds(cells)
+
+    texts = [text.encode() for text in (*TRAINING[:9], prose(999, 150), prose(1, 9, "de"))]
+    assert model.mixer.score(texts, noted, common) == model.mixer.score(texts, log_odds)
+    assert 0 < sum(asked) < 0.1 * sum(map(len, texts))
+    events, rarer = (
+        np.concatenate(list(Blocks(texts).events(100, table))) for table in (None, common.table)
+    )
+    assert rarer.tolist() == events[~np.isin(events, model.common_events)].tolist()
+
+
+def test_a_text_of_nothing_but_common_events_is_scored(spark):
+    rows = documents(spark, [(0, "a word"), (1, "a word")])
+    model = fit_language_model(rows)
+    bits = model.mixer.score([b"a word"], in_memory(model))[0]["bits"].as_py()
+    scores = score_texts(rows, model, count_vocabulary(rows)).collect()
+    assert [row.bits_per_byte for row in scores] == [bits / 7] * 2
+
+
+def test_each_slot_takes_its_commonest_event(spark, monkeypatch):
+    monkeypatch.setattr(context_counts, "_SHARD_KEYS", 500)
+    events = context_counts.count_events(documents(spark, list(enumerate(TRAINING))).select("text"))
+    keys, counts = counted(events.runs.toArrow())
+    by_slot = {}
+    for _, key in sorted(zip((-counts).tolist(), keys.tolist())):
+        by_slot.setdefault(key >> 59, key)
+    expected = context_counts.events_in(np.uint64(sorted(by_slot.values())))
+    assert context_counts.commonest_events(events, bits=5).tolist() == expected.tolist()
+
+
+def test_a_text_scores_the_same_in_any_lane(learned):
+    texts = [prose(n, n % 150, ("en", "de")[n % 2]).encode() for n in range(400)]
+    mixer, log_odds = learned[0].mixer, in_memory(learned[0])
+    together = mixer.score(texts, log_odds).field("bits").to_pylist()
+    alone = [mixer.score([text], log_odds)[0]["bits"].as_py() for text in texts[::13]]
+    assert together[::13] == pytest.approx(alone, rel=1e-6)
+
+
 def test_every_context_keeps_its_own_counts(spark):
     # Made-up noise, so that nearly every long context is rare.
     dice = random.Random(0)
