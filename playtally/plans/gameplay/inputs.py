@@ -11,6 +11,7 @@ from playtally.entities.lookups import apps_of_families, in_apps
 from playtally.entities.rounds import DAY
 from playtally.entities.sessions import SESSION_DAY
 from playtally.entities.transactions import ACTIVITY_DAY
+from playtally.operators.joins import stack
 from playtally.plans.gameplay.facts import distinct_round_facts, on_dates, with_dashboard_level
 from playtally.plans.items.catalog import item_catalog, item_usage
 from playtally.settings import DASHBOARD_FAMILIES
@@ -73,6 +74,13 @@ class DashboardInputs:
             return None
         return with_dashboard_level(self._in_scope(VISITS, DAY), self.levels())
 
+    def n_rows(self) -> int:
+        """The rows that the dated inputs hold for these dates, in any app. Only dates are read."""
+        days = {"rounds": DAY, "sessions": SESSION_DAY, "game_activity": ACTIVITY_DAY}
+        if VISITS in self.sources:
+            days[VISITS] = DAY
+        return stack(*(self._dated(name, day).select() for name, day in days.items())).count()
+
     def _check(self, name: str) -> None:
         self._source(name).check(self.spark, _columns_like(name))
 
@@ -82,10 +90,13 @@ class DashboardInputs:
     def _table(self, name: str) -> DataFrame:
         return self._source(name).read(self.spark, _columns_like(name))
 
+    def _dated(self, name: str, day: str) -> DataFrame:
+        rows = self._table(name)
+        return rows if self.dates is None else on_dates(rows, day, self.dates)
+
     def _in_scope(self, name: str, day: str) -> DataFrame:
         apps = apps_of_families(self._table("games"), self.families)
-        rows = self._table(name)
-        return in_apps(rows if self.dates is None else on_dates(rows, day, self.dates), apps)
+        return in_apps(self._dated(name, day), apps)
 
 
 def _columns_like(name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from playtally.dates import DateArgument, parse_date, resolve_process_date
 from playtally.entities.rounds import DAY
+from playtally.operators.sizing import sized_shuffles
 from playtally.plans.gameplay.dashboard import control_totals, level_report
 from playtally.plans.gameplay.facts import round_facts
 from playtally.plans.gameplay.inputs import DashboardInputs
@@ -62,9 +63,10 @@ def load_dates(spark: SparkSession, data_dir: str, output_dir: str, dates: Seque
     """Stage the facts of some dates, and replace those dates in the dashboard table from them."""
     inputs = DashboardInputs(spark, data_dir, dates)
     inputs.check()
-    facts = _stage(inputs.facts(), output_dir, "distinct_round_facts")
-    report = level_report(facts, inputs.sessions(), inputs.usage())
-    dashboard_table(spark, output_dir).replace(report, dates)
+    with sized_shuffles(spark, inputs.n_rows()):
+        facts = _stage(inputs.facts(), output_dir, "distinct_round_facts")
+        report = level_report(facts, inputs.sessions(), inputs.usage())
+        dashboard_table(spark, output_dir).replace(report, dates)
 
 
 def load_dashboard_day(

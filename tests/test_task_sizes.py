@@ -1,7 +1,11 @@
 """Jobs that sort a whole history take more tasks for more rows, and give the same results."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators.sizing import sized_shuffles
 from playtally.plans.balances.holdings import coins_before_round
 from playtally.plans.gameplay import queries as gameplay
 from tests.measuring import planned_steps
@@ -61,3 +65,36 @@ def test_a_warehouse_backfill_takes_as_many_tasks_as_its_rounds_need(spark, conf
 
     shuffles = [step for step in planned_steps(spark, backfill) if step.name == "Exchange"]
     assert any("account_id" in step.arguments and ", 12)" in step.arguments for step in shuffles)
+
+
+def rows_per_planned_task(spark, configure, query, folder):
+    """Input rows per task in the shuffles by account that Spark plans itself, and their limit."""
+    n_rows = 2 * len(ACCOUNTS)
+    limit = next(n for n in (50, 10, 1) if n_rows / n > spark.sparkContext.defaultParallelism)
+    configure({"spark.playtally.taskRows": str(limit)})
+
+    def load():
+        assert values(query(spark, played(folder)), "total_rounds") == [600]
+        return []
+
+    planned = re.compile(r"hashpartitioning\(.*account_id.*, (\d+)\), ENSURE_REQUIREMENTS")
+    shuffles = (planned.match(step.arguments.strip()) for step in planned_steps(spark, load))
+    return {n_rows / int(shuffle[1]) for shuffle in shuffles if shuffle}, limit
+
+
+def test_a_backfill_sizes_its_joins_and_aggregates_too(spark, configure, tmp_path):
+    query = gameplay.gameplay_report_backfill
+    found, limit = rows_per_planned_task(spark, configure, query, tmp_path)
+    assert found == {limit}
+
+
+def test_sized_shuffles_are_not_merged_and_leave_the_session_as_it_was(spark, configure):
+    configure(SMALL_TASKS)
+    before, tasks = spark.conf.getAll, 3 * spark.sparkContext.defaultParallelism
+    with pytest.raises(InterruptedError), sized_shuffles(spark, 50 * tasks):
+        counts = spark.range(50 * tasks).groupBy(-F.col("id")).count()
+        assert counts.rdd.getNumPartitions() == tasks
+        raise InterruptedError
+    assert spark.conf.getAll == before
+    with sized_shuffles(spark, 50):
+        assert spark.conf.getAll == before
