@@ -111,7 +111,8 @@ def load_warehouse_day(
     table = CatalogTable(spark, target, DAY, StructType.fromDDL(DASHBOARD_SCHEMA))
     tables = DashboardInputs(spark, data_dir, [day], sources=inputs)
     tables.check()
-    table.replace(_report(materialize(tables.facts()), tables), day)
+    with sized_shuffles(spark, tables.n_rows()):
+        table.replace(_report(materialize(tables.facts()), tables), day)
     return control_totals(table.read())
 
 
@@ -214,7 +215,7 @@ def backfill_warehouse(
 
     def load(dates: list[date]) -> None:
         tables = replace(history, dates=dates)
-        with stored_briefly(tables.facts()) as facts:
+        with sized_shuffles(spark, tables.n_rows()), stored_briefly(tables.facts()) as facts:
             table.replace_dates(_report(facts, tables), dates)
 
     backfill.run(history.rounds(), table.dates(), child(progress_dir, target), load)

@@ -98,3 +98,8 @@ def test_sized_shuffles_are_not_merged_and_leave_the_session_as_it_was(spark, co
     assert spark.conf.getAll == before
     with sized_shuffles(spark, 50):
         assert spark.conf.getAll == before
+
+
+def test_a_warehouse_backfill_sizes_its_joins_and_aggregates_too(spark, configure, tmp_path):
+    found, limit = rows_per_planned_task(spark, configure, gameplay.warehouse_backfill, tmp_path)
+    assert found == {limit}
